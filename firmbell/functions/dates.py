@@ -47,9 +47,10 @@ def parse_day_leniently(text: ColumnOrName) -> Column:
     return F.date_add(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1), day - 1)
 
 
-def day_text(day: ColumnOrName) -> Column:
+def day_text(day: Column) -> Column:
     """A date in its stored spelling: YYYY/M/D without leading zeros."""
-    return F.replace(F.regexp_replace(F.concat(day, F.lit("")), "-0", "-"), F.lit("-"), F.lit("/"))
+    # Not regexp_replace: on a constant it runs while planning, in a buffer that concurrent writes would share.
+    return F.replace(F.replace(day.cast("string"), F.lit("-0"), F.lit("-")), F.lit("-"), F.lit("/"))
 
 
 def is_newer(found: str, held: str) -> Column:
@@ -77,11 +78,6 @@ def utc_week(instant: str) -> Column:
     return F.trunc(utc_day(instant), "week")
 
 
-def utc_minute(instant: str) -> Column:
-    """The start of the instant's clock minute."""
-    return F.expr(f"timestamp_micros(unix_micros({instant}) - pmod(unix_micros({instant}), {MINUTE}L))")
-
-
 def wait_text(minutes: str) -> Column:
     """A number of minutes as 'in 45m', 'in 3h' or 'in 3h 12m'."""
     return F.expr(f"""

@@ -1,43 +1,17 @@
 """Publishing the catalogue as JSON, reading it back, and building the public list from it."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmbell.operators.ordering import number_rows
 from firmbell.plans.catalogue import corrupt_files, file_entries, public_list, unpack_snapshot
 from firmbell.settings import RUN_DATE
-from firmbell.sources.schemas import PRODUCT_COLUMNS
 from firmbell.sources.scratch import checkpoint
 from firmbell.sources.tables import UnusableInput
 from firmbell.sources.warehouse import SNAPSHOT, Warehouse
 
 CORRUPT_SNAPSHOT_FILES = "corrupt_snapshot_files"
 
-_ENTRIES_PER_PIECE = 1_000_000
-
-log = logging.getLogger(__name__)
-
-
-def current_snapshot(warehouse: Warehouse) -> DataFrame:
-    """The latest snapshot, unpacked: the one these jobs last published, or else the JSON files of the input."""
-    if not warehouse.versions(SNAPSHOT):
-        return unpack_snapshot(warehouse.read("json_files"))
-    return number_rows(warehouse.read(SNAPSHOT), PRODUCT_COLUMNS, "place").selectExpr(
-        f"(place - 1) div {_ENTRIES_PER_PIECE} AS file_id",
-        f"'{SNAPSHOT}' AS file_name",
-        "true AS readable",
-        f"int((place - 1) % {_ENTRIES_PER_PIECE} + 1) AS entry_number",
-        *PRODUCT_COLUMNS,
-    )
-
-
-def warn_of_corrupt_files(unpacked: DataFrame) -> None:
-    """Log how many snapshot files had to be skipped, if any."""
-    if skipped := corrupt_files(unpacked).count():
-        log.warning("skipping %d corrupt snapshot files; table %s names them", skipped, CORRUPT_SNAPSHOT_FILES)
-
 
 def catalogue_export_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
@@ -51,7 +25,7 @@ def catalogue_export_job(
 def read_catalogue_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the entries of the published catalogue, and quarantine corrupt files by name."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    unpacked = checkpoint(current_snapshot(warehouse))
+    unpacked = checkpoint(unpack_snapshot(warehouse.read("json_files")))
     warehouse.publish("read_snapshot", {CORRUPT_SNAPSHOT_FILES: corrupt_files(unpacked)})
     return file_entries(unpacked)
 
@@ -68,7 +42,7 @@ def browse_job(
     Pass None for no category or no term. Fails if no snapshot file is readable, rather than publish an empty list.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    unpacked = checkpoint(current_snapshot(warehouse))
+    unpacked = checkpoint(unpack_snapshot(warehouse.read("json_files")))
     if unpacked.where("readable").isEmpty():
         raise UnusableInput("no file of the catalogue snapshot is readable")
     listed = public_list(file_entries(unpacked), category, term)

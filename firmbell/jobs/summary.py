@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from firmbell.functions.dates import as_utc
-from firmbell.jobs.catalogue import current_snapshot
-from firmbell.plans.catalogue import file_entries, merge_by_name
+from firmbell.plans.catalogue import file_entries, merge_by_name, unpack_snapshot
 from firmbell.plans.discovery import discover, listed_products, unknown_products, unpack_listings
 from firmbell.plans.notifications import assess_subscribers, plan_run
 from firmbell.plans.releases import check_releases
@@ -39,7 +38,7 @@ def run_summary(
         return notify_report(plan_run(assessed, warehouse.read("send_log"), as_of, cap))
 
     def discovery() -> RunReport:
-        snapshot = checkpoint(file_entries(current_snapshot(warehouse)))
+        snapshot = checkpoint(file_entries(unpack_snapshot(warehouse.read("json_files"))))
         listed = listed_products(unpack_listings(warehouse.read("listing_pages")))
         discovered = discover(unknown_products(listed, products, snapshot), warehouse.read("crawl_pages"), products)
         return discovery_report(checkpoint(discovered), merge_by_name(snapshot, products))

@@ -1,12 +1,13 @@
 """The weekly runs: discover new products, then compute the statistics."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmbell.jobs.catalogue import CORRUPT_SNAPSHOT_FILES, current_snapshot, warn_of_corrupt_files
+from firmbell.jobs.catalogue import CORRUPT_SNAPSHOT_FILES
 from firmbell.operators.joins import flag_matching
-from firmbell.plans.catalogue import corrupt_files, file_entries, merge_by_name
+from firmbell.plans.catalogue import corrupt_files, file_entries, merge_by_name, unpack_snapshot
 from firmbell.plans.discovery import (
     added_products,
     discover,
@@ -24,6 +25,8 @@ from firmbell.sources.scratch import checkpoint
 from firmbell.sources.tables import UnusableInput
 from firmbell.sources.warehouse import SNAPSHOT, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def _discover(warehouse: Warehouse, run_date: date) -> DataFrame:
     run = f"discovery_{run_date}"
@@ -31,8 +34,9 @@ def _discover(warehouse: Warehouse, run_date: date) -> DataFrame:
         listings = checkpoint(unpack_listings(warehouse.read("listing_pages")))
         if listings.where("readable").isEmpty():
             raise UnusableInput("no listing page holds a readable product list")
-        unpacked = checkpoint(current_snapshot(warehouse))
-        warn_of_corrupt_files(unpacked)
+        unpacked = checkpoint(unpack_snapshot(warehouse.read("json_files")))
+        if skipped := corrupt_files(unpacked).count():
+            log.warning("skipping %d corrupt snapshot files; table %s names them", skipped, CORRUPT_SNAPSHOT_FILES)
         products, snapshot = warehouse.read("products"), file_entries(unpacked)
 
         unknown = unknown_products(listed_products(listings), products, snapshot)
@@ -108,6 +112,7 @@ def candidate_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the crawler's work table: for each new product, the URLs to probe for its release page, in order."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     listed = listed_products(unpack_listings(warehouse.read("listing_pages")))
-    unknown = unknown_products(listed, warehouse.read("products"), file_entries(current_snapshot(warehouse)))
-    warehouse.publish("candidate_pages", {"candidate_pages": with_candidate_pages(unknown).select("model", "candidate", "url")})
+    snapshot = file_entries(unpack_snapshot(warehouse.read("json_files")))
+    probes = with_candidate_pages(unknown_products(listed, warehouse.read("products"), snapshot))
+    warehouse.publish("candidate_pages", {"candidate_pages": probes.select("model", "candidate", "url")})
     return warehouse.read("candidate_pages")

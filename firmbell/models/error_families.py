@@ -9,7 +9,7 @@ from firmbell.operators.components import connected_components
 from firmbell.operators.joins import lookup
 from firmbell.operators.merge import first_per_key
 from firmbell.sources.scratch import checkpoint
-from firmbell.sources.tables import read_table
+from firmbell.sources.tables import Source, read_table
 
 MIN_SIMILARITY = 0.6
 
@@ -60,14 +60,14 @@ def similar_templates(templates: DataFrame, min_similarity: float) -> DataFrame:
     return pairs.selectExpr("template_id AS one", "other")
 
 
-def error_message_clusters(spark: SparkSession, data_dir: str, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def error_message_clusters(spark: SparkSession, source: Source, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Group the unclassified crawl errors into families of similar messages.
 
     One row per family: its most frequent ``template`` with an ``example``, how many templates, fetches and
     products it covers, and the first and last run that met it.
     """
     failures = checkpoint(
-        read_table(spark, data_dir, "crawl_pages")
+        read_table(spark, source, "crawl_pages")
         .where("error IS NOT NULL")
         .where(F.isnull(known_error_class("error")))
         .select("fetch_id", "run_date", "product_id", "error")

@@ -9,6 +9,7 @@ all neighbours of a node.
 
 import sys
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -22,13 +23,14 @@ from firmbell.sources.scratch import checkpoint
 # Sent along with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Bounds a task's memory. Any way of splitting the links is correct; smaller shares just take more levels.
+_BATCHES_PER_MERGE = 100
 
-def _merge_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    links = [batch.to_numpy().ravel() for batch in batches]
-    if not links:
-        return
-    codes, nodes = pd.factorize(np.concatenate(links), sort=True)
-    by_hash = np.argsort(pd.util.hash_array(nodes, categorize=False), kind="stable")
+
+def _merge(links: np.ndarray) -> pd.DataFrame:
+    """The root of each node in an array of pairs: hook every tree under its smallest neighbour until none is left."""
+    codes, nodes = pd.factorize(links.ravel())
+    by_hash = np.argsort(pd.util.hash_array(nodes, categorize=False))
     nodes, ends = nodes[by_hash], np.argsort(by_hash)[codes].reshape(-1, 2)
     root = np.arange(len(nodes))
     while len(ends):
@@ -37,7 +39,12 @@ def _merge_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             root = root[root]
         ends = root[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pd.DataFrame({"node": nodes, "root": nodes[root]})
+    return pd.DataFrame({"node": nodes, "root": nodes[root]})
+
+
+def _merge_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    while share := list(islice(batches, _BATCHES_PER_MERGE)):
+        yield _merge(pd.concat(share).to_numpy())
 
 
 def connected_components(links: DataFrame) -> DataFrame:

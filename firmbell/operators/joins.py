@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most key hashes, of eight bytes each, that ``sieve`` sends to every executor.
-MAX_SIEVE_KEYS = 2_000_000
+# The most key hashes, of eight bytes each, that a ``KeySet`` sends to every executor.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -50,13 +50,25 @@ def find_all(requests: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return misses.unionByName(matches, allowMissingColumns=True)
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_SIEVE_KEYS) -> DataFrame:
-    """Thin out bulky rows at their scan, ahead of costly work and of the join that makes the selection exact.
+class KeySet:
+    """The values of one column, for finding their rows in much larger tables without shuffling those tables.
 
-    Rows whose key is wanted always pass. If the wanted keys are too many to broadcast, all rows pass.
-    ``wanted`` is counted and then read again, so checkpoint it if it is costly.
+    The values are counted, and broadcast as hashes only if they are few. ``rows`` is read again for every use,
+    so checkpoint it if it is costly.
     """
-    if wanted.count() > max_keys:
-        return rows
-    hashes = wanted.selectExpr(f"xxhash64({key}) AS _wanted")
-    return rows.join(F.broadcast(hashes), F.expr(f"xxhash64({key}) = _wanted"), "left_semi")
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._key = key
+        self._values = rows.select(key).where(f"{key} IS NOT NULL")
+        self._is_small = self._values.count() <= MAX_BROADCAST_KEYS
+
+    def sieve(self, rows: DataFrame) -> DataFrame:
+        """Thin the rows out at their scan if the set is small; else keep all. For rows too bulky to shuffle."""
+        if not self._is_small:
+            return rows
+        hashes = self._values.selectExpr(f"xxhash64({self._key}) AS _wanted")
+        return rows.join(F.broadcast(hashes), F.expr(f"xxhash64({self._key}) = _wanted"), "left_semi")
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """All rows of the set's keys, and very rarely all rows of another key with the same hash."""
+        return self.sieve(rows) if self._is_small else keep_matching(rows, self._values, self._key)

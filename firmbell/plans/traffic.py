@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbell.functions.addresses import request_key
-from firmbell.functions.dates import utc_minute
 
 
 def with_request_key(rows: DataFrame) -> DataFrame:
@@ -19,8 +18,8 @@ def distinct_requests(request_log: DataFrame) -> DataFrame:
 
 def minute_rates(request_log: DataFrame) -> DataFrame:
     """The number of ``requests`` per request_key and clock minute, which begins at window_start."""
-    requests = distinct_requests(request_log).withColumn("window_start", utc_minute("ts"))
-    return requests.groupBy("request_key", "window_start").agg(F.expr("count(*) AS requests"))
+    minutes = distinct_requests(request_log).groupBy("request_key", F.window("ts", "1 minute")).count()
+    return minutes.selectExpr("request_key", "window.start AS window_start", "count AS requests")
 
 
 def minutes_over_limit(request_log: DataFrame, limit: int) -> DataFrame:

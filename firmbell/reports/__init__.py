@@ -1 +1,5 @@
-"""Questions about the input tables. Each takes ``(spark, data_dir)``, returns a DataFrame and writes no table."""
+"""Questions about the tables.
+
+Each takes ``(spark, source)``, returns a DataFrame and writes no table. The source is the data folder, or a
+``Warehouse`` to ask about the tables as the jobs have left them.
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmbell.functions.links import image_link, product_link, slug
-from firmbell.operators.joins import drop_matching
+from firmbell.operators.joins import drop_matching, flag_matching
 from firmbell.operators.merge import last_per_key
 from firmbell.plans.catalogue import (
     REAL_PRODUCT,
@@ -15,43 +15,55 @@ from firmbell.plans.catalogue import (
     with_subscriber_count,
 )
 from firmbell.plans.discovery import listed_products, unknown_products, unpack_listings
+from firmbell.settings import SUPPORTED_SOCKETS
 from firmbell.sources.schemas import PRODUCT_COLUMNS
-from firmbell.sources.tables import read_table, read_tables
+from firmbell.sources.tables import Source, read_table, read_tables
 
 
-def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_entries(unpack_snapshot(read_table(spark, data_dir, "json_files")))
+def _snapshot(spark: SparkSession, source: Source) -> DataFrame:
+    return file_entries(unpack_snapshot(read_table(spark, source, "json_files")))
 
 
-def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listed_products(unpack_listings(read_table(spark, data_dir, "listing_pages")))
+def _listed(spark: SparkSession, source: Source) -> DataFrame:
+    return listed_products(unpack_listings(read_table(spark, source, "listing_pages")))
 
 
-def merge_catalogues(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_catalogues(spark: SparkSession, source: Source) -> DataFrame:
     """Merge the JSON snapshot and the product table into one catalogue by name, the snapshot taking precedence."""
-    return merge_by_name(_snapshot(spark, data_dir), read_table(spark, data_dir, "products"))
+    return merge_by_name(_snapshot(spark, source), read_table(spark, source, "products"))
 
 
-def new_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_products(spark: SparkSession, source: Source) -> DataFrame:
     """Find the listed products in a supported category that neither the table nor the snapshot knows."""
-    products = read_table(spark, data_dir, "products")
-    return unknown_products(_listed(spark, data_dir), products, _snapshot(spark, data_dir))
+    products = read_table(spark, source, "products")
+    return unknown_products(_listed(spark, source), products, _snapshot(spark, source))
 
 
-def unlisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def unlisted_products(spark: SparkSession, source: Source) -> DataFrame:
     """Find the stored products that the vendor no longer lists, with their subscribers, as candidates for deletion."""
-    products, subscribers = read_tables(spark, data_dir, "products", "subscribers")
+    products, subscribers = read_tables(spark, source, "products", "subscribers")
     stored = products.where(REAL_PRODUCT).select("id", "model", "socket", "helddate")
-    unlisted = drop_matching(stored, _listed(spark, data_dir), "model")
+    unlisted = drop_matching(stored, _listed(spark, source), "model")
     return with_subscriber_count(unlisted, subscribers.where(REAL_SUBSCRIBER))
 
 
-def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    """Count, per category that the vendor lists, its names and those stored, to notice a new category worth tracking."""
+    names = _listed(spark, source).where("vendor_text IS NOT NULL").selectExpr("lower(socket) AS socket", "model")
+    return (
+        flag_matching(names.distinct(), read_table(spark, source, "products"), "model", "is_stored")
+        .groupBy("socket")
+        .agg(F.expr("count(*) AS listed"), F.expr("count_if(is_stored) AS stored"))
+        .withColumn("supported", F.col("socket").isin(*SUPPORTED_SOCKETS))
+    )
+
+
+def snapshot_drift(spark: SparkSession, source: Source) -> DataFrame:
     """List the ids in which the published snapshot and the table differ, to see whether to publish again."""
     compared = PRODUCT_COLUMNS[1:]
     row = f"struct({', '.join(compared)})"
-    entries = last_per_key(_snapshot(spark, data_dir).where("id IS NOT NULL"), ["id"], ["file_id", "entry_number"])
-    stored = read_table(spark, data_dir, "products").selectExpr("id", f"{row} AS stored")
+    entries = last_per_key(_snapshot(spark, source).where("id IS NOT NULL"), ["id"], ["file_id", "entry_number"])
+    stored = read_table(spark, source, "products").selectExpr("id", f"{row} AS stored")
     differing = ", ".join(f"if(stored.{name} <=> published.{name}, NULL, '{name}')" for name in compared)
     return (
         stored.join(entries.selectExpr("id", f"{row} AS published"), "id", "full")
@@ -66,8 +78,8 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def product_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_links(spark: SparkSession, source: Source) -> DataFrame:
     """Derive each product's page link and image link from its name, and flag stored links that differ."""
     derived = {"slug": slug("model"), "built_link": product_link("maker", "model"), "image_link": image_link("model")}
-    products = read_table(spark, data_dir, "products").withColumns(derived)
+    products = read_table(spark, source, "products").withColumns(derived)
     return products.selectExpr("id", *derived, "(link = built_link) IS TRUE AS link_matches")

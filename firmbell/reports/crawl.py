@@ -5,26 +5,27 @@ from pyspark.sql import functions as F
 
 from firmbell.functions.errors import error_class
 from firmbell.operators.merge import last_per_key
+from firmbell.operators.ordering import number_rows
 from firmbell.plans.catalogue import REAL_SUBSCRIBER, with_subscriber_count
 from firmbell.plans.crawl import DECIDING_ORDER, counted_crawl_results, crawl_results, read_fetches
 from firmbell.sources.scratch import checkpoint
-from firmbell.sources.tables import read_table, read_tables
+from firmbell.sources.tables import Source, read_table, read_tables
 
 
-def extract_release(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_release(spark: SparkSession, source: Source) -> DataFrame:
     """Read the current version and its date from the release table of every crawled page."""
-    fetches = read_fetches(read_table(spark, data_dir, "crawl_pages"))
+    fetches = read_fetches(read_table(spark, source, "crawl_pages"))
     return fetches.select("fetch_id", "status", "foundversion", "founddate").distinct()
 
 
-def resolve_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_attempts(spark: SparkSession, source: Source) -> DataFrame:
     """Reduce the fetches of each product and run to one result: the first success, or else the last failure."""
-    return counted_crawl_results(read_table(spark, data_dir, "crawl_pages"))
+    return counted_crawl_results(read_table(spark, source, "crawl_pages"))
 
 
-def page_has_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_has_table(spark: SparkSession, source: Source) -> DataFrame:
     """Tell for every fetched URL whether it ever showed a release table with a version in it."""
-    fetches = read_fetches(read_table(spark, data_dir, "crawl_pages").where("url <> ''"))
+    fetches = read_fetches(read_table(spark, source, "crawl_pages").where("url <> ''"))
     return (
         fetches.select("url", "fetch_id", "fetched_at", "shows_table")
         .distinct()
@@ -38,10 +39,10 @@ def page_has_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def classify_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_errors(spark: SparkSession, source: Source) -> DataFrame:
     """Count each run's failed fetches by error class, and those among them that no retry made good."""
     fetches = checkpoint(
-        read_fetches(read_table(spark, data_dir, "crawl_pages"))
+        read_fetches(read_table(spark, source, "crawl_pages"))
         .withColumn("error_class", error_class("status", "error"))
         .select("run_date", "product_id", "attempt", "fetch_id", "status", "error_class")
         .distinct()
@@ -60,9 +61,9 @@ def classify_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_health(spark: SparkSession, source: Source) -> DataFrame:
     """Show per run and category how many products were read at once, after retries, in the retry pass, or never."""
-    pages, products = read_tables(spark, data_dir, "crawl_pages", "products")
+    pages, products = read_tables(spark, source, "crawl_pages", "products")
     return (
         counted_crawl_results(pages)
         .join(products.selectExpr("id AS product_id", "socket"), "product_id")
@@ -79,9 +80,9 @@ def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dead_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_pages(spark: SparkSession, source: Source) -> DataFrame:
     """Find the products whose latest crawl failed, for how many runs, and how many subscribers would miss an update."""
-    pages, products, subscribers = read_tables(spark, data_dir, "crawl_pages", "products", "subscribers")
+    pages, products, subscribers = read_tables(spark, source, "crawl_pages", "products", "subscribers")
     # A product has one result per run date, which bounds this window.
     still_failing = (
         crawl_results(pages)
@@ -94,3 +95,19 @@ def dead_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("error_class", error_class("status", "error"))
     dead = products.join(streaks, "id").select("id", "model", "biospage", "failed_runs", "failing_since", "error_class")
     return with_subscriber_count(dead, subscribers.where(REAL_SUBSCRIBER))
+
+
+def crawl_plan(spark: SparkSession, source: Source) -> DataFrame:
+    """Order the release pages for the next crawl: each page once, those with the most subscribers first.
+
+    Products without a page, whose fetches can only fail, are left out, and a crawl that is cut short has then
+    served the most people.
+    """
+    products, subscribers = read_tables(spark, source, "products", "subscribers")
+    names = products.where("biospage <> ''").groupBy(F.expr("biospage AS url"), "model").count()
+    pages = (
+        with_subscriber_count(names, subscribers.where(REAL_SUBSCRIBER))
+        .groupBy("url")
+        .agg(F.expr("sum(count) AS products"), F.expr("sum(subscribers) AS subscribers"))
+    )
+    return number_rows(pages, [F.desc("subscribers"), "url"], "crawl_position")

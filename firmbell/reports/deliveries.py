@@ -5,19 +5,21 @@ from pyspark.sql import functions as F
 
 from firmbell.functions.dates import DAY, HOUR, MINUTE, utc_day, wait_text
 from firmbell.operators.joins import lookup
+from firmbell.plans.catalogue import REAL_SUBSCRIBER
 from firmbell.plans.deliveries import DELIVERED_UPDATE, daily_usage, distinct_sends
 from firmbell.settings import DAILY_SEND_LIMIT, PROMISED_NOTICE_HOURS
-from firmbell.sources.tables import read_table, read_tables
+from firmbell.sources.tables import Source, read_table, read_tables
 
 _NOTICE = ("subscriber_id", "product", "sentversion")
 
 
-def daily_send_usage(spark: SparkSession, data_dir: str, limit: int = DAILY_SEND_LIMIT) -> DataFrame:
+def daily_send_usage(spark: SparkSession, source: Source, limit: int = DAILY_SEND_LIMIT) -> DataFrame:
     """Track each day's mail against the limit, with the time it was reached and the usage line for the report."""
-    sends = distinct_sends(read_table(spark, data_dir, "send_log"))
+    sends = distinct_sends(read_table(spark, source, "send_log"))
     # Spark cuts each task's share of a day down to its first ``limit`` sends before the shuffle for this rank.
     reached = (
-        sends.selectExpr("*", "row_number() OVER (PARTITION BY send_date ORDER BY ok DESC, sent_at) AS place")
+        sends.withColumn("send_date", utc_day("sent_at"))
+        .selectExpr("*", "row_number() OVER (PARTITION BY send_date ORDER BY ok DESC, sent_at) AS place")
         .where(f"place = {limit} AND ok")
         .selectExpr("send_date", "sent_at AS limit_reached_at")
     )
@@ -38,9 +40,9 @@ def daily_send_usage(spark: SparkSession, data_dir: str, limit: int = DAILY_SEND
     )
 
 
-def repeated_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_notifications(spark: SparkSession, source: Source) -> DataFrame:
     """Find subscribers who were mailed the same release more than once, as happens when a run stops before saving."""
-    mails = read_table(spark, data_dir, "send_log").where(DELIVERED_UPDATE).select(*_NOTICE, "send_id", "sent_at")
+    mails = read_table(spark, source, "send_log").where(DELIVERED_UPDATE).select(*_NOTICE, "send_id", "sent_at")
     return (
         mails.distinct()
         .groupBy(*_NOTICE)
@@ -49,9 +51,9 @@ def repeated_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def notification_delay(spark: SparkSession, data_dir: str, promised_hours: int = PROMISED_NOTICE_HOURS) -> DataFrame:
+def notification_delay(spark: SparkSession, source: Source, promised_hours: int = PROMISED_NOTICE_HOURS) -> DataFrame:
     """Check the promise of mail within a day of a release being seen, per day, for donors and for others."""
-    send_log, sightings, subscribers = read_tables(spark, data_dir, "send_log", "release_sightings", "subscribers")
+    send_log, sightings, subscribers = read_tables(spark, source, "send_log", "release_sightings", "subscribers")
     notices = send_log.where(DELIVERED_UPDATE).groupBy(*_NOTICE).agg(F.expr("min(sent_at) AS sent_at"))
     releases = sightings.groupBy(F.expr("model AS product"), F.expr("foundversion AS sentversion")).agg(
         F.expr("min(seen_at) AS seen_at")
@@ -72,9 +74,9 @@ def notification_delay(spark: SparkSession, data_dir: str, promised_hours: int =
     )
 
 
-def failing_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
+def failing_recipients(spark: SparkSession, source: Source) -> DataFrame:
     """List the subscribers whose mail has failed ever since their last success, and who are tried again every run."""
-    send_log, subscribers = read_tables(spark, data_dir, "send_log", "subscribers")
+    send_log, subscribers = read_tables(spark, source, "send_log", "subscribers")
     sends = send_log.selectExpr("subscriber_id", "struct(sent_at, send_id) AS position", "ok", "error")
     successes = sends.where("ok").groupBy("subscriber_id").agg(F.expr("max(position) AS last_success"))
     streaks = (
@@ -91,3 +93,23 @@ def failing_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaks.join(subscribers.selectExpr("id AS subscriber_id", "email"), "subscriber_id", "left").select(
         "subscriber_id", "email", "failures", "failing_since", "last_error", "last_success_at"
     )
+
+
+def unmailed_signups(spark: SparkSession, source: Source) -> DataFrame:
+    """List the unconfirmed signups whose confirmation mails all failed, and who will expire through no fault of theirs."""
+    send_log, subscribers = read_tables(spark, source, "send_log", "subscribers")
+    undelivered = (
+        send_log.where("mail_kind = 'confirm'")
+        .selectExpr("subscriber_id AS id", "send_id", "sent_at", "ok", "error")
+        .distinct()
+        .groupBy("id")
+        .agg(
+            F.expr("bool_or(ok) AS delivered"),
+            F.expr("count(*) AS attempts"),
+            F.expr("max(sent_at) AS last_attempt_at"),
+            F.expr("max_by(error, struct(sent_at, send_id)) AS last_error"),
+        )
+        .where("NOT delivered")
+    )
+    waiting = subscribers.where(f"{REAL_SUBSCRIBER} AND NOT verified").join(undelivered, "id")
+    return waiting.select("id", "email", "signupdate", "attempts", "last_attempt_at", "last_error")

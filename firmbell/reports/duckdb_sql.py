@@ -40,8 +40,20 @@ FROM products p JOIN results r ON r.product_id = p.id
 WHERE NOT EXISTS (FROM results good WHERE good.product_id = p.id AND good.status = 'ok' AND good.run_date >= r.run_date)
 GROUP BY id, model, biospage"""
 
+CRAWL_PLAN = """
+SELECT *, row_number() OVER (ORDER BY subscribers DESC, url) AS crawl_position
+FROM (SELECT biospage AS url, count(DISTINCT p.id) AS products, count(DISTINCT s.id) AS subscribers
+      FROM products p LEFT JOIN subscribers s ON mobo = model AND s.id <> 'dummy' WHERE biospage <> '' GROUP BY 1)"""
+
 # Releases
 
+BLOCKED_PRODUCTS = f"""
+SELECT id, p.model, helddate, if({day("helddate")} IS NULL, 'unreadable', 'future') AS reason,
+    foundversion AS proposed_version, release_date AS proposed_date, {_FOLLOWERS} AS subscribers
+FROM products p LEFT JOIN ({rules.DATED_SIGHTINGS}) ON product_id = id AND release_date <= DATE '2025-10-06'
+WHERE helddate <> '' AND coalesce({day("helddate")} > DATE '2025-10-06', true)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY release_date DESC, seen_at, sighting_id) = 1"""
+
 NEWER_RELEASE = f"""
 SELECT DISTINCT sighting_id, product_id, foundversion, founddate, heldversion, helddate,
     ({day("founddate")} - {day("helddate")})::INT AS days_ahead
@@ -74,6 +86,16 @@ SELECT seen_date, count(*) AS releases, count(DISTINCT model) AS models, mails,
     ceil(mails / 160)::BIGINT AS runs_needed
 FROM released JOIN mailed USING (seen_date) GROUP BY ALL"""
 
+SEND_BACKLOG = f"""
+WITH RECURSIVE days AS MATERIALIZED (
+    SELECT seen_date, mails, row_number() OVER (ORDER BY seen_date) AS step FROM ({BULK_RELEASE_DAYS})),
+queue AS (
+    SELECT *, greatest(mails - 160, 0) AS backlog FROM days WHERE step = 1
+    UNION ALL
+    SELECT d.*, greatest(greatest(q.backlog - 160 * (d.seen_date - q.seen_date - 1), 0) + d.mails - 160, 0)
+    FROM queue q JOIN days d ON d.step = q.step + 1)
+SELECT seen_date, mails, backlog, ceil(backlog / 160)::BIGINT AS days_to_clear FROM queue"""
+
 REPORT_PAGES = f"""
 SELECT run_date, ceil(place / 10)::BIGINT AS page, (place - 10 * (page - 1))::INT AS line, id,
     coalesce(model, 'N/A') AS model, old_version, new_version, ceil(details / 10)::BIGINT AS pages, details
@@ -96,6 +118,19 @@ SELECT id, email, {day("signupdate")} AS signup_date, date_diff('hour', signup_d
     (SELECT count(*) FROM subscribers o WHERE o.email = s.email AND o.email <> '' AND o.id <> s.id) AS same_email
 FROM subscribers s WHERE id <> 'dummy' AND verified = false AND age_hours > 50"""
 
+SUPPRESSED_SUBSCRIBERS = f"""
+SELECT id, mobo, CASE WHEN given IS NULL THEN 'unreadable_date' WHEN given > held THEN 'date_ahead'
+                      WHEN givenversion <> nullif(heldversion, '') THEN 'other_version' END AS reason,
+    givenversion, givendate, heldversion, helddate, (given - held)::INT AS days_ahead
+FROM (SELECT *, {day("givendate")} AS given, {day("helddate")} AS held FROM ({rules.assessed()}))
+WHERE outcome = 'up_to_date' AND reason IS NOT NULL"""
+
+UNMAILED_SIGNUPS = """
+SELECT id, email, signupdate, count(DISTINCT send_id) AS attempts, max(sent_at) AS last_attempt_at,
+    last(error ORDER BY sent_at, send_id) AS last_error
+FROM subscribers JOIN send_log ON subscriber_id = id AND mail_kind = 'confirm'
+WHERE id <> 'dummy' AND verified = false GROUP BY ALL HAVING NOT bool_or(ok)"""
+
 DAILY_SEND_USAGE = f"""
 WITH days AS (
     SELECT {utc("sent_at")}::DATE AS send_date, count(*) FILTER (ok) AS used, count(*) FILTER (NOT ok) AS failed,

@@ -9,12 +9,12 @@ from firmbell.operators.substrings import join_contained_terms
 from firmbell.plans.catalogue import PUBLISHABLE
 from firmbell.plans.commands import ID_OR_EMAIL, IDENTIFIERS, commands_named
 from firmbell.sources.scratch import checkpoint
-from firmbell.sources.tables import read_tables
+from firmbell.sources.tables import Source, read_tables
 
 
-def subscribers_by_identifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscribers_by_identifier(spark: SparkSession, source: Source) -> DataFrame:
     """Answer all pending lookups of subscribers, by email if the argument has an '@' and by id otherwise."""
-    commands, subscribers = read_tables(spark, data_dir, "admin_commands", "subscribers")
+    commands, subscribers = read_tables(spark, source, "admin_commands", "subscribers")
     requests = (
         commands_named(commands, "find_subscriber")
         .where("argument <> ''")
@@ -27,16 +27,16 @@ def subscribers_by_identifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_id.unionByName(by_email)
 
 
-def product_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_by_name(spark: SparkSession, source: Source) -> DataFrame:
     """Answer all pending lookups of products by exact name."""
-    commands, products = read_tables(spark, data_dir, "admin_commands", "products")
+    commands, products = read_tables(spark, source, "admin_commands", "products")
     requests = commands_named(commands, "find_product").where("argument <> ''").drop("command")
     return find_all(requests, products.selectExpr("model AS argument", "*"), "argument")
 
 
-def browse_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def browse_search_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Answer all logged catalogue searches, to see how many products each finds and which find none."""
-    request_log, products = read_tables(spark, data_dir, "request_log", "products")
+    request_log, products = read_tables(spark, source, "request_log", "products")
     searches = checkpoint(
         request_log.where("search_term IS NOT NULL")
         .groupBy("search_socket", "search_term")

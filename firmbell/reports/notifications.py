@@ -3,26 +3,27 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from firmbell.functions.dates import as_utc
+from firmbell.functions.dates import as_utc, parse_day
 from firmbell.operators.joins import flag_matching, lookup
 from firmbell.operators.ordering import number_rows
 from firmbell.plans.catalogue import REAL_SUBSCRIBER
 from firmbell.plans.notifications import assess_subscribers, queue_order, with_signup_age
 from firmbell.settings import AS_OF, EXPIRY_HOURS, SEND_CAP
-from firmbell.sources.tables import read_tables
+from firmbell.sources.tables import Source, read_tables
 
 
-def notify_outcomes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def notify_outcomes(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Decide for every subscriber, without a cap, whether they are due, up to date, expired or without a product."""
-    subscribers, products = read_tables(spark, data_dir, "subscribers", "products")
+    subscribers, products = read_tables(spark, source, "subscribers", "products")
     assessed = assess_subscribers(subscribers.where(REAL_SUBSCRIBER), products, as_of)
     return assessed.select("id", "outcome", "product_id", "heldversion", "helddate")
 
 
-def notify_schedule(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, cap: int = SEND_CAP) -> DataFrame:
+def notify_schedule(spark: SparkSession, source: Source, as_of: datetime = AS_OF, cap: int = SEND_CAP) -> DataFrame:
     """Queue all due subscribers, donors first, and tell on which day each is mailed at one capped run a day."""
-    assessed = assess_subscribers(*read_tables(spark, data_dir, "subscribers", "products"), as_of)
+    assessed = assess_subscribers(*read_tables(spark, source, "subscribers", "products"), as_of)
     due = assessed.where("outcome = 'due'").select("id", "mobo", "donor")
     runs_before = f"(queue_position - 1) div {cap}"
     return number_rows(due, queue_order(), "queue_position").selectExpr(
@@ -31,13 +32,39 @@ def notify_schedule(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
 
 
 def expired_unverified(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, expiry_hours: int = EXPIRY_HOURS
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, expiry_hours: int = EXPIRY_HOURS
 ) -> DataFrame:
     """List the signups left unconfirmed for too long, and how many other rows deleting their address takes along."""
-    subscribers, products = read_tables(spark, data_dir, "subscribers", "products")
+    subscribers, products = read_tables(spark, source, "subscribers", "products")
     overdue = with_signup_age(subscribers.where(f"{REAL_SUBSCRIBER} AND NOT verified"), as_of, expiry_hours)
     flagged = flag_matching(overdue.where("overdue"), products.selectExpr("model AS mobo"), "mobo", "product_known")
     shared = subscribers.where("email <> ''").groupBy("email").count().where("count > 1")
     return lookup(flagged, shared, "email").selectExpr(
         "id", "email", "signup_date", "age_hours", "product_known", "coalesce(count - 1, 0) AS same_email"
     )
+
+
+def suppressed_subscribers(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+    """Find the subscribers who pass as up to date although they may be missing mail, with the ``reason``.
+
+    'unreadable_date' blocks all mail for good. 'date_ahead' blocks it until the product catches up, as happens
+    after a switch to a product with an older release. 'other_version' is a new version under the acknowledged date.
+    """
+    assessed = assess_subscribers(*read_tables(spark, source, "subscribers", "products"), as_of)
+    return (
+        assessed.where("outcome = 'up_to_date'")
+        .withColumn("days_ahead", F.datediff(parse_day("givendate"), parse_day("helddate")))
+        .selectExpr(
+            "id",
+            "mobo",
+            """CASE WHEN days_ahead IS NULL THEN 'unreadable_date'
+                    WHEN days_ahead > 0 THEN 'date_ahead'
+                    WHEN heldversion <> '' AND givenversion <> heldversion THEN 'other_version' END AS reason""",
+            "givenversion",
+            "givendate",
+            "heldversion",
+            "helddate",
+            "days_ahead",
+        )
+        .where("reason IS NOT NULL")
+    )

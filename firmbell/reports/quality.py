@@ -14,7 +14,7 @@ from firmbell.plans.catalogue import REAL_SUBSCRIBER
 from firmbell.plans.statistics import repeated_names
 from firmbell.sources.schemas import PRODUCT_DATES, SUBSCRIBER_DATES
 from firmbell.sources.scratch import checkpoint
-from firmbell.sources.tables import read_table, read_tables
+from firmbell.sources.tables import Source, read_table, read_tables
 
 
 def _describe(table: DataFrame, table_name: str) -> DataFrame:
@@ -29,15 +29,15 @@ def _describe(table: DataFrame, table_name: str) -> DataFrame:
     return table.selectExpr(f"array({', '.join(profiles)}) AS profiles").selectExpr("inline(profiles)")
 
 
-def describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_tables(spark: SparkSession, source: Source) -> DataFrame:
     """List the columns of the two stored tables with their types, missing values and longest text."""
-    products, subscribers = read_tables(spark, data_dir, "products", "subscribers")
+    products, subscribers = read_tables(spark, source, "products", "subscribers")
     return _describe(products, "products").union(_describe(subscribers, "subscribers"))
 
 
-def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Audit every stored date text: its strict and its lenient reading, and its normal spellings."""
-    products, subscribers, sightings = read_tables(spark, data_dir, "products", "subscribers", "release_sightings")
+    products, subscribers, sightings = read_tables(spark, source, "products", "subscribers", "release_sightings")
     sources = [
         (products, PRODUCT_DATES),
         (subscribers, SUBSCRIBER_DATES),
@@ -50,7 +50,7 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("date_text")
         .agg(F.expr("count(*) AS occurrences"))
         .withColumns({"strict_date": parse_day("date_text"), "lenient_date": parse_day_leniently("date_text")})
-        .withColumn("plain_text", day_text("strict_date"))
+        .withColumn("plain_text", day_text(F.col("strict_date")))
         .selectExpr(
             "date_text",
             "occurrences",
@@ -63,14 +63,14 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def duplicate_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_product_names(spark: SparkSession, source: Source) -> DataFrame:
     """Check for names stored under several ids, which inflate the statistics and make the mail lookup ambiguous."""
-    return repeated_names(*read_tables(spark, data_dir, "products", "subscribers"))
+    return repeated_names(*read_tables(spark, source, "products", "subscribers"))
 
 
-def duplicate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_addresses(spark: SparkSession, source: Source) -> DataFrame:
     """Check the rule of one product per address: find mailboxes stored twice, also in other case or with blanks."""
-    subscribers = read_table(spark, data_dir, "subscribers").where(REAL_SUBSCRIBER)
+    subscribers = read_table(spark, source, "subscribers").where(REAL_SUBSCRIBER)
     rows = subscribers.withColumn("mailbox", fold_text("email"))
     # Several distinct counts multiply the rows they shuffle, so they are left to the few mailboxes that repeat.
     repeated = rows.groupBy("mailbox").count().where("count > 1 AND mailbox <> ''")
@@ -87,9 +87,9 @@ def duplicate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def orphan_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_name_suggestions(spark: SparkSession, source: Source) -> DataFrame:
     """Suggest the nearest catalogue name, within two edits, for subscriptions whose product cannot be found."""
-    subscribers, products = read_tables(spark, data_dir, "subscribers", "products")
+    subscribers, products = read_tables(spark, source, "subscribers", "products")
     chosen = subscribers.where(f"{REAL_SUBSCRIBER} AND mobo <> ''").groupBy("mobo").count()
     orphans = checkpoint(drop_matching(chosen, products.selectExpr("model AS mobo"), "mobo"))
     orphans = orphans.withColumn("text", fold_text("mobo"))
@@ -98,9 +98,9 @@ def orphan_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggested.selectExpr("mobo", "count AS subscribers", "name AS suggestion", "distance")
 
 
-def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group the product ids that stand for one product, through chains of shared names or release pages."""
-    products, saves = read_tables(spark, data_dir, "products", "product_saves")
+    products, saves = read_tables(spark, source, "products", "product_saves")
     rows = products.select("id", "model", "biospage").union(saves.select("id", "model", "biospage"))
     traits = rows.selectExpr("id", "stack(2, 'name', model, 'page', biospage) AS (trait, value)").where("value <> ''")
     # Linking each holder of a value to just one other holder joins the same ids as linking all pairs would.

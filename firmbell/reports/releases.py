@@ -1,22 +1,24 @@
 """What the crawls saw over time: release histories, lost updates and mail load."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmbell.functions.dates import parse_day, utc_day
-from firmbell.operators.joins import lookup
+from firmbell.operators.joins import keep_matching, lookup
 from firmbell.operators.merge import first_per_key
 from firmbell.operators.ordering import Running, number_rows_in_groups, with_running
-from firmbell.plans.catalogue import REAL_PRODUCT, REAL_SUBSCRIBER
+from firmbell.plans.catalogue import REAL_PRODUCT, REAL_SUBSCRIBER, with_subscriber_count
 from firmbell.plans.releases import SIGHTING_ORDER, dated_sightings, held_releases, replay_runs
-from firmbell.settings import REPORT_PAGE_LINES, SEND_CAP
+from firmbell.settings import REPORT_PAGE_LINES, RUN_DATE, SEND_CAP
 from firmbell.sources.scratch import checkpoint
-from firmbell.sources.tables import read_table, read_tables
+from firmbell.sources.tables import Source, read_table, read_tables
 
 
-def newer_release(spark: SparkSession, data_dir: str) -> DataFrame:
+def newer_release(spark: SparkSession, source: Source) -> DataFrame:
     """Find the sightings that are newer than the release on file, which shows updates that the catalogue lost."""
-    sightings, products = read_tables(spark, data_dir, "release_sightings", "products")
+    sightings, products = read_tables(spark, source, "release_sightings", "products")
     held = products.selectExpr("id AS product_id", "heldversion", "helddate")
     return (
         lookup(sightings, held.withColumn("held_day", parse_day("helddate")), "product_id", "inner")
@@ -27,17 +29,37 @@ def newer_release(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def release_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocked_products(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
+    """Find the products whose held date blocks updates, being 'unreadable' or in the 'future', and propose a repair.
+
+    The proposal is the latest sighted release that is not in the future itself; null if there is none.
+    """
+    products, sightings, subscribers = read_tables(spark, source, "products", "release_sightings", "subscribers")
+    today = f"DATE'{run_date}'"
+    blocked = (
+        products.where("helddate <> ''")
+        .withColumn("held_day", parse_day("helddate"))
+        .where(f"held_day IS NULL OR held_day > {today}")
+        .selectExpr("id", "model", "helddate", "if(held_day IS NULL, 'unreadable', 'future') AS reason")
+    )
+    readings = dated_sightings(keep_matching(sightings.withColumnRenamed("product_id", "id"), blocked, "id"))
+    proposals = first_per_key(
+        readings.where(f"release_date <= {today}"), ["id"], ["-unix_date(release_date)", *SIGHTING_ORDER]
+    ).selectExpr("id", "foundversion AS proposed_version", "release_date AS proposed_date")
+    return with_subscriber_count(blocked.join(proposals, "id", "left"), subscribers.where(REAL_SUBSCRIBER))
+
+
+def release_history(spark: SparkSession, source: Source) -> DataFrame:
     """Build each product's history of held releases: from when to when, how far apart, and how late noticed."""
-    releases = held_releases(read_table(spark, data_dir, "release_sightings"))
+    releases = held_releases(read_table(spark, source, "release_sightings"))
     return releases.selectExpr(
         "product_id", "release_date", "foundversion", "seen_at AS held_from", "held_until", "gap_days"
     ).withColumn("lag_days", F.datediff(utc_day("held_from"), "release_date"))
 
 
-def missed_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_releases(spark: SparkSession, source: Source) -> DataFrame:
     """List the versions that a page showed but that were never taken over, because their date was not later."""
-    sightings = read_table(spark, data_dir, "release_sightings")
+    sightings = read_table(spark, source, "release_sightings")
     columns = ["product_id", "foundversion", "release_date", *SIGHTING_ORDER]
     named = dated_sightings(sightings.where("foundversion <> ''")).select(*columns).distinct()
     versions = first_per_key(named, ["product_id", "foundversion"], SIGHTING_ORDER, sightings=F.expr("count(*)"))
@@ -61,9 +83,9 @@ def missed_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bulk_release_days(spark: SparkSession, data_dir: str, cap: int = SEND_CAP) -> DataFrame:
+def bulk_release_days(spark: SparkSession, source: Source, cap: int = SEND_CAP) -> DataFrame:
     """Measure the mail that each day's releases cause, to see when bulk updates overrun the send cap."""
-    sightings, products, subscribers = read_tables(spark, data_dir, "release_sightings", "products", "subscribers")
+    sightings, products, subscribers = read_tables(spark, source, "release_sightings", "products", "subscribers")
     audiences = (
         subscribers.where(REAL_SUBSCRIBER)
         .groupBy(F.expr("mobo AS model"))
@@ -90,9 +112,25 @@ def bulk_release_days(spark: SparkSession, data_dir: str, cap: int = SEND_CAP) -
     )
 
 
-def report_pages(spark: SparkSession, data_dir: str, page_lines: int = REPORT_PAGE_LINES) -> DataFrame:
+def send_backlog(spark: SparkSession, source: Source, cap: int = SEND_CAP) -> DataFrame:
+    """Show, for each day with releases, how much mail is still queued after that day's capped run, to size the cap.
+
+    A queue cannot go below zero, which makes it the running excess of mail over capacity less the lowest that
+    excess has been. The windows see one row per calendar day.
+    """
+    so_far = "OVER (ORDER BY seen_date)"
+    capacity = f"{cap}L * (datediff(seen_date, min(seen_date) {so_far}) + 1)"
+    return (
+        bulk_release_days(spark, source, cap)
+        .selectExpr("seen_date", "mails", f"sum(mails) {so_far} - {capacity} AS excess")
+        .selectExpr("seen_date", "mails", f"excess - min(least(excess, excess - mails + {cap})) {so_far} AS backlog")
+        .selectExpr("*", f"(backlog + {cap - 1}) div {cap} AS days_to_clear")
+    )
+
+
+def report_pages(spark: SparkSession, source: Source, page_lines: int = REPORT_PAGE_LINES) -> DataFrame:
     """Split each run's release updates into report messages of ten lines."""
-    updates = replay_runs(*read_tables(spark, data_dir, "products", "crawl_pages")).drop("old_date", "new_date")
+    updates = replay_runs(*read_tables(spark, source, "products", "crawl_pages")).drop("old_date", "new_date")
     return number_rows_in_groups(updates, "run_date", ["id"], "place", "details").selectExpr(
         "run_date",
         f"(place - 1) div {page_lines} + 1 AS page",

@@ -9,51 +9,51 @@ from firmbell.operators.joins import drop_matching, lookup
 from firmbell.plans.catalogue import REAL_PRODUCT, REAL_SUBSCRIBER, with_subscriber_count
 from firmbell.plans.statistics import bar_chart, pie_chart, product_figures, recent_updates
 from firmbell.settings import RUN_DATE, TEST_ROW
-from firmbell.sources.tables import read_tables
+from firmbell.sources.tables import Source, read_tables
 
 
-def _figures(spark: SparkSession, data_dir: str, snapshot_date: date) -> DataFrame:
-    return product_figures(*read_tables(spark, data_dir, "subscribers", "products"), snapshot_date)
+def _figures(spark: SparkSession, source: Source, snapshot_date: date) -> DataFrame:
+    return product_figures(*read_tables(spark, source, "subscribers", "products"), snapshot_date)
 
 
-def unsubscribed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def unsubscribed_products(spark: SparkSession, source: Source) -> DataFrame:
     """List the products with a release on file that nobody subscribes to."""
-    subscribers, products = read_tables(spark, data_dir, "subscribers", "products")
+    subscribers, products = read_tables(spark, source, "subscribers", "products")
     released = products.where(f"{REAL_PRODUCT} AND helddate IS NOT NULL")
     unfollowed = drop_matching(released, subscribers.selectExpr("mobo AS model"), "model")
     return unfollowed.select("id", "model", "socket", "maker", "heldversion", "helddate")
 
 
-def stats_base(spark: SparkSession, data_dir: str) -> DataFrame:
+def stats_base(spark: SparkSession, source: Source) -> DataFrame:
     """Build the rows behind the statistics: subscribers with their product, plus released products nobody follows."""
-    subscribers, products = read_tables(spark, data_dir, "subscribers", "products")
+    subscribers, products = read_tables(spark, source, "subscribers", "products")
     of_product = ("id AS product_id", "model AS mobo", "socket", "maker", "helddate", "heldversion")
     dates = ("signupdate", "lastcontacted", "givendate")
     followers = subscribers.where(f"mobo <> '{TEST_ROW}'").selectExpr("id AS subscriber_id", "mobo", *dates)
     return (
         lookup(followers, products.selectExpr(*of_product), "mobo")
-        .unionByName(unsubscribed_products(spark, data_dir).selectExpr(*of_product), allowMissingColumns=True)
+        .unionByName(unsubscribed_products(spark, source).selectExpr(*of_product), allowMissingColumns=True)
         .select("subscriber_id", "product_id", "mobo", *dates, "socket", "maker", "helddate", "heldversion")
     )
 
 
-def product_distribution(spark: SparkSession, data_dir: str, snapshot_date: date = RUN_DATE) -> DataFrame:
+def product_distribution(spark: SparkSession, source: Source, snapshot_date: date = RUN_DATE) -> DataFrame:
     """Rank the products with at least two subscribers for the bar chart, with recent signups and colours."""
-    return bar_chart(_figures(spark, data_dir, snapshot_date))
+    return bar_chart(_figures(spark, source, snapshot_date))
 
 
-def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """Give each category's subscriber total and share for the pie chart."""
-    return pie_chart(_figures(spark, data_dir, RUN_DATE))
+    return pie_chart(_figures(spark, source, RUN_DATE))
 
 
-def weekly_updates(spark: SparkSession, data_dir: str, snapshot_date: date = RUN_DATE) -> DataFrame:
+def weekly_updates(spark: SparkSession, source: Source, snapshot_date: date = RUN_DATE) -> DataFrame:
     """List the products released in the last week, followed or not, and how many subscribers were notified."""
-    return recent_updates(_figures(spark, data_dir, snapshot_date))
+    return recent_updates(_figures(spark, source, snapshot_date))
 
 
-def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count subscriptions per category straight from the two tables, as the operator's quick check."""
-    subscribers, products = read_tables(spark, data_dir, "subscribers", "products")
+    subscribers, products = read_tables(spark, source, "subscribers", "products")
     followed = with_subscriber_count(products, subscribers.where(REAL_SUBSCRIBER)).where("subscribers > 0")
     return followed.groupBy("socket").agg(F.expr("sum(subscribers) AS subscribers"))

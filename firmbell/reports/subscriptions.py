@@ -13,17 +13,17 @@ from firmbell.plans.signups import ACCEPTED_SUBMIT, validate
 from firmbell.plans.subscriptions import Replay
 from firmbell.settings import AS_OF, EXPIRY_HOURS, TEST_ROW
 from firmbell.sources.scratch import checkpoint
-from firmbell.sources.tables import read_tables
+from firmbell.sources.tables import Source, read_tables
 
 
-def subscription_event_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscription_event_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """Give every request the answer that it gets from the subscriber table as it stands at that moment."""
-    return Replay.of_log(*read_tables(spark, data_dir, "subscribers", "subscription_events")).outcomes()
+    return Replay.of_log(*read_tables(spark, source, "subscribers", "subscription_events")).outcomes()
 
 
-def asof_release(spark: SparkSession, data_dir: str) -> DataFrame:
+def asof_release(spark: SparkSession, source: Source) -> DataFrame:
     """Find the release that each signup acknowledged: the one held for its product at the moment of the request."""
-    events, sightings = read_tables(spark, data_dir, "subscription_events", "release_sightings")
+    events, sightings = read_tables(spark, source, "subscription_events", "release_sightings")
     submits = validate(events).where(ACCEPTED_SUBMIT).select("event_id", "ts", "product").distinct()
     releases = first_sightings(sightings.where("model IS NOT NULL"), "model").selectExpr(
         "seen_at AS ts", "model AS product", "struct(release_date, foundversion, seen_at) AS release"
@@ -45,19 +45,19 @@ def asof_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscription_lifetimes(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, expiry_hours: int = EXPIRY_HOURS
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, expiry_hours: int = EXPIRY_HOURS
 ) -> DataFrame:
     """Rebuild every subscription from the request log alone, with daily expiry of unconfirmed signups."""
-    return rebuild_subscriptions(*read_tables(spark, data_dir, "subscription_events", "products"), as_of, expiry_hours)
+    return rebuild_subscriptions(*read_tables(spark, source, "subscription_events", "products"), as_of, expiry_hours)
 
 
-def weekly_signup_funnel(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def weekly_signup_funnel(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Follow each week's signups through confirmation, expiry and unsubscribing.
 
     The median comes from a distributed ranking, as Spark's exact one gathers a whole week in one task.
     """
     signups = checkpoint(
-        subscription_lifetimes(spark, data_dir, as_of)
+        subscription_lifetimes(spark, source, as_of)
         .withColumn("week_start", utc_week("opened_at"))
         .selectExpr("week_start", "event_id", "end_reason", "unix_micros(verified_at) - unix_micros(opened_at) AS wait")
     )
@@ -78,9 +78,9 @@ def weekly_signup_funnel(spark: SparkSession, data_dir: str, as_of: datetime = A
     return weeks.join(medians, "week_start", "left")
 
 
-def weekly_subscriber_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_subscriber_history(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild each product's subscriber count at the end of every week that the request log covers."""
-    replay = Replay.of_log(*read_tables(spark, data_dir, "subscribers", "subscription_events"))
+    replay = Replay.of_log(*read_tables(spark, source, "subscribers", "subscription_events"))
     # A row counts for its first product, and a switch moves that count, in each case until the row ends.
     moves = "stack(2, product, 1, previous_product, -1) AS (mobo, count)"
     spans = replay.rows_ever().selectExpr("position", "ends", "product AS mobo", "1 AS count")

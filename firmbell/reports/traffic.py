@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmbell.functions.dates import utc_day, utc_week
-from firmbell.operators.joins import sieve
+from firmbell.operators.joins import KeySet
 from firmbell.plans.signups import validate
 from firmbell.plans.traffic import distinct_requests, minute_rates, minutes_over_limit, with_request_key
 from firmbell.settings import REQUEST_LIMIT
 from firmbell.sources.scratch import checkpoint
-from firmbell.sources.tables import read_table, read_tables
+from firmbell.sources.tables import Source, read_table, read_tables
 
 # 2**14 registers give a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
@@ -24,14 +24,14 @@ _MOST_HEAVY_KEYS = 400
 _QUANTILE_ACCURACY = 10_000
 
 
-def over_limit_keys(spark: SparkSession, data_dir: str, limit: int = REQUEST_LIMIT) -> DataFrame:
+def over_limit_keys(spark: SparkSession, source: Source, limit: int = REQUEST_LIMIT) -> DataFrame:
     """Report the clients that make more requests in a clock minute than the limit allows."""
-    return minutes_over_limit(read_table(spark, data_dir, "request_log"), limit)
+    return minutes_over_limit(read_table(spark, source, "request_log"), limit)
 
 
-def signup_abuse_keys(spark: SparkSession, data_dir: str, limit: int = REQUEST_LIMIT) -> DataFrame:
+def signup_abuse_keys(spark: SparkSession, source: Source, limit: int = REQUEST_LIMIT) -> DataFrame:
     """Profile the clients that fall into the spam trap: their signups, those that slipped through, and their floods."""
-    events, request_log = read_tables(spark, data_dir, "subscription_events", "request_log")
+    events, request_log = read_tables(spark, source, "subscription_events", "request_log")
     submits = with_request_key(validate(events.where("kind = 'submit'")))
     spammers = checkpoint(
         submits.select("request_key", "event_id", "address", "reject_reason")
@@ -45,18 +45,18 @@ def signup_abuse_keys(spark: SparkSession, data_dir: str, limit: int = REQUEST_L
         )
         .where("spam_submits > 0")
     )
-    their_requests = sieve(with_request_key(request_log), spammers, "request_key")
+    their_requests = KeySet(spammers, "request_key").sieve(with_request_key(request_log))
     floods = minutes_over_limit(their_requests, limit).groupBy("request_key").count()
     profiles = spammers.join(floods, "request_key", "left")
     return profiles.selectExpr(*spammers.columns, "coalesce(count, 0) AS over_limit_minutes")
 
 
-def approx_daily_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_daily_clients(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the distinct clients per day and per trailing week, within 5%, to size the rate limiter.
 
     The log is read once and only one sketch per task and day is shuffled; a week is the union of its days' sketches.
     """
-    requests = with_request_key(read_table(spark, data_dir, "request_log")).withColumn("day", utc_day("ts"))
+    requests = with_request_key(read_table(spark, source, "request_log")).withColumn("day", utc_day("ts"))
     days = requests.groupBy("day").agg(F.expr(f"hll_sketch_agg(xxhash64(request_key), {_DISTINCT_SKETCH_BITS}) AS keys"))
     return (
         days.selectExpr("*", "explode(sequence(0, 6)) AS age")
@@ -70,9 +70,9 @@ def approx_daily_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_heavy_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_request_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Find the clients that cause half a percent or more of a week's requests, as candidates for blocking."""
-    requests = distinct_requests(read_table(spark, data_dir, "request_log"))
+    requests = distinct_requests(read_table(spark, source, "request_log"))
     return (
         requests.withColumn("week_start", utc_week("ts"))
         .groupBy("week_start")
@@ -85,10 +85,10 @@ def approx_heavy_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_request_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_request_rate_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate per day how many requests clients make in a minute, to judge whether the limit fits."""
     return (
-        minute_rates(read_table(spark, data_dir, "request_log"))
+        minute_rates(read_table(spark, source, "request_log"))
         .withColumn("request_date", utc_day("window_start"))
         .groupBy("request_date")
         .agg(

@@ -1,5 +1,7 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them."""
 
+from typing import Protocol, runtime_checkable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firmbell.sources.schemas import SCHEMAS
@@ -9,6 +11,17 @@ class UnusableInput(ValueError):
     """An input is so broken that going on would publish a wrong result."""
 
 
+@runtime_checkable
+class CurrentTables(Protocol):
+    """Serves the tables as jobs have left them; see ``Warehouse``."""
+
+    def read(self, table: str) -> DataFrame:
+        """The current rows of a table."""
+
+
+Source = str | CurrentTables
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -20,15 +33,17 @@ def _spread(pages: DataFrame) -> DataFrame:
     return pages.repartition(cores) if 2 * pages.rdd.getNumPartitions() <= cores else pages
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema, which spares Spark a job to infer one."""
-    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """A table of a data folder or warehouse, under its declared schema, which spares Spark a job to infer one."""
+    if isinstance(source, CurrentTables):
+        return source.read(name)
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
     return _spread(table) if name == "crawl_pages" else table
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several input tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
+    """Several tables, in the order named."""
+    return [read_table(spark, source, name) for name in names]
 
 
 def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -67,9 +67,10 @@ class Warehouse:
     def read(self, table: str, run: str | None = None) -> DataFrame:
         """The table as last written, or as the run of that name left it. An input table needs no earlier run."""
         versions = self.versions(table, run)
-        if not versions and table in SCHEMAS:
-            return read_table(self.spark, self.data_dir, table)
-        return self.read_versions(table, versions[-1:])
+        if versions or table not in SCHEMAS:
+            return self.read_versions(table, versions[-1:])
+        rows = read_table(self.spark, self.data_dir, table)
+        return self._with_published_snapshot(rows) if table == "json_files" else rows
 
     def read_log(self, table: str) -> DataFrame:
         """A table that every run adds to, such as an outbox."""
@@ -103,6 +104,18 @@ class Warehouse:
         self._files.create(self.path(_FINISHED, folder))
         self._finished.append(folder)
 
+    def _with_published_snapshot(self, json_files: DataFrame) -> DataFrame:
+        """Once a snapshot has been published here, its lines replace the catalogue files of the input."""
+        if not (snapshots := self.versions(SNAPSHOT)):
+            return json_files
+        pieces = self.spark.read.text(self.path(SNAPSHOT, snapshots[-1])).selectExpr(
+            "monotonically_increasing_id() AS file_id",
+            "'catalogue' AS file_kind",
+            "_metadata.file_name",
+            "concat('[', value, ']') AS body",
+        )
+        return json_files.where("file_kind <> 'catalogue'").unionByName(pieces)
+
     def _write(self, table: str, folder: str, rows: DataFrame) -> None:
         path = self.path(table, folder)
         if table in _JSON_TABLES:

@@ -1,4 +1,8 @@
-"""Running counts of requests and of mail. Both are the batch plans, applied to a stream."""
+"""Running counts of requests and of mail. Both are the batch plans, applied to a stream.
+
+To count a copy once and a late row in its own period, the streams remember every id and every count. Where rows
+are known to arrive within some time, ``max_delay`` (such as '7 days') bounds that state and ignores later rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,17 +11,25 @@ from firmbell.plans.traffic import minutes_over_limit
 from firmbell.settings import DAILY_SEND_LIMIT, REQUEST_LIMIT
 from firmbell.sources.warehouse import Warehouse
 from firmbell.streaming.arrivals import BATCHES, read_arrivals
-from firmbell.streaming.live_table import LiveTable, no_rows
+from firmbell.streaming.live_table import keep_current
+
+
+def _forgetting(stream: DataFrame, instant: str, max_delay: str | None) -> DataFrame:
+    return stream.withWatermark(instant, max_delay) if max_delay else stream
 
 
 def over_limit_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES, limit: int = REQUEST_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    limit: int = REQUEST_LIMIT,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Watch the requests for clients that make more in a clock minute than the limit allows."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    floods = minutes_over_limit(read_arrivals(warehouse, "request_log", batches), limit)
-    table = LiveTable(warehouse, "live_over_limit", ["request_key", "window_start"], no_rows(spark, floods.schema))
-    return table.follow(floods, "update")
+    requests = _forgetting(read_arrivals(warehouse, "request_log", batches), "ts", max_delay)
+    return keep_current(warehouse, "live_over_limit", minutes_over_limit(requests, limit))
 
 
 def send_usage_stream(
@@ -26,9 +38,10 @@ def send_usage_stream(
     output_dir: str | None = None,
     batches: int = BATCHES,
     limit: int = DAILY_SEND_LIMIT,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Keep a running count of each day's mail against the limit as delivery results arrive."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    usage = daily_usage(distinct_sends(read_arrivals(warehouse, "send_log", batches)))
-    usage = usage.drop("last_sent_at").selectExpr("*", f"used > {limit} AS over_limit")
-    return LiveTable(warehouse, "live_send_usage", ["send_date"], no_rows(spark, usage.schema)).follow(usage, "update")
+    sends = distinct_sends(_forgetting(read_arrivals(warehouse, "send_log", batches), "sent_at", max_delay))
+    usage = daily_usage(sends).drop("last_sent_at").selectExpr("*", f"used > {limit} AS over_limit")
+    return keep_current(warehouse, "live_send_usage", usage)

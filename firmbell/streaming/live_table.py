@@ -1,8 +1,11 @@
-"""A keyed table that a stream keeps current, on plain Parquet."""
+"""Keyed tables that streams keep current, on plain Parquet.
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+A micro-batch writes only the rows it changed, to ``<name>_changes``, so that it costs what it brings and not what
+the table holds. When a stream has caught up, the changes are folded into a full copy under ``<name>``.
+"""
+
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,27 +14,21 @@ from firmbell.operators.merge import last_per_key
 from firmbell.sources.scratch import checkpoint
 from firmbell.sources.warehouse import Warehouse
 
-# Without a watermark, state grows with the log. RocksDB keeps it on disk and uploads only what a batch changed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+# The live tables and their keys, which are never null.
+LIVE_TABLES = {
+    "live_alerts": ["subscriber_id", "release_date"],
+    "live_confirmations": ["event_id"],
+    "live_crawl_results": ["product_id", "run_date"],
+    "live_over_limit": ["request_key", "window_start"],
+    "live_products": ["id"],
+    "live_saved_subscribers": ["id"],
+    "live_send_usage": ["send_date"],
+    "live_subscribers": ["created", "row_key"],
 }
 
-BatchHandler = Callable[[DataFrame], Mapping[str, DataFrame]]
-
+_STATE_STORE = "spark.sql.streaming.stateStore"
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
+BatchHandler = Callable[[DataFrame], Mapping[str, DataFrame]]
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -48,56 +45,78 @@ def detach(spark: SparkSession, batch: DataFrame) -> DataFrame:
     return no_rows(spark, kept.schema).union(kept)
 
 
-@dataclass
-class LiveTable:
-    """The table ``name`` in a warehouse, which starts out as ``seed`` and has one row per non-null ``key``.
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for a stream that is about to start, where the session has none of its own."""
+    defaults = {
+        # Without a watermark, state grows with the log. RocksDB keeps it on disk and uploads only what changed.
+        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        # Every state partition is committed in every batch, and Spark never merges small ones.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    added = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
 
-    A micro-batch writes only the rows it changed, to ``<name>_changes``, so that it costs what it brings and not
-    what the table holds. ``read`` is current after every batch. When the stream has caught up, the changes are
-    folded into a full copy, which is an ordinary table of the warehouse.
+def _pending_changes(warehouse: Warehouse, name: str) -> list[str]:
+    last_copy = max(warehouse.versions(name), default="")
+    return [version for version in warehouse.versions(f"{name}_changes") if version > last_copy]
+
+
+def read_live_table(warehouse: Warehouse, name: str) -> DataFrame:
+    """A live table as of its last finished batch, also while its stream runs or after it was stopped."""
+    if not (pending := _pending_changes(warehouse, name)):
+        return warehouse.read(name)
+    key = LIVE_TABLES[name]
+    changes = warehouse.read_versions(f"{name}_changes", pending)
+    latest = last_per_key(changes, key, ["batch_id", "NOT removed"])
+    changed = latest.where("NOT removed").select(*changes.drop("removed", "batch_id").columns)
+    if not warehouse.versions(name):
+        return changed
+    return changed.unionByName(warehouse.read(name).join(changes, key, "left_anti"))
+
+
+def keep_current(
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    handle: BatchHandler | None = None,
+    seed: DataFrame | None = None,
+    schema: str | None = None,
+) -> DataFrame:
+    """Apply everything that has arrived on the stream to a live table, and return that table.
+
+    The table starts as ``seed``, or else empty, with the given schema or the stream's. ``handle`` turns a
+    micro-batch into tables to publish. The one under ``name`` holds the changed rows, with a column ``removed`` if
+    rows can go; without a handler, the batch itself does. Changed rows carry whole values and never increments,
+    so a batch that is repeated after a stop does no harm.
     """
-
-    warehouse: Warehouse
-    name: str
-    key: Sequence[str]
-    seed: DataFrame
-
-    @property
-    def _changes(self) -> str:
-        return f"{self.name}_changes"
-
-    def _pending(self) -> list[str]:
-        last_copy = max(self.warehouse.versions(self.name), default="")
-        return [version for version in self.warehouse.versions(self._changes) if version > last_copy]
-
-    def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
-        table = self.warehouse.read(self.name) if self.warehouse.versions(self.name) else self.seed
-        if not (pending := self._pending()):
-            return table
-        latest = last_per_key(self.warehouse.read_versions(self._changes, pending), self.key, ["batch_id", "NOT removed"])
-        untouched = table.join(latest, list(self.key), "left_anti").select(*table.columns)
-        return untouched.union(latest.where("NOT removed").select(*table.columns))
-
-    def follow(self, stream: DataFrame, output_mode: str, handle: BatchHandler | None = None) -> DataFrame:
-        """Apply everything that has arrived on the stream, and return the table.
-
-        ``handle`` turns a micro-batch into tables to publish. The one under this table's name holds changed rows,
-        with a column ``removed`` if rows can go; without a handler, the batch itself does. Changed rows carry
-        whole values and never increments, so a batch that is repeated after a stop does no harm.
-        """
-
-        def publish(batch: DataFrame, batch_id: int) -> None:
-            tables = dict(handle(batch)) if handle else {self.name: batch}
-            changed = tables.pop(self.name)
-            removed = "removed" if "removed" in changed.columns else "false AS removed"
-            tables[self._changes] = changed.selectExpr(*self.seed.columns, removed, f"{batch_id}L AS batch_id")
-            self.warehouse.publish(f"{self.name}_batch_{batch_id}", tables)
-
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish).trigger(availableNow=True)
-        with _unless_set(self.warehouse.spark, STATE_SETTINGS):
-            query = writer.start(checkpointLocation=self.warehouse.path("_streams", self.name))
-        query.awaitTermination()
-        if self._pending() or not self.warehouse.versions(self.name):
-            self.warehouse.publish(f"{self.name}_copy", {self.name: self.read()})
-        return self.read()
+    start = no_rows(warehouse.spark, schema or stream.schema) if seed is None else seed
+    if seed is not None and not warehouse.versions(name):
+        warehouse.publish(f"{name}_copy", {name: seed})
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        tables = dict(handle(batch)) if handle else {name: batch}
+        changed = tables.pop(name)
+        removed = "removed" if "removed" in changed.columns else "false AS removed"
+        tables[f"{name}_changes"] = changed.selectExpr(*start.columns, removed, f"{batch_id}L AS batch_id")
+        warehouse.publish(f"{name}_batch_{batch_id}", tables)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(availableNow=True)
+    with _stream_defaults(warehouse.spark):
+        query = writer.start(checkpointLocation=warehouse.path("_streams", name))
+    query.awaitTermination()
+
+    if _pending_changes(warehouse, name):
+        warehouse.publish(f"{name}_copy", {name: read_live_table(warehouse, name)})
+    elif not warehouse.versions(name):
+        warehouse.publish(f"{name}_copy", {name: start})
+    return warehouse.read(name)

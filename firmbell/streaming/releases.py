@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmbell.functions.dates import is_newer, parse_day
 from firmbell.functions.errors import error_class
-from firmbell.operators.joins import lookup, sieve
+from firmbell.operators.joins import KeySet, lookup
 from firmbell.operators.merge import first_per_key
 from firmbell.plans.catalogue import REAL_SUBSCRIBER
 from firmbell.plans.crawl import DECIDING_ORDER, product_attempts
@@ -15,7 +15,7 @@ from firmbell.plans.releases import SIGHTING_ORDER, dated_sightings
 from firmbell.sources.tables import read_table
 from firmbell.sources.warehouse import Warehouse
 from firmbell.streaming.arrivals import BATCHES, read_arrivals
-from firmbell.streaming.live_table import LiveTable, detach, no_rows
+from firmbell.streaming.live_table import LIVE_TABLES, detach, keep_current
 
 
 def _new_firsts(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -33,13 +33,10 @@ def crawl_result_stream(
 ) -> DataFrame:
     """Keep one crawl result per product and run as fetches arrive, replacing a failure when a retry succeeds."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    key = ["product_id", "run_date"]
-    results = (
-        _new_firsts(product_attempts(read_arrivals(warehouse, "crawl_pages", batches)), key, DECIDING_ORDER)
-        .withColumn("error_class", error_class("status", "error"))
-        .drop("attempt", "error")
-    )
-    return LiveTable(warehouse, "live_crawl_results", key, no_rows(spark, results.schema)).follow(results, "update")
+    attempts = product_attempts(read_arrivals(warehouse, "crawl_pages", batches))
+    deciding = _new_firsts(attempts, LIVE_TABLES["live_crawl_results"], DECIDING_ORDER)
+    results = deciding.withColumn("error_class", error_class("status", "error")).drop("attempt", "error")
+    return keep_current(warehouse, "live_crawl_results", results)
 
 
 def release_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
@@ -64,8 +61,8 @@ def release_stream(spark: SparkSession, data_dir: str, output_dir: str | None =
             "undated_sightings": batch.where("undated_id IS NOT NULL").drop("undated_id", "release_date"),
         }
 
-    table = LiveTable(warehouse, "live_products", ["id"], products.withColumn("changed", F.lit(False)))
-    return table.follow(best, "update", apply).select("id", "heldversion", "helddate", "changed")
+    table = keep_current(warehouse, "live_products", best, apply, seed=products.withColumn("changed", F.lit(False)))
+    return table.select("id", "heldversion", "helddate", "changed")
 
 
 def release_alert_stream(
@@ -84,9 +81,8 @@ def release_alert_stream(
 
     def fan_out(batch: DataFrame) -> dict[str, DataFrame]:
         batch = detach(spark, batch).withColumnRenamed("seen_at", "first_seen_at")
-        alerts = lookup(sieve(audience, batch, "model"), batch, "model", "inner")
+        alerts = lookup(KeySet(batch, "model").sieve(audience), batch, "model", "inner")
         return {"live_alerts": alerts.where("knows_none OR given_day < release_date")}
 
-    columns = "subscriber_id string, release_date date, model string, foundversion string, first_seen_at timestamp"
-    table = LiveTable(warehouse, "live_alerts", ["subscriber_id", "release_date"], no_rows(spark, columns))
-    return table.follow(releases, "update", fan_out)
+    schema = "subscriber_id string, release_date date, model string, foundversion string, first_seen_at timestamp"
+    return keep_current(warehouse, "live_alerts", releases, fan_out, schema=schema)

@@ -5,20 +5,23 @@ it. The two request streams therefore keep what they have seen in a table, and r
 addresses and ids that a batch touches. Unlike state per key, that can be split when one key is very busy.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmbell.operators.joins import keep_matching
+from firmbell.operators.joins import KeySet
 from firmbell.operators.merge import last_per_key
 from firmbell.plans.signups import match_confirmations, rejected_submits, submits_and_confirms
 from firmbell.plans.subscriptions import ABOUT_ADDRESS, ABOUT_ID, Replay, subscription_requests
+from firmbell.session import side_by_side
 from firmbell.settings import CONFIRM_HOURS
 from firmbell.sources.schemas import SAVE_ORDER
 from firmbell.sources.scratch import checkpoint
 from firmbell.sources.tables import read_table, read_tables
 from firmbell.sources.warehouse import Warehouse
 from firmbell.streaming.arrivals import BATCHES, read_arrivals
-from firmbell.streaming.live_table import LiveTable, detach, no_rows
+from firmbell.streaming.live_table import detach, keep_current
 
 
 def _with_earlier(warehouse: Warehouse, seen: str, batch: DataFrame) -> DataFrame:
@@ -30,17 +33,17 @@ def _replay_touched(subscribers: DataFrame, history: DataFrame, batch: DataFrame
     """The replay of every address that the batch names, directly or through a confirmed id."""
     by_address, confirms = history.where(ABOUT_ADDRESS), history.where(ABOUT_ID)
     stored = subscribers.selectExpr("*", "id AS subscriber_id", "email AS address")
-    confirmed = batch.where(ABOUT_ID)
-
     holders = stored.select("subscriber_id", "address").union(by_address.select("subscriber_id", "address"))
-    through_ids = keep_matching(holders, confirmed, "subscriber_id")
-    addresses = checkpoint(batch.where(ABOUT_ADDRESS).select("address").union(through_ids.select("address")))
-    ids = keep_matching(holders, addresses, "address").select("subscriber_id").union(confirmed.select("subscriber_id"))
 
-    without_address = keep_matching(stored.where("address IS NULL"), confirmed, "subscriber_id")
-    rows = keep_matching(stored, addresses, "address").union(without_address).select(*subscribers.columns)
-    requests = keep_matching(by_address, addresses, "address").union(keep_matching(confirms, ids, "subscriber_id"))
-    return Replay(checkpoint(rows), checkpoint(requests.distinct()))
+    confirmed = KeySet(batch.where(ABOUT_ID), "subscriber_id")
+    named = batch.where(ABOUT_ADDRESS).select("address").union(confirmed.pick(holders).select("address"))
+    addresses = KeySet(checkpoint(named), "address")
+    rows = addresses.pick(stored).union(confirmed.pick(stored.where("address IS NULL")))
+    rows, requests = side_by_side(
+        batch.sparkSession, [partial(checkpoint, rows), partial(checkpoint, addresses.pick(by_address))]
+    )
+    ids = KeySet(rows.select("subscriber_id").union(requests.select("subscriber_id")), "subscriber_id")
+    return Replay(rows.select(*subscribers.columns), checkpoint(requests.union(ids.pick(confirms)).distinct()))
 
 
 def subscription_state_stream(
@@ -62,8 +65,8 @@ def subscription_state_stream(
         }
 
     seed = subscribers.selectExpr("*", "false AS created", "id AS row_key")
-    table = LiveTable(warehouse, "live_subscribers", ["created", "row_key"], seed)
-    return table.follow(requests.dropDuplicates(["event_id"]), "append", apply).select(*subscribers.columns)
+    table = keep_current(warehouse, "live_subscribers", requests.dropDuplicates(["event_id"]), apply, seed)
+    return table.select(*subscribers.columns)
 
 
 def confirmation_match_stream(
@@ -75,13 +78,12 @@ def confirmation_match_stream(
 
     def match(batch: DataFrame) -> dict[str, DataFrame]:
         batch = detach(spark, batch)
-        touched = keep_matching(_with_earlier(warehouse, "seen_signups", batch), batch, "subscriber_id")
+        touched = KeySet(batch, "subscriber_id").pick(_with_earlier(warehouse, "seen_signups", batch))
         touched = checkpoint(touched.union(batch.where("subscriber_id IS NULL")).distinct())
         return {"live_confirmations": match_confirmations(touched, hours), "seen_signups": batch}
 
-    columns = "event_id bigint, subscriber_id string, submitted_at timestamp, confirms bigint, confirmed_at timestamp"
-    table = LiveTable(warehouse, "live_confirmations", ["event_id"], no_rows(spark, columns))
-    return table.follow(events, "append", match)
+    schema = "event_id bigint, subscriber_id string, submitted_at timestamp, confirms bigint, confirmed_at timestamp"
+    return keep_current(warehouse, "live_confirmations", events, match, schema=schema)
 
 
 def subscriber_upsert_stream(
@@ -91,5 +93,4 @@ def subscriber_upsert_stream(
     warehouse = Warehouse(spark, data_dir, output_dir)
     latest = last_per_key(read_arrivals(warehouse, "subscriber_saves", batches), ["id"], SAVE_ORDER)
     seed = read_table(spark, data_dir, "subscribers").withColumn("last_save_id", F.expr("bigint(NULL)"))
-    table = LiveTable(warehouse, "live_saved_subscribers", ["id"], seed)
-    return table.follow(latest.withColumnRenamed("save_id", "last_save_id"), "update")
+    return keep_current(warehouse, "live_saved_subscribers", latest.withColumnRenamed("save_id", "last_save_id"), seed=seed)
