@@ -1,7 +1,7 @@
 """Reads the top row of the release table from a page's HTML.
 
-Tables nest, so no pattern alone can tell which one a cell belongs to. This is the one piece of per-row Python
-in the library; a pattern skips everything but table tags, which leaves Python about twenty steps per page.
+Tables nest, so no pattern alone can tell which one a cell belongs to, and this is done in Python. The usual page,
+whose first table is a plain release table, takes a single match; any other is walked from table tag to table tag.
 """
 
 import html
@@ -22,17 +22,38 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RELEASE_HEADER = "Version"
 
 _FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
+_TABLE_PARTS = "table|caption|thead|tbody|tfoot|tr|th|td"
+_UNRENDERED = "script|style|title|textarea|template|noscript|iframe"
 _NAME_END = r"(?=[\s/>])"
-_TAG_END = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+(?:>|\Z)"""
-_TABLE_PART = rf"(?:table|caption|thead|tbody|tfoot|tr|th|td){_NAME_END}"
-_COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-z]))[^>]*+>?"
-_UNRENDERED = "|".join(
-    rf"<{element}{_NAME_END}{_TAG_END}.*?(?:</{element}{_NAME_END}[^>]*+>|\Z)"
-    for element in ("script", "style", "title", "textarea", "template", "noscript", "iframe")
+_TAG_END = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?+[^>=]*+)*+>?+"""
+
+# What may follow a '<': an ordinary tag, an element whose content is not markup, a comment, or a declaration.
+_AFTER_BRACKET = "|".join(
+    [
+        rf"(?!(?:{_UNRENDERED}){_NAME_END})/?[a-z]{_TAG_END}",
+        *(rf"{name}{_NAME_END}{_TAG_END}.*?(?:</{name}{_NAME_END}[^>]*+>|\Z)" for name in _UNRENDERED.split("|")),
+        r"!--(?:-?>|.*?(?:--!?>|\Z))",
+        r"[!?/][^>]*+>?",
+    ]
 )
-_MARKUP = re.compile(rf"{_COMMENT}|{_UNRENDERED}|</?[a-z]{_TAG_END}", _FLAGS)
-_NEXT_TABLE_TAG = re.compile(
-    rf"(?:[^<]++|(?!</?{_TABLE_PART})(?:{_MARKUP.pattern}|<))*+(?P<tag><(?P<name>/?{_TABLE_PART}){_TAG_END})", _FLAGS
+_UP_TO_TABLE_TAG = rf"[^<]*+(?:<(?!/?(?:{_TABLE_PARTS}){_NAME_END})(?:{_AFTER_BRACKET}|)[^<]*+)*+"
+
+
+def _tag(names: str) -> str:
+    return rf"<(?:{names}){_NAME_END}{_TAG_END}"
+
+
+def _any_number_of(names: str) -> str:
+    return rf"{_UP_TO_TABLE_TAG}(?:{_tag(names)}{_UP_TO_TABLE_TAG})*+"
+
+
+_MARKUP = re.compile(rf"<(?:{_AFTER_BRACKET})", _FLAGS)
+_NEXT_TABLE_TAG = re.compile(rf"{_UP_TO_TABLE_TAG}(?P<tag>{_tag(f'(?P<name>/?(?:{_TABLE_PARTS}))')})", _FLAGS)
+_PLAIN_CELL = rf"{_tag('td')}({_UP_TO_TABLE_TAG})</td>\s*+"
+_USUAL_PAGE = re.compile(
+    rf"{_UP_TO_TABLE_TAG}{_tag('table')}{_any_number_of('thead|tr')}{_tag('th')}\s*+(?-i:{RELEASE_HEADER})\s*+</th>"
+    rf"{_any_number_of('/?(?:th|tr|thead|tbody)')}{_PLAIN_CELL}{_PLAIN_CELL}",
+    _FLAGS,
 )
 
 
@@ -73,8 +94,7 @@ def _table_tags(page: str) -> Iterator[tuple[str, int, int]]:
         yield match["name"].lower(), match.start("tag"), position
 
 
-def read_release_row(page: str) -> list[str] | None:
-    """The texts of up to two leading cells in the first data row of a table with the header 'Version'."""
+def _walk_tables(page: str) -> list[str] | None:
     tables: list[_OpenTable] = []
     nesting: list[_OpenTable] = []
     for name, start, end in _table_tags(page):
@@ -93,7 +113,13 @@ def read_release_row(page: str) -> list[str] | None:
         for table in nesting:
             table.read_tag(page, "/table", len(page), len(page))
     rows = [(table.top_row_start, table.top_row) for table in tables if table.lists_releases and table.top_row]
-    return [_cell_text(cell) for cell in min(rows)[1]] if rows else None
+    return min(rows)[1] if rows else None
+
+
+def read_release_row(page: str) -> list[str] | None:
+    """The texts of up to two leading cells in the first data row of a table with the header 'Version'."""
+    cells = usual.groups() if (usual := _USUAL_PAGE.match(page)) else _walk_tables(page)
+    return [_cell_text(cell) for cell in cells] if cells else None
 
 
 def _read_release_rows(pages: pa.Array) -> pa.Array:

@@ -12,7 +12,7 @@ from firmbell.functions.dates import as_utc
 from firmbell.operators.joins import flag_matching
 from firmbell.operators.merge import last_per_key, overlay
 from firmbell.plans.catalogue import REAL_SUBSCRIBER
-from firmbell.plans.notifications import assess_subscribers, plan_run, update_mails
+from firmbell.plans.notifications import assess_subscribers, plan_run, update_mails, with_removals
 from firmbell.plans.releases import check_releases, replay_runs
 from firmbell.plans.run_reports import notify_report, release_report
 from firmbell.settings import AS_OF, EXPIRY_HOURS, RUN_DATE, SEND_CAP
@@ -62,14 +62,15 @@ def _notify(
         subscribers, products = warehouse.read("subscribers"), warehouse.read("products")
         assessed = assess_subscribers(subscribers, products, as_of, expiry_hours, require_verified)
         handled = plan_run(assessed, warehouse.read("send_log"), as_of, cap, evaluate_all)
+        settled = checkpoint(with_removals(handled).drop("heldversion", "helddate", "biospage", "send_error"))
         # An empty table means that loading it went wrong, not that every subscription is broken.
         idle = products.isEmpty() or subscribers.isEmpty()
         tables = notify_report(handled.limit(0) if idle else handled).tables(run, as_utc(as_of).date())
-        tables["notify_outcomes"] = handled.where(REAL_SUBSCRIBER).select(
+        tables["notify_outcomes"] = settled.where(REAL_SUBSCRIBER).select(
             "id", "product_id", "outcome", *_ACKNOWLEDGEMENT, "removed", "still_due"
         )
         if not idle:
-            tables["subscribers"] = handled.where("NOT removed").select(*SUBSCRIBER_COLUMNS)
+            tables["subscribers"] = settled.where("NOT removed").select(*SUBSCRIBER_COLUMNS)
             tables[OUTBOX] = _not_yet_queued(warehouse, update_mails(handled.where("outcome = 'sent'")))
         warehouse.publish(run, tables)
     return warehouse.read("notify_outcomes", run)

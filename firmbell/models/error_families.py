@@ -56,7 +56,7 @@ def similar_templates(templates: DataFrame, min_similarity: float) -> DataFrame:
     leaders = first_per_key(members, ["bucket"], ["-fetches", "template_id"], members=F.expr("count(*)"))
     leaders = leaders.where("members > 1").selectExpr("bucket", "template_id AS other", "words AS other_words")
     alike = f"size(array_intersect(words, other_words)) >= {min_similarity} * size(array_union(words, other_words))"
-    pairs = lookup(members, leaders, "bucket", "inner").where(f"template_id <> other AND {alike}")
+    pairs = lookup(members, leaders.hint("merge"), "bucket", "inner").where(f"template_id <> other AND {alike}")
     return pairs.selectExpr("template_id AS one", "other")
 
 

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most key hashes, of eight bytes each, that a ``KeySet`` sends to every executor.
-MAX_BROADCAST_KEYS = 2_000_000
+from firmbell.sources.scratch import checkpoint
+
+# The most rows, of a few bytes each, that are ever broadcast by hint.
+MAX_BROADCAST_ROWS = 2**21
 
 
 def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -50,25 +52,40 @@ def find_all(requests: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return misses.unionByName(matches, allowMissingColumns=True)
 
 
-class KeySet:
-    """The values of one column, for finding their rows in much larger tables without shuffling those tables.
+def broadcast_if_few(narrow: DataFrame) -> DataFrame:
+    """Count rows of a few bytes each, and mark them for a broadcast join if they are few and a sort-merge join if not.
 
-    The values are counted, and broadcast as hashes only if they are few. ``rows`` is read again for every use,
-    so checkpoint it if it is costly.
+    For joins whose other side Spark cannot estimate, or should not start to shuffle before it knows this one's size.
     """
+    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow.hint("merge")
 
-    def __init__(self, rows: DataFrame, key: str):
-        self._key = key
-        self._values = rows.select(key).where(f"{key} IS NOT NULL")
-        self._is_small = self._values.count() <= MAX_BROADCAST_KEYS
 
-    def sieve(self, rows: DataFrame) -> DataFrame:
-        """Thin the rows out at their scan if the set is small; else keep all. For rows too bulky to shuffle."""
-        if not self._is_small:
-            return rows
-        hashes = self._values.selectExpr(f"xxhash64({self._key}) AS _wanted")
-        return rows.join(F.broadcast(hashes), F.expr(f"xxhash64({self._key}) = _wanted"), "left_semi")
+class KeySet:
+    """The values of one column, for picking their rows out of several much larger tables."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._hash = f"if({key} IS NULL, NULL, xxhash64({key})) AS _hash"
+        self._hashes = broadcast_if_few(checkpoint(rows.selectExpr(self._hash).distinct()))
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """All rows of the set's keys, and very rarely all rows of another key with the same hash."""
-        return self.sieve(rows) if self._is_small else keep_matching(rows, self._values, self._key)
+        return lookup(rows.selectExpr("*", self._hash), self._hashes, "_hash", "left_semi").drop("_hash")
+
+
+def flag_possible(rows: DataFrame, wanted: DataFrame, key: str, flag: str) -> DataFrame:
+    """Flag, without shuffling them, every row whose key occurs in ``wanted``, and all rows of a few other keys.
+
+    This is a Bloom filter kept as a table of 64-bit words. Their number is fixed, so the broadcast is bounded
+    however many keys are wanted. At ten million keys about one other key in a hundred is flagged; far beyond that
+    most are, which is slower and still right.
+    """
+    word = f"pmod(xxhash64({key}), {MAX_BROADCAST_ROWS}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (32, 40, 48))
+    words = wanted.where(f"{key} IS NOT NULL").groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probed = rows.selectExpr("*", word).join(F.broadcast(words), "_word", "left")
+    return probed.selectExpr(*rows.columns, f"{key} IS NOT NULL AND (({bits}) & ~coalesce(_bits, 0)) = 0 AS {flag}")
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Thin rows out by ``flag_possible``, ahead of costly work and of the join that makes the selection exact."""
+    return flag_possible(rows, wanted, key, "_possible").where("_possible").drop("_possible")

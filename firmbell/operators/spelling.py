@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbell.operators.joins import keep_matching, lookup
+from firmbell.operators.joins import lookup, sieve
 from firmbell.operators.merge import first_per_key
+from firmbell.sources.scratch import checkpoint
 
 MAX_EDITS = 2
 
@@ -31,11 +32,10 @@ def _candidates_by_variant(texts: DataFrame, names: DataFrame) -> DataFrame:
     """
     wanted = _deletion_variants(texts, "text").select("text", "variant")
     offered = _deletion_variants(names.where(f"length(spelling) <= {_LONGEST_FOR_VARIANTS + MAX_EDITS}"), "spelling")
-    # Nearly all variants are of no use. Their hashes make a far smaller table to sieve with than their texts.
-    fingerprint = F.xxhash64("variant")
-    useful = keep_matching(offered.withColumn("hash", fingerprint), wanted.withColumn("hash", fingerprint), "hash")
-    foremost = first_per_key(useful.drop("hash"), ["variant", "first", "second"], ["name"])
-    return lookup(wanted, foremost, "variant", "inner").select("text", "name", "spelling")
+    # Nearly all variants of either side have no partner, and are sieved out before they are shuffled.
+    foremost = checkpoint(first_per_key(sieve(offered, wanted, "variant"), ["variant", "first", "second"], ["name"]))
+    pairs = lookup(sieve(wanted, foremost, "variant"), foremost.hint("merge"), "variant", "inner")
+    return pairs.select("text", "name", "spelling")
 
 
 def _candidates_by_third(texts: DataFrame, names: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def _candidates_by_third(texts: DataFrame, names: DataFrame) -> DataFrame:
         .withColumns({"size": F.expr("length(text) + growth"), "third": thirds})
         .selectExpr("text", f"xxhash64(size, third, substring(text, {start} + shift, {length})) AS hash")
     )
-    return lookup(wanted, offered, "hash", "inner").select("text", "name", "spelling")
+    return lookup(wanted, offered.hint("merge"), "hash", "inner").select("text", "name", "spelling")
 
 
 def nearest_names(texts: DataFrame, names: DataFrame) -> DataFrame:
@@ -62,10 +62,11 @@ def nearest_names(texts: DataFrame, names: DataFrame) -> DataFrame:
 
     Ties go to the smallest name. Texts more than two edits from every spelling get no row.
     """
-    # Each row becomes hundreds, which Spark cannot foresee when it sizes partitions by their bytes.
+    # Each row becomes hundreds, which Spark cannot foresee. Left alone it would use few tasks, and would broadcast
+    # the outcome; hence this partitioning and the merge hints above.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = texts.select("text").distinct().repartition(tasks, "text")
-    names = names.groupBy("spelling").agg(F.expr("min(name) AS name")).repartition(tasks, "spelling")
+    texts = checkpoint(texts.select("text").distinct().repartition(tasks))
+    names = names.groupBy("spelling").agg(F.expr("min(name) AS name")).repartition(tasks)
     is_short = f"length(text) <= {_LONGEST_FOR_VARIANTS}"
     candidates = _candidates_by_variant(texts.where(is_short), names).unionByName(
         _candidates_by_third(texts.where(f"NOT {is_short}"), names)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbell.operators.joins import keep_matching, lookup
+from firmbell.operators.joins import broadcast_if_few, keep_matching, lookup, sieve
 
 _OPENING_LENGTH = 3
 
 
-def join_contained_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """One row of ``texts`` for each distinct ``term`` that occurs literally in its ``text``, with that term added.
+def count_contained_terms(texts: DataFrame, terms: DataFrame, group: str) -> DataFrame:
+    """Per ``term`` and group, the number of ``matches`` whose ``text`` holds it literally, and their ``first_id``.
 
     Terms are indexed by their opening characters and their length. Wherever a text shows such an opening, the
     piece of that length is cut out and joined to the terms by equality. The work for a text is bounded by the
@@ -24,9 +24,11 @@ def join_contained_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
         .where("length(_opening) = _size")
     )
     pieces = (
-        lookup(openings, shapes, "_opening", "inner")
+        lookup(openings, broadcast_if_few(shapes), "_opening", "inner")
         .withColumn("term", F.expr("substring(text, _start, _length)"))
         # Only a piece's first occurrence is kept, which makes the pairs distinct without a shuffle.
         .where("length(term) = _length AND (_start = 1 OR instr(text, term) = _start)")
     )
-    return keep_matching(pieces.select(*texts.columns, "term"), terms, "term")
+    # A short term occurs in nearly every text, so pieces are counted before the exact join can shuffle them.
+    counted = sieve(pieces, terms, "term").groupBy("term", group)
+    return keep_matching(counted.agg(F.expr("count(*) AS matches"), F.expr("min(id) AS first_id")), terms, "term")

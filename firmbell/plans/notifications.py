@@ -78,12 +78,11 @@ def _beyond_cap(attempted: DataFrame, cap: int) -> Column:
 def plan_run(
     assessed: DataFrame, send_log: DataFrame, as_of: datetime, cap: int, evaluate_all: bool = False
 ) -> DataFrame:
-    """Assessed subscribers as one capped run leaves them, with its ``outcome``, ``removed`` and ``still_due``.
+    """Assessed subscribers with their ``outcome`` in one capped run; those 'sent' acknowledge the new release.
 
     A recipient's latest logged send stands in for the mail service: if it failed, so does this one, and failures
     do not use up the cap. The run stops at the cap and leaves everyone behind it 'not_reached'; with
-    ``evaluate_all`` it stops only the mail and goes on expiring and reporting. Expiry removes by address, so it
-    takes other rows with that address along, unless they were just mailed.
+    ``evaluate_all`` it stops only the mail and goes on expiring and reporting.
     """
     sends = send_log.selectExpr("subscriber_id AS id", "sent_at", "send_id", "ok", "error AS send_error")
     failing = last_per_key(sends, ["id"], ["sent_at", "send_id"]).where("NOT ok").select("id", "ok", "send_error")
@@ -98,20 +97,26 @@ def plan_run(
     if evaluate_all:
         unreached &= F.expr("was_due")
     handled = attempted.withColumn("outcome", F.coalesce(F.when(unreached, "not_reached"), "outcome"))
-    expired = handled.where("outcome = 'expired' AND email <> ''")
     today = day_text(day_literal(as_utc(as_of).date()))
-    return (
-        flag_matching(handled, expired, "email", "address_expired")
-        .withColumns(
-            {
-                "givenversion": F.expr("if(outcome = 'sent', heldversion, givenversion)"),
-                "givendate": F.expr("if(outcome = 'sent', helddate, givendate)"),
-                "lastcontacted": F.coalesce(F.when(F.expr("outcome = 'sent'"), today), "lastcontacted"),
-                "removed": F.expr("outcome = 'expired' OR (address_expired AND outcome NOT IN ('sent', 'test_row'))"),
-            }
-        )
-        .withColumn("still_due", F.expr("was_due AND outcome <> 'sent' AND NOT removed"))
-        .drop("address_expired", "was_due")
+    return handled.withColumns(
+        {
+            "givenversion": F.expr("if(outcome = 'sent', heldversion, givenversion)"),
+            "givendate": F.expr("if(outcome = 'sent', helddate, givendate)"),
+            "lastcontacted": F.coalesce(F.when(F.expr("outcome = 'sent'"), today), "lastcontacted"),
+        }
+    )
+
+
+def with_removals(handled: DataFrame) -> DataFrame:
+    """Add to the result of ``plan_run`` who is ``removed`` and who is ``still_due``.
+
+    Expiry removes by address, so it takes other rows with that address along, unless they were just mailed.
+    """
+    expired = handled.where("outcome = 'expired' AND email <> ''")
+    return flag_matching(handled, expired, "email", "address_expired").selectExpr(
+        *handled.columns,
+        "outcome = 'expired' OR (address_expired AND outcome NOT IN ('sent', 'test_row')) AS removed",
+        "was_due AND outcome <> 'sent' AND NOT removed AS still_due",
     )
 
 

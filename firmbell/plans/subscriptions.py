@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from firmbell.functions.dates import day_text, utc_day
 from firmbell.functions.links import confirm_link, unsubscribe_link
-from firmbell.operators.joins import lookup
+from firmbell.operators.joins import flag_possible, lookup
 from firmbell.operators.ordering import Running, with_running
 from firmbell.plans.catalogue import product_per_name
 from firmbell.plans.signups import ACCEPTED_SUBMIT, validate
@@ -47,32 +47,42 @@ def _verified_before(position: str) -> str:
     return f"coalesce(was_verified OR verified_at < {position}, false)"
 
 
+def _as_entries(subscribers: DataFrame) -> DataFrame:
+    return subscribers.selectExpr(
+        "'stored' AS kind",
+        "email AS address",
+        "id AS subscriber_id",
+        "mobo AS product",
+        "struct(givenversion, givendate, lastcontacted, verified, signupdate, donator) AS stored",
+    )
+
+
 @dataclass
 class Replay:
-    """The effect of distinct ``subscription_requests`` on ``subscribers``. Each pass runs once, when first needed."""
+    """The effect of distinct ``subscription_requests`` on ``subscribers``. Each pass runs once, when first needed.
+
+    ``bystanders`` are further stored rows that no request concerns.
+    """
 
     subscribers: DataFrame
     requests: DataFrame
+    bystanders: DataFrame
 
     @classmethod
     def of_log(cls, subscribers: DataFrame, events: DataFrame, check_address: bool = True) -> "Replay":
-        """The replay of a raw event log, which may hold copies."""
-        return cls(subscribers, checkpoint(subscription_requests(events, check_address).distinct()))
-
-    @cached_property
-    def _stored(self) -> DataFrame:
-        return self.subscribers.selectExpr(
-            "'stored' AS kind",
-            "email AS address",
-            "id AS subscriber_id",
-            "mobo AS product",
-            "struct(givenversion, givendate, lastcontacted, verified, signupdate, donator) AS stored",
-        )
+        """The replay of a raw event log, which may hold copies. Rows that it does not name are never shuffled."""
+        requests = checkpoint(subscription_requests(events, check_address).distinct())
+        named = flag_possible(subscribers, requests.selectExpr("address AS email"), "email", "named")
+        confirmed = requests.where(ABOUT_ID).selectExpr("subscriber_id AS id")
+        stored = flag_possible(named, confirmed, "id", "clicked")
+        concerned, bystanders = stored.where("named OR clicked"), stored.where("NOT (named OR clicked)")
+        return cls(checkpoint(concerned.select(*SUBSCRIBER_COLUMNS)), requests, bystanders.select(*SUBSCRIBER_COLUMNS))
 
     @cached_property
     def _by_address(self) -> DataFrame:
         events = self.requests.where(ABOUT_ADDRESS).selectExpr(POSITION, "kind", "address", "subscriber_id", "product")
-        entries = events.unionByName(self._stored.where("address IS NOT NULL"), allowMissingColumns=True)
+        stored = _as_entries(self.subscribers.where("email IS NOT NULL"))
+        entries = events.unionByName(stored, allowMissingColumns=True)
         context = {
             "previous": Running("max", "struct(position, kind, product)"),
             "ends": NEXT_UNSUBSCRIBE,
@@ -87,7 +97,7 @@ class Replay:
             self._by_address.where(f"kind = 'stored' OR {_CREATES_ROW}")
             .selectExpr("*", f"NOT {_ADDRESS_HAS_ROW} AS leads")
             .drop("previous")
-            .unionByName(self._stored.where("address IS NULL"), allowMissingColumns=True)
+            .unionByName(_as_entries(self.subscribers.where("email IS NULL")), allowMissingColumns=True)
         )
         confirms = self.requests.where(ABOUT_ID).selectExpr(POSITION, "kind", "subscriber_id")
         entries = rows.where("subscriber_id IS NOT NULL").unionByName(confirms, allowMissingColumns=True)
@@ -107,7 +117,7 @@ class Replay:
         )
 
     def rows_ever(self) -> DataFrame:
-        """Each row that existed at some time, with its first product, its ``position`` of birth and when it ``ends``."""
+        """Each row that ever existed, bystanders apart: its first product, ``position`` of birth and when it ``ends``."""
         return self._by_id.where("kind <> 'confirm'")
 
     def repeat_submits(self) -> DataFrame:
@@ -203,4 +213,5 @@ class Replay:
 
     def final_subscribers(self, products: DataFrame, reset_date_on_switch: bool = False) -> DataFrame:
         """The subscriber table after the last request."""
-        return self.final_rows(products, reset_date_on_switch).where("NOT removed").select(*SUBSCRIBER_COLUMNS)
+        survivors = self.final_rows(products, reset_date_on_switch).where("NOT removed")
+        return survivors.select(*SUBSCRIBER_COLUMNS).union(self.bystanders)

@@ -180,6 +180,11 @@ UNLISTED_PRODUCTS = f"""
 SELECT id, model, socket, helddate, {_FOLLOWERS} AS subscribers
 FROM products p ANTI JOIN ({rules.LISTED}) USING (model) WHERE model <> 'dummy'"""
 
+CATEGORY_COVERAGE = f"""
+SELECT lower(l.socket) AS socket, count(DISTINCT l.model) AS listed, count(DISTINCT p.model) AS stored,
+    lower(l.socket) IN ('1700', '1851', 'am4', 'am5') AS supported
+FROM ({rules.LISTED}) l LEFT JOIN products p ON p.model = l.model WHERE vendor_text IS NOT NULL GROUP BY 1"""
+
 _DIFFERING = ", ".join(f"if(t.{name} IS DISTINCT FROM s.{name}, '{name}', NULL)" for name in PRODUCT.split(", "))
 SNAPSHOT_DRIFT = f"""
 SELECT coalesce(t.id, s.id) AS id,

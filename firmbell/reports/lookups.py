@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmbell.functions.text import searchable_text
 from firmbell.operators.joins import find_all, lookup
-from firmbell.operators.substrings import join_contained_terms
+from firmbell.operators.substrings import count_contained_terms
 from firmbell.plans.catalogue import PUBLISHABLE
 from firmbell.plans.commands import ID_OR_EMAIL, IDENTIFIERS, commands_named
 from firmbell.sources.scratch import checkpoint
@@ -46,9 +46,7 @@ def browse_search_counts(spark: SparkSession, source: Source) -> DataFrame:
     )
     texts = products.where(PUBLISHABLE).withColumn("text", searchable_text("model", "maker", "socket"))
     found = (
-        join_contained_terms(texts.select("id", "socket", "text"), searches)
-        .groupBy("term", "socket")
-        .agg(F.expr("count(*) AS matches"), F.expr("min(id) AS first_id"))
+        count_contained_terms(texts.select("id", "socket", "text"), searches, "socket")
         .withColumn("scope", F.expr("explode(array(array(), array(socket)))"))
         .groupBy("term", "scope")
         .agg(F.expr("sum(matches) AS matches"), F.expr("min(first_id) AS first_id"))

@@ -83,8 +83,12 @@ def weekly_subscriber_history(spark: SparkSession, source: Source) -> DataFrame:
     replay = Replay.of_log(*read_tables(spark, source, "subscribers", "subscription_events"))
     # A row counts for its first product, and a switch moves that count, in each case until the row ends.
     moves = "stack(2, product, 1, previous_product, -1) AS (mobo, count)"
-    spans = replay.rows_ever().selectExpr("position", "ends", "product AS mobo", "1 AS count")
-    spans = spans.union(replay.repeat_submits().where("switched").selectExpr("position", "ends", moves))
+    spans = (
+        replay.rows_ever()
+        .selectExpr("position", "ends", "product AS mobo", "1 AS count")
+        .union(replay.repeat_submits().where("switched").selectExpr("position", "ends", moves))
+        .unionByName(replay.bystanders.selectExpr("mobo", "1 AS count"), allowMissingColumns=True)
+    )
     # Stored rows have no position, so their change falls into a null week, before all others.
     changes = (
         spans.where(f"mobo <> '{TEST_ROW}'")

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has more generated stages than the default cache holds, and streams repeat theirs in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording Python call sites makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -18,7 +18,7 @@ def _cut_into_files(warehouse: Warehouse, log: str, batches: int) -> str:
     pieces = f"{log}_arrivals"
     if not warehouse.versions(pieces):
         rows = warehouse.spark.read.schema(SCHEMAS[log]).parquet(table_path(warehouse.data_dir, log))
-        files = max(batches, rows.rdd.getNumPartitions())
+        files = batches * max(1, rows.rdd.getNumPartitions())
         ranged = rows.selectExpr("*", "_metadata.row_index AS arrival").repartitionByRange(files, "arrival")
         warehouse.publish(pieces, {pieces: ranged.drop("arrival")})
     return warehouse.path(pieces, warehouse.versions(pieces)[-1])

@@ -5,16 +5,13 @@ it. The two request streams therefore keep what they have seen in a table, and r
 addresses and ids that a batch touches. Unlike state per key, that can be split when one key is very busy.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmbell.operators.joins import KeySet
+from firmbell.operators.joins import KeySet, sieve
 from firmbell.operators.merge import last_per_key
 from firmbell.plans.signups import match_confirmations, rejected_submits, submits_and_confirms
 from firmbell.plans.subscriptions import ABOUT_ADDRESS, ABOUT_ID, Replay, subscription_requests
-from firmbell.session import side_by_side
 from firmbell.settings import CONFIRM_HOURS
 from firmbell.sources.schemas import SAVE_ORDER
 from firmbell.sources.scratch import checkpoint
@@ -37,13 +34,11 @@ def _replay_touched(subscribers: DataFrame, history: DataFrame, batch: DataFrame
 
     confirmed = KeySet(batch.where(ABOUT_ID), "subscriber_id")
     named = batch.where(ABOUT_ADDRESS).select("address").union(confirmed.pick(holders).select("address"))
-    addresses = KeySet(checkpoint(named), "address")
-    rows = addresses.pick(stored).union(confirmed.pick(stored.where("address IS NULL")))
-    rows, requests = side_by_side(
-        batch.sparkSession, [partial(checkpoint, rows), partial(checkpoint, addresses.pick(by_address))]
-    )
-    ids = KeySet(rows.select("subscriber_id").union(requests.select("subscriber_id")), "subscriber_id")
-    return Replay(rows.select(*subscribers.columns), checkpoint(requests.union(ids.pick(confirms)).distinct()))
+    addresses = KeySet(named, "address")
+    rows = checkpoint(addresses.pick(stored).union(confirmed.pick(stored.where("address IS NULL"))))
+    requests = addresses.pick(by_address)
+    their_confirms = sieve(confirms, rows.select("subscriber_id").union(requests.select("subscriber_id")), "subscriber_id")
+    return Replay(rows, checkpoint(requests.union(their_confirms).distinct()), bystanders=subscribers.limit(0))
 
 
 def subscription_state_stream(
