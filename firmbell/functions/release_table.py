@@ -67,7 +67,7 @@ class _OpenTable:
     def __init__(self) -> None:
         self.lists_releases = False
         self.top_row: list[str] = []
-        self.top_row_start = 0
+        self.row_start = 0
         self.top_row_complete = False
         self.open_cell: tuple[str, int] | None = None
 
@@ -80,10 +80,12 @@ class _OpenTable:
             if kind == "th":
                 self.lists_releases = self.lists_releases or _cell_text(page[content_start:start]) == RELEASE_HEADER
             elif not self.top_row_complete:
-                self.top_row_start = self.top_row_start or content_start
                 self.top_row.append(page[content_start:start])
         self.open_cell = (name, end) if name in ("td", "th") else None
-        if len(self.top_row) == 2 or (self.top_row and name not in ("td", "th", "/td", "/th")):
+        ends_row = name not in ("td", "th", "/td", "/th")
+        if ends_row and not self.top_row:
+            self.row_start = start
+        elif ends_row or len(self.top_row) == 2:
             self.top_row_complete = True
 
 
@@ -103,7 +105,7 @@ def _walk_tables(page: str) -> list[str] | None:
                 nesting.pop()
             tables.append(_OpenTable())
             nesting.append(tables[-1])
-        elif nesting:
+        if nesting:
             nesting[-1].read_tag(page, name, start, end)
             if len(nesting) == 1 and nesting[0].lists_releases and nesting[0].top_row_complete:
                 break  # Whatever follows starts later than this row.
@@ -112,7 +114,7 @@ def _walk_tables(page: str) -> list[str] | None:
     else:
         for table in nesting:
             table.read_tag(page, "/table", len(page), len(page))
-    rows = [(table.top_row_start, table.top_row) for table in tables if table.lists_releases and table.top_row]
+    rows = [(table.row_start, table.top_row) for table in tables if table.lists_releases and table.top_row]
     return min(rows)[1] if rows else None
 
 

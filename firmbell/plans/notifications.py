@@ -9,7 +9,7 @@ from firmbell.functions.dates import DAY, HOUR, as_utc, day_literal, day_text, e
 from firmbell.functions.links import unsubscribe_link
 from firmbell.operators.joins import flag_matching, lookup
 from firmbell.operators.merge import last_per_key
-from firmbell.plans.catalogue import product_per_name
+from firmbell.plans.catalogue import REAL_SUBSCRIBER, product_per_name
 from firmbell.settings import EXPIRY_HOURS, TEST_ROW
 from firmbell.sources.scratch import checkpoint
 
@@ -115,7 +115,7 @@ def with_removals(handled: DataFrame) -> DataFrame:
     expired = handled.where("outcome = 'expired' AND email <> ''")
     return flag_matching(handled, expired, "email", "address_expired").selectExpr(
         *handled.columns,
-        "outcome = 'expired' OR (address_expired AND outcome NOT IN ('sent', 'test_row')) AS removed",
+        f"outcome = 'expired' OR (address_expired AND outcome <> 'sent' AND {REAL_SUBSCRIBER}) AS removed",
         "was_due AND outcome <> 'sent' AND NOT removed AS still_due",
     )
 
