@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
@@ -55,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(function=function)
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--output", required="output_dir" in parameters, help="output folder of the jobs")
-        command.add_argument("--save", help="new folder for the result as Parquet; without it, its first rows are shown")
+        command.add_argument("--save", help="new folder for the result as Parquet; else its first rows are shown")
         for parameter in parameters.values():
             if parameter.name not in _LOCATIONS:
                 _add_option(command, parameter)
@@ -66,6 +67,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A failure raises, and so ends the process with an error."""
     options = vars(build_parser().parse_args(arguments))
     function, data_dir, output_dir, save = (options.pop(name) for name in ("function", "data", "output", "save"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("firmbell").setLevel(logging.INFO)
     spark = build_session()
     if "output_dir" in inspect.signature(function).parameters:
         result = function(spark, data_dir, output_dir, **options)

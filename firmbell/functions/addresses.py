@@ -20,4 +20,5 @@ def request_key(ip: ColumnOrName) -> Column:
 
     An IPv6 address whose last group starts with a digit loses that group too, as it does in the rate limiter.
     """
-    return F.regexp_replace(ip, _PORT_ENDING, "")
+    # Most addresses have no colon, and looking for one is much cheaper than the pattern.
+    return F.coalesce(F.when(F.contains(ip, F.lit(":")), F.regexp_replace(ip, _PORT_ENDING, "")), ip)

@@ -25,7 +25,8 @@ from firmbell.sources.warehouse import Warehouse
 def _named_products(warehouse: Warehouse, command: str) -> tuple[DataFrame, DataFrame]:
     """All products, flagged as ``named`` by such a command, and error rows for the commands that name none."""
     commands = commands_named(warehouse.read("admin_commands"), command)
-    flagged = checkpoint(flag_matching(warehouse.read("products"), commands.selectExpr("argument AS id"), "id", "named"))
+    ids = commands.selectExpr("argument AS id")
+    flagged = checkpoint(flag_matching(warehouse.read("products"), ids, "id", "named"))
     return flagged, command_errors(missing_products(commands, flagged.where("named")), "no such product")
 
 

@@ -21,8 +21,8 @@ from firmbell.sources.scratch import checkpoint
 from firmbell.sources.warehouse import SNAPSHOT, Warehouse
 
 OUTBOX = "update_outbox"
+UNCAPPED_OUTBOX = "notification_outbox"
 
-_MAIL_KEY = ["id", "product", "release_date"]
 _ACKNOWLEDGEMENT = ("givenversion", "givendate", "lastcontacted")
 
 
@@ -42,12 +42,6 @@ def _check_releases(warehouse: Warehouse, run_date: date) -> DataFrame:
     return warehouse.read("release_outcomes", run)
 
 
-def _not_yet_queued(warehouse: Warehouse, mails: DataFrame) -> DataFrame:
-    if not warehouse.versions(OUTBOX):
-        return mails
-    return mails.join(warehouse.read_log(OUTBOX), _MAIL_KEY, "left_anti").select(*mails.columns)
-
-
 def _notify(
     warehouse: Warehouse,
     as_of: datetime,
@@ -71,7 +65,7 @@ def _notify(
         )
         if not idle:
             tables["subscribers"] = settled.where("NOT removed").select(*SUBSCRIBER_COLUMNS)
-            tables[OUTBOX] = _not_yet_queued(warehouse, update_mails(handled.where("outcome = 'sent'")))
+            tables[OUTBOX] = update_mails(handled.where("outcome = 'sent'"))
         warehouse.publish(run, tables)
     return warehouse.read("notify_outcomes", run)
 
@@ -148,12 +142,13 @@ def notification_outbox(
 ) -> DataFrame:
     """Prepare the update mail of every due subscriber, without a cap and without changing any subscriber.
 
-    Returns all those mails. The outbox gets only the ones it does not hold yet.
+    Returns all those mails. They have an outbox of their own, which gets only the ones it does not hold yet.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     assessed = assess_subscribers(warehouse.read("subscribers"), warehouse.read("products"), as_of)
     mails = checkpoint(update_mails(assessed.where("outcome = 'due'")))
-    warehouse.publish("notification_outbox", {OUTBOX: _not_yet_queued(warehouse, mails)})
+    new_mails = warehouse.not_yet_logged(UNCAPPED_OUTBOX, mails, "id", "product", "release_date")
+    warehouse.publish("notification_outbox", {UNCAPPED_OUTBOX: new_mails})
     return mails.drop("release_date")
 
 

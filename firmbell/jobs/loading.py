@@ -68,8 +68,8 @@ def import_subscribers_job(spark: SparkSession, data_dir: str, output_dir: str |
     warehouse = Warehouse(spark, data_dir, output_dir)
     unpacked = checkpoint(unpack_json_files(warehouse.read("json_files"), "subscribers", SUBSCRIBER_FIELDS))
     entries = file_entries(unpacked)
-    offered = entries.where("id IS NOT NULL")
-    merged = checkpoint(insert_missing(warehouse.read("subscribers"), offered, "id", ["file_id", "entry_number"], "imported"))
+    stored, offered = warehouse.read("subscribers"), entries.where("id IS NOT NULL")
+    merged = checkpoint(insert_missing(stored, offered, "id", ["file_id", "entry_number"], "imported"))
     warehouse.publish(
         "import_subscribers",
         {

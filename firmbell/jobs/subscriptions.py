@@ -1,11 +1,9 @@
 """Jobs on the log of signup, confirmation and unsubscribe requests."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from firmbell.operators.joins import lookup
 from firmbell.plans.signups import rejected_submits
-from firmbell.plans.subscriptions import ERROR_OUTCOMES, Replay, subscription_requests
+from firmbell.plans.subscriptions import Replay, subscription_requests
 from firmbell.sources.scratch import checkpoint
 from firmbell.sources.warehouse import Warehouse
 
@@ -13,12 +11,6 @@ OUTBOX = "confirmation_outbox"
 ANSWERED = "request_outcomes"
 
 
-def _not_yet_in(warehouse: Warehouse, log: str, rows: DataFrame) -> DataFrame:
-    if not warehouse.versions(log):
-        return rows
-    return lookup(rows, warehouse.read_log(log).select("event_id"), "event_id", "left_anti")
-
-
 def subscription_state_job(
     spark: SparkSession,
     data_dir: str,
@@ -32,18 +24,16 @@ def subscription_state_job(
     none yet, so no request is applied twice.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    events = _not_yet_in(warehouse, ANSWERED, warehouse.read("subscription_events"))
+    events = warehouse.not_yet_logged(ANSWERED, warehouse.read("subscription_events"), "event_id")
     replay = Replay.of_log(warehouse.read("subscribers"), events, check_address)
-    outcomes = checkpoint(replay.outcomes())
-    errors = outcomes.where(F.col("outcome").isin(*ERROR_OUTCOMES)).join(replay.requests, "event_id")
     warehouse.publish(
         "subscription_state",
         {
             "subscribers": replay.final_subscribers(warehouse.read("products"), reset_date_on_switch),
             "rejected_signups": rejected_submits(replay.requests),
-            "request_errors": errors.selectExpr("event_id", "ts", "address", "subscriber_id", "outcome AS error"),
-            OUTBOX: _not_yet_in(warehouse, OUTBOX, replay.confirmation_mails()),
-            ANSWERED: outcomes,
+            "request_errors": replay.errors(),
+            OUTBOX: warehouse.not_yet_logged(OUTBOX, replay.confirmation_mails(), "event_id"),
+            ANSWERED: replay.outcomes(),
         },
     )
     return warehouse.read("subscribers")
@@ -67,7 +57,7 @@ def confirmation_outbox(spark: SparkSession, data_dir: str, output_dir: str | No
     Returns all those mails. The outbox gets only the ones it does not hold yet.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    events = _not_yet_in(warehouse, ANSWERED, warehouse.read("subscription_events"))
+    events = warehouse.not_yet_logged(ANSWERED, warehouse.read("subscription_events"), "event_id")
     mails = Replay.of_log(warehouse.read("subscribers"), events.where("kind <> 'confirm'")).confirmation_mails()
-    warehouse.publish("confirmation_outbox", {OUTBOX: _not_yet_in(warehouse, OUTBOX, mails)})
+    warehouse.publish("confirmation_outbox", {OUTBOX: warehouse.not_yet_logged(OUTBOX, mails, "event_id")})
     return mails

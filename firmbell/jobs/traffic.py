@@ -6,6 +6,7 @@ from firmbell.functions.dates import SECOND, utc_day
 from firmbell.operators.rate_windows import crowded_windows
 from firmbell.plans.traffic import with_request_key
 from firmbell.settings import REQUEST_LIMIT, REQUEST_WINDOW_SECONDS
+from firmbell.sources.scratch import checkpoint
 from firmbell.sources.warehouse import Warehouse
 
 
@@ -25,7 +26,7 @@ def request_limit_job(
         raise ValueError("the limit must not be negative and the window must not be empty")
     warehouse = Warehouse(spark, data_dir, output_dir)
     request_log = warehouse.read("request_log")
-    windows = crowded_windows(with_request_key(request_log), limit, window_seconds * SECOND)
+    windows = checkpoint(crowded_windows(with_request_key(request_log), limit, window_seconds * SECOND))
     warehouse.publish(
         "request_limit",
         {
@@ -33,4 +34,4 @@ def request_limit_job(
             "requests_without_ip": request_log.where("ip IS NULL").distinct(),
         },
     )
-    return warehouse.read("refused_requests").drop("request_date")
+    return windows

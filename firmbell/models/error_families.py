@@ -85,7 +85,8 @@ def error_message_clusters(spark: SparkSession, source: Source, min_similarity:
     )
     roots = connected_components(similar_templates(templates, min_similarity)).withColumnRenamed("node", "template_id")
     family = F.expr("coalesce(root, template_id) AS family")
-    products = lookup(failures, roots, "template_id").groupBy(family).agg(F.expr("count(DISTINCT product_id) AS products"))
+    failures_by_family = lookup(failures, roots, "template_id").groupBy(family)
+    products = failures_by_family.agg(F.expr("count(DISTINCT product_id) AS products"))
     return (
         templates.join(roots, "template_id", "left")
         .groupBy(family)

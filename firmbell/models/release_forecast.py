@@ -20,13 +20,13 @@ HORIZON_DAYS = 30
 # The model learns from this many periods before the cutoff, whose outcome is known by then.
 TRAINING_PERIODS = 5
 
-# A product's rhythm, from the release days sighted before ``today``.
+# A product's rhythm, from its number of releases, the days they span, and the days waited since the last.
 FEATURES = {
-    "mean_gap": "if(releases > 1, ln(1 + (last_day - first_day) / (releases - 1)), 0)",
+    "mean_gap": "if(releases > 1, ln(1 + span / (releases - 1)), 0)",
     "single_release": "double(releases = 1)",
-    "release_rate": "ln(releases / (greatest(today - first_day, 0) + 30))",
-    "silence": "ln(1 + greatest(today - last_day, 0))",
-    "ripeness": "if(releases > 1, least(greatest(today - last_day, 0) * (releases - 1) / (last_day - first_day), 1), 0)",
+    "release_rate": "ln(releases / (span + waited + 30))",
+    "silence": "ln(1 + waited)",
+    "ripeness": "if(releases > 1, least(waited / span * (releases - 1), 1), 0)",
 }
 
 
@@ -52,6 +52,7 @@ def release_rhythms(sightings: DataFrame, cutoff: datetime, horizon_days: int) -
             F.expr("max(day) AS last_day_afterwards"),
         )
         .where("releases > 0")
+        .selectExpr("*", "last_day - first_day AS span", "greatest(today - last_day, 0) AS waited")
         .selectExpr(
             "product_id",
             "periods_ago",

@@ -34,11 +34,13 @@ def signup_traits(events: DataFrame) -> DataFrame:
         events.where("kind = 'submit'")
         .selectExpr("event_id", "ts", "address", "product", "ip", "(honeypot <> '') IS TRUE AS is_spam")
         .distinct()
-        .withColumns({"client": request_key("ip"), "hour": period_number("ts", HOUR), "well_formed": is_email("address")})
+        .withColumns({"client": request_key("ip"), "hour": period_number("ts", HOUR)})
+        .withColumn("well_formed", is_email("address"))
     )
     busy = submits.groupBy("client", "hour").count().where("count > 1").withColumnRenamed("count", "client_submits")
     traits = ", ".join(f"concat_ws('=', '{name}', string({value}))" for name, value in TRAITS.items())
-    return lookup(submits, busy, ["client", "hour"]).selectExpr("event_id", "ts", "is_spam", f"array({traits}) AS traits")
+    paced = lookup(submits, busy, ["client", "hour"])
+    return paced.selectExpr("event_id", "ts", "is_spam", f"array({traits}) AS traits")
 
 
 def spam_signup_model(
@@ -54,7 +56,8 @@ def spam_signup_model(
     # One blank example of each label smooths the prior, and keeps both labels in a log that shows only one.
     prior = spark.range(2, numPartitions=1).selectExpr("double(id) AS label", "array('') AS traits")
     examples = signups.where(is_past).selectExpr("double(is_spam) AS label", "traits").union(prior)
-    pipeline = Pipeline(stages=[HashingTF(inputCol="traits", outputCol="features", numFeatures=_TRAIT_BUCKETS), NaiveBayes()])
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_TRAIT_BUCKETS)
+    pipeline = Pipeline(stages=[hashing, NaiveBayes()])
     later = signups.where(f"NOT {is_past}")
     scored = train_and_score(warehouse, "spam_model", pipeline, examples, later, "is_spam", "spam_score")
     return scored.select("event_id", "is_spam", "spam_score")

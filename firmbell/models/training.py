@@ -1,4 +1,4 @@
-"""Fitting, saving and judging a binary classifier."""
+"""Fitting, saving and measuring a binary classifier."""
 
 import uuid
 
@@ -34,7 +34,8 @@ def ranking_quality(scored: DataFrame, label: str, score: str) -> DataFrame:
         "coalesce(sum(positives), 0) AS positive_rows",
         "coalesce(sum(negatives), 0) AS negative_rows",
         f"sum({score} * (positives + negatives)) / sum(positives + negatives) AS mean_score",
-        "try_divide(sum(positives * (coalesce(below, 0) + negatives / 2)), double(sum(positives)) * sum(negatives)) AS auc",
+        """try_divide(sum(positives * (coalesce(below, 0) + negatives / 2)),
+                      double(sum(positives)) * sum(negatives)) AS auc""",
     )
 
 

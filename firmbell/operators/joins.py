@@ -1,6 +1,7 @@
 """Joins on keys that may be very popular, such as the name of a best-selling product."""
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,20 +11,24 @@ from firmbell.sources.scratch import checkpoint
 # The most rows, of a few bytes each, that are ever broadcast by hint.
 MAX_BROADCAST_ROWS = 2**21
 
+_lookups = count()
+
 
 def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join on equally named columns, in a form in which Spark can split a hot key of ``rows`` over many tasks.
 
     Nothing is broadcast by hint: Spark does that when ``other`` is small and shuffles both sides when it is not.
     Adaptive execution then splits oversized partitions, but only if both sides come straight from a shuffle, and
-    a side that was just aggregated by the key does not. Null-safe equality hashes differently from the bare key,
-    so the join always gets shuffles of its own. Null keys still match nothing, as ``other`` is cleared of them.
+    a side that was just aggregated or joined by the key does not. The join therefore has one more key, a hash of
+    the others with a seed of its own: it changes no match, but no existing partitioning fits it.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    renamed = {key: f"_other_{key}" for key in keys}
-    keyed = other.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).withColumnsRenamed(renamed)
-    condition = F.expr(" AND ".join(f"{key} <=> {twin}" for key, twin in renamed.items()))
-    return rows.join(keyed, condition, how).drop(*renamed.values())
+    twins = [f"_other_{key}" for key in keys]
+    seed = f"'lookup {next(_lookups)}'"
+    equalities = [f"{key} = {twin}" for key, twin in zip(keys, twins)]
+    equalities.append(f"hash({seed}, {', '.join(keys)}) = hash({seed}, {', '.join(twins)})")
+    renamed = other.withColumnsRenamed(dict(zip(keys, twins)))
+    return rows.join(renamed, F.expr(" AND ".join(equalities)), how).drop(*twins)
 
 
 def keep_matching(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
@@ -47,8 +52,8 @@ def find_all(requests: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
     Spark cannot split the right side of an outer join, so matches and misses are computed apart.
     """
-    matches = lookup(table, requests, key, "inner")
-    misses = drop_matching(requests, keep_matching(table.select(key), requests, key), key)
+    matches = checkpoint(lookup(sieve(table, requests, key), requests, key, "inner"))
+    misses = drop_matching(requests, matches, key)
     return misses.unionByName(matches, allowMissingColumns=True)
 
 
@@ -72,20 +77,22 @@ class KeySet:
         return lookup(rows.selectExpr("*", self._hash), self._hashes, "_hash", "left_semi").drop("_hash")
 
 
-def flag_possible(rows: DataFrame, wanted: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_possible(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Flag, without shuffling them, every row whose key occurs in ``wanted``, and all rows of a few other keys.
 
     This is a Bloom filter kept as a table of 64-bit words. Their number is fixed, so the broadcast is bounded
     however many keys are wanted. At ten million keys about one other key in a hundred is flagged; far beyond that
     most are, which is slower and still right.
     """
-    word = f"pmod(xxhash64({key}), {MAX_BROADCAST_ROWS}) AS _word"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (32, 40, 48))
-    words = wanted.where(f"{key} IS NOT NULL").groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = f"pmod({hashed}, {MAX_BROADCAST_ROWS}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (32, 40, 48))
+    complete = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    words = wanted.where(complete).groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
     probed = rows.selectExpr("*", word).join(F.broadcast(words), "_word", "left")
-    return probed.selectExpr(*rows.columns, f"{key} IS NOT NULL AND (({bits}) & ~coalesce(_bits, 0)) = 0 AS {flag}")
+    return probed.selectExpr(*rows.columns, f"{complete} AND (({bits}) & ~coalesce(_bits, 0)) = 0 AS {flag}")
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def sieve(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """Thin rows out by ``flag_possible``, ahead of costly work and of the join that makes the selection exact."""
-    return flag_possible(rows, wanted, key, "_possible").where("_possible").drop("_possible")
+    return flag_possible(rows, wanted, keys, "_possible").where("_possible").drop("_possible")

@@ -62,7 +62,7 @@ class Running(NamedTuple):
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys worth splitting, judged from a sample. A wrong guess costs time and never changes a result.
+    """The keys worth splitting, estimated from a sample. A wrong guess costs time and never changes a result.
 
     At most one key per shuffle partition is returned: any further key is smaller than an average partition.
     """

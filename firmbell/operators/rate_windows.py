@@ -1,13 +1,18 @@
 """Replays a rate limiter whose windows are opened by requests rather than by the clock.
 
-Where a window starts depends on every earlier window of that client, which looks like a job for one task per
-client. Two observations make it parallel:
+Every request is a possible *hop* from its instant to one window length later, and the windows are the chain in
+which each hop is followed by the first one from its end. That looks like a job for one task per client. Two
+observations make it parallel:
 
-* Time is cut into slots of one window length. An empty slot ends all windows, so each *burst* of consecutive
+* Time is cut into *slots* of one window length. An empty slot ends all windows, so each *burst* of consecutive
   busy slots stands alone, and nearly all bursts are too thin to break the limit.
-* A long burst is cut into blocks. The chain of windows can enter a block only in its first moments, so each
-  block tabulates where the chain would leave for each of those entries. That table is a much shorter problem of
-  the same kind, and its answer tells every block where it is entered.
+* A hop ends at the same point of the next slot as it starts in its own. A large burst is therefore cut into
+  *bands*, each the same narrow part of every slot. The chain stays in a band until it finds no request there, and
+  then enters another at the first request of one of its slots. Each band tabulates where it is left from each
+  such entry. That table is a smaller problem of the same kind, solved with wider bands, and its answer tells
+  every band where it is really entered.
+
+A task thus holds a set number of hops, or four per slot of the burst, however many requests a client makes.
 """
 
 import sys
@@ -19,80 +24,115 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmbell.functions.dates import period_number
-from firmbell.operators.joins import lookup
+from firmbell.operators.joins import lookup, sieve
 from firmbell.sources.scratch import checkpoint
 
 # Sent along with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A task holds the distinct instants of at most about this many windows of one client at a time.
-WINDOWS_PER_BLOCK = 64
+MAX_HOPS_PER_BAND = 100_000
+
+_WIDENING = 4
+_SAMPLED_HOPS_OF_A_FULL_BAND = 200
+_SLOT = ["request_key", "slot"]
+_BURST = ["request_key", "burst"]
+_HOPS = "array<struct<start:bigint,end:bigint>>"
+_ARROW_HOPS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+
+class _Band:
+    """The sorted hops of one band, each linked to the ``following`` one, or to itself where the chain leaves."""
+
+    def __init__(self, hops: pa.ListScalar, length: int, width: int):
+        self.starts, self.ends = (hops.values.field(name).to_numpy() for name in ("start", "end"))
+        self.slots = self.starts // length
+        nearest = np.searchsorted(self.starts, self.ends).clip(max=len(hops) - 1)
+        stays = self.starts[nearest] >= self.ends
+        if width < length:
+            # Before the band's next slot come the requests of other bands.
+            stays &= self.slots[nearest] == self.ends // length
+        self.following = np.where(stays, nearest, np.arange(len(hops)))
+
+    def shortcuts(self) -> list[tuple[int, int]]:
+        """For the first hop of each slot, one hop that leads right out of the band."""
+        last = self.following
+        while not np.array_equal(last, last[last]):
+            last = last[last]
+        entries = np.unique(self.slots, return_index=True)[1]
+        return list(zip(self.starts[entries].tolist(), self.ends[last[entries]].tolist()))
+
+    def walk(self, entries: pa.ListScalar) -> list[tuple[int, int]]:
+        """The hops taken from each of the given starts until the band is left."""
+        taken = []
+        for hop in np.searchsorted(self.starts, entries.values.to_numpy()):
+            taken.append(hop)
+            while self.following[hop] != hop:
+                hop = self.following[hop]
+                taken.append(hop)
+        return list(zip(self.starts[taken].tolist(), self.ends[taken].tolist()))
 
-_BLOCK = ["request_key", "burst", "block"]
 
+def _shortcuts(length: int, width: int) -> Column:
+    def of_bands(bands: pa.Array) -> pa.Array:
+        return pa.array([_Band(hops, length, width).shortcuts() for hops in bands], _ARROW_HOPS)
 
-def _suspect_slots(requests: DataFrame, limit: int) -> DataFrame:
+    return F.inline(F.arrow_udf(of_bands, _HOPS)("hops"))
+
+
+def _walk(length: int, width: int) -> Column:
+    def of_bands(bands: pa.Array, entries: pa.Array) -> pa.Array:
+        return pa.array([_Band(hops, length, width).walk(starts) for hops, starts in zip(bands, entries)], _ARROW_HOPS)
+
+    return F.inline(F.arrow_udf(of_bands, _HOPS)("hops", "entries"))
+
+
+def _follow_chain(hops: DataFrame, length: int, width: int) -> DataFrame:
+    """The hops on the chain from each burst's first, found with bands of the given width."""
+    band = F.expr(f"pmod(start, {length}L) div {width}L AS band")
+    bands = hops.groupBy(*_BURST, band).agg(F.expr("sort_array(collect_set(struct(start, end))) AS hops"))
+    if width >= length:
+        entered = bands.withColumn("entries", F.expr("array(hops[0].start)"))
+    else:
+        bands = checkpoint(bands)
+        taken = _follow_chain(bands.select(*_BURST, _shortcuts(length, width)), length, width * _WIDENING)
+        entries = taken.groupBy(*_BURST, band).agg(F.expr("collect_list(start) AS entries"))
+        entered = bands.join(entries, [*_BURST, "band"])
+    return entered.select(*_BURST, _walk(length, width))
+
+
+def _narrow_enough(hops: DataFrame, length: int, max_hops: int) -> int:
+    """The greatest width at which a sample of the distinct hops shows no band to be too full."""
+    widths = [_WIDENING**power for power in range(32) if _WIDENING**power < length * _WIDENING]
+    fraction = min(1.0, _SAMPLED_HOPS_OF_A_FULL_BAND / max_hops)
+    too_full = (
+        hops.sample(fraction, seed=0)
+        .withColumn("width", F.explode(F.lit(widths)))
+        .groupBy(*_BURST, "width", F.expr(f"pmod(start, {length}L) div width"))
+        .count()
+        .where(f"count > {max_hops * fraction}")
+    )
+    too_wide = too_full.agg(F.min("width")).first()[0]
+    return length if too_wide is None else max(1, too_wide // _WIDENING)
+
+
+def _suspect_slots(requests: DataFrame, limit: int, max_hops: int) -> DataFrame:
     """The slots of all bursts in which two neighbouring slots, and so perhaps one window, exceed the limit.
 
     A client has one row per slot here, so the windows below are bounded by the calendar and not by traffic.
     """
-    in_time = "OVER (PARTITION BY request_key ORDER BY slot)"
+    in_time, in_burst = "OVER (PARTITION BY request_key ORDER BY slot)", "OVER (PARTITION BY request_key, burst)"
     return (
-        requests.groupBy("request_key", "slot")
+        requests.groupBy(*_SLOT)
         .count()
         .selectExpr("*", f"if(lag(slot) {in_time} = slot - 1, lag(count) {in_time}, 0) AS just_before")
         .selectExpr("*", f"max(if(just_before = 0, slot, NULL)) {in_time} AS burst")
-        .selectExpr("*", "max(count + just_before) OVER (PARTITION BY request_key, burst) AS peak")
+        .selectExpr("*", f"max(count + just_before) {in_burst} AS peak", f"sum(count) {in_burst} > {max_hops} AS large")
         .where(f"peak > {limit}")
-        .select("request_key", "slot", "burst")
+        .select(*_SLOT, "burst", "large")
     )
 
 
-def _exits(length: int) -> Column:
-    """For each hop by which the chain may enter a block, one hop that leads right out of the block."""
-
-    def exits_of_blocks(starts_by_block: pa.Array, ends_by_block: pa.Array) -> pa.Array:
-        exits = []
-        for block_starts, block_ends in zip(starts_by_block, ends_by_block):
-            starts, ends = block_starts.values.to_numpy(), block_ends.values.to_numpy()
-            following = np.searchsorted(starts, ends)
-            following = np.where(following < len(starts), following, np.arange(len(starts)))
-            # A window from an earlier block ends less than one length after this block's first hop.
-            reached = following[: np.searchsorted(starts, starts[0] + length) + 1]
-            while not np.array_equal(reached, following[reached]):
-                reached = following[reached]
-            exits.append(ends[reached])
-        return pa.array(exits, pa.list_(pa.int64()))
-
-    return F.arrow_udf(exits_of_blocks, "array<bigint>")("hops.start", "hops.end")
-
-
-def _follow_chain(hops: DataFrame, length: int, longest_burst: int, block_slots: int, growth: int) -> DataFrame:
-    """The hops that are taken when a burst begins with its first and each is followed by the first from its end."""
-    blocks = (
-        hops.withColumn("block", F.expr(f"(start - burst * {length}L) div {block_slots * length}L"))
-        .groupBy(*_BLOCK)
-        .agg(F.expr("sort_array(collect_set(struct(start, end))) AS hops"))
-    )
-    if longest_burst <= block_slots:
-        entered = blocks.withColumn("entry", F.expr("hops[0].start"))
-    else:
-        blocks = checkpoint(blocks)
-        shortcuts = blocks.withColumn("exits", _exits(length)).selectExpr(
-            "request_key", "burst", "inline(transform(exits, (end, i) -> named_struct('start', hops[i].start, 'end', end)))"
-        )
-        entries = _follow_chain(shortcuts, length, longest_burst, block_slots * growth, growth).selectExpr(
-            "request_key", "burst", f"(start - burst * {length}L) div {block_slots * length}L AS block", "start AS entry"
-        )
-        entered = blocks.join(entries, _BLOCK)
-    taken = """aggregate(hops, slice(hops, 1, 0), (taken, hop) ->
-                   if(hop.start >= coalesce(try_element_at(taken, -1).end, entry), concat(taken, array(hop)), taken))"""
-    return entered.selectExpr("request_key", "burst", f"inline({taken})")
-
-
-def crowded_windows(
-    requests: DataFrame, limit: int, length: int, windows_per_block: int = WINDOWS_PER_BLOCK
-) -> DataFrame:
+def crowded_windows(requests: DataFrame, limit: int, length: int, max_hops: int = MAX_HOPS_PER_BAND) -> DataFrame:
     """The windows of ``length`` microseconds in which a client made more than ``limit`` requests.
 
     ``requests`` has request_key, ts and request_id, and may hold copies of a row. A client's first request opens
@@ -100,34 +140,36 @@ def crowded_windows(
     requests, refused and first_refused_id.
     """
     requests = requests.select("request_key", "request_id", "ts").withColumn("slot", period_number("ts", length))
-    slots = checkpoint(_suspect_slots(requests, limit))
-    longest_burst = slots.selectExpr("coalesce(max(slot - burst + 1), 0)").first()[0]
+    slots = checkpoint(_suspect_slots(requests, limit, max_hops))
     suspects = checkpoint(
-        lookup(requests, slots, ["request_key", "slot"], "inner")
-        .selectExpr("request_key", "slot", "burst", "request_id", "unix_micros(ts) AS instant")
+        lookup(sieve(requests, slots, *_SLOT), slots, _SLOT, "inner")
+        .selectExpr(*_SLOT, "burst", "large", "request_id", "unix_micros(ts) AS instant")
         .distinct()
     )
 
-    hops = suspects.selectExpr("request_key", "burst", "instant AS start", f"instant + {length}L AS end")
+    hops = suspects.selectExpr(*_BURST, "large", "instant AS start", f"instant + {length}L AS end")
+    chain = _follow_chain(hops.where("NOT large"), length, length)
+    if not slots.where("large").isEmpty():
+        many = checkpoint(hops.where("large").distinct())
+        chain = chain.union(_follow_chain(many, length, _narrow_enough(many, length, max_hops)))
+
     windows = (
-        _follow_chain(hops, length, longest_burst, windows_per_block, windows_per_block)
-        .selectExpr("request_key", "start", "timestamp_micros(start) AS window_start")
+        checkpoint(chain)
+        .selectExpr("request_key", "start", "end", "timestamp_micros(start) AS window_start")
         .withColumn("first_slot", period_number("window_start", length))
         .withColumn("slot", F.expr("explode(array(first_slot, first_slot + 1))"))
     )
-    members = lookup(suspects, windows, ["request_key", "slot"], "inner").where(
-        f"instant >= start AND instant < start + {length}L"
-    )
+    members = lookup(suspects, windows, _SLOT, "inner").where("instant >= start AND instant < end")
+    window = ["request_key", "window_start"]
     # Spark cuts each task's share of a window down to its first rows before the shuffle for this rank.
     first_refused = members.selectExpr(
-        "request_key",
-        "window_start",
+        *window,
         "request_id AS first_refused_id",
         "row_number() OVER (PARTITION BY request_key, window_start ORDER BY instant, request_id) AS place",
     ).where(f"place = {limit + 1}")
     return (
-        members.groupBy("request_key", "window_start")
+        members.groupBy(*window)
         .count()
-        .join(first_refused, ["request_key", "window_start"])
-        .selectExpr("request_key", "window_start", "count AS requests", f"count - {limit} AS refused", "first_refused_id")
+        .join(first_refused, window)
+        .selectExpr(*window, "count AS requests", f"count - {limit} AS refused", "first_refused_id")
     )

@@ -1,22 +1,37 @@
-"""Finds the nearest known name for misspelt texts, exactly, without comparing every text with every name."""
+"""Finds the nearest known name for misspelt texts, exactly, without comparing every text with every name.
+
+Two edits leave one third of a name untouched, so a text need only meet the names it shares a third with. Where
+too many names share that third, they and their texts are matched by deletion variants instead, which costs more
+per name but does not depend on how many names are alike.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbell.operators.joins import lookup, sieve
+from firmbell.operators.joins import drop_matching, keep_matching, lookup, sieve
 from firmbell.operators.merge import first_per_key
 from firmbell.sources.scratch import checkpoint
 
 MAX_EDITS = 2
+MAX_NAMES_PER_THIRD = 256
+
+
+def _third(text: str, shift: str = "0") -> str:
+    """A hash of one ``third`` of a name of length ``size``, cut from the text ``shift`` places further on."""
+    start, end = "int(size * third div 3)", "int(size * (third + 1) div 3)"
+    return f"xxhash64(size, third, substring({text}, {start} + 1 + {shift}, {end} - {start})) AS bucket"
+
 
-# A text of n characters has about n * n / 2 deletion variants; longer texts are matched by thirds instead.
-_LONGEST_FOR_VARIANTS = 64
+def _spread(rows: DataFrame) -> DataFrame:
+    """Each row is about to become hundreds, which Spark cannot foresee when it sizes partitions by their bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _deletion_variants(rows: DataFrame, text: str) -> DataFrame:
     """Each way to delete at most two characters. Places count from 1, and 0 deletes nothing."""
     return (
-        rows.withColumn("second", F.expr(f"explode(sequence(0, length({text})))"))
+        _spread(rows)
+        .withColumn("second", F.expr(f"explode(sequence(0, length({text})))"))
         .withColumn("shortened", F.expr(f"concat(left({text}, second - 1), substring({text}, second + 1))"))
         .withColumn("first", F.expr("explode(sequence(0, greatest(second - 1, 0)))"))
         .withColumn("variant", F.expr("concat(left(shortened, first - 1), substring(shortened, first + 1))"))
@@ -30,46 +45,40 @@ def _candidates_by_variant(texts: DataFrame, names: DataFrame) -> DataFrame:
     Names that reach a variant by deleting the same places can be turned into a text by the same edits, so only
     the first of them can win. That bounds a text's candidates however many names resemble it.
     """
-    wanted = _deletion_variants(texts, "text").select("text", "variant")
-    offered = _deletion_variants(names.where(f"length(spelling) <= {_LONGEST_FOR_VARIANTS + MAX_EDITS}"), "spelling")
+    wanted, offered = _deletion_variants(texts, "text").select("text", "variant"), _deletion_variants(names, "spelling")
     # Nearly all variants of either side have no partner, and are sieved out before they are shuffled.
     foremost = checkpoint(first_per_key(sieve(offered, wanted, "variant"), ["variant", "first", "second"], ["name"]))
     pairs = lookup(sieve(wanted, foremost, "variant"), foremost.hint("merge"), "variant", "inner")
     return pairs.select("text", "name", "spelling")
 
 
-def _candidates_by_third(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """Two edits leave one third of a name untouched, and move it by two places at most."""
-    thirds = F.expr("explode(sequence(0, 2))")
+def nearest_names(texts: DataFrame, names: DataFrame, max_names_per_third: int = MAX_NAMES_PER_THIRD) -> DataFrame:
+    """For each distinct ``text``, the ``name`` whose ``spelling`` is fewest edits away, and that ``distance``.
+
+    Ties go to the smallest name. Texts more than two edits from every spelling get no row.
+    """
+    names = checkpoint(names.groupBy("spelling").agg(F.expr("min(name) AS name")))
+    offered = names.selectExpr("*", "length(spelling) AS size", "explode(sequence(0, 2)) AS third")
+    offered = offered.selectExpr("name", "spelling", _third("spelling"))
     within_reach = F.expr(f"explode(sequence(-{MAX_EDITS}, {MAX_EDITS}))")
-    start, length = "int(size * third div 3) + 1", "int(size * (third + 1) div 3 - size * third div 3)"
-    offered = (
-        names.where(f"length(spelling) > {_LONGEST_FOR_VARIANTS - MAX_EDITS}")
-        .withColumns({"size": F.length("spelling"), "third": thirds})
-        .selectExpr("name", "spelling", f"xxhash64(size, third, substring(spelling, {start}, {length})) AS hash")
-    )
     wanted = (
-        texts.withColumn("growth", within_reach)
+        _spread(texts.select("text").distinct())
+        # The text may be longer or shorter than the name before the third, and again after it.
         .withColumn("shift", within_reach)
-        .withColumns({"size": F.expr("length(text) + growth"), "third": thirds})
-        .selectExpr("text", f"xxhash64(size, third, substring(text, {start} + shift, {length})) AS hash")
+        .withColumn("overhang", within_reach)
+        .where(f"abs(shift) + abs(overhang) <= {MAX_EDITS}")
+        .selectExpr("*", "length(text) - shift - overhang AS size", "explode(sequence(0, 2)) AS third")
+        .selectExpr("text", _third("text", "shift"))
     )
-    return lookup(wanted, offered.hint("merge"), "hash", "inner").select("text", "name", "spelling")
 
+    crowded = checkpoint(offered.groupBy("bucket").count().where(f"count > {max_names_per_third}"))
+    # The hint keeps Spark from broadcasting a side whose size it estimates from before the rows multiplied.
+    candidates = lookup(wanted, drop_matching(offered, crowded, "bucket").hint("merge"), "bucket", "inner")
+    candidates = candidates.drop("bucket")
+    if not crowded.isEmpty():
+        contested = checkpoint(keep_matching(wanted, crowded, "bucket"))
+        rivals = keep_matching(offered, contested, "bucket").drop("bucket").distinct()
+        candidates = candidates.unionByName(_candidates_by_variant(contested.select("text").distinct(), rivals))
 
-def nearest_names(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """For each distinct ``text``, the ``name`` whose ``spelling`` is fewest edits away, and that ``distance``.
-
-    Ties go to the smallest name. Texts more than two edits from every spelling get no row.
-    """
-    # Each row becomes hundreds, which Spark cannot foresee. Left alone it would use few tasks, and would broadcast
-    # the outcome; hence this partitioning and the merge hints above.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = checkpoint(texts.select("text").distinct().repartition(tasks))
-    names = names.groupBy("spelling").agg(F.expr("min(name) AS name")).repartition(tasks)
-    is_short = f"length(text) <= {_LONGEST_FOR_VARIANTS}"
-    candidates = _candidates_by_variant(texts.where(is_short), names).unionByName(
-        _candidates_by_third(texts.where(f"NOT {is_short}"), names)
-    )
     measured = candidates.selectExpr("text", "name", f"levenshtein(text, spelling, {MAX_EDITS}) AS distance")
     return first_per_key(measured.where("distance >= 0"), ["text"], ["distance", "name"])

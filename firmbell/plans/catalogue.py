@@ -24,10 +24,8 @@ def unpack_json_files(json_files: DataFrame, kind: str, fields: dict[str, str])
     corrupt one. Flags are parsed as variants, so that one of the wrong type becomes null and spoils nothing else.
     """
     declared = ",".join(f"{name}:{'variant' if of == 'boolean' else of}" for name, of in fields.items())
-    values = (
-        f"decode(to_json(entry.{name}), 'true', true, 'false', false) AS {name}" if of == "boolean" else f"entry.{name}"
-        for name, of in fields.items()
-    )
+    as_flag = "CASE to_json(entry.{0}) WHEN 'true' THEN true WHEN 'false' THEN false END AS {0}"
+    values = (as_flag.format(name) if of == "boolean" else f"entry.{name}" for name, of in fields.items())
     return (
         json_files.where(f"file_kind = '{kind}'")
         .withColumn("entries", json_objects("body", declared))

@@ -50,11 +50,11 @@ def apply_patches(subscribers: DataFrame, patches: DataFrame) -> DataFrame:
 
     Commands are summed up per argument first, so an argument given a million times meets its rows once.
     """
+    tally = ", ".join(f"count_if(command = '{name}') AS {name}" for name in SUBSCRIBER_PATCHES)
     marked = subscribers
     for identifier in IDENTIFIERS:
-        tally = ", ".join(f"count_if(command = '{name}') AS {name}" for name in SUBSCRIBER_PATCHES)
-        tallies = addressed_by(patches, identifier).groupBy(identifier).agg(F.expr(f"struct({tally}) AS by_{identifier}"))
-        marked = lookup(marked, tallies, identifier)
+        per_argument = addressed_by(patches, identifier).groupBy(identifier)
+        marked = lookup(marked, per_argument.agg(F.expr(f"struct({tally}) AS by_{identifier}")), identifier)
     hits = {name: f"coalesce(by_id.{name}, 0) + coalesce(by_email.{name}, 0)" for name in SUBSCRIBER_PATCHES}
     patched = {
         patch.column: F.expr(f"if({hits[name]} > 0, {patch.value}, {patch.column})")

@@ -5,22 +5,22 @@ from pyspark.sql import functions as F
 
 from firmbell.functions.dates import utc_day
 
+SEND_COLUMNS = ("send_id", "sent_at", "mail_kind", "ok")
 DELIVERED_UPDATE = "mail_kind = 'update' AND ok AND product IS NOT NULL AND sentversion IS NOT NULL"
 
 
 def distinct_sends(send_log: DataFrame) -> DataFrame:
     """Each attempt to send once. Works on a table and on a stream."""
-    return send_log.select("send_id", "sent_at", "mail_kind", "ok").distinct()
+    return send_log.select(*SEND_COLUMNS).distinct()
 
 
 def daily_usage(sends: DataFrame) -> DataFrame:
     """Per UTC ``send_date``: the mails ``used``, split by kind, those that ``failed``, and the last attempt."""
-    counters = {
-        "used": "count_if(ok)",
-        "updates": "count_if(ok AND mail_kind = 'update')",
-        "confirmations": "count_if(ok AND mail_kind = 'confirm')",
-        "failed": "count_if(NOT ok)",
-        "last_sent_at": "max(sent_at)",
-    }
-    days = sends.groupBy(F.window("sent_at", "1 day")).agg(*(F.expr(f"{sql} AS {name}") for name, sql in counters.items()))
-    return days.withColumn("send_date", utc_day("window.start")).select("send_date", *counters)
+    days = sends.groupBy(F.window("sent_at", "1 day")).agg(
+        F.expr("count_if(ok) AS used"),
+        F.expr("count_if(ok AND mail_kind = 'update') AS updates"),
+        F.expr("count_if(ok AND mail_kind = 'confirm') AS confirmations"),
+        F.expr("count_if(NOT ok) AS failed"),
+        F.expr("max(sent_at) AS last_sent_at"),
+    )
+    return days.select(utc_day("window.start").alias("send_date"), "*").drop("window")

@@ -31,7 +31,7 @@ def unpack_listings(listing_pages: DataFrame) -> DataFrame:
             "get(entry, 0) AS model",
             "get(entry, 1) AS socket",
             "get(entry, 2) AS vendor_text",
-            "decode(contains(lower(get(entry, 2)), 'intel'), true, 'Intel', false, 'AMD') AS maker",
+            "CASE WHEN vendor_text ILIKE '%intel%' THEN 'Intel' WHEN vendor_text IS NOT NULL THEN 'AMD' END AS maker",
         )
     )
 
@@ -87,7 +87,7 @@ def discover(unknown: DataFrame, crawl_pages: DataFrame, products: DataFrame) ->
         "model",
         "socket",
         "maker",
-        "CASE WHEN reading IS NOT NULL THEN 'added' WHEN shows_table THEN 'scrape_failed' ELSE 'no_page' END AS outcome",
+        "if(reading IS NOT NULL, 'added', if(shows_table, 'scrape_failed', 'no_page')) AS outcome",
         "if(reading IS NULL, NULL, concat('mobo_', left(sha2(concat(stored_ids, ' ', model), 256), 24))) AS id",
         "if(reading IS NULL, NULL, link) AS link",
         "if(shows_table, url, NULL) AS biospage",

@@ -118,7 +118,7 @@ FROM states WHERE was[2] IS DISTINCT FROM held[2]"""
 DATED_SIGHTINGS = f"""
 SELECT DISTINCT *, {day("founddate")} AS release_date FROM release_sightings WHERE release_date IS NOT NULL"""
 
-JUDGED_SIGHTINGS = f"""
+MARKED_SIGHTINGS = f"""
 SELECT *, coalesce(release_date > max(release_date) OVER (
     PARTITION BY product_id ORDER BY seen_at, sighting_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
     true) AS taken

@@ -30,7 +30,8 @@ def combine_reports(*reports: RunReport) -> RunReport:
 
 
 def _summary(rows: DataFrame, job: str, **counters: str) -> DataFrame:
-    return rows.selectExpr(f"'{job}' AS job", *(f"bigint({counters.get(name, 'NULL')}) AS {name}" for name in _COUNTERS))
+    values = (f"bigint({counters.get(name, 'NULL')}) AS {name}" for name in _COUNTERS)
+    return rows.selectExpr(f"'{job}' AS job", *values)
 
 
 def _details(rows: DataFrame, job: str, model: str, detail: str) -> DataFrame:

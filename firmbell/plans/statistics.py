@@ -105,4 +105,5 @@ def repeated_names(products: DataFrame, subscribers: DataFrame) -> DataFrame:
         )
         .where("product_rows > 1")
     )
-    return with_subscriber_count(repeated, subscribers).selectExpr("*", "subscribers * (product_rows - 1) AS extra_pairs")
+    counted = with_subscriber_count(repeated, subscribers)
+    return counted.selectExpr("*", "subscribers * (product_rows - 1) AS extra_pairs")

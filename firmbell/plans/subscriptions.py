@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from firmbell.functions.dates import day_text, utc_day
 from firmbell.functions.links import confirm_link, unsubscribe_link
@@ -26,7 +25,6 @@ from firmbell.sources.schemas import SUBSCRIBER_COLUMNS
 from firmbell.sources.scratch import checkpoint
 
 CONFIRM_SUBJECT = "Confirm your email"
-ERROR_OUTCOMES = ("invalid_link", "not_found", "missing_address")
 
 POSITION = "struct(ts, event_id) AS position"
 ABOUT_ADDRESS = f"(({ACCEPTED_SUBMIT}) OR (kind = 'unsubscribe' AND coalesce(address, '') <> ''))"
@@ -72,9 +70,9 @@ class Replay:
     def of_log(cls, subscribers: DataFrame, events: DataFrame, check_address: bool = True) -> "Replay":
         """The replay of a raw event log, which may hold copies. Rows that it does not name are never shuffled."""
         requests = checkpoint(subscription_requests(events, check_address).distinct())
-        named = flag_possible(subscribers, requests.selectExpr("address AS email"), "email", "named")
+        named = flag_possible(subscribers, requests.selectExpr("address AS email"), ["email"], "named")
         confirmed = requests.where(ABOUT_ID).selectExpr("subscriber_id AS id")
-        stored = flag_possible(named, confirmed, "id", "clicked")
+        stored = flag_possible(named, confirmed, ["id"], "clicked")
         concerned, bystanders = stored.where("named OR clicked"), stored.where("NOT (named OR clicked)")
         return cls(checkpoint(concerned.select(*SUBSCRIBER_COLUMNS)), requests, bystanders.select(*SUBSCRIBER_COLUMNS))
 
@@ -117,7 +115,7 @@ class Replay:
         )
 
     def rows_ever(self) -> DataFrame:
-        """Each row that ever existed, bystanders apart: its first product, ``position`` of birth and when it ``ends``."""
+        """Each row that ever existed, bystanders apart, with its first product, ``position`` and when it ``ends``."""
         return self._by_id.where("kind <> 'confirm'")
 
     def repeat_submits(self) -> DataFrame:
@@ -136,30 +134,39 @@ class Replay:
                      WHEN {_verified_before("position")} THEN first_product END AS previous_product""",
         )
 
+    def errors(self) -> DataFrame:
+        """The confirms and unsubscribes that found no row, with the ``error`` that the sender is shown."""
+        described = ("position.event_id", "position.ts", "address", "subscriber_id")
+        unaddressed = self.requests.where(f"kind IN ('confirm', 'unsubscribe') AND NOT ({ABOUT_ADDRESS} OR {ABOUT_ID})")
+        unknown_addresses = self._by_address.where(f"kind = 'unsubscribe' AND NOT {_ADDRESS_HAS_ROW}")
+        unknown_ids = self._by_id.where("kind = 'confirm' AND NOT id_has_row")
+        return (
+            unaddressed.selectExpr("*", POSITION)
+            .selectExpr(*described, "if(kind = 'confirm', 'invalid_link', 'missing_address') AS error")
+            .union(unknown_addresses.selectExpr(*described, "'not_found'"))
+            .union(unknown_ids.selectExpr(*described, "'invalid_link'"))
+        )
+
     def outcomes(self) -> DataFrame:
         """The answer that each request gets: event_id, outcome and, after a switch, previous_product."""
-        without_effect = self.requests.where(f"NOT ({ABOUT_ADDRESS} OR {ABOUT_ID})").selectExpr(
-            "event_id",
-            """CASE kind WHEN 'submit' THEN 'rejected' WHEN 'confirm' THEN 'invalid_link'
-                         WHEN 'unsubscribe' THEN 'missing_address' ELSE 'ignored' END AS outcome""",
-        )
-        comings_and_goings = self._by_address.where(f"{_CREATES_ROW} OR kind = 'unsubscribe'").selectExpr(
-            "position.event_id",
-            f"if(kind = 'submit', 'created', if({_ADDRESS_HAS_ROW}, 'deleted', 'not_found')) AS outcome",
-        )
+        refused = self.requests.where("reject_reason IS NOT NULL OR kind NOT IN ('submit', 'confirm', 'unsubscribe')")
+        comings_and_goings = self._by_address.where(f"{_CREATES_ROW} OR (kind = 'unsubscribe' AND {_ADDRESS_HAS_ROW})")
         verifying = self.rows_ever().where("NOT was_verified AND verified_at IS NOT NULL")
         confirms = (
-            self._by_id.where("kind = 'confirm'")
-            .selectExpr("position.event_id", "id_has_row")
+            self._by_id.where("kind = 'confirm' AND id_has_row")
+            .select("position.event_id")
             .join(verifying.selectExpr("verified_at.event_id", "true AS verifies").distinct(), "event_id", "left")
-            .selectExpr(
-                "event_id", "if(verifies, 'verified', if(id_has_row, 'already_verified', 'invalid_link')) AS outcome"
-            )
+        )
+        answers = (
+            refused.selectExpr("event_id", "if(kind = 'submit', 'rejected', 'ignored') AS outcome")
+            .union(comings_and_goings.selectExpr("position.event_id", "if(kind = 'submit', 'created', 'deleted')"))
+            .union(confirms.selectExpr("event_id", "if(verifies, 'verified', 'already_verified')"))
+            .union(self.errors().select("event_id", "error"))
         )
         repeats = self.repeat_submits().selectExpr(
             "position.event_id", "if(switched, 'switched', 'reminded') AS outcome", "previous_product"
         )
-        return repeats.unionByName(without_effect.union(comings_and_goings).union(confirms), allowMissingColumns=True)
+        return repeats.unionByName(answers, allowMissingColumns=True)
 
     def confirmation_mails(self) -> DataFrame:
         """One mail for each submit that created a row, even if that row is gone again."""
@@ -203,7 +210,7 @@ class Replay:
                 f"""CASE WHEN switched AND {reset_date_on_switch} THEN helddate
                          WHEN created THEN first_helddate ELSE stored.givendate END AS givendate""",
                 "stored.lastcontacted",
-                "CASE WHEN verified_at IS NOT NULL THEN true WHEN created THEN false ELSE stored.verified END AS verified",
+                "verified_at IS NOT NULL OR if(created, false, stored.verified) AS verified",
                 "if(created, created_on, stored.signupdate) AS signupdate",
                 "if(created, false, stored.donator) AS donator",
                 "created",

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from firmbell.functions.addresses import request_key
 
+REQUEST_COLUMNS = ("request_id", "ts", "ip")
+
 
 def with_request_key(rows: DataFrame) -> DataFrame:
     """The rows that have an ip, with the ``request_key`` they are charged to."""
@@ -13,7 +15,7 @@ def with_request_key(rows: DataFrame) -> DataFrame:
 
 def distinct_requests(request_log: DataFrame) -> DataFrame:
     """Each request with an ip once, as request_id, ts and request_key. Works on a table and on a stream."""
-    return with_request_key(request_log.where("ip IS NOT NULL").select("request_id", "ts", "ip").distinct()).drop("ip")
+    return with_request_key(request_log.where("ip IS NOT NULL").select(*REQUEST_COLUMNS).distinct()).drop("ip")
 
 
 def minute_rates(request_log: DataFrame) -> DataFrame:

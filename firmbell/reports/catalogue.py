@@ -48,7 +48,7 @@ def unlisted_products(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def category_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """Count, per category that the vendor lists, its names and those stored, to notice a new category worth tracking."""
+    """Count the listed and the stored names in each of the vendor's categories, to notice one worth tracking."""
     names = _listed(spark, source).where("vendor_text IS NOT NULL").selectExpr("lower(socket) AS socket", "model")
     return (
         flag_matching(names.distinct(), read_table(spark, source, "products"), "model", "is_stored")

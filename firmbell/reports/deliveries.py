@@ -46,7 +46,11 @@ def repeated_notifications(spark: SparkSession, source: Source) -> DataFrame:
     return (
         mails.distinct()
         .groupBy(*_NOTICE)
-        .agg(F.expr("count(*) AS mails"), F.expr("min(sent_at) AS first_sent_at"), F.expr("max(sent_at) AS last_sent_at"))
+        .agg(
+            F.expr("count(*) AS mails"),
+            F.expr("min(sent_at) AS first_sent_at"),
+            F.expr("max(sent_at) AS last_sent_at"),
+        )
         .where("mails > 1")
     )
 
@@ -96,7 +100,7 @@ def failing_recipients(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def unmailed_signups(spark: SparkSession, source: Source) -> DataFrame:
-    """List the unconfirmed signups whose confirmation mails all failed, and who will expire through no fault of theirs."""
+    """List the unconfirmed signups whose confirmation mails all failed, and who will expire without a link."""
     send_log, subscribers = read_tables(spark, source, "send_log", "subscribers")
     undelivered = (
         send_log.where("mail_kind = 'confirm'")

@@ -63,13 +63,13 @@ RELEASE_HISTORY = f"""
 SELECT product_id, release_date, foundversion, seen_at AS held_from, lead(seen_at) OVER later AS held_until,
     (release_date - lag(release_date) OVER later)::INT AS gap_days,
     ({utc("seen_at")}::DATE - release_date)::INT AS lag_days
-FROM ({rules.JUDGED_SIGHTINGS}) WHERE taken WINDOW later AS (PARTITION BY product_id ORDER BY release_date)"""
+FROM ({rules.MARKED_SIGHTINGS}) WHERE taken WINDOW later AS (PARTITION BY product_id ORDER BY release_date)"""
 
 MISSED_RELEASES = f"""
 WITH followed AS (
     SELECT *, max(release_date) OVER so_far AS held_day,
         last_value(if(taken, [foundversion], NULL) IGNORE NULLS) OVER so_far AS held
-    FROM ({rules.JUDGED_SIGHTINGS}) WINDOW so_far AS (PARTITION BY product_id ORDER BY seen_at, sighting_id))
+    FROM ({rules.MARKED_SIGHTINGS}) WINDOW so_far AS (PARTITION BY product_id ORDER BY seen_at, sighting_id))
 SELECT product_id, foundversion, seen_at AS first_seen_at, release_date, count(*) OVER same AS sightings,
     held[1] AS heldversion, if(release_date = held_day, 'same_date', 'older_date') AS reason
 FROM followed WHERE foundversion <> '' WINDOW same AS (PARTITION BY product_id, foundversion)

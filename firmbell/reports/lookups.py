@@ -7,7 +7,7 @@ from firmbell.functions.text import searchable_text
 from firmbell.operators.joins import find_all, lookup
 from firmbell.operators.substrings import count_contained_terms
 from firmbell.plans.catalogue import PUBLISHABLE
-from firmbell.plans.commands import ID_OR_EMAIL, IDENTIFIERS, commands_named
+from firmbell.plans.commands import ID_OR_EMAIL, commands_named
 from firmbell.sources.scratch import checkpoint
 from firmbell.sources.tables import Source, read_tables
 
@@ -20,11 +20,11 @@ def subscribers_by_identifier(spark: SparkSession, source: Source) -> DataFrame:
         .where("argument <> ''")
         .selectExpr("command_id", "argument", f"{ID_OR_EMAIL} AS matched_by")
     )
-    by_id, by_email = (
-        find_all(requests.where(f"matched_by = '{name}'"), subscribers.selectExpr(f"{name} AS argument", "*"), "argument")
-        for name in IDENTIFIERS
+    by_id, by_email = (subscribers.selectExpr(f"{name} AS argument", "*") for name in ("id", "email"))
+    # Ids are unique, so only an email can have many rows.
+    return lookup(requests.where("matched_by = 'id'"), by_id, "argument").unionByName(
+        find_all(requests.where("matched_by = 'email'"), by_email, "argument")
     )
-    return by_id.unionByName(by_email)
 
 
 def product_by_name(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,8 +41,9 @@ def browse_search_counts(spark: SparkSession, source: Source) -> DataFrame:
         request_log.where("search_term IS NOT NULL")
         .groupBy("search_socket", "search_term")
         .agg(F.expr("count(DISTINCT request_id) AS searches"))
+        .withColumn("term", F.lower("search_term"))
         # A search's scope is its category, or an empty array for all categories.
-        .selectExpr("*", "lower(search_term) AS term", "if(search_socket IS NULL, array(), array(search_socket)) AS scope")
+        .withColumn("scope", F.expr("if(search_socket IS NULL, array(), array(search_socket))"))
     )
     texts = products.where(PUBLISHABLE).withColumn("text", searchable_text("model", "maker", "socket"))
     found = (

@@ -27,7 +27,9 @@ def notify_schedule(spark: SparkSession, source: Source, as_of: datetime = AS_OF
     due = assessed.where("outcome = 'due'").select("id", "mobo", "donor")
     runs_before = f"(queue_position - 1) div {cap}"
     return number_rows(due, queue_order(), "queue_position").selectExpr(
-        "*", f"{runs_before} + 1 AS run_number", f"date_add(DATE'{as_utc(as_of).date()}', int({runs_before})) AS mail_date"
+        "*",
+        f"{runs_before} + 1 AS run_number",
+        f"date_add(DATE'{as_utc(as_of).date()}', int({runs_before})) AS mail_date",
     )
 
 

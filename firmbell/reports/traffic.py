@@ -57,7 +57,7 @@ def approx_daily_clients(spark: SparkSession, source: Source) -> DataFrame:
     The log is read once and only one sketch per task and day is shuffled; a week is the union of its days' sketches.
     """
     requests = with_request_key(read_table(spark, source, "request_log")).withColumn("day", utc_day("ts"))
-    days = requests.groupBy("day").agg(F.expr(f"hll_sketch_agg(xxhash64(request_key), {_DISTINCT_SKETCH_BITS}) AS keys"))
+    days = requests.groupBy("day").agg(F.hll_sketch_agg(F.xxhash64("request_key"), _DISTINCT_SKETCH_BITS).alias("keys"))
     return (
         days.selectExpr("*", "explode(sequence(0, 6)) AS age")
         .groupBy(F.expr("date_add(day, age) AS request_date"))
@@ -86,7 +86,7 @@ def approx_heavy_request_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_request_rate_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate per day how many requests clients make in a minute, to judge whether the limit fits."""
+    """Estimate per day how many requests clients make in a minute, to see whether the limit fits."""
     return (
         minute_rates(read_table(spark, source, "request_log"))
         .withColumn("request_date", utc_day("window_start"))

@@ -11,6 +11,7 @@ nothing is ever overwritten or deleted. Runs on one output folder must follow on
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
@@ -18,6 +19,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from firmbell.operators.joins import lookup
 from firmbell.session import side_by_side
 from firmbell.sources.files import Files
 from firmbell.sources.schemas import SCHEMAS
@@ -33,6 +35,8 @@ _DAY_COLUMNS = {"refused_requests": "request_date", "release_log": "run_date"}
 _FINISHED = "_finished"
 _SCHEMA_FILE = "_schema.json"
 
+log = logging.getLogger(__name__)
+
 
 def _run_name(folder: str) -> str:
     return folder.split("-", 2)[2]
@@ -42,6 +46,7 @@ class Warehouse:
     """The input tables under ``data_dir``, overlaid by what finished runs wrote under ``output_dir``.
 
     Without ``output_dir`` a new folder in the cluster's shared folder is used, which makes the run a trial.
+    An instance sees the runs that had finished when it was made, and its own; make a new one to see later ones.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
@@ -56,14 +61,20 @@ class Warehouse:
         return "/".join((self.output_dir, *names))
 
     def has_finished(self, run: str) -> bool:
-        """Whether a run of this name has been published."""
-        return any(_run_name(folder) == run for folder in self._finished)
+        """Whether a run of this name has been published, and so need not be done again."""
+        if finished := any(_run_name(folder) == run for folder in self._finished):
+            log.info("%s has already finished under %s", run, self.output_dir)
+        return finished
 
     def versions(self, table: str, run: str | None = None) -> list[str]:
         """The folders that finished runs, or only those named ``run``, wrote for a table, oldest first."""
         written = set(self._files.names_in(self.path(table))) if self._finished else set()
         return [folder for folder in self._finished if folder in written and run in (None, _run_name(folder))]
 
+    def size(self, table: str, versions: Sequence[str]) -> int:
+        """The bytes in the given folders of a table."""
+        return sum(self._files.size(self.path(table, folder)) for folder in versions)
+
     def read(self, table: str, run: str | None = None) -> DataFrame:
         """The table as last written, or as the run of that name left it. An input table needs no earlier run."""
         versions = self.versions(table, run)
@@ -76,6 +87,10 @@ class Warehouse:
         """A table that every run adds to, such as an outbox."""
         return self.read_versions(table, self.versions(table))
 
+    def not_yet_logged(self, table: str, rows: DataFrame, *key: str) -> DataFrame:
+        """The rows whose key is not in that log yet. Adding only these makes a repeated run harmless."""
+        return lookup(rows, self.read_log(table).select(*key), key, "left_anti") if self.versions(table) else rows
+
     def read_history(self, table: str) -> DataFrame:
         """A table that holds the rows of every run, where a rerun replaces the rows of the run it repeats."""
         newest = {_run_name(folder): folder for folder in self.versions(table)}
@@ -103,6 +118,7 @@ class Warehouse:
             raise RuntimeError(f"another run finished under {self.output_dir} meanwhile; start {run} again")
         self._files.create(self.path(_FINISHED, folder))
         self._finished.append(folder)
+        log.info("%s published %s under %s", run, ", ".join(tables), self.output_dir)
 
     def _with_published_snapshot(self, json_files: DataFrame) -> DataFrame:
         """Once a snapshot has been published here, its lines replace the catalogue files of the input."""

@@ -4,18 +4,32 @@ To count a copy once and a late row in its own period, the streams remember ever
 are known to arrive within some time, ``max_delay`` (such as '7 days') bounds that state and ignores later rows.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from firmbell.plans.deliveries import daily_usage, distinct_sends
-from firmbell.plans.traffic import minutes_over_limit
+from firmbell.plans.deliveries import SEND_COLUMNS, daily_usage, distinct_sends
+from firmbell.plans.traffic import REQUEST_COLUMNS, minutes_over_limit
 from firmbell.settings import DAILY_SEND_LIMIT, REQUEST_LIMIT
 from firmbell.sources.warehouse import Warehouse
 from firmbell.streaming.arrivals import BATCHES, read_arrivals
 from firmbell.streaming.live_table import keep_current
 
 
-def _forgetting(stream: DataFrame, instant: str, max_delay: str | None) -> DataFrame:
-    return stream.withWatermark(instant, max_delay) if max_delay else stream
+def _countable(arrivals: DataFrame, instant: str, max_delay: str | None) -> DataFrame:
+    """The stream with its watermark, and with the copies that lie close together already merged.
+
+    Unlike a table, a stream is not thinned before the shuffle that removes its copies, so a sender stuck in a
+    loop would otherwise swamp one task.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    thinned = arrivals.mapInArrow(merge_copies, arrivals.schema)
+    return thinned.withWatermark(instant, max_delay) if max_delay else thinned
 
 
 def over_limit_stream(
@@ -28,7 +42,7 @@ def over_limit_stream(
 ) -> DataFrame:
     """Watch the requests for clients that make more in a clock minute than the limit allows."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    requests = _forgetting(read_arrivals(warehouse, "request_log", batches), "ts", max_delay)
+    requests = _countable(read_arrivals(warehouse, "request_log", batches).select(*REQUEST_COLUMNS), "ts", max_delay)
     return keep_current(warehouse, "live_over_limit", minutes_over_limit(requests, limit))
 
 
@@ -42,6 +56,6 @@ def send_usage_stream(
 ) -> DataFrame:
     """Keep a running count of each day's mail against the limit as delivery results arrive."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    sends = distinct_sends(_forgetting(read_arrivals(warehouse, "send_log", batches), "sent_at", max_delay))
-    usage = daily_usage(sends).drop("last_sent_at").selectExpr("*", f"used > {limit} AS over_limit")
+    sends = _countable(read_arrivals(warehouse, "send_log", batches).select(*SEND_COLUMNS), "sent_at", max_delay)
+    usage = daily_usage(distinct_sends(sends)).drop("last_sent_at").selectExpr("*", f"used > {limit} AS over_limit")
     return keep_current(warehouse, "live_send_usage", usage)

@@ -9,8 +9,8 @@ SELECT product_id, run_date, fetch_id, status, foundversion, founddate, error_cl
 RELEASE_STREAM = f"""
 SELECT id, if(changed, foundversion, heldversion) AS heldversion, if(changed, founddate, helddate) AS helddate, changed
 FROM (
-    SELECT *, coalesce(
-        release_date IS NOT NULL AND (coalesce(helddate, '') = '' OR {day("helddate")} < release_date), false) AS changed
+    SELECT *, release_date IS NOT NULL
+        AND coalesce(coalesce(helddate, '') = '' OR {day("helddate")} < release_date, false) AS changed
     FROM products LEFT JOIN (
         SELECT DISTINCT ON (product_id) * FROM ({rules.DATED_SIGHTINGS})
         ORDER BY release_date DESC, seen_at, sighting_id) ON product_id = id)"""

@@ -1,7 +1,7 @@
 """Keyed tables that streams keep current, on plain Parquet.
 
 A micro-batch writes only the rows it changed, to ``<name>_changes``, so that it costs what it brings and not what
-the table holds. When a stream has caught up, the changes are folded into a full copy under ``<name>``.
+the table holds. Once enough changes have gathered, they are folded into a full copy under ``<name>``.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -26,6 +26,10 @@ LIVE_TABLES = {
     "live_subscribers": ["created", "row_key"],
 }
 
+# Changes are folded after this many batches, and when a stream has caught up and they reach this share of the copy.
+MAX_PENDING_BATCHES = 64
+MIN_SHARE_TO_FOLD = 0.1
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 BatchHandler = Callable[[DataFrame], Mapping[str, DataFrame]]
@@ -84,6 +88,10 @@ def read_live_table(warehouse: Warehouse, name: str) -> DataFrame:
     return changed.unionByName(warehouse.read(name).join(changes, key, "left_anti"))
 
 
+def _fold(warehouse: Warehouse, name: str) -> None:
+    warehouse.publish(f"{name}_copy", {name: read_live_table(warehouse, name)})
+
+
 def keep_current(
     warehouse: Warehouse,
     name: str,
@@ -109,14 +117,17 @@ def keep_current(
         removed = "removed" if "removed" in changed.columns else "false AS removed"
         tables[f"{name}_changes"] = changed.selectExpr(*start.columns, removed, f"{batch_id}L AS batch_id")
         warehouse.publish(f"{name}_batch_{batch_id}", tables)
+        if len(_pending_changes(warehouse, name)) >= MAX_PENDING_BATCHES:
+            _fold(warehouse, name)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(availableNow=True)
     with _stream_defaults(warehouse.spark):
         query = writer.start(checkpointLocation=warehouse.path("_streams", name))
     query.awaitTermination()
 
-    if _pending_changes(warehouse, name):
-        warehouse.publish(f"{name}_copy", {name: read_live_table(warehouse, name)})
-    elif not warehouse.versions(name):
+    last_copy, pending = warehouse.versions(name)[-1:], _pending_changes(warehouse, name)
+    if warehouse.size(f"{name}_changes", pending) > MIN_SHARE_TO_FOLD * warehouse.size(name, last_copy):
+        _fold(warehouse, name)
+    elif not last_copy:
         warehouse.publish(f"{name}_copy", {name: start})
-    return warehouse.read(name)
+    return read_live_table(warehouse, name)

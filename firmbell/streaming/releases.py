@@ -39,7 +39,9 @@ def crawl_result_stream(
     return keep_current(warehouse, "live_crawl_results", results)
 
 
-def release_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def release_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep every product's held release current from the sightings, and quarantine those with an unreadable date."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     products = read_table(spark, data_dir, "products")

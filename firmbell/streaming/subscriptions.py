@@ -8,6 +8,7 @@ addresses and ids that a batch touches. Unlike state per key, that can be split
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmbell.functions.dates import HOUR
 from firmbell.operators.joins import KeySet, sieve
 from firmbell.operators.merge import last_per_key
 from firmbell.plans.signups import match_confirmations, rejected_submits, submits_and_confirms
@@ -20,6 +21,8 @@ from firmbell.sources.warehouse import Warehouse
 from firmbell.streaming.arrivals import BATCHES, read_arrivals
 from firmbell.streaming.live_table import detach, keep_current
 
+REJECTED = "live_rejected_signups"
+
 
 def _with_earlier(warehouse: Warehouse, seen: str, batch: DataFrame) -> DataFrame:
     """The batch and all rows seen before it. After a stop, these may include the batch itself."""
@@ -37,8 +40,19 @@ def _replay_touched(subscribers: DataFrame, history: DataFrame, batch: DataFrame
     addresses = KeySet(named, "address")
     rows = checkpoint(addresses.pick(stored).union(confirmed.pick(stored.where("address IS NULL"))))
     requests = addresses.pick(by_address)
-    their_confirms = sieve(confirms, rows.select("subscriber_id").union(requests.select("subscriber_id")), "subscriber_id")
-    return Replay(rows, checkpoint(requests.union(their_confirms).distinct()), bystanders=subscribers.limit(0))
+    their_ids = rows.select("subscriber_id").union(requests.select("subscriber_id"))
+    requests = requests.union(sieve(confirms, their_ids, "subscriber_id"))
+    return Replay(rows, checkpoint(requests.distinct()), bystanders=subscribers.limit(0))
+
+
+def _history_near(history: DataFrame, batch: DataFrame, hours: int) -> DataFrame:
+    """The submits whose matches the batch can change, and their confirms. Older files are skipped unread."""
+    first, last = batch.selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))").first()
+    if first is None:
+        return batch
+    reach = f"ts BETWEEN timestamp_micros({first - hours * HOUR}L) AND timestamp_micros({last + hours * HOUR}L)"
+    near = history.where(reach).where(f"kind = 'confirm' OR unix_micros(ts) <= {last}L")
+    return sieve(near, batch, "subscriber_id").union(batch.where("subscriber_id IS NULL"))
 
 
 def subscription_state_stream(
@@ -51,21 +65,24 @@ def subscription_state_stream(
 
     def apply(batch: DataFrame) -> dict[str, DataFrame]:
         batch = detach(spark, batch)
-        rows = _replay_touched(subscribers, _with_earlier(warehouse, "seen_requests", batch), batch).final_rows(products)
+        replay = _replay_touched(subscribers, _with_earlier(warehouse, "seen_requests", batch), batch)
         return {
             # Ids drawn for requests may repeat, but an address has at most one created row at a time.
-            "live_subscribers": rows.selectExpr("*", "if(created, email, id) AS row_key"),
-            "live_rejected_signups": rejected_submits(batch),
+            "live_subscribers": replay.final_rows(products).selectExpr("*", "if(created, email, id) AS row_key"),
+            REJECTED: warehouse.not_yet_logged(REJECTED, rejected_submits(batch).distinct(), "event_id"),
             "seen_requests": batch.where(f"{ABOUT_ADDRESS} OR {ABOUT_ID}"),
         }
 
     seed = subscribers.selectExpr("*", "false AS created", "id AS row_key")
-    table = keep_current(warehouse, "live_subscribers", requests.dropDuplicates(["event_id"]), apply, seed)
-    return table.select(*subscribers.columns)
+    return keep_current(warehouse, "live_subscribers", requests, apply, seed).select(*subscribers.columns)
 
 
 def confirmation_match_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES, hours: int = CONFIRM_HOURS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    hours: int = CONFIRM_HOURS,
 ) -> DataFrame:
     """Match signups with their confirmation clicks within the announced time, whichever of them arrives first."""
     warehouse = Warehouse(spark, data_dir, output_dir)
@@ -73,8 +90,7 @@ def confirmation_match_stream(
 
     def match(batch: DataFrame) -> dict[str, DataFrame]:
         batch = detach(spark, batch)
-        touched = KeySet(batch, "subscriber_id").pick(_with_earlier(warehouse, "seen_signups", batch))
-        touched = checkpoint(touched.union(batch.where("subscriber_id IS NULL")).distinct())
+        touched = checkpoint(_history_near(_with_earlier(warehouse, "seen_signups", batch), batch, hours).distinct())
         return {"live_confirmations": match_confirmations(touched, hours), "seen_signups": batch}
 
     schema = "event_id bigint, subscriber_id string, submitted_at timestamp, confirms bigint, confirmed_at timestamp"
@@ -86,6 +102,7 @@ def subscriber_upsert_stream(
 ) -> DataFrame:
     """Apply saved subscriber rows as they arrive, never letting a late save overwrite a newer one."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    latest = last_per_key(read_arrivals(warehouse, "subscriber_saves", batches), ["id"], SAVE_ORDER)
+    saves = read_arrivals(warehouse, "subscriber_saves", batches)
+    latest = last_per_key(saves, ["id"], SAVE_ORDER).withColumnRenamed("save_id", "last_save_id")
     seed = read_table(spark, data_dir, "subscribers").withColumn("last_save_id", F.expr("bigint(NULL)"))
-    return keep_current(warehouse, "live_saved_subscribers", latest.withColumnRenamed("save_id", "last_save_id"), seed=seed)
+    return keep_current(warehouse, "live_saved_subscribers", latest, seed=seed)

@@ -20,6 +20,7 @@ VERSIONS = ["1.0", "1.10", "2.0", "2.0b", "", None]
 SOCKETS = ["AM5", "AM5", "am5", "1700", "AM4", "1851", "sTR5", "", None]
 FLAGS = [True, False, None]
 IPS = ["10.0.0.1", "10.0.0.1:80", "10.0.0.1:9x", "2001:db8::1", "2001:db8::a", "::ffff:10.0.0.2", "", None]
+TERMS = ["", "a", "WIFI", "wifi amd", "i a", "É", "%_", ".*", "😀 5", "amd am5", "  ", "wifi amd am5 x", None]
 ERRORS = [
     "Timeout 30s exceeded ERR_TOO_MANY_REDIRECTS",
     "ERR_TOO_MANY_REDIRECTS",
@@ -63,7 +64,8 @@ def tangled_tables(seed: int) -> dict[str, list[dict]]:
 
     def fetch():
         html = pick([support.release_page(pick(VERSIONS[:-1]), day() or "")] * 5 + ["<p>gone</p>", None])
-        url = f"https://{pick(['www', 'pg'])}.boards.example/mb/amd/Fresh%20{pick(['One', 'Two'])}/bios{pick(['', 1])}.html"
+        path = f"mb/amd/Fresh%20{pick(['One', 'Two'])}/bios{pick(['', 1])}.html"
+        url = f"https://{pick(['www', 'pg'])}.boards.example/{path}"
         rest = {"attempt": rng.randint(1, 6), "url": pick([url, "b1", "", None]), "fetched_at": instant(2)}
         rest["error"] = pick(ERRORS + [None] * 14)
         return support.fetch(pick(product_ids + ["gone", None]), html, TODAY - timedelta(rng.randrange(5)), **rest)
@@ -87,8 +89,7 @@ def tangled_tables(seed: int) -> dict[str, list[dict]]:
 
     def request():
         ts = ago(days=pick([0, 0, 0, 9]), seconds=pick([rng.randrange(240), 60]), microseconds=pick([0, 0, 1]))
-        term = pick(["", "a", "WIFI", "wifi amd", "i a", "É", "%_", ".*", "😀 5", "amd am5", "  ", "wifi amd am5 x", None])
-        return support.request(pick(IPS), ts, search_term=term, search_socket=pick(SOCKETS))
+        return support.request(pick(IPS), ts, search_term=pick(TERMS), search_socket=pick(SOCKETS))
 
     def command():
         names = ["find_subscriber", "delete_subscriber", "verify", "make_donor", "reset_version", "reset_date"]
@@ -96,8 +97,15 @@ def tangled_tables(seed: int) -> dict[str, list[dict]]:
             return support.command(pick(names), pick(few_ids + ["odd@id"] + EMAILS + BAD_EMAILS))
         return support.command(pick(["delete_product", "clear_version", "find_product"]), pick(product_ids + NAMES))
 
+    def published():
+        return {**product(pick(product_ids + ["old", None])), "socket": pick([1700, "AM5"])}
+
+    def importable():
+        return {**subscriber(pick(few_ids + [None])), "donator": pick([True, "true", 1]), "x": [1]}
+
     def files(kind, entry):
-        bodies = [[entry() for _ in range(6)] for _ in range(3)] + [[], [{}], entry(), [entry(), 1], '[{"id": "x"', " ", None]
+        bodies = [[entry() for _ in range(6)] for _ in range(3)]
+        bodies += [[], [{}], entry(), [entry(), 1], '[{"id": "x"', " ", None]
         return [support.json_file(kind, f"{kind}-{number}.json", body) for number, body in enumerate(bodies)]
 
     def saves(row, ids):
@@ -114,8 +122,7 @@ def tangled_tables(seed: int) -> dict[str, list[dict]]:
         "release_sightings": log("sighting_id", [sighting() for _ in range(300)]),
         "listing_pages": [support.listing(*(listed() for _ in range(size))) for size in (0, 15, 15, 15)]
         + [support.listing(html="allmodels = [['cut', 'AM5', 'AMD'], ['of")],
-        "json_files": files("catalogue", lambda: {**product(pick(product_ids + ["old", None])), "socket": pick([1700, "AM5"])})
-        + files("subscribers", lambda: {**subscriber(pick(few_ids + [None])), "donator": pick([True, "true", 1]), "x": [1]}),
+        "json_files": files("catalogue", published) + files("subscribers", importable),
         "product_saves": saves(product, product_ids + ["q1", "q2"]),
         "subscriber_saves": saves(subscriber, few_ids),
         "admin_commands": log("command_id", [command() for _ in range(140)]),

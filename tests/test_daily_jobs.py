@@ -4,8 +4,10 @@ from datetime import timedelta
 
 import pytest
 
+from firmbell.jobs.admin import patch_subscribers
 from firmbell.jobs.daily import (
     OUTBOX,
+    UNCAPPED_OUTBOX,
     daily_tasks_job,
     notification_outbox,
     notify_job,
@@ -18,6 +20,7 @@ from tests.support import (
     TODAY,
     ago,
     bag,
+    command,
     failing_write,
     fetch,
     mapping,
@@ -123,22 +126,32 @@ def test_a_second_run_serves_the_next_subscribers(spark, data, output):
     assert values(written.read_history("run_summary"), "success") == [1, 2]
 
 
+def test_an_operator_can_have_a_release_mailed_again(spark, tmp_path, output):
+    tables = {"products": [product("p1", "Alpha")], "subscribers": [subscriber("a", "Alpha"), subscriber("b", "Alpha")]}
+    data = write_tables(tmp_path, admin_commands=[command("reset_date", "a")], **tables)
+    notify_job(spark, data, output)
+    patch_subscribers(spark, data, output)
+    notify_job(spark, data, output, run_number=2)
+    assert values(Warehouse(spark, data, output).read_log(OUTBOX), "id") == ["a", "a", "b"]
+
+
 def test_daily_tasks_resume_between_their_stages(spark, data, output):
     with failing_write("subscribers"):
         daily_tasks_job(spark, data, output)
     resumed = daily_tasks_job(spark, data, output)
     assert bag(resumed) == bag(daily_tasks_job(spark, data))
     written = Warehouse(spark, data, output)
-    assert mapping(written.read_log(OUTBOX), "id", "heldversion") == dict.fromkeys("cd", "2.0") | dict.fromkeys("egz", "1.0")
+    versions = mapping(written.read_log(OUTBOX), "id", "heldversion")
+    assert versions == dict.fromkeys("cd", "2.0") | dict.fromkeys("egz", "1.0")
     assert values(written.read_history("run_summary"), "job") == ["notify", "release_update"]
 
 
 def test_the_outbox_holds_each_release_once_per_subscriber(spark, data, output):
     assert bag(notification_outbox(spark, data, output)) == bag(notification_outbox(spark, data, output))
-    assert values(Warehouse(spark, data, output).read_log(OUTBOX), "id") == list("bcegz")
+    assert values(Warehouse(spark, data, output).read_log(UNCAPPED_OUTBOX), "id") == list("bcegz")
     release_update_job(spark, data, output)
     notification_outbox(spark, data, output)
-    assert values(Warehouse(spark, data, output).read_log(OUTBOX), "id") == list("bbccdegz")
+    assert values(Warehouse(spark, data, output).read_log(UNCAPPED_OUTBOX), "id") == list("bbccdegz")
 
 
 def test_backfill_logs_each_update_once(spark, data, output):

@@ -58,7 +58,8 @@ def test_both_definitions_of_white_space_agree(spark):
 
 def test_email_form(spark):
     good = ["a@b.c", "é+x@ü.example", "a@..c", "a@b.c.", ".@b.."]
-    bad = ["a@b.c\n", "a b@c.d", "a@b\xa0.c", "a@b", "@b.c", "a@.c", "a@b.", "a@b@c.d", "", None, "a@" + "." * 10**5 + " "]
+    bad = ["a@b.c\n", "a b@c.d", "a@b\xa0.c", "a@b", "@b.c", "a@.c", "a@b.", "a@b@c.d", "", None]
+    bad.append("a@" + "." * 100_000 + " ")
     check(spark, is_email("value"), dict.fromkeys(good, True) | dict.fromkeys(bad, False))
 
 
@@ -94,6 +95,6 @@ def test_a_very_long_vendor_list_is_read_whole(spark):
 
 def test_json_must_be_one_whole_array_of_objects(spark):
     cases = {' [{"id": 1700, "other": {}},\n{}] ': [{"id": "1700"}, {"id": None}], "[]": []}
-    corrupt = ['{"id": "a"}', '[{"id": "a"}', '[{"id": "a"}] x', '[{"id": "a"}]]', '[{"id": "a"},]', "[{},null]", "[{},1]"]
-    corrupt += ["[[{}]]", "[{}],[{}]", "[{'id': 'a'}]", '[{"id": NaN}]', "null", " ", None]
+    corrupt = ['{"id": "a"}', '[{"id": "a"}', '[{"id": "a"}] x', '[{"id": "a"}]]', '[{"id": "a"},]']
+    corrupt += ["[{},null]", "[{},1]", "[[{}]]", "[{}],[{}]", "[{'id': 'a'}]", '[{"id": NaN}]', "null", " ", None]
     check(spark, json_objects("value", "id:string"), cases | dict.fromkeys(corrupt))

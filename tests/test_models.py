@@ -39,7 +39,8 @@ def test_spam_scores(spark, data, tmp_path, output):
 def test_release_scores(spark, data, tmp_path, output):
     scored = release_likelihood_model(spark, data, output)
     labels = f"""
-        SELECT product_id, max(release_date) FILTER (seen_at < '{FORECAST_CUTOFF}') AS latest, max(release_date) > latest
+        SELECT product_id, max(release_date) FILTER (seen_at < '{FORECAST_CUTOFF}') AS latest,
+            max(release_date) > latest
         FROM ({DATED_SIGHTINGS}) WHERE seen_at < '2025-10-01 00:00:00+00' GROUP BY 1 HAVING latest IS NOT NULL"""
     assert bag(scored.drop("release_score")) == bag(run_sql(data, labels))
     quality = Warehouse(spark, data, output).read("release_model_quality").first()

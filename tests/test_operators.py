@@ -78,7 +78,8 @@ def test_components_of_long_chains_and_large_stars(splitting):
     assert sorted(groups.values()) == [["a", "b"], chain, ring, star]
 
 
-def test_nearest_names_of_short_and_long_texts(splitting):
+@pytest.mark.parametrize("max_names_per_third", [0, 2, 1000])
+def test_nearest_names_of_short_and_long_texts(splitting, max_names_per_third):
     rng = random.Random(2)
 
     def edited(text, edits):
@@ -98,6 +99,7 @@ def test_nearest_names_of_short_and_long_texts(splitting):
     found = nearest_names(
         splitting.createDataFrame([(text,) for text in texts], "text string"),
         splitting.createDataFrame([(name, name) for name in names], "name string, spelling string"),
+        max_names_per_third,
     )
     assert bag(found) == bag(expected) and len(texts) / 2 < len(expected) < len(texts)
 
@@ -115,17 +117,23 @@ def test_contained_terms(splitting):
     assert bag(found) == bag((term, 1, len(ids), ids[0]) for term, ids in holders.items() if ids)
 
 
-@pytest.mark.parametrize("limit, seconds, windows_per_block", [(3, 10, 4), (0, 7, 8), (5, 10, 64)])
-def test_rate_windows_of_clients_that_never_pause(splitting, limit, seconds, windows_per_block):
+@pytest.mark.parametrize("limit, seconds, max_hops", [(3, 10, 30), (0, 7, 200), (5, 10, 10_000)])
+def test_rate_windows_of_clients_that_never_pause(splitting, limit, seconds, max_hops):
     rng = random.Random(4)
+    gaps = {
+        "steady": [0, 1, 2, 3.5],
+        "on the edge": [0, 5, 10, 10],
+        "fitful": [0, 0.5, 1, 1, 14, 25],
+        "flood": [0.000001, 0.0113, 0.07, 0.31],
+    }
     log = []
-    for client, gaps in {"steady": [0, 1, 2, 3.5], "on the edge": [0, 5, 10, 10], "fitful": [0, 0.5, 1, 1, 14, 25]}.items():
+    for client in gaps:
         instant = NOW
         for _ in range(1500):
-            instant += timedelta(seconds=rng.choice(gaps))
+            instant += timedelta(seconds=rng.choice(gaps[client]))
             log.append(request(client, instant))
     rows = [(row["ip"], row["ts"], row["request_id"]) for row in log + rng.sample(log, 200)]
     frame = splitting.createDataFrame(rows, "request_key string, ts timestamp, request_id bigint")
     expected = refused_windows({"request_log": log}, limit, seconds)
-    assert bag(crowded_windows(frame, limit, seconds * SECOND, windows_per_block)) == bag(expected)
+    assert bag(crowded_windows(frame, limit, seconds * SECOND, max_hops)) == bag(expected)
     assert len(expected) > 100

@@ -32,7 +32,8 @@ DECOY = f"<table>{HEAD}<tr><td>no</td><td>no</td></tr></table>"
         f"<table><tr><td>layout</td><td>{TABLE}</td></tr></table>",
         f"<table>{HEAD}<tr><td>1</td><td>2</td><td>{DECOY}</td></tr></table>",
         f"<table>{HEAD}<tr><td><table><tr><td>1</td></tr></table></td><td>2</td></tr></table>",
-        f'<table>{HEAD}<tr></tr><tr><td x="a>b"><a title=">">&#49;</a><!-- no --></td><td>\n&nbsp;2</th></td></tr></table>',
+        f'<table>{HEAD}<tr></tr><tr><td x="a>b"><a title=">">&#49;</a><!-- no --></td><td>2</td></tr></table>',
+        f"<table>{HEAD}<tr><td>\n&nbsp;1</td><td></th>2</td></tr></table>",
         f"<table><tr><td>no</td><td>no</td></tr>{TABLE}",
     ],
 )

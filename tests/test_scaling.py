@@ -38,14 +38,16 @@ def plan(large, data_root):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_when_joined_to_an_aggregate(large, how):
-    rows = large.range(60_000, numPartitions=12).selectExpr("md5(string(id)) AS payload", "if(id % 3 = 0, 0, id) AS key")
+    rows = large.range(60_000, numPartitions=12).selectExpr("md5(string(id)) AS text", "if(id % 3 = 0, 0, id) AS key")
     totals = large.range(1000).groupBy(F.expr("id % 500 AS key")).count()
     joined = lookup(rows, totals, "key", how).groupBy("key").agg(F.expr("max(struct(*))"))
     joined.collect()
     assert "skew=true" in plan_of(joined)
 
 
-@pytest.mark.parametrize("name", ["extract_release", "resolve_attempts", "page_has_table", "crawl_health", "dead_pages"])
+@pytest.mark.parametrize(
+    "name", ["extract_release", "resolve_attempts", "page_has_table", "crawl_health", "dead_pages"]
+)
 def test_pages_are_parsed_once(plan, name):
     assert plan(name).count("ArrowEvalPython") == 1
 

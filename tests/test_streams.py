@@ -2,6 +2,7 @@
 
 import pytest
 
+from firmbell.plans.duckdb_sql import DATED_SIGHTINGS, SUBMITS
 from firmbell.session import side_by_side
 from firmbell.sources.warehouse import Warehouse
 from firmbell.streaming import duckdb_sql
@@ -89,19 +90,20 @@ def test_a_resumed_stream_neither_loses_nor_repeats_a_row(interrupted, stream):
 
 def test_rows_set_aside_are_written_once(interrupted):
     written = interrupted[release_stream][1]
-    dated = f"SELECT sighting_id FROM ({duckdb_sql.rules.DATED_SIGHTINGS})"
+    dated = f"SELECT sighting_id FROM ({DATED_SIGHTINGS})"
     undated = run_sql(written.data_dir, f"SELECT sighting_id FROM release_sightings EXCEPT {dated}")
     assert bag(written.read_history("undated_sightings").select("sighting_id")) == bag(undated)
 
     written = interrupted[subscription_state_stream][1]
-    rejected = f"SELECT event_id, reject_reason FROM ({duckdb_sql.rules.SUBMITS}) WHERE reject_reason IS NOT NULL"
-    signups = written.read_history("live_rejected_signups").select("event_id", "reject_reason")
+    rejected = f"SELECT event_id, reject_reason FROM ({SUBMITS}) WHERE reject_reason IS NOT NULL"
+    signups = written.read_log("live_rejected_signups").select("event_id", "reject_reason")
     assert bag(signups) == bag(run_sql(written.data_dir, rejected))
 
 
 def test_the_table_is_current_before_its_changes_are_folded(spark, tmp_path, output):
     products = [product("p1", "Alpha"), product("p2", "Beta")]
-    data = write_tables(tmp_path, products=products, release_sightings=[sighting("p1", ago(days=1), "2.0", "2025/10/1")])
+    first = sighting("p1", ago(days=1), "2.0", "2025/10/1")
+    data = write_tables(tmp_path, products=products, release_sightings=[first])
     release_stream(spark, data, output)
     add_file(data, "release_sightings", [sighting("p1", ago(days=2), "2.0 beta", "2025/10/01")])
     with failing_write("live_products"):
@@ -120,14 +122,27 @@ def test_seeing_a_release_again_alerts_nobody_again(spark, tmp_path, output):
 
 
 def test_late_requests_take_effect_at_their_own_time(spark, tmp_path, output):
-    arrived_first = [event("submit", ago(hours=3), "a@mail.example", "again", "Beta"), event("confirm", ago(hours=2), None, "again")]
-    data = write_tables(tmp_path, subscribers=[subscriber("a", "Alpha", verified=False)], subscription_events=arrived_first)
+    submit = event("submit", ago(hours=3), "a@mail.example", "again", "Beta")
+    confirm = event("confirm", ago(hours=2), subscriber_id="again")
+    stored = subscriber("a", "Alpha", verified=False)
+    data = write_tables(tmp_path, subscribers=[stored], subscription_events=[submit, confirm])
     assert bag(subscription_state_stream(spark, data, output).select("id", "mobo")) == bag([("a", "Alpha")])
     add_file(data, "subscription_events", [event("unsubscribe", ago(hours=4), "a@mail.example")])
     table = subscription_state_stream(spark, data, output)
     assert bag(table.select("id", "mobo", "verified")) == bag([("again", "Beta", True)])
 
 
+def test_a_batch_leaves_matches_outside_its_reach_alone(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr("firmbell.streaming.live_table.MAX_PENDING_BATCHES", 1)
+    submits = [event("submit", ago(days=days), "a@mail.example", "same", "Alpha") for days in (11, 10, 7)]
+    confirms = [event("confirm", ago(days=days), subscriber_id="same") for days in (11, 5)]
+    data = write_tables(tmp_path, subscription_events=submits + confirms)
+    confirmation_match_stream(spark, data, output)
+    add_file(data, "subscription_events", [event("confirm", ago(days=8), subscriber_id="same")])
+    assert values(confirmation_match_stream(spark, data, output), "confirms") == [1, 1, 1]
+    assert Warehouse(spark, data, output).read("live_confirmations_changes").count() == 1
+
+
 def test_a_maximum_delay_closes_old_days(spark, tmp_path, output):
     today = send("a", ago(hours=1))
     data = write_tables(tmp_path, send_log=[today])

@@ -35,6 +35,8 @@ from tests.support import (
     write_tables,
 )
 
+FOLLOWED = {"dummy": "dummy", "a": "Alpha", "b": "Beta"}
+
 
 @pytest.fixture
 def data(tmp_path):
@@ -63,7 +65,7 @@ def data(tmp_path):
             event("confirm", ago(hours=4), subscriber_id="nobody"),
             event("unsubscribe", ago(hours=3), ""),
         ],
-        request_log=[request("10.0.0.1", ago(days=days)) for days in (0, 0, 1, 1, 2)] + [request(None, ago(days=1))] * 2,
+        request_log=[request("10.0.0.1", ago(days=days)) for days in (0, 0, 1, 1, 2)] + [request(None, ago())] * 2,
     )
 
 
@@ -71,8 +73,8 @@ def data(tmp_path):
     "job, table, column, expected, errors",
     [
         (upsert_products, "products", "heldversion", {"p1": None, "p2": "1.0"}, None),
-        (upsert_subscribers, "subscribers", "mobo", {"dummy": "dummy", "a": "Alpha", "b": "Beta", "c": "Beta"}, None),
-        (import_subscribers_job, "subscribers", "mobo", {"dummy": "dummy", "a": "Alpha", "b": "Beta", "n": "Beta"}, None),
+        (upsert_subscribers, "subscribers", "mobo", FOLLOWED | {"c": "Beta"}, None),
+        (import_subscribers_job, "subscribers", "mobo", FOLLOWED | {"n": "Beta"}, None),
         (delete_subscribers, "subscribers", "mobo", {"dummy": "dummy", "b": "Beta"}, ["dummy", None]),
         (patch_subscribers, "subscribers", "donator", {"dummy": None, "a": None, "b": True}, ["a@mail.example"]),
         (delete_products, "products", "model", {"p1": "Alpha"}, ["p7"]),
@@ -113,9 +115,11 @@ def test_ingestion_fails_on_a_missing_column(spark, tmp_path):
 def test_no_request_is_applied_twice(spark, data, output):
     with failing_write(OUTBOX):
         subscription_state_job(spark, data, output)
-    assert mapping(subscription_state_job(spark, data, output), "id", "verified") == {"dummy": True, "a": True, "b2": False}
+    table = subscription_state_job(spark, data, output)
+    assert mapping(table, "id", "verified") == {"dummy": True, "a": True, "b2": False}
     add_file(data, "subscription_events", [event("confirm", ago(hours=1), subscriber_id="b2")])
-    assert mapping(subscription_state_job(spark, data, output), "id", "verified") == {"dummy": True, "a": True, "b2": True}
+    table = subscription_state_job(spark, data, output)
+    assert mapping(table, "id", "verified") == {"dummy": True, "a": True, "b2": True}
 
     written = Warehouse(spark, data, output)
     assert values(written.read_log(OUTBOX), "confirm_link") == ["https://alerts.example/confirm/b2"]
@@ -125,7 +129,8 @@ def test_no_request_is_applied_twice(spark, data, output):
 
 def test_subscription_options(spark, data):
     table = subscription_state_job(spark, data, check_address=False, reset_date_on_switch=True)
-    assert mapping(table, "id", "givendate") == {"dummy": "2025/1/1", "a": "2025/2/30", "b2": "2025/9/1", "y": "2025/9/1"}
+    dates = mapping(table, "id", "givendate")
+    assert dates == {"dummy": "2025/1/1", "a": "2025/2/30", "b2": "2025/9/1", "y": "2025/9/1"}
 
 
 def test_a_confirmation_mail_is_queued_once(spark, data, output):

@@ -12,8 +12,9 @@ def reopen(spark, tmp_path, output):
 
 def test_a_failed_write_publishes_none_of_the_tables(spark, reopen):
     products = reopen().read("products")
+    broken = products.selectExpr("string(raise_error('broken'))")
     with pytest.raises(Exception, match="broken"):
-        reopen().publish("run", {"products": products.limit(0), "log": products.selectExpr("string(raise_error('broken'))")})
+        reopen().publish("run", {"products": products.limit(0), "log": broken})
     assert values(reopen().read("products"), "id") == ["p1"]
     assert not reopen().has_finished("run")
     with pytest.raises(FileNotFoundError):
