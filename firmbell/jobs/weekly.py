@@ -2,9 +2,11 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmbell.functions.dates import day_literal
 from firmbell.jobs.catalogue import CORRUPT_SNAPSHOT_FILES
 from firmbell.operators.joins import flag_matching
 from firmbell.plans.catalogue import corrupt_files, file_entries, merge_by_name, unpack_snapshot
@@ -19,6 +21,7 @@ from firmbell.plans.discovery import (
 )
 from firmbell.plans.run_reports import discovery_report
 from firmbell.plans.statistics import bar_chart, pie_chart, product_figures, recent_updates, repeated_names
+from firmbell.session import side_by_side
 from firmbell.settings import RUN_DATE
 from firmbell.sources.schemas import PRODUCT_COLUMNS
 from firmbell.sources.scratch import checkpoint
@@ -60,9 +63,9 @@ def _compute_statistics(warehouse: Warehouse, snapshot_date: date) -> DataFrame:
     # Published first, so that the explanation for inflated counts is there even if counting fails.
     warehouse.publish(f"name_check_{snapshot_date}", {"repeated_product_names": repeated_names(products, subscribers)})
     figures = checkpoint(product_figures(subscribers, products, snapshot_date))
-    views = {"weekly_updates": recent_updates, "product_distribution": bar_chart, "category_distribution": pie_chart}
-    dated = f"DATE'{snapshot_date}' AS snapshot_date"
-    tables = {name: view(figures).selectExpr("*", dated) for name, view in views.items()}
+    bars, slices = side_by_side(warehouse.spark, [partial(bar_chart, figures), partial(pie_chart, figures)])
+    views = {"weekly_updates": recent_updates(figures), "product_distribution": bars, "category_distribution": slices}
+    tables = {name: view.withColumn("snapshot_date", day_literal(snapshot_date)) for name, view in views.items()}
     warehouse.publish(f"weekly_stats_{snapshot_date}", {"product_stats": figures, **tables})
     return figures
 

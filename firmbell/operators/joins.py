@@ -60,23 +60,11 @@ def find_all(requests: DataFrame, table: DataFrame, key: str) -> DataFrame:
 def broadcast_if_few(narrow: DataFrame) -> DataFrame:
     """Count rows of a few bytes each, and mark them for a broadcast join if they are few and a sort-merge join if not.
 
-    For joins whose other side Spark cannot estimate, or should not start to shuffle before it knows this one's size.
+    For joins with an exploded side, which Spark takes to be as small as before and might broadcast instead.
     """
     return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow.hint("merge")
 
 
-class KeySet:
-    """The values of one column, for picking their rows out of several much larger tables."""
-
-    def __init__(self, rows: DataFrame, key: str):
-        self._hash = f"if({key} IS NULL, NULL, xxhash64({key})) AS _hash"
-        self._hashes = broadcast_if_few(checkpoint(rows.selectExpr(self._hash).distinct()))
-
-    def pick(self, rows: DataFrame) -> DataFrame:
-        """All rows of the set's keys, and very rarely all rows of another key with the same hash."""
-        return lookup(rows.selectExpr("*", self._hash), self._hashes, "_hash", "left_semi").drop("_hash")
-
-
 def flag_possible(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Flag, without shuffling them, every row whose key occurs in ``wanted``, and all rows of a few other keys.
 

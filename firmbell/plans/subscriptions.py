@@ -2,9 +2,9 @@
 
 The rules read like a state machine per address, but no state has to be carried from event to event:
 
-* Along an **address's** timeline, it has a row exactly when the entry just before is not an unsubscribe. That
-  tells which submits create a row, and the next unsubscribe tells when each row ends.
-* Along an **id's** timeline, a row becomes verified at the next confirm, if it lives that long.
+* On its own timeline, an address has a row exactly when there is an entry just before and that entry is not an
+  unsubscribe. That tells which submits create a row, and the next unsubscribe tells when each row ends.
+* On the timeline of its id, a row becomes verified at the next confirm, if it lives that long.
 
 Both are running aggregates, which ``with_running`` splits for an address or id that is used all the time. A
 position on a timeline is the struct (ts, event_id); stored rows have a null position and so come first.
@@ -78,6 +78,7 @@ class Replay:
 
     @cached_property
     def _by_address(self) -> DataFrame:
+        """Stored rows, submits and unsubscribes, each with what comes before and after it for its address."""
         events = self.requests.where(ABOUT_ADDRESS).selectExpr(POSITION, "kind", "address", "subscriber_id", "product")
         stored = _as_entries(self.subscribers.where("email IS NOT NULL"))
         entries = events.unionByName(stored, allowMissingColumns=True)
@@ -90,6 +91,7 @@ class Replay:
 
     @cached_property
     def _by_id(self) -> DataFrame:
+        """Stored and created rows with their ``verified_at``, and confirms with whether their ``id_has_row``."""
         # Of the rows that share an address, only the leading one answers to further submits.
         rows = (
             self._by_address.where(f"kind = 'stored' OR {_CREATES_ROW}")

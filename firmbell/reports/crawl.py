@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmbell.functions.dates import parse_day
 from firmbell.functions.errors import error_class
+from firmbell.operators.joins import lookup
 from firmbell.operators.merge import last_per_key
 from firmbell.operators.ordering import number_rows
 from firmbell.plans.catalogue import REAL_SUBSCRIBER, with_subscriber_count
@@ -97,6 +99,28 @@ def dead_pages(spark: SparkSession, source: Source) -> DataFrame:
     return with_subscriber_count(dead, subscribers.where(REAL_SUBSCRIBER))
 
 
+def withdrawn_releases(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the products whose page has gone back to a release older than the one on file.
+
+    The daily check ignores these, yet the vendor may have pulled a bad release. ``runs`` counts the latest
+    readings in a row that were older, which tells a withdrawal from a stale cache, and ``subscribers`` those who
+    have acknowledged the version on file.
+    """
+    pages, products, subscribers = read_tables(spark, source, "crawl_pages", "products", "subscribers")
+    readings = crawl_results(pages).where("status = 'ok'").withColumnRenamed("product_id", "id")
+    still_older = (
+        readings.join(products, "id")
+        .withColumn("older", parse_day("founddate") < parse_day("helddate"))
+        .selectExpr("*", "max(if(NOT older, run_date, NULL)) OVER (PARTITION BY id) AS last_current")
+        .where("older AND (last_current IS NULL OR run_date > last_current)")
+        .select("id", "model", "heldversion", "helddate", "foundversion", "founddate", "run_date")
+    )
+    withdrawn = last_per_key(still_older, ["id"], ["run_date"], runs=F.expr("count(*)")).drop("run_date")
+    told = subscribers.where(REAL_SUBSCRIBER).groupBy(F.expr("mobo AS model"), F.expr("givenversion AS heldversion"))
+    counted = lookup(withdrawn, told.count(), ["model", "heldversion"])
+    return counted.selectExpr(*withdrawn.columns, "coalesce(count, 0) AS subscribers")
+
+
 def crawl_plan(spark: SparkSession, source: Source) -> DataFrame:
     """Order the release pages for the next crawl: each page once, those with the most subscribers first.
 

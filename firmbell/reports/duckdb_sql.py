@@ -40,6 +40,18 @@ FROM products p JOIN results r ON r.product_id = p.id
 WHERE NOT EXISTS (FROM results good WHERE good.product_id = p.id AND good.status = 'ok' AND good.run_date >= r.run_date)
 GROUP BY id, model, biospage"""
 
+WITHDRAWN_RELEASES = f"""
+WITH readings AS (
+    SELECT *, {day("founddate")} < {day("helddate")} AS older
+    FROM ({rules.CRAWL_RESULTS}) JOIN products ON id = product_id)
+SELECT id, model, heldversion, helddate, max_by(foundversion, run_date) AS foundversion,
+    max_by(founddate, run_date) AS founddate, count(*) AS runs,
+    (SELECT count(*) FROM subscribers s WHERE s.id <> 'dummy' AND mobo = model AND givenversion = heldversion)
+        AS subscribers
+FROM readings r
+WHERE older AND NOT EXISTS (FROM readings later WHERE later.id = r.id AND later.run_date > r.run_date AND NOT older)
+GROUP BY id, model, heldversion, helddate"""
+
 CRAWL_PLAN = """
 SELECT *, row_number() OVER (ORDER BY subscribers DESC, url) AS crawl_position
 FROM (SELECT biospage AS url, count(DISTINCT p.id) AS products, count(DISTINCT s.id) AS subscribers
@@ -213,6 +225,10 @@ PRODUCT_BY_NAME = """
 SELECT DISTINCT command_id, argument, p.* FROM admin_commands LEFT JOIN products p ON model = argument
 WHERE command = 'find_product' AND argument <> ''"""
 
+BROWSE_SEARCH = """
+SELECT * FROM products
+WHERE link <> '' AND biospage <> '' AND socket = 'AM5' AND concat(model, ' ', maker, ' ', socket) ILIKE '%wifi amd%'"""
+
 BROWSE_SEARCH_COUNTS = """
 SELECT search_socket, search_term, searches, count(id) AS matches, min(id) AS first_id
 FROM (SELECT search_socket, search_term, count(DISTINCT request_id) AS searches

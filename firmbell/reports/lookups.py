@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from firmbell.functions.text import searchable_text
 from firmbell.operators.joins import find_all, lookup
 from firmbell.operators.substrings import count_contained_terms
-from firmbell.plans.catalogue import PUBLISHABLE
+from firmbell.plans.catalogue import PUBLISHABLE, matches_search
 from firmbell.plans.commands import ID_OR_EMAIL, commands_named
 from firmbell.sources.scratch import checkpoint
-from firmbell.sources.tables import Source, read_tables
+from firmbell.sources.tables import Source, read_table, read_tables
 
 
 def subscribers_by_identifier(spark: SparkSession, source: Source) -> DataFrame:
@@ -34,6 +34,14 @@ def product_by_name(spark: SparkSession, source: Source) -> DataFrame:
     return find_all(requests, products.selectExpr("model AS argument", "*"), "argument")
 
 
+def browse_search(
+    spark: SparkSession, source: Source, category: str | None = "AM5", term: str | None = "WiFi amd"
+) -> DataFrame:
+    """Answer one catalogue search from the product table, to check what visitors will find once it is published."""
+    products = read_table(spark, source, "products").where(PUBLISHABLE)
+    return products.where(matches_search(category, term))
+
+
 def browse_search_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Answer all logged catalogue searches, to see how many products each finds and which find none."""
     request_log, products = read_tables(spark, source, "request_log", "products")

@@ -22,9 +22,9 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
-    def size(self, folder: str) -> int:
-        """The bytes in all files under a folder."""
-        return self._system.getContentSummary(self._path(folder)).getLength()
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
 
     def create(self, path: str, text: str = "") -> None:
         """Write a small new file. Fails if the path is taken."""

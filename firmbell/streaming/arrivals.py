@@ -13,15 +13,19 @@ BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
 
 
-def _cut_into_files(warehouse: Warehouse, log: str, batches: int) -> str:
-    """A file stream advances by whole files, so a log kept as one file is copied, once, to consecutive pieces."""
+def _cut_into_files(warehouse: Warehouse, log: str, path: str, batches: int) -> str:
+    """Copy a log that is kept as one file to consecutive pieces, since a file stream advances by whole files.
+
+    If the file has grown it is copied again, and its old rows arrive as copies. Returns the table of the pieces.
+    """
     pieces = f"{log}_arrivals"
-    if not warehouse.versions(pieces):
-        rows = warehouse.spark.read.schema(SCHEMAS[log]).parquet(table_path(warehouse.data_dir, log))
+    run = f"{pieces}_{Files(warehouse.spark, path).size(path)}_bytes"
+    if not warehouse.has_finished(run):
+        rows = warehouse.spark.read.schema(SCHEMAS[log]).parquet(path)
         files = batches * max(1, rows.rdd.getNumPartitions())
         ranged = rows.selectExpr("*", "_metadata.row_index AS arrival").repartitionByRange(files, "arrival")
-        warehouse.publish(pieces, {pieces: ranged.drop("arrival")})
-    return warehouse.path(pieces, warehouse.versions(pieces)[-1])
+        warehouse.publish(run, {pieces: ranged.drop("arrival")})
+    return pieces
 
 
 def read_arrivals(warehouse: Warehouse, log: str, batches: int = BATCHES) -> DataFrame:
@@ -29,9 +33,10 @@ def read_arrivals(warehouse: Warehouse, log: str, batches: int = BATCHES) -> Dat
 
     A log that is a folder is read in place, and files added to it later are picked up by the next run.
     """
-    folder = table_path(warehouse.data_dir, log)
+    folder = watched = table_path(warehouse.data_dir, log)
     if not Files(warehouse.spark, folder).is_folder(folder):
-        folder = _cut_into_files(warehouse, log, batches)
-    files = sum(not name.startswith(("_", ".")) for name in Files(warehouse.spark, folder).names_in(folder))
+        pieces = _cut_into_files(warehouse, log, folder, batches)
+        folder, watched = warehouse.path(pieces, warehouse.versions(pieces)[-1]), warehouse.path(pieces, "*")
+    files = len(warehouse.spark.read.schema(SCHEMAS[log]).parquet(folder).inputFiles())
     per_batch = min(max(1, math.ceil(files / batches)), MAX_FILES_PER_BATCH)
-    return warehouse.spark.readStream.schema(SCHEMAS[log]).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    return warehouse.spark.readStream.schema(SCHEMAS[log]).option("maxFilesPerTrigger", per_batch).parquet(watched)

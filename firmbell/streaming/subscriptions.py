@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmbell.functions.dates import HOUR
-from firmbell.operators.joins import KeySet, sieve
+from firmbell.operators.joins import sieve
 from firmbell.operators.merge import last_per_key
 from firmbell.plans.signups import match_confirmations, rejected_submits, submits_and_confirms
 from firmbell.plans.subscriptions import ABOUT_ADDRESS, ABOUT_ID, Replay, subscription_requests
@@ -30,19 +30,22 @@ def _with_earlier(warehouse: Warehouse, seen: str, batch: DataFrame) -> DataFram
 
 
 def _replay_touched(subscribers: DataFrame, history: DataFrame, batch: DataFrame) -> Replay:
-    """The replay of every address that the batch names, directly or through a confirmed id."""
-    by_address, confirms = history.where(ABOUT_ADDRESS), history.where(ABOUT_ID)
+    """The replay of every address that the batch names, directly or through a confirmed id.
+
+    The sieves let some further addresses through, but each with its whole history, so those come out as they were.
+    """
     stored = subscribers.selectExpr("*", "id AS subscriber_id", "email AS address")
+    by_address, confirmed = history.where(ABOUT_ADDRESS), batch.where(ABOUT_ID)
     holders = stored.select("subscriber_id", "address").union(by_address.select("subscriber_id", "address"))
+    through_ids = sieve(holders, confirmed, "subscriber_id").select("address")
+    touched = checkpoint(batch.where(ABOUT_ADDRESS).select("address").union(through_ids))
 
-    confirmed = KeySet(batch.where(ABOUT_ID), "subscriber_id")
-    named = batch.where(ABOUT_ADDRESS).select("address").union(confirmed.pick(holders).select("address"))
-    addresses = KeySet(named, "address")
-    rows = checkpoint(addresses.pick(stored).union(confirmed.pick(stored.where("address IS NULL"))))
-    requests = addresses.pick(by_address)
+    without_address = sieve(stored.where("address IS NULL"), confirmed, "subscriber_id")
+    rows = checkpoint(sieve(stored, touched, "address").union(without_address))
+    requests = sieve(by_address, touched, "address")
     their_ids = rows.select("subscriber_id").union(requests.select("subscriber_id"))
-    requests = requests.union(sieve(confirms, their_ids, "subscriber_id"))
-    return Replay(rows, checkpoint(requests.distinct()), bystanders=subscribers.limit(0))
+    their_confirms = sieve(history.where(ABOUT_ID), their_ids, "subscriber_id")
+    return Replay(rows, checkpoint(requests.union(their_confirms).distinct()), bystanders=subscribers.limit(0))
 
 
 def _history_near(history: DataFrame, batch: DataFrame, hours: int) -> DataFrame:

@@ -29,7 +29,7 @@ _TYPES = {
 _serial = count(1)
 
 
-def _as_table(name, rows):
+def as_table(name, rows):
     fields = (field.split() for field in SCHEMAS[name].split(", "))
     return pa.Table.from_pylist(list(rows), pa.schema([(column, _TYPES[of]) for column, of in fields]))
 
@@ -45,7 +45,7 @@ def add_file(folder: Path | str, name: str, rows) -> None:
     """Let one more file of a table arrive."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_as_table(name, rows), table / f"part-{next(_serial):06d}.parquet")
+    pq.write_table(as_table(name, rows), table / f"part-{next(_serial):06d}.parquet")
 
 
 def load_tables(folder) -> dict[str, list[dict]]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firmbell.functions.dates import SECOND
 from firmbell.operators import joins
 from firmbell.operators.components import connected_components
-from firmbell.operators.joins import KeySet, find_all, lookup, sieve
+from firmbell.operators.joins import broadcast_if_few, find_all, lookup, sieve
 from firmbell.operators.ordering import Running, hot_keys, number_rows, with_running
 from firmbell.operators.rate_windows import crowded_windows
 from firmbell.operators.spelling import nearest_names
@@ -39,7 +39,7 @@ def test_wanted_rows_survive_any_broadcast_limit(spark, monkeypatch, most_rows):
     passed = values(sieve(rows, wanted, "id"), "id")
     assert set(passed) >= set(range(0, 5000, 50)) and len(passed) < 500
 
-    picked = KeySet(wanted, "id").pick(rows)
+    picked = lookup(rows, broadcast_if_few(wanted), "id", "inner")
     assert values(picked, "id") == list(range(0, 5000, 50))
     assert ("Broadcast" in picked._jdf.queryExecution().executedPlan().toString()) == (most_rows > 100)
 

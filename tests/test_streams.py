@@ -1,5 +1,6 @@
 """Streams that are stopped, resumed, and fed late and repeated rows."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from firmbell.plans.duckdb_sql import DATED_SIGHTINGS, SUBMITS
@@ -19,6 +20,7 @@ from tests.support import (
     TODAY,
     add_file,
     ago,
+    as_table,
     bag,
     event,
     failing_write,
@@ -143,6 +145,14 @@ def test_a_batch_leaves_matches_outside_its_reach_alone(spark, tmp_path, output,
     assert Warehouse(spark, data, output).read("live_confirmations_changes").count() == 1
 
 
+def test_a_log_kept_as_one_file_is_streamed_in_batches_and_may_grow(spark, tmp_path, output):
+    sends = [send("a", ago(minutes=minutes)) for minutes in range(12)]
+    for length in (9, 9, 12):
+        pq.write_table(as_table("send_log", sends[:length]), tmp_path / "send_log.parquet")
+        assert mapping(send_usage_stream(spark, str(tmp_path), output), "send_date", "used") == {TODAY: length}
+    assert len(Warehouse(spark, str(tmp_path), output).versions("live_send_usage_changes")) == 6
+
+
 def test_a_maximum_delay_closes_old_days(spark, tmp_path, output):
     today = send("a", ago(hours=1))
     data = write_tables(tmp_path, send_log=[today])
