@@ -50,9 +50,9 @@ def delete_products(spark: SparkSession, data_dir: str, output_dir: str | None =
     flagged, errors = _named_products(warehouse, "delete_product")
     remaining = flagged.where("NOT named").drop("named")
     warehouse.publish("delete_products", {"products": remaining, "command_errors": errors})
-    abandoned = drop_matching(warehouse.read("subscribers"), remaining.selectExpr("model AS mobo"), "mobo")
-    deleted = with_subscriber_count(flagged.where("named"), abandoned)
-    return deleted.selectExpr(*PRODUCT_COLUMNS, "subscribers AS orphaned")
+    deleted = flag_matching(flagged.where("named"), remaining, "model", "name_remains")
+    counted = with_subscriber_count(deleted, warehouse.read("subscribers"))
+    return counted.selectExpr(*PRODUCT_COLUMNS, "if(name_remains, 0, subscribers) AS orphaned")
 
 
 def clear_held_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

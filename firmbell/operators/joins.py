@@ -21,6 +21,7 @@ def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str
     Adaptive execution then splits oversized partitions, but only if both sides come straight from a shuffle, and
     a side that was just aggregated or joined by the key does not. The join therefore has one more key, a hash of
     the others with a seed of its own: it changes no match, but no existing partitioning fits it.
+    Spark measures skew in compressed bytes, so rows that are all alike should be counted first instead.
     """
     keys = [on] if isinstance(on, str) else list(on)
     twins = [f"_other_{key}" for key in keys]

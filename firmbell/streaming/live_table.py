@@ -123,7 +123,10 @@ def keep_current(
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(availableNow=True)
     with _stream_defaults(warehouse.spark):
         query = writer.start(checkpointLocation=warehouse.path("_streams", name))
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
     last_copy, pending = warehouse.versions(name)[-1:], _pending_changes(warehouse, name)
     if warehouse.size(f"{name}_changes", pending) > MIN_SHARE_TO_FOLD * warehouse.size(name, last_copy):

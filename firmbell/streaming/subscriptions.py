@@ -50,11 +50,12 @@ def _replay_touched(subscribers: DataFrame, history: DataFrame, batch: DataFrame
 
 def _history_near(history: DataFrame, batch: DataFrame, hours: int) -> DataFrame:
     """The submits whose matches the batch can change, and their confirms. Older files are skipped unread."""
-    first, last = batch.selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))").first()
+    first, last = batch.selectExpr("min(micros)", "max(micros)").first()
     if first is None:
         return batch
-    reach = f"ts BETWEEN timestamp_micros({first - hours * HOUR}L) AND timestamp_micros({last + hours * HOUR}L)"
-    near = history.where(reach).where(f"kind = 'confirm' OR unix_micros(ts) <= {last}L")
+    reach = hours * HOUR
+    near = history.where(f"micros BETWEEN {first - reach} AND {last + reach}")
+    near = near.where(f"kind = 'confirm' OR micros <= {last}")
     return sieve(near, batch, "subscriber_id").union(batch.where("subscriber_id IS NULL"))
 
 
@@ -90,6 +91,8 @@ def confirmation_match_stream(
     """Match signups with their confirmation clicks within the announced time, whichever of them arrives first."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     events = submits_and_confirms(read_arrivals(warehouse, "subscription_events", batches))
+    # As a number, the time has Parquet statistics whichever timestamp type the session writes.
+    events = events.withColumn("micros", F.unix_micros("ts"))
 
     def match(batch: DataFrame) -> dict[str, DataFrame]:
         batch = detach(spark, batch)

@@ -15,7 +15,7 @@ MISSPELT = ["Alpha Wif", "lpha WiFii", "Beta/2", "GAM MA", "😀 5", "x", " ", "
 EMAILS = ["a@x.example", "A@x.example", " a@x.example", "b+c~!*'()@x.example", "é@x.example", "f@x.example"]
 BAD_EMAILS = ["a@x.example\n", "no-at", "a@b", "a@@b.c", "@b.c", "a@.c", "a@b.", "", None]
 DATES = ["2025/9/28", "2025/9/29", "2025/09/29", " 2025/10/4\n", "2025/10/5", "2025/10/10", "2024/2/29", "2025/2/3"]
-BAD_DATES = ["2025/2/30", "2025/13/1", "2025/0/0", "2025-09-03", "TBA", " ", "", None]
+BAD_DATES = ["0987/1/2", "9999/1/1", "2025/2/30", "2025/13/1", "2025/0/0", "2025-09-03", "TBA", " ", "", None]
 VERSIONS = ["1.0", "1.10", "2.0", "2.0b", "", None]
 SOCKETS = ["AM5", "AM5", "am5", "1700", "AM4", "1851", "sTR5", "", None]
 FLAGS = [True, False, None]
