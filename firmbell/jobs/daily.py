@@ -75,7 +75,8 @@ def release_update_job(
 ) -> DataFrame:
     """Turn one run's crawled pages into updated products, a published snapshot and a run report.
 
-    Returns every product's outcome. The snapshot is published only if a product changed.
+    Returns every product's outcome. The snapshot is published only if a product changed. Pages that arrive after
+    their date's run has finished are taken in by ``release_backfill``.
     """
     return _check_releases(Warehouse(spark, data_dir, output_dir), run_date)
 

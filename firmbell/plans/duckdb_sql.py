@@ -149,15 +149,15 @@ def notified(subscribers: str = "subscribers", products: str = "products") -> st
         LEFT JOIN (SELECT DISTINCT ON (subscriber_id) * FROM send_log ORDER BY sent_at DESC, send_id DESC) last_send
             ON subscriber_id = id),
     capped AS (
-        SELECT *, if(count(*) FILTER (attempt = 'sent') OVER (
+        SELECT *, if(sum((attempt = 'sent')::INT) OVER (
             ORDER BY donor DESC, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) >= 160,
             'not_reached', attempt) AS result
         FROM tried)
     SELECT * REPLACE (result AS outcome, if(result = 'sent', heldversion, givenversion) AS givenversion,
             if(result = 'sent', helddate, givendate) AS givendate,
             if(result = 'sent', '2025/10/6', lastcontacted) AS lastcontacted),
-        result = 'expired' OR (result <> 'sent' AND EXISTS (
-            FROM capped e WHERE e.result = 'expired' AND e.email = c.email AND e.email <> '')) AS removed,
+        result = 'expired' OR (result <> 'sent' AND coalesce(email, '') IN (
+            SELECT email FROM capped WHERE result = 'expired' AND email <> '')) AS removed,
         c.outcome = 'due' AS was_due
     FROM capped c"""
 
