@@ -6,6 +6,7 @@ the table holds. Once enough changes have gathered, they are folded into a full
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,10 +31,20 @@ LIVE_TABLES = {
 MAX_PENDING_BATCHES = 64
 MIN_SHARE_TO_FOLD = 0.1
 
+STATE_PARTITIONS_SETTING = "spark.firmbell.statePartitions"
+
+# Without a watermark, state grows with the log. RocksDB keeps it on disk and uploads only what a batch changed.
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 BatchHandler = Callable[[DataFrame], Mapping[str, DataFrame]]
 
+_starting = Lock()
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame. The limit tells the optimizer that it is empty, so it costs no tasks."""
@@ -49,25 +60,30 @@ def detach(spark: SparkSession, batch: DataFrame) -> DataFrame:
     return no_rows(spark, kept.schema).union(kept)
 
 
+def _state_partitions(spark: SparkSession) -> str:
+    """One per core, since every one is committed in every batch; the session's number if the cores may change."""
+    elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+    usual = spark.conf.get("spark.sql.shuffle.partitions") if elastic else str(spark.sparkContext.defaultParallelism)
+    return spark.conf.get(STATE_PARTITIONS_SETTING, usual)
+
+
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a stream that is about to start, where the session has none of its own."""
-    defaults = {
-        # Without a watermark, state grows with the log. RocksDB keeps it on disk and uploads only what changed.
-        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-        # Every state partition is committed in every batch, and Spark never merges small ones.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    added = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings that a stream copies as it starts. The session gets its own back afterwards."""
+    settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+    settings["spark.sql.shuffle.partitions"] = _state_partitions(spark)
+    with _starting:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def _pending_changes(warehouse: Warehouse, name: str) -> list[str]:
@@ -121,7 +137,7 @@ def keep_current(
             _fold(warehouse, name)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(availableNow=True)
-    with _stream_defaults(warehouse.spark):
+    with _stream_settings(warehouse.spark):
         query = writer.start(checkpointLocation=warehouse.path("_streams", name))
     try:
         query.awaitTermination()

@@ -1,5 +1,7 @@
 """Streams that are stopped, resumed, and fed late and repeated rows."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -29,6 +31,7 @@ from tests.support import (
     product,
     run_sql,
     send,
+    session_with,
     sighting,
     subscriber,
     values,
@@ -153,6 +156,14 @@ def test_a_log_kept_as_one_file_is_streamed_in_batches_and_may_grow(spark, tmp_p
     assert len(Warehouse(spark, str(tmp_path), output).versions("live_send_usage_changes")) == 6
 
 
+def test_a_stream_sizes_its_state_and_leaves_the_session_as_it_was(spark, tmp_path, output):
+    session = session_with(spark, spark__sql__shuffle__partitions=500, spark__firmbell__statePartitions=2)
+    settings = session.conf.getAll
+    send_usage_stream(session, write_tables(tmp_path, send_log=[send("a", ago(hours=1))]), output)
+    assert len(list(Path(output).glob("_streams/*/state/0/[0-9]*"))) == 2
+    assert session.conf.getAll == settings
+
+
 def test_a_maximum_delay_closes_old_days(spark, tmp_path, output):
     today = send("a", ago(hours=1))
     data = write_tables(tmp_path, send_log=[today])
