@@ -7,6 +7,7 @@ names are, and the number of levels grows with the logarithm of its length. No t
 all neighbours of a node.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 from itertools import islice
@@ -18,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbell.operators.joins import lookup
-from firmbell.sources.scratch import checkpoint
+from firmbell.sources.scratch import checkpoint, written_copy
 
 # Sent along with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LINKS_PER_TASK = 200_000
+
 # Bounds a task's memory. Any way of splitting the links is correct; smaller shares just take more levels.
 _BATCHES_PER_MERGE = 100
 
@@ -30,8 +33,9 @@ _BATCHES_PER_MERGE = 100
 def _merge(links: np.ndarray) -> pd.DataFrame:
     """The root of each node in an array of pairs: hook every tree under its smallest neighbour until none is left."""
     codes, nodes = pd.factorize(links.ravel())
-    by_hash = np.argsort(pd.util.hash_array(nodes, categorize=False))
-    nodes, ends = nodes[by_hash], np.argsort(by_hash)[codes].reshape(-1, 2)
+    ranks = pd.util.hash_array(nodes, categorize=False).view(np.int64)
+    by_rank = np.argsort(ranks)
+    nodes, ranks, ends = nodes[by_rank], ranks[by_rank], np.argsort(by_rank)[codes].reshape(-1, 2)
     root = np.arange(len(nodes))
     while len(ends):
         np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
@@ -39,7 +43,7 @@ def _merge(links: np.ndarray) -> pd.DataFrame:
             root = root[root]
         ends = root[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
-    return pd.DataFrame({"node": nodes, "root": nodes[root]})
+    return pd.DataFrame({"node": nodes, "root": nodes[root], "rank": ranks[root]})
 
 
 def _merge_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -47,13 +51,24 @@ def _merge_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _merge(pd.concat(share).to_numpy())
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """From string columns (one, other) to (node, root), where nodes share a root if a chain of links joins them."""
-    roots = checkpoint(links.distinct().mapInPandas(_merge_partition, "node string, root string"))
-    chosen = checkpoint(roots.groupBy("node").agg(F.expr("min(root) AS root"), F.expr("max(root) AS other_root")))
-    disputed = chosen.where("root <> other_root").selectExpr("node", "root AS other")
-    if disputed.isEmpty():
+def _components(links: DataFrame, links_per_task: int) -> DataFrame:
+    roots = written_copy(links.mapInPandas(_merge_partition, "node string, root string, rank bigint"))
+    chosen = checkpoint(
+        roots.groupBy("node").agg(
+            F.expr("min_by(root, rank) AS root"), F.expr("if(min(root) = max(root), 0, count(*) - 1) AS new_links")
+        )
+    )
+    new_links = chosen.agg(F.sum("new_links")).first()[0]
+    if not new_links:
         return chosen.select("node", "root")
+    disputed = chosen.where("new_links > 0").selectExpr("node", "root AS other")
     between_roots = lookup(roots, disputed, "node", "inner").where("root <> other").selectExpr("root AS one", "other")
-    merged = connected_components(between_roots).selectExpr("node AS root", "root AS merged_root")
-    return lookup(chosen, merged, "root").selectExpr("node", "coalesce(merged_root, root) AS root")
+    # The fewer the tasks, the more links meet in each, so a shrinking graph is given only as many as it needs.
+    next_level = between_roots.distinct().coalesce(math.ceil(new_links / links_per_task))
+    merged = _components(next_level, links_per_task).selectExpr("node AS root", "root AS merged_root")
+    return checkpoint(lookup(chosen, merged, "root").selectExpr("node", "coalesce(merged_root, root) AS root"))
+
+
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """From string columns (one, other) to (node, root), where nodes share a root if a chain of links joins them."""
+    return _components(links.distinct(), links_per_task)

@@ -108,9 +108,11 @@ def withdrawn_releases(spark: SparkSession, source: Source) -> DataFrame:
     """
     pages, products, subscribers = read_tables(spark, source, "crawl_pages", "products", "subscribers")
     readings = crawl_results(pages).where("status = 'ok'").withColumnRenamed("product_id", "id")
+    # The same version under an earlier date is a corrected date, not a withdrawal.
+    older = (parse_day("founddate") < parse_day("helddate")) & F.expr("foundversion IS DISTINCT FROM heldversion")
     still_older = (
         readings.join(products, "id")
-        .withColumn("older", parse_day("founddate") < parse_day("helddate"))
+        .withColumn("older", older)
         .selectExpr("*", "max(if(NOT older, run_date, NULL)) OVER (PARTITION BY id) AS last_current")
         .where("older AND (last_current IS NULL OR run_date > last_current)")
         .select("id", "model", "heldversion", "helddate", "foundversion", "founddate", "run_date")

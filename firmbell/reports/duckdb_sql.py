@@ -42,8 +42,8 @@ GROUP BY id, model, biospage"""
 
 WITHDRAWN_RELEASES = f"""
 WITH readings AS (
-    SELECT *, {day("founddate")} < {day("helddate")} AS older
-    FROM ({rules.CRAWL_RESULTS}) JOIN products ON id = product_id)
+    SELECT *, {day("founddate")} < {day("helddate")} AND foundversion IS DISTINCT FROM heldversion AS older
+    FROM ({rules.CRAWL_RESULTS}) JOIN products ON id = product_id WHERE status = 'ok')
 SELECT id, model, heldversion, helddate, max_by(foundversion, run_date) AS foundversion,
     max_by(founddate, run_date) AS founddate, count(*) AS runs,
     (SELECT count(*) FROM subscribers s WHERE s.id <> 'dummy' AND mobo = model AND givenversion = heldversion)

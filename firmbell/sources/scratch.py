@@ -30,3 +30,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, for a result that is read more than once."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def written_copy(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a table in the shared folder, whose size Spark measures. For use in loops.
+
+    A checkpoint keeps the estimate of its plan. A loop that joins its result to itself squares that number in
+    every pass, and after some twenty passes merely computing it takes minutes.
+    """
+    folder = new_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

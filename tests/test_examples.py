@@ -86,8 +86,10 @@ def test_a_page_that_went_back(spark, tmp_path):
     pages = [
         fetch(id, release_page("0.9", day), date(2025, 10, run)) for id in days for run, day in enumerate(days[id], 1)
     ]
+    pages.append(fetch("redated", release_page("1.0", "2025/8/1")))
+    products = [product(id, id) for id in [*days, "redated"]]
     followers = [subscriber("a", "pulled", givenversion="1.0"), subscriber("b", "pulled")]
-    data = write_tables(tmp_path, products=[product(id, id) for id in days], crawl_pages=pages, subscribers=followers)
+    data = write_tables(tmp_path, products=products, crawl_pages=pages, subscribers=followers)
     assert bag(withdrawn_releases(spark, data).select("id", "runs", "subscribers")) == bag([("pulled", 2, 1)])
 
 

@@ -71,7 +71,10 @@ def test_running_aggregates_carry_across_the_ranges_of_a_hot_key(splitting):
 def test_components_of_long_chains_and_large_stars(splitting):
     chain, star, ring = ([f"{name}{number:05d}" for number in range(3000)] for name in ("chain", "star", "ring"))
     links = [*zip(chain, chain[1:]), *((star[7], leaf) for leaf in star), *zip(ring, ring[1:] + ring[:1]), ("a", "b")]
-    roots = mapping(connected_components(splitting.createDataFrame(links, "one string, other string")), "node", "root")
+    components = connected_components(splitting.createDataFrame(links, "one string, other string"), links_per_task=1)
+    # An estimate that is squared at every level would stall the planning of deeper graphs.
+    assert components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**100
+    roots = mapping(components, "node", "root")
     groups = defaultdict(list)
     for node in sorted(roots):
         groups[roots[node]].append(node)
