@@ -1,18 +1,31 @@
 """The corpus operators with their production settings, applied to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmbell.llm.batches import ids_and_texts
+from firmbell.llm.exact_search import top_inner_products
+from firmbell.llm.jaccard_join import similar_groups
+from firmbell.llm.multi_index_hashing import build_index, nearest_neighbours
 from firmbell.llm.packing import pack_by_powers_of_two
+from firmbell.llm.secret_scan import SecretModel, fit_secret_model, scan_secrets
 from firmbell.llm.sharding import assign_shards
+from firmbell.llm.starter_findings import starter_findings, vocabulary_words
 from firmbell.llm.token_counts import count_tokens
 from firmbell.llm.token_files import read_documents, write_token_files
 from firmbell.llm.tokenizer import vocabulary_path
+from firmbell.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 from firmbell.llm.tree_bpe import decode_documents, encode_documents
-from firmbell.sources.scratch import new_folder
+from firmbell.operators.joins import broadcast_if_few
+from firmbell.sources.scratch import new_folder, written_copy
 from firmbell.sources.tables import table_path
 
+TOXIC_FROM = 0.7
+
+NEIGHBOURS = 5
+QUERY_EVERY = 50
+QUANTISATION = 256
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 1024
@@ -28,6 +41,49 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _held_out() -> Column:
+    """A fixed third of the documents, which is kept from training so that the classifier can be measured on it."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on the documents that are not held out. Their labels confirm the toxic ones and give the class prior."""
+    labels = labels.where(~_held_out() & F.col("doc_id").isNotNull())
+    training = documents.where(~_held_out()).select("doc_id", "text")
+    confirmed = broadcast_if_few(labels.where("toxic = 1").select("doc_id"))
+    positives = written_copy(training.join(confirmed, "doc_id", "left_semi"))
+    return fit_toxicity(positives, training, prior=labels.agg(F.avg("toxic")).first()[0] or 0)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those that the classifier did not learn from."""
+    documents = corpus_table(spark, data_dir, "documents")
+    score = toxicity_score("text", learn_toxicity(documents, corpus_table(spark, data_dir, "labels")))
+    scored = documents.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def _query_vectors(embeddings: DataFrame) -> DataFrame:
+    return embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, for every fiftieth vector, the five others with the largest inner product after quantisation."""
+    embeddings = corpus_table(spark, data_dir, "embeddings")
+    return top_inner_products(_query_vectors(embeddings), embeddings, NEIGHBOURS, QUANTISATION)
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all vectors by binary codes, and find the five nearest by cosine for every fiftieth."""
+    embeddings = corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(embeddings), _query_vectors(embeddings), NEIGHBOURS)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing 80% of their five-word shingles."""
+    return similar_groups(corpus_table(spark, data_dir, "documents"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the bytes and tokens of every document, and flag those that do not fit one context."""
     counts = count_tokens(corpus_table(spark, data_dir, "documents"), vocabulary_path(TOKENIZER_FILE))
@@ -63,6 +119,19 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def starter_secret_model(spark: SparkSession) -> SecretModel:
+    """The forest trained on the starter findings, with the words of the tokenizer's vocabulary as its dictionary."""
+    dictionary = vocabulary_words(vocabulary_path(RANK_FILE))
+    return fit_secret_model(starter_findings(spark, dictionary), dictionary)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan every document for credentials, and return its findings and its redacted text."""
+    scanned = scan_secrets(corpus_table(spark, data_dir, "documents"), starter_secret_model(spark), path="source")
+    counts = ("size(findings) AS n_candidates", "size(filter(findings, found -> found.is_secret)) AS n_secrets")
+    return scanned.selectExpr("doc_id", *counts, "findings", "text AS redacted_text")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents into shards of nearly equal bytes, in the order of their texts' hashes, copies together."""
     sized = ids_and_texts(corpus_table(spark, data_dir, "documents")).selectExpr(
