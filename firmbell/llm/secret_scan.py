@@ -71,9 +71,10 @@ def fit_secret_model(
     """
     spark, dictionary = findings.sparkSession, frozenset(dictionary)
     examples = written_copy(_feature_vectors(findings, dictionary))
-    if examples.isEmpty():
+    overall_share = examples.selectExpr("coalesce(avg(label), 1)").first()[0]
+    if overall_share in (0, 1):
         leaf = np.zeros(1, np.int64)
-        return SecretModel(leaf, leaf, leaf, leaf, leaf, np.ones(1), dictionary)
+        return SecretModel(leaf, leaf, leaf, leaf, leaf, np.array([overall_share]), dictionary)
     folder = new_folder(spark)
     RandomForestClassifier(numTrees=trees, maxDepth=max_depth, maxBins=64, seed=0).fit(examples).save(folder)
 
@@ -85,7 +86,7 @@ def fit_secret_model(
         "coalesce(get(split.leftCategoriesOrThreshold, 0), 0)",
         "greatest(leftChild - id, 0)",
         "greatest(rightChild - id, 0)",
-        "coalesce(try_divide(get(impurityStats, 1), impurityStats[0] + get(impurityStats, 1)), prediction)",
+        f"coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), {overall_share}D)",
     )
     table = arrays.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
     _, ids, features, thresholds, to_left, to_right, shares = (column.to_numpy() for column in table)
