@@ -57,8 +57,8 @@ def _histograms(queries: pa.Table, candidates: pa.Table, lift: int, shift: int)
         counts = np.bincount(bins.ravel(), minlength=len(share) * (width + 2)).reshape(len(share), -1)[:, 1:-1]
         above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
         query, place = np.nonzero((counts > 0) & (above < share["wanted"].to_numpy()[:, None]))
-        found = {"vec_id": share["vec_id"].take(query), "bin": first_bins[query] + place, "scores": counts[query, place]}
-        tables.append(pa.table(found))
+        found = [share["vec_id"].take(query), first_bins[query] + place, counts[query, place]]
+        tables.append(pa.table(found, names=["vec_id", "bin", "scores"]))
     return pa.concat_tables(tables)
 
 

@@ -151,7 +151,8 @@ def _search_tile(queries: pa.Table, shard: pa.Table, hasher: Hasher, k: int, cov
     vectors, lengths = _rescaled(matrix_of(shard))
     asked, asked_lengths = _rescaled(matrix_of(queries))
     from_centre = np.maximum(np.linalg.norm(_unit(asked) - hasher.centre, axis=1), np.finfo(float).eps)
-    query_ids, codes, reaches = queries["vec_id"].to_pylist(), hasher.codes(asked).tolist(), queries["reach"].to_pylist()
+    query_ids, reaches = queries["vec_id"].to_pylist(), queries["reach"].to_pylist()
+    codes = hasher.codes(asked).tolist()
 
     def radii(query: int, cosines: np.ndarray) -> np.ndarray:
         chords = np.sqrt(np.maximum(2 - 2 * cosines, 0))
@@ -197,7 +198,8 @@ def build_index(
     hasher = learn_hasher(matrix_of(sample) if len(sample) else np.eye(length))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.append_column("code", pa.array(hasher.codes(matrix_of(batch)))) for batch in batches if len(batch))
+        for batch in filter(len, batches):
+            yield batch.append_column("code", pa.array(hasher.codes(matrix_of(batch))))
 
     coded = vectors.distinct().mapInArrow(encode, "vec_id bigint, vector array<double>, code bigint")
     return HashIndex(hasher, in_blocks(written_copy(coded), rows, shard_values // length))
@@ -223,7 +225,7 @@ def nearest_neighbours(
 
     def search(asked: DataFrame) -> DataFrame:
         blocks = in_blocks(asked, asked.count(), block_values // length)
-        return map_tiles(blocks, index.shards, search_tile, "query_id bigint, vec_id bigint, score double, radius bigint")
+        return map_tiles(blocks, index.shards, search_tile, "query_id long, vec_id long, score double, radius long")
 
     asked = written_copy(one_per_id(_with_direction(queries), length))
     near = written_copy(search(asked.withColumn("reach", F.lit(FIRST_RADIUS))))

@@ -115,7 +115,10 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = vocabulary_path(RANK_FILE)
     decoded = decode_documents(encode_documents(corpus_table(spark, data_dir, "documents"), ranks), ranks)
     return decoded.selectExpr(
-        "doc_id", "length(ids) div 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+        "doc_id",
+        "length(ids) div 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -141,4 +144,6 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "unhex(sha2(text, 256)) AS digest",
     )
     placed = assign_shards(sized, SHARDS, group="digest", size="size", order=["doc_id"])
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )

@@ -28,8 +28,12 @@ CONTEXT_CHARACTERS = 48
 
 # Words that tell what a nearby string is, and words that tell what a file is for.
 NEIGHBOUR_WORDS = {
-    "credential": "access api auth authorization bearer credential key passphrase passwd password private pwd secret token",
-    "identifier": "card checksum commit digest etag hash id integrity md number order revision sha tracking uuid version",
+    "credential": (
+        "access api auth authorization bearer credential key passphrase passwd password private pwd secret token"
+    ),
+    "identifier": (
+        "card checksum commit digest etag hash id integrity md number order revision sha tracking uuid version"
+    ),
     "specimen": "dummy example fake placeholder sample test todo your",
 }
 PATH_WORDS = {
@@ -38,7 +42,7 @@ PATH_WORDS = {
     "generated": "css dist lock map min sum svg vendor",
 }
 # Publicly documented beginnings of access keys and tokens.
-ISSUER_PREFIXES = ("AIza", "AKIA", "ASIA", "eyJ", "gho_", "ghp_", "github_pat_", "glpat-", "npm_", "sk-", "sk_live_", "xoxb-")
+ISSUER_PREFIXES = "AIza AKIA ASIA eyJ gho_ ghp_ github_pat_ glpat- npm_ sk- sk_live_ xoxb-".split()
 
 FEATURES = (
     "length",

@@ -53,7 +53,8 @@ class _GroupEnds:
             sure, hoped = self._greedy_cuts(capacity, hopeful=False), self._greedy_cuts(capacity, hopeful=True)
             if sure[-1] == self._total or hoped[-1] < self._total:
                 return sure[-1] == self._total
-            doubts = (range(bisect_left(self.known, low), bisect_left(self.known, high)) for low, high in zip(sure, hoped))
+            places = ([bisect_left(self.known, cut) for cut in cuts] for cuts in (sure, hoped))
+            doubts = map(range, *places)
             self._explore({gap for gaps in doubts for gap in gaps[:_GAPS_PER_CUT] if self._hides_ends(gap)})
 
     def even_cuts(self, capacity: int) -> list[int]:

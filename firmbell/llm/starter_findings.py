@@ -105,7 +105,8 @@ class _Writer:
         return separator.join(self.random.choices(self._words, k=count))
 
     def _noise(self) -> str:
-        return self._drawn(self.random.choice([_HEX, _HEX, _ALPHANUMERIC, _BASE64]), self.random.choice([24, 32, 40, 64]))
+        alphabet = self.random.choice([_HEX, _HEX, _ALPHANUMERIC, _BASE64])
+        return self._drawn(alphabet, self.random.choice([24, 32, 40, 64]))
 
     def _assigned(self, names: list[str], value: str) -> str:
         return self.random.choice(_ASSIGNMENTS).format(self.random.choice(names), value)

@@ -64,7 +64,8 @@ def _frequencies(texts: DataFrame, encoder: Callable[[], Encoder], common: pa.Ta
             pieces[places[places >= 0]] = shared.value["pieces"].to_numpy()[places >= 0]
             tokens = pieces[words] * uses
             rare = np.flatnonzero(tokens == 0)
-            entries = pa.StructArray.from_arrays([coded.dictionary.take(words[rare]), uses[rare]], ["pre_token", "uses"])
+            spellings = coded.dictionary.take(words[rare])
+            entries = pa.StructArray.from_arrays([spellings, uses[rare]], ["pre_token", "uses"])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],

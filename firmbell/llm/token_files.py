@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from firmbell.llm.batches import TOKEN_ID, cut_binary, ids_and_texts, offsets_of, slices
+from firmbell.llm.batches import cut_binary, ids_and_texts, offsets_of, slices
 from firmbell.llm.grammar import MAX_IDS, Grammar, compress
 from firmbell.llm.tokenizer import load_encoder
 
@@ -100,7 +100,8 @@ def write_token_files(
     shards = ordered.mapInArrow(compress_part, from_arrow_schema(_SHARDS))
     shards.write.options(**_SMALL_ROW_GROUPS).parquet(f"{folder}/shards")
 
-    parts = spark.read.schema(shards.schema).parquet(f"{folder}/shards").groupBy("part").agg(F.sum("n_ids").alias("ids"))
+    written = spark.read.schema(shards.schema).parquet(f"{folder}/shards")
+    parts = written.groupBy("part").agg(F.sum("n_ids").alias("ids"))
     parts.selectExpr("part", "sum(ids) OVER (ORDER BY part) - ids AS part_start").write.parquet(f"{folder}/parts")
 
 

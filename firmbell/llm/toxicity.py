@@ -170,7 +170,7 @@ def minimise_risk(positives: Features, unlabelled: Features, terms: int, prior:
 
 def _train_shard(shard: pa.Table, terms: int, prior: float) -> pa.Table:
     def matrix(rows: pa.Table) -> Features:
-        parts = (pc.list_parent_indices(rows["columns"]), pc.list_flatten(rows["columns"]), pc.list_flatten(rows["values"]))
+        parts = (pc.list_parent_indices(rows["columns"]), *map(pc.list_flatten, (rows["columns"], rows["values"])))
         return Features(len(rows), *map(np.asarray, parts))
 
     positives, unlabelled = shard.filter(shard["confirmed"]), shard.filter(pc.invert(shard["confirmed"]))

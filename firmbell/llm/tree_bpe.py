@@ -158,7 +158,8 @@ def encode_documents(
     def encode(stretches: DataFrame, marked: bool) -> DataFrame:
         def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "data"):
-                encodings = ranks().encode(batch["data"], batch["lead"].to_numpy(), batch["size"].to_numpy(), leaf_bytes)
+                leads, sizes = batch["lead"].to_numpy(), batch["size"].to_numpy()
+                encodings = ranks().encode(batch["data"], leads, sizes, leaf_bytes)
                 yield batch.drop_columns(["data", "lead", "size"]).append_column("ids", _stored(encodings, marked))
 
         kept = stretches.drop("data", "lead", "size").schema
@@ -172,7 +173,8 @@ def encode_documents(
                 yield batch.slice(row, 1).drop_columns("blocks").append_column("ids", ids)
 
     texts, is_long = ids_and_texts(documents), F.octet_length("text") > block_bytes
-    short = texts.where(~is_long).selectExpr("doc_id", "binary(text) AS data", "0 AS lead", "octet_length(text) AS size")
+    whole = ("binary(text) AS data", "0 AS lead", "octet_length(text) AS size")
+    short = texts.where(~is_long).selectExpr("doc_id", *whole)
 
     blocks = encode(_blocks(texts.where(is_long), block_bytes), marked=True)
     # A group is the blocks of one text, and so no larger than the row that it becomes.

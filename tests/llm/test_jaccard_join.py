@@ -51,7 +51,8 @@ def expected_groups(rows, width: int = 5, percent: int = 80) -> list[tuple]:
 def test_hashed_sets_overlap_as_the_shingles_do(texts, width):
     hashed = [set(own) for own in shingle_sets(pa.array(texts), width)]
     plain = [plain_shingles(text, width) for text in texts]
-    assert [len(one & other) for one in hashed for other in hashed] == [len(one & other) for one in plain for other in plain]
+    overlaps = [[len(one & other) for one in sets for other in sets] for sets in (hashed, plain)]
+    assert overlaps[0] == overlaps[1]
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -83,7 +84,8 @@ def test_links_are_true_and_just_enough(sets, percent):
 )
 def test_groups_do_not_depend_on_tiles_or_on_the_long_lists(spark, chosen):
     rows = tangled_corpus(seed=chosen.long_lists)
-    assert bag(similar_groups(documents(spark, rows), chosen)) == bag(expected_groups(rows, chosen.width, chosen.percent))
+    expected = expected_groups(rows, chosen.width, chosen.percent)
+    assert bag(similar_groups(documents(spark, rows), chosen)) == bag(expected)
 
 
 def test_the_threshold_itself_links(spark):

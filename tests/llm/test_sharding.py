@@ -26,7 +26,8 @@ def best_largest(sizes: list[int], shards: int) -> int:
 def shard_sizes(rows, size: str) -> Counter:
     """Also checks that the slots of each shard count from 0 without gaps."""
     members = Counter(row.shard for row in rows)
-    assert {(row.shard, row.slot) for row in rows} == {(shard, slot) for shard in members for slot in range(members[shard])}
+    slots = {(shard, slot) for shard in members for slot in range(members[shard])}
+    assert {(row.shard, row.slot) for row in rows} == slots
     return Counter({shard: sum(max(row[size] or 0, 0) for row in rows if row.shard == shard) for shard in members})
 
 
@@ -74,7 +75,8 @@ def test_the_query_on_the_sample_corpus(spark, data_root):
     folder = str(data_root / "sf0.01")
     texts = {row.doc_id: row.text.encode() for row in queries.corpus_table(spark, folder, "documents").collect()}
     rows = queries.document_shards(spark, folder).collect()
-    assert bag(row[:4] for row in rows) == bag((key, len(text) + 8, zlib.crc32(text), "bytes") for key, text in texts.items())
+    expected = [(doc_id, len(text) + 8, zlib.crc32(text), "bytes") for doc_id, text in texts.items()]
+    assert bag(row[:4] for row in rows) == bag(expected)
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))
     sizes = shard_sizes(rows, "size")
     assert sorted(sizes) == list(range(24))

@@ -72,7 +72,7 @@ def test_counts_do_not_depend_on_how_the_join_is_split(spark, broadcast):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(runs=st.lists(st.tuples(st.lists(st.integers(0, 3), max_size=4), st.integers(1, 30)), max_size=8), data=st.data())
+@given(st.lists(st.tuples(st.lists(st.integers(0, 3), max_size=4), st.integers(1, 30)), max_size=8), st.data())
 def test_a_grammar_leaves_no_frequent_pair_and_decodes_any_span(runs, data):
     ids = [number for run, times in runs for number in run * times]
     grammar = Grammar.from_bytes(compress(np.array(ids, np.uint32)).to_bytes())
@@ -97,10 +97,12 @@ def test_token_files_give_back_every_document_in_order(spark, output):
     assert [row.doc_id for row in rows] == [None, None, *sorted(row[0] for row in expected if row[0] is not None)]
     assert [row.start for row in rows] == list(accumulate((row.n_tokens for row in rows[:-1]), initial=0))
 
-    assert bag(read_documents(spark, output, between=(11, 60))) == bag(row for row in rows[2:] if 11 <= row.doc_id <= 60)
+    inside = [row for row in rows[2:] if 11 <= row.doc_id <= 60]
+    assert bag(read_documents(spark, output, between=(11, 60))) == bag(inside)
     stream = b"".join(row.ids for row in rows)
     for start, end in [(0, 1), (990, 3010), (70_000, 10**9), (5, 5)]:
-        assert b"".join(row.ids for row in sorted(read_span(spark, output, start, end).collect())) == stream[4 * start : 4 * end]
+        pieces = sorted(read_span(spark, output, start, end).collect())
+        assert b"".join(piece.ids for piece in pieces) == stream[4 * start : 4 * end]
 
 
 def test_pieces_follow_the_binary_digits_of_the_length(spark):
@@ -145,7 +147,7 @@ def test_the_queries_on_the_sample_corpus(spark, data_root):
     assert bag(queries.token_counts(spark, folder)) == bag(counts)
 
     starts = accumulate((len(ids) + 1 for ids in encoded.values()), initial=0)
-    stored = [(doc_id, start, len(ids) + 1, checksum(ids + [2])) for (doc_id, ids), start in zip(encoded.items(), starts)]
+    stored = [(key, start, len(ids) + 1, checksum(ids + [2])) for (key, ids), start in zip(encoded.items(), starts)]
     assert bag(queries.token_files(spark, folder)) == bag(stored)
 
     pieces = queries.packed_sequences(spark, folder).collect()

@@ -63,7 +63,7 @@ def test_the_prior_decides_what_unlabelled_look_alikes_mean():
         assert (with_term > 0.7, without > 0.3) == (expected, False)
 
 
-@pytest.mark.parametrize(("confirmed", "unlabelled"), [([], []), ([], [(1, "text")]), ([(1, None), (2, "")], [(1, "")])])
+@pytest.mark.parametrize("confirmed, unlabelled", [([], []), ([], [(1, "text")]), ([(1, None), (2, "")], [(1, "")])])
 def test_with_nothing_to_learn_from_no_text_is_toxic(spark, confirmed, unlabelled):
     model = fit_toxicity(documents(spark, confirmed), documents(spark, unlabelled), prior=0)
     assert scores(spark, model, ["grobnik", None]) == [0, 0]
@@ -77,7 +77,8 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
     assert len(rows) == queries.corpus_table(spark, folder, "documents").count()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     for label, least in [(1, 0.9), (0, 0.99)]:
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) >= least
+        predictions = [row.predicted for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert predictions.count(label) >= least * len(predictions)
 
 
 def test_held_out_labels_are_not_learned(spark, data_root):

@@ -25,7 +25,8 @@ FRAGMENTS = [*" \n'sa=-0é語😀", "'ll", " ", "the", "ing", "a" * 9, "=" * 33
 
 @cache
 def library(path: str) -> tiktoken.Encoding:
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
+    lines = map(bytes.split, Path(path).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -45,7 +46,7 @@ def test_any_leaf_size_gives_the_same_ids(path, text, leaf):
 @pytest.mark.parametrize("path", VOCABULARIES)
 def test_every_token_is_what_its_bytes_merge_into(path):
     tokens = library(path).token_byte_values()
-    assert [own(path).merge(token) for token in tokens] == [[library(path).encode_single_token(token)] for token in tokens]
+    assert all(own(path).merge(token) == [library(path).encode_single_token(token)] for token in tokens)
 
 
 @pytest.mark.parametrize(("leaf_bytes", "block_bytes"), [(1024, 2**16), (5, 23)])
@@ -71,5 +72,6 @@ def test_the_query_on_the_sample_corpus(spark, data_root):
     folder, expected = str(data_root / "sf0.001"), []
     for row in queries.corpus_table(spark, folder, "documents").collect():
         ids = np.array(library(RANKS).encode_ordinary(row.text), "<u4")
-        expected.append((row.doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (ids, row.text.encode()))))
+        digests = (hashlib.sha256(data).hexdigest() for data in (ids, row.text.encode()))
+        expected.append((row.doc_id, len(ids), *digests))
     assert bag(queries.bpe_round_trip(spark, folder)) == bag(expected)

@@ -96,19 +96,22 @@ def test_the_learned_rotation_loses_less_than_a_random_one():
 def test_recall_on_scattered_clustered_and_off_centre_vectors(spark, length, clusters, offset):
     random = np.random.default_rng(length)
     centres = random.normal(size=(clusters, length)) * (clusters > 1)
-    rows = list(enumerate((centres[np.arange(1500) % clusters] + 0.5 * random.normal(size=(1500, length)) + offset).tolist()))
+    vectors = centres[np.arange(1500) % clusters] + 0.5 * random.normal(size=(1500, length)) + offset
+    rows = list(enumerate(vectors.tolist()))
     table, unit = embeddings(spark, rows), directions(rows)
     index = build_index(table, sample_values=600 * length, shard_values=800 * length)
     assert index.shards.rows.count() == len(rows)
     found = nearest_neighbours(index, table.where("vec_id % 20 = 0"), 5, block_values=40 * length).collect()
     assert recall(found, plain_top(unit, range(0, 1500, 20), 5)) >= 0.9
-    assert [row.score for row in found] == pytest.approx([unit[row.query_id] @ unit[row.vec_id] for row in found], abs=1e-12)
+    cosines = [unit[row.query_id] @ unit[row.vec_id] for row in found]
+    assert [row.score for row in found] == pytest.approx(cosines, abs=1e-12)
 
 
 def test_copies_tie_by_id_and_odd_vectors_take_no_part(spark):
     rows = [(vec_id, [1.0, 2.0, 3.0]) for vec_id in range(40)] + [(50, [2.0**900, 2.0**901, 3 * 2.0**900])]
     table = embeddings(spark, [*rows, *rows[:5], *UNUSABLE, (907, [0.0, -0.0, 0.0])])
-    found = nearest_neighbours(build_index(table, shard_values=30), table.where("vec_id = 1 OR vec_id >= 50"), 3).collect()
+    index = build_index(table, shard_values=30)
+    found = nearest_neighbours(index, table.where("vec_id = 1 OR vec_id >= 50"), 3).collect()
     assert bag(row[:3] for row in found) == bag([(1, 1, 0), (1, 2, 2), (1, 3, 3), (50, 1, 0), (50, 2, 1), (50, 3, 2)])
     assert [row.score for row in found] == pytest.approx([1.0] * 6)
 
@@ -118,4 +121,5 @@ def test_the_queries_on_the_sample_vectors(spark, data_root):
     rows = queries.corpus_table(spark, folder, "embeddings").select("vec_id", "embedding").collect()
     asked = [row.vec_id for row in rows if row.vec_id % 50 == 0]
     assert bag(queries.exact_neighbours(spark, folder)) == bag(plain_top(quantised(rows, 256), asked, 5))
-    assert recall(queries.approximate_neighbours(spark, folder).collect(), plain_top(directions(rows), asked, 5)) >= 0.95
+    found = queries.approximate_neighbours(spark, folder).collect()
+    assert recall(found, plain_top(directions(rows), asked, 5)) >= 0.95
