@@ -39,11 +39,17 @@ def json_objects(body: str, fields: str) -> Column:
     """Column ``body`` as an array of structs with the given fields; null unless it is one whole array of objects.
 
     ``from_json`` alone takes a lone object for an array and ignores text after the closing bracket. Parsing
-    ``[<body>,null]`` exposes both, because only a well-formed body lets the parser reach that last null.
+    ``[<body>,<end>]`` exposes both, because only a well-formed body lets the parser reach the end. That end holds
+    the body's hash, so no body can bring it along.
     """
-    return F.expr(f"""
-        transform(
-            array(from_json(concat('[', {body}, ',null]'), 'array<array<struct<{fields}>>>',
-                            map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))),
-            parsed -> if(size(parsed) = 2 AND get(parsed, 1) IS NULL AND forall(get(parsed, 0), o -> o IS NOT NULL),
-                         get(parsed, 0), NULL))[0]""")
+    digest = F.sha2(body, 256)
+    closed = F.concat(F.lit("["), body, F.lit(',[{"_end":"'), digest, F.lit('"}]]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+    def if_complete(parsed: Column) -> Column:
+        objects, ends = F.get(parsed, 0), F.get(parsed, 1)
+        complete = (F.size(parsed) == 2) & (F.get(ends, 0)["_end"] == digest) & F.forall(objects, F.isnotnull)
+        return F.when(complete, F.transform(objects, lambda entry: entry.dropFields("_end")))
+
+    parsed = F.from_json(closed, f"array<array<struct<{fields},_end:string>>>", strict)
+    return F.transform(F.array(parsed), if_complete)[0]

@@ -8,6 +8,7 @@ import html
 import re
 import sys
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -23,19 +24,30 @@ RELEASE_HEADER = "Version"
 
 _FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
 _TABLE_PARTS = "table|caption|thead|tbody|tfoot|tr|th|td"
-_UNRENDERED = "script|style|title|textarea|template|noscript|iframe"
+# Elements whose content is not markup, those among them whose content is shown, and the roots of embedded XML.
+_RAW_TEXT = "script|style|title|textarea|xmp|template|noscript|noframes|noembed|iframe"
+_SHOWN_RAW_TEXT = "textarea|xmp"
+_FOREIGN_ROOTS = "svg|math"
 _NAME_END = r"(?=[\s/>])"
 _TAG_END = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?+[^>=]*+)*+>?+"""
 
 # What may follow a '<': an ordinary tag, an element whose content is not markup, a comment, or a declaration.
-_AFTER_BRACKET = "|".join(
+_IN_HTML = "|".join(
     [
-        rf"(?!(?:{_UNRENDERED}){_NAME_END})/?[a-z]{_TAG_END}",
-        *(rf"{name}{_NAME_END}{_TAG_END}.*?(?:</{name}{_NAME_END}[^>]*+>|\Z)" for name in _UNRENDERED.split("|")),
+        rf"(?!(?:{_RAW_TEXT}|plaintext){_NAME_END})/?[a-z]{_TAG_END}",
+        *(rf"{name}{_NAME_END}{_TAG_END}.*?(?:</{name}{_NAME_END}[^>]*+>|\Z)" for name in _RAW_TEXT.split("|")),
+        rf"plaintext{_NAME_END}.*",
         r"!--(?:-?>|.*?(?:--!?>|\Z))",
         r"[!?/][^>]*+>?",
     ]
 )
+# Inside a drawing or formula, unlike in HTML, any element may close itself.
+_IN_FOREIGN = rf"[a-z][^<>]*+(?<=/)>|{_IN_HTML}"
+_FOREIGN = (
+    rf"(?:{_FOREIGN_ROOTS}){_NAME_END}{_TAG_END}(?<!/>)"
+    rf"(?:[^<]++|<(?!(?:/(?:{_FOREIGN_ROOTS})|/?(?:{_TABLE_PARTS})){_NAME_END})(?:{_IN_FOREIGN}|))*+"
+)
+_AFTER_BRACKET = f"{_FOREIGN}|{_IN_HTML}"
 _UP_TO_TABLE_TAG = rf"[^<]*+(?:<(?!/?(?:{_TABLE_PARTS}){_NAME_END})(?:{_AFTER_BRACKET}|)[^<]*+)*+"
 
 
@@ -47,30 +59,45 @@ def _any_number_of(names: str) -> str:
     return rf"{_UP_TO_TABLE_TAG}(?:{_tag(names)}{_UP_TO_TABLE_TAG})*+"
 
 
-_MARKUP = re.compile(rf"<(?:{_AFTER_BRACKET})", _FLAGS)
+_SHOWN = rf"(?P<shown>{_SHOWN_RAW_TEXT}){_NAME_END}{_TAG_END}(?P<text>.*?)(?:</(?P=shown){_NAME_END}[^>]*+>|\Z)"
+_MARKUP = re.compile(rf"<(?:{_SHOWN}|(?P<foreign>{_FOREIGN})|{_IN_HTML})", _FLAGS)
+_FOREIGN_MARKUP = re.compile(rf"<(?:{_IN_FOREIGN})", _FLAGS)
 _NEXT_TABLE_TAG = re.compile(rf"{_UP_TO_TABLE_TAG}(?P<tag>{_tag(f'(?P<name>/?(?:{_TABLE_PARTS}))')})", _FLAGS)
 _PLAIN_CELL = rf"{_tag('td')}({_UP_TO_TABLE_TAG})</td>\s*+"
+_DATA_ROW = rf"{_tag('tr')}\s*+(?=<td{_NAME_END})"
 _USUAL_PAGE = re.compile(
     rf"{_UP_TO_TABLE_TAG}{_tag('table')}{_any_number_of('thead|tr')}{_tag('th')}\s*+(?-i:{RELEASE_HEADER})\s*+</th>"
-    rf"{_any_number_of('/?(?:th|tr|thead|tbody)')}{_PLAIN_CELL}{_PLAIN_CELL}",
+    rf"{_UP_TO_TABLE_TAG}(?:(?!{_DATA_ROW}){_tag('/?(?:th|tr|thead|tbody)')}{_UP_TO_TABLE_TAG})*+"
+    rf"{_DATA_ROW}{_PLAIN_CELL}{_PLAIN_CELL}",
     _FLAGS,
 )
 
 
+def _text_inside(markup: re.Match) -> str:
+    if markup["shown"]:
+        return html.escape(markup["text"]) if markup["shown"].lower() == "xmp" else markup["text"]
+    return _FOREIGN_MARKUP.sub("", markup[0]) if markup["foreign"] else ""
+
+
 def _cell_text(markup: str) -> str:
-    return html.unescape(_MARKUP.sub("", markup) if "<" in markup else markup).strip(WHITE_SPACE)
+    return html.unescape(_MARKUP.sub(_text_inside, markup) if "<" in markup else markup).strip(WHITE_SPACE)
 
 
 class _OpenTable:
-    """What is known of a table whose end has not been reached."""
+    """What is known of a table whose end has not been reached. Its top row is the first that holds a td."""
 
     def __init__(self) -> None:
         self.lists_releases = False
-        self.top_row: list[str] = []
+        self.leading_cells: list[str | None] = []
+        self.holds_data = False
         self.row_start = 0
         self.top_row_complete = False
         self.open_cell: tuple[str, int] | None = None
 
+    def release_cells(self) -> list[str]:
+        """The markup of the up to two td cells that the top row starts with, if this is a table of releases."""
+        return list(takewhile(lambda cell: cell is not None, self.leading_cells)) if self.lists_releases else []
+
     def read_tag(self, page: str, name: str, start: int, end: int) -> None:
         """Any tag of the table itself ends the open cell, since end tags may be left out."""
         if self.open_cell:
@@ -79,14 +106,15 @@ class _OpenTable:
                 return
             if kind == "th":
                 self.lists_releases = self.lists_releases or _cell_text(page[content_start:start]) == RELEASE_HEADER
-            elif not self.top_row_complete:
-                self.top_row.append(page[content_start:start])
+            if not self.top_row_complete and len(self.leading_cells) < 2:
+                self.leading_cells.append(page[content_start:start] if kind == "td" else None)
+            self.holds_data |= kind == "td"
         self.open_cell = (name, end) if name in ("td", "th") else None
         ends_row = name not in ("td", "th", "/td", "/th")
-        if ends_row and not self.top_row:
-            self.row_start = start
-        elif ends_row or len(self.top_row) == 2:
-            self.top_row_complete = True
+        if self.holds_data:
+            self.top_row_complete |= ends_row or len(self.leading_cells) == 2
+        elif ends_row:
+            self.row_start, self.leading_cells = start, []
 
 
 def _table_tags(page: str) -> Iterator[tuple[str, int, int]]:
@@ -107,19 +135,22 @@ def _walk_tables(page: str) -> list[str] | None:
             nesting.append(tables[-1])
         if nesting:
             nesting[-1].read_tag(page, name, start, end)
-            if len(nesting) == 1 and nesting[0].lists_releases and nesting[0].top_row_complete:
+            if len(nesting) == 1 and nesting[0].top_row_complete and nesting[0].release_cells():
                 break  # Whatever follows starts later than this row.
             if name == "/table":
                 nesting.pop()
     else:
         for table in nesting:
             table.read_tag(page, "/table", len(page), len(page))
-    rows = [(table.row_start, table.top_row) for table in tables if table.lists_releases and table.top_row]
+    rows = [(table.row_start, cells) for table in tables if (cells := table.release_cells())]
     return min(rows)[1] if rows else None
 
 
 def read_release_row(page: str) -> list[str] | None:
-    """The texts of up to two leading cells in the first data row of a table with the header 'Version'."""
+    """The texts of up to two leading td cells in the first data row of a table with the header 'Version'.
+
+    A table whose first data row starts with a th has its columns out of step, and is passed over.
+    """
     cells = usual.groups() if (usual := _USUAL_PAGE.match(page)) else _walk_tables(page)
     return [_cell_text(cell) for cell in cells] if cells else None
 

@@ -57,13 +57,15 @@ WITH tables AS (
         regexp_replace(html, '(?is)<!--.*?-->|<script.*?</script>', '', 'g'), '(?is)<table.*?</table>') AS tables
     FROM crawl_pages),
 tops AS (
-    SELECT * EXCLUDE (tables), list_filter(flatten(list_transform(
+    SELECT * EXCLUDE (tables), list_filter(list_transform(
         list_filter(tables, lambda t: list_contains(list_transform(
             regexp_extract_all(t, '(?is)<th(?: [^>]*)?>(.*?)</th>', 1), lambda h: {_cell_text("h")}), 'Version')),
-        lambda t: regexp_extract_all(t, '(?is)<tr.*?</tr>'))), lambda r: r ILIKE '%<td%')[1] AS top
+        lambda t: list_filter(regexp_extract_all(t, '(?is)<tr.*?</tr>'), lambda r: r ILIKE '%<td%')[1]),
+        lambda r: regexp_extract(r, '(?i)<t[dh]') ILIKE '<td')[1] AS top
     FROM tables),
 cells AS (
-    SELECT *, list_transform(regexp_extract_all(top, '(?is)<td[^>]*>(.*?)</td>', 1), lambda c: {_cell_text("c")}) AS c
+    SELECT *, list_transform(regexp_extract_all(top, '(?is)<t[dh].*?</t[dh]>'),
+        lambda c: if(c ILIKE '<td%', {_cell_text("c")}, '')) AS c
     FROM tops)
 SELECT * EXCLUDE (top, c),
     CASE WHEN error IS NOT NULL THEN 'fetch_error' WHEN top IS NULL THEN 'no_table'

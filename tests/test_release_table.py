@@ -35,6 +35,11 @@ DECOY = f"<table>{HEAD}<tr><td>no</td><td>no</td></tr></table>"
         f'<table>{HEAD}<tr></tr><tr><td x="a>b"><a title=">">&#49;</a><!-- no --></td><td>2</td></tr></table>',
         f"<table>{HEAD}<tr><td>\n&nbsp;1</td><td></th>2</td></tr></table>",
         f"<table><tr><td>no</td><td>no</td></tr>{TABLE}",
+        f"<noframes>{DECOY}</noframes><xmp>{DECOY}</xmp><noembed>{DECOY}</noembed>{TABLE}",
+        f"<svg><title/><style /></svg><svg/><title/>{DECOY}</title>{TABLE}",
+        f"<table>{HEAD}<tr><td><textarea>&#49;</textarea></td><td><svg><title/><text>2</text></svg></td></tr></table>",
+        f"<table>{HEAD}<tr><th>no</th><td>no</td><td>no</td></tr></table>{TABLE}",
+        f"<table>{HEAD}<tr><td>1</td><td>2</td><th>no</th></tr></table>",
     ],
 )
 def test_finds_the_release_row(page):
@@ -48,6 +53,11 @@ def test_finds_the_release_row(page):
         (HEAD + ROW, None),
         (f"<table>{HEAD}</table><table>{ROW}</table>", None),
         (f"<!-- never closed {TABLE}", None),
+        (f"<plaintext></plaintext>{TABLE}", None),
+        (f"<table>{HEAD}<tr><th>1.0</th><td>2025/1/1</td><td>9MB</td></tr>{ROW}</table>", None),
+        ("<table><tr><th>Version</th><td>1</td><td>2</td></tr></table>", None),
+        (f"<table>{HEAD}<tr><td>1</td><th>2</th><td>3</td></tr></table>", ["1"]),
+        (f"<table>{HEAD}<tr><td><xmp><b>&amp;</xmp></td><td><textarea><b></textarea></td>", ["<b>&amp;", "<b>"]),
         (f"<table>{HEAD}<tr><td>1</td></tr>{ROW}</table>", ["1"]),
         (f"<table>{HEAD}<tr><td> </td><td>2</td></tr>{ROW}</table>", ["", "2"]),
         (f"<table>{HEAD}<tr><td>&lt;b&gt; &amp;amp;</td><td>a < b</td></tr></table>", ["<b> &amp;", "a < b"]),
@@ -83,7 +93,9 @@ class ClosedTables(HTMLParser):
 
     def handle_endtag(self, tag):
         if tag in ("td", "th"):
-            self.open["tr" if tag == "td" else "table"][-1].append("".join(self.open["cell"].pop()).strip())
+            text = "".join(self.open["cell"].pop()).strip()
+            self.open["tr"][-1].append(text if tag == "td" else None)
+            self.open["table"][-1].append(text if tag == "th" else None)
         elif tag in ("table", "tr"):
             self.open[tag].pop()
 
@@ -92,7 +104,12 @@ class ClosedTables(HTMLParser):
             cell.append(data)
 
     def release_row(self):
-        return next((cells[:2] for headers, cells in self.rows if cells and "Version" in headers), None)
+        top_rows = {}
+        for headers, cells in self.rows:
+            if "Version" in headers and any(cell is not None for cell in cells):
+                top_rows.setdefault(id(headers), cells[:2])
+        starting_with_data = (row for row in top_rows.values() if row[0] is not None)
+        return next(([cell for cell in row if cell is not None] for row in starting_with_data), None)
 
 
 def random_tables(rng, depth):
