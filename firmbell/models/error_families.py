@@ -21,10 +21,6 @@ VARIABLE_PARTS = {
     rf"[{SPACE_CLASS}&&[^\n]]++": " ",
 }
 
-# Two templates that share 60% of their words meet in at least one band with probability 0.99.
-_BANDS = 12
-_HASHES_PER_BAND = 2
-
 
 def message_template(message: str) -> Column:
     """The whole message with its variable parts masked and its repeated lines kept once."""
@@ -35,29 +31,34 @@ def message_template(message: str) -> Column:
     return F.array_join(lines, " | ")
 
 
+def _by_rarest_words(templates: DataFrame, min_similarity: float) -> DataFrame:
+    """Each template under so many of its rarest words that two similar templates must be under a common one."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("template"), F.lit(r"[\p{L}_<>]++"), 0))
+    uses = templates.select("template_id", "fetches", words.alias("words")).withColumn("word", F.explode("words"))
+    return (
+        lookup(uses, uses.groupBy("word").count().hint("merge"), "word", "inner")
+        .selectExpr("*", "row_number() OVER (PARTITION BY template_id ORDER BY count DESC, word) AS commoner_words")
+        .where(f"count > 1 AND commoner_words >= {min_similarity} * size(words)")
+        .select("word", "template_id", "fetches", "words")
+    )
+
+
 def similar_templates(templates: DataFrame, min_similarity: float) -> DataFrame:
-    """Links (one, other) between values of template_id whose sets of words overlap by at least that share.
+    """Links (one, other) that connect all values of template_id whose sets of words overlap by at least that share.
 
-    MinHash bands put similar templates into common buckets. Each is compared only with the most frequent template
-    of its bucket, so a crowded bucket costs its size and not its pairs.
+    The templates under a word are first compared with the most frequent of them, which joins a large family at the
+    cost of its size. Only those that this leaves out are then compared with all the others under the word.
     """
-    bands = ", ".join(
-        "xxhash64({})".format(
-            ", ".join(
-                f"array_min(transform(words, word -> xxhash64({band}, {row}, word)))" for row in range(_HASHES_PER_BAND)
-            )
-        )
-        for band in range(_BANDS)
-    )
-    words = F.array_distinct(F.regexp_extract_all(F.lower("template"), F.lit(r"[\p{L}_<>]++"), 0))
-    members = templates.withColumn("words", words).selectExpr(
-        "template_id", "fetches", "words", f"explode(array({bands})) AS bucket"
-    )
-    leaders = first_per_key(members, ["bucket"], ["-fetches", "template_id"], members=F.expr("count(*)"))
-    leaders = leaders.where("members > 1").selectExpr("bucket", "template_id AS other", "words AS other_words")
+    members = checkpoint(_by_rarest_words(templates, min_similarity))
+    as_other = ("word", "template_id AS other", "words AS other_words")
     alike = f"size(array_intersect(words, other_words)) >= {min_similarity} * size(array_union(words, other_words))"
-    pairs = lookup(members, leaders.hint("merge"), "bucket", "inner").where(f"template_id <> other AND {alike}")
-    return pairs.selectExpr("template_id AS one", "other")
+    leaders = first_per_key(members, ["word"], ["-fetches", "template_id"]).selectExpr(*as_other)
+    with_leader = lookup(members, leaders.hint("merge"), "word", "inner")
+    compared = checkpoint(with_leader.selectExpr("*", f"{alike} AS follows"))
+    left_out = compared.where("NOT follows").select(*members.columns)
+    further = lookup(left_out, members.selectExpr(*as_other).hint("merge"), "word", "inner").where(alike)
+    links = compared.where("follows").select("template_id", "other").union(further.select("template_id", "other"))
+    return links.where("template_id <> other").withColumnRenamed("template_id", "one")
 
 
 def error_message_clusters(spark: SparkSession, source: Source, min_similarity: float = MIN_SIMILARITY) -> DataFrame:

@@ -17,9 +17,6 @@ from firmbell.sources.warehouse import Warehouse
 FORECAST_CUTOFF = datetime(2025, 9, 1, tzinfo=UTC)
 HORIZON_DAYS = 30
 
-# The model learns from this many periods before the cutoff, whose outcome is known by then.
-TRAINING_PERIODS = 5
-
 # A product's rhythm, from its number of releases, the days they span, and the days waited since the last.
 FEATURES = {
     "mean_gap": "if(releases > 1, ln(1 + span / (releases - 1)), 0)",
@@ -31,19 +28,20 @@ FEATURES = {
 
 
 def release_rhythms(sightings: DataFrame, cutoff: datetime, horizon_days: int) -> DataFrame:
-    """Each product as it looked at the cutoff (``periods_ago`` 0) and at the start of each earlier period.
+    """Each product as it looked at the cutoff (``periods_ago`` 0) and at the start of every earlier period.
 
     The features use only what had been sighted by then; ``released`` tells what the following period brought.
     """
     horizon = horizon_days * DAY
+    last_instant = epoch_micros(cutoff) + horizon - 1
     known = "FILTER (WHERE seen < now)"
     return (
         dated_sightings(sightings)
         .groupBy("product_id", F.expr("unix_date(release_date) AS day"))
         .agg(F.expr("unix_micros(min(seen_at)) AS seen"))
-        .selectExpr("*", f"explode(sequence(0, {TRAINING_PERIODS})) AS periods_ago")
+        .where(f"seen <= {last_instant}L")
+        .selectExpr("*", f"explode(sequence(0, ({last_instant}L - seen) div {horizon}L)) AS periods_ago")
         .selectExpr("*", f"{epoch_micros(cutoff)}L - periods_ago * {horizon}L AS now")
-        .where(f"seen < now + {horizon}L")
         .groupBy("product_id", "periods_ago", F.expr(f"now div {DAY}L AS today"))
         .agg(
             F.expr(f"count(*) {known} AS releases"),
@@ -73,15 +71,14 @@ def release_likelihood_model(
     """Learn release rhythms from the sightings before the cutoff, and score each product for the days after it."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     rhythms = checkpoint(release_rhythms(warehouse.read("release_sightings"), cutoff, horizon_days))
-    # The solver passes over its input many times, so examples that nearly agree become one weighted row.
-    cells = [F.expr(f"round({name}, 1) AS {name}") for name in FEATURES]
-    examples = rhythms.where("periods_ago > 0").groupBy(*cells, F.expr("double(released) AS label")).count()
+    # The solver passes over its input many times, so equal examples become one weighted row.
+    examples = rhythms.where("periods_ago > 0").groupBy(*FEATURES, F.expr("double(released) AS label")).count()
     # One blank example of each label keeps the fit defined on a log too young to show both.
     prior = spark.range(2, numPartitions=1).selectExpr(*(f"0D AS {name}" for name in FEATURES), "double(id)", "1L")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-            LogisticRegression(weightCol="count", regParam=0.01, maxIter=15),
+            LogisticRegression(weightCol="count", regParam=0.01, maxIter=500),
         ]
     )
     current = rhythms.where("periods_ago = 0").drop("periods_ago")

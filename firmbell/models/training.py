@@ -1,8 +1,10 @@
 """Fitting, saving and measuring a binary classifier."""
 
+import logging
 import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from firmbell.sources.warehouse import Warehouse
 # Far coarser than the noise from the order in which partitions are summed, so equal input gives equal scores.
 _SCORE_DIGITS = 7
 
+log = logging.getLogger(__name__)
+
 
 def score_with_saved_model(model_path: str, rows: DataFrame, score: str) -> DataFrame:
     """Add the probability of the label 1 under the model saved at the path."""
@@ -39,16 +43,27 @@ def ranking_quality(scored: DataFrame, label: str, score: str) -> DataFrame:
     )
 
 
+def _converged(model: PipelineModel) -> bool:
+    """Whether every solver in the pipeline came to rest before it ran out of iterations."""
+    solved = (stage for stage in model.stages if isinstance(stage, LogisticRegressionModel))
+    return all(stage.summary.totalIterations < stage.getMaxIter() for stage in solved)
+
+
 def train_and_score(
     warehouse: Warehouse, name: str, pipeline: Pipeline, examples: DataFrame, rows: DataFrame, label: str, score: str
 ) -> DataFrame:
     """Fit on the examples, save the model, score ``rows`` with the saved copy, and publish scores and quality.
 
-    The table ``<name>_quality`` holds the path of the model, for scoring other rows later.
+    The table ``<name>_quality`` holds the path of the model, for scoring other rows later, and whether the fit
+    ``converged``.
     """
     model_path = warehouse.path("_models", f"{name}-{uuid.uuid4().hex}")
-    pipeline.fit(examples).save(model_path)
+    model = pipeline.fit(examples)
+    if not (converged := _converged(model)):
+        log.warning("fitting %s stopped at its last iteration without converging", name)
+    model.save(model_path)
     scored = checkpoint(score_with_saved_model(model_path, rows, score))
-    quality = ranking_quality(scored, label, score).withColumn("model_path", F.lit(model_path))
+    about_fit = {"converged": F.lit(converged), "model_path": F.lit(model_path)}
+    quality = ranking_quality(scored, label, score).withColumns(about_fit)
     warehouse.publish(name, {f"{name}_scores": scored, f"{name}_quality": quality})
     return scored

@@ -5,11 +5,22 @@ from datetime import timedelta
 import pytest
 
 from firmbell.models.error_families import error_message_clusters
-from firmbell.models.release_forecast import FORECAST_CUTOFF, release_likelihood_model
+from firmbell.models.release_forecast import FORECAST_CUTOFF, release_likelihood_model, release_rhythms
 from firmbell.models.spam import TRAINING_CUTOFF, spam_signup_model
 from firmbell.plans.duckdb_sql import DATED_SIGHTINGS, SUBMITS
 from firmbell.sources.warehouse import Warehouse
-from tests.support import bag, event, fetch, load_tables, mapping, run_sql, sighting, splitting_session, write_tables
+from tests.support import (
+    bag,
+    event,
+    fetch,
+    load_tables,
+    mapping,
+    run_sql,
+    sighting,
+    splitting_session,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +56,7 @@ def test_release_scores(spark, data, tmp_path, output):
     assert bag(scored.drop("release_score")) == bag(run_sql(data, labels))
     quality = Warehouse(spark, data, output).read("release_model_quality").first()
     assert quality.auc == pytest.approx(pairwise_auc(scored, "released", "release_score")) and quality.auc > 0.68
+    assert quality.converged
 
     past = [row for row in load_tables(data)["release_sightings"][::-1] if row["seen_at"] < FORECAST_CUTOFF]
     rescored = release_likelihood_model(splitting_session(spark), write_tables(tmp_path, release_sightings=past))
@@ -81,3 +93,22 @@ def test_error_families(spark, tmp_path):
             ("", 1, 1, 1),
         ]
     )
+
+
+def test_similar_templates_merge_beside_more_frequent_unlike_ones(spark, tmp_path):
+    fetches = []
+    for pair in "abcdefghijklmnopqrst":
+        shared = [f"{pair}{word}" for word in "stuvwxyz"]
+        twins = [" ".join([*shared, ending]) for ending in ("left", "right")]
+        decoys = [f"{word} {word}decoy {word}other" for word in shared]
+        fetches += [fetch("p1", error=message) for message in twins + 2 * decoys]
+    families = error_message_clusters(spark, write_tables(tmp_path, crawl_pages=fetches), min_similarity=0.8)
+    assert values(families, "templates") == [1] * 160 + [2] * 20
+
+
+def test_every_period_of_the_log_gives_examples(spark, tmp_path):
+    instants = [FORECAST_CUTOFF - timedelta(days=days) for days in (365, 340)]
+    seen = [sighting("p1", instant, "1", f"{instant:%Y/%m/%d}") for instant in instants]
+    sightings = Warehouse(spark, write_tables(tmp_path, release_sightings=seen)).read("release_sightings")
+    outcomes = mapping(release_rhythms(sightings, FORECAST_CUTOFF, 30), "periods_ago", "released")
+    assert outcomes == dict.fromkeys(range(12), False) | {12: True}
