@@ -1,10 +1,13 @@
-"""Applies the operators' pending commands in bulk. Commands that cannot be carried out go to ``command_errors``."""
+"""Applies the operators' pending commands in bulk, each once. Those that fail go to ``command_errors``."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmbell.operators.joins import drop_matching, flag_matching
-from firmbell.plans.catalogue import with_subscriber_count
+from firmbell.jobs.applied import commands_applied, saves_applied, unapplied_commands, unapplied_saves
+from firmbell.operators.joins import drop_matching, flag_matching, lookup
+from firmbell.plans.catalogue import product_per_name, with_subscriber_count
 from firmbell.plans.commands import (
     ID_OR_EMAIL,
     IDENTIFIERS,
@@ -16,40 +19,50 @@ from firmbell.plans.commands import (
     missing_subscribers,
     patch_commands,
 )
+from firmbell.plans.pending import (
+    PRODUCT_COMMANDS,
+    SUBSCRIBER_COMMANDS,
+    apply_in_time_order,
+    checked_commands,
+    command_results,
+)
+from firmbell.session import side_by_side
 from firmbell.settings import TEST_ROW
 from firmbell.sources.schemas import PRODUCT_COLUMNS
 from firmbell.sources.scratch import checkpoint
 from firmbell.sources.warehouse import Warehouse
 
 
-def _named_products(warehouse: Warehouse, command: str) -> tuple[DataFrame, DataFrame]:
-    """All products, flagged as ``named`` by such a command, and error rows for the commands that name none."""
-    commands = commands_named(warehouse.read("admin_commands"), command)
+def _named_products(warehouse: Warehouse, command: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """All products, flagged as ``named`` by such a command, and the logs to publish once it is carried out."""
+    commands = commands_named(unapplied_commands(warehouse), command)
     ids = commands.selectExpr("argument AS id")
     flagged = checkpoint(flag_matching(warehouse.read("products"), ids, "id", "named"))
-    return flagged, command_errors(missing_products(commands, flagged.where("named")), "no such product")
+    errors = command_errors(missing_products(commands, flagged.where("named")), "no such product")
+    return flagged, {"command_errors": errors, **commands_applied(commands)}
 
 
 def delete_subscribers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete subscribers by id or email, refusing the test id, and return those who remain."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    commands = commands_named(warehouse.read("admin_commands"), "delete_subscriber")
+    commands = commands_named(unapplied_commands(warehouse), "delete_subscriber")
     refused = f"coalesce(argument, '') IN ('', '{TEST_ROW}')"
     accepted = commands.where(f"NOT {refused}").selectExpr("argument", f"{ID_OR_EMAIL} AS matched_by")
     remaining = warehouse.read("subscribers")
     for identifier in IDENTIFIERS:
         remaining = drop_matching(remaining, addressed_by(accepted, identifier), identifier)
     errors = command_errors(commands.where(refused), "the test row is protected")
-    warehouse.publish("delete_subscribers", {"subscribers": remaining, "command_errors": errors})
+    logs = {"command_errors": errors, **commands_applied(commands)}
+    warehouse.publish("delete_subscribers", {"subscribers": remaining, **logs})
     return warehouse.read("subscribers")
 
 
 def delete_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete products by id, and return them with the number of subscribers left without a product."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    flagged, errors = _named_products(warehouse, "delete_product")
+    flagged, logs = _named_products(warehouse, "delete_product")
     remaining = flagged.where("NOT named").drop("named")
-    warehouse.publish("delete_products", {"products": remaining, "command_errors": errors})
+    warehouse.publish("delete_products", {"products": remaining, **logs})
     deleted = flag_matching(flagged.where("named"), remaining, "model", "name_remains")
     counted = with_subscriber_count(deleted, warehouse.read("subscribers"))
     return counted.selectExpr(*PRODUCT_COLUMNS, "if(name_remains, 0, subscribers) AS orphaned")
@@ -58,20 +71,55 @@ def delete_products(spark: SparkSession, data_dir: str, output_dir: str | None =
 def clear_held_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clear the held version of products by id, and return the rows hit with their old version."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    flagged, errors = _named_products(warehouse, "clear_version")
+    flagged, logs = _named_products(warehouse, "clear_version")
     cleared = flagged.withColumns(
         {"old_version": F.expr("heldversion"), "heldversion": F.expr("if(named, NULL, heldversion)")}
     )
-    warehouse.publish("clear_held_versions", {"products": cleared.select(*PRODUCT_COLUMNS), "command_errors": errors})
+    warehouse.publish("clear_held_versions", {"products": cleared.select(*PRODUCT_COLUMNS), **logs})
     return cleared.where("named").drop("named")
 
 
 def patch_subscribers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Verify subscribers, mark donors and reset acknowledged releases, and return the rows hit."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    patches = patch_commands(warehouse.read("admin_commands"))
+    patches = patch_commands(unapplied_commands(warehouse))
     patched = checkpoint(apply_patches(warehouse.read("subscribers"), patches))
     hit = patched.where("commands > 0")
     errors = command_errors(missing_subscribers(patches, hit), "no such subscriber")
-    warehouse.publish("patch_subscribers", {"subscribers": patched.drop("commands"), "command_errors": errors})
+    logs = {"command_errors": errors, **commands_applied(patches)}
+    warehouse.publish("patch_subscribers", {"subscribers": patched.drop("commands"), **logs})
     return hit
+
+
+def pending_changes_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all waiting saves and commands to products and subscribers in one time order, each exactly once.
+
+    A command acts on the rows that exist at its moment, and ``command_results`` lists them. Returns the last values
+    of every subscriber, whether they are ``deleted``, how many ``commands`` hit them, and their product's release.
+    The reports ``product_by_name`` and ``subscribers_by_identifier`` look up one given value in the written tables.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    commands = checkpoint(checked_commands(unapplied_commands(warehouse)))
+    product_saves, subscriber_saves = (unapplied_saves(warehouse, log) for log in ("product_saves", "subscriber_saves"))
+    products, subscribers = side_by_side(
+        spark,
+        [
+            partial(apply_in_time_order, warehouse.read("products"), product_saves, commands, PRODUCT_COMMANDS),
+            partial(
+                apply_in_time_order, warehouse.read("subscribers"), subscriber_saves, commands, SUBSCRIBER_COMMANDS
+            ),
+        ],
+    )
+    warehouse.publish(
+        "pending_changes",
+        {
+            "products": products.remaining(),
+            "subscribers": subscribers.remaining(),
+            "command_results": command_results(commands, products.hits.union(subscribers.hits)),
+            **commands_applied(commands),
+            **saves_applied(warehouse, "product_saves", product_saves),
+            **saves_applied(warehouse, "subscriber_saves", subscriber_saves),
+        },
+    )
+    releases = product_per_name(warehouse.read("products"), "id AS product_id", "heldversion", "helddate")
+    return lookup(subscribers.rows, releases, "mobo")

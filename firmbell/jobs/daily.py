@@ -1,7 +1,7 @@
 """The daily runs: check for new releases, then notify subscribers.
 
-A run that has finished is not done again: asking for it returns what it wrote. A scheduler may therefore
-restart any of these entry points at any time.
+A run that has finished is not done again: asking for it returns what it wrote, and asking for it with other options
+is an error. A scheduler may therefore restart any of these entry points at any time.
 """
 
 from datetime import date, datetime
@@ -12,7 +12,7 @@ from firmbell.functions.dates import as_utc
 from firmbell.operators.joins import flag_matching
 from firmbell.operators.merge import last_per_key, overlay
 from firmbell.plans.catalogue import REAL_SUBSCRIBER
-from firmbell.plans.notifications import assess_subscribers, plan_run, update_mails, with_removals
+from firmbell.plans.notifications import assess_subscribers, plan_run, recover_sends, update_mails, with_removals
 from firmbell.plans.releases import check_releases, replay_runs
 from firmbell.plans.run_reports import notify_report, release_report
 from firmbell.settings import AS_OF, EXPIRY_HOURS, RUN_DATE, SEND_CAP
@@ -23,7 +23,7 @@ from firmbell.sources.warehouse import SNAPSHOT, Warehouse
 OUTBOX = "update_outbox"
 UNCAPPED_OUTBOX = "notification_outbox"
 
-_ACKNOWLEDGEMENT = ("givenversion", "givendate", "lastcontacted")
+ACKNOWLEDGEMENT = ("givenversion", "givendate", "lastcontacted")
 
 
 def _check_releases(warehouse: Warehouse, run_date: date) -> DataFrame:
@@ -35,14 +35,13 @@ def _check_releases(warehouse: Warehouse, run_date: date) -> DataFrame:
         tables["release_outcomes"] = checked.select(
             "id", "model", "outcome", "heldversion", "helddate", "old_version", "error_class"
         )
-        tables["products"] = checked.select(*PRODUCT_COLUMNS)
         if not checked.where("outcome = 'updated'").isEmpty():
-            tables[SNAPSHOT] = tables["products"]
+            tables["products"] = tables[SNAPSHOT] = checked.select(*PRODUCT_COLUMNS)
         warehouse.publish(run, tables)
     return warehouse.read("release_outcomes", run)
 
 
-def _notify(
+def notify(
     warehouse: Warehouse,
     as_of: datetime,
     cap: int,
@@ -51,22 +50,24 @@ def _notify(
     require_verified: bool = False,
     evaluate_all: bool = False,
 ) -> DataFrame:
+    """Do the notification run of that time and number unless it has finished, and return its written outcomes."""
     run = f"notify_{as_utc(as_of):%Y-%m-%dT%H%M%S}_{run_number}"
-    if not warehouse.has_finished(run):
-        subscribers, products = warehouse.read("subscribers"), warehouse.read("products")
+    options = dict(cap=cap, expiry_hours=expiry_hours, require_verified=require_verified, evaluate_all=evaluate_all)
+    if not warehouse.has_finished(run, options):
+        subscribers, products, send_log = map(warehouse.read, ("subscribers", "products", "send_log"))
         assessed = assess_subscribers(subscribers, products, as_of, expiry_hours, require_verified)
-        handled = plan_run(assessed, warehouse.read("send_log"), as_of, cap, evaluate_all)
-        settled = checkpoint(with_removals(handled).drop("heldversion", "helddate", "biospage", "send_error"))
+        handled = plan_run(assessed, send_log, as_of, cap, evaluate_all)
+        settled = with_removals(handled)
         # An empty table means that loading it went wrong, not that every subscription is broken.
         idle = products.isEmpty() or subscribers.isEmpty()
-        tables = notify_report(handled.limit(0) if idle else handled).tables(run, as_utc(as_of).date())
+        tables = notify_report(handled.limit(0) if idle else handled, send_log, as_of).tables(run, as_utc(as_of).date())
         tables["notify_outcomes"] = settled.where(REAL_SUBSCRIBER).select(
-            "id", "product_id", "outcome", *_ACKNOWLEDGEMENT, "removed", "still_due"
+            "id", "email", "mobo", "product_id", "outcome", *ACKNOWLEDGEMENT, "removed", "was_due", "still_due"
         )
         if not idle:
             tables["subscribers"] = settled.where("NOT removed").select(*SUBSCRIBER_COLUMNS)
             tables[OUTBOX] = update_mails(handled.where("outcome = 'sent'"))
-        warehouse.publish(run, tables)
+        warehouse.publish(run, tables, options)
     return warehouse.read("notify_outcomes", run)
 
 
@@ -75,7 +76,7 @@ def release_update_job(
 ) -> DataFrame:
     """Turn one run's crawled pages into updated products, a published snapshot and a run report.
 
-    Returns every product's outcome. The snapshot is published only if a product changed. Pages that arrive after
+    Returns every product's outcome. Table and snapshot are written only if a product changed. Pages that arrive after
     their date's run has finished are taken in by ``release_backfill``.
     """
     return _check_releases(Warehouse(spark, data_dir, output_dir), run_date)
@@ -100,8 +101,8 @@ def notify_job(
     ``plan_run`` explain the other options.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    outcomes = _notify(warehouse, as_of, cap - already_sent, run_number, expiry_hours, require_verified, evaluate_all)
-    return outcomes.drop("product_id", "still_due")
+    outcomes = notify(warehouse, as_of, cap - already_sent, run_number, expiry_hours, require_verified, evaluate_all)
+    return outcomes.select("id", "outcome", *ACKNOWLEDGEMENT, "removed")
 
 
 def daily_tasks_job(
@@ -113,10 +114,10 @@ def daily_tasks_job(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     checked = _check_releases(warehouse, as_utc(as_of).date())
-    outcomes = _notify(warehouse, as_of, cap)
+    outcomes = notify(warehouse, as_of, cap)
     updated = checked.where("outcome = 'updated'").selectExpr("id AS product_id")
     return flag_matching(outcomes, updated, "product_id", "product_updated").select(
-        "id", "product_id", "product_updated", "outcome", *_ACKNOWLEDGEMENT, "removed", "still_due"
+        "id", "product_id", "product_updated", "outcome", *ACKNOWLEDGEMENT, "removed", "still_due"
     )
 
 
@@ -128,13 +129,13 @@ def notify_rerun_job(
     Returns both outcomes of every subscriber; the second is null for those whom the first run removed.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    first = _notify(warehouse, as_of, cap, run_number=1).selectExpr("id", "struct(*) AS first")
-    second = _notify(warehouse, as_of, cap, run_number=2).selectExpr("id", "struct(*) AS second")
+    first = notify(warehouse, as_of, cap, run_number=1).selectExpr("id", "struct(*) AS first")
+    second = notify(warehouse, as_of, cap, run_number=2).selectExpr("id", "struct(*) AS second")
     return first.join(second, "id", "left").selectExpr(
         "id",
         "first.outcome AS first_outcome",
         "second.outcome AS second_outcome",
-        *(f"coalesce(second, first).{name} AS {name}" for name in (*_ACKNOWLEDGEMENT, "removed")),
+        *(f"coalesce(second, first).{name} AS {name}" for name in (*ACKNOWLEDGEMENT, "removed")),
     )
 
 
@@ -153,6 +154,21 @@ def notification_outbox(
     return mails.drop("release_date")
 
 
+def send_recovery_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """After a run that mailed but stopped before saving, restore the acknowledged releases from the send log.
+
+    Nobody then gets the same mail again. Returns the subscriber table, with ``recovered`` for the restored rows.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    assessed = assess_subscribers(warehouse.read("subscribers"), warehouse.read("products"), as_of)
+    restored = recover_sends(assessed, warehouse.read("send_log"), as_of).select(*SUBSCRIBER_COLUMNS, "recovered")
+    restored = checkpoint(restored)
+    warehouse.publish("send_recovery", {"subscribers": restored.drop("recovered")})
+    return restored
+
+
 def release_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Catch up after missed days: replay all stored crawl runs in order and log each update.
 

@@ -154,3 +154,49 @@ SELECT s.* REPLACE (
         if(list_contains(given, 'reset_date'), '2000/1/14', givendate) AS givendate),
     len(given) AS commands
 FROM subscribers s JOIN (SELECT id, list(command) AS given FROM hits GROUP BY id) USING (id)"""
+
+SEND_RECOVERY_JOB = f"""
+WITH proofs AS (
+    SELECT id, heldversion, helddate, {rules.utc("max(sent_at)")}::DATE AS mailed_on
+    FROM ({rules.assessed()}) JOIN send_log ON subscriber_id = id AND product = mobo AND sentversion = heldversion
+    WHERE outcome = 'due' AND mail_kind = 'update' AND ok AND heldversion <> ''
+        AND {rules.utc("sent_at")} BETWEEN {day("helddate")} AND {rules.NOW}
+    GROUP BY ALL)
+SELECT s.* REPLACE (
+        if(mailed_on IS NULL, givenversion, heldversion) AS givenversion,
+        if(mailed_on IS NULL, givendate, helddate) AS givendate,
+        if(mailed_on IS NULL OR {day("lastcontacted")} > mailed_on, lastcontacted, strftime(mailed_on, '%Y/%-m/%-d'))
+            AS lastcontacted),
+    mailed_on IS NOT NULL AS recovered
+FROM subscribers s LEFT JOIN proofs USING (id)"""
+
+RUN_REPORT_JOB = f"""
+WITH counters AS (
+    SELECT job, unnest(['total', 'success', 'errors', 'deleted', 'found', 'usage']) AS item, unnest(range(6)) AS place,
+        unnest([total, success, errors, deleted, found]::VARCHAR[] || [if(job <> 'notify', NULL, success + (
+            SELECT count(DISTINCT send_id) FROM send_log
+            WHERE ok AND {rules.utc("sent_at")} >= DATE '2025-10-06' AND {rules.utc("sent_at")} < {rules.NOW}
+        ) || '/200 daily emails used (resets in 12h)')]) AS value
+    FROM ({RUN_SUMMARY})),
+outcomes AS (
+    SELECT 'release_update' AS job, id AS item, model, outcome, old_version,
+        if(outcome = 'error', error_class, heldversion) AS value, false AS donor
+    FROM ({RELEASE_UPDATE_JOB}) WHERE outcome IN ('updated', 'error')
+    UNION ALL
+    SELECT 'notify', id, mobo, outcome, NULL, if(outcome = 'sent', givenversion, NULL), donor FROM ({rules.notified()})
+    WHERE outcome IN ('sent', 'expired', 'product_not_found', 'send_failed') AND EXISTS (FROM products)
+    UNION ALL
+    SELECT 'discovery', model, model, outcome, NULL, if(outcome = 'added', maker, NULL), false
+    FROM ({DISCOVERED_WITHOUT_IDS})),
+lines AS (
+    SELECT *, if(outcome IN ('updated', 'sent', 'expired', 'added'), 'detail', 'error') AS section,
+        row_number() OVER (PARTITION BY job, section ORDER BY donor DESC, item) AS line,
+        count(*) FILTER (section = 'detail') OVER (PARTITION BY job) AS details
+    FROM outcomes)
+SELECT job, 'summary' AS section, row_number() OVER (PARTITION BY job ORDER BY place) AS line, 1::BIGINT AS message,
+    item, NULL AS model, NULL AS outcome, NULL AS old_version, value
+FROM counters WHERE value IS NOT NULL
+UNION ALL
+SELECT job, section, line, if(section = 'detail', ceil(line / 10), greatest(ceil(details / 10), 1) + 1)::BIGINT,
+    item, model, outcome, old_version, value
+FROM lines"""

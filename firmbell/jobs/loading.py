@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from firmbell.functions.addresses import is_email
 from firmbell.functions.dates import parse_day
+from firmbell.jobs.applied import saves_applied, unapplied_saves
 from firmbell.operators.merge import insert_missing, upsert
 from firmbell.plans.catalogue import PUBLISHABLE, corrupt_files, file_entries, unpack_json_files
 from firmbell.sources.schemas import PRODUCT_DATES, SAVE_ORDER, SUBSCRIBER_DATES, SUBSCRIBER_FIELDS
@@ -31,9 +32,10 @@ def _ingest(warehouse: Warehouse, name: str, dates: Sequence[str], flags: dict[s
     return warehouse.read(f"typed_{name}")
 
 
-def _apply_saves(warehouse: Warehouse, name: str, saves: str) -> DataFrame:
-    merged = checkpoint(upsert(warehouse.read(name), warehouse.read(saves), "id", SAVE_ORDER))
-    warehouse.publish(f"upsert_{name}", {name: merged.drop("change")})
+def _apply_saves(warehouse: Warehouse, name: str, log: str) -> DataFrame:
+    saves = unapplied_saves(warehouse, log)
+    merged = checkpoint(upsert(warehouse.read(name), saves, "id", SAVE_ORDER))
+    warehouse.publish(f"upsert_{name}", {name: merged.drop("change"), **saves_applied(warehouse, log, saves)})
     return merged
 
 

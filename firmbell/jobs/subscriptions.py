@@ -1,14 +1,55 @@
 """Jobs on the log of signup, confirmation and unsubscribe requests."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from firmbell.functions.dates import DAY
+from firmbell.operators.joins import lookup
+from firmbell.operators.merge import apply_changes
+from firmbell.plans.request_history import ResumedReplay, ids_awaiting_confirms, still_valid, touched_by
 from firmbell.plans.signups import rejected_submits
-from firmbell.plans.subscriptions import Replay, subscription_requests
+from firmbell.plans.subscriptions import ABOUT_ID, subscription_requests
+from firmbell.sources.ledger import Ledger, by_hash, by_period, publish_with_ledgers
+from firmbell.sources.schemas import TABLE_KEYS
 from firmbell.sources.scratch import checkpoint
 from firmbell.sources.warehouse import Warehouse
 
 OUTBOX = "confirmation_outbox"
-ANSWERED = "request_outcomes"
+
+_MAILS = Ledger(OUTBOX, by_period("created_at", DAY))
+_ANSWERED = Ledger("answered_requests", by_period("ts", DAY))
+_ADDRESSES = Ledger("address_history", by_hash("address"))
+_CONFIRMS = Ledger("confirm_history", by_hash("subscriber_id"))
+
+
+def _resume(warehouse: Warehouse, requests: DataFrame) -> ResumedReplay:
+    """The replay of those requests that no run has answered, after the history of just what they touch."""
+    new = checkpoint(_ANSWERED.unseen(warehouse, requests, "event_id").distinct())
+    addresses, stored = touched_by(new, warehouse.read("subscribers"))
+    if (nearby := _ADDRESSES.near(warehouse, addresses)) is None:
+        return ResumedReplay(stored, new)
+    history = still_valid(nearby, addresses, stored)
+    ids = ids_awaiting_confirms(new, history)
+    confirms = lookup(_CONFIRMS.near(warehouse, ids), ids, "subscriber_id", "inner").where("run_number >= first_run")
+    return ResumedReplay(stored, new, history, checkpoint(confirms.drop("run_number", "first_run")))
+
+
+def answer_requests(
+    warehouse: Warehouse, requests: DataFrame, reset_date_on_switch: bool = False
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The changes that ``subscription_requests`` make to the subscriber table, and the logs to publish with them."""
+    resumed = _resume(warehouse, requests)
+    changes, history = resumed.settle(warehouse.read("products"), reset_date_on_switch)
+    confirms = resumed.requests.where(ABOUT_ID).select("event_id", "ts", "kind", "subscriber_id")
+    this_run = F.lit(warehouse.run_number)
+    return changes, {
+        "rejected_signups": rejected_submits(resumed.requests),
+        "request_errors": resumed.of_new_requests(resumed.replay.errors()),
+        **_MAILS.entries(_MAILS.unseen(warehouse, resumed.replay.confirmation_mails(), "event_id")),
+        **_ANSWERED.entries(resumed.requests.select("event_id", "ts")),
+        **_ADDRESSES.entries(history.withColumn("run_number", this_run)),
+        **_CONFIRMS.entries(confirms.withColumn("run_number", this_run)),
+    }
 
 
 def subscription_state_job(
@@ -20,22 +61,14 @@ def subscription_state_job(
 ) -> DataFrame:
     """Fold signup, confirmation and unsubscribe requests into the subscriber table, and return that table.
 
-    The answer to each request is published together with the table, and later runs take only requests that have
-    none yet, so no request is applied twice.
+    What a run has answered is published together with the table, so no request is applied twice. One that arrives
+    late still takes effect at its own time, as if it had come in the same run as those that followed it.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    events = warehouse.not_yet_logged(ANSWERED, warehouse.read("subscription_events"), "event_id")
-    replay = Replay.of_log(warehouse.read("subscribers"), events, check_address)
-    warehouse.publish(
-        "subscription_state",
-        {
-            "subscribers": replay.final_subscribers(warehouse.read("products"), reset_date_on_switch),
-            "rejected_signups": rejected_submits(replay.requests),
-            "request_errors": replay.errors(),
-            OUTBOX: warehouse.not_yet_logged(OUTBOX, replay.confirmation_mails(), "event_id"),
-            ANSWERED: replay.outcomes(),
-        },
-    )
+    requests = subscription_requests(warehouse.read("subscription_events"), check_address)
+    changes, logs = answer_requests(warehouse, requests, reset_date_on_switch)
+    table = apply_changes(warehouse.read("subscribers"), warehouse.as_changes(changes), TABLE_KEYS["subscribers"])
+    publish_with_ledgers(warehouse, "subscription_state", {"subscribers": table, **logs})
     return warehouse.read("subscribers")
 
 
@@ -57,7 +90,8 @@ def confirmation_outbox(spark: SparkSession, data_dir: str, output_dir: str | No
     Returns all those mails. The outbox gets only the ones it does not hold yet.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    events = warehouse.not_yet_logged(ANSWERED, warehouse.read("subscription_events"), "event_id")
-    mails = Replay.of_log(warehouse.read("subscribers"), events.where("kind <> 'confirm'")).confirmation_mails()
-    warehouse.publish("confirmation_outbox", {OUTBOX: warehouse.not_yet_logged(OUTBOX, mails, "event_id")})
+    events = warehouse.read("subscription_events").where("kind <> 'confirm'")
+    resumed = _resume(warehouse, subscription_requests(events))
+    mails = resumed.of_new_requests(resumed.replay.confirmation_mails())
+    publish_with_ledgers(warehouse, "confirmation_outbox", _MAILS.entries(_MAILS.unseen(warehouse, mails, "event_id")))
     return mails

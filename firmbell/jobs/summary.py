@@ -1,30 +1,29 @@
-"""A preview of the three scheduled runs."""
+"""A preview of the three scheduled runs, as counters and as messages for the operators."""
 
+import logging
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from firmbell.functions.dates import as_utc
+from firmbell.functions.dates import as_utc, day_literal
 from firmbell.plans.catalogue import file_entries, merge_by_name, unpack_snapshot
 from firmbell.plans.discovery import discover, listed_products, unknown_products, unpack_listings
 from firmbell.plans.notifications import assess_subscribers, plan_run
 from firmbell.plans.releases import check_releases
+from firmbell.plans.report_messages import message_texts, report_lines
 from firmbell.plans.run_reports import RunReport, combine_reports, discovery_report, notify_report, release_report
 from firmbell.session import side_by_side
 from firmbell.settings import AS_OF, SEND_CAP
 from firmbell.sources.scratch import checkpoint
 from firmbell.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
 
-def run_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF, cap: int = SEND_CAP
-) -> DataFrame:
-    """Report the counters that the release check, the notification run and discovery would each reach.
 
-    All three start from the current tables and change none of them. Counters and detail rows are saved under the
-    run date, where a rerun replaces them.
-    """
-    warehouse = Warehouse(spark, data_dir, output_dir)
+def _preview(warehouse: Warehouse, as_of: datetime, cap: int) -> RunReport:
+    """Publish what each run would report, and return that as it was written."""
     run_date = as_utc(as_of).date()
     products = warehouse.read("products")
 
@@ -33,9 +32,9 @@ def run_summary(
         return release_report(checkpoint(check_releases(products, run_pages)))
 
     def notification_run() -> RunReport:
-        subscribers = warehouse.read("subscribers")
+        subscribers, send_log = warehouse.read("subscribers"), warehouse.read("send_log")
         assessed = assess_subscribers(subscribers.limit(0) if products.isEmpty() else subscribers, products, as_of)
-        return notify_report(plan_run(assessed, warehouse.read("send_log"), as_of, cap))
+        return notify_report(plan_run(assessed, send_log, as_of, cap), send_log, as_of)
 
     def discovery() -> RunReport:
         snapshot = checkpoint(file_entries(unpack_snapshot(warehouse.read("json_files"))))
@@ -43,7 +42,36 @@ def run_summary(
         discovered = discover(unknown_products(listed, products, snapshot), warehouse.read("crawl_pages"), products)
         return discovery_report(checkpoint(discovered), merge_by_name(snapshot, products))
 
-    report = combine_reports(*side_by_side(spark, [release_check, notification_run, discovery]))
+    report = combine_reports(*side_by_side(warehouse.spark, [release_check, notification_run, discovery]))
     run = f"preview_{run_date}"
     warehouse.publish(run, report.tables(run, run_date))
-    return warehouse.read("run_summary").drop("run", "run_date")
+    return RunReport(warehouse.read("run_summary"), warehouse.read("run_details"))
+
+
+def run_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF, cap: int = SEND_CAP
+) -> DataFrame:
+    """Report the counters that the release check, the notification run and discovery would each reach.
+
+    All three start from the current tables and change none of them. Counters and detail rows are saved under the
+    run date, where a rerun replaces them.
+    """
+    return _preview(Warehouse(spark, data_dir, output_dir), as_of, cap).summary.drop("usage", "run", "run_date")
+
+
+def run_report_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF, cap: int = SEND_CAP
+) -> DataFrame:
+    """Compose the operators' messages about the three runs of ``run_summary``: counters, details in tens, errors.
+
+    Returns every line of the messages. Their texts are saved under the run date, where a rerun replaces them, and
+    are not posted. If saving them fails, that is logged, and the counters and details stay published.
+    """
+    warehouse, run_date = Warehouse(spark, data_dir, output_dir), as_utc(as_of).date()
+    lines = report_lines(_preview(warehouse, as_of, cap))
+    texts = message_texts(lines).withColumn("run_date", day_literal(run_date))
+    try:
+        warehouse.publish(f"report_{run_date}", {"report_messages": texts})
+    except (OSError, Py4JJavaError, PySparkException):
+        log.exception("the report messages of %s could not be saved", run_date)
+    return lines

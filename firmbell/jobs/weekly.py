@@ -48,11 +48,11 @@ def _discover(warehouse: Warehouse, run_date: date) -> DataFrame:
         tables = {
             **discovery_report(discovered, known).tables(run, run_date),
             "discovery_outcomes": discovered,
-            "products": products.unionByName(added),
             "listing_errors": unreadable_listings(listings),
             CORRUPT_SNAPSHOT_FILES: corrupt_files(unpacked),
         }
         if not added.isEmpty():
+            tables["products"] = products.unionByName(added)
             tables[SNAPSHOT] = known.select(*PRODUCT_COLUMNS).unionByName(added)
         warehouse.publish(run, tables)
     return warehouse.read("discovery_outcomes", run)

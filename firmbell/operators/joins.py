@@ -6,10 +6,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbell.sources.scratch import checkpoint
-
-# The most rows, of a few bytes each, that are ever broadcast by hint.
-MAX_BROADCAST_ROWS = 2**21
+# The most that is ever broadcast by hint, and what a row is taken to need besides the text of its values.
+MAX_BROADCAST_BYTES = 2**26
+_BYTES_PER_ROW = 32
 
 _lookups = count()
 
@@ -53,35 +52,21 @@ def find_all(requests: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
     Spark cannot split the right side of an outer join, so matches and misses are computed apart.
     """
-    matches = checkpoint(lookup(sieve(table, requests, key), requests, key, "inner"))
-    misses = drop_matching(requests, matches, key)
-    return misses.unionByName(matches, allowMissingColumns=True)
+    matches = lookup(table, requests, key, "inner")
+    return drop_matching(requests, table, key).unionByName(matches, allowMissingColumns=True)
 
 
 def broadcast_if_few(narrow: DataFrame) -> DataFrame:
-    """Count rows of a few bytes each, and mark them for a broadcast join if they are few and a sort-merge join if not.
+    """Measure rows, and mark them for a broadcast join if they are small and for a sort-merge join if not.
 
-    For joins with an exploded side, which Spark takes to be as small as before and might broadcast instead.
+    For a side whose size Spark would misjudge, such as one that was exploded or sharply filtered. The rows are
+    computed once more for this, so checkpoint them if they are costly.
     """
-    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow.hint("merge")
-
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in narrow.columns))
+    size = narrow.agg(F.sum(F.octet_length(text) + _BYTES_PER_ROW)).first()[0] or 0
+    return F.broadcast(narrow) if size <= MAX_BROADCAST_BYTES else narrow.hint("merge")
 
-def flag_possible(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Flag, without shuffling them, every row whose key occurs in ``wanted``, and all rows of a few other keys.
 
-    This is a Bloom filter kept as a table of 64-bit words. Their number is fixed, so the broadcast is bounded
-    however many keys are wanted. At ten million keys about one other key in a hundred is flagged; far beyond that
-    most are, which is slower and still right.
-    """
-    hashed = f"xxhash64({', '.join(keys)})"
-    word = f"pmod({hashed}, {MAX_BROADCAST_ROWS}) AS _word"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (32, 40, 48))
-    complete = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    words = wanted.where(complete).groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    probed = rows.selectExpr("*", word).join(F.broadcast(words), "_word", "left")
-    return probed.selectExpr(*rows.columns, f"{complete} AND (({bits}) & ~coalesce(_bits, 0)) = 0 AS {flag}")
-
-
-def sieve(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """Thin rows out by ``flag_possible``, ahead of costly work and of the join that makes the selection exact."""
-    return flag_possible(rows, wanted, keys, "_possible").where("_possible").drop("_possible")
+def keep_few(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """``keep_matching`` for keys that are expected to be few. If they are, the rows are not shuffled."""
+    return lookup(rows, broadcast_if_few(wanted.select(*keys)), keys, "left_semi")

@@ -55,3 +55,13 @@ def insert_missing(table: DataFrame, offered: DataFrame, key: str, order: Sequen
     """The table plus the first offered row of each key that it lacks. Column ``flag`` is true for those."""
     inserted = first_per_key(offered, [key], order).join(table.select(key), key, "left_anti").select(*table.columns)
     return table.withColumn(flag, F.lit(False)).unionByName(inserted.withColumn(flag, F.lit(True)))
+
+
+def apply_changes(table: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A table, or nothing, after changes: whole rows with ``removed`` and ``run_number``. Null keys match."""
+    columns = changes.drop("removed", "run_number").columns
+    changed = last_per_key(changes, keys, ["run_number", "NOT removed"]).where("NOT removed").select(*columns)
+    if table is None:
+        return changed
+    named = changes.selectExpr(*(f"{key} AS _changed_{key}" for key in keys))
+    return changed.unionByName(table.join(named, [F.expr(f"{key} <=> _changed_{key}") for key in keys], "left_anti"))

@@ -1,6 +1,6 @@
-"""Row numbers and running aggregates that never put a whole table or a whole hot key into one task.
+"""Row numbers, nth values and running aggregates that never put a whole table or a whole hot key into one task.
 
-Both sort the rows into ranges, work inside each range, and carry only the totals of the ranges across.
+They deal the rows into ranges or lanes, work inside each, and carry only a summary of each across.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,6 +18,8 @@ HOT_KEY_SETTING = "spark.firmbell.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
 _SAMPLED_ROWS_OF_A_HOT_KEY = 100
+# The most values that the lanes of one key pass on, unless a single lane needs more.
+_MERGED_VALUES = 2**20
 # monotonically_increasing_id() holds the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
@@ -32,13 +34,40 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return ranged.withColumn(name, F.expr(f"{start} + ({name} & {(1 << _PLACE_BITS) - 1}L)"))
 
 
-def number_rows_in_groups(rows: DataFrame, group: str, order: Sequence[str], name: str, size: str) -> DataFrame:
+def number_rows_in_groups(
+    rows: DataFrame, group: str, order: Sequence[Column | str], name: str, size: str
+) -> DataFrame:
     """Number the rows from 1 within a few large groups, and add the group's row count as column ``size``."""
     numbered = number_rows(rows, [group, *order], name)
     groups = numbered.groupBy(group).agg(F.expr(f"min({name}) - 1 AS _before"), F.expr(f"count(*) AS {size}"))
     return lookup(numbered, groups, group).withColumn(name, F.expr(f"{name} - _before")).drop("_before")
 
 
+def nth_per_key(rows: DataFrame, keys: Sequence[str], value: str, n: int, **totals: tuple[str, str]) -> DataFrame:
+    """Per key, the ``nth`` smallest of an SQL value, counting from 1 and skipping nulls; null if there are fewer.
+
+    Each of the ``totals`` is a function, 'min', 'max' or 'sum', and the SQL value it takes over all the key's rows.
+    Distinct rows are dealt into lanes, and each lane passes on only its first n values.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = max(1, min(partitions, _MERGED_VALUES // max(n, 1)))
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)}, _lane ORDER BY {value} NULLS LAST)"
+    return (
+        rows.selectExpr("*", f"pmod(xxhash64(*), {lanes}) AS _lane")
+        .selectExpr("*", f"if({place} <= {n}, {value}, NULL) AS _early")
+        .groupBy(*keys, "_lane")
+        .agg(
+            F.expr("collect_list(_early) AS _early"),
+            *(F.expr(f"{function}({of}) AS {name}") for name, (function, of) in totals.items()),
+        )
+        .groupBy(*keys)
+        .agg(
+            F.expr(f"get(sort_array(flatten(collect_list(_early))), {n - 1}) AS nth"),
+            *(F.expr(f"{function}({name}) AS {name}") for name, (function, _) in totals.items()),
+        )
+    )
+
+
 class Running(NamedTuple):
     """An aggregate of the SQL expression ``value`` over the key's rows strictly before or after each row."""
 

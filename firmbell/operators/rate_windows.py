@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmbell.functions.dates import period_number
-from firmbell.operators.joins import lookup, sieve
+from firmbell.operators.joins import broadcast_if_few, drop_matching, keep_matching, lookup
+from firmbell.operators.ordering import Running, nth_per_key, with_running
 from firmbell.sources.scratch import checkpoint
 
 # Sent along with each task, so that executors need not have this package installed.
@@ -32,6 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_HOPS_PER_BAND = 100_000
 
+_SLOTS_PER_STRETCH = 4096
 _WIDENING = 4
 _SAMPLED_HOPS_OF_A_FULL_BAND = 200
 _SLOT = ["request_key", "slot"]
@@ -115,21 +117,30 @@ def _narrow_enough(hops: DataFrame, length: int, max_hops: int) -> int:
     return length if too_wide is None else max(1, too_wide // _WIDENING)
 
 
-def _suspect_slots(requests: DataFrame, limit: int, max_hops: int) -> DataFrame:
-    """The slots of all bursts in which two neighbouring slots, and so perhaps one window, exceed the limit.
+def _suspect_slots(requests: DataFrame, limit: int) -> DataFrame:
+    """The slots, with their ``count`` and ``burst``, of at least all bursts in which a window may exceed the limit.
 
-    A client has one row per slot here, so the windows below are bounded by the calendar and not by traffic.
+    A client's time is cut into stretches. Within one, a burst is dropped unless two neighbouring slots together
+    exceed the limit or it touches an edge. What is left is stitched: along a burst, and only along a burst, the
+    slot and the number of slots before it rise in step.
     """
-    in_time, in_burst = "OVER (PARTITION BY request_key ORDER BY slot)", "OVER (PARTITION BY request_key, burst)"
-    return (
+    in_time = "OVER (PARTITION BY request_key, stretch ORDER BY slot)"
+    in_run = "OVER (PARTITION BY request_key, stretch, run)"
+    at_edge = f"pmod(slot + 1, {_SLOTS_PER_STRETCH}) < 2"
+    kept = checkpoint(
         requests.groupBy(*_SLOT)
         .count()
-        .selectExpr("*", f"if(lag(slot) {in_time} = slot - 1, lag(count) {in_time}, 0) AS just_before")
-        .selectExpr("*", f"max(if(just_before = 0, slot, NULL)) {in_time} AS burst")
-        .selectExpr("*", f"max(count + just_before) {in_burst} AS peak", f"sum(count) {in_burst} > {max_hops} AS large")
-        .where(f"peak > {limit}")
-        .select(*_SLOT, "burst", "large")
+        .selectExpr("*", f"slot - pmod(slot, {_SLOTS_PER_STRETCH}) AS stretch")
+        .selectExpr(
+            "*",
+            f"if(lag(slot) {in_time} = slot - 1, lag(count) {in_time}, 0) AS just_before",
+            f"slot - row_number() {in_time} AS run",
+        )
+        .selectExpr(*_SLOT, "count", f"max(count + just_before > {limit} OR {at_edge}) {in_run} AS suspect")
+        .where("suspect")
     )
+    stitched = with_running(kept, "request_key", ["slot"], {"slots_before": Running("sum", "1")})
+    return stitched.selectExpr(*_SLOT, "count", "slot - coalesce(slots_before, 0) AS burst")
 
 
 def crowded_windows(requests: DataFrame, limit: int, length: int, max_hops: int = MAX_HOPS_PER_BAND) -> DataFrame:
@@ -140,36 +151,29 @@ def crowded_windows(requests: DataFrame, limit: int, length: int, max_hops: int
     requests, refused and first_refused_id.
     """
     requests = requests.select("request_key", "request_id", "ts").withColumn("slot", period_number("ts", length))
-    slots = checkpoint(_suspect_slots(requests, limit, max_hops))
+    slots = checkpoint(_suspect_slots(requests, limit))
     suspects = checkpoint(
-        lookup(sieve(requests, slots, *_SLOT), slots, _SLOT, "inner")
-        .selectExpr(*_SLOT, "burst", "large", "request_id", "unix_micros(ts) AS instant")
+        lookup(requests, broadcast_if_few(slots.drop("count")), _SLOT, "inner")
+        .selectExpr(*_SLOT, "burst", "request_id", "unix_micros(ts) AS instant")
         .distinct()
     )
 
-    hops = suspects.selectExpr(*_BURST, "large", "instant AS start", f"instant + {length}L AS end")
-    chain = _follow_chain(hops.where("NOT large"), length, length)
-    if not slots.where("large").isEmpty():
-        many = checkpoint(hops.where("large").distinct())
+    hops = suspects.selectExpr(*_BURST, "instant AS start", f"instant + {length}L AS end")
+    large = slots.groupBy(*_BURST).agg(F.sum("count").alias("hops")).where(f"hops > {max_hops}")
+    if large.isEmpty():
+        chain = _follow_chain(hops, length, length)
+    else:
+        many = checkpoint(keep_matching(hops, large, *_BURST).distinct())
+        chain = _follow_chain(drop_matching(hops, large, *_BURST), length, length)
         chain = chain.union(_follow_chain(many, length, _narrow_enough(many, length, max_hops)))
 
     windows = (
-        checkpoint(chain)
-        .selectExpr("request_key", "start", "end", "timestamp_micros(start) AS window_start")
+        chain.selectExpr("request_key", "start", "end", "timestamp_micros(start) AS window_start")
         .withColumn("first_slot", period_number("window_start", length))
         .withColumn("slot", F.expr("explode(array(first_slot, first_slot + 1))"))
     )
     members = lookup(suspects, windows, _SLOT, "inner").where("instant >= start AND instant < end")
     window = ["request_key", "window_start"]
-    # Spark cuts each task's share of a window down to its first rows before the shuffle for this rank.
-    first_refused = members.selectExpr(
-        *window,
-        "request_id AS first_refused_id",
-        "row_number() OVER (PARTITION BY request_key, window_start ORDER BY instant, request_id) AS place",
-    ).where(f"place = {limit + 1}")
-    return (
-        members.groupBy(*window)
-        .count()
-        .join(first_refused, window)
-        .selectExpr(*window, "count AS requests", f"count - {limit} AS refused", "first_refused_id")
-    )
+    counted = nth_per_key(members, window, "struct(instant, request_id)", limit + 1, requests=("sum", "1"))
+    refused = (f"requests - {limit} AS refused", "nth.request_id AS first_refused_id")
+    return counted.where(f"requests > {limit}").selectExpr(*window, "requests", *refused)

@@ -8,7 +8,7 @@ per name but does not depend on how many names are alike.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbell.operators.joins import drop_matching, keep_matching, lookup, sieve
+from firmbell.operators.joins import drop_matching, keep_matching, lookup
 from firmbell.operators.merge import first_per_key
 from firmbell.sources.scratch import checkpoint
 
@@ -46,10 +46,8 @@ def _candidates_by_variant(texts: DataFrame, names: DataFrame) -> DataFrame:
     the first of them can win. That bounds a text's candidates however many names resemble it.
     """
     wanted, offered = _deletion_variants(texts, "text").select("text", "variant"), _deletion_variants(names, "spelling")
-    # Nearly all variants of either side have no partner, and are sieved out before they are shuffled.
-    foremost = checkpoint(first_per_key(sieve(offered, wanted, "variant"), ["variant", "first", "second"], ["name"]))
-    pairs = lookup(sieve(wanted, foremost, "variant"), foremost.hint("merge"), "variant", "inner")
-    return pairs.select("text", "name", "spelling")
+    foremost = first_per_key(offered, ["variant", "first", "second"], ["name"])
+    return lookup(wanted, foremost.hint("merge"), "variant", "inner").select("text", "name", "spelling")
 
 
 def nearest_names(texts: DataFrame, names: DataFrame, max_names_per_third: int = MAX_NAMES_PER_THIRD) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbell.operators.joins import broadcast_if_few, keep_matching, lookup, sieve
+from firmbell.operators.joins import broadcast_if_few, keep_few, lookup
 
 _OPENING_LENGTH = 3
 
@@ -29,6 +29,5 @@ def count_contained_terms(texts: DataFrame, terms: DataFrame, group: str) -> Dat
         # Only a piece's first occurrence is kept, which makes the pairs distinct without a shuffle.
         .where("length(term) = _length AND (_start = 1 OR instr(text, term) = _start)")
     )
-    # A short term occurs in nearly every text, so pieces are counted before the exact join can shuffle them.
-    counted = sieve(pieces, terms, "term").groupBy("term", group)
-    return keep_matching(counted.agg(F.expr("count(*) AS matches"), F.expr("min(id) AS first_id")), terms, "term")
+    found = keep_few(pieces, terms, "term").groupBy("term", group)
+    return found.agg(F.expr("count(*) AS matches"), F.expr("min(id) AS first_id"))

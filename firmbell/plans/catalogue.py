@@ -13,7 +13,7 @@ from firmbell.sources.schemas import PRODUCT_COLUMNS, PRODUCT_FIELDS
 
 PUBLISHABLE = "link <> '' AND biospage <> ''"
 REAL_PRODUCT = f"model <> '{TEST_ROW}'"
-REAL_SUBSCRIBER = f"id <> '{TEST_ROW}'"
+REAL_SUBSCRIBER = f"(id IS DISTINCT FROM '{TEST_ROW}')"
 IS_ENTRY = "entry_number IS NOT NULL"
 
 
@@ -22,16 +22,18 @@ def unpack_json_files(json_files: DataFrame, kind: str, fields: dict[str, str])
 
     A file without objects keeps one row with a null entry_number; ``readable`` tells an empty file from a
     corrupt one. Flags are parsed as variants, so that one of the wrong type becomes null and spoils nothing else.
+    A body that is only a part of its file says in ``first_entry`` where its numbers begin.
     """
     declared = ",".join(f"{name}:{'variant' if of == 'boolean' else of}" for name, of in fields.items())
     as_flag = "CASE to_json(entry.{0}) WHEN 'true' THEN true WHEN 'false' THEN false END AS {0}"
     values = (as_flag.format(name) if of == "boolean" else f"entry.{name}" for name, of in fields.items())
+    first_entry = "coalesce(first_entry, 1)" if "first_entry" in json_files.columns else "1"
     return (
         json_files.where(f"file_kind = '{kind}'")
         .withColumn("entries", json_objects("body", declared))
-        .selectExpr("file_id", "file_name", "entries IS NOT NULL AS readable", "entries")
-        .selectExpr("file_id", "file_name", "readable", "posexplode_outer(entries) AS (place, entry)")
-        .selectExpr("file_id", "file_name", "readable", "place + 1 AS entry_number", *values)
+        .selectExpr("file_id", "file_name", f"{first_entry} AS first", "entries IS NOT NULL AS readable", "entries")
+        .selectExpr("file_id", "file_name", "first", "readable", "posexplode_outer(entries) AS (place, entry)")
+        .selectExpr("file_id", "file_name", "readable", "first + place AS entry_number", *values)
     )
 
 

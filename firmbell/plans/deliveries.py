@@ -1,26 +1,29 @@
 """What the send log says about mail usage."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmbell.functions.dates import utc_day
+from firmbell.functions.dates import DAY, MINUTE, epoch_micros, utc_day, wait_text
 
 SEND_COLUMNS = ("send_id", "sent_at", "mail_kind", "ok")
 DELIVERED_UPDATE = "mail_kind = 'update' AND ok AND product IS NOT NULL AND sentversion IS NOT NULL"
 
 
 def distinct_sends(send_log: DataFrame) -> DataFrame:
-    """Each attempt to send once. Works on a table and on a stream."""
-    return send_log.select(*SEND_COLUMNS).distinct()
-
-
-def daily_usage(sends: DataFrame) -> DataFrame:
-    """Per UTC ``send_date``: the mails ``used``, split by kind, those that ``failed``, and the last attempt."""
-    days = sends.groupBy(F.window("sent_at", "1 day")).agg(
-        F.expr("count_if(ok) AS used"),
-        F.expr("count_if(ok AND mail_kind = 'update') AS updates"),
-        F.expr("count_if(ok AND mail_kind = 'confirm') AS confirmations"),
-        F.expr("count_if(NOT ok) AS failed"),
-        F.expr("max(sent_at) AS last_sent_at"),
-    )
-    return days.select(utc_day("window.start").alias("send_date"), "*").drop("window")
+    """Each attempt to send once, with its UTC ``send_date``."""
+    return send_log.select(*SEND_COLUMNS).distinct().withColumn("send_date", utc_day("sent_at"))
+
+
+def sent_earlier_that_day(send_log: DataFrame, moment: datetime) -> int:
+    """How many mails were accepted from the moment's UTC midnight until just before it."""
+    now = epoch_micros(moment)
+    since_midnight = f"sent_at >= timestamp_micros({now - now % DAY}L) AND sent_at < timestamp_micros({now}L)"
+    return send_log.where(f"ok AND {since_midnight}").select("send_id").distinct().count()
+
+
+def usage_line(used: str, limit: int, micros: str) -> Column:
+    """The line that tells operators the mail ``used`` at an instant, and how long it is until the limit resets."""
+    minutes_left = f"(({DAY}L - pmod({micros}, {DAY}L) + {MINUTE // 2}) div {MINUTE})"
+    return F.concat(F.expr(used), F.lit(f"/{limit} daily emails used (resets "), wait_text(minutes_left), F.lit(")"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmbell.functions.embedded import vendor_list
 from firmbell.functions.links import product_link, release_page_links
-from firmbell.operators.joins import lookup, sieve
+from firmbell.operators.joins import keep_few, lookup
 from firmbell.operators.merge import first_per_key, last_per_key
 from firmbell.plans.catalogue import IS_ENTRY
 from firmbell.plans.crawl import read_fetches
@@ -77,7 +77,7 @@ def discover(unknown: DataFrame, crawl_pages: DataFrame, products: DataFrame) ->
     candidates = checkpoint(with_candidate_pages(unknown.select("model", "socket", "maker")))
     first_reading = "min_by(struct(foundversion, founddate), struct(fetched_at, fetch_id)) FILTER (WHERE status = 'ok')"
     pages = (
-        read_fetches(sieve(crawl_pages.where("error IS NULL"), candidates, "url"))
+        read_fetches(keep_few(crawl_pages.where("error IS NULL"), candidates, "url"))
         .groupBy("url")
         .agg(F.expr("bool_or(shows_table) AS shows_table"), F.expr(f"{first_reading} AS reading"))
     )

@@ -5,20 +5,24 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmbell.functions.dates import DAY, HOUR, as_utc, day_literal, day_text, epoch_micros, parse_day
+from firmbell.functions.dates import DAY, HOUR, as_utc, day_literal, day_text, epoch_micros, parse_day, utc_day
 from firmbell.functions.links import unsubscribe_link
-from firmbell.operators.joins import flag_matching, lookup
+from firmbell.operators.joins import flag_matching, keep_matching, lookup
 from firmbell.operators.merge import last_per_key
 from firmbell.plans.catalogue import REAL_SUBSCRIBER, product_per_name
+from firmbell.plans.deliveries import DELIVERED_UPDATE
 from firmbell.settings import EXPIRY_HOURS, TEST_ROW
 from firmbell.sources.scratch import checkpoint
 
 UPDATE_SUBJECT = "New BIOS Update Available"
 
+# Donors first, then by id and by email, with missing ones last.
+_QUEUE = ("NOT donor", "id IS NULL", "coalesce(id, '')", "email IS NULL", "coalesce(email, '')")
 
-def queue_order() -> list[Column | str]:
-    """Donors first, then by id."""
-    return [F.desc("donor"), "id"]
+
+def queue_order() -> list[Column]:
+    """The order in which assessed subscribers are handled."""
+    return [F.expr(key) for key in _QUEUE]
 
 
 def with_signup_age(subscribers: DataFrame, as_of: datetime, expiry_hours: int) -> DataFrame:
@@ -67,12 +71,10 @@ def _beyond_cap(attempted: DataFrame, cap: int) -> Column:
     """True for subscribers who queue behind the send that uses up the cap. A top-k finds it, not a full sort."""
     if cap <= 0:
         return F.lit(True)
-    served = attempted.where("outcome = 'sent'").select("donor", "id").orderBy(*queue_order()).limit(cap)
-    sends, last = served.selectExpr("count(*)", "max(struct(NOT donor AS waits, id))").first()
-    if sends < cap:
-        return F.lit(False)
-    later_id = F.col("id") > last.id
-    return F.expr("NOT donor") & later_id if last.waits else F.expr("NOT donor") | later_id
+    place = F.struct(*queue_order())
+    served = attempted.where("outcome = 'sent'").select(place.alias("place")).orderBy("place").limit(cap)
+    sends, last = served.selectExpr("count(*)", "max(place)").first()
+    return F.lit(False) if sends < cap else place > F.struct(*map(F.lit, last))
 
 
 def plan_run(
@@ -85,10 +87,11 @@ def plan_run(
     ``evaluate_all`` it stops only the mail and goes on expiring and reporting.
     """
     sends = send_log.selectExpr("subscriber_id AS id", "sent_at", "send_id", "ok", "error AS send_error")
-    failing = last_per_key(sends, ["id"], ["sent_at", "send_id"]).where("NOT ok").select("id", "ok", "send_error")
+    ever_failed = keep_matching(sends, sends.where("NOT ok"), "id")
+    failing = last_per_key(ever_failed, ["id"], ["sent_at", "send_id"]).where("NOT ok").select("id", "ok", "send_error")
     attempt = "CASE WHEN outcome <> 'due' THEN outcome WHEN NOT ok THEN 'send_failed' ELSE 'sent' END"
     attempted = checkpoint(
-        assessed.join(failing, "id", "left")
+        lookup(assessed, failing, "id")
         .withColumns({"was_due": F.expr("outcome = 'due'"), "outcome": F.expr(attempt)})
         .drop("ok")
     )
@@ -120,6 +123,29 @@ def with_removals(handled: DataFrame) -> DataFrame:
     )
 
 
+def recover_sends(assessed: DataFrame, send_log: DataFrame, as_of: datetime) -> DataFrame:
+    """Assessed subscribers, of whom those acknowledge their release who are due but were provably mailed it already.
+
+    The proof is an accepted update mail with that product and version, between the release's day and ``as_of``.
+    Such rows are flagged as ``recovered``, and were last contacted no earlier than on the day of that mail.
+    """
+    delivered = send_log.where(f"{DELIVERED_UPDATE} AND sent_at <= timestamp_micros({epoch_micros(as_of)}L)")
+    notice = {"id": "subscriber_id", "mobo": "product", "heldversion": "nullif(sentversion, '')"}
+    proofs = delivered.groupBy(*(F.expr(f"{logged} AS {name}") for name, logged in notice.items()))
+    proven = lookup(assessed, proofs.agg(F.max(utc_day("sent_at")).alias("mailed_on")), list(notice))
+    recovered = F.coalesce((F.col("outcome") == "due") & (F.col("mailed_on") >= parse_day("helddate")), F.lit(False))
+    contacted_since = F.coalesce(parse_day("lastcontacted") > F.col("mailed_on"), F.lit(False))
+    return proven.withColumns({"recovered": recovered, "contacted_since": contacted_since}).withColumns(
+        {
+            "givenversion": F.expr("if(recovered, heldversion, givenversion)"),
+            "givendate": F.expr("if(recovered, helddate, givendate)"),
+            "lastcontacted": F.coalesce(
+                F.when(F.expr("recovered AND NOT contacted_since"), day_text(F.col("mailed_on"))), "lastcontacted"
+            ),
+        }
+    )
+
+
 def update_mails(recipients: DataFrame) -> DataFrame:
     """What the update mail of each assessed subscriber needs. Its id, product and release_date identify a mail."""
     return recipients.withColumns(

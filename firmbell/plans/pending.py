@@ -1,0 +1,157 @@
+"""Saves and operator commands applied to a table in one time order, without walking through them.
+
+Every stored or saved row is a *version*. Commands never change the identifiers that address a row, so a version
+answers to the same targets until it is saved over or deleted. The commands for each target are numbered in time
+order. Those that hit a version are then a range of numbers: from the count at its start to the count at its end.
+"""
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firmbell.operators.joins import find_all, keep_matching, lookup
+from firmbell.operators.ordering import Running, with_running
+from firmbell.plans.commands import ID_OR_EMAIL, IDENTIFIERS, SUBSCRIBER_PATCHES, Patch
+from firmbell.settings import TEST_ROW
+from firmbell.sources.scratch import checkpoint
+
+_NUMBERS_PER_CHUNK = 2**16
+
+
+class CommandSet(NamedTuple):
+    """The commands for one table. A deletion and a lookup are a name and the SQL that picks their identifier."""
+
+    identifiers: Sequence[str]
+    patches: Mapping[str, Patch]
+    deletion: tuple[str, str]
+    search: tuple[str, str]
+
+    def matched_by(self) -> dict[str, str]:
+        """For each command's name, the SQL that picks the identifier that its argument is compared with."""
+        return {name: patch.matched_by for name, patch in self.patches.items()} | dict([self.deletion, self.search])
+
+
+SUBSCRIBER_COMMANDS = CommandSet(
+    IDENTIFIERS, SUBSCRIBER_PATCHES, ("delete_subscriber", ID_OR_EMAIL), ("find_subscriber", ID_OR_EMAIL)
+)
+PRODUCT_COMMANDS = CommandSet(
+    ("id", "model"),
+    {"clear_version": Patch("heldversion", "NULL", "'id'")},
+    ("delete_product", "'id'"),
+    ("find_product", "'model'"),
+)
+
+
+class Applied(NamedTuple):
+    """``rows`` has the last values of every id, whether it is ``deleted``, and how many ``commands`` changed or
+    deleted it. ``hits`` has command_id and id for each row that a command met."""
+
+    rows: DataFrame
+    hits: DataFrame
+
+    def remaining(self) -> DataFrame:
+        """The table after the last save and command."""
+        return self.rows.where("NOT deleted").drop("deleted", "commands")
+
+
+def checked_commands(admin_commands: DataFrame) -> DataFrame:
+    """Each command once, with the ``refusal`` of those that are not even tried."""
+    known = ", ".join(f"'{name}'" for rules in (SUBSCRIBER_COMMANDS, PRODUCT_COMMANDS) for name in rules.matched_by())
+    refusal = f"""CASE WHEN command NOT IN ({known}) THEN 'unknown command'
+                       WHEN coalesce(argument, '') = '' THEN 'missing argument'
+                       WHEN command = 'delete_subscriber' AND argument = '{TEST_ROW}' THEN 'the test row is protected'
+                  END"""
+    return admin_commands.distinct().withColumn("refusal", F.expr(refusal))
+
+
+def _lifetimes(addressed: DataFrame, deletions: DataFrame) -> DataFrame:
+    """For each version: its targets, when it ``ends``, and whether it is ever ``superseded`` or ``deleted``."""
+    ahead = {
+        "next_save": Running("min", "if(version IS NOT NULL AND startswith(target, 'id '), position, NULL)", "after"),
+        "next_deletion": Running("min", "if(version IS NULL, position, NULL)", "after"),
+    }
+    timelines = checkpoint(addressed.unionByName(deletions.select("target", "position"), allowMissingColumns=True))
+    return (
+        with_running(timelines, "target", ["position"], ahead)
+        .where("version IS NOT NULL")
+        .groupBy("version", "position")
+        .agg(
+            F.expr("collect_list(target) AS targets"),
+            F.expr("min(least(next_save, next_deletion)) AS ends"),
+            F.expr("count(next_save) > 0 AS superseded"),
+            F.expr("count(next_deletion) > 0 AS deleted"),
+        )
+    )
+
+
+def _hits(lifetimes: DataFrame, commands: DataFrame) -> DataFrame:
+    """(version, command_id, command) for each command given to a version's target during its life."""
+    marks = lifetimes.selectExpr("*", "explode(targets) AS target").selectExpr(
+        "version", "target", "stack(2, false, position, ends IS NULL, ends) AS (never, position)", "true AS is_mark"
+    )
+    given = commands.selectExpr("*", "false AS never", "false AS is_mark")
+    entries, order = marks.unionByName(given, allowMissingColumns=True), ["never", "position", "is_mark"]
+    earlier = {"number": Running("sum", "int(NOT is_mark)")}
+    numbered = checkpoint(with_running(entries, "target", order, earlier).fillna({"number": 0}))
+    bounds = (F.min("number").alias("low"), F.max("number").alias("high"))
+    spans = numbered.where("is_mark").groupBy("version", "target").agg(*bounds)
+    wanted = (
+        spans.where("low < high")
+        .selectExpr("*", f"explode(sequence(low, high - 1, {_NUMBERS_PER_CHUNK})) AS chunk")
+        .repartition("version", "chunk")
+        .withColumn("number", F.expr(f"explode(sequence(chunk, least(chunk + {_NUMBERS_PER_CHUNK}, high) - 1))"))
+    )
+    by_number = numbered.where("NOT is_mark").select("target", "number", "command_id", "command")
+    return wanted.join(by_number.hint("merge"), ["target", "number"]).select("version", "command_id", "command")
+
+
+def apply_in_time_order(stored: DataFrame, saves: DataFrame, commands: DataFrame, rules: CommandSet) -> Applied:
+    """Apply whole-row saves and ``checked_commands`` by time; at equal times saves go first, then smaller ids."""
+    row = f"struct({', '.join(stored.columns)}) AS row"
+    saved = saves.selectExpr("struct(saved_at AS at, 0 AS turn, save_id AS id) AS position", row).distinct()
+    rows = saved.unionByName(stored.selectExpr(row), allowMissingColumns=True)
+    versions = checkpoint(rows.withColumn("version", F.monotonically_increasing_id()))
+
+    identifier = " ".join(f"WHEN '{name}' THEN {chosen}" for name, chosen in rules.matched_by().items())
+    commands = (
+        commands.where("refusal IS NULL")
+        .selectExpr(
+            "command_id",
+            "command",
+            "struct(issued_at AS at, 1 AS turn, command_id AS id) AS position",
+            f"concat(CASE command {identifier} END, ' ', argument) AS target",
+        )
+        .where("target IS NOT NULL")
+    )
+    targets = ", ".join(f"concat('{name} ', row.{name})" for name in rules.identifiers)
+    addressed = versions.selectExpr("version", "position", f"explode(array_compact(array({targets}))) AS target")
+    named = commands.select("target").union(saves.selectExpr("concat('id ', id)"))
+    deletions = commands.where(F.col("command") == rules.deletion[0])
+    lifetimes = checkpoint(_lifetimes(keep_matching(addressed, named, "target"), deletions))
+    hits = checkpoint(_hits(lifetimes, commands))
+
+    changing = hits.where(F.col("command") != rules.search[0]).groupBy("version")
+    tallies = changing.agg(F.count("*").alias("commands"), F.collect_set("command").alias("given"))
+    known = versions.join(lifetimes.drop("position").join(tallies, "version", "left"), "version", "left")
+    patched = {
+        patch.column: F.expr(f"if(array_contains(given, '{name}'), {patch.value}, {patch.column})")
+        for name, patch in rules.patches.items()
+    }
+    last = known.where("superseded IS NOT TRUE").select("row.*", "deleted", "given").withColumns(patched)
+    ids = versions.select("version", "row.id")
+    totals = tallies.join(ids, "version").groupBy("id").agg(F.sum("commands").alias("commands"))
+    facts = ("deleted IS TRUE AS deleted", "coalesce(commands, 0) AS commands")
+    return Applied(
+        lookup(last, totals, "id").selectExpr(*stored.columns, *facts),
+        lookup(hits, ids, "version", "inner").select("command_id", "id"),
+    )
+
+
+def command_results(commands: DataFrame, hits: DataFrame) -> DataFrame:
+    """One row for each row that a command hit or found, or else one row with the ``error`` that tells why none."""
+    described = commands.select("command_id", "command", "argument", "refusal")
+    answered = find_all(described, hits.withColumn("met", F.lit(True)), "command_id")
+    error = "if(met, NULL, coalesce(refusal, 'no such row')) AS error"
+    return answered.selectExpr("command_id", "command", "argument", "id", error)

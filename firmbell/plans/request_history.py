@@ -1,0 +1,126 @@
+"""Carries the replay of subscription requests over from run to run, so that a late request acts at its own time.
+
+For each address that was ever touched, the history holds its rows as they were before the first request ('origin'),
+its submits and unsubscribes, and the rows that the last replay left ('result'). A run replays the addresses that
+its requests touch from their origin. It then changes only what this replay gives otherwise than the last, so that
+what other jobs have written in between, such as the release last mailed, stays.
+
+If another job has added, removed or verified a row of an address, the old requests no longer explain its rows. Its
+history then starts afresh ('restart') from the rows as they stand, and even a late request acts on those.
+"""
+
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firmbell.operators.joins import drop_matching, flag_matching, keep_matching, lookup
+from firmbell.plans.subscriptions import ABOUT_ADDRESS, ABOUT_ID, Replay
+from firmbell.sources.schemas import SUBSCRIBER_COLUMNS
+from firmbell.sources.scratch import checkpoint
+
+_REQUEST = ("event_id", "ts", "kind", "address", "subscriber_id", "product")
+_ROW = f"struct({', '.join(SUBSCRIBER_COLUMNS)})"
+
+
+def _stacked(*frames: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
+def touched_by(requests: DataFrame, subscribers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The addresses that requests name, directly or through a confirmed id, and all stored rows that they concern."""
+    clicked = checkpoint(keep_matching(subscribers, requests.where(ABOUT_ID).selectExpr("subscriber_id AS id"), "id"))
+    addresses = requests.where(ABOUT_ADDRESS).select("address").union(clicked.select("email"))
+    named = keep_matching(subscribers, addresses.toDF("email"), "email")
+    return addresses, checkpoint(named.union(clicked.where("email IS NULL")))
+
+
+def still_valid(history: DataFrame, addresses: DataFrame, stored: DataFrame) -> DataFrame:
+    """The history of the addresses since their last restart, flagged ``outdated`` where the stored rows belie it."""
+    history = checkpoint(keep_matching(history, addresses, "address"))
+    spans = history.groupBy("address").agg(
+        F.expr("max(run_number) AS last"), F.expr("max(if(kind = 'restart', run_number, 0)) AS since")
+    )
+    valid = lookup(history, spans, "address", "inner").where("run_number >= if(kind = 'result', last, since)")
+    left = valid.where("kind = 'result'").selectExpr("address", "row.id", "row.verified", "1 AS side")
+    found = stored.selectExpr("email AS address", "id", "verified", "-1 AS side")
+    differing = left.union(found).groupBy("address", "id", "verified").agg(F.sum("side").alias("surplus"))
+    return checkpoint(flag_matching(valid, differing.where("surplus <> 0"), "address", "outdated"))
+
+
+def ids_awaiting_confirms(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Each subscriber_id that may have a row in the replay, and from which run on earlier confirms count for it."""
+    known = _stacked(requests.where(ABOUT_ADDRESS), history.where("NOT outdated"))
+    entries = known.where("kind IN ('submit', 'origin')")
+    return entries.groupBy("subscriber_id").agg(F.expr("min(if(kind = 'origin', run_number, 0)) AS first_run"))
+
+
+@dataclass
+class ResumedReplay:
+    """New distinct ``requests`` on the ``stored`` rows that they touch, after a ``still_valid`` history, if any."""
+
+    stored: DataFrame
+    requests: DataFrame
+    history: DataFrame | None = None
+    earlier_confirms: DataFrame | None = None
+
+    def _kept(self, *kinds: str) -> DataFrame:
+        return self.history.where(~F.col("outdated") & F.col("kind").isin(*kinds))
+
+    def _fresh_origins(self) -> DataFrame:
+        if self.history is None:
+            return self.stored
+        return drop_matching(self.stored, self.history.where("NOT outdated").selectExpr("address AS email"), "email")
+
+    @cached_property
+    def replay(self) -> Replay:
+        """Old and new requests together, from the origins of the addresses."""
+        origins, requests = self._fresh_origins(), self.requests
+        if self.history is not None:
+            origins = checkpoint(origins.union(self._kept("origin").select("row.*")))
+            requests = _stacked(requests, self._kept("submit", "unsubscribe").select(*_REQUEST), self.earlier_confirms)
+        return Replay(origins, requests, bystanders=self.stored.limit(0))
+
+    def of_new_requests(self, rows: DataFrame) -> DataFrame:
+        """Those rows of the replay whose event_id is that of a new request."""
+        return rows if self.history is None else keep_matching(rows, self.requests, "event_id")
+
+    def settle(self, products: DataFrame, reset_date_on_switch: bool) -> tuple[DataFrame, DataFrame]:
+        """The changed subscriber rows, flagged as ``removed`` or not, and the entries to add to the history."""
+        key = "struct(id, email) AS row_key"
+        survivors = self.replay.final_rows(products, reset_date_on_switch).where("NOT removed")
+        replayed = survivors.selectExpr(key, f"{_ROW} AS row", "struct(created_at, switched_at) AS causes")
+        both = replayed.join(self.stored.selectExpr(key, f"{_ROW} AS stored"), "row_key", "full")
+        if self.history is None:
+            both = both.selectExpr("*", "if(false, causes, NULL) AS earlier")
+        else:
+            results = self._kept("result").selectExpr("struct(row.id, row.email) AS row_key", "causes AS earlier")
+            both = both.join(results, "row_key", "left")
+        both = checkpoint(both)
+        return _changes(both, reset_date_on_switch), self._entries(both)
+
+    def _entries(self, both: DataFrame) -> DataFrame:
+        entries = [
+            self.requests.where(ABOUT_ADDRESS).select(*_REQUEST),
+            self._fresh_origins().selectExpr(
+                "'origin' AS kind", "email AS address", "id AS subscriber_id", f"{_ROW} AS row"
+            ),
+            both.selectExpr("'result' AS kind", "row.email AS address", "row", "causes"),
+        ]
+        if self.history is not None:
+            entries.append(self.history.where("outdated").selectExpr("'restart' AS kind", "address").distinct())
+        return _stacked(*entries).where("address IS NOT NULL")
+
+
+def _changes(both: DataFrame, reset_date_on_switch: bool) -> DataFrame:
+    """A row that the same request created as before takes over only its verification, and a switch that is new."""
+    is_new = "stored IS NULL OR causes.created_at IS DISTINCT FROM earlier.created_at"
+    switched = f"{is_new} OR causes.switched_at IS DISTINCT FROM earlier.switched_at"
+    taken_if = dict.fromkeys(SUBSCRIBER_COLUMNS, is_new)
+    taken_if.update(verified="true", mobo=switched, givenversion=switched)
+    if reset_date_on_switch:
+        taken_if["givendate"] = switched
+    merged = (f"if(row IS NOT NULL AND ({test}), row, stored).{name} AS {name}" for name, test in taken_if.items())
+    changed = both.selectExpr(*merged, "row IS NULL AS removed", "stored")
+    return changed.where(f"removed OR {_ROW} IS DISTINCT FROM stored").drop("stored")

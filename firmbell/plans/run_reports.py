@@ -1,19 +1,28 @@
 """What a run tells the operators: one row of counters, and one row for each thing that changed or went wrong."""
 
-from datetime import date
+import logging
+from datetime import date, datetime
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmbell.functions.dates import day_literal
+from firmbell.functions.dates import day_literal, epoch_micros
+from firmbell.plans.deliveries import sent_earlier_that_day, usage_line
+from firmbell.settings import DAILY_SEND_LIMIT
 
 _COUNTERS = ("total", "success", "errors", "deleted", "found")
+SUMMARY_ITEMS = (*_COUNTERS, "usage")
+
+log = logging.getLogger(__name__)
 
 
 class RunReport(NamedTuple):
-    """``summary`` has job and the counters; ``details`` has job, status, id, model and detail."""
+    """``summary`` has job and the ``SUMMARY_ITEMS``. ``details`` has job, status, id, model and detail, and for the
+    report messages is_error, old_version, value and donor."""
 
     summary: DataFrame
     details: DataFrame
@@ -31,41 +40,68 @@ def combine_reports(*reports: RunReport) -> RunReport:
 
 def _summary(rows: DataFrame, job: str, **counters: str) -> DataFrame:
     values = (f"bigint({counters.get(name, 'NULL')}) AS {name}" for name in _COUNTERS)
-    return rows.selectExpr(f"'{job}' AS job", *values)
+    return rows.selectExpr(f"'{job}' AS job", *values, "string(NULL) AS usage")
+
+
+def _details(rows: DataFrame, job: str, **columns: str) -> DataFrame:
+    columns = {"model": "model", "old_version": "string(NULL)", "donor": "false", **columns}
+    names = ("model", "detail", "is_error", "old_version", "value", "donor")
+    described = (f"{columns[name]} AS {name}" for name in names)
+    return rows.selectExpr(f"'{job}' AS job", "outcome AS status", "id", *described)
 
 
-def _details(rows: DataFrame, job: str, model: str, detail: str) -> DataFrame:
-    return rows.selectExpr(f"'{job}' AS job", "outcome AS status", "id", f"{model} AS model", f"{detail} AS detail")
+def _usage(send_log: DataFrame, as_of: datetime) -> Column:
+    """The day's usage after the run's ``success``. It is a courtesy, so it is null if the log cannot be counted."""
+    try:
+        earlier = sent_earlier_that_day(send_log, as_of)
+    except (Py4JJavaError, PySparkException):
+        log.exception("the mail already sent on the day of %s could not be counted", as_of)
+        return F.expr("string(NULL)")
+    return usage_line(f"success + {earlier}", DAILY_SEND_LIMIT, f"{epoch_micros(as_of)}L")
 
 
 def release_report(checked: DataFrame) -> RunReport:
     """The report on the result of ``check_releases``."""
     job = "release_update"
     updated, failed = "outcome = 'updated'", "outcome = 'error'"
-    change = "concat(old_version, ' -> ', heldversion)"
     return RunReport(
         _summary(checked, job, total="count(*)", success=f"count_if({updated})", errors=f"count_if({failed})"),
-        _details(checked.where(f"{updated} OR {failed}"), job, "model", f"coalesce(error_class, {change})"),
+        _details(
+            checked.where(f"{updated} OR {failed}"),
+            job,
+            detail="coalesce(error_class, concat(old_version, ' -> ', heldversion))",
+            is_error=failed,
+            old_version="old_version",
+            value=f"if({failed}, error_class, heldversion)",
+        ),
     )
 
 
-def notify_report(handled: DataFrame) -> RunReport:
+def notify_report(handled: DataFrame, send_log: DataFrame, as_of: datetime) -> RunReport:
     """The report on the result of ``plan_run``."""
     job = "notify"
     sent, expired, failed = "outcome = 'sent'", "outcome = 'expired'", "outcome IN ('product_not_found', 'send_failed')"
     counters = {"success": f"count_if({sent})", "errors": f"count_if({failed})", "deleted": f"count_if({expired})"}
-    detail = "CASE outcome WHEN 'sent' THEN givenversion WHEN 'send_failed' THEN send_error END"
     return RunReport(
-        _summary(handled, job, total="count(*)", **counters),
-        _details(handled.where(f"{sent} OR {expired} OR {failed}"), job, "mobo", detail),
+        _summary(handled, job, total="count(*)", **counters).withColumn("usage", _usage(send_log, as_of)),
+        _details(
+            handled.where(f"{sent} OR {expired} OR {failed}"),
+            job,
+            model="mobo",
+            detail="CASE outcome WHEN 'sent' THEN givenversion WHEN 'send_failed' THEN send_error END",
+            is_error=failed,
+            value=f"if({sent}, givenversion, NULL)",
+            donor="donor",
+        ),
     )
 
 
 def discovery_report(discovered: DataFrame, known: DataFrame) -> RunReport:
     """The report on the result of ``discover``. Its total is the number of products ``known`` before."""
-    job = "discovery"
-    counters = {"success": "count_if(outcome = 'added')", "errors": "count_if(outcome <> 'added')", "found": "count(*)"}
+    job, failed = "discovery", "outcome <> 'added'"
+    counters = {"success": f"count_if(NOT {failed})", "errors": f"count_if({failed})", "found": "count(*)"}
+    described = {"detail": "coalesce(heldversion, biospage)", "is_error": failed, "value": f"if({failed}, NULL, maker)"}
     return RunReport(
         _summary(discovered, job, **counters).withColumn("total", known.selectExpr("count(*)").scalar()),
-        _details(discovered, job, "model", "coalesce(heldversion, biospage)"),
+        _details(discovered, job, **described),
     )

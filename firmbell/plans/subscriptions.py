@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from firmbell.functions.dates import day_text, utc_day
 from firmbell.functions.links import confirm_link, unsubscribe_link
-from firmbell.operators.joins import flag_possible, lookup
+from firmbell.operators.joins import flag_matching, lookup
 from firmbell.operators.ordering import Running, with_running
 from firmbell.plans.catalogue import product_per_name
 from firmbell.plans.signups import ACCEPTED_SUBMIT, validate
@@ -68,11 +68,11 @@ class Replay:
 
     @classmethod
     def of_log(cls, subscribers: DataFrame, events: DataFrame, check_address: bool = True) -> "Replay":
-        """The replay of a raw event log, which may hold copies. Rows that it does not name are never shuffled."""
+        """The replay of a raw event log, which may hold copies. Rows that it does not name are not replayed."""
         requests = checkpoint(subscription_requests(events, check_address).distinct())
-        named = flag_possible(subscribers, requests.selectExpr("address AS email"), ["email"], "named")
+        named = flag_matching(subscribers, requests.selectExpr("address AS email"), "email", "named")
         confirmed = requests.where(ABOUT_ID).selectExpr("subscriber_id AS id")
-        stored = flag_possible(named, confirmed, ["id"], "clicked")
+        stored = flag_matching(named, confirmed, "id", "clicked")
         concerned, bystanders = stored.where("named OR clicked"), stored.where("NOT (named OR clicked)")
         return cls(checkpoint(concerned.select(*SUBSCRIBER_COLUMNS)), requests, bystanders.select(*SUBSCRIBER_COLUMNS))
 
@@ -188,7 +188,8 @@ class Replay:
         )
 
     def final_rows(self, products: DataFrame, reset_date_on_switch: bool = False) -> DataFrame:
-        """``rows_ever`` as subscriber rows after the last request, flagged as ``created`` and as ``removed``.
+        """``rows_ever`` as subscriber rows after the last request, flagged as ``removed``, with the positions of the
+        submits that they were ``created_at`` and last ``switched_at``.
 
         A new row acknowledges its product's current release. A switch takes over the new product's version but
         keeps the old date, unless ``reset_date_on_switch`` is set.
@@ -215,12 +216,21 @@ class Replay:
                 "verified_at IS NOT NULL OR if(created, false, stored.verified) AS verified",
                 "if(created, created_on, stored.signupdate) AS signupdate",
                 "if(created, false, stored.donator) AS donator",
-                "created",
+                "position AS created_at",
+                "if(switched, last_submit.position, NULL) AS switched_at",
                 "ends IS NOT NULL AS removed",
             )
         )
 
-    def final_subscribers(self, products: DataFrame, reset_date_on_switch: bool = False) -> DataFrame:
-        """The subscriber table after the last request."""
-        survivors = self.final_rows(products, reset_date_on_switch).where("NOT removed")
-        return survivors.select(*SUBSCRIBER_COLUMNS).union(self.bystanders)
+    def consent_changes(self) -> DataFrame:
+        """By how much the rows ``present`` and ``unconfirmed`` under a subscriber_id change at each ``ts``.
+
+        Stored rows come with a null time, before all others.
+        """
+        lives = self.rows_ever().selectExpr("*", "int(kind = 'submit' OR stored.verified IS FALSE) AS waits")
+        steps = """stack(3, position.ts, 1, waits,
+                            verified_at.ts, 0, -waits,
+                            ends.ts, -1, if(verified_at IS NULL, -waits, 0)) AS (ts, present, unconfirmed)"""
+        replayed = lives.selectExpr("subscriber_id", steps).where("present = 1 OR ts IS NOT NULL")
+        untouched = self.bystanders.selectExpr("id", "NULL", "1", "int(verified IS FALSE)")
+        return replayed.union(untouched).where("subscriber_id IS NOT NULL")

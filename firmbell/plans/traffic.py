@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbell.functions.addresses import request_key
+from firmbell.functions.dates import MINUTE, period_number
+from firmbell.operators.joins import keep_few
+from firmbell.sources.scratch import checkpoint
 
-REQUEST_COLUMNS = ("request_id", "ts", "ip")
+CLIENT_MINUTE = ("request_key", "window_start")
 
 
 def with_request_key(rows: DataFrame) -> DataFrame:
@@ -14,16 +17,28 @@ def with_request_key(rows: DataFrame) -> DataFrame:
 
 
 def distinct_requests(request_log: DataFrame) -> DataFrame:
-    """Each request with an ip once, as request_id, ts and request_key. Works on a table and on a stream."""
-    return with_request_key(request_log.where("ip IS NOT NULL").select(*REQUEST_COLUMNS).distinct()).drop("ip")
+    """Each request with an ip once, as request_id, ts and request_key."""
+    return with_request_key(request_log.where("ip IS NOT NULL").select("request_id", "ts", "ip").distinct()).drop("ip")
 
 
-def minute_rates(request_log: DataFrame) -> DataFrame:
-    """The number of ``requests`` per request_key and clock minute, which begins at window_start."""
-    minutes = distinct_requests(request_log).groupBy("request_key", F.window("ts", "1 minute")).count()
-    return minutes.selectExpr("request_key", "window.start AS window_start", "count AS requests")
+def by_minute(request_log: DataFrame) -> DataFrame:
+    """The requests with an ip as request_id, request_key and the window_start of their clock minute, with copies."""
+    minute = F.timestamp_micros(period_number("ts", MINUTE) * MINUTE)
+    return with_request_key(request_log).select("request_id", "request_key", minute.alias("window_start"))
 
 
-def minutes_over_limit(request_log: DataFrame, limit: int) -> DataFrame:
+def minute_rates(requests: DataFrame) -> DataFrame:
+    """From ``by_minute`` to the number of distinct ``requests`` per client and minute."""
+    return requests.distinct().groupBy(*CLIENT_MINUTE).agg(F.expr("count(*) AS requests"))
+
+
+def over_limit(rates: DataFrame, limit: int) -> DataFrame:
     """The ``minute_rates`` above the limit, with their ``excess``."""
-    return minute_rates(request_log).where(f"requests > {limit}").selectExpr("*", f"requests - {limit} AS excess")
+    return rates.where(f"requests > {limit}").selectExpr("*", f"requests - {limit} AS excess")
+
+
+def minutes_over_limit(request_log: DataFrame, limit: int) -> DataFrame:
+    """``over_limit`` for a whole log. Only minutes that exceed the limit with their copies are rid of those."""
+    requests = by_minute(request_log)
+    suspects = checkpoint(requests.groupBy(*CLIENT_MINUTE).count().where(f"count > {limit}"))
+    return over_limit(minute_rates(keep_few(requests, suspects, *CLIENT_MINUTE)), limit)

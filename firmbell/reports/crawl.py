@@ -1,15 +1,18 @@
 """How the crawl went: what pages showed, and which fetches failed and why."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmbell.functions.dates import parse_day
+from firmbell.functions.dates import day_literal, parse_day
 from firmbell.functions.errors import error_class
 from firmbell.operators.joins import lookup
 from firmbell.operators.merge import last_per_key
 from firmbell.operators.ordering import number_rows
 from firmbell.plans.catalogue import REAL_SUBSCRIBER, with_subscriber_count
 from firmbell.plans.crawl import DECIDING_ORDER, counted_crawl_results, crawl_results, read_fetches
+from firmbell.settings import RUN_DATE
 from firmbell.sources.scratch import checkpoint
 from firmbell.sources.tables import Source, read_table, read_tables
 
@@ -99,19 +102,20 @@ def dead_pages(spark: SparkSession, source: Source) -> DataFrame:
     return with_subscriber_count(dead, subscribers.where(REAL_SUBSCRIBER))
 
 
-def withdrawn_releases(spark: SparkSession, source: Source) -> DataFrame:
+def withdrawn_releases(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
     """Find the products whose page has gone back to a release older than the one on file.
 
     The daily check ignores these, yet the vendor may have pulled a bad release. ``runs`` counts the latest
     readings in a row that were older, which tells a withdrawal from a stale cache, and ``subscribers`` those who
-    have acknowledged the version on file.
+    have acknowledged the version on file. A date on file that lies after ``run_date`` is a fault in the catalogue
+    and no withdrawal; ``blocked_products`` reports those.
     """
     pages, products, subscribers = read_tables(spark, source, "crawl_pages", "products", "subscribers")
     readings = crawl_results(pages).where("status = 'ok'").withColumnRenamed("product_id", "id")
     # The same version under an earlier date is a corrected date, not a withdrawal.
     older = (parse_day("founddate") < parse_day("helddate")) & F.expr("foundversion IS DISTINCT FROM heldversion")
     still_older = (
-        readings.join(products, "id")
+        readings.join(products.where(parse_day("helddate") <= day_literal(run_date)), "id")
         .withColumn("older", older)
         .selectExpr("*", "max(if(NOT older, run_date, NULL)) OVER (PARTITION BY id) AS last_current")
         .where("older AND (last_current IS NULL OR run_date > last_current)")

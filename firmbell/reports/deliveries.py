@@ -1,13 +1,16 @@
-"""What was mailed: usage of the daily limit, repeats, delays and failures."""
+"""What was mailed: usage of the daily limit, repeats, delays, failures and mail without consent."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmbell.functions.dates import DAY, HOUR, MINUTE, utc_day, wait_text
-from firmbell.operators.joins import lookup
+from firmbell.functions.dates import DAY, HOUR, parse_day, utc_day
+from firmbell.operators.joins import flag_matching, lookup
+from firmbell.operators.ordering import Running, nth_per_key, with_running
 from firmbell.plans.catalogue import REAL_SUBSCRIBER
-from firmbell.plans.deliveries import DELIVERED_UPDATE, daily_usage, distinct_sends
-from firmbell.settings import DAILY_SEND_LIMIT, PROMISED_NOTICE_HOURS
+from firmbell.plans.deliveries import DELIVERED_UPDATE, distinct_sends, usage_line
+from firmbell.plans.subscriptions import Replay
+from firmbell.settings import DAILY_SEND_LIMIT, EXPIRY_HOURS, PROMISED_NOTICE_HOURS
+from firmbell.sources.scratch import checkpoint
 from firmbell.sources.tables import Source, read_table, read_tables
 
 _NOTICE = ("subscriber_id", "product", "sentversion")
@@ -16,27 +19,10 @@ _NOTICE = ("subscriber_id", "product", "sentversion")
 def daily_send_usage(spark: SparkSession, source: Source, limit: int = DAILY_SEND_LIMIT) -> DataFrame:
     """Track each day's mail against the limit, with the time it was reached and the usage line for the report."""
     sends = distinct_sends(read_table(spark, source, "send_log"))
-    # Spark cuts each task's share of a day down to its first ``limit`` sends before the shuffle for this rank.
-    reached = (
-        sends.withColumn("send_date", utc_day("sent_at"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY send_date ORDER BY ok DESC, sent_at) AS place")
-        .where(f"place = {limit} AND ok")
-        .selectExpr("send_date", "sent_at AS limit_reached_at")
-    )
-    minutes_left = f"({DAY}L - pmod(unix_micros(last_sent_at), {DAY}L) + {MINUTE // 2}) div {MINUTE}"
-    return (
-        daily_usage(sends)
-        .join(reached, "send_date", "left")
-        .withColumn("minutes_left", F.expr(minutes_left))
-        .withColumn("wait", wait_text("minutes_left"))
-        .selectExpr(
-            "send_date",
-            "used",
-            "failed",
-            f"{limit} - used AS remaining",
-            "limit_reached_at",
-            f"concat(used, '/{limit} daily emails used (resets ', wait, ')') AS usage_line",
-        )
+    totals = {"used": ("sum", "int(ok)"), "failed": ("sum", "int(NOT ok)"), "last": ("max", "unix_micros(sent_at)")}
+    days = nth_per_key(sends, ["send_date"], "if(ok, sent_at, NULL)", limit, **totals)
+    return days.withColumn("usage_line", usage_line("used", limit, "last")).selectExpr(
+        "send_date", "used", "failed", f"{limit} - used AS remaining", "nth AS limit_reached_at", "usage_line"
     )
 
 
@@ -99,9 +85,13 @@ def failing_recipients(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def unmailed_signups(spark: SparkSession, source: Source) -> DataFrame:
-    """List the unconfirmed signups whose confirmation mails all failed, and who will expire without a link."""
-    send_log, subscribers = read_tables(spark, source, "send_log", "subscribers")
+def unmailed_signups(spark: SparkSession, source: Source, expiry_hours: int = EXPIRY_HOURS) -> DataFrame:
+    """List the unconfirmed signups whose confirmation mails all failed, so that they have no link to click.
+
+    The first notification run after ``expires_at`` removes them. It is null for those that no run ever removes,
+    because their product is unknown or their signup date cannot be read.
+    """
+    send_log, subscribers, products = read_tables(spark, source, "send_log", "subscribers", "products")
     undelivered = (
         send_log.where("mail_kind = 'confirm'")
         .selectExpr("subscriber_id AS id", "send_id", "sent_at", "ok", "error")
@@ -116,4 +106,37 @@ def unmailed_signups(spark: SparkSession, source: Source) -> DataFrame:
         .where("NOT delivered")
     )
     waiting = subscribers.where(f"{REAL_SUBSCRIBER} AND NOT verified").join(undelivered, "id")
-    return waiting.select("id", "email", "signupdate", "attempts", "last_attempt_at", "last_error")
+    deadline = F.timestamp_micros(F.unix_date(parse_day("signupdate")).cast("bigint") * DAY + expiry_hours * HOUR)
+    return (
+        flag_matching(waiting, products.selectExpr("model AS mobo"), "mobo", "product_known")
+        .withColumn("expires_at", F.when(F.col("product_known"), deadline))
+        .select("id", "email", "signupdate", "attempts", "last_attempt_at", "last_error", "expires_at")
+    )
+
+
+def unconsented_mail(spark: SparkSession, source: Source) -> DataFrame:
+    """List the update mails that went to ids that were 'unknown', 'unsubscribed' or 'unconfirmed' at that moment.
+
+    The request log is replayed over the subscriber table, and a mail is judged by the requests strictly before it.
+    ``left_at`` is when an unsubscribed recipient's last row was deleted.
+    """
+    send_log, subscribers, events = read_tables(spark, source, "send_log", "subscribers", "subscription_events")
+    delivered = send_log.where("mail_kind = 'update' AND ok")
+    mails = delivered.selectExpr("send_id", "subscriber_id", "sent_at AS ts", "product").distinct()
+    entries = mails.unionByName(Replay.of_log(subscribers, events).consent_changes(), allowMissingColumns=True)
+    timeline = checkpoint(entries.withColumn("is_change", F.isnull("send_id")))
+    so_far = {
+        "rows_left": Running("sum", "present"),
+        "rows_unconfirmed": Running("sum", "unconfirmed"),
+        "last_left": Running("max", "if(present < 0, ts, NULL)"),
+    }
+    judged = with_running(timeline, "subscriber_id", ["ts", "is_change", "send_id"], so_far).where("NOT is_change")
+    return judged.selectExpr(
+        "send_id",
+        "subscriber_id",
+        "ts AS sent_at",
+        "product",
+        """CASE WHEN rows_left IS NULL THEN 'unknown' WHEN rows_left = 0 THEN 'unsubscribed'
+                WHEN rows_left = rows_unconfirmed THEN 'unconfirmed' END AS reason""",
+        "if(rows_left = 0, last_left, NULL) AS left_at",
+    ).where("reason IS NOT NULL")

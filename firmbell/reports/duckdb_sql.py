@@ -43,7 +43,8 @@ GROUP BY id, model, biospage"""
 WITHDRAWN_RELEASES = f"""
 WITH readings AS (
     SELECT *, {day("founddate")} < {day("helddate")} AND foundversion IS DISTINCT FROM heldversion AS older
-    FROM ({rules.CRAWL_RESULTS}) JOIN products ON id = product_id WHERE status = 'ok')
+    FROM ({rules.CRAWL_RESULTS}) JOIN products ON id = product_id
+    WHERE status = 'ok' AND {day("helddate")} <= DATE '2025-10-06')
 SELECT id, model, heldversion, helddate, max_by(foundversion, run_date) AS foundversion,
     max_by(founddate, run_date) AS founddate, count(*) AS runs,
     (SELECT count(*) FROM subscribers s WHERE s.id <> 'dummy' AND mobo = model AND givenversion = heldversion)
@@ -137,9 +138,11 @@ SELECT id, mobo, CASE WHEN given IS NULL THEN 'unreadable_date' WHEN given > hel
 FROM (SELECT *, {day("givendate")} AS given, {day("helddate")} AS held FROM ({rules.assessed()}))
 WHERE outcome = 'up_to_date' AND reason IS NOT NULL"""
 
-UNMAILED_SIGNUPS = """
+UNMAILED_SIGNUPS = f"""
 SELECT id, email, signupdate, count(DISTINCT send_id) AS attempts, max(sent_at) AS last_attempt_at,
-    last(error ORDER BY sent_at, send_id) AS last_error
+    last(error ORDER BY sent_at, send_id) AS last_error,
+    any_value(if(mobo IN (SELECT model FROM products), to_timestamp(epoch({day("signupdate")}) + 50 * 3600), NULL))
+        AS expires_at
 FROM subscribers JOIN send_log ON subscriber_id = id AND mail_kind = 'confirm'
 WHERE id <> 'dummy' AND verified = false GROUP BY ALL HAVING NOT bool_or(ok)"""
 

@@ -12,8 +12,20 @@ from firmbell.sources.scratch import checkpoint
 from firmbell.sources.tables import Source, read_table, read_tables
 
 
-def subscribers_by_identifier(spark: SparkSession, source: Source) -> DataFrame:
-    """Answer all pending lookups of subscribers, by email if the argument has an '@' and by id otherwise."""
+def _one_lookup(table: DataFrame, column: str, argument: str, **described: str) -> DataFrame:
+    """The rows that one given argument finds, in the columns of the bulk lookups. The filter reaches the scan."""
+    asked = (F.lit(value).alias(name) for name, value in {"argument": argument, **described}.items())
+    return table.where(F.col(column) == argument).select(F.expr("bigint(NULL) AS command_id"), *asked, "*")
+
+
+def subscribers_by_identifier(spark: SparkSession, source: Source, identifier: str | None = None) -> DataFrame:
+    """Answer all pending lookups of subscribers, by email if the argument has an '@' and by id otherwise.
+
+    With an ``identifier``, return just the rows that this one finds.
+    """
+    if identifier is not None:
+        column = "email" if "@" in identifier else "id"
+        return _one_lookup(read_table(spark, source, "subscribers"), column, identifier, matched_by=column)
     commands, subscribers = read_tables(spark, source, "admin_commands", "subscribers")
     requests = (
         commands_named(commands, "find_subscriber")
@@ -27,8 +39,10 @@ def subscribers_by_identifier(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def product_by_name(spark: SparkSession, source: Source) -> DataFrame:
-    """Answer all pending lookups of products by exact name."""
+def product_by_name(spark: SparkSession, source: Source, name: str | None = None) -> DataFrame:
+    """Answer all pending lookups of products by exact name, or return just the products of one given ``name``."""
+    if name is not None:
+        return _one_lookup(read_table(spark, source, "products"), "model", name)
     commands, products = read_tables(spark, source, "admin_commands", "products")
     requests = commands_named(commands, "find_product").where("argument <> ''").drop("command")
     return find_all(requests, products.selectExpr("model AS argument", "*"), "argument")

@@ -24,10 +24,10 @@ def notify_outcomes(spark: SparkSession, source: Source, as_of: datetime = AS_OF
 def notify_schedule(spark: SparkSession, source: Source, as_of: datetime = AS_OF, cap: int = SEND_CAP) -> DataFrame:
     """Queue all due subscribers, donors first, and tell on which day each is mailed at one capped run a day."""
     assessed = assess_subscribers(*read_tables(spark, source, "subscribers", "products"), as_of)
-    due = assessed.where("outcome = 'due'").select("id", "mobo", "donor")
+    due = assessed.where("outcome = 'due'").select("id", "mobo", "donor", "email")
     runs_before = f"(queue_position - 1) div {cap}"
     return number_rows(due, queue_order(), "queue_position").selectExpr(
-        "*",
+        "* EXCEPT (email)",
         f"{runs_before} + 1 AS run_number",
         f"date_add(DATE'{as_utc(as_of).date()}', int({runs_before})) AS mail_date",
     )

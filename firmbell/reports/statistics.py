@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmbell.operators.joins import drop_matching, lookup
+from firmbell.operators.joins import drop_matching, find_all
 from firmbell.plans.catalogue import REAL_PRODUCT, REAL_SUBSCRIBER, with_subscriber_count
 from firmbell.plans.statistics import bar_chart, pie_chart, product_figures, recent_updates
 from firmbell.settings import RUN_DATE, TEST_ROW
@@ -31,7 +31,7 @@ def stats_base(spark: SparkSession, source: Source) -> DataFrame:
     dates = ("signupdate", "lastcontacted", "givendate")
     followers = subscribers.where(f"mobo <> '{TEST_ROW}'").selectExpr("id AS subscriber_id", "mobo", *dates)
     return (
-        lookup(followers, products.selectExpr(*of_product), "mobo")
+        find_all(followers, products.selectExpr(*of_product), "mobo")
         .unionByName(unsubscribed_products(spark, source).selectExpr(*of_product), allowMissingColumns=True)
         .select("subscriber_id", "product_id", "mobo", *dates, "socket", "maker", "helddate", "heldversion")
     )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmbell.functions.dates import utc_day, utc_week
-from firmbell.operators.joins import sieve
+from firmbell.operators.joins import keep_few
 from firmbell.plans.signups import validate
-from firmbell.plans.traffic import distinct_requests, minute_rates, minutes_over_limit, with_request_key
+from firmbell.plans.traffic import by_minute, distinct_requests, minute_rates, minutes_over_limit, with_request_key
 from firmbell.settings import REQUEST_LIMIT
 from firmbell.sources.scratch import checkpoint
 from firmbell.sources.tables import Source, read_table, read_tables
@@ -45,7 +45,7 @@ def signup_abuse_keys(spark: SparkSession, source: Source, limit: int = REQUEST_
         )
         .where("spam_submits > 0")
     )
-    their_requests = sieve(with_request_key(request_log), spammers, "request_key")
+    their_requests = keep_few(with_request_key(request_log), spammers, "request_key")
     floods = minutes_over_limit(their_requests, limit).groupBy("request_key").count()
     profiles = spammers.join(floods, "request_key", "left")
     return profiles.selectExpr(*spammers.columns, "coalesce(count, 0) AS over_limit_minutes")
@@ -88,7 +88,7 @@ def approx_heavy_request_keys(spark: SparkSession, source: Source) -> DataFrame:
 def approx_request_rate_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate per day how many requests clients make in a minute, to see whether the limit fits."""
     return (
-        minute_rates(read_table(spark, source, "request_log"))
+        minute_rates(by_minute(read_table(spark, source, "request_log")))
         .withColumn("request_date", utc_day("window_start"))
         .groupBy("request_date")
         .agg(

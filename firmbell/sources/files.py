@@ -12,6 +12,10 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._system.exists(self._path(path))
+
     def is_folder(self, path: str) -> bool:
         """Whether the path exists and is a folder."""
         return self._system.isDirectory(self._path(path))

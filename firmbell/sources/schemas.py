@@ -53,3 +53,17 @@ SCHEMAS = {
     "request_log": "request_id bigint, ts timestamp, ip string, http_method string, url_path string, "
     "user_agent string, search_socket string, search_term string",
 }
+
+# The tables of which a run may write just the changed rows, and the columns that tell their rows apart.
+# Ids drawn for signups are unchecked, but an address never gets a second row from a signup.
+TABLE_KEYS = {
+    "products": ["id"],
+    "subscribers": ["id", "email"],
+    "applied_subscriber_saves": ["id"],
+    "streamed_releases": ["id"],
+    "live_alerts": ["subscriber_id", "release_date"],
+    "live_confirmations": ["event_id"],
+    "live_crawl_results": ["product_id", "run_date"],
+    "live_over_limit": ["request_key", "window_start"],
+    "live_send_usage": ["send_date"],
+}

@@ -27,18 +27,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def _spread(pages: DataFrame) -> DataFrame:
-    """Pages compress so well that a small file is much work. Share it out if the scan alone would leave cores idle."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(cores) if 2 * pages.rdd.getNumPartitions() <= cores else pages
-
-
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """A table of a data folder or warehouse, under its declared schema, which spares Spark a job to infer one."""
     if isinstance(source, CurrentTables):
         return source.read(name)
-    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
-    return _spread(table) if name == "crawl_pages" else table
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
 
 
 def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:

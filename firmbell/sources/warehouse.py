@@ -2,12 +2,13 @@
 
 A run writes each of its tables to a new folder and then leaves one marker::
 
-    <output>/products/000003-5f2c81d0-release_update_2025-10-06/part-....parquet
-    <output>/run_summary/000003-5f2c81d0-release_update_2025-10-06/part-....parquet
-    <output>/_finished/000003-5f2c81d0-release_update_2025-10-06
+    <output>/products/00000003-5f2c81d0-release_update_2025-10-06/part-....parquet
+    <output>/run_summary/00000003-5f2c81d0-release_update_2025-10-06/part-....parquet
+    <output>/_finished/00000003
 
-Readers look only at folders that have a marker. So the tables of a run appear together or not at all, and
-nothing is ever overwritten or deleted. Runs on one output folder must follow one another.
+The last marker lists the folders that count. So the tables of a run appear together or not at all, and nothing is
+ever overwritten or deleted. A run may write only the rows that it changed, to ``<table>_changes``; readers merge
+those in until the table is next written whole. Runs on one output folder must follow one another.
 """
 
 import json
@@ -17,12 +18,14 @@ from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmbell.operators.joins import lookup
+from firmbell.operators.merge import apply_changes
 from firmbell.session import side_by_side
 from firmbell.sources.files import Files
-from firmbell.sources.schemas import SCHEMAS
+from firmbell.sources.schemas import SCHEMAS, TABLE_KEYS
 from firmbell.sources.scratch import new_folder
 from firmbell.sources.tables import read_table
 
@@ -42,6 +45,11 @@ def _run_name(folder: str) -> str:
     return folder.split("-", 2)[2]
 
 
+def changes_of(table: str) -> str:
+    """The name under which the changed rows of a table are written."""
+    return f"{table}_changes"
+
+
 class Warehouse:
     """The input tables under ``data_dir``, overlaid by what finished runs wrote under ``output_dir``.
 
@@ -54,34 +62,45 @@ class Warehouse:
         self.data_dir = data_dir
         self.output_dir = str(output_dir).rstrip("/") if output_dir else new_folder(spark)
         self._files = Files(spark, self.output_dir)
-        self._finished = self._files.names_in(self.path(_FINISHED))
+        markers = self._files.names_in(self.path(_FINISHED))
+        self.run_number = int(markers[-1]) + 1 if markers else 1
+        self._runs = self._last_listing(markers)
 
     def path(self, *names: str) -> str:
         """A path inside the output folder."""
         return "/".join((self.output_dir, *names))
 
-    def has_finished(self, run: str) -> bool:
-        """Whether a run of this name has been published, and so need not be done again."""
-        if finished := any(_run_name(folder) == run for folder in self._finished):
+    def has_finished(self, run: str, options: Mapping | None = None) -> bool:
+        """Whether a run of this name has been published, and so need not be done again.
+
+        Raises ValueError if it has, but with other options, since its result would then not be the one asked for.
+        """
+        used = [listed["options"] for folder, listed in self._runs.items() if _run_name(folder) == run]
+        if used and used[-1] != options:
+            raise ValueError(f"{run} has already finished with the options {used[-1]}, not {options}")
+        if used:
             log.info("%s has already finished under %s", run, self.output_dir)
-        return finished
+        return bool(used)
 
     def versions(self, table: str, run: str | None = None) -> list[str]:
-        """The folders that finished runs, or only those named ``run``, wrote for a table, oldest first."""
-        written = set(self._files.names_in(self.path(table))) if self._finished else set()
-        return [folder for folder in self._finished if folder in written and run in (None, _run_name(folder))]
+        """The folders of a table that count, or only those of runs named ``run``, oldest first."""
+        written = (folder for folder, listed in self._runs.items() if table in listed["tables"])
+        return [folder for folder in written if run in (None, _run_name(folder))]
+
+    def holds(self, table: str) -> bool:
+        """Whether any run has written the table, whole or in part."""
+        return bool(self.versions(table) or self.versions(changes_of(table)))
 
     def size(self, table: str, versions: Sequence[str]) -> int:
         """The bytes in the given folders of a table."""
         return sum(self._files.size(self.path(table, folder)) for folder in versions)
 
     def read(self, table: str, run: str | None = None) -> DataFrame:
-        """The table as last written, or as the run of that name left it. An input table needs no earlier run."""
-        versions = self.versions(table, run)
-        if versions or table not in SCHEMAS:
-            return self.read_versions(table, versions[-1:])
-        rows = read_table(self.spark, self.data_dir, table)
-        return self._with_published_snapshot(rows) if table == "json_files" else rows
+        """The table as it stands, or as the run of that name wrote it. An input table needs no earlier run."""
+        if run is None and (pending := self.versions(changes_of(table))):
+            whole = self._read_whole(table) if self.versions(table) or table in SCHEMAS else None
+            return apply_changes(whole, self.read_versions(changes_of(table), pending), TABLE_KEYS[table])
+        return self._read_whole(table, run)
 
     def read_log(self, table: str) -> DataFrame:
         """A table that every run adds to, such as an outbox."""
@@ -109,36 +128,80 @@ class Warehouse:
             return reduce(DataFrame.union, map(reader.parquet, paths)).select(*schema.names)
         return reader.parquet(*paths)
 
-    def publish(self, run: str, tables: Mapping[str, DataFrame]) -> None:
-        """Write the tables side by side, then mark the run as finished. A failed write fails the run."""
-        number = int(self._finished[-1].partition("-")[0]) + 1 if self._finished else 1
-        folder = f"{number:06d}-{uuid.uuid4().hex[:8]}-{run}"
-        side_by_side(self.spark, [partial(self._write, table, folder, rows) for table, rows in tables.items()])
-        if self._files.names_in(self.path(_FINISHED)) != self._finished:
+    def as_changes(self, rows: DataFrame) -> DataFrame:
+        """Whole rows, with a column ``removed`` if some are to go, as changes that the next run publishes."""
+        removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
+        return rows.withColumns({"removed": removed, "run_number": F.lit(self.run_number)})
+
+    def publish(
+        self,
+        run: str,
+        tables: Mapping[str, DataFrame],
+        options: Mapping | None = None,
+        replaces: Mapping[str, Sequence[str]] | None = None,
+        rows_per_file: int | None = None,
+    ) -> None:
+        """Write the tables side by side, then mark the run as finished. A failed write fails the run.
+
+        ``replaces`` names folders of tables that no longer count afterwards. Earlier copies and changes of a keyed
+        table are replaced without being named, so the list stays short however long a stream runs.
+        """
+        folder = f"{self.run_number:08d}-{uuid.uuid4().hex[:8]}-{run}"
+        writes = [partial(self._write, table, folder, rows, rows_per_file) for table, rows in tables.items()]
+        side_by_side(self.spark, writes)
+
+        outdated = [name for table in tables.keys() & TABLE_KEYS.keys() for name in (table, changes_of(table))]
+        replaced = {**{table: self.versions(table) for table in outdated}, **(replaces or {})}
+        runs = {
+            earlier: listed | {"tables": left}
+            for earlier, listed in self._runs.items()
+            if (left := [table for table in listed["tables"] if earlier not in replaced.get(table, ())])
+        }
+        runs[folder] = {"tables": list(tables), "options": options}
+        if self._files.exists(marker := self.path(_FINISHED, f"{self.run_number:08d}")):
             raise RuntimeError(f"another run finished under {self.output_dir} meanwhile; start {run} again")
-        self._files.create(self.path(_FINISHED, folder))
-        self._finished.append(folder)
+        self._files.create(marker, json.dumps(runs))
+        self._runs, self.run_number = runs, self.run_number + 1
         log.info("%s published %s under %s", run, ", ".join(tables), self.output_dir)
 
+    def _last_listing(self, markers: Sequence[str]) -> dict[str, dict]:
+        for marker in reversed(markers):
+            try:
+                return json.loads(self._files.read(self.path(_FINISHED, marker)))
+            except json.JSONDecodeError:
+                log.warning("run %s under %s stopped while leaving its marker", marker, self.output_dir)
+        return {}
+
+    def _read_whole(self, table: str, run: str | None = None) -> DataFrame:
+        versions = self.versions(table, run)
+        if versions or table not in SCHEMAS:
+            return self.read_versions(table, versions[-1:])
+        rows = read_table(self.spark, self.data_dir, table)
+        return self._with_published_snapshot(rows) if table == "json_files" else rows
+
     def _with_published_snapshot(self, json_files: DataFrame) -> DataFrame:
         """Once a snapshot has been published here, its lines replace the catalogue files of the input."""
         if not (snapshots := self.versions(SNAPSHOT)):
             return json_files
-        pieces = self.spark.read.text(self.path(SNAPSHOT, snapshots[-1])).selectExpr(
-            "monotonically_increasing_id() AS file_id",
+        lines = self.spark.read.text(self.path(SNAPSHOT, snapshots[-1])).selectExpr(
+            "bigint(regexp_extract(_metadata.file_name, '^part-([0-9]+)', 1)) AS file_id",
             "'catalogue' AS file_kind",
             "_metadata.file_name",
             "concat('[', value, ']') AS body",
+            "int(get_json_object(value, '$.entry_number')) AS first_entry",
         )
-        return json_files.where("file_kind <> 'catalogue'").unionByName(pieces)
+        return json_files.where("file_kind <> 'catalogue'").unionByName(lines, allowMissingColumns=True)
 
-    def _write(self, table: str, folder: str, rows: DataFrame) -> None:
+    def _write(self, table: str, folder: str, rows: DataFrame, rows_per_file: int | None) -> None:
         path = self.path(table, folder)
         if table in _JSON_TABLES:
-            rows.write.json(path, ignoreNullFields=False)
+            place_in_file = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
+            rows.selectExpr(f"{place_in_file} + 1 AS entry_number", "*").write.json(path, ignoreNullFields=False)
         elif table in _DAY_COLUMNS:
             # Rebalancing gives a day few files, yet splits a large day over many tasks.
             rows.hint("rebalance", _DAY_COLUMNS[table]).write.parquet(path, partitionBy=_DAY_COLUMNS[table])
+        elif rows_per_file:
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         else:
             rows.write.parquet(path)
         self._files.create(f"{path}/{_SCHEMA_FILE}", rows.schema.json())

@@ -13,18 +13,16 @@ BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
 
 
-def _cut_into_files(warehouse: Warehouse, log: str, path: str, batches: int) -> str:
-    """Copy a log that is kept as one file to consecutive pieces, since a file stream advances by whole files.
+def _pass_on_new_rows(warehouse: Warehouse, log: str, batches: int) -> str:
+    """Write the rows that are new in a log kept as one file to several files, and return the name of their table.
 
-    If the file has grown it is copied again, and its old rows arrive as copies. Returns the table of the pieces.
+    A file stream advances by whole files, and never looks at a file again. Rows are told apart by the log's id, so
+    it does not matter whether the file has grown or been replaced.
     """
-    pieces = f"{log}_arrivals"
-    run = f"{pieces}_{Files(warehouse.spark, path).size(path)}_bytes"
-    if not warehouse.has_finished(run):
-        rows = warehouse.spark.read.schema(SCHEMAS[log]).parquet(path)
-        files = batches * max(1, rows.rdd.getNumPartitions())
-        ranged = rows.selectExpr("*", "_metadata.row_index AS arrival").repartitionByRange(files, "arrival")
-        warehouse.publish(run, {pieces: ranged.drop("arrival")})
+    pieces, rows = f"{log}_arrivals", warehouse.read(log)
+    new = warehouse.not_yet_logged(pieces, rows, rows.columns[0])
+    if (count := new.count()) or not warehouse.versions(pieces):
+        warehouse.publish(pieces, {pieces: new}, rows_per_file=math.ceil(count / batches))
     return pieces
 
 
@@ -35,8 +33,8 @@ def read_arrivals(warehouse: Warehouse, log: str, batches: int = BATCHES) -> Dat
     """
     folder = watched = table_path(warehouse.data_dir, log)
     if not Files(warehouse.spark, folder).is_folder(folder):
-        pieces = _cut_into_files(warehouse, log, folder, batches)
-        folder, watched = warehouse.path(pieces, warehouse.versions(pieces)[-1]), warehouse.path(pieces, "*")
+        finished = warehouse.versions(pieces := _pass_on_new_rows(warehouse, log, batches))
+        folder, watched = warehouse.path(pieces, finished[-1]), warehouse.path(pieces, f"{{{','.join(finished)}}}")
     files = len(warehouse.spark.read.schema(SCHEMAS[log]).parquet(folder).inputFiles())
     per_batch = min(max(1, math.ceil(files / batches)), MAX_FILES_PER_BATCH)
     return warehouse.spark.readStream.schema(SCHEMAS[log]).option("maxFilesPerTrigger", per_batch).parquet(watched)

@@ -1,35 +1,32 @@
-"""Running counts of requests and of mail. Both are the batch plans, applied to a stream.
+"""Running counts of requests and of mail.
 
-To count a copy once and a late row in its own period, the streams remember every id and every count. Where rows
-are known to arrive within some time, ``max_delay`` (such as '7 days') bounds that state and ignores later rows.
+To count a copy once and a late row in its own period, the streams log what they have seen by the hour. A batch reads
+back only the hours that it touches. So no row is ever too late, and there is no state that grows in the executors.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from firmbell.plans.deliveries import SEND_COLUMNS, daily_usage, distinct_sends
-from firmbell.plans.traffic import REQUEST_COLUMNS, minutes_over_limit
+from firmbell.functions.dates import HOUR
+from firmbell.operators.joins import keep_matching
+from firmbell.plans.deliveries import SEND_COLUMNS, distinct_sends
+from firmbell.plans.traffic import CLIENT_MINUTE, by_minute, minute_rates, over_limit
 from firmbell.settings import DAILY_SEND_LIMIT, REQUEST_LIMIT
+from firmbell.sources.ledger import Ledger, by_period
+from firmbell.sources.scratch import checkpoint
 from firmbell.sources.warehouse import Warehouse
 from firmbell.streaming.arrivals import BATCHES, read_arrivals
-from firmbell.streaming.live_table import keep_current
-
-
-def _countable(arrivals: DataFrame, instant: str, max_delay: str | None) -> DataFrame:
-    """The stream with its watermark, and with the copies that lie close together already merged.
-
-    Unlike a table, a stream is not thinned before the shuffle that removes its copies, so a sender stuck in a
-    loop would otherwise swamp one task.
-    """
+from firmbell.streaming.live_table import detach, keep_current
 
-    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+SEEN_REQUESTS = Ledger("seen_requests", by_period("window_start", HOUR))
+SEEN_SENDS = Ledger("seen_sends", by_period("sent_at", HOUR))
 
-    thinned = arrivals.mapInArrow(merge_copies, arrivals.schema)
-    return thinned.withWatermark(instant, max_delay) if max_delay else thinned
+_SEND_COUNTS = {
+    "used": "ok",
+    "updates": "ok AND mail_kind = 'update'",
+    "confirmations": "ok AND mail_kind = 'confirm'",
+    "failed": "NOT ok",
+}
 
 
 def over_limit_stream(
@@ -38,12 +35,20 @@ def over_limit_stream(
     output_dir: str | None = None,
     batches: int = BATCHES,
     limit: int = REQUEST_LIMIT,
-    max_delay: str | None = None,
 ) -> DataFrame:
     """Watch the requests for clients that make more in a clock minute than the limit allows."""
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    requests = _countable(read_arrivals(warehouse, "request_log", batches).select(*REQUEST_COLUMNS), "ts", max_delay)
-    return keep_current(warehouse, "live_over_limit", minutes_over_limit(requests, limit))
+    warehouse, table = Warehouse(spark, data_dir, output_dir), "live_over_limit"
+
+    def recount(batch: DataFrame) -> dict[str, DataFrame]:
+        requests = batch = detach(spark, batch)
+        if (earlier := SEEN_REQUESTS.near(warehouse, batch)) is not None:
+            requests = batch.unionByName(keep_matching(earlier, batch, *CLIENT_MINUTE))
+        return {table: over_limit(minute_rates(requests), limit), **SEEN_REQUESTS.entries(batch)}
+
+    schema = "request_key string, window_start timestamp, requests bigint, excess bigint"
+    arrivals = by_minute(read_arrivals(warehouse, "request_log", batches))
+    keep_current(warehouse, "over_limit", arrivals, recount, {table: schema})
+    return warehouse.read(table)
 
 
 def send_usage_stream(
@@ -52,10 +57,20 @@ def send_usage_stream(
     output_dir: str | None = None,
     batches: int = BATCHES,
     limit: int = DAILY_SEND_LIMIT,
-    max_delay: str | None = None,
 ) -> DataFrame:
     """Keep a running count of each day's mail against the limit as delivery results arrive."""
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    sends = _countable(read_arrivals(warehouse, "send_log", batches).select(*SEND_COLUMNS), "sent_at", max_delay)
-    usage = daily_usage(distinct_sends(sends)).drop("last_sent_at").selectExpr("*", f"used > {limit} AS over_limit")
-    return keep_current(warehouse, "live_send_usage", usage)
+    warehouse, table = Warehouse(spark, data_dir, output_dir), "live_send_usage"
+
+    def add(batch: DataFrame) -> dict[str, DataFrame]:
+        new = checkpoint(SEEN_SENDS.unseen(warehouse, distinct_sends(detach(spark, batch)), "send_id"))
+        counts = new.selectExpr("send_date", *(f"bigint({test}) AS {name}" for name, test in _SEND_COUNTS.items()))
+        if warehouse.holds(table):
+            counts = counts.union(keep_matching(warehouse.read(table), new, "send_date").select(*counts.columns))
+        days = counts.groupBy("send_date").agg(*(F.sum(name).alias(name) for name in _SEND_COUNTS))
+        seen = SEEN_SENDS.entries(new.select("send_id", "sent_at"))
+        return {table: days.withColumn("over_limit", F.col("used") > limit), **seen}
+
+    schema = f"send_date date, {', '.join(f'{name} bigint' for name in _SEND_COUNTS)}, over_limit boolean"
+    arrivals = read_arrivals(warehouse, "send_log", batches).select(*SEND_COLUMNS)
+    keep_current(warehouse, "send_usage", arrivals, add, {table: schema})
+    return warehouse.read(table)

@@ -1,7 +1,7 @@
 """Keyed tables that streams keep current, on plain Parquet.
 
-A micro-batch writes only the rows it changed, to ``<name>_changes``, so that it costs what it brings and not what
-the table holds. Once enough changes have gathered, they are folded into a full copy under ``<name>``.
+A micro-batch writes only the rows it changed, so that it costs what it brings and not what the table holds. Readers
+see them at once through ``Warehouse.read``. Once enough changes have gathered, they are folded into a full copy.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -11,21 +11,10 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from firmbell.operators.merge import last_per_key
+from firmbell.sources.ledger import publish_with_ledgers
+from firmbell.sources.schemas import SCHEMAS
 from firmbell.sources.scratch import checkpoint
-from firmbell.sources.warehouse import Warehouse
-
-# The live tables and their keys, which are never null.
-LIVE_TABLES = {
-    "live_alerts": ["subscriber_id", "release_date"],
-    "live_confirmations": ["event_id"],
-    "live_crawl_results": ["product_id", "run_date"],
-    "live_over_limit": ["request_key", "window_start"],
-    "live_products": ["id"],
-    "live_saved_subscribers": ["id"],
-    "live_send_usage": ["send_date"],
-    "live_subscribers": ["created", "row_key"],
-}
+from firmbell.sources.warehouse import Warehouse, changes_of
 
 # Changes are folded after this many batches, and when a stream has caught up and they reach this share of the copy.
 MAX_PENDING_BATCHES = 64
@@ -33,7 +22,7 @@ MIN_SHARE_TO_FOLD = 0.1
 
 STATE_PARTITIONS_SETTING = "spark.firmbell.statePartitions"
 
-# Without a watermark, state grows with the log. RocksDB keeps it on disk and uploads only what a batch changed.
+# State has a row for each product or release. RocksDB keeps it on disk and uploads only what a batch changed.
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -86,55 +75,35 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
                     spark.conf.set(name, value)
 
 
-def _pending_changes(warehouse: Warehouse, name: str) -> list[str]:
-    last_copy = max(warehouse.versions(name), default="")
-    return [version for version in warehouse.versions(f"{name}_changes") if version > last_copy]
+def _is_worth_folding(warehouse: Warehouse, table: str) -> bool:
+    pending = warehouse.size(changes_of(table), warehouse.versions(changes_of(table)))
+    return not warehouse.holds(table) or pending > MIN_SHARE_TO_FOLD * warehouse.size(table, warehouse.versions(table))
 
 
-def read_live_table(warehouse: Warehouse, name: str) -> DataFrame:
-    """A live table as of its last finished batch, also while its stream runs or after it was stopped."""
-    if not (pending := _pending_changes(warehouse, name)):
-        return warehouse.read(name)
-    key = LIVE_TABLES[name]
-    changes = warehouse.read_versions(f"{name}_changes", pending)
-    latest = last_per_key(changes, key, ["batch_id", "NOT removed"])
-    changed = latest.where("NOT removed").select(*changes.drop("removed", "batch_id").columns)
-    if not warehouse.versions(name):
-        return changed
-    return changed.unionByName(warehouse.read(name).join(changes, key, "left_anti"))
+def keep_current(
+    warehouse: Warehouse, name: str, stream: DataFrame, handle: BatchHandler, tables: Mapping[str, StructType | str]
+) -> None:
+    """Work off everything that has arrived on the stream of that name, keeping keyed tables of these schemas current.
 
+    ``handle`` turns a micro-batch into what to publish, all at once. For each keyed table that is the changed rows,
+    with a column ``removed`` if rows can go. A batch may be repeated after a stop, which must do no harm.
+    """
+    empty = {table: no_rows(warehouse.spark, schema) for table, schema in tables.items()}
 
-def _fold(warehouse: Warehouse, name: str) -> None:
-    warehouse.publish(f"{name}_copy", {name: read_live_table(warehouse, name)})
+    def whole(table: str) -> DataFrame:
+        return warehouse.read(table) if warehouse.holds(table) or table in SCHEMAS else empty[table]
 
-
-def keep_current(
-    warehouse: Warehouse,
-    name: str,
-    stream: DataFrame,
-    handle: BatchHandler | None = None,
-    seed: DataFrame | None = None,
-    schema: str | None = None,
-) -> DataFrame:
-    """Apply everything that has arrived on the stream to a live table, and return that table.
-
-    The table starts as ``seed``, or else empty, with the given schema or the stream's. ``handle`` turns a
-    micro-batch into tables to publish. The one under ``name`` holds the changed rows, with a column ``removed`` if
-    rows can go; without a handler, the batch itself does. Changed rows carry whole values and never increments,
-    so a batch that is repeated after a stop does no harm.
-    """
-    start = no_rows(warehouse.spark, schema or stream.schema) if seed is None else seed
-    if seed is not None and not warehouse.versions(name):
-        warehouse.publish(f"{name}_copy", {name: seed})
+    def fold(chosen: list[str]) -> None:
+        if chosen:
+            warehouse.publish(f"{name}_copy", {table: whole(table) for table in chosen})
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        tables = dict(handle(batch)) if handle else {name: batch}
-        changed = tables.pop(name)
-        removed = "removed" if "removed" in changed.columns else "false AS removed"
-        tables[f"{name}_changes"] = changed.selectExpr(*start.columns, removed, f"{batch_id}L AS batch_id")
-        warehouse.publish(f"{name}_batch_{batch_id}", tables)
-        if len(_pending_changes(warehouse, name)) >= MAX_PENDING_BATCHES:
-            _fold(warehouse, name)
+        published = dict(handle(batch))
+        for table in tables:
+            changes = warehouse.as_changes(published.pop(table))
+            published[changes_of(table)] = changes.select(*empty[table].columns, "removed", "run_number")
+        publish_with_ledgers(warehouse, f"{name}_batch_{batch_id}", published)
+        fold([table for table in tables if len(warehouse.versions(changes_of(table))) >= MAX_PENDING_BATCHES])
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(availableNow=True)
     with _stream_settings(warehouse.spark):
@@ -143,10 +112,4 @@ def keep_current(
         query.awaitTermination()
     finally:
         query.stop()
-
-    last_copy, pending = warehouse.versions(name)[-1:], _pending_changes(warehouse, name)
-    if warehouse.size(f"{name}_changes", pending) > MIN_SHARE_TO_FOLD * warehouse.size(name, last_copy):
-        _fold(warehouse, name)
-    elif not last_copy:
-        warehouse.publish(f"{name}_copy", {name: start})
-    return read_live_table(warehouse, name)
+    fold([table for table in tables if _is_worth_folding(warehouse, table)])

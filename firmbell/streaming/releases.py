@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from firmbell.functions.dates import is_newer, parse_day
 from firmbell.functions.errors import error_class
-from firmbell.operators.joins import lookup, sieve
+from firmbell.operators.joins import flag_matching, lookup
 from firmbell.operators.merge import first_per_key
 from firmbell.plans.catalogue import REAL_SUBSCRIBER
 from firmbell.plans.crawl import DECIDING_ORDER, product_attempts
 from firmbell.plans.releases import SIGHTING_ORDER, dated_sightings
-from firmbell.sources.tables import read_table
+from firmbell.sources.schemas import SCHEMAS, TABLE_KEYS
 from firmbell.sources.warehouse import Warehouse
 from firmbell.streaming.arrivals import BATCHES, read_arrivals
-from firmbell.streaming.live_table import LIVE_TABLES, detach, keep_current
+from firmbell.streaming.live_table import detach, keep_current
 
 
 def _new_firsts(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -32,19 +32,27 @@ def crawl_result_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep one crawl result per product and run as fetches arrive, replacing a failure when a retry succeeds."""
-    warehouse = Warehouse(spark, data_dir, output_dir)
+    warehouse, table = Warehouse(spark, data_dir, output_dir), "live_crawl_results"
     attempts = product_attempts(read_arrivals(warehouse, "crawl_pages", batches))
-    deciding = _new_firsts(attempts, LIVE_TABLES["live_crawl_results"], DECIDING_ORDER)
+    deciding = _new_firsts(attempts, TABLE_KEYS[table], DECIDING_ORDER)
     results = deciding.withColumn("error_class", error_class("status", "error")).drop("attempt", "error")
-    return keep_current(warehouse, "live_crawl_results", results)
+    keep_current(warehouse, "crawl_results", results, lambda batch: {table: batch}, {table: results.schema})
+    return warehouse.read(table)
 
 
 def release_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep every product's held release current from the sightings, and quarantine those with an unreadable date."""
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    products = read_table(spark, data_dir, "products")
+    """Keep every product's held release current from the sightings, and quarantine those with an unreadable date.
+
+    Returns each product's release, and whether this stream has ever ``changed`` it.
+    """
+    warehouse, streamed = Warehouse(spark, data_dir, output_dir), "streamed_releases"
+    # A product's best sighting only ever improves, so every batch can be held against the table as it is now.
+    products = warehouse.read("products").selectExpr("*", "struct(id, heldversion, helddate) AS held", "false AS own")
+    if warehouse.holds(streamed):
+        own = warehouse.read(streamed).selectExpr("struct(id, heldversion, helddate) AS held")
+        products = flag_matching(products.drop("own"), own, "held", "own")
     # An undated sighting is a group of its own, so it comes through once however often it is delivered.
     sightings = (
         read_arrivals(warehouse, "release_sightings", batches)
@@ -56,15 +64,16 @@ def release_stream(
     def apply(batch: DataFrame) -> dict[str, DataFrame]:
         batch = detach(spark, batch)
         dated = batch.where("undated_id IS NULL").selectExpr("product_id AS id", "foundversion", "founddate")
-        newer = products.join(dated, "id").where(is_newer("founddate", "helddate"))
-        release = {"heldversion": F.expr("foundversion"), "helddate": F.expr("founddate"), "changed": F.lit(True)}
-        return {
-            "live_products": newer.withColumns(release),
-            "undated_sightings": batch.where("undated_id IS NOT NULL").drop("undated_id", "release_date"),
-        }
+        # A release that the stream wrote itself also gives way to an earlier sighting of the same day.
+        newer = products.join(dated, "id").where(is_newer("founddate", "helddate") | F.col("own"))
+        updated = newer.withColumns({"heldversion": F.col("foundversion"), "helddate": F.col("founddate")})
+        undated = batch.where("undated_id IS NOT NULL").drop("undated_id", "release_date")
+        return {"products": updated, streamed: updated, "undated_sightings": undated}
 
-    table = keep_current(warehouse, "live_products", best, apply, seed=products.withColumn("changed", F.lit(False)))
-    return table.select("id", "heldversion", "helddate", "changed")
+    tables = {"products": SCHEMAS["products"], streamed: "id string, heldversion string, helddate string"}
+    keep_current(warehouse, "releases", best, apply, tables)
+    releases = warehouse.read("products").select("id", "heldversion", "helddate")
+    return flag_matching(releases, warehouse.read(streamed), "id", "changed")
 
 
 def release_alert_stream(
@@ -73,7 +82,7 @@ def release_alert_stream(
     """Fan each newly sighted release out to the subscribers who are behind it, one alert each. No mail is sent."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     audience = (
-        read_table(spark, data_dir, "subscribers")
+        warehouse.read("subscribers")
         .where(REAL_SUBSCRIBER)
         .withColumn("given_day", parse_day("givendate"))
         .selectExpr("id AS subscriber_id", "mobo AS model", "coalesce(givendate, '') = '' AS knows_none", "given_day")
@@ -83,8 +92,9 @@ def release_alert_stream(
 
     def fan_out(batch: DataFrame) -> dict[str, DataFrame]:
         batch = detach(spark, batch).withColumnRenamed("seen_at", "first_seen_at")
-        alerts = lookup(sieve(audience, batch, "model"), batch, "model", "inner")
+        alerts = lookup(audience, batch, "model", "inner")
         return {"live_alerts": alerts.where("knows_none OR given_day < release_date")}
 
     schema = "subscriber_id string, release_date date, model string, foundversion string, first_seen_at timestamp"
-    return keep_current(warehouse, "live_alerts", releases, fan_out, schema=schema)
+    keep_current(warehouse, "release_alerts", releases, fan_out, {"live_alerts": schema})
+    return warehouse.read("live_alerts")

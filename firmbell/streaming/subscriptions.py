@@ -1,84 +1,63 @@
 """Streams of subscription requests and of saved subscriber rows.
 
 Requests take effect in the order of their time, not of their arrival, so a late one can overturn what followed
-it. The two request streams therefore keep what they have seen in a table, and replay the history of just those
+it. The two request streams therefore keep what they have seen in ledgers, and replay the history of just those
 addresses and ids that a batch touches. Unlike state per key, that can be split when one key is very busy.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmbell.functions.dates import HOUR
-from firmbell.operators.joins import sieve
+from firmbell.functions.dates import DAY
+from firmbell.jobs.applied import unapplied_saves
+from firmbell.jobs.subscriptions import answer_requests
+from firmbell.operators.joins import keep_matching, lookup
 from firmbell.operators.merge import last_per_key
-from firmbell.plans.signups import match_confirmations, rejected_submits, submits_and_confirms
-from firmbell.plans.subscriptions import ABOUT_ADDRESS, ABOUT_ID, Replay, subscription_requests
+from firmbell.plans.signups import match_confirmations, submits_and_confirms
+from firmbell.plans.subscriptions import subscription_requests
 from firmbell.settings import CONFIRM_HOURS
-from firmbell.sources.schemas import SAVE_ORDER
+from firmbell.sources.ledger import Ledger, by_period
+from firmbell.sources.schemas import SAVE_ORDER, SCHEMAS, SUBSCRIBER_COLUMNS
 from firmbell.sources.scratch import checkpoint
-from firmbell.sources.tables import read_table, read_tables
 from firmbell.sources.warehouse import Warehouse
 from firmbell.streaming.arrivals import BATCHES, read_arrivals
 from firmbell.streaming.live_table import detach, keep_current
 
-REJECTED = "live_rejected_signups"
-
-
-def _with_earlier(warehouse: Warehouse, seen: str, batch: DataFrame) -> DataFrame:
-    """The batch and all rows seen before it. After a stop, these may include the batch itself."""
-    return warehouse.read_history(seen).unionByName(batch) if warehouse.versions(seen) else batch
+SEEN_SIGNUPS = Ledger("seen_signups", by_period("ts", DAY))
 
 
-def _replay_touched(subscribers: DataFrame, history: DataFrame, batch: DataFrame) -> Replay:
-    """The replay of every address that the batch names, directly or through a confirmed id.
-
-    The sieves let some further addresses through, but each with its whole history, so those come out as they were.
-    """
-    stored = subscribers.selectExpr("*", "id AS subscriber_id", "email AS address")
-    by_address, confirmed = history.where(ABOUT_ADDRESS), batch.where(ABOUT_ID)
-    holders = stored.select("subscriber_id", "address").union(by_address.select("subscriber_id", "address"))
-    through_ids = sieve(holders, confirmed, "subscriber_id").select("address")
-    touched = checkpoint(batch.where(ABOUT_ADDRESS).select("address").union(through_ids))
-
-    without_address = sieve(stored.where("address IS NULL"), confirmed, "subscriber_id")
-    rows = checkpoint(sieve(stored, touched, "address").union(without_address))
-    requests = sieve(by_address, touched, "address")
-    their_ids = rows.select("subscriber_id").union(requests.select("subscriber_id"))
-    their_confirms = sieve(history.where(ABOUT_ID), their_ids, "subscriber_id")
-    return Replay(rows, checkpoint(requests.union(their_confirms).distinct()), bystanders=subscribers.limit(0))
-
-
-def _history_near(history: DataFrame, batch: DataFrame, hours: int) -> DataFrame:
-    """The submits whose matches the batch can change, and their confirms. Older files are skipped unread."""
-    first, last = batch.selectExpr("min(micros)", "max(micros)").first()
-    if first is None:
-        return batch
-    reach = hours * HOUR
-    near = history.where(f"micros BETWEEN {first - reach} AND {last + reach}")
-    near = near.where(f"kind = 'confirm' OR micros <= {last}")
-    return sieve(near, batch, "subscriber_id").union(batch.where("subscriber_id IS NULL"))
+def _within_reach(warehouse: Warehouse, batch: DataFrame, hours: int) -> DataFrame:
+    """The submits whose matches the batch can change, and their confirms: those of its ids, on days near its own."""
+    days, day = math.ceil(hours / 24), F.expr(f"{SEEN_SIGNUPS.bucket} AS day")
+    shifted = batch.selectExpr("*", f"explode(sequence(-{days}, {days})) AS shift").withColumn(
+        "ts", F.expr(f"timestamp_micros(unix_micros(ts) + shift * {DAY}L)")
+    )
+    reach = shifted.groupBy("subscriber_id", day).agg(F.expr("min(shift) <= 0 AS takes_submits"))
+    earlier = SEEN_SIGNUPS.near(warehouse, shifted)
+    on_those_days = batch if earlier is None else batch.unionByName(earlier)
+    near = lookup(on_those_days.select("*", day), reach, ["subscriber_id", "day"], "inner")
+    chosen = near.where("takes_submits OR kind = 'confirm'").select(*batch.columns)
+    return chosen.union(batch.where("subscriber_id IS NULL")).distinct()
 
 
 def subscription_state_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep the subscriber table current from signup, confirmation and unsubscribe requests as they arrive."""
+    """Keep the subscriber table current from signup, confirmation and unsubscribe requests as they arrive.
+
+    Each batch is a run of ``subscription_state_job``, so the two share the table and never both apply a request.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    subscribers, products = read_tables(spark, data_dir, "subscribers", "products")
-    requests = subscription_requests(read_arrivals(warehouse, "subscription_events", batches))
 
     def apply(batch: DataFrame) -> dict[str, DataFrame]:
-        batch = detach(spark, batch)
-        replay = _replay_touched(subscribers, _with_earlier(warehouse, "seen_requests", batch), batch)
-        return {
-            # Ids drawn for requests may repeat, but an address has at most one created row at a time.
-            "live_subscribers": replay.final_rows(products).selectExpr("*", "if(created, email, id) AS row_key"),
-            REJECTED: warehouse.not_yet_logged(REJECTED, rejected_submits(batch).distinct(), "event_id"),
-            "seen_requests": batch.where(f"{ABOUT_ADDRESS} OR {ABOUT_ID}"),
-        }
+        changes, logs = answer_requests(warehouse, detach(spark, batch))
+        return {"subscribers": changes, **logs}
 
-    seed = subscribers.selectExpr("*", "false AS created", "id AS row_key")
-    return keep_current(warehouse, "live_subscribers", requests, apply, seed).select(*subscribers.columns)
+    requests = subscription_requests(read_arrivals(warehouse, "subscription_events", batches))
+    keep_current(warehouse, "subscription_state", requests, apply, {"subscribers": SCHEMAS["subscribers"]})
+    return warehouse.read("subscribers")
 
 
 def confirmation_match_stream(
@@ -89,26 +68,36 @@ def confirmation_match_stream(
     hours: int = CONFIRM_HOURS,
 ) -> DataFrame:
     """Match signups with their confirmation clicks within the announced time, whichever of them arrives first."""
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    events = submits_and_confirms(read_arrivals(warehouse, "subscription_events", batches))
-    # As a number, the time has Parquet statistics whichever timestamp type the session writes.
-    events = events.withColumn("micros", F.unix_micros("ts"))
+    warehouse, table = Warehouse(spark, data_dir, output_dir), "live_confirmations"
 
     def match(batch: DataFrame) -> dict[str, DataFrame]:
         batch = detach(spark, batch)
-        touched = checkpoint(_history_near(_with_earlier(warehouse, "seen_signups", batch), batch, hours).distinct())
-        return {"live_confirmations": match_confirmations(touched, hours), "seen_signups": batch}
+        matches = match_confirmations(checkpoint(_within_reach(warehouse, batch, hours)), hours)
+        return {table: matches, **SEEN_SIGNUPS.entries(batch)}
 
     schema = "event_id bigint, subscriber_id string, submitted_at timestamp, confirms bigint, confirmed_at timestamp"
-    return keep_current(warehouse, "live_confirmations", events, match, schema=schema)
+    events = submits_and_confirms(read_arrivals(warehouse, "subscription_events", batches))
+    keep_current(warehouse, "confirmation_match", events, match, {table: schema})
+    return warehouse.read(table)
 
 
 def subscriber_upsert_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Apply saved subscriber rows as they arrive, never letting a late save overwrite a newer one."""
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    saves = read_arrivals(warehouse, "subscriber_saves", batches)
-    latest = last_per_key(saves, ["id"], SAVE_ORDER).withColumnRenamed("save_id", "last_save_id")
-    seed = read_table(spark, data_dir, "subscribers").withColumn("last_save_id", F.expr("bigint(NULL)"))
-    return keep_current(warehouse, "live_saved_subscribers", latest, seed=seed)
+    """Apply saved subscriber rows as they arrive, never letting a late save overwrite a newer one.
+
+    Returns the subscriber table, with the id of the last save that was applied to each row.
+    """
+    warehouse, applied = Warehouse(spark, data_dir, output_dir), "applied_subscriber_saves"
+
+    def apply(batch: DataFrame) -> dict[str, DataFrame]:
+        newer = unapplied_saves(warehouse, "subscriber_saves", detach(spark, batch))
+        latest = checkpoint(last_per_key(newer, ["id"], SAVE_ORDER))
+        replaced = keep_matching(warehouse.read("subscribers").select("id", "email"), latest, "id")
+        saved, gone = latest.withColumn("removed", F.lit(False)), replaced.withColumn("removed", F.lit(True))
+        return {"subscribers": saved.unionByName(gone, allowMissingColumns=True), applied: latest}
+
+    tables = {"subscribers": SCHEMAS["subscribers"], applied: "id string, saved_at timestamp, save_id bigint"}
+    keep_current(warehouse, "subscriber_upsert", read_arrivals(warehouse, "subscriber_saves", batches), apply, tables)
+    with_saves = lookup(warehouse.read("subscribers"), warehouse.read(applied), "id")
+    return with_saves.selectExpr(*SUBSCRIBER_COLUMNS, "save_id AS last_save_id")

@@ -123,6 +123,120 @@ def confirmation_mails(tables):
     ]
 
 
+def mail_without_consent(tables):
+    table, flagged = SubscriberTable(tables["subscribers"]), []
+    left_at = dict.fromkeys(table.by_id)
+    mails = [(row["sent_at"], 0, row) for row in in_order(tables["send_log"], "sent_at", "send_id")]
+    events = [(row["ts"], 1, row) for row in in_order(tables["subscription_events"], "ts", "event_id")]
+    for instant, is_event, row in sorted(mails + events, key=lambda entry: entry[:2]):
+        id = row["subscriber_id"]
+        if is_event:
+            before = list(table.by_email.get(row["address"], []))
+            outcome, _ = table.answer(row)
+            left_at |= {id: None} if outcome == "created" else {}
+            left_at |= {gone["id"]: instant for gone in before if outcome == "deleted"}
+        elif row["ok"] and row["mail_kind"] == "update" and all(held["verified"] is False for held in table.by_id[id]):
+            reason = "unconfirmed" if table.by_id[id] else "unsubscribed" if id in left_at else "unknown"
+            left = left_at[id] if reason == "unsubscribed" else None
+            flagged.append((row["send_id"], id, instant, row["product"], reason, left))
+    return flagged
+
+
+def _by_name(products):
+    return {row["model"]: row for row in sorted(products, key=lambda row: row["id"]) if row["model"] is not None}
+
+
+def after_pending_changes(tables):
+    rows = {name: {row["id"]: dict(row) for row in tables[name]} for name in ("products", "subscribers")}
+    deleted, hits = set(), Counter()
+    steps = [(row["issued_at"], 1, None, row) for row in in_order(tables["admin_commands"], "issued_at", "command_id")]
+    for name, log in (("products", "product_saves"), ("subscribers", "subscriber_saves")):
+        steps += [(row["saved_at"], 0, name, row) for row in in_order(tables[log], "saved_at", "save_id")]
+    for _, _, name, step in sorted(steps, key=lambda entry: entry[:2]):
+        if name:
+            rows[name][step["id"]] = {key: value for key, value in step.items() if key not in ("save_id", "saved_at")}
+            deleted.discard((name, step["id"]))
+            continue
+        either = "email" if "@" in (step["argument"] or "") else "id"
+        rule = {
+            "delete_subscriber": step["argument"] != "dummy" and ("subscribers", either, None),
+            "verify": ("subscribers", either, {"verified": True}),
+            "make_donor": ("subscribers", "id", {"donator": True}),
+            "reset_version": ("subscribers", "email", {"givenversion": "1.0.0"}),
+            "reset_date": ("subscribers", either, {"givendate": "2000/1/14"}),
+            "delete_product": ("products", "id", None),
+            "clear_version": ("products", "id", {"heldversion": None}),
+        }.get(step["command"])
+        if rule and step["argument"]:
+            name, column, patch = rule
+            for id, row in rows[name].items():
+                if row[column] == step["argument"] and (name, id) not in deleted:
+                    hits[name, id] += 1
+                    row.update(patch) if patch else deleted.add((name, id))
+    products = _by_name(row for id, row in rows["products"].items() if ("products", id) not in deleted)
+    return [
+        (*row.values(), ("subscribers", id) in deleted, hits["subscribers", id])
+        + tuple(products.get(row["mobo"], {}).get(name) for name in ("id", "heldversion", "helddate"))
+        for id, row in rows["subscribers"].items()
+    ]
+
+
+def valid_day(text):
+    try:
+        return date(*map(int, re.fullmatch(r"\s*([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\s*", text).groups()))
+    except (AttributeError, TypeError, ValueError):
+        return None
+
+
+def _is_behind(held, day):
+    return not held or (valid_day(held) or day) < day
+
+
+def _after_sightings(tables):
+    products = {row["id"]: dict(row, changed=False) for row in tables["products"]}
+    for seen in in_order(tables["release_sightings"], "seen_at", "sighting_id"):
+        row, day = products.get(seen["product_id"]), valid_day(seen["founddate"])
+        if row and day and _is_behind(row["helddate"], day):
+            row.update(heldversion=seen["foundversion"], helddate=seen["founddate"], changed=True)
+    return products.values()
+
+
+def _assessment(row, product):
+    signed_up = valid_day(row["signupdate"])
+    if not product:
+        return "product_not_found"
+    if row["verified"] is False and signed_up and NOW - datetime.combine(signed_up, time(), UTC) > timedelta(hours=50):
+        return "expired"
+    if not (day := valid_day(product["helddate"])):
+        return "no_release"
+    return "due" if _is_behind(row["givendate"], day) else "up_to_date"
+
+
+def notified_after_streams(tables, cap=160):
+    products = _by_name(_after_sightings(tables))
+    accepts = {row["subscriber_id"]: row["ok"] for row in in_order(tables["send_log"], "sent_at", "send_id")}
+    rows = [row for row in _answers(tables)[0].rows() if row["id"] != "dummy"]
+    rows.sort(key=lambda row: (not row["donator"], *((row[name] is None, row[name] or "") for name in ("id", "email"))))
+    for row in rows:
+        product = products.get(row["mobo"], {})
+        outcome = _assessment(row, product)
+        row.update(changed=product.get("changed", False), due=outcome == "due", outcome=outcome)
+        if not cap:
+            row["outcome"] = "not_reached"
+        elif row["due"] and not accepts.get(row["id"], True):
+            row["outcome"] = "send_failed"
+        elif row["due"]:
+            cap -= 1
+            row.update(outcome="sent", lastcontacted="2025/10/6")
+            row.update(givenversion=product["heldversion"], givendate=product["helddate"])
+    expired = {row["email"] for row in rows if row["outcome"] == "expired" and row["email"]}
+    names = ("id", "email", "mobo", "changed", "due", "outcome", "givenversion", "givendate", "lastcontacted")
+    return [
+        (*map(row.get, names), row["outcome"] == "expired" or (row["outcome"] != "sent" and row["email"] in expired))
+        for row in rows
+    ]
+
+
 def weekly_history(tables):
     table = SubscriberTable(tables["subscribers"])
     events = in_order(tables["subscription_events"], "ts", "event_id")

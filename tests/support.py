@@ -77,6 +77,13 @@ def mapping(frame, key: str, value: str) -> dict:
     return dict(pairs)
 
 
+def rows_scanned(frame) -> int:
+    """How many rows the file scans of a DataFrame without shuffles read, before any filter above them."""
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
+
+
 def session_with(spark, **settings):
     """A session of its own on the same cluster; double underscores in names stand for dots."""
     session = spark.newSession()
@@ -95,8 +102,8 @@ def failing_write(table: str):
     """Expect the enclosed run to fail, because writing the table does."""
     write = Warehouse._write
 
-    def write_or_fail(self, name, folder, rows):
-        write(self, name, folder, rows)
+    def write_or_fail(self, name, *arguments):
+        write(self, name, *arguments)
         if name == table:
             raise OSError("disk full")
 

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import PySparkException
 
 from firmbell.jobs.admin import patch_subscribers
 from firmbell.jobs.daily import (
@@ -14,7 +15,9 @@ from firmbell.jobs.daily import (
     notify_rerun_job,
     release_backfill,
     release_update_job,
+    send_recovery_job,
 )
+from firmbell.jobs.summary import run_report_job
 from firmbell.sources.warehouse import SNAPSHOT, Warehouse
 from tests.support import (
     TODAY,
@@ -162,3 +165,63 @@ def test_backfill_logs_each_update_once(spark, data, output):
     written = Warehouse(spark, data, output)
     assert mapping(written.read_log("release_log"), "run_date", "new_version") == {YESTERDAY: "1.5", TODAY: "2.0"}
     assert mapping(written.read("products"), "id", "helddate") == {"p1": "2025/10/5", "p2": "2025/9/1", "p3": None}
+
+
+def test_a_finished_run_refuses_other_options(spark, data, output):
+    notify_job(spark, data, output, cap=1)
+    with pytest.raises(ValueError, match="already finished"):
+        notify_job(spark, data, output, cap=160)
+    summary = Warehouse(spark, data, output).read("run_summary")
+    assert values(summary, "usage") == ["1/200 daily emails used (resets in 12h)"]
+
+
+def test_recovery_needs_proof_and_prevents_a_second_mail(spark, tmp_path, output):
+    notice = {"product": "Alpha", "sentversion": "1.0"}
+    data = write_tables(
+        tmp_path,
+        products=[product("p1", "Alpha", "2025/10/4")],
+        subscribers=[subscriber(id, "Alpha", lastcontacted="2025/10/06" if id == "b" else None) for id in "abcdef"],
+        send_log=[
+            send("a", ago(hours=60), **notice),
+            send("b", ago(days=1), **notice),
+            send("c", ago(hours=60, microseconds=1), **notice),
+            send("d", ago(hours=1), ok=False, **notice),
+            send("e", ago(microseconds=-1), **notice),
+            send("f", ago(hours=1), product="Alpha", sentversion="0.9"),
+        ],
+    )
+    recovered = send_recovery_job(spark, data, output).where("recovered")
+    assert mapping(recovered, "id", "lastcontacted") == {"a": "2025/10/4", "b": "2025/10/06"}
+    assert send_recovery_job(spark, data, output).where("recovered").isEmpty()
+    assert values(notify_job(spark, data, output).where("outcome = 'up_to_date'"), "id") == ["a", "b"]
+
+
+def test_report_messages(spark, tmp_path, output):
+    data = write_tables(
+        tmp_path,
+        products=[product("p1", "Alpha")],
+        subscribers=[*(subscriber(id, "Alpha", donator=id == "k") for id in "abcdefghijk"), subscriber("x", None)],
+        send_log=[send("a", ago(hours=12)), send("a", ago(hours=13))],
+    )
+    run_report_job(spark, data, output)
+    messages = Warehouse(spark, data, output).read_history("report_messages").where("job = 'notify'")
+    texts = mapping(messages, "message", "text")
+    assert texts[1].splitlines()[:8] == [
+        *("Results of notify", "total: 12", "success: 11", "errors: 1", "deleted: 0"),
+        *("usage: 12/200 daily emails used (resets in 12h)", "Details", "k | Alpha | sent | N/A | 1.0"),
+    ]
+    assert texts[2] == "j | Alpha | sent | N/A | 1.0"
+    assert texts[3] == "Errors\nx | N/A | product_not_found | N/A | N/A"
+
+
+def test_a_report_outlives_a_missing_usage_figure_and_a_failed_write(spark, data, output, monkeypatch):
+    def fail(*_):
+        raise PySparkException("the log is away")
+
+    monkeypatch.setattr("firmbell.plans.run_reports.sent_earlier_that_day", fail)
+    unwritable = spark.range(1).selectExpr("string(raise_error('broken'))")
+    monkeypatch.setattr("firmbell.jobs.summary.message_texts", lambda lines: unwritable)
+    summary = run_report_job(spark, data, output).where("job = 'notify' AND section = 'summary'")
+    assert mapping(summary, "line", "item") == {1: "total", 2: "success", 3: "errors", 4: "deleted"}
+    written = Warehouse(spark, data, output)
+    assert written.holds("run_summary") and not written.holds("report_messages")

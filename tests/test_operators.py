@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from firmbell.functions.dates import SECOND
 from firmbell.operators import joins
 from firmbell.operators.components import connected_components
-from firmbell.operators.joins import broadcast_if_few, find_all, lookup, sieve
-from firmbell.operators.ordering import Running, hot_keys, number_rows, with_running
+from firmbell.operators.joins import find_all, keep_few, lookup
+from firmbell.operators.ordering import Running, hot_keys, nth_per_key, number_rows, with_running
 from firmbell.operators.rate_windows import crowded_windows
 from firmbell.operators.spelling import nearest_names
 from firmbell.operators.substrings import count_contained_terms
@@ -32,16 +32,19 @@ def test_null_keys_match_nothing(spark):
     assert values(lookup(rows, other, "key", "left_anti"), "key") == ["", None]
 
 
-@pytest.mark.parametrize("most_rows", [joins.MAX_BROADCAST_ROWS, 16])
-def test_wanted_rows_survive_any_broadcast_limit(spark, monkeypatch, most_rows):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", most_rows)
-    rows, wanted = spark.range(5000), spark.range(0, 5000, 50)
-    passed = values(sieve(rows, wanted, "id"), "id")
-    assert set(passed) >= set(range(0, 5000, 50)) and len(passed) < 500
-
-    picked = lookup(rows, broadcast_if_few(wanted), "id", "inner")
+@pytest.mark.parametrize("most_bytes", [joins.MAX_BROADCAST_BYTES, 100])
+def test_exactly_the_wanted_rows_are_kept_under_any_broadcast_limit(spark, monkeypatch, most_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", most_bytes)
+    picked = keep_few(spark.range(5000), spark.range(0, 5000, 50), "id")
     assert values(picked, "id") == list(range(0, 5000, 50))
-    assert ("Broadcast" in picked._jdf.queryExecution().executedPlan().toString()) == (most_rows > 100)
+    assert ("Broadcast" in picked._jdf.queryExecution().executedPlan().toString()) == (most_bytes > 100)
+
+
+@pytest.mark.parametrize("n, expected", [(0, [None, None]), (1, [1, 3000]), (1500, [2249, None]), (2001, [None, None])])
+def test_the_nth_value_skips_nulls_and_the_totals_do_not(splitting, n, expected):
+    rows = splitting.range(3003).selectExpr("id", "id div 3000 AS key")
+    found = nth_per_key(rows, ["key"], "if(key = 0 AND id % 3 = 0, NULL, id)", n, size=("sum", "1"), last=("max", "id"))
+    assert bag(found) == bag([(0, expected[0], 3000, 2999), (1, expected[1], 3, 3002)])
 
 
 def test_numbering_spans_partitions(splitting):

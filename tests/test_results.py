@@ -28,6 +28,9 @@ ROW_BY_ROW = {
     "subscription_lifetimes": brute_force.lifetimes,
     "weekly_signup_funnel": brute_force.signup_funnel,
     "request_limit_job": brute_force.refused_windows,
+    "unconsented_mail": brute_force.mail_without_consent,
+    "pending_changes_job": brute_force.after_pending_changes,
+    "live_notify_job": brute_force.notified_after_streams,
 }
 REFUSE_EMPTY_INPUT = {"browse_job", "catalogue_discovery_job", "weekly_tasks_job"}
 CASES = [

@@ -1,6 +1,7 @@
 """Properties of the physical plans that small tables would never reveal through their results."""
 
 import re
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,7 +34,19 @@ def plan_of(frame) -> str:
 
 @pytest.fixture(scope="module")
 def plan(large, data_root):
-    return lambda name: plan_of(ENTRY_POINTS[name](large, str(data_root / "sf0.001")))
+    """The plans of an entry point's result and of every checkpoint on the way to it."""
+    frame_type = type(large.range(0))
+    checkpoint = frame_type.checkpoint
+
+    @cache
+    def all_plans(name: str, **options) -> str:
+        plans = []
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(frame_type, "checkpoint", lambda frame: plans.append(plan_of(frame)) or checkpoint(frame))
+            result = ENTRY_POINTS[name](large, str(data_root / "sf0.001"), **options)
+        return "\n".join([*plans, plan_of(result)])
+
+    return all_plans
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -55,7 +68,8 @@ def test_pages_are_parsed_once(plan, name):
 @pytest.mark.parametrize(
     "name",
     ["notify_schedule", "product_distribution", "report_pages", "asof_release", "stats_base", "weekly_signup_funnel"]
-    + ["browse_search_counts", "orphan_name_suggestions", "subscribers_by_identifier", "daily_send_usage"],
+    + ["browse_search_counts", "orphan_name_suggestions", "subscribers_by_identifier", "daily_send_usage"]
+    + ["request_limit_job", "unconsented_mail", "send_recovery_job", "pending_changes_job"],
 )
 def test_nothing_is_crossed_or_gathered_in_one_task(plan, name):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan(name))
@@ -66,8 +80,11 @@ def test_the_catalogue_is_never_broadcast_by_force(plan, name):
     assert "Broadcast" not in plan(name)
 
 
-def test_the_rank_of_a_send_is_limited_before_the_shuffle(plan):
-    assert re.search(r"WindowGroupLimit .* 200, Partial", plan("daily_send_usage"))
+def test_no_window_spans_a_whole_day_of_sends_or_a_whole_client(plan):
+    windows = re.findall(r"windowspecdefinition\(.*?ASC", plan("daily_send_usage", limit=5000))
+    assert windows and all("_lane" in window for window in windows)
+    assert plan("daily_send_usage", limit=5000).count("FileScan") == 1
+    assert re.search(r"lag\(slot.*? windowspecdefinition\(request_key#\d+, stretch", plan("request_limit_job"))
 
 
 def test_filters_and_columns_reach_the_scan(plan):

@@ -1,16 +1,22 @@
 """Streams that are stopped, resumed, and fed late and repeated rows."""
 
+from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from firmbell.jobs.daily import OUTBOX, notify_job
+from firmbell.jobs.loading import upsert_subscribers
+from firmbell.jobs.subscriptions import subscription_state_job
 from firmbell.plans.duckdb_sql import DATED_SIGHTINGS, SUBMITS
 from firmbell.session import side_by_side
+from firmbell.sources.ledger import Ledger
 from firmbell.sources.warehouse import Warehouse
 from firmbell.streaming import duckdb_sql
 from firmbell.streaming.counters import over_limit_stream, send_usage_stream
-from firmbell.streaming.live_table import read_live_table
+from firmbell.streaming.notifications import live_notify_job
 from firmbell.streaming.releases import crawl_result_stream, release_alert_stream, release_stream
 from firmbell.streaming.subscriptions import (
     confirmation_match_stream,
@@ -29,6 +35,8 @@ from tests.support import (
     load_tables,
     mapping,
     product,
+    request,
+    rows_scanned,
     run_sql,
     send,
     session_with,
@@ -52,6 +60,11 @@ STREAMS = [
 ]
 
 
+def batch_sizes(output: str, table: str) -> list[int]:
+    """How many changed rows each batch has written, including the batches that were folded since."""
+    return [len(pq.read_table(folder)) for folder in sorted(Path(output, f"{table}_changes").iterdir())]
+
+
 @pytest.fixture(scope="module")
 def interrupted(spark, tmp_path_factory):
     """Every stream stopped twice, just after publishing a batch and just before, and then run to its end."""
@@ -101,7 +114,7 @@ def test_rows_set_aside_are_written_once(interrupted):
 
     written = interrupted[subscription_state_stream][1]
     rejected = f"SELECT event_id, reject_reason FROM ({SUBMITS}) WHERE reject_reason IS NOT NULL"
-    signups = written.read_log("live_rejected_signups").select("event_id", "reject_reason")
+    signups = written.read_log("rejected_signups").select("event_id", "reject_reason")
     assert bag(signups) == bag(run_sql(written.data_dir, rejected))
 
 
@@ -111,9 +124,9 @@ def test_the_table_is_current_before_its_changes_are_folded(spark, tmp_path, out
     data = write_tables(tmp_path, products=products, release_sightings=[first])
     release_stream(spark, data, output)
     add_file(data, "release_sightings", [sighting("p1", ago(days=2), "2.0 beta", "2025/10/01")])
-    with failing_write("live_products"):
+    with failing_write("products"):
         release_stream(spark, data, output)
-    table = read_live_table(Warehouse(spark, data, output), "live_products")
+    table = Warehouse(spark, data, output).read("products")
     assert mapping(table, "id", "heldversion") == {"p1": "2.0 beta", "p2": "1.0"}
 
 
@@ -123,7 +136,7 @@ def test_seeing_a_release_again_alerts_nobody_again(spark, tmp_path, output):
     release_alert_stream(spark, data, output)
     add_file(data, "release_sightings", [first, sighting("p1", ago(days=1), "2.0", "2025/10/01", "Alpha")])
     assert release_alert_stream(spark, data, output).count() == 1
-    assert Warehouse(spark, data, output).read_log("live_alerts_changes").count() == 1
+    assert batch_sizes(output, "live_alerts") == [1, 0]
 
 
 def test_late_requests_take_effect_at_their_own_time(spark, tmp_path, output):
@@ -145,7 +158,7 @@ def test_a_batch_leaves_matches_outside_its_reach_alone(spark, tmp_path, output,
     confirmation_match_stream(spark, data, output)
     add_file(data, "subscription_events", [event("confirm", ago(days=8), subscriber_id="same")])
     assert values(confirmation_match_stream(spark, data, output), "confirms") == [1, 1, 1]
-    assert Warehouse(spark, data, output).read("live_confirmations_changes").count() == 1
+    assert batch_sizes(output, "live_confirmations") == [3, 1]
 
 
 def test_a_log_kept_as_one_file_is_streamed_in_batches_and_may_grow(spark, tmp_path, output):
@@ -153,20 +166,100 @@ def test_a_log_kept_as_one_file_is_streamed_in_batches_and_may_grow(spark, tmp_p
     for length in (9, 9, 12):
         pq.write_table(as_table("send_log", sends[:length]), tmp_path / "send_log.parquet")
         assert mapping(send_usage_stream(spark, str(tmp_path), output), "send_date", "used") == {TODAY: length}
-    assert len(Warehouse(spark, str(tmp_path), output).versions("live_send_usage_changes")) == 6
+    assert len(batch_sizes(output, "live_send_usage")) == 6
+    assert Warehouse(spark, str(tmp_path), output).read_log("send_log_arrivals").count() == 12
+
+
+def test_a_log_replaced_by_one_of_equal_size_is_read(spark, tmp_path, output):
+    path, sizes = tmp_path / "send_log.parquet", set()
+    for used in (1, 2):
+        pq.write_table(as_table("send_log", [send("a", ago(minutes=1))]), path, compression="none")
+        sizes.add(path.stat().st_size)
+        with failing_write("send_log_arrivals"):
+            send_usage_stream(spark, str(tmp_path), output)
+        assert values(send_usage_stream(spark, str(tmp_path), output), "used") == [used]
+    assert len(sizes) == 1
+    assert batch_sizes(output, "live_send_usage") == [1, 1]
 
 
 def test_a_stream_sizes_its_state_and_leaves_the_session_as_it_was(spark, tmp_path, output):
     session = session_with(spark, spark__sql__shuffle__partitions=500, spark__firmbell__statePartitions=2)
     settings = session.conf.getAll
-    send_usage_stream(session, write_tables(tmp_path, send_log=[send("a", ago(hours=1))]), output)
+    release_stream(session, write_tables(tmp_path), output)
     assert len(list(Path(output).glob("_streams/*/state/0/[0-9]*"))) == 2
     assert session.conf.getAll == settings
 
 
-def test_a_maximum_delay_closes_old_days(spark, tmp_path, output):
+def test_no_row_is_too_late(spark, tmp_path, output):
     today = send("a", ago(hours=1))
     data = write_tables(tmp_path, send_log=[today])
-    send_usage_stream(spark, data, output, max_delay="2 days")
-    add_file(data, "send_log", [today, send("b", ago(hours=2)), send("c", ago(days=9))])
-    assert mapping(send_usage_stream(spark, data, output, max_delay="2 days"), "send_date", "used") == {TODAY: 2}
+    send_usage_stream(spark, data, output)
+    add_file(data, "send_log", [today, send("b", ago(hours=2)), send("c", ago(days=900))])
+    assert mapping(send_usage_stream(spark, data, output), "send_date", "used") == {TODAY: 2, TODAY - timedelta(900): 1}
+
+
+def test_a_small_batch_does_not_read_unrelated_history(spark, tmp_path, monkeypatch):
+    def logs(numbers, instant):
+        return {
+            "request_log": [request(f"10.0.0.{number}", instant) for number in numbers],
+            "send_log": [send(f"u{number}", instant) for number in numbers],
+            "subscription_events": [
+                event(kind, instant, f"u{number % 50}@mail.example", f"u{number % 50}", "Alpha")
+                for number in numbers
+                for kind in ("submit", "confirm")
+            ],
+        }
+
+    def run_all():
+        streams = [over_limit_stream, send_usage_stream, confirmation_match_stream, subscription_state_stream]
+        runs = [partial(stream, spark.newSession(), data, f"{tmp_path}/{stream.__name__}") for stream in streams]
+        side_by_side(spark, runs)
+
+    data = write_tables(tmp_path, **logs([number for number in range(1000) if number % 50], ago(days=30)))
+    run_all()
+    for log, rows in logs([0], ago(hours=1)).items():
+        add_file(data, log, rows)
+    near, lookups = Ledger.near, []
+    monkeypatch.setattr(Ledger, "near", lambda *arguments: lookups.append(found := near(*arguments)) or found)
+    run_all()
+    assert len(lookups) == 7
+    # The ledgers hold about 8,000 rows. A lookup by hash may read the Parquet page in which its bucket would lie.
+    assert sum(map(rows_scanned, lookups)) < 80
+
+
+def test_jobs_and_streams_share_their_tables(spark, tmp_path, output):
+    data = write_tables(
+        tmp_path,
+        products=[product("p1", "Alpha")],
+        subscribers=[subscriber(id, "Alpha", "2025/9/1") for id in ("stays", "leaves")],
+        release_sightings=[sighting("p1", ago(days=1), "2.0", "2025/10/5")],
+        subscription_events=[
+            event("unsubscribe", ago(hours=1), "leaves@mail.example"),
+            event("submit", ago(hours=5), "joins@mail.example", "joins", "Alpha"),
+            event("submit", ago(days=5), "lapses@mail.example", "lapses", "Alpha"),
+        ],
+    )
+    with failing_write(OUTBOX):
+        live_notify_job(spark, data, output)
+    outcomes = {"stays": "sent", "joins": "sent", "lapses": "expired"}
+    assert mapping(live_notify_job(spark, data, output), "id", "outcome") == outcomes
+    assert mapping(notify_job(spark, data, output), "id", "outcome") == outcomes
+
+    late = [event("unsubscribe", ago(hours=6), "joins@mail.example"), event("confirm", ago(hours=4), None, "joins")]
+    add_file(data, "subscription_events", [*late, event("submit", ago(), "lapses@mail.example", "returns", "Alpha")])
+    add_file(data, "release_sightings", [sighting("p1", ago(days=9), "1.5", "2025/9/20")])
+    second = mapping(live_notify_job(spark, data, output, as_of=ago(days=-1)), "id", "outcome")
+    assert second == dict.fromkeys(["stays", "joins", "returns"], "up_to_date")
+    table = subscription_state_job(spark, data, output).select("id", "verified", "lastcontacted")
+    assert bag(table) == bag([("stays", True, "2025/10/6"), ("joins", True, "2025/10/6"), ("returns", False, None)])
+    assert values(Warehouse(spark, data, output).read_log(OUTBOX), "id") == ["joins", "stays"]
+
+
+def test_a_save_that_the_stream_applied_is_not_applied_by_the_job(spark, tmp_path, output):
+    saved = subscriber("a", "Alpha", email="new@mail.example") | {"save_id": 1, "saved_at": ago(hours=1)}
+    stored = {"products": [product("p1", "Alpha")], "subscribers": [subscriber("a", "Beta")]}
+    data = write_tables(tmp_path, subscriber_saves=[saved], **stored)
+    subscriber_upsert_stream(spark, data, output)
+    notify_job(spark, data, output)
+    table = upsert_subscribers(spark, data, output).select("email", "givendate", "change")
+    assert bag(table) == bag([("new@mail.example", "2025/9/1", "unchanged")])

@@ -1,7 +1,11 @@
+from pathlib import Path
+
 import pytest
 
-from firmbell.sources.warehouse import Warehouse
-from tests.support import product, values, write_tables
+from firmbell.jobs.catalogue import catalogue_export_job, read_catalogue_snapshot
+from firmbell.sources.ledger import Ledger, publish_with_ledgers
+from firmbell.sources.warehouse import Warehouse, changes_of
+from tests.support import bag, json_file, mapping, product, session_with, values, write_tables
 
 
 @pytest.fixture
@@ -37,3 +41,50 @@ def test_a_run_that_was_overtaken_does_not_publish(spark, reopen):
     with pytest.raises(RuntimeError, match="another run finished"):
         slow.publish("slow", {"numbers": spark.range(2)})
     assert reopen().read("numbers").count() == 1
+
+
+def test_a_marker_that_was_cut_short_is_passed_over(spark, reopen, output):
+    reopen().publish("first", {"numbers": spark.range(1)})
+    Path(output, "_finished", "00000002").write_text('{"000')
+    reopen().publish("third", {"numbers": spark.range(1, 2)})
+    assert values(reopen().read_log("numbers"), "id") == [0, 1]
+
+
+def test_changes_show_until_a_copy_replaces_them_and_their_runs(spark, reopen):
+    for name in ("Beta", "Gamma"):
+        warehouse = reopen()
+        renamed = warehouse.read("products").selectExpr("* EXCEPT (model)", f"'{name}' AS model")
+        warehouse.publish(name, {changes_of("products"): warehouse.as_changes(renamed)})
+        assert mapping(reopen().read("products"), "id", "model") == {"p1": name}
+    reopen().publish("copy", {"products": reopen().read("products").limit(0)})
+    assert reopen().read("products").isEmpty()
+    assert not reopen().has_finished("Beta")
+
+
+def test_a_ledger_keeps_few_parts_and_every_row(spark, reopen, monkeypatch):
+    monkeypatch.setattr("firmbell.sources.ledger.MAX_PARTS", 2)
+    monkeypatch.setattr("firmbell.sources.ledger._MOST_NAMED_BUCKETS", 2)
+    ledger, warehouse = Ledger("numbers", "id div 10"), reopen()
+    assert ledger.near(warehouse, spark.range(1)) is None
+    for start in range(0, 50, 10):
+        publish_with_ledgers(warehouse, "add", ledger.entries(spark.range(start, start + 10)))
+        assert len(warehouse.versions("numbers")) <= 2
+    assert values(reopen().read_log("numbers"), "id") == list(range(50))
+    assert values(ledger.near(warehouse, spark.range(25, 26)), "id") == list(range(20, 30))
+    assert values(ledger.unseen(warehouse, spark.range(15, 55), "id"), "id") == list(range(50, 55))
+
+
+def test_entries_of_a_published_snapshot_are_numbered_in_their_file(spark, tmp_path, output):
+    data = write_tables(tmp_path, products=[product(f"p{number:02}", "Alpha") for number in range(40)])
+    catalogue_export_job(spark, data, output)
+    for split_bytes in (1000, 10**6):
+        session = session_with(spark, spark__sql__files__maxPartitionBytes=split_bytes)
+        entries = read_catalogue_snapshot(session, data, output)
+        assert bag(entries.select("file_id", "entry_number", "id")) == bag((0, n + 1, f"p{n:02}") for n in range(40))
+
+
+def test_a_corrupt_file_cannot_pass_by_imitating_an_end(spark, tmp_path):
+    # These bodies are corrupt on purpose.
+    bodies = ['[{"id":"a"}],null] junk', '[{"id":"b"}],[{"_end":"x"}]] junk', '[{"id":"whole"}]']
+    data = write_tables(tmp_path, json_files=[json_file("catalogue", "a.json", body) for body in bodies])
+    assert values(read_catalogue_snapshot(spark, data), "id") == ["whole"]
