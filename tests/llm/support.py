@@ -6,6 +6,7 @@ from collections import Counter
 from functools import cache
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -83,6 +84,12 @@ def bag(rows) -> Counter:
     return Counter(map(tuple, rows.collect() if hasattr(rows, "collect") else rows))
 
 
+def run_sql(folder: str, table: str, sql: str) -> list[tuple]:
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        return connection.sql(sql).fetchall()
+
+
 def plain_shingles(text: str | None, width: int = 5) -> set[tuple[bytes, ...]]:
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from firmbell.llm import queries
+from firmbell.llm import duckdb_sql, queries
 from firmbell.llm.exact_search import top_inner_products
 from firmbell.llm.multi_index_hashing import (
     HammingBall,
@@ -14,7 +14,7 @@ from firmbell.llm.multi_index_hashing import (
     learn_hasher,
     nearest_neighbours,
 )
-from tests.llm.support import bag, embeddings
+from tests.llm.support import bag, embeddings, run_sql
 
 UNUSABLE = [
     (901, None),
@@ -120,6 +120,7 @@ def test_the_queries_on_the_sample_vectors(spark, data_root):
     folder = str(data_root / "sf0.1")
     rows = queries.corpus_table(spark, folder, "embeddings").select("vec_id", "embedding").collect()
     asked = [row.vec_id for row in rows if row.vec_id % 50 == 0]
-    assert bag(queries.exact_neighbours(spark, folder)) == bag(plain_top(quantised(rows, 256), asked, 5))
+    by_sql = run_sql(folder, "embeddings", duckdb_sql.EXACT_NEIGHBOURS)
+    assert bag(queries.exact_neighbours(spark, folder)) == bag(plain_top(quantised(rows, 256), asked, 5)) == bag(by_sql)
     found = queries.approximate_neighbours(spark, folder).collect()
     assert recall(found, plain_top(directions(rows), asked, 5)) >= 0.95
