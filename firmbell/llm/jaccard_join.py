@@ -2,10 +2,10 @@
 
 1. Documents with equal sets are represented by the first of them.
 2. A partner must occur on T of a document's inverted lists, so on one of its *short* lists: those left when the T - 1
-   longest are set aside. Documents meet in the *cells* of their short lists. Most have none and are done, and a
-   passage that many documents share brings together only those that consist of little else.
+   longest are set aside. Documents meet in the *cells* of their short lists, if their sizes leave a link possible.
+   Most have none and are done, and a passage that many share brings together only those that it could link.
 3. A cell is cut into tiles of bounded size. In a tile, DivideSkip finds the documents that reach the overlap, and
-   yields just enough links to connect them. Every tile also gets the cell's most typical document, so that a large
+   yields just enough links to connect them. Every tile also gets the cell's likeliest partners, so that a large
    group of near copies is connected by work in proportion to its size.
 4. In cells with several tiles, the documents outside the largest group are searched for in all other tiles.
 
@@ -27,7 +27,7 @@ from firmbell.llm.shingle_index import LONG_LISTS, find_long_lists, profile_docu
 from firmbell.llm.shingles import shingle_sets
 from firmbell.operators.components import connected_components
 from firmbell.operators.joins import broadcast_if_few, lookup
-from firmbell.sources.scratch import written_copy
+from firmbell.sources.scratch import checkpoint, written_copy
 
 _TILE = ("cell", "low_tile", "high_tile")
 
@@ -60,25 +60,47 @@ def _numbered(documents: DataFrame) -> DataFrame:
     return written_copy(rows.withColumn("row_id", F.monotonically_increasing_id()))
 
 
-def _cell_members(lists: DataFrame, distinct: DataFrame, settings: JoinSettings) -> DataFrame:
-    """(cell, row_id, typicality, load), such that any two similar sets share a cell. A load of 1 fills a tile.
+def _short_lists(lists: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+    """(row_id, leader, n_shingles, typicality, largest_partner) for the leaders of each document's short lists.
 
-    Of the lists that two similar documents share, take the last in the order of falling grade and leader. In both
-    documents, at least T lists come no later than that one. So it is short for both, and names their cell.
+    Of the lists that two similar documents share, take the last in the order of falling grade and leader. In both,
+    all the shared lists come no later than that one. So it is short for both, and the number of lists up to it
+    bounds their overlap, and with that the size of the partner.
     """
-    sized = lists.join(distinct.select("row_id", "n_shingles"), "row_id").selectExpr(
-        "row_id",
-        "leader",
-        "n_shingles",
-        "sum(lists) OVER (PARTITION BY row_id ORDER BY grade DESC, leader DESC) AS lists_so_far",
+    counted = lists.join(distinct.select("row_id", "n_shingles"), "row_id").selectExpr(
+        "*",
+        "sum(lists) OVER (PARTITION BY row_id ORDER BY grade DESC, leader DESC) AS so_far",
         "sum(lists * grade) OVER (PARTITION BY row_id) / n_shingles AS typicality",
-        f"greatest(n_shingles / {settings.tile_shingles}, 1 / {settings.tile_documents}) AS load",
     )
-    short = written_copy(sized.where(f"100 * lists_so_far >= {settings.percent} * n_shingles"))
-    # The lists of one group have various leaders. Going to the leader's own first leader gathers them in one cell.
+    largest_partner = F.expr(f"max(so_far) * {100 + percent} div {percent} - n_shingles AS largest_partner")
+    short = counted.where(f"100 * so_far >= {percent} * n_shingles")
+    return checkpoint(short.groupBy("row_id", "leader", "n_shingles", "typicality").agg(largest_partner))
+
+
+def _with_possible_partners(short: DataFrame) -> DataFrame:
+    """The entries under whose leader there are several, one of which is small enough and admits their size in turn."""
+    marks = short.selectExpr("leader", "stack(2, n_shingles, largest_partner, largest_partner, NULL) AS (size, admits)")
+    sizes = marks.groupBy("leader", "size").agg(F.max("admits").alias("admits"), F.count("admits").alias("entries"))
+    up_to_size = sizes.selectExpr(
+        "leader",
+        "size AS largest_partner",
+        "max(admits) OVER (PARTITION BY leader ORDER BY size) AS admitted",
+        "sum(entries) OVER (PARTITION BY leader) AS entries",
+    )
+    met = lookup(short, up_to_size.where("entries > 1"), ["leader", "largest_partner"], "inner")
+    return checkpoint(met.where("n_shingles <= admitted").select(*short.columns))
+
+
+def _cell_members(short: DataFrame, settings: JoinSettings) -> DataFrame:
+    """(cell, row_id, typicality, load, largest_partner), where a load of 1 fills a tile.
+
+    The lists of one group have various leaders. Going on to the leader's own first leader gathers them in one cell.
+    """
     homes = short.groupBy("row_id").agg(F.min("leader").alias("home")).withColumnRenamed("row_id", "leader")
-    cells = lookup(short, homes, "leader").selectExpr("coalesce(home, leader) AS cell", "row_id", "typicality", "load")
-    return written_copy(cells.distinct())
+    load = f"least(greatest(n_shingles / {settings.tile_shingles}, 1 / {settings.tile_documents}), 1 / 2) AS load"
+    member = ("coalesce(home, leader) AS cell", "row_id", "typicality", load)
+    placed = lookup(short, homes, "leader").groupBy(*map(F.expr, member))
+    return checkpoint(placed.agg(F.max("largest_partner").alias("largest_partner")))
 
 
 def _tile_among(count: str) -> Column:
@@ -101,10 +123,10 @@ def _search_tiles(placed: DataFrame, texts: DataFrame, settings: JoinSettings) -
             if links := list(spanning_links(sets, settings.percent, np.array(classes), first_query)):
                 yield pa.record_batch(list(np.array(row_ids)[np.array(links).T]), names=["one", "other"])
 
-    # A typical document is placed in many tiles, so the join must be able to split its key.
+    # A likely partner is placed in many tiles, so the join must be able to split its key.
     tiles = lookup(placed, texts, "row_id", "inner").repartition(*_TILE)
     ordered = tiles.sortWithinPartitions(*_TILE, "is_query", F.desc("typicality"), "row_id")
-    return written_copy(ordered.mapInArrow(search, "one bigint, other bigint"))
+    return checkpoint(ordered.mapInArrow(search, "one bigint, other bigint"))
 
 
 def _classes(links: DataFrame) -> DataFrame:
@@ -114,8 +136,8 @@ def _classes(links: DataFrame) -> DataFrame:
 
 
 def _within_tiles(members: DataFrame) -> DataFrame:
-    """Each member in one tile of its cell, and the cell's most typical member in all of them."""
-    tiles = F.when(F.expr("row_id = most_typical"), F.expr("sequence(0L, tiles - 1)"))
+    """Each member in one tile of its cell, and the cell's two likeliest partners in all of them."""
+    tiles = F.when(F.expr("row_id IN (most_typical, most_admitting)"), F.expr("sequence(0L, tiles - 1)"))
     placed = members.withColumn("low_tile", F.explode(tiles.otherwise(F.array(_tile_among("tiles")))))
     extra = ("low_tile AS high_tile", "row_id AS known_class", "false AS is_query")
     return placed.selectExpr("cell", "row_id", "typicality", "low_tile", *extra)
@@ -130,7 +152,7 @@ def _across_tiles(members: DataFrame, classes: DataFrame) -> DataFrame:
         F.expr("ceil(max(load)) AS main_tiles"),
         F.expr("ceil(sum(load) - max(load)) AS other_tiles"),
     )
-    split = lookup(known, written_copy(cells.where("other_tiles > 0")), "cell", "inner")
+    split = lookup(known, checkpoint(cells.where("other_tiles > 0")), "cell", "inner")
     # The tiles of the other classes come first, and are paired with all tiles.
     is_main = F.expr("known_class = main_class")
     own = F.when(is_main, F.col("other_tiles") + _tile_among("main_tiles")).otherwise(_tile_among("other_tiles"))
@@ -144,9 +166,9 @@ def _linked_classes(members: DataFrame, rows: DataFrame, settings: JoinSettings)
     cells = members.groupBy("cell").agg(
         F.expr("ceil(sum(load)) AS tiles"),
         F.expr("max_by(row_id, struct(typicality, row_id)) AS most_typical"),
-        F.count("*").alias("members"),
+        F.expr("max_by(row_id, struct(largest_partner, row_id)) AS most_admitting"),
     )
-    members = written_copy(lookup(members, written_copy(cells.where("members > 1")), "cell", "inner"))
+    members = written_copy(lookup(members, checkpoint(cells), "cell", "inner"))
     wanted = broadcast_if_few(members.select("row_id"))
     texts = written_copy(rows.select("row_id", "text").join(wanted, "row_id", "left_semi"))
 
@@ -166,9 +188,10 @@ def _grouped(rows: DataFrame, settings: JoinSettings) -> DataFrame:
     profiles = written_copy(profile_documents(rows, settings.width, long_lists))
     first = F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, row_id)) AS first")
     sets = profiles.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("row_id").alias("row_id"), first)
-    distinct = written_copy(sets)
+    distinct = checkpoint(sets)
 
-    members = _cell_members(shared_lists(rows, profiles, settings.width, long_lists), distinct, settings)
+    short = _short_lists(shared_lists(rows, profiles, settings.width, long_lists), distinct, settings.percent)
+    members = _cell_members(_with_possible_partners(short), settings)
     linked = distinct.join(_linked_classes(members, rows, settings), "row_id", "left")
     classed = linked.selectExpr("digest", "first", "coalesce(known_class, row_id) AS known_class")
     firsts = classed.groupBy("known_class").agg(F.min("first").alias("first"))
@@ -183,7 +206,7 @@ def similar_groups(documents: DataFrame, settings: JoinSettings = JoinSettings()
     Two documents are linked if 100 times the shingles they share is at least ``percent`` times those they have
     together. A null text or one without words has no shingles and no links. Every row is a document of its own and
     gives one row, also if it is repeated or its id is null; component_id is null only if all ids in the group are.
-    Other columns are ignored, and no rows give no rows.
+    Other columns are ignored, and no rows give no rows. The texts are read several times, so pass a stored table.
     """
     grouped = _grouped(_numbered(documents.select("doc_id", "text")), settings)
     return grouped.selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id")

@@ -10,11 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from firmbell.llm import queries
+from firmbell.llm import duckdb_sql, jaccard_join, queries
 from firmbell.llm.divide_skip import merge_skip, spanning_links
 from firmbell.llm.jaccard_join import JoinSettings, drop_near_duplicates, similar_groups
 from firmbell.llm.shingles import shingle_sets
-from tests.llm.support import awkward_rows, bag, documents, plain_groups, plain_shingles, prose
+from tests.llm.support import awkward_rows, bag, documents, plain_groups, plain_shingles, prose, run_sql
 
 SMALL_SETS = st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=14)
 WORDY_TEXT = st.lists(st.sampled_from([*"aAéÉ \t\n\x0b\x1c \x00", "abcdefgh", " a "]), max_size=14).map("".join)
@@ -94,6 +94,17 @@ def test_the_threshold_itself_links(spark):
     assert bag(similar_groups(documents(spark, rows))) == bag([(1, 100, 1), (2, 80, 1), (3, 79, 3)])
 
 
+def test_texts_that_a_shared_passage_cannot_link_are_never_compared(spark, monkeypatch):
+    """The passage is 83% of each text, but only 71% of any two together."""
+    passage, search, placed = prose(104, seed=0), jaccard_join._search_tiles, []
+    texts = [" ".join([passage, *(f"own{number}-{word}" for word in range(20))]) for number in range(300)]
+    rows = list(enumerate([*texts, *texts[:50], passage[:150]]))
+    monkeypatch.setattr(jaccard_join, "_search_tiles", lambda *given: placed.append(given[0].count()) or search(*given))
+    assert bag(similar_groups(documents(spark, rows))) == bag(expected_groups(rows))
+    # Only the fragment, and the first text, whose copy shares lists under the same leader as the passage.
+    assert placed == [2]
+
+
 def test_odd_rows(spark):
     rows = [*awkward_rows(), (None, "same"), (7, "ONE\tID"), (8, "ÉCOLE"), (9, "école")]
     table = documents(spark, rows)
@@ -113,4 +124,5 @@ def test_no_rows_give_no_rows(spark):
 def test_the_query_on_the_sample_corpus(spark, data_root):
     folder = str(data_root / "sf0.01")
     rows = queries.corpus_table(spark, folder, "documents").select("doc_id", "text").collect()
-    assert bag(queries.near_duplicate_groups(spark, folder)) == bag(expected_groups(rows))
+    by_sql = run_sql(folder, "documents", duckdb_sql.NEAR_DUPLICATE_GROUPS)
+    assert bag(queries.near_duplicate_groups(spark, folder)) == bag(expected_groups(rows)) == bag(by_sql)
