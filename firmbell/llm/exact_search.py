@@ -5,7 +5,7 @@ to hold the query's kth. Summed over the tiles, the counts name the bin with the
 range. When bins are one score wide, a last pass keeps what lies above the kth score, and the ties that still fit.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -13,11 +13,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmbell.llm.vectors import commonest_length, finite_vectors, in_blocks, map_tiles, matrix_of, one_per_id, ranked
+from firmbell.llm.vectors import (
+    BLOCK_VALUES,
+    commonest_length,
+    finite_vectors,
+    in_blocks,
+    map_tiles,
+    matrix_of,
+    one_per_id,
+    query_blocks,
+    ranked,
+)
 from firmbell.sources.scratch import written_copy
 
-# Components in a block of queries or of candidates, and bits of a score that one pass settles.
-BLOCK_VALUES = 2**19
+# Bits of a score that one pass settles.
 BIN_BITS = 9
 
 _SCORES_AT_ONCE = 2**20
@@ -107,11 +116,11 @@ def top_inner_products(
     lift = int(offered.select("bound").union(asked.select("bound")).agg(F.max("bound")).first()[0] or 0) + 1
     blocks = in_blocks(offered.drop("bound"), offered_rows, block_values // length)
 
+    def score_all(state: DataFrame, on_tile: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        return map_tiles(query_blocks(state, block_values // length, blocks), blocks, on_tile, schema)
+
     state = written_copy(one_per_id(asked, length).selectExpr("*", "0L AS bin", f"{k}L AS wanted"))
-    query_blocks = partial(in_blocks, rows=state.count(), rows_per_block=block_values // length)
     for shift in reversed(range(0, (2 * lift).bit_length(), BIN_BITS)):
         count = partial(_histograms, lift=lift, shift=shift)
-        histograms = map_tiles(query_blocks(state), blocks, count, "vec_id bigint, bin bigint, scores bigint")
-        state = written_copy(_narrowed(state, histograms))
-    keep = partial(_winners, lift=lift)
-    return ranked(map_tiles(query_blocks(state), blocks, keep, "query_id bigint, vec_id bigint, score bigint"), k)
+        state = written_copy(_narrowed(state, score_all(state, count, "vec_id bigint, bin bigint, scores bigint")))
+    return ranked(score_all(state, partial(_winners, lift=lift), "query_id bigint, vec_id bigint, score bigint"), k)

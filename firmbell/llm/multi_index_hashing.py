@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from firmbell.llm.batches import count_values, offsets_of, ranges
 from firmbell.llm.vectors import (
+    BLOCK_VALUES,
     Blocks,
     commonest_length,
     finite_vectors,
@@ -28,6 +29,7 @@ from firmbell.llm.vectors import (
     map_tiles,
     matrix_of,
     one_per_id,
+    query_blocks,
     ranked,
 )
 from firmbell.sources.scratch import written_copy
@@ -36,10 +38,8 @@ SUBSTRINGS = 4
 SUBSTRING_BITS = 16
 CODE_BITS = SUBSTRINGS * SUBSTRING_BITS
 
-# Components in the sample that the rotation is learned from, in a shard of the index, and in a block of queries.
+# Components in the sample that the rotation is learned from: 8,192 vectors of length 64.
 SAMPLE_VALUES = 2**19
-SHARD_VALUES = 2**21
-QUERY_BLOCK_VALUES = 2**17
 
 # The chance that the radius takes in a vector exactly as near as the kth neighbour. Nearer ones have a better one.
 CONFIDENCE = 0.95
@@ -182,7 +182,7 @@ def _with_direction(embeddings: DataFrame) -> DataFrame:
 
 
 def build_index(
-    embeddings: DataFrame, sample_values: int = SAMPLE_VALUES, shard_values: int = SHARD_VALUES
+    embeddings: DataFrame, sample_values: int = SAMPLE_VALUES, shard_values: int = BLOCK_VALUES
 ) -> HashIndex:
     """Index all rows of (vec_id, embedding). Only the rotation is fitted on a sample, of ``sample_values`` components.
 
@@ -210,7 +210,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int,
     confidence: float = CONFIDENCE,
-    block_values: int = QUERY_BLOCK_VALUES,
+    block_values: int = BLOCK_VALUES,
 ) -> DataFrame:
     """From (vec_id, embedding) to (query_id, rank, vec_id, score): the k nearest found, with their exact cosine.
 
@@ -224,7 +224,7 @@ def nearest_neighbours(
     search_tile = partial(_search_tile, hasher=index.hasher, k=k, covered=_angles_covered(confidence))
 
     def search(asked: DataFrame) -> DataFrame:
-        blocks = in_blocks(asked, asked.count(), block_values // length)
+        blocks = query_blocks(asked, block_values // length, index.shards)
         return map_tiles(blocks, index.shards, search_tile, "query_id long, vec_id long, score double, radius long")
 
     asked = written_copy(one_per_id(_with_direction(queries), length))

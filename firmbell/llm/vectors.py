@@ -9,6 +9,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Components in a block of queries or of candidates. Each block is sent to every block of the other side.
+BLOCK_VALUES = 2**21
+
+_FEWEST_QUERIES_PER_TILE = 128
+
 
 class Blocks(NamedTuple):
     """Rows with a column ``block`` that numbers them, from 0, into ``count`` blocks of about equal size."""
@@ -41,6 +46,12 @@ def in_blocks(distinct: DataFrame, rows: int, rows_per_block: int) -> Blocks:
     return Blocks(distinct.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(count))), count)
 
 
+def query_blocks(queries: DataFrame, most_rows: int, candidates: Blocks) -> Blocks:
+    """Stored queries in blocks as large as allowed, or in smaller ones if there would be fewer tiles than cores."""
+    rows, wanted = queries.count(), -(-queries.sparkSession.sparkContext.defaultParallelism // candidates.count)
+    return in_blocks(queries, rows, min(most_rows, max(_FEWEST_QUERIES_PER_TILE, -(-rows // wanted))))
+
+
 def map_tiles(
     queries: Blocks, candidates: Blocks, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
