@@ -22,9 +22,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its credentials redacted and its length brought up to date."""
-    redacted = redact_secrets(docs, starter_secret_model(spark), path="source")
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    """Keep every document, with its credentials redacted and n_chars changed by as much as its text."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    less_old_text = docs.withColumn("n_chars", F.col("n_chars") - length)
+    redacted = redact_secrets(less_old_text, starter_secret_model(spark), path="source")
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

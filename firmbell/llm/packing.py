@@ -17,6 +17,9 @@ from firmbell.llm.batches import cut_binary, ids_and_texts, ranges, slices
 from firmbell.llm.tokenizer import load_encoder
 from firmbell.sources.scratch import new_folder
 
+# Bounds the table that numbers the sequences, which has a row for each length and writing task.
+MAX_WRITING_TASKS = 2**16
+
 _PIECES = "doc_id bigint, start bigint, doc_tokens bigint, ids binary, part bigint, place bigint, length bigint"
 
 
@@ -68,10 +71,10 @@ def pack_by_powers_of_two(
                 )
                 made[length] += len(owners)
 
-    ids_and_texts(documents).mapInArrow(cut, _PIECES).write.parquet(folder, partitionBy="length", compression="zstd")
+    texts = ids_and_texts(documents).coalesce(MAX_WRITING_TASKS)
+    texts.mapInArrow(cut, _PIECES).write.parquet(folder, partitionBy="length", compression="zstd")
     pieces = spark.read.schema(_PIECES).parquet(folder)
 
-    # One row for each length and writing task.
     counts = pieces.groupBy("length", "part").agg(F.count("*").alias("pieces"))
     before = counts.selectExpr(
         "length",

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 # Kinds of candidate, each with a pattern whose group is the value. Where matches overlap, the earlier kind wins.
 # The patterns mean the same to Python and to RE2, which first picks out the texts worth searching.
 PATTERNS = {
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/=\\\s]{39,}[A-Za-z0-9+/=])",
+    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/\\][A-Za-z0-9+/=\\\s]{38,}[A-Za-z0-9+/=])",
     "url_password": r"://[^\s/:@]{1,64}:([^\s/@]{4,256})@",
     "assigned": (
         r"(?i:password|passwd|passphrase|pwd|secret|token|key|credential|auth)"

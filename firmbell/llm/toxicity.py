@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from firmbell.llm.batches import count_values, offsets_of, slices
 from firmbell.llm.pretokens import Splitter, sum_by_word
+from firmbell.sources.scratch import written_copy
 
 # The most terms that are counted over the corpus, and the most that a model keeps. These bound what is broadcast.
 CANDIDATE_TERMS = 2**16
@@ -205,7 +206,8 @@ def fit_toxicity(
     def train(shard: pa.Table) -> pa.Table:
         return _train_shard(shard, len(terms), prior)
 
-    fitted = known.union(rest).groupBy("shard").applyInArrow(train, "place bigint, parameter double")
+    # Written first, so that a task that is run again cannot deal its rows to other shards.
+    fitted = written_copy(known.union(rest)).groupBy("shard").applyInArrow(train, "place bigint, parameter double")
     *weights, bias = (mean for _, mean in sorted(fitted.groupBy("place").avg("parameter").collect()))
     return ToxicityModel(terms, np.array(weights), bias)
 
