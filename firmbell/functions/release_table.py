@@ -156,8 +156,9 @@ def read_release_row(page: str) -> list[str] | None:
 
 
 def _read_release_rows(pages: pa.Array) -> pa.Array:
-    rows = [None if page is None else read_release_row(page) for page in pages.to_pylist()]
-    return pa.array(rows, pa.list_(pa.string()))
+    """Most pages do not change from fetch to fetch, so each distinct page of a batch is read once."""
+    coded = pages.dictionary_encode()
+    return pa.array(map(read_release_row, coded.dictionary.to_pylist()), pa.list_(pa.string())).take(coded.indices)
 
 
 def release_row(page: Column) -> Column:

@@ -17,6 +17,8 @@ from firmbell.sources.warehouse import Warehouse
 OUTBOX = "confirmation_outbox"
 
 _MAILS = Ledger(OUTBOX, by_period("created_at", DAY))
+_REJECTED = Ledger("rejected_signups", by_period("ts", DAY))
+_ERRORS = Ledger("request_errors", by_period("ts", DAY))
 _ANSWERED = Ledger("answered_requests", by_period("ts", DAY))
 _ADDRESSES = Ledger("address_history", by_hash("address"))
 _CONFIRMS = Ledger("confirm_history", by_hash("subscriber_id"))
@@ -43,8 +45,8 @@ def answer_requests(
     confirms = resumed.requests.where(ABOUT_ID).select("event_id", "ts", "kind", "subscriber_id")
     this_run = F.lit(warehouse.run_number)
     return changes, {
-        "rejected_signups": rejected_submits(resumed.requests),
-        "request_errors": resumed.of_new_requests(resumed.replay.errors()),
+        **_REJECTED.entries(rejected_submits(resumed.requests)),
+        **_ERRORS.entries(resumed.of_new_requests(resumed.replay.errors())),
         **_MAILS.entries(_MAILS.unseen(warehouse, resumed.replay.confirmation_mails(), "event_id")),
         **_ANSWERED.entries(resumed.requests.select("event_id", "ts")),
         **_ADDRESSES.entries(history.withColumn("run_number", this_run)),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmbell.functions.text import searchable_text
-from firmbell.operators.joins import find_all, lookup
+from firmbell.operators.joins import find_all, keep_matching, lookup
 from firmbell.operators.substrings import count_contained_terms
 from firmbell.plans.catalogue import PUBLISHABLE, matches_search
 from firmbell.plans.commands import ID_OR_EMAIL, commands_named
@@ -35,7 +35,7 @@ def subscribers_by_identifier(spark: SparkSession, source: Source, identifier: s
     by_id, by_email = (subscribers.selectExpr(f"{name} AS argument", "*") for name in ("id", "email"))
     # Ids are unique, so only an email can have many rows.
     return lookup(requests.where("matched_by = 'id'"), by_id, "argument").unionByName(
-        find_all(requests.where("matched_by = 'email'"), by_email, "argument")
+        find_all(requests.where("matched_by = 'email'"), keep_matching(by_email, requests, "argument"), "argument")
     )
 
 
@@ -45,7 +45,8 @@ def product_by_name(spark: SparkSession, source: Source, name: str | None = None
         return _one_lookup(read_table(spark, source, "products"), "model", name)
     commands, products = read_tables(spark, source, "admin_commands", "products")
     requests = commands_named(commands, "find_product").where("argument <> ''").drop("command")
-    return find_all(requests, products.selectExpr("model AS argument", "*"), "argument")
+    named = keep_matching(products.selectExpr("model AS argument", "*"), requests, "argument")
+    return find_all(requests, named, "argument")
 
 
 def browse_search(

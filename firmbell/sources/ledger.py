@@ -42,7 +42,7 @@ class Ledger(NamedTuple):
 
     def near(self, warehouse: Warehouse, wanted: DataFrame) -> DataFrame | None:
         """At least the logged rows that share a bucket with a wanted row; None while nothing has been logged."""
-        if not warehouse.versions(self.name):
+        if not (parts := warehouse.versions(self.name)):
             return None
         buckets = wanted.selectExpr(f"{self.bucket} AS bucket").dropna().distinct()
         named = [f"{row.bucket}L" for row in buckets.orderBy("bucket").take(_MOST_NAMED_BUCKETS + 1)]
@@ -50,7 +50,7 @@ class Ledger(NamedTuple):
             chosen = f"bucket BETWEEN {named[0]} AND {buckets.agg(F.max('bucket')).first()[0]}L"
         else:
             chosen = f"bucket IN ({', '.join(named)})" if named else "false"
-        return warehouse.read_log(self.name).where(chosen).drop("bucket")
+        return warehouse.read_versions(self.name, parts).where(chosen).drop("bucket")
 
     def unseen(self, warehouse: Warehouse, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose key has not been logged. Rows with one key must have one bucket."""
@@ -69,8 +69,8 @@ def _merge_newest_parts(warehouse: Warehouse, name: str) -> None:
 
 
 def publish_with_ledgers(warehouse: Warehouse, run: str, tables: Mapping[str, DataFrame]) -> None:
-    """Publish tables, and then merge parts of those among them that are ledgers and have too many."""
-    warehouse.publish(run, tables)
+    """Publish tables, after merging parts of those among them that are ledgers and would have too many."""
     for name, rows in tables.items():
-        if len(warehouse.versions(name)) > MAX_PARTS and "bucket" in rows.columns:
+        if len(warehouse.versions(name)) >= MAX_PARTS and "bucket" in rows.columns:
             _merge_newest_parts(warehouse, name)
+    warehouse.publish(run, tables)

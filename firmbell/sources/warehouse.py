@@ -103,8 +103,8 @@ class Warehouse:
         return self._read_whole(table, run)
 
     def read_log(self, table: str) -> DataFrame:
-        """A table that every run adds to, such as an outbox."""
-        return self.read_versions(table, self.versions(table))
+        """A table that every run adds to, such as an outbox, without the buckets that a ledger has."""
+        return self.read_versions(table, self.versions(table)).drop("bucket")
 
     def not_yet_logged(self, table: str, rows: DataFrame, *key: str) -> DataFrame:
         """The rows whose key is not in that log yet. Adding only these makes a repeated run harmless."""

@@ -86,7 +86,8 @@ def keep_current(
     """Work off everything that has arrived on the stream of that name, keeping keyed tables of these schemas current.
 
     ``handle`` turns a micro-batch into what to publish, all at once. For each keyed table that is the changed rows,
-    with a column ``removed`` if rows can go. A batch may be repeated after a stop, which must do no harm.
+    with a column ``removed`` if rows can go. A batch that comes again after a stop is not published again while its
+    run is listed. After other runs have replaced all that it wrote, it is, and must then change nothing.
     """
     empty = {table: no_rows(warehouse.spark, schema) for table, schema in tables.items()}
 
@@ -98,11 +99,15 @@ def keep_current(
             warehouse.publish(f"{name}_copy", {table: whole(table) for table in chosen})
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        if warehouse.has_finished(run := f"{name}_batch_{batch_id}"):
+            # The stream's own state is updated only as the batch is read.
+            batch.write.format("noop").mode("append").save()
+            return
         published = dict(handle(batch))
         for table in tables:
             changes = warehouse.as_changes(published.pop(table))
             published[changes_of(table)] = changes.select(*empty[table].columns, "removed", "run_number")
-        publish_with_ledgers(warehouse, f"{name}_batch_{batch_id}", published)
+        publish_with_ledgers(warehouse, run, published)
         fold([table for table in tables if len(warehouse.versions(changes_of(table))) >= MAX_PENDING_BATCHES])
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(availableNow=True)

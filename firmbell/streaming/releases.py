@@ -5,18 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmbell.functions.dates import is_newer, parse_day
+from firmbell.functions.dates import DAY, is_newer, parse_day
 from firmbell.functions.errors import error_class
 from firmbell.operators.joins import flag_matching, lookup
 from firmbell.operators.merge import first_per_key
 from firmbell.plans.catalogue import REAL_SUBSCRIBER
 from firmbell.plans.crawl import DECIDING_ORDER, product_attempts
 from firmbell.plans.releases import SIGHTING_ORDER, dated_sightings
+from firmbell.sources.ledger import Ledger, by_period
 from firmbell.sources.schemas import SCHEMAS, TABLE_KEYS
 from firmbell.sources.warehouse import Warehouse
 from firmbell.streaming.arrivals import BATCHES, read_arrivals
 from firmbell.streaming.live_table import detach, keep_current
 
+_UNDATED = Ledger("undated_sightings", by_period("seen_at", DAY))
+
 
 def _new_firsts(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """``first_per_key`` on a stream, emitting a key only in the batches that change its first row.
@@ -68,7 +71,7 @@ def release_stream(
         newer = products.join(dated, "id").where(is_newer("founddate", "helddate") | F.col("own"))
         updated = newer.withColumns({"heldversion": F.col("foundversion"), "helddate": F.col("founddate")})
         undated = batch.where("undated_id IS NOT NULL").drop("undated_id", "release_date")
-        return {"products": updated, streamed: updated, "undated_sightings": undated}
+        return {"products": updated, streamed: updated, **_UNDATED.entries(undated)}
 
     tables = {"products": SCHEMAS["products"], streamed: "id string, heldversion string, helddate string"}
     keep_current(warehouse, "releases", best, apply, tables)

@@ -110,7 +110,7 @@ def test_rows_set_aside_are_written_once(interrupted):
     written = interrupted[release_stream][1]
     dated = f"SELECT sighting_id FROM ({DATED_SIGHTINGS})"
     undated = run_sql(written.data_dir, f"SELECT sighting_id FROM release_sightings EXCEPT {dated}")
-    assert bag(written.read_history("undated_sightings").select("sighting_id")) == bag(undated)
+    assert bag(written.read_log("undated_sightings").select("sighting_id")) == bag(undated)
 
     written = interrupted[subscription_state_stream][1]
     rejected = f"SELECT event_id, reject_reason FROM ({SUBMITS}) WHERE reject_reason IS NOT NULL"
