@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from firmbell.operators.ordering import Running, number_rows, with_running
 from firmbell.sources.scratch import written_copy
 
-# One request to Spark returns the first and last group end in at most this many stretches per shard.
-STRETCHES_PER_SHARD = 512
+# One request to Spark returns the first and last group end in this many stretches, or in eight for each shard.
+STRETCHES = 2**14
 _GAPS_PER_CUT = 8
 
 
@@ -40,9 +40,9 @@ def _small_table(spark: SparkSession, rows: Sequence[Sequence[int]], *names: str
 class _GroupEnds:
     """What the search knows about a table of (group_end, groups_passed, rows_passed)."""
 
-    def __init__(self, table: DataFrame, total: int, shards: int, stretches_per_shard: int):
+    def __init__(self, table: DataFrame, total: int, shards: int, stretches: int):
         self._table, self._total, self._shards = table, total, shards
-        self._stretches = stretches_per_shard * shards
+        self._stretches = max(stretches, _GAPS_PER_CUT * shards)
         self._first_step = total // self._stretches + 1
         self.passed, self.known = {0: _Passed(0, 0)}, [0]
         self._learn(table, F.expr(f"group_end div {self._first_step}"))
@@ -85,7 +85,7 @@ class _GroupEnds:
 
     def _explore(self, gaps: set[int]) -> None:
         """Every gap with unseen ends lies inside one stretch of the first request, which serves as the join key."""
-        stretches = max(1, self._stretches // len(gaps))
+        stretches = self._stretches // len(gaps)
         spans = [self.known[gap : gap + 2] for gap in gaps]
         rows = [(low // self._first_step, low, high, (high - low) // stretches + 1) for low, high in spans]
         wanted = _small_table(self._table.sparkSession, rows, "stretch", "low", "high", "step")
@@ -99,7 +99,7 @@ class _GroupEnds:
         self.known = sorted(self.passed)
 
 
-def _rows_before_shards(keyed: DataFrame, shards: int, stretches_per_shard: int) -> list[int]:
+def _rows_before_shards(keyed: DataFrame, shards: int, stretches: int) -> list[int]:
     """The number of rows before each shard, followed by the number of all rows."""
     sums = keyed.groupBy("group_key").agg(F.sum("size").alias("size"), F.count("*").alias("members"))
     groups = written_copy(sums.withColumn("everything", F.lit(0)))
@@ -117,7 +117,7 @@ def _rows_before_shards(keyed: DataFrame, shards: int, stretches_per_shard: int)
         "coalesce(groups_before, 0) + 1 AS groups_passed",
         "coalesce(rows_before, 0) + members AS rows_passed",
     )
-    ends = _GroupEnds(written_copy(table), total, shards, stretches_per_shard)
+    ends = _GroupEnds(written_copy(table), total, shards, stretches)
     even_share = -(-total // shards)
     capacities = range(max(even_share, largest), even_share + largest + 1)
     smallest = capacities[bisect_left(capacities, True, key=ends.fits)]
@@ -130,7 +130,7 @@ def assign_shards(
     group: str,
     size: str,
     order: Sequence[str] = (),
-    stretches_per_shard: int = STRETCHES_PER_SHARD,
+    stretches: int = STRETCHES,
 ) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (the place in the shard, from 0), so that the largest shard is smallest.
 
@@ -149,7 +149,7 @@ def assign_shards(
             F.struct("*").alias("original"),
         )
     )
-    starts = _rows_before_shards(keyed, shards, stretches_per_shard)
+    starts = _rows_before_shards(keyed, shards, stretches)
 
     # Rows find their shard by an equi-join on bands of equal length. That takes at most two entries per shard.
     band = starts[-1] // shards + 1

@@ -32,7 +32,7 @@ def shard_sizes(rows, size: str) -> Counter:
 
 
 @pytest.mark.parametrize(
-    ("seed", "shards", "stretches", "heavy"), [(1, 7, 1, 0), (2, 24, 2, 3), (3, 5, 512, 1), (4, 1, 4, 0), (5, 13, 3, 9)]
+    "seed, shards, stretches, heavy", [(1, 7, 1, 0), (2, 24, 2, 3), (3, 5, 2560, 1), (4, 1, 4, 0), (5, 13, 3, 9)]
 )
 def test_the_largest_shard_is_optimal(spark, seed, shards, stretches, heavy):
     draw = random.Random(seed)
