@@ -5,7 +5,8 @@ which each hop is followed by the first one from its end. That looks like a job
 observations make it parallel:
 
 * Time is cut into *slots* of one window length. An empty slot ends all windows, so each *burst* of consecutive
-  busy slots stands alone, and nearly all bursts are too thin to break the limit.
+  busy slots stands alone, and nearly all bursts are too thin to break the limit. Of the others, nearly all are
+  small enough to be gathered in one row and walked through.
 * A hop ends at the same point of the next slot as it starts in its own. A large burst is therefore cut into
   *bands*, each the same narrow part of every slot. The chain stays in a band until it finds no request there, and
   then enters another at the first request of one of its slots. Each band tabulates where it is left from each
@@ -143,6 +144,40 @@ def _suspect_slots(requests: DataFrame, limit: int) -> DataFrame:
     return stitched.selectExpr(*_SLOT, "count", "slot - coalesce(slots_before, 0) AS burst")
 
 
+def _windows_of_small_bursts(requests: DataFrame, limit: int, length: int) -> DataFrame:
+    """One walk through each burst notes where every crowded window starts and ends among its sorted requests."""
+    bursts = requests.groupBy(*_BURST).agg(F.expr("sort_array(collect_set(struct(instant, request_id))) AS made"))
+    walk = f"""aggregate(
+        sequence(1, size(made)),
+        struct(0 AS start, array()::array<struct<start:int,requests:bigint>> AS crowded),
+        (open, place) -> if(
+            get(made, place).instant < made[open.start].instant + {length}L,
+            open,
+            struct(place AS start,
+                   if(place - open.start > {limit},
+                      array_append(open.crowded, struct(open.start AS start, bigint(place - open.start) AS requests)),
+                      open.crowded) AS crowded)))"""
+    described = f"""found -> struct(
+        made[found.start].instant AS start,
+        found.requests AS requests,
+        made[found.start + {limit}].request_id AS first_refused_id)"""
+    return bursts.selectExpr("request_key", f"inline(transform({walk}.crowded, {described}))")
+
+
+def _windows_of_large_bursts(requests: DataFrame, limit: int, length: int, max_hops: int) -> DataFrame:
+    requests = checkpoint(requests.distinct())
+    hops = checkpoint(requests.selectExpr(*_BURST, "instant AS start", f"instant + {length}L AS end").distinct())
+    windows = (
+        _follow_chain(hops, length, _narrow_enough(hops, length, max_hops))
+        .select("request_key", "start", "end", period_number("timestamp_micros(start)", length).alias("first_slot"))
+        .withColumn("slot", F.expr("explode(array(first_slot, first_slot + 1))"))
+    )
+    members = lookup(requests, windows, _SLOT, "inner").where("instant >= start AND instant < end")
+    window = ["request_key", "start"]
+    counted = nth_per_key(members, window, "struct(instant, request_id)", limit + 1, requests=("sum", "1"))
+    return counted.where(f"requests > {limit}").selectExpr(*window, "requests", "nth.request_id AS first_refused_id")
+
+
 def crowded_windows(requests: DataFrame, limit: int, length: int, max_hops: int = MAX_HOPS_PER_BAND) -> DataFrame:
     """The windows of ``length`` microseconds in which a client made more than ``limit`` requests.
 
@@ -152,28 +187,16 @@ def crowded_windows(requests: DataFrame, limit: int, length: int, max_hops: int
     """
     requests = requests.select("request_key", "request_id", "ts").withColumn("slot", period_number("ts", length))
     slots = checkpoint(_suspect_slots(requests, limit))
-    suspects = checkpoint(
-        lookup(requests, broadcast_if_few(slots.drop("count")), _SLOT, "inner")
-        .selectExpr(*_SLOT, "burst", "request_id", "unix_micros(ts) AS instant")
-        .distinct()
+    suspects = lookup(requests, broadcast_if_few(slots.drop("count")), _SLOT, "inner").selectExpr(
+        *_SLOT, "burst", "request_id", "unix_micros(ts) AS instant"
     )
-
-    hops = suspects.selectExpr(*_BURST, "instant AS start", f"instant + {length}L AS end")
     large = slots.groupBy(*_BURST).agg(F.sum("count").alias("hops")).where(f"hops > {max_hops}")
     if large.isEmpty():
-        chain = _follow_chain(hops, length, length)
+        windows = _windows_of_small_bursts(suspects, limit, length)
     else:
-        many = checkpoint(keep_matching(hops, large, *_BURST).distinct())
-        chain = _follow_chain(drop_matching(hops, large, *_BURST), length, length)
-        chain = chain.union(_follow_chain(many, length, _narrow_enough(many, length, max_hops)))
-
-    windows = (
-        chain.selectExpr("request_key", "start", "end", "timestamp_micros(start) AS window_start")
-        .withColumn("first_slot", period_number("window_start", length))
-        .withColumn("slot", F.expr("explode(array(first_slot, first_slot + 1))"))
-    )
-    members = lookup(suspects, windows, _SLOT, "inner").where("instant >= start AND instant < end")
-    window = ["request_key", "window_start"]
-    counted = nth_per_key(members, window, "struct(instant, request_id)", limit + 1, requests=("sum", "1"))
-    refused = (f"requests - {limit} AS refused", "nth.request_id AS first_refused_id")
-    return counted.where(f"requests > {limit}").selectExpr(*window, "requests", *refused)
+        suspects = checkpoint(suspects)
+        windows = _windows_of_small_bursts(drop_matching(suspects, large, *_BURST), limit, length).union(
+            _windows_of_large_bursts(keep_matching(suspects, large, *_BURST), limit, length, max_hops)
+        )
+    described = ("timestamp_micros(start) AS window_start", "requests", f"requests - {limit} AS refused")
+    return windows.selectExpr("request_key", *described, "first_refused_id")
