@@ -69,6 +69,11 @@ def _components(links: DataFrame, links_per_task: int) -> DataFrame:
     return checkpoint(lookup(chosen, merged, "root").selectExpr("node", "coalesce(merged_root, root) AS root"))
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """From string columns (one, other) to (node, root), where nodes share a root if a chain of links joins them."""
-    return _components(links.distinct(), links_per_task)
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK, count: int | None = None) -> DataFrame:
+    """From string columns (one, other) to (node, root), where nodes share a root if a chain of links joins them.
+
+    Give the ``count`` of links that are stored and hardly repeat. They are then not shuffled first, and are read by
+    no more tasks than they need.
+    """
+    first_level = links.distinct() if count is None else links.coalesce(count // links_per_task + 1)
+    return _components(first_level, links_per_task)
