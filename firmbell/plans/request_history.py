@@ -2,8 +2,8 @@
 
 For each address that was ever touched, the history holds its rows as they were before the first request ('origin'),
 its submits and unsubscribes, and the rows that the last replay left ('result'). A run replays the addresses that
-its requests touch from their origin. It then changes only what this replay gives otherwise than the last, so that
-what other jobs have written in between, such as the release last mailed, stays.
+its requests touch, from the last unsubscribe before those or else from the origin. It then changes only what this
+replay gives otherwise than the last, so that what other jobs have written, such as the release last mailed, stays.
 
 If another job has added, removed or verified a row of an address, the old requests no longer explain its rows. Its
 history then starts afresh ('restart') from the rows as they stand, and even a late request acts on those.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbell.operators.joins import drop_matching, flag_matching, keep_matching, lookup
-from firmbell.plans.subscriptions import ABOUT_ADDRESS, ABOUT_ID, Replay
+from firmbell.plans.subscriptions import ABOUT_ADDRESS, ABOUT_ID, POSITION, Replay
 from firmbell.sources.schemas import SUBSCRIBER_COLUMNS
 from firmbell.sources.scratch import checkpoint
 
@@ -29,20 +29,35 @@ def _stacked(*frames: DataFrame) -> DataFrame:
 
 
 def touched_by(requests: DataFrame, subscribers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The addresses that requests name, directly or through a confirmed id, and all stored rows that they concern."""
+    """The addresses that requests name, and all stored rows that they concern.
+
+    An address comes with the ``position`` of its request, or with none if it is named through a confirmed id.
+    """
     clicked = checkpoint(keep_matching(subscribers, requests.where(ABOUT_ID).selectExpr("subscriber_id AS id"), "id"))
-    addresses = requests.where(ABOUT_ADDRESS).select("address").union(clicked.select("email"))
-    named = keep_matching(subscribers, addresses.toDF("email"), "email")
+    directly = requests.where(ABOUT_ADDRESS).selectExpr("address", POSITION)
+    addresses = _stacked(directly, clicked.selectExpr("email AS address"))
+    named = keep_matching(subscribers, addresses.selectExpr("address AS email"), "email")
     return addresses, checkpoint(named.union(clicked.where("email IS NULL")))
 
 
 def still_valid(history: DataFrame, addresses: DataFrame, stored: DataFrame) -> DataFrame:
-    """The history of the addresses since their last restart, flagged ``outdated`` where the stored rows belie it."""
-    history = checkpoint(keep_matching(history, addresses, "address"))
-    spans = history.groupBy("address").agg(
-        F.expr("max(run_number) AS last"), F.expr("max(if(kind = 'restart', run_number, 0)) AS since")
+    """The history that the replay of the addresses needs, flagged ``outdated`` where the stored rows belie it.
+
+    An unsubscribe ends all that came before it, so an address that comes and goes all the time needs little.
+    """
+    touched = addresses.groupBy("address").agg(F.min("position").alias("earliest"))
+    settles = "kind = 'unsubscribe' AND coalesce(struct(ts, event_id) < earliest, true)"
+    spans = lookup(history, touched, "address", "inner").groupBy("address")
+    spans = spans.agg(
+        F.expr("max(run_number) AS last"),
+        F.expr("max(if(kind = 'restart', run_number, 0)) AS since"),
+        F.expr(f"max(if({settles}, struct({POSITION}, run_number), NULL)) AS cut"),
+    )
+    valid = checkpoint(
+        lookup(history, spans, "address", "inner")
+        .where("run_number >= if(kind = 'result', last, since)")
+        .where("(ts IS NOT NULL AND cut.run_number >= since AND struct(ts, event_id) < cut.position) IS NOT TRUE")
     )
-    valid = lookup(history, spans, "address", "inner").where("run_number >= if(kind = 'result', last, since)")
     left = valid.where("kind = 'result'").selectExpr("address", "row.id", "row.verified", "1 AS side")
     found = stored.selectExpr("email AS address", "id", "verified", "-1 AS side")
     differing = left.union(found).groupBy("address", "id", "verified").agg(F.sum("side").alias("surplus"))

@@ -10,6 +10,7 @@ from firmbell.jobs.admin import (
 from firmbell.jobs.daily import OUTBOX, notify_job, release_update_job
 from firmbell.jobs.loading import upsert_products, upsert_subscribers
 from firmbell.jobs.subscriptions import subscription_state_job
+from firmbell.plans.subscriptions import Replay
 from firmbell.reports.lookups import product_by_name, subscribers_by_identifier
 from firmbell.sources.warehouse import Warehouse
 from tests import brute_force
@@ -125,6 +126,20 @@ def test_late_requests_act_at_their_own_time_and_cause_no_second_mail(spark, tmp
     assert values(mails, "recipient") == ["u1@mail.example", "u2@mail.example"]
 
 
+def test_an_address_that_comes_and_goes_is_not_replayed_from_its_beginning(spark, tmp_path, output, monkeypatch):
+    def visit(hours_ago):
+        kinds = {"submit": hours_ago, "unsubscribe": hours_ago - 0.5}
+        return [event(kind, ago(hours=hours), "m@mail.example", f"m{hours}", "Alpha") for kind, hours in kinds.items()]
+
+    data = write_tables(tmp_path, subscription_events=[request for hours in range(2, 200) for request in visit(hours)])
+    subscription_state_job(spark, data, output)
+    add_file(data, "subscription_events", visit(1)[:1])
+    errors, replayed = Replay.errors, []
+    monkeypatch.setattr(Replay, "errors", lambda replay: replayed.append(replay.requests.count()) or errors(replay))
+    assert values(subscription_state_job(spark, data, output), "id") == ["m1"]
+    assert replayed == [2]
+
+
 def test_a_log_fed_in_three_runs_gives_the_table_of_one(spark, tmp_path, output):
     tables = tangled_tables(seed=5)
     events = tables.pop("subscription_events")
