@@ -14,24 +14,12 @@ SLICE_BYTES = 2**21
 # Token ids travel as binary values of this type: little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
 
-_LEAST_SAMPLED_ROWS = 2**13
-_LEAST_SAMPLED_SHARE = 2**-8
-
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash. A null text becomes an empty one."""
     return documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def sample_of(texts: DataFrame, rows: int) -> tuple[DataFrame, float]:
-    """Enough of a table with that many rows to tell which keys are frequent in it, and the share that this is.
-
-    For choosing keys that get a cheaper path to the same result: a wrong guess costs time and changes nothing.
-    """
-    share = min(1.0, max(_LEAST_SAMPLED_SHARE, _LEAST_SAMPLED_ROWS / max(rows, 1)))
-    return texts.sample(share, seed=0), share
-
-
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold at most ``SLICE_BYTES`` of a column, plus one value. None is empty."""
     for batch in batches:

@@ -184,7 +184,7 @@ def _grouped(rows: DataFrame, settings: JoinSettings) -> DataFrame:
     """(row_id, doc_id, n_shingles, first), where ``first`` holds the doc_id and row_id of its group's first row."""
     if settings.width < 1 or not 0 < settings.percent <= 100:
         raise ValueError("a shingle needs a word, and the similarity must be between 1 and 100 percent")
-    long_lists = find_long_lists(rows, rows.count(), settings.width, settings.long_lists)
+    long_lists = find_long_lists(rows, settings.width, settings.long_lists)
     profiles = written_copy(profile_documents(rows, settings.width, long_lists))
     first = F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, row_id)) AS first")
     sets = profiles.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("row_id").alias("row_id"), first)

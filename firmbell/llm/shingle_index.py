@@ -15,7 +15,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbell.llm.batches import count_values, cut_binary, flat_bytes, offsets_of, run_starts, sample_of, slices
+from firmbell.llm.batches import count_values, cut_binary, flat_bytes, offsets_of, run_starts, slices
+from firmbell.llm.frequent import most_frequent, sample_of
 from firmbell.llm.shingles import shingle_sets
 
 # The most lists that are broadcast as very long, at 24 bytes each, and the sampled documents that make one so.
@@ -49,7 +50,7 @@ def _count_lists(owners: np.ndarray, grades: np.ndarray, leaders: np.ndarray) ->
     return counted.rename_columns({"count_all": "lists"})
 
 
-def find_long_lists(texts: DataFrame, rows: int, width: int, most: int = LONG_LISTS) -> Broadcast:
+def find_long_lists(texts: DataFrame, width: int, most: int = LONG_LISTS) -> Broadcast:
     """A table of (shingle, grade, leader) for up to ``most`` shingles that a sample of (row_id, text) often holds."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,10 +58,10 @@ def find_long_lists(texts: DataFrame, rows: int, width: int, most: int = LONG_LI
             _, shingles, owners = _posted(batch, width)
             yield pa.record_batch({"shingle": shingles, "row_id": batch["row_id"].take(owners)})
 
-    sample, share = sample_of(texts.select("row_id", "text"), rows)
+    sample, share = sample_of(texts.select("row_id", "text"))
     lists = sample.mapInArrow(count, "shingle bigint, row_id bigint").groupBy("shingle")
     counted = lists.agg(F.count("*").alias("seen"), F.min("row_id").alias("leader"))
-    longest = counted.where(F.col("seen") >= _LEAST_SAMPLED_DOCUMENTS).orderBy(F.desc("seen"), "shingle").limit(most)
+    longest = most_frequent(counted.where(F.col("seen") >= _LEAST_SAMPLED_DOCUMENTS), "seen", most)
     graded = longest.selectExpr("shingle", f"floor({_GRADES_PER_DOUBLING} * log2(seen / {share}D)) AS grade", "leader")
     return texts.sparkSession.sparkContext.broadcast(graded.toArrow().combine_chunks())
 

@@ -12,7 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbell.llm.batches import count_values, ids_and_texts, offsets_of, sample_of, slices
+from firmbell.llm.batches import count_values, ids_and_texts, offsets_of, slices
+from firmbell.llm.frequent import most_frequent, sample_of
 from firmbell.llm.pretokens import sum_by_word
 from firmbell.llm.tokenizer import Encoder, load_encoder
 from firmbell.operators.joins import lookup
@@ -42,10 +43,10 @@ def _common_pre_tokens(texts: DataFrame, encoder: Callable[[], Encoder], most: i
         counted = (encoder().splitter.split(batch["text"]).values().value_counts() for batch in slices(batches))
         return sum_by_word(pa.table(counts.flatten(), names=["pre_token", "uses"]) for counts in counted)
 
-    sample, _ = sample_of(texts.select("text"), texts.count())
+    sample, _ = sample_of(texts.select("text"))
     uses = sample.mapInArrow(tally, "pre_token binary, uses bigint")
     short = uses.where(F.length("pre_token") <= _LONGEST_BROADCAST_PRE_TOKEN)
-    return short.groupBy("pre_token").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses")).limit(most)
+    return most_frequent(short.groupBy("pre_token").agg(F.sum("uses").alias("uses")), "uses", most)
 
 
 def _frequencies(texts: DataFrame, encoder: Callable[[], Encoder], common: pa.Table) -> DataFrame:

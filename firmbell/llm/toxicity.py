@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmbell.llm.batches import count_values, offsets_of, slices
+from firmbell.llm.frequent import most_frequent
 from firmbell.llm.pretokens import Splitter, sum_by_word
 from firmbell.sources.scratch import written_copy
 
@@ -121,7 +122,7 @@ def _text_counts(texts: DataFrame, terms: list[str] | None = None) -> DataFrame:
 def _telling_terms(positives: DataFrame, unlabelled: DataFrame, sizes: tuple[int, int], prior: float) -> list[str]:
     """The terms that toxic texts hold more often than texts in general, by falling log-likelihood ratio."""
     repeated = _text_counts(positives).where(f"texts > 1 AND length(term) <= {_LONGEST_TERM}")
-    in_toxic = dict(repeated.orderBy(F.desc("texts"), "term").limit(CANDIDATE_TERMS).collect())
+    in_toxic = dict(sorted(most_frequent(repeated, "texts", CANDIDATE_TERMS).collect()))
     in_all = dict(_text_counts(unlabelled, list(in_toxic)).collect())
     toxic = np.array(list(in_toxic.values())) / (sizes[0] + 1)
     general = np.array([in_all.get(term, 0) + 1 for term in in_toxic]) / (sizes[1] + 2)

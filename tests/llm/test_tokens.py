@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from firmbell.llm import batches, queries, tokenizer
+from firmbell.llm.frequent import most_frequent
 from firmbell.llm.grammar import MIN_USES, Grammar, compress
 from firmbell.llm.packing import pack_by_powers_of_two
 from firmbell.llm.token_counts import count_tokens
@@ -60,6 +61,12 @@ def test_slices_keep_every_row_and_bound_the_bytes(monkeypatch):
     assert all(sum(len(text or "") for text in share[:-1]) < 10 for share in cut)
 
 
+@pytest.mark.parametrize("most, expected", [(0, []), (2, [900]), (3, [40, 40, 900]), (99, [1, 1, 1, 40, 40, 900])])
+def test_the_most_frequent_keys_never_exceed_their_bound(spark, most, expected):
+    counted = spark.range(1).selectExpr("explode(array(1, 40, 1, 900, 1, 40)) AS uses")
+    assert sorted(row.uses for row in most_frequent(counted, "uses", most).collect()) == expected
+
+
 def test_another_kind_of_tokenizer_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         load_encoder(spark, vocabulary_path("word_bpe_49k.json"))
