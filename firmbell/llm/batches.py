@@ -21,12 +21,17 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold at most ``SLICE_BYTES`` of a column, plus one value. None is empty."""
+    """The same rows in batches that hold at most ``SLICE_BYTES`` of a column, plus one value. None is empty.
+
+    The memory that the work on them has freed is handed back, since Python workers live on between tasks.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         starts = run_starts(offsets_of(sizes)[:-1] // SLICE_BYTES)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
