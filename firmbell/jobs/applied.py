@@ -5,7 +5,7 @@ Applying one again would not be harmless: it would undo whatever other jobs have
 
 from pyspark.sql import DataFrame
 
-from firmbell.operators.joins import lookup
+from firmbell.operators.joins import keep_matching, lookup
 from firmbell.operators.merge import last_per_key
 from firmbell.sources.schemas import SAVE_ORDER
 from firmbell.sources.warehouse import Warehouse
@@ -29,7 +29,7 @@ def unapplied_saves(warehouse: Warehouse, log: str, saves: DataFrame | None = No
     if not warehouse.holds(f"applied_{log}"):
         return saves
     order = f"struct({', '.join(SAVE_ORDER)})"
-    last = warehouse.read(f"applied_{log}").selectExpr("id", f"{order} AS _last")
+    last = keep_matching(warehouse.read(f"applied_{log}"), saves, "id").selectExpr("id", f"{order} AS _last")
     return lookup(saves, last, "id").where(f"_last IS NULL OR {order} > _last").drop("_last")
 
 

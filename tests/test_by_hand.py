@@ -139,8 +139,16 @@ CRAWL = {
     ],
 }
 
+UPDATES = {
+    "products": [product("p10", None, heldversion=""), product("p2", "Beta"), product("p3", "Gamma")],
+    "crawl_pages": [
+        fetch("p2", release_page("1.5", "2025/10/1"), YESTERDAY),
+        *(copy for id in ("p2", "p3", "p10") for copy in twice(fetch(id, release_page("2.0", "2025/10/5")))),
+    ],
+}
+
 PAGE = "boards.example/mb/intel/New%20One"
-TABLES = {"catalogue": CATALOGUE, "crawl": CRAWL}
+TABLES = {"catalogue": CATALOGUE, "crawl": CRAWL, "updates": UPDATES}
 
 # For each set of tables and report: some of its columns, and the rows expected in them.
 EXPECTED = {
@@ -303,8 +311,21 @@ EXPECTED = {
     ),
     ("crawl", "unconsented_mail"): ("subscriber_id reason left_at", [("left", "unknown", None)]),
     ("crawl", "withdrawn_releases"): ("id foundversion runs subscribers", [("p1", "0.8", 1, 1)]),
+    ("updates", "report_pages"): (
+        "run_date page line model old_version pages details",
+        [
+            (YESTERDAY, 1, 1, "Beta", "1.0", 1, 1),
+            (TODAY, 1, 1, "N/A", "none", 2, 3),
+            (TODAY, 1, 2, "Beta", "1.5", 2, 3),
+            (TODAY, 2, 1, "Gamma", "1.0", 2, 3),
+        ],
+    ),
+}
+OPTIONS = {
+    "browse_search": {"category": "AM5", "term": "PHA amd"},
+    "notify_schedule": {"cap": 1},
+    "report_pages": {"page_lines": 2},
 }
-OPTIONS = {"browse_search": {"category": "AM5", "term": "PHA amd"}, "notify_schedule": {"cap": 1}}
 
 
 @pytest.fixture(scope="module")
