@@ -2,7 +2,7 @@
 
 An element of the monoid is the encoding of a stretch of bytes, with a mark on each token that begins a match of the
 split pattern. A stretch may end anywhere, also inside a word or a character. Joining two elements encodes a window
-of tokens around the seam anew, and doubles the window until the first and the last of them come out as they were.
+of tokens around the seam anew, and widens the window until the first and the last of them come out as they were.
 
 That is enough, because a run of tokens is the encoding of its bytes exactly if every two neighbours, encoded on
 their own, stay those two tokens. Pairs outside the window are such pairs of the halves, pairs inside it are such
@@ -12,6 +12,7 @@ text into blocks, encode them in different tasks, and join the results.
 
 import base64
 from collections.abc import Callable, Iterator, Sequence
+from heapq import heapify, heappop, heappush
 from itertools import pairwise, takewhile
 from pathlib import Path
 
@@ -25,12 +26,13 @@ from firmbell.llm.batches import TOKEN_ID, cut_binary, flat_bytes, ids_and_texts
 from firmbell.llm.pretokens import Splitter
 from firmbell.llm.tokenizer import Memo
 
-# Leaves are merged pair by pair, at a cost that can grow with the square of their length.
+# A stretch of this length is not halved further, but merged pair by pair.
 LEAF_BYTES = 2**10
 # A longer text is shared among tasks.
 BLOCK_BYTES = 2**16
 
 _LEAF_TOKENS = 2**9
+_WINDOW_GROWTH = 4
 # Whether a match starts at a character shows from the four characters before it and the two after it.
 _CONTEXT_BYTES = 32
 _MARK = 2**31
@@ -58,28 +60,31 @@ class Ranks:
 
     def merge(self, word: bytes) -> list[int]:
         """Plain BPE: merge the neighbours that form the token of lowest rank, the leftmost first, while any do."""
-        rank = self._ranks.get
-        parts = [word[place : place + 1] for place in range(len(word))]
-        pairs = [rank(word[place : place + 2], _MARK) for place in range(len(word) - 1)]
-        while pairs and (lowest := min(pairs)) < _MARK:
-            place = pairs.index(lowest)
-            parts[place] += parts.pop(place + 1)
-            del pairs[place]
-            if place:
-                pairs[place - 1] = rank(parts[place - 1] + parts[place], _MARK)
-            if place < len(pairs):
-                pairs[place] = rank(parts[place] + parts[place + 1], _MARK)
-        return [self._ranks[part] for part in parts]
+        ranks, size = self._ranks, len(word)
+        end_of, start_of = dict(pairwise(range(size + 1))), list(range(-1, size))
+        pairs = [(ranks[pair], at, at + 2) for at in range(size - 1) if (pair := word[at : at + 2]) in ranks]
+        heapify(pairs)
+        while pairs:
+            _, start, end = heappop(pairs)
+            if end_of.get(end_of.get(start)) != end:
+                continue
+            del end_of[end_of[start]]
+            end_of[start], start_of[end] = end, start
+            if start and (pair := word[start_of[start] : end]) in ranks:
+                heappush(pairs, (ranks[pair], start_of[start], end))
+            if end < size and (pair := word[start : end_of[end]]) in ranks:
+                heappush(pairs, (ranks[pair], start, end_of[end]))
+        return [ranks[word[start:end]] for start, end in end_of.items()]
 
     def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The marked encoding of two neighbouring stretches, given that of each."""
         if not len(left) or not len(right) or right[0] >= _MARK:
             return np.concatenate([left, right])
-        reach = 4
+        left_reach = right_reach = 4
         while True:
-            before = left[-reach:].tolist()
+            before = left[-left_reach:].tolist()
             before = before[max((place for place, token in enumerate(before) if token >= _MARK), default=0) :]
-            after = list(takewhile(lambda token: token < _MARK, right[:reach].tolist()))
+            after = list(takewhile(lambda token: token < _MARK, right[:right_reach].tolist()))
             window = self.merge(b"".join(self._tokens[token % _MARK] for token in before + after))
             window[0] |= before[0] & _MARK
             outer_left, outer_right = left[: -len(before)], right[len(after) :]
@@ -87,7 +92,8 @@ class Ranks:
             right_holds = window[-1] == after[-1] or not len(outer_right) or outer_right[0] >= _MARK
             if left_holds and right_holds:
                 return np.concatenate([outer_left, np.array(window, TOKEN_ID), outer_right])
-            reach *= 2
+            left_reach *= 1 if left_holds else _WINDOW_GROWTH
+            right_reach *= 1 if right_holds else _WINDOW_GROWTH
 
     def encode(self, values: pa.Array, leads: np.ndarray, sizes: np.ndarray, leaf_bytes: int) -> list[np.ndarray]:
         """The marked encoding of a stretch in each binary value. The bytes around it only show where matches start."""

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import time
 from functools import cache
 from pathlib import Path
 
@@ -49,6 +50,13 @@ def test_every_token_is_what_its_bytes_merge_into(path):
     assert all(own(path).merge(token) == [library(path).encode_single_token(token)] for token in tokens)
 
 
+def test_a_long_run_whose_seams_all_shift_is_encoded_in_time():
+    text, started = "x" + "a" * 60_000, time.perf_counter()
+    (marked,) = own(RANKS).encode(pa.array([text]), np.array([0]), np.array([len(text)]), 1024)
+    assert time.perf_counter() - started < 20
+    assert (marked % 2**31).tolist() == library(RANKS).encode_ordinary(text)
+
+
 @pytest.mark.parametrize(("leaf_bytes", "block_bytes"), [(1024, 2**16), (5, 23)])
 def test_documents_round_trip_also_when_spread_over_tasks(spark, leaf_bytes, block_bytes):
     encoded = encode_documents(documents(spark, awkward_rows()), RANKS, leaf_bytes, block_bytes)
