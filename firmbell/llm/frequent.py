@@ -1,5 +1,8 @@
 """Finding the few keys that are frequent enough to be broadcast."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,9 @@ _LEAST_SAMPLED_ROWS = 2**13
 _LEAST_SAMPLED_SHARE = 2**-8
 _LEVELS_PER_DOUBLING = 8
 
+# A task gathers this many counts before it sums them by word and passes them on to the shuffle.
+_COUNTS_HELD = 2**20
+
 
 def sample_of(texts: DataFrame) -> tuple[DataFrame, float]:
     """Enough of a table to tell which keys are frequent in it, and the share that this is.
@@ -19,6 +25,24 @@ def sample_of(texts: DataFrame) -> tuple[DataFrame, float]:
     return texts.sample(share, seed=0), share
 
 
+def sum_by_word(counts: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Sum tables of a word and its counts inside a task, in bounded memory. A word may still come out many times."""
+
+    def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
+        word, *numbers = names = tables[0].column_names
+        sums = pa.concat_tables(tables).group_by(word, use_threads=False).aggregate([(name, "sum") for name in numbers])
+        return sums.select([word, *(f"{name}_sum" for name in numbers)]).rename_columns(names).to_batches()
+
+    held = []
+    for table in counts:
+        held.append(table)
+        if sum(map(len, held)) >= _COUNTS_HELD:
+            yield from summed(held)
+            held = []
+    if held:
+        yield from summed(held)
+
+
 def most_frequent(counted: DataFrame, count: str, most: int) -> DataFrame:
     """Up to ``most`` rows with the highest counts. Rows whose counts are about equal stay or go together.
 

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbell.llm.batches import count_values, ids_and_texts, offsets_of, slices
-from firmbell.llm.frequent import most_frequent, sample_of
-from firmbell.llm.pretokens import sum_by_word
+from firmbell.llm.frequent import most_frequent, sample_of, sum_by_word
 from firmbell.llm.tokenizer import Encoder, load_encoder
 from firmbell.operators.joins import lookup
 from firmbell.sources.scratch import written_copy

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmbell.llm.batches import count_values, offsets_of, slices
-from firmbell.llm.frequent import most_frequent
-from firmbell.llm.pretokens import Splitter, sum_by_word
+from firmbell.llm.frequent import most_frequent, sum_by_word
+from firmbell.llm.pretokens import Splitter
 from firmbell.sources.scratch import written_copy
 
 # The most terms that are counted over the corpus, and the most that a model keeps. These bound what is broadcast.
@@ -71,18 +71,23 @@ class Features(NamedTuple):
         return scores.mean(), np.append(gradient, slopes.sum())
 
 
+def _stems(words: pa.Array, length: int) -> pa.Array:
+    """The first letters of each word followed by '*'; null for shorter words."""
+    marked = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
+    return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), marked, None)
+
+
 class _Words:
     """The words of a batch of texts in lower case, as numbers into their distinct spellings."""
 
     def __init__(self, texts: pa.Array, splitter: Splitter):
         pieces = splitter.split(texts.fill_null(""))
         coded = pieces.values().dictionary_encode()
+        numbers = coded.indices.to_numpy()
         spellings = pc.utf8_lower(pc.ascii_ltrim(coded.dictionary.cast(pa.string()), " "))
-        kept = np.flatnonzero(np.asarray(pc.utf8_is_alpha(spellings))[coded.indices.to_numpy()])
-        self._texts, self._owners, self._words = len(texts), pieces.owners()[kept], coded.indices.to_numpy()[kept]
-        stems = (pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings, 0, n), "*", "") for n in _STEM_LENGTHS)
-        long_enough = (pc.greater_equal(pc.utf8_length(spellings), length) for length in _STEM_LENGTHS)
-        self._forms = pa.concat_arrays([spellings, *map(pc.if_else, long_enough, stems, [None] * len(_STEM_LENGTHS))])
+        of_letters = np.flatnonzero(np.asarray(pc.utf8_is_alpha(spellings))[numbers])
+        self._texts, self._owners, self._words = len(texts), pieces.owners()[of_letters], numbers[of_letters]
+        self._forms = pa.concat_arrays([spellings, *(_stems(spellings, length) for length in _STEM_LENGTHS)])
 
     def own_terms(self) -> pa.Array:
         """All terms that may occur in the texts."""
