@@ -131,7 +131,7 @@ def _search_tiles(placed: DataFrame, texts: DataFrame, settings: JoinSettings) -
 
 def _classes(links: DataFrame) -> DataFrame:
     """(row_id, known_class) for every linked row, where a class is named after one of its rows."""
-    roots = connected_components(links.selectExpr("string(one) AS one", "string(other) AS other"))
+    roots = connected_components(links.selectExpr("string(one) AS one", "string(other) AS other"), count=links.count())
     return roots.selectExpr("bigint(node) AS row_id", "bigint(root) AS known_class")
 
 
