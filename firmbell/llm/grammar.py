@@ -15,6 +15,7 @@ MAX_IDS = MAX_TERMINALS = 2 ** (_SYMBOL_BITS - 1)
 # A rule takes three numbers to store, so it pays from its fourth use on.
 MIN_USES = 4
 
+_ABSORBED = -1
 _NUMBERS_HEADER = "<IB"
 
 
@@ -100,28 +101,33 @@ def compress(ids: np.ndarray, min_uses: int = MIN_USES) -> Grammar:
     """Replace frequent pairs by new symbols, again and again, until no pair occurs ``min_uses`` times.
 
     A pass replaces all pairs that are more frequent than those they overlap, not only the most frequent of all.
-    It counts just the pairs that were frequent before or that hold a new symbol, since no other can have become so.
+    No pair across the seam of a rare pair can become frequent, so each pass leaves fewer symbols to work on.
     """
     terminals = int(ids.max(initial=0)) + 1
     if len(ids) > MAX_IDS or terminals > MAX_TERMINALS:
         raise ValueError(f"a grammar takes up to {MAX_IDS} ids below {MAX_TERMINALS}")
+    sequence, origins = ids.astype(np.int32), np.arange(len(ids), dtype=np.int32)
     symbols, open_places = ids.astype(np.int64), np.arange(len(ids) - 1)
     rules, widths = [np.empty(0, np.int64)], np.ones(terminals, np.int64)
     while True:
         pairs, counts, places = _frequent_pairs(symbols, open_places, min_uses)
         if not len(pairs):
-            return Grammar(terminals, *np.divmod(np.concatenate(rules), 2**_SYMBOL_BITS), widths[terminals:], symbols)
+            lefts, rights = np.divmod(np.concatenate(rules), 2**_SYMBOL_BITS)
+            return Grammar(terminals, lefts, rights, widths[terminals:], sequence[sequence != _ABSORBED])
         chosen = _without_overlaps(pairs, counts, places, len(symbols))
         uses = np.add.reduceat(chosen, offsets_of(counts)[:-1], dtype=np.int64)
         # A pair that lost too many places waits for the next pass; the most frequent one never has to.
         accepted = (uses >= min_uses) | ((counts == counts.max()) & (uses > 0))
         replaced = places[np.flatnonzero(chosen & np.repeat(accepted, counts))]
-        symbols[replaced] = np.repeat(len(widths) + np.arange(accepted.sum()), uses[accepted])
+        new_symbols = np.repeat(len(widths) + np.arange(accepted.sum()), uses[accepted])
+        symbols[replaced] = sequence[origins[replaced]] = new_symbols
+        sequence[origins[1:][replaced]] = _ABSORBED
         rules.append(pairs[accepted])
         widths = np.concatenate([widths, sum(widths[side] for side in np.divmod(rules[-1], 2**_SYMBOL_BITS))])
 
-        is_open, stays = np.zeros(len(symbols), bool), np.ones(len(symbols), bool)
-        is_open[places] = is_open[replaced - 1] = True
-        stays[replaced + 1] = False
-        kept = np.flatnonzero(stays)
-        symbols, open_places = symbols[kept], np.flatnonzero(is_open[kept[:-1]])
+        is_open = np.zeros(len(symbols), bool)
+        is_open[places] = True
+        in_play = is_open | np.roll(is_open, 1)
+        is_open[replaced], in_play[1:][replaced] = is_open[1:][replaced], False
+        kept = np.flatnonzero(in_play)
+        symbols, origins, open_places = symbols[kept], origins[kept], np.flatnonzero(is_open[kept])
