@@ -4,6 +4,7 @@ A micro-batch writes only the rows it changed, so that it costs what it brings a
 see them at once through ``Warehouse.read``. Once enough changes have gathered, they are folded into a full copy.
 """
 
+import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
@@ -11,6 +12,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from firmbell.sources.files import Files
 from firmbell.sources.ledger import publish_with_ledgers
 from firmbell.sources.schemas import SCHEMAS
 from firmbell.sources.scratch import checkpoint
@@ -75,6 +77,11 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
                     spark.conf.set(name, value)
 
 
+def _stream_id(spark: SparkSession, progress: str) -> str:
+    """The id that Spark gave a stream as it first started. A stream whose progress was reset has a new one."""
+    return json.loads(Files(spark, progress).read(f"{progress}/metadata"))["id"][:8]
+
+
 def _is_worth_folding(warehouse: Warehouse, table: str) -> bool:
     pending = warehouse.size(changes_of(table), warehouse.versions(changes_of(table)))
     return not warehouse.holds(table) or pending > MIN_SHARE_TO_FOLD * warehouse.size(table, warehouse.versions(table))
@@ -90,6 +97,7 @@ def keep_current(
     run is listed. After other runs have replaced all that it wrote, it is, and must then change nothing.
     """
     empty = {table: no_rows(warehouse.spark, schema) for table, schema in tables.items()}
+    progress = warehouse.path("_streams", name)
 
     def whole(table: str) -> DataFrame:
         return warehouse.read(table) if warehouse.holds(table) or table in SCHEMAS else empty[table]
@@ -99,7 +107,7 @@ def keep_current(
             warehouse.publish(f"{name}_copy", {table: whole(table) for table in chosen})
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if warehouse.has_finished(run := f"{name}_batch_{batch_id}"):
+        if warehouse.has_finished(run := f"{name}_{_stream_id(warehouse.spark, progress)}_batch_{batch_id}"):
             # The stream's own state is updated only as the batch is read.
             batch.write.format("noop").mode("append").save()
             return
@@ -112,7 +120,7 @@ def keep_current(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(availableNow=True)
     with _stream_settings(warehouse.spark):
-        query = writer.start(checkpointLocation=warehouse.path("_streams", name))
+        query = writer.start(checkpointLocation=progress)
     try:
         query.awaitTermination()
     finally:
