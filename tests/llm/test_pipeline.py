@@ -15,7 +15,8 @@ TOKEN = "9c1f04be77a2d5e8306b4fd1a95c20e7b8d3f641"
 def test_the_stages_in_turn(spark, data_root):
     folder = str(data_root / "sf0.01")
     given = corpus_table(spark, folder, "documents")
-    added = [(5000, f'{prose(50, 1)} token = "{TOKEN}"', None, None, None), (5001, None, None, None, None)]
+    leaky = f'{prose(50, 1)} token = "{TOKEN}"'
+    added = [(5000, leaky, None, None, len(leaky)), (5001, None, None, None, None)]
     docs, kept = given.union(spark.createDataFrame(added, given.schema)), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = written_copy(stage(spark, docs, folder))
@@ -33,6 +34,7 @@ def test_the_stages_in_turn(spark, data_root):
 
     assert redacted.keys() == distinct.keys()
     assert redacted[5000].text.endswith('token = "[REDACTED]"')
+    assert redacted[5001] == distinct[5001]
     assert all(row.n_chars == len(row.text) for row in redacted.values() if row.text is not None)
 
     ids = defaultdict(list)
