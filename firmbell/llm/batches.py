@@ -1,5 +1,6 @@
 """What the operators share to work on Arrow batches inside tasks: slices of bounded size, and flat views of them."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 
 # Working arrays are some thirty times the size of the text that they describe.
 SLICE_BYTES = 2**21
+STRETCH_BYTES = 2 * SLICE_BYTES
+
+# A byte that ends no white-space character in UTF-8, before a blank or a line feed.
+_WORD_END = re.compile(rb"[!-~\xb0-\xbf](?=[ \n])")
 
 # Token ids travel as binary values of this type: little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
@@ -48,6 +53,35 @@ def cut_binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def stretches(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
+    """The texts as binary values, about ``STRETCH_BYTES`` at a time, with the rows that these values come from.
+
+    A long text goes on in the next stretch. It is cut only where a word ends, so no word or pre-token is parted.
+    """
+    data, offsets = flat_bytes(texts)
+    start = first = 0
+    while found := _WORD_END.search(data, start + STRETCH_BYTES):
+        last = np.searchsorted(offsets, end := found.end())
+        yield slice(first, last), cut_binary(data[start:end], offsets[first : last + 1].clip(start, end) - start)
+        start, first = end, last - 1
+    yield slice(first, None), cut_binary(data[start:], offsets[first:].clip(start) - start)
+
+
+def by_stretch(
+    texts: pa.Array, convert: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Turn the words of texts into numbers, one stretch at a time, so that a very long text needs little memory.
+
+    Like ``convert``, this returns the numbers of all texts end to end, and how many each text has.
+    """
+    numbers, counts = [], np.zeros(len(texts), np.int64)
+    for rows, values in stretches(texts):
+        converted, sizes = convert(values)
+        numbers.append(converted)
+        counts[rows] += sizes
+    return np.concatenate(numbers), counts
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, followed by their total."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

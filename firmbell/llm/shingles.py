@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from firmbell.llm.batches import flat_bytes, offsets_of, ranges
+from firmbell.llm.batches import by_stretch, flat_bytes, offsets_of, ranges
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST_MIX, _SECOND_MIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -17,8 +17,8 @@ def _mixed(numbers: np.ndarray) -> np.ndarray:
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word, with A to Z in lower case, and the number of words in each text."""
-    data, offsets = flat_bytes(pc.ascii_lower(texts))
+    """A hash of each word of binary values, with A to Z in lower case, and the number of words in each value."""
+    data, offsets = flat_bytes(pc.ascii_lower(texts.view(pa.string())))
     inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
@@ -37,12 +37,8 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.diff(sums[first_lots]), np.diff(np.searchsorted(starts, offsets))
 
 
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """For each text, the distinct hashes of its runs of ``width`` words, as ascending signed integers.
-
-    Words are parted by ASCII white space. A text with fewer words has one shingle, and one without words has none.
-    """
-    hashes, words = _word_hashes(texts)
+def _rolled(hashes: np.ndarray, words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """One number for each run of ``width`` word hashes, and the offsets at which those of each text start and end."""
     firsts = offsets_of(words + width - 1)
     padded = np.zeros(firsts[-1] + width, np.uint64)
     padded[ranges(firsts[:-1], words)] = hashes
@@ -52,7 +48,16 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
         rolled += padded[place : place + len(rolled)]
 
     counts = np.maximum(words - width + 1, np.minimum(words, 1))
-    shingles, bounds = _mixed(rolled[ranges(firsts[:-1], counts)]).view(np.int64), offsets_of(counts)
+    return rolled[ranges(firsts[:-1], counts)], offsets_of(counts)
+
+
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """For each text, the distinct hashes of its runs of ``width`` words, as ascending signed integers.
+
+    Words are parted by ASCII white space. A text with fewer words has one shingle, and one without words has none.
+    """
+    shingles, bounds = _rolled(*by_stretch(texts, _word_hashes), width)
+    shingles = _mixed(shingles).view(np.int64)
     for own in np.split(shingles, bounds[1:-1]):
         own.sort()
     is_new = np.ones(len(shingles) + 1, bool)

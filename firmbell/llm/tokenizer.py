@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from firmbell.llm.batches import TOKEN_ID, offsets_of, per_worker, ranges
+from firmbell.llm.batches import TOKEN_ID, by_stretch, offsets_of, per_worker, ranges
 from firmbell.llm.pretokens import Splitter
 
 # The ids of several texts end to end, and the offsets at which those of each text start and end.
@@ -85,6 +85,7 @@ class Encoder:
         specials = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
         self.splitter = Splitter(list(specials))
         self._special_ids = {special.encode(): [number] for special, number in specials.items()}
+        self._spans_words = any(" " in special or "\n" in special for special in specials)
         self._model = tokenizer.model
         self._memo = Memo(self.encode_pre_token)
 
@@ -95,10 +96,13 @@ class Encoder:
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> Encoded:
         """The ids of each text, followed by ``end_id``."""
+        ids, counts = self._encode(texts) if self._spans_words else by_stretch(texts, self._encode)
+        return np.insert(ids, np.cumsum(counts), end_id), offsets_of(counts + 1)
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pre_tokens = self.splitter.split(texts)
         ids, offsets = self._memo.encode(pre_tokens.values())
-        offsets = offsets[pre_tokens.firsts]
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        return ids, np.diff(offsets[pre_tokens.firsts])
 
 
 def load_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:

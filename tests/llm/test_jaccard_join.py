@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import accumulate
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from firmbell.llm import duckdb_sql, jaccard_join, queries
+from firmbell.llm import batches, duckdb_sql, jaccard_join, queries
 from firmbell.llm.divide_skip import merge_skip, spanning_links
 from firmbell.llm.jaccard_join import JoinSettings, drop_near_duplicates, similar_groups
 from firmbell.llm.shingles import shingle_sets
@@ -55,6 +56,14 @@ def test_hashed_sets_overlap_as_the_shingles_do(texts, width):
     assert overlaps[0] == overlaps[1]
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(texts=st.lists(WORDY_TEXT, min_size=1, max_size=5), size=st.integers(0, 9))
+def test_cutting_texts_into_stretches_changes_no_shingle(texts, size):
+    whole = shingle_sets(pa.array(texts), 3)
+    with patch.object(batches, "STRETCH_BYTES", size):
+        assert list(map(list, shingle_sets(pa.array(texts), 3))) == list(map(list, whole))
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(lists=SMALL_SETS, threshold=st.integers(1, 6), wanted=st.sets(st.integers(0, 11)))
 def test_merge_skip_counts_what_a_full_merge_counts(lists, threshold, wanted):

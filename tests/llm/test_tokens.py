@@ -3,12 +3,14 @@
 import zlib
 from collections import Counter
 from itertools import accumulate, pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from firmbell.llm import batches, queries, tokenizer
 from firmbell.llm.frequent import most_frequent
@@ -36,6 +38,28 @@ def test_a_batch_is_encoded_as_the_library_encodes_each_text(encoder, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == [library_ids(text) + [7] for text in texts]
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(texts=st.lists(TRICKY_TEXT | st.sampled_from(AWKWARD_TEXTS[1:]), min_size=1, max_size=6), size=st.integers(0, 9))
+def test_cutting_texts_into_stretches_changes_no_id(encoder, texts, size):
+    with patch.object(batches, "STRETCH_BYTES", size):
+        ids, offsets = encoder.encode_documents(pa.array(texts), end_id=7)
+    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == [library_ids(text) + [7] for text in texts]
+
+
+def test_a_long_text_is_cut_at_the_first_word_end_past_the_bound(monkeypatch):
+    monkeypatch.setattr(batches, "STRETCH_BYTES", 8)
+    cut = [(rows.start, values.to_pylist()) for rows, values in batches.stretches(pa.array(["", "one two " * 3, "z"]))]
+    assert cut == [(0, [b"", b"one two one"]), (1, [b" two one two"]), (1, [b" ", b"z"])]
+
+
+def test_a_special_token_of_several_words_is_never_cut(monkeypatch):
+    extended, text = Tokenizer.from_str(library_tokenizer().to_str()), "one <end of turn> two"
+    extended.add_special_tokens(["<end of turn>"])
+    monkeypatch.setattr(batches, "STRETCH_BYTES", 1)
+    ids, _ = Encoder(extended.to_str()).encode_documents(pa.array([text]), end_id=7)
+    assert ids.tolist() == extended.encode(text, add_special_tokens=False).ids + [7]
+
+
 def test_pre_tokens_are_those_of_the_library(encoder):
     for text in (text for text in AWKWARD_TEXTS if text and "<|" not in text):
         expected = [text[start:end] for _, (start, end) in library_tokenizer().pre_tokenizer.pre_tokenize_str(text)]
