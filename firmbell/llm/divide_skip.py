@@ -47,23 +47,28 @@ class InvertedLists:
     """For each element of some non-empty sets, the numbers of the sets that hold it, in ascending order."""
 
     def __init__(self, sets: Sequence[np.ndarray]):
-        self.sizes = np.array([len(elements) for elements in sets])
-        self._bounds = offsets_of(self.sizes)
+        self._sizes = np.array([len(elements) for elements in sets])
+        self._bounds = offsets_of(self._sizes)
         _, self._lists, lengths = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         self._starts = offsets_of(lengths)
         # All lists end to end, each entry prefixed by its list's number, so that one search can probe many lists.
-        self._keyed = np.sort(self._lists << 32 | np.repeat(np.arange(len(sets)), self.sizes))
+        self._keyed = np.sort(self._lists << 32 | np.repeat(np.arange(len(sets)), self._sizes))
         self._entries = memoryview(self._keyed.astype(np.int32))
-        self.shared = np.add.reduceat(lengths[self._lists] > 1, self._bounds[:-1], dtype=np.int64)
+        self._shared = np.add.reduceat(lengths[self._lists] > 1, self._bounds[:-1], dtype=np.int64)
 
-    def first_reaching(self, query: int, wanted: np.ndarray, required: np.ndarray) -> int | None:
-        """The first ``wanted`` set that has its ``required`` number of elements in common with the query's set."""
+    def possible_partners(self, query: int, among: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """For the first ``among`` sets, whether each could be that similar to the query's, and at what overlap."""
+        required = -(-percent * (self._sizes[:among] + self._sizes[query]) // (100 + percent))
+        return required <= np.minimum(self._shared[:among], self._shared[query]), required
+
+    def reaching(self, query: int, wanted: np.ndarray, required: np.ndarray) -> Iterator[int]:
+        """The ``wanted`` sets that have their ``required`` number of elements in common with the query's, in order."""
         lists = self._lists[self._bounds[query] : self._bounds[query + 1]]
         starts, ends = self._starts[lists], np.searchsorted(self._keyed, lists << 32 | len(wanted))
         filled = np.flatnonzero(ends > starts)
         possible = np.flatnonzero(wanted & (required <= len(filled)))
         if not len(possible):
-            return None
+            return
         lengths, threshold = (ends - starts)[filled], int(required[possible].min())
         longest = min(int(threshold / (_PROBE_COST * math.log2(lengths.max()) + 1)), threshold - 1)
         short, long = np.split(filled[np.argsort(lengths)], [len(filled) - longest])
@@ -74,8 +79,7 @@ class InvertedLists:
             # The query itself follows on each of these lists, so no probe runs off the end.
             probes = long_lists | candidate
             if count + np.count_nonzero(self._keyed[self._keyed.searchsorted(probes)] == probes) >= required[candidate]:
-                return candidate
-        return None
+                yield candidate
 
 
 def spanning_links(
@@ -89,12 +93,26 @@ def spanning_links(
     """
     index, classes = InvertedLists(sets), classes.copy()
     for query in range(first_query or 0, len(sets)):
-        earlier = slice(query if first_query is None else first_query)
-        required = -(-percent * (index.sizes[earlier] + index.sizes[query]) // (100 + percent))
-        wanted = required <= np.minimum(index.shared[earlier], index.shared[query])
-        while (wanted := wanted & (classes[earlier] != classes[query])).any():
-            if (partner := index.first_reaching(query, wanted, required)) is None:
+        wanted, required = index.possible_partners(query, query if first_query is None else first_query, percent)
+        while (wanted := wanted & (classes[: len(wanted)] != classes[query])).any():
+            if (partner := next(index.reaching(query, wanted, required), None)) is None:
                 break
             yield partner, query
             classes[classes == classes[query]] = classes[partner]
             wanted[:partner] = False
+
+
+def link_counts(
+    sets: Sequence[np.ndarray], percent: int, copies: np.ndarray, first_query: int | None = None
+) -> np.ndarray:
+    """For each set, the ``copies`` of all the others with a Jaccard similarity of at least ``percent``, summed.
+
+    With ``first_query``, only pairs count that have one set before that one and the other from it on.
+    """
+    index, counts = InvertedLists(sets), np.zeros(len(sets), np.int64)
+    for query in range(first_query or 0, len(sets)):
+        wanted, required = index.possible_partners(query, query if first_query is None else first_query, percent)
+        partners = np.fromiter(index.reaching(query, wanted, required), np.int64)
+        counts[partners] += copies[query]
+        counts[query] += copies[partners].sum()
+    return counts

@@ -8,11 +8,12 @@
    yields just enough links to connect them. Every tile also gets the cell's likeliest partners, so that a large
    group of near copies is connected by work in proportion to its size.
 4. In cells with several tiles, the documents outside the largest group are searched for in all other tiles.
+5. Only if links are to be counted, each group becomes a cell in which DivideSkip goes on to find every partner.
 
 Sets are compared by 64-bit hashes of their shingles. There is no other approximation, and no cap.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmbell.llm.batches import slices
-from firmbell.llm.divide_skip import spanning_links
+from firmbell.llm.divide_skip import link_counts, spanning_links
 from firmbell.llm.shingle_index import LONG_LISTS, find_long_lists, profile_documents, shared_lists
 from firmbell.llm.shingles import shingle_sets
 from firmbell.operators.components import connected_components
@@ -45,11 +46,20 @@ class JoinSettings(NamedTuple):
 class _Member(NamedTuple):
     tile: tuple[int, int, int]
     row_id: int
-    known_class: int
+    tag: int
     is_query: bool
     shingles: np.ndarray
 
 
+class _Tile(NamedTuple):
+    """The rows of a tile, or of a pair of tiles whose second side starts at ``first_query``."""
+
+    row_ids: np.ndarray
+    tags: np.ndarray
+    sets: Sequence[np.ndarray]
+    first_query: int | None
+
+
 def _numbered(documents: DataFrame) -> DataFrame:
     """(row_id, doc_id, text, original). The doc_id serves as row_id if it is unique; if not, a copy is numbered."""
     rows = documents.select(
@@ -91,14 +101,18 @@ def _with_possible_partners(short: DataFrame) -> DataFrame:
     return checkpoint(met.where("n_shingles <= admitted").select(*short.columns))
 
 
+def _load(settings: JoinSettings) -> str:
+    """The share of a tile that a document takes, as SQL."""
+    return f"least(greatest(n_shingles / {settings.tile_shingles}, 1 / {settings.tile_documents}), 1 / 2)"
+
+
 def _cell_members(short: DataFrame, settings: JoinSettings) -> DataFrame:
-    """(cell, row_id, typicality, load, largest_partner), where a load of 1 fills a tile.
+    """(cell, row_id, typicality, load, largest_partner) for each cell that a document is in.
 
     The lists of one group have various leaders. Going on to the leader's own first leader gathers them in one cell.
     """
     homes = short.groupBy("row_id").agg(F.min("leader").alias("home")).withColumnRenamed("row_id", "leader")
-    load = f"least(greatest(n_shingles / {settings.tile_shingles}, 1 / {settings.tile_documents}), 1 / 2) AS load"
-    member = ("coalesce(home, leader) AS cell", "row_id", "typicality", load)
+    member = ("coalesce(home, leader) AS cell", "row_id", "typicality", f"{_load(settings)} AS load")
     placed = lookup(short, homes, "leader").groupBy(*map(F.expr, member))
     return checkpoint(placed.agg(F.max("largest_partner").alias("largest_partner")))
 
@@ -107,26 +121,50 @@ def _tile_among(count: str) -> Column:
     return F.pmod(F.xxhash64("row_id"), F.col(count))
 
 
-def _search_tiles(placed: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Links (one, other) among rows that are placed together in a tile, or on the two sides of a pair of tiles."""
+def _in_pairs_of_tiles(members: DataFrame, own: Column, last_partner: Column) -> DataFrame:
+    """Each member in the pairs that its own tile forms with the tiles from 0 to ``last_partner``."""
+    paired = members.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), last_partner)).alias("partner"))
+    tiles = ("least(own, partner) AS low_tile", "greatest(own, partner) AS high_tile", "own < partner AS is_query")
+    return paired.selectExpr(*members.columns, *tiles)
+
+
+def _texts_of(members: DataFrame, rows: DataFrame) -> DataFrame:
+    wanted = broadcast_if_few(members.select("row_id"))
+    return written_copy(rows.select("row_id", "text").join(wanted, "row_id", "left_semi"))
+
+
+def _map_tiles(
+    placed: DataFrame, tag: str, texts: DataFrame, width: int, work: Callable[[_Tile], np.ndarray]
+) -> DataFrame:
+    """The pairs of integers (one, other) that ``work`` gives for each tile, whose tags come from the column ``tag``."""
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[_Member]:
         for batch in slices(batches):
             tiles = zip(*(batch[name].to_pylist() for name in _TILE))
-            facts = (batch[name].to_pylist() for name in ("row_id", "known_class", "is_query"))
-            yield from map(_Member, tiles, *facts, shingle_sets(batch["text"], settings.width))
+            facts = (batch[name].to_pylist() for name in ("row_id", tag, "is_query"))
+            yield from map(_Member, tiles, *facts, shingle_sets(batch["text"], width))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def on_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (_, low_tile, high_tile), together in groupby(members(batches), key=lambda member: member.tile):
-            _, row_ids, classes, is_query, sets = zip(*together)
+            _, row_ids, tags, is_query, sets = zip(*together)
             first_query = None if low_tile == high_tile else is_query.count(False)
-            if links := list(spanning_links(sets, settings.percent, np.array(classes), first_query)):
-                yield pa.record_batch(list(np.array(row_ids)[np.array(links).T]), names=["one", "other"])
+            if len(found := work(_Tile(np.array(row_ids), np.array(tags), sets, first_query))):
+                yield pa.record_batch(list(found.T), names=["one", "other"])
 
     # A likely partner is placed in many tiles, so the join must be able to split its key.
-    tiles = lookup(placed, texts, "row_id", "inner").repartition(*_TILE)
-    ordered = tiles.sortWithinPartitions(*_TILE, "is_query", F.desc("typicality"), "row_id")
-    return checkpoint(ordered.mapInArrow(search, "one bigint, other bigint"))
+    tiles = lookup(placed.select(*_TILE, "row_id", tag, "is_query", "typicality"), texts, "row_id", "inner")
+    ordered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "is_query", F.desc("typicality"), "row_id")
+    return ordered.mapInArrow(on_tiles, "one bigint, other bigint")
+
+
+def _search_tiles(placed: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Links (one, other) among rows that are placed together in a tile, or on the two sides of a pair of tiles."""
+
+    def search(tile: _Tile) -> np.ndarray:
+        links = spanning_links(tile.sets, settings.percent, tile.tags, tile.first_query)
+        return tile.row_ids[np.array(list(links), np.int64)]
+
+    return checkpoint(_map_tiles(placed, "known_class", texts, settings.width, search))
 
 
 def _classes(links: DataFrame) -> DataFrame:
@@ -157,9 +195,7 @@ def _across_tiles(members: DataFrame, classes: DataFrame) -> DataFrame:
     is_main = F.expr("known_class = main_class")
     own = F.when(is_main, F.col("other_tiles") + _tile_among("main_tiles")).otherwise(_tile_among("other_tiles"))
     last_partner = F.col("other_tiles") - 1 + F.when(is_main, 0).otherwise(F.col("main_tiles"))
-    paired = split.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), last_partner)).alias("partner"))
-    tiles = ("least(own, partner) AS low_tile", "greatest(own, partner) AS high_tile", "own < partner AS is_query")
-    return paired.selectExpr("cell", "row_id", "typicality", "known_class", *tiles)
+    return _in_pairs_of_tiles(split, own, last_partner)
 
 
 def _linked_classes(members: DataFrame, rows: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -169,8 +205,7 @@ def _linked_classes(members: DataFrame, rows: DataFrame, settings: JoinSettings)
         F.expr("max_by(row_id, struct(largest_partner, row_id)) AS most_admitting"),
     )
     members = written_copy(lookup(members, checkpoint(cells), "cell", "inner"))
-    wanted = broadcast_if_few(members.select("row_id"))
-    texts = written_copy(rows.select("row_id", "text").join(wanted, "row_id", "left_semi"))
+    texts = _texts_of(members, rows)
 
     links = _search_tiles(_within_tiles(members), texts, settings)
     classes, in_large_cells = _classes(links), members.where("tiles > 1")
@@ -200,6 +235,20 @@ def _grouped(rows: DataFrame, settings: JoinSettings) -> DataFrame:
     return lookup(profiles.drop("long_lists"), by_set, "digest").withColumn("first", own)
 
 
+def _links_to_other_sets(sets: DataFrame, rows: DataFrame, settings: JoinSettings) -> DataFrame:
+    """(row_id, links) for distinct sets with their ``copies``. Their ``cell`` is their group, so two meet just once."""
+
+    def count(tile: _Tile) -> np.ndarray:
+        counts = link_counts(tile.sets, settings.percent, tile.tags, tile.first_query)
+        return np.column_stack([tile.row_ids, counts])[counts > 0]
+
+    cells = sets.groupBy("cell").agg(F.expr(f"ceil(sum({_load(settings)})) AS tiles"), F.expr("count(*) AS members"))
+    members = written_copy(lookup(sets, cells.where("members > 1"), "cell", "inner"))
+    placed = _in_pairs_of_tiles(members.withColumn("typicality", F.lit(0)), _tile_among("tiles"), F.col("tiles") - 1)
+    counts = _map_tiles(placed, "copies", _texts_of(members, rows), settings.width, count).toDF("row_id", "links")
+    return counts.groupBy("row_id").agg(F.sum("links").alias("links"))
+
+
 def similar_groups(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """From (doc_id, text) to (doc_id, n_shingles, component_id), the smallest doc_id that links lead to.
 
@@ -212,6 +261,21 @@ def similar_groups(documents: DataFrame, settings: JoinSettings = JoinSettings()
     return grouped.selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id")
 
 
+def count_links(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """The rows of ``similar_groups`` with ``n_links``, the exact number of other rows that each is linked with.
+
+    A null text or one without words has 0. Copies are compared once, and no pair leaves its task. But the distinct
+    texts of a group are all compared, in pairs of tiles, so prefer ``similar_groups`` where the groups will do.
+    """
+    rows = _numbered(documents.select("doc_id", "text"))
+    grouped = written_copy(_grouped(rows, settings))
+    by_set = grouped.where("n_shingles > 0").groupBy("digest", "n_shingles", F.expr("first.row_id AS cell"))
+    sets = written_copy(by_set.agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies")))
+    counted = sets.join(_links_to_other_sets(sets, rows, settings), "row_id", "left")
+    linked = lookup(grouped, counted.selectExpr("digest", "copies - 1 + coalesce(links, 0) AS links"), "digest")
+    return linked.selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id", "coalesce(links, 0) AS n_links")
+
+
 def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The row with the smallest doc_id from each group of ``similar_groups``, with all its columns.
 

@@ -12,8 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from firmbell.llm import batches, duckdb_sql, jaccard_join, queries
-from firmbell.llm.divide_skip import merge_skip, spanning_links
-from firmbell.llm.jaccard_join import JoinSettings, drop_near_duplicates, similar_groups
+from firmbell.llm.divide_skip import link_counts, merge_skip, spanning_links
+from firmbell.llm.jaccard_join import JoinSettings, count_links, drop_near_duplicates, similar_groups
 from firmbell.llm.shingles import shingle_sets
 from tests.llm.support import awkward_rows, bag, documents, plain_groups, plain_shingles, prose, run_sql
 
@@ -47,6 +47,12 @@ def expected_groups(rows, width: int = 5, percent: int = 80) -> list[tuple]:
     return [(doc_id, len(own), smallest.get(group)) for (doc_id, _), own, group in zip(rows, sets, groups)]
 
 
+def plain_links(sets: list[set], percent: int = 80) -> np.ndarray:
+    """Whether each set is linked with each other one."""
+    linked = [[100 * len(one & other) >= max(percent * len(one | other), 1) for other in sets] for one in sets]
+    return np.array(linked) & ~np.eye(len(sets), dtype=bool)
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(texts=st.lists(WORDY_TEXT, min_size=1, max_size=5), width=st.integers(1, 3))
 def test_hashed_sets_overlap_as_the_shingles_do(texts, width):
@@ -83,6 +89,25 @@ def test_links_are_true_and_just_enough(sets, percent):
     assert len(links) == len(sets) - len(set(plain_groups(sets, percent)))
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(sets=SMALL_SETS, percent=st.sampled_from([1, 50, 80, 100]), data=st.data())
+def test_a_tile_counts_the_copies_of_every_partner(sets, percent, data):
+    arrays, copies = [np.array(sorted(own)) for own in sets], 2 ** np.arange(len(sets))
+    assert link_counts(arrays, percent, copies).tolist() == (plain_links(sets, percent) @ copies).tolist()
+    first_query = data.draw(st.integers(0, len(sets)))
+    sides = np.arange(len(sets)) < first_query
+    across = plain_links(sets, percent) & (sides[:, None] != sides)
+    assert link_counts(arrays, percent, copies, first_query).tolist() == (across @ copies).tolist()
+
+
+@pytest.mark.parametrize("tile_documents", [7, 1024])
+def test_every_link_of_every_row_is_counted_once(spark, tile_documents):
+    rows = [*tangled_corpus(seed=tile_documents), *awkward_rows()]
+    links = plain_links([plain_shingles(text) for _, text in rows]).sum(axis=1).tolist()
+    expected = [(*row, count) for row, count in zip(expected_groups(rows), links)]
+    assert bag(count_links(documents(spark, rows), JoinSettings(tile_documents=tile_documents))) == bag(expected)
+
+
 @pytest.mark.parametrize(
     "chosen",
     [
@@ -127,6 +152,7 @@ def test_odd_rows(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert similar_groups(documents(spark, [])).collect() == []
+    assert count_links(documents(spark, [])).collect() == []
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
