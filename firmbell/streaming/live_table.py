@@ -24,6 +24,8 @@ MIN_SHARE_TO_FOLD = 0.1
 
 STATE_PARTITIONS_SETTING = "spark.firmbell.statePartitions"
 
+CHANGES_PER_TASK = 250_000
+
 # State has a row for each product or release. RocksDB keeps it on disk and uploads only what a batch changed.
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_DEFAULTS = {
@@ -51,6 +53,15 @@ def detach(spark: SparkSession, batch: DataFrame) -> DataFrame:
     return no_rows(spark, kept.schema).union(kept)
 
 
+def gather(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """``detach`` for what a stateful stream emits, in only as many partitions as its rows need.
+
+    Such a batch has a partition for each of the state's, however few rows changed, and each would become a file.
+    """
+    changes = detach(spark, batch)
+    return changes.coalesce(changes.count() // CHANGES_PER_TASK + 1)
+
+
 def _state_partitions(spark: SparkSession) -> str:
     """One per core, since every one is committed in every batch; the session's number if the cores may change."""
     elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"

@@ -14,9 +14,10 @@ from firmbell.plans.crawl import DECIDING_ORDER, product_attempts
 from firmbell.plans.releases import SIGHTING_ORDER, dated_sightings
 from firmbell.sources.ledger import Ledger, by_period
 from firmbell.sources.schemas import SCHEMAS, TABLE_KEYS
+from firmbell.sources.scratch import checkpoint
 from firmbell.sources.warehouse import Warehouse
 from firmbell.streaming.arrivals import BATCHES, read_arrivals
-from firmbell.streaming.live_table import detach, keep_current
+from firmbell.streaming.live_table import detach, gather, keep_current
 
 _UNDATED = Ledger("undated_sightings", by_period("seen_at", DAY))
 
@@ -39,7 +40,8 @@ def crawl_result_stream(
     attempts = product_attempts(read_arrivals(warehouse, "crawl_pages", batches))
     deciding = _new_firsts(attempts, TABLE_KEYS[table], DECIDING_ORDER)
     results = deciding.withColumn("error_class", error_class("status", "error")).drop("attempt", "error")
-    keep_current(warehouse, "crawl_results", results, lambda batch: {table: batch}, {table: results.schema})
+    tables = {table: results.schema}
+    keep_current(warehouse, "crawl_results", results, lambda batch: {table: gather(spark, batch)}, tables)
     return warehouse.read(table)
 
 
@@ -65,11 +67,11 @@ def release_stream(
     best = _new_firsts(sightings, ["product_id", "undated_id"], ["-unix_date(release_date)", *SIGHTING_ORDER])
 
     def apply(batch: DataFrame) -> dict[str, DataFrame]:
-        batch = detach(spark, batch)
+        batch = gather(spark, batch)
         dated = batch.where("undated_id IS NULL").selectExpr("product_id AS id", "foundversion", "founddate")
         # A release that the stream wrote itself also gives way to an earlier sighting of the same day.
         newer = products.join(dated, "id").where(is_newer("founddate", "helddate") | F.col("own"))
-        updated = newer.withColumns({"heldversion": F.col("foundversion"), "helddate": F.col("founddate")})
+        updated = checkpoint(newer.withColumns({"heldversion": F.col("foundversion"), "helddate": F.col("founddate")}))
         undated = batch.where("undated_id IS NOT NULL").drop("undated_id", "release_date")
         return {"products": updated, streamed: updated, **_UNDATED.entries(undated)}
 

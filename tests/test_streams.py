@@ -190,6 +190,15 @@ def test_a_stream_sizes_its_state_and_leaves_the_session_as_it_was(spark, tmp_pa
     assert session.conf.getAll == settings
 
 
+def test_a_small_batch_writes_one_file_however_the_state_is_split(spark, tmp_path, output):
+    products = [product(f"p{number}", f"Model {number}") for number in range(20)]
+    sightings = [sighting(row["id"], ago(days=1), "2.0", day) for row in products for day in ("2025/10/1", "soon")]
+    data = write_tables(tmp_path, products=products, release_sightings=sightings)
+    release_stream(session_with(spark, spark__firmbell__statePartitions=6), data, output)
+    for table in ("products_changes", "undated_sightings"):
+        assert [pq.read_metadata(file).num_rows for file in Path(output, table).glob("*/*.parquet")] == [20]
+
+
 def test_no_row_is_too_late(spark, tmp_path, output):
     today = send("a", ago(hours=1))
     data = write_tables(tmp_path, send_log=[today])
