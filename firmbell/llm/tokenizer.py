@@ -1,5 +1,6 @@
 """Token ids from a byte-level BPE file of the tokenizers library, which is asked once about each pre-token."""
 
+import codecs
 import json
 import os
 from collections.abc import Callable
@@ -20,7 +21,8 @@ Encoded = tuple[np.ndarray, np.ndarray]
 MEMO_BYTES = 2**25
 
 # A byte-level vocabulary spells each byte that is not a visible Latin-1 character as a character from U+0100 on.
-_SPELLING = {byte: 0x100 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+_RESPELT = {byte: 0x100 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+_SPELLING = "".join(chr(_RESPELT.get(byte, byte)) for byte in range(256))
 
 
 def vocabulary_path(name: str) -> str:
@@ -91,7 +93,7 @@ class Encoder:
 
     def encode_pre_token(self, pre_token: bytes) -> list[int]:
         """The library's ids for one pre-token."""
-        spelt = pre_token.decode("latin-1").translate(_SPELLING)
+        spelt, _ = codecs.charmap_decode(pre_token, "strict", _SPELLING)
         return self._special_ids.get(pre_token) or [token.id for token in self._model.tokenize(spelt)]
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> Encoded:
