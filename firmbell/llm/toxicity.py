@@ -16,14 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmbell.llm.batches import count_values, offsets_of, slices
+from firmbell.llm.batches import count_values, offsets_of, run_starts, slices
 from firmbell.llm.frequent import most_frequent, sum_by_word
 from firmbell.llm.pretokens import Splitter
+from firmbell.llm.shingles import shingle_sets
 from firmbell.sources.scratch import written_copy
 
-# The most terms that are counted over the corpus, and the most that a model keeps. These bound what is broadcast.
+# The most terms that are counted over the corpus.
 CANDIDATE_TERMS = 2**16
-MODEL_TERMS = 2**11
 _LONGEST_TERM = 64
 
 # What one training task holds. There are as many tasks as all the texts need.
@@ -36,6 +36,11 @@ _STEM_LENGTHS = (5, 7)
 _LEAST_EVIDENCE = 3.0
 _LEAST_TOXIC_SHARE = 0.4
 
+# Shingle hashes fall into bands by their first bits. Texts that agree in the lowest hashes of a band are near copies.
+_SHINGLE_WORDS = 5
+_BAND_BITS = 3
+_HASHES_PER_BAND = 8
+
 _STEPS = 400
 _LEARNING_RATE = 0.3
 _WEIGHT_DECAY = 1e-5
@@ -124,8 +129,34 @@ def _text_counts(texts: DataFrame, terms: list[str] | None = None) -> DataFrame:
     return tallies.groupBy("term").agg(F.sum("texts").alias("texts"))
 
 
-def _telling_terms(positives: DataFrame, unlabelled: DataFrame, sizes: tuple[int, int], prior: float) -> list[str]:
-    """The terms that toxic texts hold more often than texts in general, by falling log-likelihood ratio."""
+def _marks(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """(digest, mark, marks): a text's marks are its digest, and the sum of the lowest hashes of each full band."""
+    digests, sets = batch["digest"].to_numpy(), shingle_sets(batch["text"], _SHINGLE_WORDS)
+    hashes, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    starts = run_starts(owners, hashes >> (64 - _BAND_BITS))
+    full = starts[np.diff(starts, append=len(hashes)) >= _HASHES_PER_BAND]
+    marks = np.append(digests, hashes[full[:, None] + np.arange(_HASHES_PER_BAND)].sum(axis=1))
+    rows = np.append(np.arange(len(sets)), owners[full])
+    return pa.record_batch({"digest": digests[rows], "mark": marks, "marks": np.bincount(rows)[rows]})
+
+
+def _without_copies(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct texts that share no mark with a text of a lower digest, and their number."""
+    texts = texts.withColumn("digest", F.xxhash64("text"))
+    marked = texts.mapInArrow(lambda batches: map(_marks, slices(batches)), "digest bigint, mark bigint, marks bigint")
+    lowest = marked.groupBy("mark").agg(F.min("digest").alias("digest"), F.min_by("marks", "digest").alias("marks"))
+    firsts = written_copy(lowest.groupBy("digest", "marks").count().where("count = marks").select("digest"))
+    return texts.dropDuplicates(["digest"]).join(firsts, "digest").select("text"), firsts.count()
+
+
+def _telling_terms(positives: DataFrame, unlabelled: DataFrame, rows: tuple[int, int], prior: float) -> list[str]:
+    """All terms that toxic texts hold more often than texts in general, by falling log-likelihood ratio.
+
+    Copies and near copies count once. Otherwise every harmless word of a much copied toxic text would be telling.
+    """
+    (positives, unlabelled), sizes = zip(*map(_without_copies, (positives, unlabelled)))
+    # The prior is a share of the rows, and copies may be mostly toxic or mostly clean.
+    prior *= (sizes[0] / rows[0]) / (sizes[1] / rows[1])
     repeated = _text_counts(positives).where(f"texts > 1 AND length(term) <= {_LONGEST_TERM}")
     in_toxic = dict(sorted(most_frequent(repeated, "texts", CANDIDATE_TERMS).collect()))
     in_all = dict(_text_counts(unlabelled, list(in_toxic)).collect())
@@ -134,7 +165,7 @@ def _telling_terms(positives: DataFrame, unlabelled: DataFrame, sizes: tuple[int
     evidence = sizes[0] * (toxic * np.log(toxic / general) + (1 - toxic) * np.log((1 - toxic) / (1 - general)))
     telling = (toxic > general) & (prior * toxic / general >= _LEAST_TOXIC_SHARE) & (evidence >= _LEAST_EVIDENCE)
     terms = list(in_toxic)
-    return [terms[place] for place in np.argsort(-evidence, kind="stable") if telling[place]][:MODEL_TERMS]
+    return [terms[place] for place in np.argsort(-evidence, kind="stable") if telling[place]]
 
 
 def _feature_rows(texts: DataFrame, terms: list[str], groups: int) -> DataFrame:
@@ -192,11 +223,13 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the column ``text`` of confirmed toxic rows, and of rows of which a share ``prior`` is toxic.
 
-    All rows and their whole texts are used; a repeated row counts each time, and a null text as an empty one. If
-    either table is empty, or no term tells them apart, the model scores every text 0. A prior of 0 or 1 is taken
-    as one in a thousand away from it.
+    All rows and their whole texts are used, and every telling term gets a weight. Copies and near copies count once
+    in the choice of terms and each time in training; a null text counts as an empty one. If either table is empty,
+    or no term tells them apart, the model scores every text 0. A prior of 0 or 1 is taken as one in a thousand away
+    from it.
     """
-    positives, unlabelled = (rows.select(F.make_valid_utf8("text").alias("text")) for rows in (positives, unlabelled))
+    text = F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
+    positives, unlabelled = positives.select(text), unlabelled.select(text)
     sizes, prior = (positives.count(), unlabelled.count()), min(max(prior, 0.001), 0.999)
     terms = _telling_terms(positives, unlabelled, sizes, prior) if all(sizes) else []
     if not terms:

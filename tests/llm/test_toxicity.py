@@ -2,6 +2,8 @@
 
 import random
 import zlib
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -23,6 +25,14 @@ def text_of(number: int) -> str:
     return " ".join([prose(60, number), *insults, prose(20, -number - 1)])
 
 
+def stemless_words(count: int) -> list[str]:
+    return list(map("".join, islice(product(ascii_lowercase, repeat=4), count)))
+
+
+def shuffled(words: list[str], seed: int) -> str:
+    return " ".join(random.Random(seed).sample(words, len(words)))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     """Only a quarter of the toxic texts is confirmed, and training is spread over several shards."""
@@ -81,6 +91,48 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
         assert predictions.count(label) >= least * len(predictions)
 
 
+@pytest.mark.parametrize("changed_words", [0, 10])
+def test_copies_of_a_long_toxic_document_do_not_crowd_out_insults(spark, data_root, changed_words):
+    corpus, labels = (queries.corpus_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
+    corpus, labels = corpus.select("doc_id", "text"), labels.select("doc_id", "toxic")
+    labelled = corpus.join(labels, "doc_id")
+    longest = labelled.where("toxic = 1").orderBy(F.length("text").desc(), "doc_id").first().text
+    draw, rows = random.Random(0), []
+    for number in range(300):
+        words = longest.split(" ")
+        for place in draw.sample(range(len(words)), changed_words):
+            words[place] = draw.choice(words)
+        rows.append((10**6 + number, " ".join(words)))
+    copies = spark.createDataFrame(rows, corpus.schema)
+    confirmed = copies.where("doc_id % 5 < 2").select("doc_id", F.lit(1))
+
+    model = queries.learn_toxicity(corpus.union(copies), labels.union(confirmed))
+    held_out = labelled.where("crc32(string(doc_id)) % 3 = 1")
+    rejected = held_out.select("toxic", (toxicity_score("text", model) >= 0.7).cast("int").alias("rejected"))
+    shares = dict(rejected.groupBy("toxic").avg("rejected").collect())
+    assert shares[1] >= 0.9 and shares[0] <= 0.01
+
+
+@pytest.mark.parametrize("copied", [0, 1], ids=["toxic", "clean"])
+def test_copies_do_not_change_the_choice_of_terms(spark, copied):
+    def terms(copies: int) -> list[str]:
+        corpus = [(number, text_of(number)) for number in [*range(400), *[copied] * copies]]
+        toxic = [row for row in corpus if is_toxic(row[0])]
+        return fit_toxicity(documents(spark, toxic[::2]), documents(spark, corpus), len(toxic) / len(corpus)).terms
+
+    assert set(INSULTS) <= set(plain := terms(0))
+    assert terms(2000) == plain
+
+
+def test_every_telling_term_gets_a_weight(spark):
+    words = stemless_words(3000)
+    toxic = [(number, shuffled(words[number % 10 :: 10], number)) for number in range(80)]
+    clean = [(number, f"harmless {number}") for number in range(80, 800)]
+    model = fit_toxicity(documents(spark, toxic), documents(spark, toxic + clean), prior=0.1)
+    assert sorted(model.terms) == words
+    assert (model.weights > 0).all()
+
+
 def test_held_out_labels_are_not_learned(spark, data_root):
     corpus, labels = (queries.corpus_table(spark, str(data_root / "sf0.01"), name) for name in ("documents", "labels"))
     flipped = labels.withColumn("toxic", F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic)"))
