@@ -17,13 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmbell.llm.batches import count_values, offsets_of, run_starts, slices
-from firmbell.llm.frequent import most_frequent, sum_by_word
+from firmbell.llm.frequent import sum_by_word
 from firmbell.llm.pretokens import Splitter
 from firmbell.llm.shingles import shingle_sets
 from firmbell.sources.scratch import written_copy
 
-# The most terms that are counted over the corpus.
-CANDIDATE_TERMS = 2**16
+# A longer word counts by its stems alone.
 _LONGEST_TERM = 64
 
 # What one training task holds. There are as many tasks as all the texts need.
@@ -116,12 +115,11 @@ def _words_in(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
     return (_Words(batch["text"], splitter) for batch in slices(batches))
 
 
-def _text_counts(texts: DataFrame, terms: list[str] | None = None) -> DataFrame:
-    """(term, texts): how many texts hold each of these terms, or else each term that there is."""
-    given = None if terms is None else pa.array(terms, pa.string())
+def _text_counts(texts: DataFrame) -> DataFrame:
+    """(term, texts): how many texts hold each term that there is."""
 
     def tally(words: _Words) -> pa.Table:
-        counted = words.own_terms() if given is None else given
+        counted = words.own_terms()
         columns, holders = count_values(words.features(counted).columns)
         return pa.table({"term": counted.take(columns), "texts": holders})
 
@@ -158,14 +156,12 @@ def _telling_terms(positives: DataFrame, unlabelled: DataFrame, rows: tuple[int,
     # The prior is a share of the rows, and copies may be mostly toxic or mostly clean.
     prior *= (sizes[0] / rows[0]) / (sizes[1] / rows[1])
     repeated = _text_counts(positives).where(f"texts > 1 AND length(term) <= {_LONGEST_TERM}")
-    in_toxic = dict(sorted(most_frequent(repeated, "texts", CANDIDATE_TERMS).collect()))
-    in_all = dict(_text_counts(unlabelled, list(in_toxic)).collect())
-    toxic = np.array(list(in_toxic.values())) / (sizes[0] + 1)
-    general = np.array([in_all.get(term, 0) + 1 for term in in_toxic]) / (sizes[1] + 2)
-    evidence = sizes[0] * (toxic * np.log(toxic / general) + (1 - toxic) * np.log((1 - toxic) / (1 - general)))
+    in_all = _text_counts(unlabelled).withColumnRenamed("texts", "all_texts")
+    toxic, general = F.col("texts") / (sizes[0] + 1), (F.coalesce("all_texts", F.lit(0)) + 1) / (sizes[1] + 2)
+    evidence = sizes[0] * (toxic * F.log(toxic / general) + (1 - toxic) * F.log((1 - toxic) / (1 - general)))
     telling = (toxic > general) & (prior * toxic / general >= _LEAST_TOXIC_SHARE) & (evidence >= _LEAST_EVIDENCE)
-    terms = list(in_toxic)
-    return [terms[place] for place in np.argsort(-evidence, kind="stable") if telling[place]]
+    found = repeated.join(in_all, "term", "left").where(telling).select("term", evidence.alias("evidence"))
+    return found.toArrow().sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_pylist()
 
 
 def _feature_rows(texts: DataFrame, terms: list[str], groups: int) -> DataFrame:

@@ -133,6 +133,16 @@ def test_every_telling_term_gets_a_weight(spark):
     assert (model.weights > 0).all()
 
 
+def test_an_insult_rarer_than_very_many_harmless_words_is_learned(spark):
+    words = stemless_words(70_000)
+    wordy = [(number, shuffled(words, number)) for number in range(12)]
+    insulting = [(number, f"grobnik {number}") for number in range(12, 15)]
+    clean = [(number, f"harmless {number}") for number in range(15, 700)]
+    model = fit_toxicity(documents(spark, wordy[:4] + insulting), documents(spark, wordy + insulting + clean), 0.01)
+    assert "grobnik" in model.terms
+    assert [score >= 0.7 for score in scores(spark, model, ["you grobnik", wordy[-1][1]])] == [True, False]
+
+
 def test_held_out_labels_are_not_learned(spark, data_root):
     corpus, labels = (queries.corpus_table(spark, str(data_root / "sf0.01"), name) for name in ("documents", "labels"))
     flipped = labels.withColumn("toxic", F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic)"))
