@@ -18,7 +18,7 @@ PATTERNS = {
     "url_password": r"://[^\s/:@]{1,64}:([^\s/@]{4,256})@",
     "assigned": (
         r"(?i:password|passwd|passphrase|pwd|secret|token|key|credential|auth)"
-        r"""["']?[ \t]{0,4}(?:=>|:=|[:=])[ \t]{0,4}["']?([^\s"',;]{6,})"""
+        r"""["']?[ \t]*(?:=>|:=|[:=])[ \t]*["']?([^\s"',;]{6,})"""
     ),
     "opaque": r"([A-Za-z0-9+/_-]{16,}(?:\.[A-Za-z0-9_-]{16,})*={0,2})",
 }
@@ -70,6 +70,7 @@ FEATURES = (
 _LONGEST_WORD = 16
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ASSIGNMENT = re.compile(r"""[:=]>?[ \t]*["']?\Z""")
+_PADDING = re.compile(r"[ \t]{2,}")
 _URL = re.compile(r"://\S*\Z")
 
 
@@ -81,8 +82,14 @@ class Candidate(NamedTuple):
     kind: str
 
     def in_context(self, text: str) -> tuple[str, str, str]:
-        """What stands before the value, the value, and what stands after it."""
-        before = text[max(0, self.start - CONTEXT_CHARACTERS) : self.start]
+        """What stands before the value, the value, and what stands after it.
+
+        Before it, a run of blanks and tabs becomes one blank, so that padding cannot push its name out of sight.
+        """
+        before, reach = "", 0
+        while len(before) < CONTEXT_CHARACTERS and reach < self.start:
+            reach = min(2 * reach + CONTEXT_CHARACTERS, self.start)
+            before = _PADDING.sub(" ", text[self.start - reach : self.start])[-CONTEXT_CHARACTERS:]
         return before, text[self.start : self.end], text[self.end : self.end + CONTEXT_CHARACTERS]
 
 
