@@ -1,4 +1,4 @@
-"""The two corpus queries that SQL can state, as plain DuckDB SQL that the tests compare them with."""
+"""The corpus queries that SQL can state, as plain DuckDB SQL that the tests compare them with."""
 
 EXACT_NEIGHBOURS = """
 WITH vectors AS (
@@ -31,3 +31,33 @@ reached AS (
     UNION
     SELECT doc_id, other FROM reached JOIN links ON one = member)
 SELECT doc_id, n_shingles, min(member) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')),
+        '[^\x20\x09]+') AS words
+    FROM documents),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+counts AS (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (SELECT lang, unnest(list_transform(
+              range(len(words) - size + 1), lambda start: array_to_string(words[start + 1:start + size], ' '))) phrase
+          FROM pieces, range(1, 6) sizes(size))
+    GROUP BY lang, phrase HAVING f >= 100),
+cuts AS (SELECT *, unnest(range(1, len(words))) AS k FROM counts),
+weakest AS (
+    SELECT cuts.lang, cuts.phrase, cuts.f AS a, head.f AS l, rest.f AS r, n,
+           (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts JOIN totals USING (lang)
+    JOIN counts head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+    JOIN counts rest ON rest.lang = cuts.lang AND rest.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest
+WHERE NOT EXISTS (
+    FROM counts longer
+    WHERE longer.lang = weakest.lang AND longer.f = a AND longer.phrase <> weakest.phrase
+      AND contains(' ' || longer.phrase || ' ', ' ' || weakest.phrase || ' '))
+QUALIFY rank <= 2000"""

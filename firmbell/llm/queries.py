@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmbell.llm.batches import ids_and_texts
+from firmbell.llm.chunk_reuse import decode_ids, encode_reusing_chunks
+from firmbell.llm.collocations import mine_collocations
 from firmbell.llm.exact_search import top_inner_products
 from firmbell.llm.jaccard_join import similar_groups
 from firmbell.llm.multi_index_hashing import build_index, nearest_neighbours
@@ -35,9 +37,11 @@ SEQUENCE_END_ID = 0
 SHARDS = 24
 BYTES_PER_ROW = 8
 
+COLLOCATIONS_PER_LANGUAGE = 2000
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables ``documents``, ``labels`` and ``embeddings``."""
+    """One of the tables ``documents``, ``labels``, ``embeddings`` and ``conversations``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -147,3 +151,17 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's frequent phrases of two to five words by how firmly their words hold together."""
+    return mine_collocations(corpus_table(spark, data_dir, "documents"), COLLOCATIONS_PER_LANGUAGE)
+
+
+def chunked_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document, shared chunks once, and decode it again. Report digests of the ids and of the text."""
+    tokenizer = vocabulary_path(TOKENIZER_FILE)
+    decoded = decode_ids(encode_reusing_chunks(corpus_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+    return decoded.selectExpr(
+        "doc_id", "length(ids) div 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256"
+    )

@@ -16,7 +16,7 @@ def _mixed(numbers: np.ndarray) -> np.ndarray:
     return numbers ^ numbers >> np.uint64(31)
 
 
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word of binary values, with A to Z in lower case, and the number of words in each value."""
     data, offsets = flat_bytes(pc.ascii_lower(texts.view(pa.string())))
     inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
@@ -56,7 +56,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
     Words are parted by ASCII white space. A text with fewer words has one shingle, and one without words has none.
     """
-    shingles, bounds = _rolled(*by_stretch(texts, _word_hashes), width)
+    shingles, bounds = _rolled(*by_stretch(texts, word_hashes), width)
     shingles = _mixed(shingles).view(np.int64)
     for own in np.split(shingles, bounds[1:-1]):
         own.sort()

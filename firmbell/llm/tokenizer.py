@@ -107,8 +107,8 @@ class Encoder:
         return ids, np.diff(offsets[pre_tokens.firsts])
 
 
-def load_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
-    """Read a tokenizer file on this machine, and return a function that gives tasks its ``Encoder``.
+def byte_level_definition(path: str) -> str:
+    """The content of a tokenizer file on this machine.
 
     Raises ValueError unless the file describes a plain byte-level BPE, the kind whose pre-tokens ``Splitter`` finds.
     """
@@ -119,4 +119,9 @@ def load_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     strips = any(token[flag] for token in parts["added_tokens"] for flag in ("lstrip", "rstrip", "single_word"))
     if not splits_plainly or strips or parts.get("normalizer") or parts["model"].get("dropout"):
         raise ValueError(f"{path} is not a byte-level BPE that splits unchanged text by the usual pattern")
-    return per_worker(spark, Encoder, definition)
+    return definition
+
+
+def load_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
+    """A function that gives tasks the ``Encoder`` of the ``byte_level_definition`` at that path."""
+    return per_worker(spark, Encoder, byte_level_definition(path))
