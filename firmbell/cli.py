@@ -37,7 +37,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     kind, *optional = typing.get_args(parameter.annotation) or [parameter.annotation]
     if kind in (date, datetime):
         # A scheduled run must name its time, or it would quietly work on the default day forever.
-        command.add_argument(option, type=kind.fromisoformat, required=True, help=f"ISO {kind.__name__}, in UTC")
+        command.add_argument(option, type=kind.fromisoformat, required=not optional, help=f"ISO {kind.__name__}, in UTC")
     elif kind is bool:
         command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
     else:

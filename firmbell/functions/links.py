@@ -22,6 +22,14 @@ def percent_encode(text: ColumnOrName) -> Column:
     return encoded
 
 
+def decode_component(text: Column) -> Column:
+    """A part of a query string percent-decoded as UTF-8, with '+' as a blank; as it is if it cannot be decoded."""
+    # Spark turns bytes that are not UTF-8 into U+FFFD, so any that the text itself spells are taken out for the test.
+    broken = F.contains(F.try_url_decode(F.regexp_replace(text, r"(?i)%EF%BF%BD|\ufffd", "x")), F.lit("\ufffd"))
+    decodable = ~F.regexp_like(text, F.lit("%(?![0-9A-Fa-f]{2})")) & ~broken
+    return F.when(decodable, F.try_url_decode(text)).otherwise(text)
+
+
 def unsubscribe_link(email: ColumnOrName) -> Column:
     """The link that ends the subscription of an address."""
     return F.concat(F.lit(f"{SERVICE_URL}/unsubscribe?email="), percent_encode(email))

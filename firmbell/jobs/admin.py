@@ -1,69 +1,55 @@
-"""Applies the operators' pending commands in bulk, each once. Those that fail go to ``command_errors``."""
+"""Applies the operators' pending commands in bulk, each once and at its own time; see ``jobs.journal``.
+
+So a command that arrives late loses to a newer save, and a save that arrives late loses to a newer command. Only the
+changed rows are written. The jobs for one kind of command write those that fail to ``command_errors``.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmbell.jobs.applied import commands_applied, saves_applied, unapplied_commands, unapplied_saves
-from firmbell.operators.joins import drop_matching, flag_matching, lookup
+from firmbell.jobs.applied import APPLIED_COMMANDS, derived_table, new_commands, new_saves
+from firmbell.jobs.journal import Applied, Journal, publish_changes
+from firmbell.operators.joins import drop_matching, flag_matching, keep_matching, lookup
 from firmbell.plans.catalogue import product_per_name, with_subscriber_count
-from firmbell.plans.commands import (
-    ID_OR_EMAIL,
-    IDENTIFIERS,
-    addressed_by,
-    apply_patches,
-    command_errors,
-    commands_named,
-    missing_products,
-    missing_subscribers,
-    patch_commands,
-)
-from firmbell.plans.pending import (
-    PRODUCT_COMMANDS,
-    SUBSCRIBER_COMMANDS,
-    apply_in_time_order,
-    checked_commands,
-    command_results,
-)
+from firmbell.plans.commands import command_errors, command_results
+from firmbell.plans.revisions import met_by
+from firmbell.plans.steps import PRODUCTS, SUBSCRIBERS, StoredTable, Turn, command_steps, save_steps
 from firmbell.session import side_by_side
-from firmbell.settings import TEST_ROW
 from firmbell.sources.schemas import PRODUCT_COLUMNS
-from firmbell.sources.scratch import checkpoint
 from firmbell.sources.warehouse import Warehouse
 
 
-def _named_products(warehouse: Warehouse, command: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """All products, flagged as ``named`` by such a command, and the logs to publish once it is carried out."""
-    commands = commands_named(unapplied_commands(warehouse), command)
-    ids = commands.selectExpr("argument AS id")
-    flagged = checkpoint(flag_matching(warehouse.read("products"), ids, "id", "named"))
-    errors = command_errors(missing_products(commands, flagged.where("named")), "no such product")
-    return flagged, {"command_errors": errors, **commands_applied(commands)}
+def _carry_out(warehouse: Warehouse, table: StoredTable, run: str, *names: str, missed: str | None = None) -> Applied:
+    """Apply and publish the new commands with these names. The transitions returned are only theirs.
+
+    ``missed`` is the error for a command that meets no row, if that is one.
+    """
+    commands = new_commands(warehouse, warehouse.read("admin_commands").where(F.col("command").isin(*names)))
+    journal = Journal(warehouse, table)
+    applied = journal.apply(command_steps(table, commands.rows))
+    hits = keep_matching(met_by(applied.transitions, Turn.COMMAND, "command_id"), commands.rows, "command_id")
+    if commands.receipt:
+        errors = command_errors(commands.rows.where("refusal IS NOT NULL"))
+        if missed:
+            errors = command_errors(drop_matching(commands.rows, hits, "command_id"), missed)
+        publish_changes(warehouse, run, {**journal.to_publish(applied), **commands.receipt, "command_errors": errors})
+    return applied._replace(transitions=hits)
 
 
 def delete_subscribers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete subscribers by id or email, refusing the test id, and return those who remain."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    commands = commands_named(unapplied_commands(warehouse), "delete_subscriber")
-    refused = f"coalesce(argument, '') IN ('', '{TEST_ROW}')"
-    accepted = commands.where(f"NOT {refused}").selectExpr("argument", f"{ID_OR_EMAIL} AS matched_by")
-    remaining = warehouse.read("subscribers")
-    for identifier in IDENTIFIERS:
-        remaining = drop_matching(remaining, addressed_by(accepted, identifier), identifier)
-    errors = command_errors(commands.where(refused), "the test row is protected")
-    logs = {"command_errors": errors, **commands_applied(commands)}
-    warehouse.publish("delete_subscribers", {"subscribers": remaining, **logs})
+    _carry_out(warehouse, SUBSCRIBERS, "delete_subscribers", "delete_subscriber")
     return warehouse.read("subscribers")
 
 
 def delete_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete products by id, and return them with the number of subscribers left without a product."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    flagged, logs = _named_products(warehouse, "delete_product")
-    remaining = flagged.where("NOT named").drop("named")
-    warehouse.publish("delete_products", {"products": remaining, **logs})
-    deleted = flag_matching(flagged.where("named"), remaining, "model", "name_remains")
+    applied = _carry_out(warehouse, PRODUCTS, "delete_products", "delete_product", missed="no such product")
+    deleted = flag_matching(applied.changes().where("removed"), warehouse.read("products"), "model", "name_remains")
     counted = with_subscriber_count(deleted, warehouse.read("subscribers"))
     return counted.selectExpr(*PRODUCT_COLUMNS, "if(name_remains, 0, subscribers) AS orphaned")
 
@@ -71,55 +57,56 @@ def delete_products(spark: SparkSession, data_dir: str, output_dir: str | None =
 def clear_held_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clear the held version of products by id, and return the rows hit with their old version."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    flagged, logs = _named_products(warehouse, "clear_version")
-    cleared = flagged.withColumns(
-        {"old_version": F.expr("heldversion"), "heldversion": F.expr("if(named, NULL, heldversion)")}
-    )
-    warehouse.publish("clear_held_versions", {"products": cleared.select(*PRODUCT_COLUMNS), **logs})
-    return cleared.where("named").drop("named")
+    hits = _carry_out(warehouse, PRODUCTS, "clear_held_versions", "clear_version", missed="no such product").transitions
+    cleared = hits.groupBy("before.id").agg(F.expr("min_by(before.heldversion, position) AS old_version"))
+    return warehouse.read("products").join(cleared, "id")
 
 
 def patch_subscribers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Verify subscribers, mark donors and reset acknowledged releases, and return the rows hit."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    patches = patch_commands(unapplied_commands(warehouse))
-    patched = checkpoint(apply_patches(warehouse.read("subscribers"), patches))
-    hit = patched.where("commands > 0")
-    errors = command_errors(missing_subscribers(patches, hit), "no such subscriber")
-    logs = {"command_errors": errors, **commands_applied(patches)}
-    warehouse.publish("patch_subscribers", {"subscribers": patched.drop("commands"), **logs})
-    return hit
+    patches = [name for name, rule in SUBSCRIBERS.commands.items() if rule.column]
+    hits = _carry_out(warehouse, SUBSCRIBERS, "patch_subscribers", *patches, missed="no such subscriber").transitions
+    counts = hits.groupBy(F.expr("struct(before.id, before.email) AS row_key")).agg(F.count("*").alias("commands"))
+    subscribers = warehouse.read("subscribers").withColumn("row_key", F.struct("id", "email"))
+    return subscribers.join(counts, "row_key").drop("row_key")
+
+
+def _with_deleted_subscribers(journal: Journal) -> DataFrame:
+    """The last values of every id there ever was, whether it is ``deleted``, and how many ``commands`` hit it."""
+    changing = ", ".join(f"'{name}'" for name, rule in SUBSCRIBERS.commands.items() if rule.changes_rows())
+    past = journal.transitions().where("before.id IS NOT NULL").groupBy("before.id")
+    past = past.agg(F.expr("max_by(before, position) AS last"), F.expr(f"count_if(cause IN ({changing})) AS commands"))
+    present = journal.warehouse.read("subscribers").selectExpr("id", f"{SUBSCRIBERS.whole_row()} AS row")
+    described = ("coalesce(row, last) AS known", "row IS NULL AS deleted", "coalesce(commands, 0) AS commands")
+    return present.join(past, "id", "full").selectExpr(*described).select("known.*", "deleted", "commands")
 
 
 def pending_changes_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all waiting saves and commands to products and subscribers in one time order, each exactly once.
 
-    A command acts on the rows that exist at its moment, and ``command_results`` lists them. Returns the last values
-    of every subscriber, whether they are ``deleted``, how many ``commands`` hit them, and their product's release.
-    The reports ``product_by_name`` and ``subscribers_by_identifier`` look up one given value in the written tables.
+    However the logs are cut into runs, the tables come out the same. A command acts on the rows that exist at its
+    moment, and ``command_results`` lists them. Returns the last values of every subscriber, whether they are
+    ``deleted``, how many ``commands`` hit them, and their product's release. The reports ``product_by_name`` and
+    ``subscribers_by_identifier`` look up one given value in the written tables.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    commands = checkpoint(checked_commands(unapplied_commands(warehouse)))
-    product_saves, subscriber_saves = (unapplied_saves(warehouse, log) for log in ("product_saves", "subscriber_saves"))
-    products, subscribers = side_by_side(
-        spark,
-        [
-            partial(apply_in_time_order, warehouse.read("products"), product_saves, commands, PRODUCT_COMMANDS),
-            partial(
-                apply_in_time_order, warehouse.read("subscribers"), subscriber_saves, commands, SUBSCRIBER_COMMANDS
-            ),
-        ],
-    )
-    warehouse.publish(
-        "pending_changes",
-        {
-            "products": products.remaining(),
-            "subscribers": subscribers.remaining(),
-            "command_results": command_results(commands, products.hits.union(subscribers.hits)),
-            **commands_applied(commands),
-            **saves_applied(warehouse, "product_saves", product_saves),
-            **saves_applied(warehouse, "subscriber_saves", subscriber_saves),
-        },
-    )
+    commands = new_commands(warehouse, warehouse.read("admin_commands"))
+    products, subscribers = journals = Journal(warehouse, PRODUCTS), Journal(warehouse, SUBSCRIBERS)
+
+    def apply(journal: Journal) -> dict[str, DataFrame]:
+        saves = new_saves(warehouse, journal.table)
+        steps = save_steps(journal.table, saves.rows).union(command_steps(journal.table, commands.rows))
+        return {**journal.to_publish(journal.apply(steps)), **saves.receipt}
+
+    def results() -> DataFrame:
+        hits = (met_by(journal.transitions(), Turn.COMMAND, "command_id") for journal in journals)
+        ids = (of_table.select("command_id", "before.id") for of_table in hits)
+        return command_results(warehouse.read_log(APPLIED_COMMANDS.name), DataFrame.union(*ids))
+
+    of_products, of_subscribers = side_by_side(spark, [partial(apply, journal) for journal in journals])
+    publish_changes(warehouse, "pending_changes", {**of_products, **of_subscribers, **commands.receipt})
+    if warehouse.holds(APPLIED_COMMANDS.name):
+        derived_table(warehouse, "command_results", [APPLIED_COMMANDS.name, products.name, subscribers.name], results)
     releases = product_per_name(warehouse.read("products"), "id AS product_id", "heldversion", "helddate")
-    return lookup(subscribers.rows, releases, "mobo")
+    return lookup(_with_deleted_subscribers(subscribers), releases, "mobo")

@@ -1,41 +1,53 @@
-"""Which saves and operator commands have been applied. Jobs publish that with the tables that they change.
+"""Which rows of the logs have been applied. Jobs publish that with their changes, so that each row is applied once."""
 
-Applying one again would not be harmless: it would undo whatever other jobs have done to the row since.
-"""
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from firmbell.operators.joins import keep_matching, lookup
-from firmbell.operators.merge import last_per_key
-from firmbell.sources.schemas import SAVE_ORDER
+from firmbell.functions.dates import DAY
+from firmbell.plans.commands import checked_commands
+from firmbell.plans.steps import StoredTable
+from firmbell.sources.ledger import Ledger, by_period
+from firmbell.sources.scratch import checkpoint
 from firmbell.sources.warehouse import Warehouse
 
-APPLIED_COMMANDS = "applied_commands"
+APPLIED_COMMANDS = Ledger("applied_commands", by_period("issued_at", DAY))
 
 
-def unapplied_commands(warehouse: Warehouse) -> DataFrame:
-    """The rows of ``admin_commands`` that no run has carried out."""
-    return warehouse.not_yet_logged(APPLIED_COMMANDS, warehouse.read("admin_commands"), "command_id")
+class Intake(NamedTuple):
+    """Distinct ``rows`` that no run has applied, and the ``receipt`` to publish once they are; empty for no rows."""
 
+    rows: DataFrame
+    receipt: Mapping[str, DataFrame]
 
-def commands_applied(commands: DataFrame) -> dict[str, DataFrame]:
-    """The table to publish once these commands are carried out."""
-    return {APPLIED_COMMANDS: commands.select("command_id")}
 
+def take_in(warehouse: Warehouse, ledger: Ledger, rows: DataFrame, *kept: str) -> Intake:
+    """Those rows that the ledger lacks. It keeps the named columns, of which the first is the log's id."""
+    new = checkpoint(ledger.unseen(warehouse, rows, kept[0]).distinct())
+    return Intake(new, {} if new.isEmpty() else ledger.entries(new.select(*kept)))
 
-def unapplied_saves(warehouse: Warehouse, log: str, saves: DataFrame | None = None) -> DataFrame:
-    """The saves of a log, or the given ones, that are later than the last applied for their id."""
-    saves = warehouse.read(log) if saves is None else saves
-    if not warehouse.holds(f"applied_{log}"):
-        return saves
-    order = f"struct({', '.join(SAVE_ORDER)})"
-    last = keep_matching(warehouse.read(f"applied_{log}"), saves, "id").selectExpr("id", f"{order} AS _last")
-    return lookup(saves, last, "id").where(f"_last IS NULL OR {order} > _last").drop("_last")
 
+def applied_saves(table: StoredTable) -> Ledger:
+    """The saves that have been applied to a table."""
+    return Ledger(f"applied_{table.saves}", by_period("saved_at", DAY))
 
-def saves_applied(warehouse: Warehouse, log: str, saves: DataFrame) -> dict[str, DataFrame]:
-    """The table to publish once these saves are applied: the last save of each id."""
-    name, applied = f"applied_{log}", saves.select("id", *SAVE_ORDER)
-    if warehouse.holds(name):
-        applied = applied.unionByName(warehouse.read(name))
-    return {name: last_per_key(applied, ["id"], SAVE_ORDER)}
+
+def new_saves(warehouse: Warehouse, table: StoredTable, saves: DataFrame | None = None) -> Intake:
+    """The unapplied saves in the table's log, or among the given ones."""
+    saves = warehouse.read(table.saves) if saves is None else saves
+    return take_in(warehouse, applied_saves(table), saves, "save_id", "saved_at", "id")
+
+
+def new_commands(warehouse: Warehouse, commands: DataFrame) -> Intake:
+    """Those of the commands that no run has carried out, as ``checked_commands``."""
+    checked = checked_commands(commands)
+    return take_in(warehouse, APPLIED_COMMANDS, checked, *checked.columns)
+
+
+def derived_table(warehouse: Warehouse, name: str, sources: Sequence[str], derive: Callable[[], DataFrame]) -> DataFrame:
+    """A table that is made from others, after writing it anew if any of those was written since."""
+    written = max(warehouse.versions(name), default="")
+    if not written or any(folder > written for source in sources for folder in warehouse.versions(source)):
+        warehouse.publish(name, {name: derive()}, replaces={name: warehouse.versions(name)})
+    return warehouse.read(name)

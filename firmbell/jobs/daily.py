@@ -7,15 +7,20 @@ is an error. A scheduler may therefore restart any of these entry points at any
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from firmbell.functions.dates import as_utc
+from firmbell.functions.dates import as_utc, epoch_micros
+from firmbell.jobs.journal import Journal
+from firmbell.jobs.readings import page_readings
 from firmbell.operators.joins import flag_matching
 from firmbell.operators.merge import last_per_key, overlay
 from firmbell.plans.catalogue import REAL_SUBSCRIBER
 from firmbell.plans.notifications import assess_subscribers, plan_run, recover_sends, update_mails, with_removals
 from firmbell.plans.releases import check_releases, replay_runs
 from firmbell.plans.run_reports import notify_report, release_report
+from firmbell.plans.steps import PRODUCTS, SUBSCRIBERS
 from firmbell.settings import AS_OF, EXPIRY_HOURS, RUN_DATE, SEND_CAP
+from firmbell.sources.ledger import publish_with_ledgers
 from firmbell.sources.schemas import PRODUCT_COLUMNS, SUBSCRIBER_COLUMNS
 from firmbell.sources.scratch import checkpoint
 from firmbell.sources.warehouse import SNAPSHOT, Warehouse
@@ -26,18 +31,39 @@ UNCAPPED_OUTBOX = "notification_outbox"
 ACKNOWLEDGEMENT = ("givenversion", "givendate", "lastcontacted")
 
 
+def _recorded_releases(warehouse: Warehouse, updated: DataFrame) -> dict[str, DataFrame]:
+    """The journal entries for products whose ``replaced`` release gave way to one that was ``fetched_at`` that time."""
+    before = PRODUCTS.whole_row(heldversion="replaced.heldversion", helddate="replaced.helddate")
+    edits = updated.selectExpr("fetched_at AS at", f"{before} AS before", f"{PRODUCTS.whole_row()} AS after")
+    return Journal(warehouse, PRODUCTS).record("crawl", edits)
+
+
+def _remembering(subscribers: DataFrame) -> DataFrame:
+    return subscribers.withColumn("acknowledged", F.struct(*ACKNOWLEDGEMENT))
+
+
+def _recorded_notices(warehouse: Warehouse, cause: str, as_of: datetime, handled: DataFrame) -> dict[str, DataFrame]:
+    """The journal entries for subscribers who are ``removed``, or who no longer hold what they had ``acknowledged``."""
+    edits = handled.selectExpr(
+        f"timestamp_micros({epoch_micros(as_of)}L) AS at",
+        f"{SUBSCRIBERS.whole_row(**{name: f'acknowledged.{name}' for name in ACKNOWLEDGEMENT})} AS before",
+        f"if(removed, NULL, {SUBSCRIBERS.whole_row()}) AS after",
+    )
+    return Journal(warehouse, SUBSCRIBERS).record(cause, edits)
+
+
 def _check_releases(warehouse: Warehouse, run_date: date) -> DataFrame:
     run = f"release_update_{run_date}"
     if not warehouse.has_finished(run):
-        run_pages = warehouse.read("crawl_pages").where(f"run_date = DATE'{run_date}'")
-        checked = checkpoint(check_releases(warehouse.read("products"), run_pages))
+        readings = page_readings(warehouse.spark, warehouse, run_date)
+        checked = checkpoint(check_releases(warehouse.read("products"), readings))
         tables = release_report(checked).tables(run, run_date)
         tables["release_outcomes"] = checked.select(
             "id", "model", "outcome", "heldversion", "helddate", "old_version", "error_class"
         )
-        if not checked.where("outcome = 'updated'").isEmpty():
+        if recorded := _recorded_releases(warehouse, checked.where("outcome = 'updated'")):
             tables["products"] = tables[SNAPSHOT] = checked.select(*PRODUCT_COLUMNS)
-        warehouse.publish(run, tables)
+        publish_with_ledgers(warehouse, run, tables | recorded)
     return warehouse.read("release_outcomes", run)
 
 
@@ -55,7 +81,7 @@ def notify(
     options = dict(cap=cap, expiry_hours=expiry_hours, require_verified=require_verified, evaluate_all=evaluate_all)
     if not warehouse.has_finished(run, options):
         subscribers, products, send_log = map(warehouse.read, ("subscribers", "products", "send_log"))
-        assessed = assess_subscribers(subscribers, products, as_of, expiry_hours, require_verified)
+        assessed = assess_subscribers(_remembering(subscribers), products, as_of, expiry_hours, require_verified)
         handled = plan_run(assessed, send_log, as_of, cap, evaluate_all)
         settled = with_removals(handled)
         # An empty table means that loading it went wrong, not that every subscription is broken.
@@ -67,7 +93,8 @@ def notify(
         if not idle:
             tables["subscribers"] = settled.where("NOT removed").select(*SUBSCRIBER_COLUMNS)
             tables[OUTBOX] = update_mails(handled.where("outcome = 'sent'"))
-        warehouse.publish(run, tables, options)
+            tables |= _recorded_notices(warehouse, "notify", as_of, settled.where("removed OR outcome = 'sent'"))
+        publish_with_ledgers(warehouse, run, tables, options)
     return warehouse.read("notify_outcomes", run)
 
 
@@ -162,11 +189,12 @@ def send_recovery_job(
     Nobody then gets the same mail again. Returns the subscriber table, with ``recovered`` for the restored rows.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    assessed = assess_subscribers(warehouse.read("subscribers"), warehouse.read("products"), as_of)
-    restored = recover_sends(assessed, warehouse.read("send_log"), as_of).select(*SUBSCRIBER_COLUMNS, "recovered")
-    restored = checkpoint(restored)
-    warehouse.publish("send_recovery", {"subscribers": restored.drop("recovered")})
-    return restored
+    assessed = assess_subscribers(_remembering(warehouse.read("subscribers")), warehouse.read("products"), as_of)
+    restored = recover_sends(assessed, warehouse.read("send_log"), as_of)
+    restored = checkpoint(restored.selectExpr(*SUBSCRIBER_COLUMNS, "recovered", "acknowledged", "false AS removed"))
+    recorded = _recorded_notices(warehouse, "send_recovery", as_of, restored.where("recovered"))
+    publish_with_ledgers(warehouse, "send_recovery", {"subscribers": restored.select(*SUBSCRIBER_COLUMNS), **recorded})
+    return restored.drop("acknowledged", "removed")
 
 
 def release_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -176,8 +204,11 @@ def release_backfill(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     products = warehouse.read("products")
-    updates = checkpoint(replay_runs(products, warehouse.read("crawl_pages")))
-    releases = updates.selectExpr("id", "run_date", "new_version AS heldversion", "new_date AS helddate")
-    latest = last_per_key(releases, ["id"], ["run_date"]).drop("run_date")
-    warehouse.publish("release_backfill", {"release_log": updates, "products": overlay(products, latest, "id")})
+    replayed = checkpoint(replay_runs(products, page_readings(spark, warehouse)))
+    updates = replayed.drop("replaced", "fetched_at")
+    releases = replayed.drop("model").withColumnsRenamed({"new_version": "heldversion", "new_date": "helddate"})
+    latest = last_per_key(releases, ["id"], ["run_date"]).select("id", "heldversion", "helddate")
+    recorded = _recorded_releases(warehouse, products.drop("heldversion", "helddate").join(releases, "id"))
+    tables = {"release_log": updates, "products": overlay(products, latest, "id"), **recorded}
+    publish_with_ledgers(warehouse, "release_backfill", tables)
     return updates

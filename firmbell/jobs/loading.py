@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from firmbell.functions.addresses import is_email
 from firmbell.functions.dates import parse_day
-from firmbell.jobs.applied import saves_applied, unapplied_saves
-from firmbell.operators.merge import insert_missing, upsert
+from firmbell.jobs.applied import new_saves
+from firmbell.jobs.journal import Journal, publish_changes
+from firmbell.operators.merge import insert_missing
 from firmbell.plans.catalogue import PUBLISHABLE, corrupt_files, file_entries, unpack_json_files
-from firmbell.sources.schemas import PRODUCT_DATES, SAVE_ORDER, SUBSCRIBER_DATES, SUBSCRIBER_FIELDS
+from firmbell.plans.steps import PRODUCTS, SUBSCRIBERS, StoredTable, save_steps
+from firmbell.sources.schemas import PRODUCT_DATES, SUBSCRIBER_DATES, SUBSCRIBER_FIELDS
 from firmbell.sources.scratch import checkpoint
 from firmbell.sources.tables import read_checked_table
-from firmbell.sources.warehouse import Warehouse
+from firmbell.sources.warehouse import Warehouse, changes_of
 
 
 def _ingest(warehouse: Warehouse, name: str, dates: Sequence[str], flags: dict[str, Column]) -> DataFrame:
@@ -32,11 +34,14 @@ def _ingest(warehouse: Warehouse, name: str, dates: Sequence[str], flags: dict[s
     return warehouse.read(f"typed_{name}")
 
 
-def _apply_saves(warehouse: Warehouse, name: str, log: str) -> DataFrame:
-    saves = unapplied_saves(warehouse, log)
-    merged = checkpoint(upsert(warehouse.read(name), saves, "id", SAVE_ORDER))
-    warehouse.publish(f"upsert_{name}", {name: merged.drop("change"), **saves_applied(warehouse, log, saves)})
-    return merged
+def _apply_saves(warehouse: Warehouse, table: StoredTable) -> DataFrame:
+    """Apply the new saves, each at its own time, and write only the rows that this changes."""
+    journal, saves = Journal(warehouse, table), new_saves(warehouse, table)
+    applied = journal.apply(save_steps(table, saves.rows))
+    publish_changes(warehouse, f"upsert_{table.name}", {**journal.to_publish(applied), **saves.receipt})
+    by_id = applied.differences.groupBy(F.expr("coalesce(after, before).id AS id"))
+    changed = by_id.agg(F.expr("if(count(before) = 0, 'inserted', 'updated') AS change"))
+    return warehouse.read(table.name).join(changed, "id", "left").fillna({"change": "unchanged"})
 
 
 def ingest_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,12 +58,12 @@ def ingest_subscribers(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def upsert_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge saved product rows into the catalogue by id, the last save winning, and tell what changed."""
-    return _apply_saves(Warehouse(spark, data_dir, output_dir), "products", "product_saves")
+    return _apply_saves(Warehouse(spark, data_dir, output_dir), PRODUCTS)
 
 
 def upsert_subscribers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge saved subscriber rows into their table by id, the last save winning, and tell what changed."""
-    return _apply_saves(Warehouse(spark, data_dir, output_dir), "subscribers", "subscriber_saves")
+    return _apply_saves(Warehouse(spark, data_dir, output_dir), SUBSCRIBERS)
 
 
 def import_subscribers_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,10 +77,13 @@ def import_subscribers_job(spark: SparkSession, data_dir: str, output_dir: str |
     entries = file_entries(unpacked)
     stored, offered = warehouse.read("subscribers"), entries.where("id IS NOT NULL")
     merged = checkpoint(insert_missing(stored, offered, "id", ["file_id", "entry_number"], "imported"))
-    warehouse.publish(
+    imported = merged.where("imported").drop("imported")
+    publish_changes(
+        warehouse,
         "import_subscribers",
         {
-            "subscribers": merged.drop("imported"),
+            changes_of("subscribers"): warehouse.as_changes(imported),
+            **Journal(warehouse, SUBSCRIBERS).record_additions("import", imported),
             "corrupt_import_files": corrupt_files(unpacked),
             "imports_without_id": entries.where("id IS NULL"),
         },

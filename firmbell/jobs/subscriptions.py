@@ -1,16 +1,16 @@
 """Jobs on the log of signup, confirmation and unsubscribe requests."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firmbell.functions.dates import DAY
-from firmbell.operators.joins import lookup
-from firmbell.operators.merge import apply_changes
-from firmbell.plans.request_history import ResumedReplay, ids_awaiting_confirms, still_valid, touched_by
+from firmbell.jobs.applied import Intake, take_in
+from firmbell.jobs.journal import Applied, Journal, publish_changes
+from firmbell.operators.joins import drop_matching, keep_matching
+from firmbell.plans.revisions import met_by
 from firmbell.plans.signups import rejected_submits
-from firmbell.plans.subscriptions import ABOUT_ID, subscription_requests
-from firmbell.sources.ledger import Ledger, by_hash, by_period, publish_with_ledgers
-from firmbell.sources.schemas import TABLE_KEYS
+from firmbell.plans.steps import SUBSCRIBERS, Turn, request_steps
+from firmbell.plans.subscriptions import confirmation_mails, request_errors, subscription_requests
+from firmbell.sources.ledger import Ledger, by_period, publish_with_ledgers
 from firmbell.sources.scratch import checkpoint
 from firmbell.sources.warehouse import Warehouse
 
@@ -20,37 +20,30 @@ _MAILS = Ledger(OUTBOX, by_period("created_at", DAY))
 _REJECTED = Ledger("rejected_signups", by_period("ts", DAY))
 _ERRORS = Ledger("request_errors", by_period("ts", DAY))
 _ANSWERED = Ledger("answered_requests", by_period("ts", DAY))
-_ADDRESSES = Ledger("address_history", by_hash("address"))
-_CONFIRMS = Ledger("confirm_history", by_hash("subscriber_id"))
-
-
-def _resume(warehouse: Warehouse, requests: DataFrame) -> ResumedReplay:
-    """The replay of those requests that no run has answered, after the history of just what they touch."""
-    new = checkpoint(_ANSWERED.unseen(warehouse, requests, "event_id").distinct())
-    addresses, stored = touched_by(new, warehouse.read("subscribers"))
-    if (nearby := _ADDRESSES.near(warehouse, addresses)) is None:
-        return ResumedReplay(stored, new)
-    history = still_valid(nearby, addresses, stored)
-    ids = ids_awaiting_confirms(new, history)
-    confirms = lookup(_CONFIRMS.near(warehouse, ids), ids, "subscriber_id", "inner").where("run_number >= first_run")
-    return ResumedReplay(stored, new, history, checkpoint(confirms.drop("run_number", "first_run")))
-
-
-def answer_requests(
-    warehouse: Warehouse, requests: DataFrame, reset_date_on_switch: bool = False
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The changes that ``subscription_requests`` make to the subscriber table, and the logs to publish with them."""
-    resumed = _resume(warehouse, requests)
-    changes, history = resumed.settle(warehouse.read("products"), reset_date_on_switch)
-    confirms = resumed.requests.where(ABOUT_ID).select("event_id", "ts", "kind", "subscriber_id")
-    this_run = F.lit(warehouse.run_number)
-    return changes, {
-        **_REJECTED.entries(rejected_submits(resumed.requests)),
-        **_ERRORS.entries(resumed.of_new_requests(resumed.replay.errors())),
-        **_MAILS.entries(_MAILS.unseen(warehouse, resumed.replay.confirmation_mails(), "event_id")),
-        **_ANSWERED.entries(resumed.requests.select("event_id", "ts")),
-        **_ADDRESSES.entries(history.withColumn("run_number", this_run)),
-        **_CONFIRMS.entries(confirms.withColumn("run_number", this_run)),
+
+
+def new_requests(warehouse: Warehouse, requests: DataFrame) -> Intake:
+    """Those ``subscription_requests`` that no run has answered."""
+    return take_in(warehouse, _ANSWERED, requests, "event_id", "ts")
+
+
+def _mails(applied: Applied) -> DataFrame:
+    """A mail for each signup that adds a row, also for an old one that does so only since a late row arrived."""
+    added = met_by(applied.transitions, Turn.REQUEST, "event_id").where("before IS NULL")
+    signup = ("timestamp_micros(position.micros) AS ts", "after.email AS address", "after.id AS subscriber_id")
+    return confirmation_mails(added.selectExpr("event_id", *signup))
+
+
+def answers_to(warehouse: Warehouse, requests: Intake, applied: Applied) -> dict[str, DataFrame]:
+    """The logs to publish once new requests have been applied: rejections, errors, mails and the receipt."""
+    if not applied.entries and not requests.receipt:
+        return {}
+    missed = drop_matching(requests.rows, met_by(applied.transitions, Turn.REQUEST, "event_id"), "event_id")
+    return {
+        **_REJECTED.entries(rejected_submits(requests.rows)),
+        **_ERRORS.entries(request_errors(missed)),
+        **_MAILS.entries(_MAILS.unseen(warehouse, _mails(applied), "event_id")),
+        **requests.receipt,
     }
 
 
@@ -63,14 +56,15 @@ def subscription_state_job(
 ) -> DataFrame:
     """Fold signup, confirmation and unsubscribe requests into the subscriber table, and return that table.
 
-    What a run has answered is published together with the table, so no request is applied twice. One that arrives
-    late still takes effect at its own time, as if it had come in the same run as those that followed it.
+    What a run has answered is published together with the changed rows, so no request is applied twice. One that
+    arrives late still takes effect at its own time, also against what other jobs have done; see ``jobs.journal``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    requests = subscription_requests(warehouse.read("subscription_events"), check_address)
-    changes, logs = answer_requests(warehouse, requests, reset_date_on_switch)
-    table = apply_changes(warehouse.read("subscribers"), warehouse.as_changes(changes), TABLE_KEYS["subscribers"])
-    publish_with_ledgers(warehouse, "subscription_state", {"subscribers": table, **logs})
+    journal, products = Journal(warehouse, SUBSCRIBERS), warehouse.read("products")
+    requests = new_requests(warehouse, subscription_requests(warehouse.read("subscription_events"), check_address))
+    applied = journal.apply(request_steps(requests.rows, products, reset_date_on_switch=reset_date_on_switch))
+    tables = {**journal.to_publish(applied), **answers_to(warehouse, requests, applied)}
+    publish_changes(warehouse, "subscription_state", tables)
     return warehouse.read("subscribers")
 
 
@@ -93,7 +87,8 @@ def confirmation_outbox(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     events = warehouse.read("subscription_events").where("kind <> 'confirm'")
-    resumed = _resume(warehouse, subscription_requests(events))
-    mails = resumed.of_new_requests(resumed.replay.confirmation_mails())
+    requests = new_requests(warehouse, subscription_requests(events)).rows
+    applied = Journal(warehouse, SUBSCRIBERS).apply(request_steps(requests, warehouse.read("products")))
+    mails = keep_matching(_mails(applied), requests, "event_id")
     publish_with_ledgers(warehouse, "confirmation_outbox", _MAILS.entries(_MAILS.unseen(warehouse, mails, "event_id")))
     return mails

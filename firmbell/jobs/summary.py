@@ -1,4 +1,4 @@
-"""A preview of the three scheduled runs, as counters and as messages for the operators."""
+"""Counters and messages for the operators: a preview of the three scheduled runs, and reports of finished ones."""
 
 import logging
 from datetime import datetime
@@ -6,8 +6,10 @@ from datetime import datetime
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmbell.functions.dates import as_utc, day_literal
+from firmbell.jobs.readings import page_readings
 from firmbell.plans.catalogue import file_entries, merge_by_name, unpack_snapshot
 from firmbell.plans.discovery import discover, listed_products, unknown_products, unpack_listings
 from firmbell.plans.notifications import assess_subscribers, plan_run
@@ -17,7 +19,14 @@ from firmbell.plans.run_reports import RunReport, combine_reports, discovery_rep
 from firmbell.session import side_by_side
 from firmbell.settings import AS_OF, SEND_CAP
 from firmbell.sources.scratch import checkpoint
-from firmbell.sources.warehouse import Warehouse
+from firmbell.sources.warehouse import Warehouse, run_name
+
+_PREVIEW = "preview_"
+_LINES = "finished_run_lines"
+_LINE_SCHEMA = (
+    "run_number int, job string, section string, line bigint, message bigint, "
+    "item string, model string, outcome string, old_version string, value string"
+)
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +37,7 @@ def _preview(warehouse: Warehouse, as_of: datetime, cap: int) -> RunReport:
     products = warehouse.read("products")
 
     def release_check() -> RunReport:
-        run_pages = warehouse.read("crawl_pages").where(f"run_date = DATE'{run_date}'")
-        return release_report(checkpoint(check_releases(products, run_pages)))
+        return release_report(checkpoint(check_releases(products, page_readings(warehouse.spark, warehouse, run_date))))
 
     def notification_run() -> RunReport:
         subscribers, send_log = warehouse.read("subscribers"), warehouse.read("send_log")
@@ -43,7 +51,7 @@ def _preview(warehouse: Warehouse, as_of: datetime, cap: int) -> RunReport:
         return discovery_report(checkpoint(discovered), merge_by_name(snapshot, products))
 
     report = combine_reports(*side_by_side(warehouse.spark, [release_check, notification_run, discovery]))
-    run = f"preview_{run_date}"
+    run = f"{_PREVIEW}{run_date}"
     warehouse.publish(run, report.tables(run, run_date))
     return RunReport(warehouse.read("run_summary"), warehouse.read("run_details"))
 
@@ -74,4 +82,28 @@ def run_report_job(
         warehouse.publish(f"report_{run_date}", {"report_messages": texts})
     except (OSError, Py4JJavaError, PySparkException):
         log.exception("the report messages of %s could not be saved", run_date)
-    return lines
+    return lines.drop("run")
+
+
+def finished_runs_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compose the operators' messages about the release checks, notification runs and discoveries that have finished.
+
+    They are made only from the counters and rows that each run wrote, so they name the products really updated and the
+    people really mailed. Runs are numbered from 1 as they finished, and each is reported once; a notification run that
+    had nothing to work on has no message. Returns every line of all reports so far. The texts are added to
+    ``finished_run_messages`` and are not posted. This is a run of its own, so its failure touches no other.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    finished = [folder for folder in warehouse.versions("run_summary") if not run_name(folder).startswith(_PREVIEW)]
+    reported_until = max(warehouse.versions(_LINES), default="")
+    if new := {folder: number for number, folder in enumerate(finished, 1) if folder > reported_until}:
+        numbers = F.create_map(*(F.lit(value) for folder in new for value in (run_name(folder), new[folder])))
+        summary, details = (
+            warehouse.read_versions(table, list(new)).withColumn("run", numbers[F.col("run")])
+            for table in ("run_summary", "run_details")
+        )
+        lines = report_lines(RunReport(summary.where("job <> 'notify' OR total > 0"), details))
+        tables = {_LINES: lines, "finished_run_messages": message_texts(lines)}
+        numbered = {name: rows.withColumnRenamed("run", "run_number") for name, rows in tables.items()}
+        warehouse.publish("finished_runs_report", numbered)
+    return warehouse.read_log(_LINES) if finished else spark.createDataFrame([], _LINE_SCHEMA)

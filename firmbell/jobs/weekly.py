@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmbell.functions.dates import day_literal
 from firmbell.jobs.catalogue import CORRUPT_SNAPSHOT_FILES
+from firmbell.jobs.journal import Journal
 from firmbell.operators.joins import flag_matching
 from firmbell.plans.catalogue import corrupt_files, file_entries, merge_by_name, unpack_snapshot
 from firmbell.plans.discovery import (
@@ -21,8 +22,10 @@ from firmbell.plans.discovery import (
 )
 from firmbell.plans.run_reports import discovery_report
 from firmbell.plans.statistics import bar_chart, pie_chart, product_figures, recent_updates, repeated_names
+from firmbell.plans.steps import PRODUCTS
 from firmbell.session import side_by_side
 from firmbell.settings import RUN_DATE
+from firmbell.sources.ledger import publish_with_ledgers
 from firmbell.sources.schemas import PRODUCT_COLUMNS
 from firmbell.sources.scratch import checkpoint
 from firmbell.sources.tables import UnusableInput
@@ -54,7 +57,8 @@ def _discover(warehouse: Warehouse, run_date: date) -> DataFrame:
         if not added.isEmpty():
             tables["products"] = products.unionByName(added)
             tables[SNAPSHOT] = known.select(*PRODUCT_COLUMNS).unionByName(added)
-        warehouse.publish(run, tables)
+            tables |= Journal(warehouse, PRODUCTS).record_additions("discovery", added)
+        publish_with_ledgers(warehouse, run, tables)
     return warehouse.read("discovery_outcomes", run)
 
 

@@ -35,22 +35,6 @@ def overlay(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     )
 
 
-def upsert(table: DataFrame, saves: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The table after whole-row saves, the last per key winning.
-
-    The added column ``change`` is 'inserted', 'updated' or 'unchanged'.
-    """
-    row = f"struct({', '.join(table.columns)})"
-    saved = saves.groupBy(key).agg(F.expr(f"max_by({row}, struct({', '.join(order)})) AS saved"))
-    merged = table.selectExpr(key, f"{row} AS stored").join(saved, key, "full")
-    return merged.selectExpr(
-        "coalesce(saved, stored) AS merged",
-        """CASE WHEN stored IS NULL THEN 'inserted'
-                WHEN saved IS NULL OR saved <=> stored THEN 'unchanged'
-                ELSE 'updated' END AS change""",
-    ).select("merged.*", "change")
-
-
 def insert_missing(table: DataFrame, offered: DataFrame, key: str, order: Sequence[str], flag: str) -> DataFrame:
     """The table plus the first offered row of each key that it lacks. Column ``flag`` is true for those."""
     inserted = first_per_key(offered, [key], order).join(table.select(key), key, "left_anti").select(*table.columns)

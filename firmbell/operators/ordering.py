@@ -103,14 +103,16 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in largest.collect()]
 
 
-def with_running(rows: DataFrame, key: str, order: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+def with_running(
+    rows: DataFrame, key: str, order: Sequence[str], columns: Mapping[str, Running], may_be_hot: bool = True
+) -> DataFrame:
     """Add running aggregates along each key's timeline. Keys must not be null.
 
     Ordinary keys get an ordinary window. The rows of hot keys are cut into ranges of equal size, however they
     cluster in time, and each range starts from the totals of the ranges on its side. ``rows`` is read more than
-    once, so checkpoint it if it is costly.
+    once, so checkpoint it if it is costly. A caller that knows of no hot key can spare the search for them.
     """
-    hot = hot_keys(rows, key)
+    hot = hot_keys(rows, key) if may_be_hot else []
     if not hot:
         return rows.selectExpr("*", *(f"{column.over([key], order)} AS {name}" for name, column in columns.items()))
 

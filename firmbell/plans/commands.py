@@ -1,30 +1,45 @@
-"""Operator commands, applied in bulk."""
+"""The operators' commands: what each does, and what it is told in return."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbell.operators.joins import drop_matching, keep_matching, lookup
+from firmbell.operators.joins import find_all
+from firmbell.settings import TEST_ROW
 
-IDENTIFIERS = ("id", "email")
 ID_OR_EMAIL = "if(contains(argument, '@'), 'email', 'id')"
 
 
-class Patch(NamedTuple):
-    """Sets ``column`` to the SQL ``value`` in the rows whose identifier, chosen by ``matched_by``, is the argument."""
+class Command(NamedTuple):
+    """Acts on the rows whose identifier, chosen by the SQL ``matched_by``, is the argument.
 
-    column: str
-    value: str
+    A patch sets ``column`` to the SQL ``value``. Without a column it only looks the rows up.
+    """
+
+    action: str
     matched_by: str
+    column: str | None = None
+    value: str = "NULL"
+
+    def changes_rows(self) -> bool:
+        """Whether this is more than a lookup."""
+        return self.action == "delete" or self.column is not None
 
 
 # The resets put a subscriber behind every release, which lets an operator trigger a mail.
-SUBSCRIBER_PATCHES = {
-    "verify": Patch("verified", "true", ID_OR_EMAIL),
-    "make_donor": Patch("donator", "true", "'id'"),
-    "reset_version": Patch("givenversion", "'1.0.0'", "'email'"),
-    "reset_date": Patch("givendate", "'2000/1/14'", ID_OR_EMAIL),
+SUBSCRIBER_COMMANDS = {
+    "verify": Command("patch", ID_OR_EMAIL, "verified", "true"),
+    "make_donor": Command("patch", "'id'", "donator", "true"),
+    "reset_version": Command("patch", "'email'", "givenversion", "'1.0.0'"),
+    "reset_date": Command("patch", ID_OR_EMAIL, "givendate", "'2000/1/14'"),
+    "delete_subscriber": Command("delete", ID_OR_EMAIL),
+    "find_subscriber": Command("patch", ID_OR_EMAIL),
+}
+PRODUCT_COMMANDS = {
+    "clear_version": Command("patch", "'id'", "heldversion"),
+    "delete_product": Command("delete", "'id'"),
+    "find_product": Command("patch", "'model'"),
 }
 
 
@@ -33,53 +48,25 @@ def commands_named(admin_commands: DataFrame, *names: str) -> DataFrame:
     return admin_commands.where(F.col("command").isin(*names)).select("command_id", "command", "argument").distinct()
 
 
-def addressed_by(commands: DataFrame, identifier: str) -> DataFrame:
-    """The commands whose ``matched_by`` is the identifier, with their non-empty argument under that name."""
-    chosen = commands.where(f"matched_by = '{identifier}' AND argument <> ''")
-    return chosen.selectExpr("*", f"argument AS {identifier}")
-
+def checked_commands(admin_commands: DataFrame) -> DataFrame:
+    """The commands, with the ``refusal`` of those that are not even tried."""
+    known = ", ".join(f"'{name}'" for name in SUBSCRIBER_COMMANDS | PRODUCT_COMMANDS)
+    refusal = f"""CASE WHEN command NOT IN ({known}) THEN 'unknown command'
+                       WHEN argument IS NULL OR (argument = '' AND command NOT IN ('clear_version', 'delete_product'))
+                       THEN 'missing argument'
+                       WHEN command = 'delete_subscriber' AND argument = '{TEST_ROW}' THEN 'the test row is protected'
+                  END"""
+    return admin_commands.withColumn("refusal", F.expr(refusal))
 
-def patch_commands(admin_commands: DataFrame) -> DataFrame:
-    """The commands that patch subscribers, each with the identifier it is ``matched_by``."""
-    rule = " ".join(f"WHEN '{name}' THEN {patch.matched_by}" for name, patch in SUBSCRIBER_PATCHES.items())
-    return commands_named(admin_commands, *SUBSCRIBER_PATCHES).selectExpr("*", f"CASE command {rule} END AS matched_by")
 
+def command_errors(commands: DataFrame, error: str = "no such row") -> DataFrame:
+    """An error row for each of these ``checked_commands``; ``error`` is used for those that were not refused."""
+    return commands.selectExpr("command_id", "command", "argument", f"coalesce(refusal, '{error}') AS error")
 
-def apply_patches(subscribers: DataFrame, patches: DataFrame) -> DataFrame:
-    """All subscribers after ``patch_commands``, with the number of ``commands`` that hit each.
 
-    Commands are summed up per argument first, so an argument given a million times meets its rows once.
-    """
-    tally = ", ".join(f"count_if(command = '{name}') AS {name}" for name in SUBSCRIBER_PATCHES)
-    marked = subscribers
-    for identifier in IDENTIFIERS:
-        per_argument = addressed_by(patches, identifier).groupBy(identifier)
-        marked = lookup(marked, per_argument.agg(F.expr(f"struct({tally}) AS by_{identifier}")), identifier)
-    hits = {name: f"coalesce(by_id.{name}, 0) + coalesce(by_email.{name}, 0)" for name in SUBSCRIBER_PATCHES}
-    patched = {
-        patch.column: F.expr(f"if({hits[name]} > 0, {patch.value}, {patch.column})")
-        for name, patch in SUBSCRIBER_PATCHES.items()
-    }
-    return marked.withColumns(patched).selectExpr(*subscribers.columns, f"{' + '.join(hits.values())} AS commands")
-
-
-def missing_subscribers(commands: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """The commands with a ``matched_by`` whose argument names no subscriber."""
-    misses = commands.where("coalesce(argument, '') = ''")
-    for identifier in IDENTIFIERS:
-        addressed = addressed_by(commands, identifier)
-        found = keep_matching(subscribers.select(identifier), addressed, identifier)
-        misses = misses.unionByName(drop_matching(addressed, found, identifier).drop(identifier))
-    return misses
-
-
-def missing_products(commands: DataFrame, products: DataFrame) -> DataFrame:
-    """The commands whose argument is no product's id."""
-    return lookup(commands, products.selectExpr("id AS argument"), "argument", "left_anti")
-
-
-def command_errors(commands: DataFrame, error: str) -> DataFrame:
-    """An error row for each command; ``error`` is used where there is an argument at all."""
-    return commands.selectExpr(
-        "command_id", "command", "argument", f"if(argument <> '', '{error}', 'missing argument') AS error"
-    )
+def command_results(commands: DataFrame, hits: DataFrame) -> DataFrame:
+    """One row for each row that a command hit or found, or else one row with the ``error`` that tells why none."""
+    described = commands.select("command_id", "command", "argument", "refusal")
+    answered = find_all(described, hits.withColumn("met", F.lit(True)), "command_id")
+    error = "if(met, NULL, coalesce(refusal, 'no such row')) AS error"
+    return answered.selectExpr("command_id", "command", "argument", "id", error)

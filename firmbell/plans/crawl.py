@@ -36,19 +36,19 @@ def read_fetches(crawl_pages: DataFrame) -> DataFrame:
     )
 
 
-def product_attempts(crawl_pages: DataFrame) -> DataFrame:
-    """The read fetches that were made for a product, as opposed to the probes of discovery."""
-    return read_fetches(crawl_pages.where("product_id IS NOT NULL")).select(
-        "product_id", "run_date", "fetch_id", "attempt", "status", "foundversion", "founddate", "error"
+def product_attempts(fetches: DataFrame) -> DataFrame:
+    """Those ``read_fetches`` that were made for a product, as opposed to the probes of discovery."""
+    return fetches.where("product_id IS NOT NULL").select(
+        "product_id", "run_date", "fetch_id", "attempt", "status", "foundversion", "founddate", "error", "fetched_at"
     )
 
 
-def crawl_results(crawl_pages: DataFrame) -> DataFrame:
+def crawl_results(fetches: DataFrame) -> DataFrame:
     """The deciding fetch of each product and run: the first success, or else the last failure."""
-    return first_per_key(product_attempts(crawl_pages), ["product_id", "run_date"], DECIDING_ORDER)
+    return first_per_key(product_attempts(fetches), ["product_id", "run_date"], DECIDING_ORDER)
 
 
-def counted_crawl_results(crawl_pages: DataFrame) -> DataFrame:
+def counted_crawl_results(fetches: DataFrame) -> DataFrame:
     """``crawl_results`` with the number of ``fetches`` behind each, which costs one more shuffle."""
-    attempts = product_attempts(crawl_pages).distinct()
+    attempts = product_attempts(fetches).drop("fetched_at").distinct()
     return first_per_key(attempts, ["product_id", "run_date"], DECIDING_ORDER, fetches=F.expr("count(*)"))

@@ -12,12 +12,13 @@ from firmbell.plans.crawl import crawl_results
 SIGHTING_ORDER = ("seen_at", "sighting_id")
 
 
-def check_releases(products: DataFrame, run_pages: DataFrame) -> DataFrame:
-    """Every product as it stands after one run's pages, with its ``outcome``, ``old_version`` and ``error_class``.
+def check_releases(products: DataFrame, run_fetches: DataFrame) -> DataFrame:
+    """Every product as it stands after one run's readings, with its ``outcome``, ``old_version`` and ``error_class``.
 
-    The outcome is 'not_crawled', 'error', 'updated' or 'unchanged'.
+    The outcome is 'not_crawled', 'error', 'updated' or 'unchanged'. An update has ``replaced`` a release by the one
+    that was ``fetched_at`` that time.
     """
-    results = crawl_results(run_pages).withColumnRenamed("product_id", "id")
+    results = crawl_results(run_fetches).withColumnRenamed("product_id", "id")
     return (
         products.join(results, "id", "left")
         .withColumn("is_newer", is_newer("founddate", "helddate"))
@@ -30,24 +31,25 @@ def check_releases(products: DataFrame, run_pages: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
+                "replaced": F.struct("heldversion", "helddate"),
                 "old_version": F.when(F.expr("outcome = 'updated'"), or_none("heldversion")),
                 "heldversion": F.expr("if(outcome = 'updated', foundversion, heldversion)"),
                 "helddate": F.expr("if(outcome = 'updated', founddate, helddate)"),
                 "error_class": error_class("status", "error"),
             }
         )
-        .select(*products.columns, "outcome", "old_version", "error_class")
+        .select(*products.columns, "outcome", "old_version", "error_class", "replaced", "fetched_at")
     )
 
 
-def replay_runs(products: DataFrame, crawl_pages: DataFrame) -> DataFrame:
-    """One row for each update that checking all runs in date order makes.
+def replay_runs(products: DataFrame, fetches: DataFrame) -> DataFrame:
+    """One row for each update that checking all runs in date order makes, with the release that it ``replaced``.
 
     The held day only ever rises, so it is a running maximum and the runs need no loop. It starts from the stored
     date or, lacking one, from the first reading; if that start is unreadable, nothing supersedes it. A product
     has one row per run date in these windows.
     """
-    readings = crawl_results(crawl_pages).where("status = 'ok'").withColumnRenamed("product_id", "id")
+    readings = crawl_results(fetches).where("status = 'ok'").withColumnRenamed("product_id", "id")
     by_run = "PARTITION BY id ORDER BY run_date"
     earlier_runs = f"{by_run} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
@@ -68,7 +70,9 @@ def replay_runs(products: DataFrame, crawl_pages: DataFrame) -> DataFrame:
             f"coalesce(lag(founddate) OVER ({by_run}), helddate) AS old_date",
             "foundversion AS new_version",
             "founddate AS new_date",
+            "fetched_at",
         )
+        .withColumn("replaced", F.expr("struct(old_version AS heldversion, old_date AS helddate)"))
         .withColumns({"old_version": or_none("old_version"), "old_date": or_none("old_date")})
     )
 

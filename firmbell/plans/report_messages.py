@@ -12,13 +12,15 @@ _LINES_PER_PART = 1000
 
 
 def report_lines(report: RunReport, page_lines: int = REPORT_PAGE_LINES) -> DataFrame:
-    """One row per line: job, section, line, message, item, model, outcome, old_version and value."""
+    """For written reports, one row per line: run, job, section, line, message, item, model, outcome, old_version and
+    value. Lines and messages count from 1 for each run and job."""
     items = ", ".join(f"struct('{name}' AS item, string({name}) AS value)" for name in SUMMARY_ITEMS)
     counters = report.summary.selectExpr(
-        "job", f"posexplode(filter(array({items}), entry -> entry.value IS NOT NULL)) AS (place, entry)"
-    ).selectExpr("job", "'summary' AS section", "place + 1L AS line", "1L AS message", "entry.*")
+        "run", "job", f"posexplode(filter(array({items}), entry -> entry.value IS NOT NULL)) AS (place, entry)"
+    ).selectExpr("run", "job", "'summary' AS section", "place + 1L AS line", "1L AS message", "entry.*")
 
     rows = report.details.selectExpr(
+        "run",
         "job",
         "if(is_error, 'error', 'detail') AS section",
         "if(job = 'discovery', model, id) AS item",
@@ -27,23 +29,24 @@ def report_lines(report: RunReport, page_lines: int = REPORT_PAGE_LINES) -> Data
         "old_version",
         "value",
         "donor",
-        "struct(job, is_error) AS list",
+        "struct(run, job, is_error) AS list",
     )
     numbered = number_rows_in_groups(rows, "list", [F.desc("donor"), F.asc_nulls_last("item")], "line", "lines")
-    details = report.details.groupBy("job").agg(F.expr("count_if(NOT is_error) AS details"))
+    details = report.details.groupBy("run", "job").agg(F.expr("count_if(NOT is_error) AS details"))
     message = f"if(section = 'detail', (line - 1) div {page_lines} + 1, greatest(details - 1, 0) div {page_lines} + 2)"
-    # One row per job.
-    listed = numbered.join(F.broadcast(details), "job").withColumn("message", F.expr(message))
+    # One row per run and job.
+    listed = numbered.join(F.broadcast(details), ["run", "job"]).withColumn("message", F.expr(message))
     return counters.unionByName(listed, allowMissingColumns=True).select(
-        "job", "section", "line", "message", "item", "model", "outcome", "old_version", "value"
+        "run", "job", "section", "line", "message", "item", "model", "outcome", "old_version", "value"
     )
 
 
 def message_texts(lines: DataFrame) -> DataFrame:
-    """From ``report_lines`` to job, message, part and ``text``, in that order, with 'N/A' for missing cells."""
+    """From ``report_lines`` to run, job, message, part and ``text``, in that order, with 'N/A' for missing cells."""
     cells = ", ".join(f"coalesce({name}, 'N/A')" for name in ("item", "model", "outcome", "old_version", "value"))
     heading = "if(section = 'summary', concat('Results of ', job), if(section = 'detail', 'Details', 'Errors'))"
     shown = lines.selectExpr(
+        "run",
         "job",
         "message",
         f"if(section = 'error', (line - 1) div {_LINES_PER_PART}, 0) + 1 AS part",
@@ -51,4 +54,4 @@ def message_texts(lines: DataFrame) -> DataFrame:
                    if(section = 'summary', concat(item, ': ', value), concat_ws(' | ', {cells}))) AS text) AS shown""",
     )
     text = F.expr("array_join(sort_array(collect_list(shown)).text, '\\n') AS text")
-    return shown.groupBy("job", "message", "part").agg(text).orderBy("job", "message", "part")
+    return shown.groupBy("run", "job", "message", "part").agg(text).orderBy("run", "job", "message", "part")

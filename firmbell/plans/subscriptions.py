@@ -15,11 +15,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from firmbell.functions.dates import day_text, utc_day
 from firmbell.functions.links import confirm_link, unsubscribe_link
 from firmbell.operators.joins import flag_matching, lookup
 from firmbell.operators.ordering import Running, with_running
-from firmbell.plans.catalogue import product_per_name
 from firmbell.plans.signups import ACCEPTED_SUBMIT, validate
 from firmbell.sources.schemas import SUBSCRIBER_COLUMNS
 from firmbell.sources.scratch import checkpoint
@@ -41,6 +39,20 @@ def subscription_requests(events: DataFrame, check_address: bool = True) -> Data
     return validate(events, check_address).drop("ip")
 
 
+def confirmation_mails(signups: DataFrame) -> DataFrame:
+    """One mail for each of these submits that created a row."""
+    links = {"confirm_link": confirm_link("subscriber_id"), "unsubscribe_link": unsubscribe_link("address")}
+    described = ("ts AS created_at", "address AS recipient", f"'{CONFIRM_SUBJECT}' AS subject")
+    return signups.withColumns(links).selectExpr("event_id", *described, *links)
+
+
+def request_errors(missed: DataFrame) -> DataFrame:
+    """The confirms and unsubscribes among requests that found no row, with the ``error`` that the sender is shown."""
+    error = "if(kind = 'confirm', 'invalid_link', if(address <> '', 'not_found', 'missing_address'))"
+    clicks = missed.where("kind IN ('confirm', 'unsubscribe')")
+    return clicks.selectExpr("event_id", "ts", "address", "subscriber_id", f"{error} AS error")
+
+
 def _verified_before(position: str) -> str:
     return f"coalesce(was_verified OR verified_at < {position}, false)"
 
@@ -137,16 +149,15 @@ class Replay:
         )
 
     def errors(self) -> DataFrame:
-        """The confirms and unsubscribes that found no row, with the ``error`` that the sender is shown."""
-        described = ("position.event_id", "position.ts", "address", "subscriber_id")
-        unaddressed = self.requests.where(f"kind IN ('confirm', 'unsubscribe') AND NOT ({ABOUT_ADDRESS} OR {ABOUT_ID})")
+        """The ``request_errors`` of the replay."""
+        names = ("kind", "address", "subscriber_id")
         unknown_addresses = self._by_address.where(f"kind = 'unsubscribe' AND NOT {_ADDRESS_HAS_ROW}")
         unknown_ids = self._by_id.where("kind = 'confirm' AND NOT id_has_row")
-        return (
-            unaddressed.selectExpr("*", POSITION)
-            .selectExpr(*described, "if(kind = 'confirm', 'invalid_link', 'missing_address') AS error")
-            .union(unknown_addresses.selectExpr(*described, "'not_found'"))
-            .union(unknown_ids.selectExpr(*described, "'invalid_link'"))
+        return request_errors(
+            self.requests.where(f"NOT ({ABOUT_ADDRESS} OR {ABOUT_ID})")
+            .select("ts", "event_id", *names)
+            .union(unknown_addresses.select("position.*", *names))
+            .union(unknown_ids.select("position.*", *names))
         )
 
     def outcomes(self) -> DataFrame:
@@ -170,58 +181,6 @@ class Replay:
         )
         return repeats.unionByName(answers, allowMissingColumns=True)
 
-    def confirmation_mails(self) -> DataFrame:
-        """One mail for each submit that created a row, even if that row is gone again."""
-        return (
-            self._by_address.where(_CREATES_ROW)
-            .selectExpr(
-                "position.event_id",
-                "position.ts AS created_at",
-                "address AS recipient",
-                f"'{CONFIRM_SUBJECT}' AS subject",
-                "subscriber_id",
-            )
-            .withColumns(
-                {"confirm_link": confirm_link("subscriber_id"), "unsubscribe_link": unsubscribe_link("recipient")}
-            )
-            .drop("subscriber_id")
-        )
-
-    def final_rows(self, products: DataFrame, reset_date_on_switch: bool = False) -> DataFrame:
-        """``rows_ever`` as subscriber rows after the last request, flagged as ``removed``, with the positions of the
-        submits that they were ``created_at`` and last ``switched_at``.
-
-        A new row acknowledges its product's current release. A switch takes over the new product's version but
-        keeps the old date, unless ``reset_date_on_switch`` is set.
-        """
-        rows = self.rows_ever().selectExpr(
-            "*",
-            "kind = 'submit' AS created",
-            f"leads AND last_submit IS NOT NULL AND {_verified_before('last_submit.position')} AS switched",
-            "if(switched, last_submit.product, product) AS mobo",
-        )
-        releases = product_per_name(products, "heldversion", "helddate")
-        first_releases = releases.selectExpr("mobo AS product", "helddate AS first_helddate")
-        return (
-            lookup(lookup(rows, releases, "mobo"), first_releases, "product")
-            .withColumn("created_on", day_text(utc_day("position.ts")))
-            .selectExpr(
-                "subscriber_id AS id",
-                "address AS email",
-                "mobo",
-                "if(created OR switched, heldversion, stored.givenversion) AS givenversion",
-                f"""CASE WHEN switched AND {reset_date_on_switch} THEN helddate
-                         WHEN created THEN first_helddate ELSE stored.givendate END AS givendate""",
-                "stored.lastcontacted",
-                "verified_at IS NOT NULL OR if(created, false, stored.verified) AS verified",
-                "if(created, created_on, stored.signupdate) AS signupdate",
-                "if(created, false, stored.donator) AS donator",
-                "position AS created_at",
-                "if(switched, last_submit.position, NULL) AS switched_at",
-                "ends IS NOT NULL AS removed",
-            )
-        )
-
     def consent_changes(self) -> DataFrame:
         """By how much the rows ``present`` and ``unconfirmed`` under a subscriber_id change at each ``ts``.
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from firmbell.functions.dates import day_literal, parse_day
 from firmbell.functions.errors import error_class
+from firmbell.jobs.readings import page_readings
 from firmbell.operators.joins import lookup
 from firmbell.operators.merge import last_per_key
 from firmbell.operators.ordering import number_rows
 from firmbell.plans.catalogue import REAL_SUBSCRIBER, with_subscriber_count
-from firmbell.plans.crawl import DECIDING_ORDER, counted_crawl_results, crawl_results, read_fetches
+from firmbell.plans.crawl import DECIDING_ORDER, counted_crawl_results, crawl_results
 from firmbell.settings import RUN_DATE
 from firmbell.sources.scratch import checkpoint
 from firmbell.sources.tables import Source, read_table, read_tables
@@ -19,18 +20,17 @@ from firmbell.sources.tables import Source, read_table, read_tables
 
 def extract_release(spark: SparkSession, source: Source) -> DataFrame:
     """Read the current version and its date from the release table of every crawled page."""
-    fetches = read_fetches(read_table(spark, source, "crawl_pages"))
-    return fetches.select("fetch_id", "status", "foundversion", "founddate").distinct()
+    return page_readings(spark, source).select("fetch_id", "status", "foundversion", "founddate").distinct()
 
 
 def resolve_attempts(spark: SparkSession, source: Source) -> DataFrame:
     """Reduce the fetches of each product and run to one result: the first success, or else the last failure."""
-    return counted_crawl_results(read_table(spark, source, "crawl_pages"))
+    return counted_crawl_results(page_readings(spark, source))
 
 
 def page_has_table(spark: SparkSession, source: Source) -> DataFrame:
     """Tell for every fetched URL whether it ever showed a release table with a version in it."""
-    fetches = read_fetches(read_table(spark, source, "crawl_pages").where("url <> ''"))
+    fetches = page_readings(spark, source).where("url <> ''")
     return (
         fetches.select("url", "fetch_id", "fetched_at", "shows_table")
         .distinct()
@@ -47,7 +47,7 @@ def page_has_table(spark: SparkSession, source: Source) -> DataFrame:
 def classify_errors(spark: SparkSession, source: Source) -> DataFrame:
     """Count each run's failed fetches by error class, and those among them that no retry made good."""
     fetches = checkpoint(
-        read_fetches(read_table(spark, source, "crawl_pages"))
+        page_readings(spark, source)
         .withColumn("error_class", error_class("status", "error"))
         .select("run_date", "product_id", "attempt", "fetch_id", "status", "error_class")
         .distinct()
@@ -68,9 +68,9 @@ def classify_errors(spark: SparkSession, source: Source) -> DataFrame:
 
 def crawl_health(spark: SparkSession, source: Source) -> DataFrame:
     """Show per run and category how many products were read at once, after retries, in the retry pass, or never."""
-    pages, products = read_tables(spark, source, "crawl_pages", "products")
+    products = read_table(spark, source, "products")
     return (
-        counted_crawl_results(pages)
+        counted_crawl_results(page_readings(spark, source))
         .join(products.selectExpr("id AS product_id", "socket"), "product_id")
         .groupBy("run_date", "socket")
         .agg(
@@ -87,10 +87,10 @@ def crawl_health(spark: SparkSession, source: Source) -> DataFrame:
 
 def dead_pages(spark: SparkSession, source: Source) -> DataFrame:
     """Find the products whose latest crawl failed, for how many runs, and how many subscribers would miss an update."""
-    pages, products, subscribers = read_tables(spark, source, "crawl_pages", "products", "subscribers")
+    products, subscribers = read_tables(spark, source, "products", "subscribers")
     # A product has one result per run date, which bounds this window.
     still_failing = (
-        crawl_results(pages)
+        crawl_results(page_readings(spark, source))
         .selectExpr("*", "max(if(status = 'ok', run_date, NULL)) OVER (PARTITION BY product_id) AS last_success")
         .where("last_success IS NULL OR run_date > last_success")
         .selectExpr("product_id AS id", "run_date", "status", "error")
@@ -110,8 +110,8 @@ def withdrawn_releases(spark: SparkSession, source: Source, run_date: date = RUN
     have acknowledged the version on file. A date on file that lies after ``run_date`` is a fault in the catalogue
     and no withdrawal; ``blocked_products`` reports those.
     """
-    pages, products, subscribers = read_tables(spark, source, "crawl_pages", "products", "subscribers")
-    readings = crawl_results(pages).where("status = 'ok'").withColumnRenamed("product_id", "id")
+    products, subscribers = read_tables(spark, source, "products", "subscribers")
+    readings = crawl_results(page_readings(spark, source)).where("status = 'ok'").withColumnRenamed("product_id", "id")
     # The same version under an earlier date is a corrected date, not a withdrawal.
     older = (parse_day("founddate") < parse_day("helddate")) & F.expr("foundversion IS DISTINCT FROM heldversion")
     still_older = (

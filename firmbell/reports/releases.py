@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmbell.functions.dates import parse_day, utc_day
+from firmbell.jobs.readings import page_readings
 from firmbell.operators.joins import keep_matching, lookup
 from firmbell.operators.merge import first_per_key
 from firmbell.operators.ordering import Running, number_rows_in_groups, with_running
@@ -130,7 +131,8 @@ def send_backlog(spark: SparkSession, source: Source, cap: int = SEND_CAP) -> Da
 
 def report_pages(spark: SparkSession, source: Source, page_lines: int = REPORT_PAGE_LINES) -> DataFrame:
     """Split each run's release updates into report messages of ten lines."""
-    updates = replay_runs(*read_tables(spark, source, "products", "crawl_pages")).drop("old_date", "new_date")
+    products = read_table(spark, source, "products")
+    updates = replay_runs(products, page_readings(spark, source)).drop("old_date", "new_date")
     return number_rows_in_groups(updates, "run_date", ["id"], "place", "details").selectExpr(
         "run_date",
         f"(place - 1) div {page_lines} + 1 AS page",

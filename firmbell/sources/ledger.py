@@ -1,7 +1,7 @@
 """Logs that a job looks things up in, laid out so that a small lookup reads little of a long history.
 
-Each row gets a bucket, a period of time or a hash of a key, and files are sorted by it. A lookup names its buckets,
-and Parquet's statistics skip the rest. Small parts are merged as they gather, so that their number stays small too.
+Each row gets a bucket, which is a period of time, and files are sorted by it. A lookup names its buckets, and Parquet's
+statistics skip the rest. Small parts are merged as they gather, so that their number stays small too.
 """
 
 from collections.abc import Mapping
@@ -11,20 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbell.operators.joins import lookup
+from firmbell.sources.shards import in_shards
 from firmbell.sources.warehouse import Warehouse
 
-HASH_BUCKETS = 2**16
 MAX_PARTS = 24
 
 # A lookup in more buckets than this reads all those between its first and its last.
 _MOST_NAMED_BUCKETS = 2**12
 
 
-def by_hash(key: str) -> str:
-    """Buckets for lookups by a key."""
-    return f"pmod(xxhash64({key}), {HASH_BUCKETS})"
-
-
 def by_period(instant: str, micros: int) -> str:
     """Buckets for lookups near a time."""
     return f"unix_micros({instant}) div {micros}L"
@@ -64,13 +59,18 @@ def _merge_newest_parts(warehouse: Warehouse, name: str) -> None:
     sizes = [warehouse.size(name, [part]) for part in parts]
     first = next((place + 1 for place in reversed(range(len(parts) - 2)) if sizes[place] > sum(sizes[place + 1 :])), 0)
     rows = warehouse.read_versions(name, parts[first:])
-    merged = rows.repartitionByRange("bucket", F.xxhash64(*rows.columns)).sortWithinPartitions("bucket")
+    if "shard" in rows.columns:
+        merged = in_shards(rows, rows.count())
+    else:
+        merged = rows.repartitionByRange("bucket", F.xxhash64(*rows.columns)).sortWithinPartitions("bucket")
     warehouse.publish(f"merge_{name}", {name: merged}, replaces={name: parts[first:]})
 
 
-def publish_with_ledgers(warehouse: Warehouse, run: str, tables: Mapping[str, DataFrame]) -> None:
-    """Publish tables, after merging parts of those among them that are ledgers and would have too many."""
+def publish_with_ledgers(
+    warehouse: Warehouse, run: str, tables: Mapping[str, DataFrame], options: Mapping | None = None
+) -> None:
+    """Publish tables, after merging parts of those among them that are ledgers or in shards and would have too many."""
     for name, rows in tables.items():
-        if len(warehouse.versions(name)) >= MAX_PARTS and "bucket" in rows.columns:
+        if len(warehouse.versions(name)) >= MAX_PARTS and {"bucket", "shard"}.intersection(rows.columns):
             _merge_newest_parts(warehouse, name)
-    warehouse.publish(run, tables)
+    warehouse.publish(run, tables, options)

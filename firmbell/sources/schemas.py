@@ -59,8 +59,7 @@ SCHEMAS = {
 TABLE_KEYS = {
     "products": ["id"],
     "subscribers": ["id", "email"],
-    "applied_subscriber_saves": ["id"],
-    "streamed_releases": ["id"],
+    "best_sightings": ["id"],
     "live_alerts": ["subscriber_id", "release_date"],
     "live_confirmations": ["event_id"],
     "live_crawl_results": ["product_id", "run_date"],

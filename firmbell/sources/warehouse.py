@@ -31,9 +31,13 @@ from firmbell.sources.tables import read_table
 
 SNAPSHOT = "catalogue_snapshot"
 
-# Tables that are written as JSON lines, and tables that are written with one folder per day.
+# Tables that are written as JSON lines, and tables that are written with one folder per value of a column.
 _JSON_TABLES = {SNAPSHOT}
-_DAY_COLUMNS = {"refused_requests": "request_date", "release_log": "run_date"}
+_PARTITIONS = {"refused_requests": "request_date", "release_log": "run_date"}
+_PARTITIONS |= dict.fromkeys(["products_journal", "subscribers_journal"], "shard")
+
+# Parquet skips no less than a page, so tables that are sorted by a bucket get small ones.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
 
 _FINISHED = "_finished"
 _SCHEMA_FILE = "_schema.json"
@@ -41,7 +45,8 @@ _SCHEMA_FILE = "_schema.json"
 log = logging.getLogger(__name__)
 
 
-def _run_name(folder: str) -> str:
+def run_name(folder: str) -> str:
+    """The name of the run that wrote a folder."""
     return folder.split("-", 2)[2]
 
 
@@ -75,7 +80,7 @@ class Warehouse:
 
         Raises ValueError if it has, but with other options, since its result would then not be the one asked for.
         """
-        used = [listed["options"] for folder, listed in self._runs.items() if _run_name(folder) == run]
+        used = [listed["options"] for folder, listed in self._runs.items() if run_name(folder) == run]
         if used and used[-1] != options:
             raise ValueError(f"{run} has already finished with the options {used[-1]}, not {options}")
         if used:
@@ -85,7 +90,7 @@ class Warehouse:
     def versions(self, table: str, run: str | None = None) -> list[str]:
         """The folders of a table that count, or only those of runs named ``run``, oldest first."""
         written = (folder for folder, listed in self._runs.items() if table in listed["tables"])
-        return [folder for folder in written if run in (None, _run_name(folder))]
+        return [folder for folder in written if run in (None, run_name(folder))]
 
     def holds(self, table: str) -> bool:
         """Whether any run has written the table, whole or in part."""
@@ -112,7 +117,7 @@ class Warehouse:
 
     def read_history(self, table: str) -> DataFrame:
         """A table that holds the rows of every run, where a rerun replaces the rows of the run it repeats."""
-        newest = {_run_name(folder): folder for folder in self.versions(table)}
+        newest = {run_name(folder): folder for folder in self.versions(table)}
         return self.read_versions(table, sorted(newest.values()))
 
     def read_versions(self, table: str, versions: Sequence[str]) -> DataFrame:
@@ -123,8 +128,8 @@ class Warehouse:
         reader, paths = self.spark.read.schema(schema), [self.path(table, folder) for folder in versions]
         if table in _JSON_TABLES:
             return reader.json(paths, mode="FAILFAST")
-        if table in _DAY_COLUMNS:
-            # Spark finds day folders under one root at a time.
+        if table in _PARTITIONS:
+            # Spark finds partitions under one root at a time.
             return reduce(DataFrame.union, map(reader.parquet, paths)).select(*schema.names)
         return reader.parquet(*paths)
 
@@ -197,11 +202,12 @@ class Warehouse:
         if table in _JSON_TABLES:
             place_in_file = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
             rows.selectExpr(f"{place_in_file} + 1 AS entry_number", "*").write.json(path, ignoreNullFields=False)
-        elif table in _DAY_COLUMNS:
-            # Rebalancing gives a day few files, yet splits a large day over many tasks.
-            rows.hint("rebalance", _DAY_COLUMNS[table]).write.parquet(path, partitionBy=_DAY_COLUMNS[table])
+        elif column := _PARTITIONS.get(table):
+            # Rebalancing gives a partition few files, yet splits a large one over many tasks.
+            in_order = rows.hint("rebalance", column).sortWithinPartitions(column, rows.columns[0])
+            in_order.write.parquet(path, partitionBy=column)
         elif rows_per_file:
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         else:
-            rows.write.parquet(path)
+            rows.write.options(**(_SMALL_PAGES if "bucket" in rows.columns else {})).parquet(path)
         self._files.create(f"{path}/{_SCHEMA_FILE}", rows.schema.json())

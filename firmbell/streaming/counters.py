@@ -1,16 +1,17 @@
 """Running counts of requests and of mail.
 
-To count a copy once and a late row in its own period, the streams log what they have seen by the hour. A batch reads
-back only the hours that it touches. So no row is ever too late, and there is no state that grows in the executors.
+To count a copy once and a late row in its own period, the streams log the ids that they have seen, by time. A batch
+looks its own ids up in its own periods, and adds the new ones to the stored counts. So no row is ever too late, and
+there is no state that grows in the executors.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmbell.functions.dates import HOUR
+from firmbell.functions.dates import HOUR, MINUTE
 from firmbell.operators.joins import keep_matching
 from firmbell.plans.deliveries import SEND_COLUMNS, distinct_sends
-from firmbell.plans.traffic import CLIENT_MINUTE, by_minute, minute_rates, over_limit
+from firmbell.plans.traffic import CLIENT_MINUTE, by_minute, over_limit
 from firmbell.settings import DAILY_SEND_LIMIT, REQUEST_LIMIT
 from firmbell.sources.ledger import Ledger, by_period
 from firmbell.sources.scratch import checkpoint
@@ -18,7 +19,8 @@ from firmbell.sources.warehouse import Warehouse
 from firmbell.streaming.arrivals import BATCHES, read_arrivals
 from firmbell.streaming.live_table import detach, keep_current
 
-SEEN_REQUESTS = Ledger("seen_requests", by_period("window_start", HOUR))
+SEEN_REQUESTS = Ledger("seen_requests", by_period("window_start", MINUTE))
+ADDED_REQUESTS = Ledger("added_requests", by_period("window_start", MINUTE))
 SEEN_SENDS = Ledger("seen_sends", by_period("sent_at", HOUR))
 
 _SEND_COUNTS = {
@@ -39,15 +41,18 @@ def over_limit_stream(
     """Watch the requests for clients that make more in a clock minute than the limit allows."""
     warehouse, table = Warehouse(spark, data_dir, output_dir), "live_over_limit"
 
-    def recount(batch: DataFrame) -> dict[str, DataFrame]:
-        requests = batch = detach(spark, batch)
-        if (earlier := SEEN_REQUESTS.near(warehouse, batch)) is not None:
-            requests = batch.unionByName(keep_matching(earlier, batch, *CLIENT_MINUTE))
-        return {table: over_limit(minute_rates(requests), limit), **SEEN_REQUESTS.entries(batch)}
+    def add(batch: DataFrame) -> dict[str, DataFrame]:
+        new = checkpoint(SEEN_REQUESTS.unseen(warehouse, detach(spark, batch), "request_id").distinct())
+        counts = added = checkpoint(new.groupBy(*CLIENT_MINUTE).agg(F.count("*").alias("requests")))
+        if (earlier := ADDED_REQUESTS.near(warehouse, added)) is not None:
+            both = added.union(keep_matching(earlier, added, *CLIENT_MINUTE))
+            counts = both.groupBy(*CLIENT_MINUTE).agg(F.sum("requests").alias("requests"))
+        logs = {**SEEN_REQUESTS.entries(new.drop("request_key")), **ADDED_REQUESTS.entries(added)}
+        return {table: over_limit(counts, limit), **logs}
 
     schema = "request_key string, window_start timestamp, requests bigint, excess bigint"
     arrivals = by_minute(read_arrivals(warehouse, "request_log", batches))
-    keep_current(warehouse, "over_limit", arrivals, recount, {table: schema})
+    keep_current(warehouse, "over_limit", arrivals, add, {table: schema})
     return warehouse.read(table)
 
 

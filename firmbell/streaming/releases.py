@@ -7,20 +7,27 @@ from pyspark.sql import functions as F
 
 from firmbell.functions.dates import DAY, is_newer, parse_day
 from firmbell.functions.errors import error_class
-from firmbell.operators.joins import flag_matching, lookup
+from firmbell.jobs.journal import Journal, publish_changes
+from firmbell.operators.joins import lookup
 from firmbell.operators.merge import first_per_key
 from firmbell.plans.catalogue import REAL_SUBSCRIBER
-from firmbell.plans.crawl import DECIDING_ORDER, product_attempts
+from firmbell.plans.crawl import DECIDING_ORDER, product_attempts, read_fetches
 from firmbell.plans.releases import SIGHTING_ORDER, dated_sightings
+from firmbell.plans.steps import PRODUCTS
 from firmbell.sources.ledger import Ledger, by_period
 from firmbell.sources.schemas import SCHEMAS, TABLE_KEYS
 from firmbell.sources.scratch import checkpoint
-from firmbell.sources.warehouse import Warehouse
+from firmbell.sources.warehouse import Warehouse, changes_of
 from firmbell.streaming.arrivals import BATCHES, read_arrivals
 from firmbell.streaming.live_table import detach, gather, keep_current
 
 _UNDATED = Ledger("undated_sightings", by_period("seen_at", DAY))
 
+# Each product id's best sighting, stored or not, and whether it was ``taken`` over into the product's row.
+_BEST = "best_sightings"
+_BEST_SCHEMA = "id string, seen_at timestamp, foundversion string, founddate string, taken boolean"
+_SIGHTING = ("id", "seen_at", "foundversion", "founddate")
+
 
 def _new_firsts(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """``first_per_key`` on a stream, emitting a key only in the batches that change its first row.
@@ -37,7 +44,7 @@ def crawl_result_stream(
 ) -> DataFrame:
     """Keep one crawl result per product and run as fetches arrive, replacing a failure when a retry succeeds."""
     warehouse, table = Warehouse(spark, data_dir, output_dir), "live_crawl_results"
-    attempts = product_attempts(read_arrivals(warehouse, "crawl_pages", batches))
+    attempts = product_attempts(read_fetches(read_arrivals(warehouse, "crawl_pages", batches))).drop("fetched_at")
     deciding = _new_firsts(attempts, TABLE_KEYS[table], DECIDING_ORDER)
     results = deciding.withColumn("error_class", error_class("status", "error")).drop("attempt", "error")
     tables = {table: results.schema}
@@ -45,19 +52,54 @@ def crawl_result_stream(
     return warehouse.read(table)
 
 
+def _with_streamed_flag(warehouse: Warehouse) -> DataFrame:
+    """The products, and whether the release that each holds is one that the stream has ``changed`` it to."""
+    products = warehouse.read("products")
+    if not warehouse.holds(_BEST):
+        return products.withColumn("changed", F.lit(False))
+    still_held = "taken IS TRUE AND heldversion <=> foundversion AND helddate <=> founddate AS changed"
+    return products.join(warehouse.read(_BEST), "id", "left").selectExpr(*products.columns, still_held)
+
+
+def _held_against_products(warehouse: Warehouse, sightings: DataFrame) -> DataFrame:
+    """Best sightings with whether they are ``taken``, and their product as it is ``before`` and would be ``after``.
+
+    A release that the stream wrote itself also gives way to an earlier sighting of the same day.
+    """
+    products = _with_streamed_flag(warehouse).selectExpr("id", "changed", f"{PRODUCTS.whole_row()} AS before")
+    after = F.col("before").withField("heldversion", F.col("foundversion")).withField("helddate", F.col("founddate"))
+    taken = F.isnotnull("before") & (is_newer("founddate", "before.helddate") | F.col("changed"))
+    held = sightings.select(*_SIGHTING).join(products, "id", "left")
+    return held.select(*_SIGHTING, taken.alias("taken"), "before", after.alias("after"))
+
+
+def _taking_over(warehouse: Warehouse, held: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """From sightings held against products to the changed rows of both tables, and the journal entries if any."""
+    edits = held.where("taken AND before IS DISTINCT FROM after").withColumnRenamed("seen_at", "at")
+    changed = {"products": edits.select("after.*"), _BEST: held.drop("before", "after")}
+    return changed, Journal(warehouse, PRODUCTS).record("sighting", edits)
+
+
+def _reconcile(warehouse: Warehouse) -> None:
+    """Give their best sighting to the products that other jobs have added, or set back, since the stream last ran."""
+    behind = _held_against_products(warehouse, warehouse.read(_BEST)).where("taken AND before IS DISTINCT FROM after")
+    changed, recorded = _taking_over(warehouse, checkpoint(behind))
+    if recorded:
+        changes = {changes_of(table): warehouse.as_changes(rows) for table, rows in changed.items()}
+        publish_changes(warehouse, "reconcile_releases", changes | recorded)
+
+
 def release_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep every product's held release current from the sightings, and quarantine those with an unreadable date.
 
-    Returns each product's release, and whether this stream has ever ``changed`` it.
+    The best sighting of every id is kept, so a product that is added or saved over later gets it at the next start.
+    Returns each product's release, and whether it is one that this stream ``changed`` it to.
     """
-    warehouse, streamed = Warehouse(spark, data_dir, output_dir), "streamed_releases"
-    # A product's best sighting only ever improves, so every batch can be held against the table as it is now.
-    products = warehouse.read("products").selectExpr("*", "struct(id, heldversion, helddate) AS held", "false AS own")
-    if warehouse.holds(streamed):
-        own = warehouse.read(streamed).selectExpr("struct(id, heldversion, helddate) AS held")
-        products = flag_matching(products.drop("own"), own, "held", "own")
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    if warehouse.holds(_BEST):
+        _reconcile(warehouse)
     # An undated sighting is a group of its own, so it comes through once however often it is delivered.
     sightings = (
         read_arrivals(warehouse, "release_sightings", batches)
@@ -68,17 +110,13 @@ def release_stream(
 
     def apply(batch: DataFrame) -> dict[str, DataFrame]:
         batch = gather(spark, batch)
-        dated = batch.where("undated_id IS NULL").selectExpr("product_id AS id", "foundversion", "founddate")
-        # A release that the stream wrote itself also gives way to an earlier sighting of the same day.
-        newer = products.join(dated, "id").where(is_newer("founddate", "helddate") | F.col("own"))
-        updated = checkpoint(newer.withColumns({"heldversion": F.col("foundversion"), "helddate": F.col("founddate")}))
+        dated = batch.where("undated_id IS NULL").withColumnRenamed("product_id", "id")
+        changed, recorded = _taking_over(warehouse, checkpoint(_held_against_products(warehouse, dated)))
         undated = batch.where("undated_id IS NOT NULL").drop("undated_id", "release_date")
-        return {"products": updated, streamed: updated, **_UNDATED.entries(undated)}
+        return {**changed, **recorded, **_UNDATED.entries(undated)}
 
-    tables = {"products": SCHEMAS["products"], streamed: "id string, heldversion string, helddate string"}
-    keep_current(warehouse, "releases", best, apply, tables)
-    releases = warehouse.read("products").select("id", "heldversion", "helddate")
-    return flag_matching(releases, warehouse.read(streamed), "id", "changed")
+    keep_current(warehouse, "releases", best, apply, {"products": SCHEMAS["products"], _BEST: _BEST_SCHEMA})
+    return _with_streamed_flag(warehouse).select("id", "heldversion", "helddate", "changed")
 
 
 def release_alert_stream(

@@ -1,7 +1,7 @@
 """Streams of subscription requests and of saved subscriber rows.
 
 Requests take effect in the order of their time, not of their arrival, so a late one can overturn what followed
-it. The two request streams therefore keep what they have seen in ledgers, and replay the history of just those
+it. These streams therefore keep what they have seen in the output folder, and replay the history of just those
 addresses and ids that a batch touches. Unlike state per key, that can be split when one key is very busy.
 """
 
@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmbell.functions.dates import DAY
-from firmbell.jobs.applied import unapplied_saves
-from firmbell.jobs.subscriptions import answer_requests
-from firmbell.operators.joins import keep_matching, lookup
+from firmbell.jobs.applied import applied_saves, new_saves
+from firmbell.jobs.journal import Journal
+from firmbell.jobs.subscriptions import answers_to, new_requests
+from firmbell.operators.joins import lookup
 from firmbell.operators.merge import last_per_key
 from firmbell.plans.signups import match_confirmations, submits_and_confirms
+from firmbell.plans.steps import SUBSCRIBERS, request_steps, save_steps
 from firmbell.plans.subscriptions import subscription_requests
 from firmbell.settings import CONFIRM_HOURS
 from firmbell.sources.ledger import Ledger, by_period
@@ -23,7 +25,7 @@ from firmbell.sources.schemas import SAVE_ORDER, SCHEMAS, SUBSCRIBER_COLUMNS
 from firmbell.sources.scratch import checkpoint
 from firmbell.sources.warehouse import Warehouse
 from firmbell.streaming.arrivals import BATCHES, read_arrivals
-from firmbell.streaming.live_table import detach, keep_current
+from firmbell.streaming.live_table import detach, keep_current, no_rows
 
 SEEN_SIGNUPS = Ledger("seen_signups", by_period("ts", DAY))
 
@@ -52,8 +54,9 @@ def subscription_state_stream(
     warehouse = Warehouse(spark, data_dir, output_dir)
 
     def apply(batch: DataFrame) -> dict[str, DataFrame]:
-        changes, logs = answer_requests(warehouse, detach(spark, batch))
-        return {"subscribers": changes, **logs}
+        new = new_requests(warehouse, detach(spark, batch))
+        applied = Journal(warehouse, SUBSCRIBERS).apply(request_steps(new.rows, warehouse.read("products")))
+        return {"subscribers": applied.changes(), **applied.entries, **answers_to(warehouse, new, applied)}
 
     requests = subscription_requests(read_arrivals(warehouse, "subscription_events", batches))
     keep_current(warehouse, "subscription_state", requests, apply, {"subscribers": SCHEMAS["subscribers"]})
@@ -88,16 +91,15 @@ def subscriber_upsert_stream(
 
     Returns the subscriber table, with the id of the last save that was applied to each row.
     """
-    warehouse, applied = Warehouse(spark, data_dir, output_dir), "applied_subscriber_saves"
+    warehouse, log = Warehouse(spark, data_dir, output_dir), applied_saves(SUBSCRIBERS).name
 
     def apply(batch: DataFrame) -> dict[str, DataFrame]:
-        newer = unapplied_saves(warehouse, "subscriber_saves", detach(spark, batch))
-        latest = checkpoint(last_per_key(newer, ["id"], SAVE_ORDER))
-        replaced = keep_matching(warehouse.read("subscribers").select("id", "email"), latest, "id")
-        saved, gone = latest.withColumn("removed", F.lit(False)), replaced.withColumn("removed", F.lit(True))
-        return {"subscribers": saved.unionByName(gone, allowMissingColumns=True), applied: latest}
-
-    tables = {"subscribers": SCHEMAS["subscribers"], applied: "id string, saved_at timestamp, save_id bigint"}
-    keep_current(warehouse, "subscriber_upsert", read_arrivals(warehouse, "subscriber_saves", batches), apply, tables)
-    with_saves = lookup(warehouse.read("subscribers"), warehouse.read(applied), "id")
+        new = new_saves(warehouse, SUBSCRIBERS, detach(spark, batch))
+        applied = Journal(warehouse, SUBSCRIBERS).apply(save_steps(SUBSCRIBERS, new.rows))
+        return {"subscribers": applied.changes(), **applied.entries, **new.receipt}
+
+    saves = read_arrivals(warehouse, "subscriber_saves", batches)
+    keep_current(warehouse, "subscriber_upsert", saves, apply, {"subscribers": SCHEMAS["subscribers"]})
+    seen = warehouse.read_log(log) if warehouse.holds(log) else no_rows(spark, saves.schema).select("id", *SAVE_ORDER)
+    with_saves = lookup(warehouse.read("subscribers"), last_per_key(seen, ["id"], SAVE_ORDER), "id")
     return with_saves.selectExpr(*SUBSCRIBER_COLUMNS, "save_id AS last_save_id")

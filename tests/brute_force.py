@@ -3,8 +3,9 @@
 import re
 import statistics
 from collections import Counter, defaultdict
+from contextlib import suppress
 from datetime import UTC, date, datetime, time, timedelta
-from urllib.parse import quote
+from urllib.parse import quote, unquote_plus
 
 NOW = datetime(2025, 10, 6, 12, tzinfo=UTC)
 
@@ -146,6 +147,20 @@ def _by_name(products):
     return {row["model"]: row for row in sorted(products, key=lambda row: row["id"]) if row["model"] is not None}
 
 
+def _command_rule(command):
+    """The table, the column to match and the patch, which is None for a deletion; nothing if it changes no row."""
+    either = "email" if "@" in (command["argument"] or "") else "id"
+    return command["argument"] and {
+        "delete_subscriber": command["argument"] != "dummy" and ("subscribers", either, None),
+        "verify": ("subscribers", either, {"verified": True}),
+        "make_donor": ("subscribers", "id", {"donator": True}),
+        "reset_version": ("subscribers", "email", {"givenversion": "1.0.0"}),
+        "reset_date": ("subscribers", either, {"givendate": "2000/1/14"}),
+        "delete_product": ("products", "id", None),
+        "clear_version": ("products", "id", {"heldversion": None}),
+    }.get(command["command"])
+
+
 def after_pending_changes(tables):
     rows = {name: {row["id"]: dict(row) for row in tables[name]} for name in ("products", "subscribers")}
     deleted, hits = set(), Counter()
@@ -157,17 +172,7 @@ def after_pending_changes(tables):
             rows[name][step["id"]] = {key: value for key, value in step.items() if key not in ("save_id", "saved_at")}
             deleted.discard((name, step["id"]))
             continue
-        either = "email" if "@" in (step["argument"] or "") else "id"
-        rule = {
-            "delete_subscriber": step["argument"] != "dummy" and ("subscribers", either, None),
-            "verify": ("subscribers", either, {"verified": True}),
-            "make_donor": ("subscribers", "id", {"donator": True}),
-            "reset_version": ("subscribers", "email", {"givenversion": "1.0.0"}),
-            "reset_date": ("subscribers", either, {"givendate": "2000/1/14"}),
-            "delete_product": ("products", "id", None),
-            "clear_version": ("products", "id", {"heldversion": None}),
-        }.get(step["command"])
-        if rule and step["argument"]:
+        if rule := _command_rule(step):
             name, column, patch = rule
             for id, row in rows[name].items():
                 if row[column] == step["argument"] and (name, id) not in deleted:
@@ -324,3 +329,107 @@ def edit_distance(one, other):
         for j, b in enumerate(other, start=1):
             row.append(min(above[j] + 1, row[j - 1] + 1, above[j - 1] + (a != b)))
     return row[-1]
+
+
+class AuditedTable:
+    """A table with unique ids that notes every state of its rows as it is changed step by step."""
+
+    def __init__(self, stored):
+        self.rows, self.revisions = {}, defaultdict(list)
+        for row in stored:
+            self.put(row, "stored", None)
+
+    def having(self, column, value):
+        return [row for row in self.rows.values() if value is not None and row[column] == value]
+
+    def put(self, row, cause, instant):
+        if row != self.rows.get(row["id"]):
+            if row["id"] in self.rows:
+                self.revisions[row["id"]][-1].update(until=instant)
+            self.rows[row["id"]] = row
+            self.revisions[row["id"]].append(dict(row, cause=cause, since=instant, until=None, deleted=False))
+
+    def change(self, column, value, patch, cause, instant):
+        """Patch the rows with that value, or delete them if there is no patch."""
+        for row in self.having(column, value):
+            if patch:
+                self.put(row | patch, cause, instant)
+            else:
+                self.revisions[self.rows.pop(row["id"])["id"]][-1].update(until=instant, deleted=True)
+
+    def trail(self):
+        numbered = ((id, *entry) for id, states in self.revisions.items() for entry in enumerate(states, 1))
+        return [(id, number, *list(state.values())[1:]) for id, number, state in numbered]
+
+
+def _audited(tables, name, saves, others, apply_other):
+    table = AuditedTable(tables[name])
+    steps = [(row["saved_at"], 0, row) for row in in_order(tables[saves], "saved_at", "save_id")]
+    steps += [(row["issued_at"], 1, row) for row in in_order(tables["admin_commands"], "issued_at", "command_id")]
+    for instant, turn, row in sorted([*steps, *((at, 2, row) for at, row in others)], key=lambda step: step[:2]):
+        if turn == 0:
+            table.put({key: value for key, value in row.items() if key not in ("save_id", "saved_at")}, "save", instant)
+        elif turn == 2:
+            apply_other(table, row, instant)
+        elif (rule := _command_rule(row)) and rule[0] == name:
+            table.change(rule[1], row["argument"], rule[2], row["command"], instant)
+    return table
+
+
+def audited_subscribers(tables):
+    releases = _by_name(tables["products"])
+
+    def answer(table, event, instant):
+        if event["kind"] == "confirm":
+            table.change("id", event["subscriber_id"], {"verified": True}, "confirm", instant)
+        elif event["kind"] == "unsubscribe" and event["address"]:
+            table.change("email", event["address"], None, "unsubscribe", instant)
+        elif event["kind"] == "submit":
+            alone = SubscriberTable(table.having("email", event["address"]))
+            alone.releases = releases
+            alone.submit(event)
+            for row in (row for row in alone.rows() if row["id"] is not None):
+                table.put(row, "submit", instant)
+
+    events = [(row["ts"], row) for row in in_order(tables["subscription_events"], "ts", "event_id")]
+    return _audited(tables, "subscribers", "subscriber_saves", events, answer)
+
+
+def audited_products(tables, results):
+    """``results`` are the deciding fetches of each product and run."""
+
+    def offer(table, result, instant):
+        for row in table.having("id", result["product_id"]):
+            if not row["helddate"] or ((day := valid_day(result["founddate"])) and _is_behind(row["helddate"], day)):
+                release = {"heldversion": result["foundversion"], "helddate": result["founddate"]}
+                table.put(row | release, "crawl", instant)
+
+    times = {row["fetch_id"]: row["fetched_at"] for row in tables["crawl_pages"]}
+    read = sorted((row for row in results if row["status"] == "ok"), key=lambda row: row["fetch_id"])
+    return _audited(tables, "products", "product_saves", [(times[row["fetch_id"]], row) for row in read], offer)
+
+
+def address_in(log, column, value):
+    if log == "request_log":
+        written = value.split("&")[0].removeprefix("/unsubscribe?email=") * value.startswith("/unsubscribe?email=")
+        with suppress(UnicodeDecodeError):
+            return written if re.search("%(?![0-9A-Fa-f]{2})", written) else unquote_plus(written, errors="strict")
+        return written
+    return value if column in ("address", "email") or "@" in (value or "") else None
+
+
+def erased_addresses(tables):
+    """Rows of log, id, column, the time at which the address was left, and the address."""
+    table, left_at = audited_subscribers(tables), {}
+    ended = (state for states in table.revisions.values() for state in states if state["until"])
+    for state in sorted(ended, key=lambda state: state["until"]):
+        left_at[state["email"]] = state["until"]
+    current = {row["email"] for row in table.rows.values()}
+    places = [("subscription_events", "address"), ("subscription_events", "subscriber_id")]
+    places += [("subscriber_saves", "email"), ("admin_commands", "argument"), ("request_log", "url_path")]
+    return {
+        (log, next(iter(row.values())), column, left_at.get(address), address)
+        for log, column in places
+        for row in tables[log]
+        if (address := address_in(log, column, row[column])) and address not in current
+    }

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from firmbell.plans.duckdb_sql import CRAWL_RESULTS
 from firmbell.sources.schemas import SCHEMAS
 from firmbell.sources.warehouse import Warehouse
 from tests.brute_force import NOW
@@ -60,6 +61,13 @@ def run_sql(folder, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def crawl_results(tables) -> list[dict]:
+    """The deciding fetch of each product and run."""
+    with duckdb.connect() as connection:
+        connection.register("crawl_pages", as_table("crawl_pages", tables["crawl_pages"]))
+        return connection.sql(CRAWL_RESULTS).to_arrow_table().to_pylist()
+
+
 def bag(rows) -> Counter:
     """The rows of a DataFrame, Arrow table or list without their order, and floats cut to nine digits."""
     rows = rows.toArrow() if hasattr(rows, "toArrow") else rows
@@ -150,8 +158,12 @@ def event(kind, ts, address=None, subscriber_id=None, product=None, **rest):
     return {"event_id": next(_serial), **fields, **rest}
 
 
-def command(name, argument):
-    return {"command_id": next(_serial), "issued_at": NOW, "command": name, "argument": argument}
+def command(name, argument, issued_at=NOW):
+    return {"command_id": next(_serial), "issued_at": issued_at, "command": name, "argument": argument}
+
+
+def saved(row, saved_at):
+    return {"save_id": next(_serial), "saved_at": saved_at, **row}
 
 
 def send(subscriber_id, sent_at, ok=True, **rest):

@@ -1,5 +1,6 @@
 """Jobs that run again on one output folder, after other jobs have changed the tables or late rows have arrived."""
 
+from firmbell.jobs import journal
 from firmbell.jobs.admin import (
     clear_held_versions,
     delete_products,
@@ -10,7 +11,6 @@ from firmbell.jobs.admin import (
 from firmbell.jobs.daily import OUTBOX, notify_job, release_update_job
 from firmbell.jobs.loading import upsert_products, upsert_subscribers
 from firmbell.jobs.subscriptions import subscription_state_job
-from firmbell.plans.subscriptions import Replay
 from firmbell.reports.lookups import product_by_name, subscribers_by_identifier
 from firmbell.sources.warehouse import Warehouse
 from tests import brute_force
@@ -107,7 +107,8 @@ def test_pending_changes_are_applied_in_time_order_and_once(spark, tmp_path, out
     )
 
     notify_job(spark, data, output)
-    assert mapping(pending_changes_job(spark, data, output), "id", "givendate") == {"a": "2025/9/1"}
+    rows = pending_changes_job(spark, data, output).select("id", "givendate", "deleted", "commands")
+    assert bag(rows) == bag([("a", "2025/9/1", False, 1), ("b", "2025/1/1", True, 1)])
     written = Warehouse(spark, data, output)
     assert values(product_by_name(spark, written, "Alpha"), "id") == ["p1"]
     for identifier, found in {"moved@mail.example": ["a"], "a": ["a"], "b": []}.items():
@@ -134,10 +135,10 @@ def test_an_address_that_comes_and_goes_is_not_replayed_from_its_beginning(spark
     data = write_tables(tmp_path, subscription_events=[request for hours in range(2, 200) for request in visit(hours)])
     subscription_state_job(spark, data, output)
     add_file(data, "subscription_events", visit(1)[:1])
-    errors, replayed = Replay.errors, []
-    monkeypatch.setattr(Replay, "errors", lambda replay: replayed.append(replay.requests.count()) or errors(replay))
+    apply, replayed = journal.apply_in_time_order, []
+    monkeypatch.setattr(journal, "apply_in_time_order", lambda *of: replayed.append(of[2].count()) or apply(*of))
     assert values(subscription_state_job(spark, data, output), "id") == ["m1"]
-    assert replayed == [2]
+    assert replayed == [1]
 
 
 def test_a_log_fed_in_three_runs_gives_the_table_of_one(spark, tmp_path, output):

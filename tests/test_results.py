@@ -9,7 +9,7 @@ from firmbell.jobs import duckdb_sql as jobs_sql
 from firmbell.reports import duckdb_sql as reports_sql
 from firmbell.streaming import duckdb_sql as streaming_sql
 from tests import brute_force
-from tests.support import bag, load_tables, run_sql, splitting_session, write_tables
+from tests.support import bag, crawl_results, load_tables, run_sql, splitting_session, write_tables
 from tests.tangled import tangled_tables
 
 ENTRY_POINTS = entry_points()
@@ -31,7 +31,10 @@ ROW_BY_ROW = {
     "unconsented_mail": brute_force.mail_without_consent,
     "pending_changes_job": brute_force.after_pending_changes,
     "live_notify_job": brute_force.notified_after_streams,
+    "subscriber_history_job": lambda tables: brute_force.audited_subscribers(tables).trail(),
+    "catalogue_history_job": lambda tables: brute_force.audited_products(tables, crawl_results(tables)).trail(),
 }
+TESTED_APART = {"address_erasure_job", "finished_runs_report_job"}
 REFUSE_EMPTY_INPUT = {"browse_job", "catalogue_discovery_job", "weekly_tasks_job"}
 CASES = [
     (tables, name)
@@ -80,5 +83,5 @@ def test_result(results, folders, tables, name):
 
 
 def test_only_estimates_and_models_lack_an_exact_result():
-    for name in ENTRY_POINTS.keys() - SQL.keys() - ROW_BY_ROW.keys():
+    for name in ENTRY_POINTS.keys() - SQL.keys() - ROW_BY_ROW.keys() - TESTED_APART:
         assert name.startswith("approx_") or ".models." in ENTRY_POINTS[name].__module__

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from firmbell.jobs.daily import OUTBOX, notify_job
+from firmbell.jobs.journal import Journal
 from firmbell.jobs.loading import upsert_subscribers
 from firmbell.jobs.subscriptions import subscription_state_job
 from firmbell.plans.duckdb_sql import DATED_SIGHTINGS, SUBMITS
@@ -75,10 +76,10 @@ def interrupted(spark, tmp_path_factory):
         add_file(data, log, tables[log][2::3])
     publish, stopped = Warehouse.publish, set()
 
-    def publish_or_stop(self, run, tables):
+    def publish_or_stop(self, run, *rest):
         stops = run.endswith(("_batch_1", "_batch_2")) and run not in stopped
         if not (stops and run.endswith("_batch_2")):
-            publish(self, run, tables)
+            publish(self, run, *rest)
         if stops:
             stopped.add(run)
             raise OSError("power cut")
@@ -228,12 +229,12 @@ def test_a_small_batch_does_not_read_unrelated_history(spark, tmp_path, monkeypa
     run_all()
     for log, rows in logs([0], ago(hours=1)).items():
         add_file(data, log, rows)
-    near, lookups = Ledger.near, []
+    near, scan, lookups = Ledger.near, Journal.scan, []
+    monkeypatch.setattr(Journal, "scan", lambda *arguments: lookups.append(found := scan(*arguments)) or found)
     monkeypatch.setattr(Ledger, "near", lambda *arguments: lookups.append(found := near(*arguments)) or found)
     run_all()
     assert len(lookups) == 7
-    # The ledgers hold about 8,000 rows. A lookup by hash may read the Parquet page in which its bucket would lie.
-    assert sum(map(rows_scanned, lookups)) < 80
+    assert sum(map(rows_scanned, lookups)) == 0
 
 
 def test_jobs_and_streams_share_their_tables(spark, tmp_path, output):
