@@ -1,15 +1,18 @@
 """Applies the operators' pending commands in bulk, each once and at its own time; see ``jobs.journal``.
 
 So a command that arrives late loses to a newer save, and a save that arrives late loses to a newer command. Only the
-changed rows are written. The jobs for one kind of command write those that fail to ``command_errors``.
+changed rows are written. The jobs for one kind of command write those that fail to ``command_errors``. Given
+one identifier, they act on that instead of the pending commands: at ``issued_at``, or else after all that is logged.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmbell.jobs.applied import APPLIED_COMMANDS, derived_table, new_commands, new_saves
+from firmbell.jobs.applied import APPLIED_COMMANDS, GivenCommand, derived_table, new_commands, new_saves
 from firmbell.jobs.journal import Applied, Journal, publish_changes
 from firmbell.operators.joins import drop_matching, flag_matching, keep_matching, lookup
 from firmbell.plans.catalogue import product_per_name, with_subscriber_count
@@ -21,52 +24,86 @@ from firmbell.sources.schemas import PRODUCT_COLUMNS
 from firmbell.sources.warehouse import Warehouse
 
 
-def _carry_out(warehouse: Warehouse, table: StoredTable, run: str, *names: str, missed: str | None = None) -> Applied:
-    """Apply and publish the new commands with these names. The transitions returned are only theirs.
+def _carry_out(
+    warehouse: Warehouse, table: StoredTable, names: Sequence[str], given: GivenCommand, missed: str | None = None
+) -> Applied:
+    """Apply and publish the given command, or the new ones with these names. The transitions returned are only theirs.
 
     ``missed`` is the error for a command that meets no row, if that is one.
     """
-    commands = new_commands(warehouse, warehouse.read("admin_commands").where(F.col("command").isin(*names)))
-    journal = Journal(warehouse, table)
+    journal, asked = Journal(warehouse, table), warehouse.read("admin_commands").where(F.col("command").isin(names))
+    if given.command is not None or given.argument is not None:
+        asked = given.as_logged(journal, names)
+    commands = new_commands(warehouse, asked)
     applied = journal.apply(command_steps(table, commands.rows))
     hits = keep_matching(met_by(applied.transitions, Turn.COMMAND, "command_id"), commands.rows, "command_id")
     if commands.receipt:
         errors = command_errors(commands.rows.where("refusal IS NOT NULL"))
         if missed:
             errors = command_errors(drop_matching(commands.rows, hits, "command_id"), missed)
-        publish_changes(warehouse, run, {**journal.to_publish(applied), **commands.receipt, "command_errors": errors})
+        tables = {**journal.to_publish(applied), **commands.receipt, "command_errors": errors}
+        publish_changes(warehouse, f"commands_for_{table.name}", tables)
     return applied._replace(transitions=hits)
 
 
-def delete_subscribers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _only(name: str, argument: str | None, issued_at: datetime | None) -> tuple[list[str], GivenCommand]:
+    return [name], GivenCommand(None if argument is None else name, argument, issued_at)
+
+
+def delete_subscribers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    identifier: str | None = None,
+    issued_at: datetime | None = None,
+) -> DataFrame:
     """Delete subscribers by id or email, refusing the test id, and return those who remain."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    _carry_out(warehouse, SUBSCRIBERS, "delete_subscribers", "delete_subscriber")
+    _carry_out(warehouse, SUBSCRIBERS, *_only("delete_subscriber", identifier, issued_at))
     return warehouse.read("subscribers")
 
 
-def delete_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def delete_products(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    product_id: str | None = None,
+    issued_at: datetime | None = None,
+) -> DataFrame:
     """Delete products by id, and return them with the number of subscribers left without a product."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    applied = _carry_out(warehouse, PRODUCTS, "delete_products", "delete_product", missed="no such product")
+    applied = _carry_out(warehouse, PRODUCTS, *_only("delete_product", product_id, issued_at), "no such product")
     deleted = flag_matching(applied.changes().where("removed"), warehouse.read("products"), "model", "name_remains")
     counted = with_subscriber_count(deleted, warehouse.read("subscribers"))
     return counted.selectExpr(*PRODUCT_COLUMNS, "if(name_remains, 0, subscribers) AS orphaned")
 
 
-def clear_held_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clear_held_versions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    product_id: str | None = None,
+    issued_at: datetime | None = None,
+) -> DataFrame:
     """Clear the held version of products by id, and return the rows hit with their old version."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    hits = _carry_out(warehouse, PRODUCTS, "clear_held_versions", "clear_version", missed="no such product").transitions
-    cleared = hits.groupBy("before.id").agg(F.expr("min_by(before.heldversion, position) AS old_version"))
-    return warehouse.read("products").join(cleared, "id")
-
-
-def patch_subscribers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    applied = _carry_out(warehouse, PRODUCTS, *_only("clear_version", product_id, issued_at), "no such product")
+    old_version = F.expr("min_by(before.heldversion, position) AS old_version")
+    return warehouse.read("products").join(applied.transitions.groupBy("before.id").agg(old_version), "id")
+
+
+def patch_subscribers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    command: str | None = None,
+    identifier: str | None = None,
+    issued_at: datetime | None = None,
+) -> DataFrame:
     """Verify subscribers, mark donors and reset acknowledged releases, and return the rows hit."""
-    warehouse = Warehouse(spark, data_dir, output_dir)
+    warehouse, given = Warehouse(spark, data_dir, output_dir), GivenCommand(command, identifier, issued_at)
     patches = [name for name, rule in SUBSCRIBERS.commands.items() if rule.column]
-    hits = _carry_out(warehouse, SUBSCRIBERS, "patch_subscribers", *patches, missed="no such subscriber").transitions
+    hits = _carry_out(warehouse, SUBSCRIBERS, patches, given, "no such subscriber").transitions
     counts = hits.groupBy(F.expr("struct(before.id, before.email) AS row_key")).agg(F.count("*").alias("commands"))
     subscribers = warehouse.read("subscribers").withColumn("row_key", F.struct("id", "email"))
     return subscribers.join(counts, "row_key").drop("row_key")

@@ -1,11 +1,15 @@
 """Which rows of the logs have been applied. Jobs publish that with their changes, so that each row is applied once."""
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from firmbell.functions.dates import DAY
+from firmbell.functions.dates import DAY, epoch_micros
+from firmbell.jobs.journal import Journal
 from firmbell.plans.commands import checked_commands
 from firmbell.plans.steps import StoredTable
 from firmbell.sources.ledger import Ledger, by_period
@@ -14,6 +18,12 @@ from firmbell.sources.warehouse import Warehouse
 
 APPLIED_COMMANDS = Ledger("applied_commands", by_period("issued_at", DAY))
 
+# The logs that change each table, and their time columns.
+_LOGS_OF = {
+    "products": {"product_saves": "saved_at", "admin_commands": "issued_at", "crawl_pages": "fetched_at"},
+    "subscribers": {"subscriber_saves": "saved_at", "admin_commands": "issued_at", "subscription_events": "ts"},
+}
+
 
 class Intake(NamedTuple):
     """Distinct ``rows`` that no run has applied, and the ``receipt`` to publish once they are; empty for no rows."""
@@ -45,7 +55,32 @@ def new_commands(warehouse: Warehouse, commands: DataFrame) -> Intake:
     return take_in(warehouse, APPLIED_COMMANDS, checked, *checked.columns)
 
 
-def derived_table(warehouse: Warehouse, name: str, sources: Sequence[str], derive: Callable[[], DataFrame]) -> DataFrame:
+class GivenCommand(NamedTuple):
+    """A command that has no row in the log. It acts at ``issued_at``, or else after everything logged so far."""
+
+    command: str | None
+    argument: str | None
+    issued_at: datetime | None = None
+
+    def as_logged(self, journal: Journal, allowed: Sequence[str]) -> DataFrame:
+        """The row that the log would have. Its id comes from its content, so giving it again does nothing."""
+        if self.command not in allowed or not self.argument:
+            raise ValueError(f"a command needs an argument, and must be one of {', '.join(allowed)}")
+        micros = _last_logged(journal) + 1 if self.issued_at is None else epoch_micros(self.issued_at)
+        given = {"issued_at": F.timestamp_micros(F.lit(micros)), "command": F.lit(self.command)}
+        row = journal.warehouse.spark.range(1).withColumns(given | {"argument": F.lit(self.argument)}).drop("id")
+        return row.selectExpr("xxhash64(*) AS command_id", "*")
+
+
+def _last_logged(journal: Journal) -> int:
+    logs = _LOGS_OF[journal.table.name].items()
+    times = reduce(DataFrame.union, (journal.warehouse.read(log).select(F.unix_micros(at)) for log, at in logs))
+    return max(times.toDF("micros").agg(F.max("micros")).first()[0] or 0, journal.latest())
+
+
+def derived_table(
+    warehouse: Warehouse, name: str, sources: Sequence[str], derive: Callable[[], DataFrame]
+) -> DataFrame:
     """A table that is made from others, after writing it anew if any of those was written since."""
     written = max(warehouse.versions(name), default="")
     if not written or any(folder > written for source in sources for folder in warehouse.versions(source)):

@@ -6,8 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmbell.functions.dates import epoch_micros
-from firmbell.jobs.applied import Intake, derived_table, new_commands, new_saves, take_in
+from firmbell.jobs.applied import GivenCommand, Intake, derived_table, new_commands, new_saves, take_in
 from firmbell.jobs.journal import UNKNOWN_CAUSE, Journal, publish_changes
 from firmbell.jobs.readings import page_readings
 from firmbell.jobs.subscriptions import answers_to, new_requests
@@ -39,25 +38,12 @@ def _opened(warehouse: Warehouse, table: StoredTable) -> Journal:
     return journal
 
 
-def _commands(
-    journal: Journal, steps: DataFrame, command: str | None, argument: str | None, issued_at: datetime | None
-) -> Intake:
-    """The new commands that change the journal's table, with the one that was given directly, if any.
-
-    That one gets an id from its content, so that giving it again for the same time does nothing.
-    """
+def _commands(journal: Journal, given: GivenCommand) -> Intake:
+    """The new commands that change the journal's table, with the one that was given directly, if any."""
     names = [name for name, rule in journal.table.commands.items() if rule.changes_rows()]
     commands = journal.warehouse.read("admin_commands").where(F.col("command").isin(names))
-    if command is not None or argument is not None:
-        if command not in names or not argument:
-            raise ValueError(f"a command needs an argument, and must be one of {', '.join(names)}")
-        times = steps.select("position.micros").union(commands.select(F.unix_micros("issued_at")))
-        if issued_at is None:
-            micros = max(times.agg(F.max("micros")).first()[0] or 0, journal.latest()) + 1
-        else:
-            micros = epoch_micros(issued_at)
-        given = (F.timestamp_micros(F.lit(micros)), F.lit(command), F.lit(argument))
-        commands = commands.union(journal.warehouse.spark.range(1).select(F.xxhash64(*given), *given))
+    if given.command is not None or given.argument is not None:
+        commands = commands.union(given.as_logged(journal, names))
     return new_commands(journal.warehouse, commands)
 
 
@@ -91,7 +77,7 @@ def subscriber_history_job(
     requests = new_requests(warehouse, subscription_requests(warehouse.read("subscription_events")))
     steps = save_steps(SUBSCRIBERS, saves.rows)
     steps = steps.union(request_steps(requests.rows, warehouse.read("products"), unique_ids=True))
-    commands = _commands(journal, steps, command, argument, issued_at)
+    commands = _commands(journal, GivenCommand(command, argument, issued_at))
     applied = journal.apply(steps.union(command_steps(SUBSCRIBERS, commands.rows)))
     logs = {**saves.receipt, **commands.receipt, **answers_to(warehouse, requests, applied)}
     return _published_history(journal, "subscriber_history", {**journal.to_publish(applied), **logs})
@@ -122,7 +108,7 @@ def catalogue_history_job(
     if (earlier := _APPLIED_RESULTS.near(warehouse, results.rows)) is not None:
         overruled = reading_steps(_deciding(keep_matching(earlier, results.rows, "product_id", "run_date")))
     steps = save_steps(PRODUCTS, saves.rows).union(reading_steps(results.rows))
-    commands = _commands(journal, steps, command, argument, issued_at)
+    commands = _commands(journal, GivenCommand(command, argument, issued_at))
     applied = journal.apply(steps.union(command_steps(PRODUCTS, commands.rows)), overruled)
     receipts = {**saves.receipt, **commands.receipt, **results.receipt}
     return _published_history(journal, "catalogue_history", {**journal.to_publish(applied), **receipts})

@@ -13,12 +13,13 @@ themselves, such as the notification run, ``record`` them, so that they keep the
 """
 
 from collections.abc import Mapping
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbell.operators.joins import drop_matching, keep_few, keep_matching, lookup
+from firmbell.operators.joins import drop_matching, keep_few, lookup
 from firmbell.plans.revisions import first_and_last, stored_transitions
 from firmbell.plans.steps import STEP_COLUMNS, StoredTable, edit_steps, position
 from firmbell.plans.time_order import TRANSITION_COLUMNS, apply_in_time_order
@@ -31,6 +32,8 @@ from firmbell.sources.warehouse import Warehouse, changes_of
 
 # Ids and addresses lead to one another. After this many hops, all entries since the earliest step are taken instead.
 MAX_HOPS = 4
+# They are also all taken if they are at most about this many times those that the new steps bring.
+_WORTH_REPLAYING = 2
 
 UNKNOWN_CAUSE = "other_job"
 
@@ -80,7 +83,7 @@ class Journal:
             nothing = stored_transitions(self.table, new.select("row.*").limit(0))
             return Applied(nothing, nothing.select("before", "after"), {})
 
-        current, earlier = self._concerned(self._as_entries(new), since)
+        current, earlier = self._concerned(new, count, since)
         if earlier is None:
             transitions = apply_in_time_order(self.table, current, new, set(actions))
             corrections = _weighted(transitions)
@@ -139,11 +142,10 @@ class Journal:
         held = self.warehouse.holds(self.name)
         return self.scan().selectExpr("coalesce(max(position.micros), 0)").first()[0] if held else 0
 
-    def scan(self, since: int | None = None, wanted: DataFrame | None = None) -> DataFrame:
-        """The stored entries from a time on, in the shards of the wanted values of ``filed_under``."""
-        entries = self.warehouse.read_log(self.name)
-        entries = entries if since is None else entries.where(F.col("position.micros") >= since)
-        return (entries if wanted is None else entries.where(shards.holding(wanted))).drop("shard")
+    def scan(self, since: int | None = None, in_shards: str = "true") -> DataFrame:
+        """The stored entries from a time on, in the shards that meet an SQL condition."""
+        entries = self.warehouse.read_log(self.name).where(in_shards)
+        return entries if since is None else entries.where(F.col("position.micros") >= since)
 
     def to_publish(self, applied: Applied) -> dict[str, DataFrame]:
         """The changed rows of the table together with the journal's new entries."""
@@ -157,44 +159,55 @@ class Journal:
         filed = self._current().selectExpr("row", f"explode({self.table.targets('row')}) AS filed_under")
         return checkpoint(keep_few(filed, named, "filed_under").select("row").distinct())
 
-    def _named_by(self, entries: DataFrame) -> DataFrame:
-        return entries.selectExpr(f"explode({self._filed_under}) AS filed_under")
+    def _named_by(self, *sources: DataFrame) -> DataFrame:
+        """The values of ``filed_under`` that steps, entries or rows have."""
+        targets = (self._as_entries(rows).selectExpr(f"{self._filed_under} AS targets") for rows in sources)
+        return reduce(DataFrame.union, targets).selectExpr("explode(targets) AS filed_under")
 
     def _standing(self, entries: DataFrame) -> DataFrame:
         """One copy of each entry that has not been taken back, from all its copies."""
-        return _net(entries.where(f"filed_under = get({self._filed_under}, 0)")).select(*_ENTRY_COLUMNS)
+        first_copies = entries.where(f"filed_under = get({self._filed_under}, 0)")
+        return _net(first_copies.select(*_ENTRY_COLUMNS, "weight")).drop("weight")
+
+    def _concerned(self, new: DataFrame, count: int, since: int) -> tuple[DataFrame, DataFrame | None]:
+        """The current rows that new steps can affect, and the entries since then that can affect those, if any."""
+        if not self.warehouse.holds(self.name):
+            return self._rows_under(self._named_by(new)), None
+        few = max(_WORTH_REPLAYING * _ENTRIES_PER_STEP * count, shards.LEAST_ROWS_PER_SHARD)
+        recent = shards.estimated_rows(self.scan(since, shards.FIRST_OF_EACH_PART))
+        if recent > few and (linked := self._linked_with(new, since)):
+            return linked
+        earlier = checkpoint(self._standing(self.scan(since)))
+        return self._rows_under(self._named_by(new, earlier)), None if earlier.isEmpty() else earlier
 
-    def _concerned(self, new: DataFrame, since: int) -> tuple[DataFrame, DataFrame | None]:
-        """The current rows that new entries can affect, and the entries since then that can affect those, if any."""
-        named = self._named_by(new)
+    def _linked_with(self, new: DataFrame, since: int) -> tuple[DataFrame, DataFrame | None] | None:
+        """``_concerned``, reading only the shards of the ids and addresses on the way; None if these lead too far."""
+        rows, earlier = self._rows_under(self._named_by(new)), self._as_entries(new).limit(0)
+        unread = reached = self._named_by(new, rows)
         for _ in range(MAX_HOPS):
-            rows = self._rows_under(named)
-            if not self.warehouse.holds(self.name):
-                return rows, None
-            wanted = named.union(rows.selectExpr(f"explode({self.table.targets('row')})"))
-            found = _net(keep_matching(self.scan(since, wanted), wanted, "filed_under"))
-            earlier = checkpoint(found.select(*_ENTRY_COLUMNS).distinct())
+            found = _net(keep_few(self.scan(since, shards.holding(unread)), unread, "filed_under").drop("shard"))
+            earlier = checkpoint(earlier.union(found.select(*_ENTRY_COLUMNS)).distinct())
             if earlier.isEmpty():
                 return rows, None
-            if drop_matching(self._named_by(earlier), named, "filed_under").isEmpty():
+            rows = self._rows_under(self._named_by(new, earlier))
+            read, reached = reached, self._named_by(new, rows, earlier)
+            if (unread := checkpoint(drop_matching(reached, read, "filed_under"))).isEmpty():
                 return rows, earlier
-            named = self._named_by(new).union(self._named_by(earlier))
-        earlier = checkpoint(self._standing(self.scan(since)))
-        return self._rows_under(self._named_by(new).union(self._named_by(earlier))), earlier
+        return None
 
     def _edit_steps(self, cause: str, edits: DataFrame) -> DataFrame:
         behind = F.col("position").withField("run", F.lit(self.warehouse.run_number))
         return edit_steps(self.table, edits.withColumns({"position": behind, "cause": F.lit(cause)}))
 
-    def _as_entries(self, rows: DataFrame) -> DataFrame:
-        """Weighted steps or transitions, with nulls for the columns of the other kind."""
+    def _as_entries(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """Steps, transitions or rows, with nulls for the columns of an entry that they lack."""
         no_row = f"if(false, {self.table.row()}, NULL)"
-        nulls = {"target": "string(NULL)", "sets": "CAST(NULL AS array<string>)"}
+        nulls = dict.fromkeys(["cause", "action", "target"], "string(NULL)") | {"sets": "CAST(NULL AS array<string>)"}
         columns = (name if name in rows.columns else f"{nulls.get(name, no_row)} AS {name}" for name in _ENTRY_COLUMNS)
-        return rows.selectExpr(*columns, "weight")
+        return rows.selectExpr(*columns, *kept)
 
     def _filed(self, count: int, steps: DataFrame, transitions: DataFrame) -> dict[str, DataFrame]:
-        entries = self._as_entries(steps).union(self._as_entries(transitions))
+        entries = self._as_entries(steps, "weight").union(self._as_entries(transitions, "weight"))
         filed = entries.selectExpr("*", f"explode({self._filed_under}) AS filed_under")
         return {self.name: shards.in_shards(filed, _ENTRIES_PER_STEP * count)}
 

@@ -75,9 +75,9 @@ def _walk_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _doubtful_that_add(lives: DataFrame, ids_are_contested: bool) -> DataFrame:
     """A stay is an address between two deletions by email, so an address that comes and goes is no large group."""
-    possible = lives.where("adds IS NOT FALSE AND (action <> 'put' OR may_end < ends)").selectExpr(
-        "version", "position", "action", "row.id", "row.email", "ends", "adds", "to_json(struct(row.email, leaves)) stay"
-    )
+    of_row = ("row.id", "row.email", "to_json(struct(row.email, leaves)) AS stay")
+    possible = lives.where("adds IS NOT FALSE AND (action <> 'put' OR may_end < ends)")
+    possible = possible.selectExpr("version", "position", "action", "may_end", "ends", "adds", *of_row)
     members = keep_matching(possible, possible.where("adds IS NULL"), "stay").withColumn("tangle", F.col("stay"))
     if ids_are_contested:
         rivals = keep_matching(possible.where("action = 'claim'"), members.where("may_end < ends"), "id")

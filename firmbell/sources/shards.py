@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAST_ROWS_PER_SHARD = 2**10
-_COUNTS = [2**bits for bits in range(11)]
+_COUNTS = tuple(2**bits for bits in range(11))
+
+FIRST_OF_EACH_PART = f"shard IN {_COUNTS}"
 
 
 def _shard_among(count: int) -> Column:
@@ -21,8 +23,13 @@ def in_shards(rows: DataFrame, about: int) -> DataFrame:
     return rows.withColumn("shard", count + _shard_among(count))
 
 
-def holding(wanted: DataFrame) -> Column:
-    """The condition that picks the shards in which the wanted values of ``filed_under`` lie."""
+def holding(wanted: DataFrame) -> str:
+    """The SQL condition that picks the shards in which the wanted values of ``filed_under`` lie."""
     finest = [shard for (shard,) in wanted.select(_shard_among(_COUNTS[-1])).distinct().collect()]
     shards = sorted({count + shard % count for count in _COUNTS for shard in finest})
-    return F.expr(f"shard IN ({', '.join(map(str, shards))})" if shards else "false")
+    return f"shard IN ({', '.join(map(str, shards))})" if shards else "false"
+
+
+def estimated_rows(first_shards: DataFrame) -> int:
+    """About how many rows all shards hold, from those in the ``FIRST_OF_EACH_PART``, whose number is their count."""
+    return first_shards.agg(F.sum("shard")).first()[0] or 0

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -34,3 +35,18 @@ def data_root() -> Path:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="module")
+def played(request, spark, tmp_path_factory):
+    """The outcomes of a module's selected scenarios: functions of a session, a data folder and an output folder.
+
+    They run a few at a time, since tables this small leave most cores idle.
+    """
+    tests = [item for item in request.session.items if item.module is request.module and "played" in item.fixturenames]
+    folders = {test.callspec.params["scenario"]: tmp_path_factory.mktemp("scenario") for test in tests}
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            scenario: pool.submit(scenario, spark.newSession(), folder, str(folder / "output"))
+            for scenario, folder in folders.items()
+        }

@@ -13,6 +13,7 @@ from firmbell.operators.components import connected_components
 from firmbell.operators.joins import find_all, keep_few, lookup
 from firmbell.operators.ordering import Running, hot_keys, nth_per_key, number_rows, with_running
 from firmbell.operators.rate_windows import crowded_windows
+from firmbell.operators.spans import spans_around
 from firmbell.operators.spelling import nearest_names
 from firmbell.operators.substrings import count_contained_terms
 from tests.brute_force import NOW, edit_distance, refused_windows
@@ -143,3 +144,22 @@ def test_rate_windows_of_clients_that_never_pause(splitting, limit, seconds, max
     expected = refused_windows({"request_log": log}, limit, seconds)
     assert bag(crowded_windows(frame, limit, seconds * SECOND, max_hops)) == bag(expected)
     assert len(expected) > 100
+
+
+def test_points_find_the_spans_around_them(spark):
+    draw = random.Random(0)
+    starts = [(draw.choice(["all", "least", "bare"]), draw.randrange(900)) for _ in range(150)]
+    spans = [(key, start, start + draw.choice([0, 1, 20, 600]), span) for span, (key, start) in enumerate(starts)]
+    points = [(draw.choice(["all", "least", "lone"]), draw.randrange(1000), point) for point in range(1800)]
+    around = {
+        (key, point): [span for of, start, stop, span in spans if of == key and start <= position < stop]
+        for key, position, point in points
+    }
+    expected = [(span, point) for (key, point), own in around.items() for span in own[: 1 if key == "least" else None]]
+    session = splitting_session(spark)
+    found = spans_around(
+        session.createDataFrame(spans, "key string, start int, stop int, span int"),
+        session.createDataFrame(points, "key string, position int, point int"),
+        least_only="key = 'least'",
+    )
+    assert bag(found) == bag(expected)
