@@ -200,3 +200,72 @@ UNION ALL
 SELECT job, section, line, if(section = 'detail', ceil(line / 10), greatest(ceil(details / 10), 1) + 1)::BIGINT,
     item, model, outcome, old_version, value
 FROM lines"""
+
+# Every step that names a product, with the row ``held`` after it and whether that has ``changed``.
+_PRODUCT_STATES = f"""
+WITH RECURSIVE steps AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY instant NULLS FIRST, turn, serial) AS step
+    FROM (
+        SELECT id, 'stored' AS cause, struct_pack({PRODUCT}) AS given FROM products
+        UNION BY NAME
+        SELECT id, 'save' AS cause, saved_at AS instant, 1 AS turn, save_id AS serial, struct_pack({PRODUCT}) AS given
+        FROM product_saves
+        UNION BY NAME
+        SELECT argument AS id, command AS cause, issued_at AS instant, 2 AS turn, command_id AS serial
+        FROM admin_commands WHERE command IN ('delete_product', 'clear_version')
+        UNION BY NAME
+        SELECT product_id AS id, 'crawl' AS cause, fetched_at AS instant, 3 AS turn, fetch_id AS serial, foundversion,
+            founddate
+        FROM results)),
+states AS (
+    SELECT id, step, instant, cause, given AS held, given IS NOT NULL AS changed FROM steps WHERE step = 1
+    UNION ALL
+    SELECT steps.id, steps.step, steps.instant, steps.cause,
+        CASE WHEN steps.cause = 'save' THEN given
+             WHEN steps.cause = 'delete_product' OR held IS NULL THEN NULL
+             WHEN steps.cause = 'clear_version' THEN struct_update(held, heldversion := NULL::VARCHAR)
+             WHEN coalesce(held.helddate, '') = '' OR {day("founddate")} > {day("held.helddate")}
+             THEN struct_update(held, heldversion := foundversion, helddate := founddate)
+             ELSE held END AS then_held,
+        then_held IS DISTINCT FROM held
+    FROM states JOIN steps ON steps.id = states.id AND steps.step = states.step + 1)
+FROM states"""
+
+CATALOGUE_HISTORY_JOB = f"""
+WITH results AS (FROM ({rules.CRAWL_RESULTS}) WHERE status = 'ok'),
+changes AS (
+    SELECT *, lead(instant) OVER later AS valid_until, lead(held IS NULL, 1, false) OVER later AS deleted
+    FROM ({_PRODUCT_STATES}) WHERE changed WINDOW later AS (PARTITION BY id ORDER BY step))
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY step) AS revision, held.* EXCLUDE (id), cause,
+    instant AS valid_from, valid_until, deleted
+FROM changes WHERE held IS NOT NULL"""
+
+# A stored or saved row lasts until the next save of its id, or the first deletion that names it before that.
+PENDING_CHANGES_JOB = f"""
+WITH results AS (FROM ({rules.CRAWL_RESULTS}) WHERE false),
+catalogue AS (
+    SELECT DISTINCT ON (held.model) held.model AS mobo, id AS product_id, held.heldversion, held.helddate
+    FROM (SELECT DISTINCT ON (id) * FROM ({_PRODUCT_STATES}) ORDER BY step DESC) ORDER BY id DESC),
+versions AS (
+    SELECT *, lead(since) OVER (PARTITION BY id ORDER BY since, save_id) AS until
+    FROM (SELECT *, '-infinity'::TIMESTAMPTZ AS since FROM subscribers
+          UNION BY NAME SELECT *, saved_at AS since FROM subscriber_saves)),
+commands AS (
+    SELECT DISTINCT *, command = 'reset_version' OR (command <> 'make_donor' AND contains(argument, '@')) AS by_email
+    FROM admin_commands WHERE command IN ('verify', 'make_donor', 'reset_version', 'reset_date')
+        OR (command = 'delete_subscriber' AND argument <> 'dummy')),
+hits AS (
+    SELECT id, save_id, command
+    FROM (SELECT *, unnest([id, email]) AS argument, unnest([false, true]) AS by_email FROM versions)
+    JOIN commands USING (argument, by_email) WHERE issued_at >= since AND (issued_at < until OR until IS NULL)
+    QUALIFY count(*) FILTER (command = 'delete_subscriber') OVER (
+        PARTITION BY id, save_id ORDER BY issued_at, command_id ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW) = 0),
+last_rows AS (
+    SELECT *, (SELECT count(*) FROM hits WHERE id = v.id) AS commands,
+        (SELECT coalesce(list(command), []) FROM hits WHERE id = v.id AND save_id IS NOT DISTINCT FROM v.save_id) AS met
+    FROM versions v WHERE until IS NULL)
+SELECT id, email, mobo, if('reset_version' IN met, '1.0.0', givenversion) AS givenversion,
+    if('reset_date' IN met, '2000/1/14', givendate) AS givendate, lastcontacted,
+    if('verify' IN met, true, verified) AS verified, signupdate, if('make_donor' IN met, true, donator) AS donator,
+    'delete_subscriber' IN met AS deleted, commands, product_id, heldversion, helddate
+FROM last_rows LEFT JOIN catalogue USING (mobo)"""

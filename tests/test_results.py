@@ -39,7 +39,7 @@ REFUSE_EMPTY_INPUT = {"browse_job", "catalogue_discovery_job", "weekly_tasks_job
 CASES = [
     (tables, name)
     for tables in ("odd", "tangled", "empty")
-    for name in [*SQL, *ROW_BY_ROW]
+    for name in SQL | ROW_BY_ROW
     if not (tables == "empty" and name in REFUSE_EMPTY_INPUT)
 ]
 
@@ -76,9 +76,9 @@ def test_result(results, folders, tables, name):
     if name in SQL:
         expected = run_sql(folders[tables], SQL[name])
         assert result.column_names == expected.column_names
-    else:
-        expected = ROW_BY_ROW[name](load_tables(folders[tables]))
-    assert bag(result) == bag(expected)
+        assert bag(result) == bag(expected)
+    if name in ROW_BY_ROW:
+        assert bag(result) == bag(ROW_BY_ROW[name](load_tables(folders[tables])))
     assert tables == "empty" or result.num_rows > 0
 
 
