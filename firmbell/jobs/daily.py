@@ -5,6 +5,7 @@ is an error. A scheduler may therefore restart any of these entry points at any
 """
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +24,15 @@ from firmbell.settings import AS_OF, EXPIRY_HOURS, RUN_DATE, SEND_CAP
 from firmbell.sources.ledger import publish_with_ledgers
 from firmbell.sources.schemas import PRODUCT_COLUMNS, SUBSCRIBER_COLUMNS
 from firmbell.sources.scratch import checkpoint
-from firmbell.sources.warehouse import SNAPSHOT, Warehouse
+from firmbell.sources.warehouse import SNAPSHOT, Warehouse, run_name
 
 OUTBOX = "update_outbox"
 UNCAPPED_OUTBOX = "notification_outbox"
 
 ACKNOWLEDGEMENT = ("givenversion", "givendate", "lastcontacted")
 
+_RUN_TIME = "%Y-%m-%dT%H%M%S"
+
 
 def _recorded_releases(warehouse: Warehouse, updated: DataFrame) -> dict[str, DataFrame]:
     """The journal entries for products whose ``replaced`` release gave way to one that was ``fetched_at`` that time."""
@@ -67,6 +70,17 @@ def _check_releases(warehouse: Warehouse, run_date: date) -> DataFrame:
     return warehouse.read("release_outcomes", run)
 
 
+def queued_that_day(warehouse: Warehouse, as_of: datetime) -> DataFrame | None:
+    """(subscriber_id, queued_at) of the mail in the outboxes of the day's finished runs, if there are any."""
+    outboxes = []
+    for folder in warehouse.versions(OUTBOX):
+        run_time = as_utc(datetime.strptime(run_name(folder).split("_")[1], _RUN_TIME))
+        if run_time.date() == as_utc(as_of).date():
+            queued_at = f"timestamp_micros({epoch_micros(run_time)}L) AS queued_at"
+            outboxes.append(warehouse.read_versions(OUTBOX, [folder]).selectExpr("id AS subscriber_id", queued_at))
+    return reduce(DataFrame.union, outboxes) if outboxes else None
+
+
 def notify(
     warehouse: Warehouse,
     as_of: datetime,
@@ -77,7 +91,7 @@ def notify(
     evaluate_all: bool = False,
 ) -> DataFrame:
     """Do the notification run of that time and number unless it has finished, and return its written outcomes."""
-    run = f"notify_{as_utc(as_of):%Y-%m-%dT%H%M%S}_{run_number}"
+    run = f"notify_{as_utc(as_of):{_RUN_TIME}}_{run_number}"
     options = dict(cap=cap, expiry_hours=expiry_hours, require_verified=require_verified, evaluate_all=evaluate_all)
     if not warehouse.has_finished(run, options):
         subscribers, products, send_log = map(warehouse.read, ("subscribers", "products", "send_log"))
@@ -86,7 +100,8 @@ def notify(
         settled = with_removals(handled)
         # An empty table means that loading it went wrong, not that every subscription is broken.
         idle = products.isEmpty() or subscribers.isEmpty()
-        tables = notify_report(handled.limit(0) if idle else handled, send_log, as_of).tables(run, as_utc(as_of).date())
+        reported, queued = handled.limit(0) if idle else handled, queued_that_day(warehouse, as_of)
+        tables = notify_report(reported, send_log, as_of, queued).tables(run, as_utc(as_of).date())
         tables["notify_outcomes"] = settled.where(REAL_SUBSCRIBER).select(
             "id", "email", "mobo", "product_id", "outcome", *ACKNOWLEDGEMENT, "removed", "was_due", "still_due"
         )

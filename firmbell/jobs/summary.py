@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmbell.functions.dates import as_utc, day_literal
+from firmbell.jobs.daily import queued_that_day
 from firmbell.jobs.readings import page_readings
 from firmbell.plans.catalogue import file_entries, merge_by_name, unpack_snapshot
 from firmbell.plans.discovery import discover, listed_products, unknown_products, unpack_listings
@@ -42,7 +43,8 @@ def _preview(warehouse: Warehouse, as_of: datetime, cap: int) -> RunReport:
     def notification_run() -> RunReport:
         subscribers, send_log = warehouse.read("subscribers"), warehouse.read("send_log")
         assessed = assess_subscribers(subscribers.limit(0) if products.isEmpty() else subscribers, products, as_of)
-        return notify_report(plan_run(assessed, send_log, as_of, cap), send_log, as_of)
+        handled = plan_run(assessed, send_log, as_of, cap)
+        return notify_report(handled, send_log, as_of, queued_that_day(warehouse, as_of))
 
     def discovery() -> RunReport:
         snapshot = checkpoint(file_entries(unpack_snapshot(warehouse.read("json_files"))))
@@ -73,12 +75,13 @@ def run_report_job(
     """Compose the operators' messages about the three runs of ``run_summary``: counters, details in tens, errors.
 
     Returns every line of the messages. Their texts are saved under the run date, where a rerun replaces them, and
-    are not posted. If saving them fails, that is logged, and the counters and details stay published.
+    are not posted. If composing or saving them fails, that is logged, and the counters and details stay published.
     """
     warehouse, run_date = Warehouse(spark, data_dir, output_dir), as_utc(as_of).date()
-    lines = report_lines(_preview(warehouse, as_of, cap))
-    texts = message_texts(lines).withColumn("run_date", day_literal(run_date))
+    report, lines = _preview(warehouse, as_of, cap), spark.createDataFrame([], _LINE_SCHEMA).drop("run_number")
     try:
+        lines = report_lines(report)
+        texts = message_texts(lines).withColumn("run_date", day_literal(run_date))
         warehouse.publish(f"report_{run_date}", {"report_messages": texts})
     except (OSError, Py4JJavaError, PySparkException):
         log.exception("the report messages of %s could not be saved", run_date)

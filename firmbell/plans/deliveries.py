@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmbell.functions.dates import DAY, MINUTE, epoch_micros, utc_day, wait_text
+from firmbell.operators.joins import lookup
 
 SEND_COLUMNS = ("send_id", "sent_at", "mail_kind", "ok")
 DELIVERED_UPDATE = "mail_kind = 'update' AND ok AND product IS NOT NULL AND sentversion IS NOT NULL"
@@ -16,11 +17,19 @@ def distinct_sends(send_log: DataFrame) -> DataFrame:
     return send_log.select(*SEND_COLUMNS).distinct().withColumn("send_date", utc_day("sent_at"))
 
 
-def sent_earlier_that_day(send_log: DataFrame, moment: datetime) -> int:
-    """How many mails were accepted from the moment's UTC midnight until just before it."""
+def sent_earlier_that_day(send_log: DataFrame, moment: datetime, queued: DataFrame | None = None) -> int:
+    """How many mails were accepted from the moment's UTC midnight until just before it.
+
+    Updates that were ``queued``, as (subscriber_id, queued_at), count as well while the log does not show them.
+    """
     now = epoch_micros(moment)
     since_midnight = f"sent_at >= timestamp_micros({now - now % DAY}L) AND sent_at < timestamp_micros({now}L)"
-    return send_log.where(f"ok AND {since_midnight}").select("send_id").distinct().count()
+    accepted = send_log.where(f"ok AND {since_midnight}")
+    logged = accepted.select("send_id").distinct().count()
+    if queued is None:
+        return logged
+    last_updates = accepted.where("mail_kind = 'update'").groupBy("subscriber_id").agg(F.max("sent_at").alias("last"))
+    return logged + lookup(queued, last_updates, "subscriber_id").where("last IS NULL OR last < queued_at").count()
 
 
 def usage_line(used: str, limit: int, micros: str) -> Column:

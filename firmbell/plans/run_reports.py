@@ -50,10 +50,10 @@ def _details(rows: DataFrame, job: str, **columns: str) -> DataFrame:
     return rows.selectExpr(f"'{job}' AS job", "outcome AS status", "id", *described)
 
 
-def _usage(send_log: DataFrame, as_of: datetime) -> Column:
+def _usage(send_log: DataFrame, as_of: datetime, queued: DataFrame | None) -> Column:
     """The day's usage after the run's ``success``. It is a courtesy, so it is null if the log cannot be counted."""
     try:
-        earlier = sent_earlier_that_day(send_log, as_of)
+        earlier = sent_earlier_that_day(send_log, as_of, queued)
     except (Py4JJavaError, PySparkException):
         log.exception("the mail already sent on the day of %s could not be counted", as_of)
         return F.expr("string(NULL)")
@@ -77,13 +77,13 @@ def release_report(checked: DataFrame) -> RunReport:
     )
 
 
-def notify_report(handled: DataFrame, send_log: DataFrame, as_of: datetime) -> RunReport:
-    """The report on the result of ``plan_run``."""
+def notify_report(handled: DataFrame, send_log: DataFrame, as_of: datetime, queued: DataFrame | None) -> RunReport:
+    """The report on the result of ``plan_run``. Its usage includes what earlier runs of the day have ``queued``."""
     job = "notify"
     sent, expired, failed = "outcome = 'sent'", "outcome = 'expired'", "outcome IN ('product_not_found', 'send_failed')"
     counters = {"success": f"count_if({sent})", "errors": f"count_if({failed})", "deleted": f"count_if({expired})"}
     return RunReport(
-        _summary(handled, job, total="count(*)", **counters).withColumn("usage", _usage(send_log, as_of)),
+        _summary(handled, job, total="count(*)", **counters).withColumn("usage", _usage(send_log, as_of, queued)),
         _details(
             handled.where(f"{sent} OR {expired} OR {failed}"),
             job,
