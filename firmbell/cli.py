@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from firmbell import jobs, models, reports, streaming
 from firmbell.session import build_session
+from firmbell.sources.scratch import own_scratch
 from firmbell.sources.warehouse import Warehouse
 
 EntryPoint = Callable[..., DataFrame]
@@ -70,11 +71,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("firmbell").setLevel(logging.INFO)
     spark = build_session()
-    if "output_dir" in inspect.signature(function).parameters:
-        result = function(spark, data_dir, output_dir, **options)
-    else:
-        result = function(spark, Warehouse(spark, data_dir, output_dir) if output_dir else data_dir, **options)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(truncate=60)
+    with own_scratch(spark):
+        if "output_dir" in inspect.signature(function).parameters:
+            result = function(spark, data_dir, output_dir, **options)
+        else:
+            result = function(spark, Warehouse(spark, data_dir, output_dir) if output_dir else data_dir, **options)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(truncate=60)

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_owned: ContextVar[list[str]] = ContextVar("owned_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without and gets a temporary one."""
@@ -22,8 +27,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/firmbell-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. It belongs to the innermost ``own_scratch``, if there is one."""
+    folder = f"{shared_folder(spark)}/firmbell-{uuid.uuid4().hex}"
+    _owned.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``new_folder`` hands out inside, and no others, once the block ends or fails.
+
+    So write the result elsewhere first. Checkpoints are Spark's own, which removes them when they fall out of use.
+    """
+    outer = _owned.set(folders := [])
+    try:
+        yield
+    finally:
+        _owned.reset(outer)
+        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), folders):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from firmbell.jobs.catalogue import catalogue_export_job, read_catalogue_snapshot
+from firmbell.session import side_by_side
 from firmbell.sources.ledger import Ledger, publish_with_ledgers
+from firmbell.sources.scratch import own_scratch, written_copy
 from firmbell.sources.warehouse import Warehouse, changes_of
 from tests.support import bag, json_file, mapping, product, session_with, values, write_tables
 
@@ -88,3 +91,17 @@ def test_a_corrupt_file_cannot_pass_by_imitating_an_end(spark, tmp_path):
     bodies = ['[{"id":"a"}],null] junk', '[{"id":"b"}],[{"_end":"x"}]] junk', '[{"id":"whole"}]']
     data = write_tables(tmp_path, json_files=[json_file("catalogue", "a.json", body) for body in bodies])
     assert values(read_catalogue_snapshot(spark, data), "id") == ["whole"]
+
+
+def test_a_run_removes_its_own_scratch_folders_and_no_others(spark):
+    def copy() -> Path:
+        return Path(urlparse(written_copy(spark.range(1)).inputFiles()[0]).path).parent
+
+    earlier = copy()
+    with own_scratch(spark):
+        (outer,) = side_by_side(spark, [copy])
+        with pytest.raises(OSError, match="power cut"), own_scratch(spark):
+            inner = copy()
+            raise OSError("power cut")
+        assert (earlier.exists(), outer.exists(), inner.exists()) == (True, True, False)
+    assert (earlier.exists(), outer.exists()) == (True, False)
