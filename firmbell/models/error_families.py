@@ -13,6 +13,9 @@ from firmbell.sources.tables import Source, read_table
 
 MIN_SIMILARITY = 0.6
 
+# The left-out templates under one word are dealt into lanes of about this many, which tasks work off apart.
+TEMPLATES_PER_LANE = 256
+
 # The parts of a message that differ from one occurrence to the next, and what stands in for them.
 VARIABLE_PARTS = {
     r"(?i)\b[a-z]++://\S++": "<url>",
@@ -32,33 +35,72 @@ def message_template(message: str) -> Column:
 
 
 def _by_rarest_words(templates: DataFrame, min_similarity: float) -> DataFrame:
-    """Each template under so many of its rarest words that two similar templates must be under a common one."""
+    """Each template under so many of its rarest words that two similar templates must be under a common one.
+
+    Under the rarest word that two share, their overlap is at most the words from that one on. That bounds the size of
+    the ``largest_partner``.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("template"), F.lit(r"[\p{L}_<>]++"), 0))
     uses = templates.select("template_id", "fetches", words.alias("words")).withColumn("word", F.explode("words"))
+    largest_partner = f"commoner_words * (1 + {min_similarity}BD) div {min_similarity}BD - size(words)"
     return (
         lookup(uses, uses.groupBy("word").count().hint("merge"), "word", "inner")
         .selectExpr("*", "row_number() OVER (PARTITION BY template_id ORDER BY count DESC, word) AS commoner_words")
         .where(f"count > 1 AND commoner_words >= {min_similarity} * size(words)")
-        .select("word", "template_id", "fetches", "words")
+        .selectExpr("word", "template_id", "fetches", "words", f"{largest_partner} AS largest_partner")
+    )
+
+
+def _size_class(size: str) -> str:
+    return f"int(4 * log2({size}))"
+
+
+def _pairs_still_open(members: DataFrame, min_similarity: float) -> DataFrame:
+    """The templates outside the ``main_family`` of a word, each with those of other families that it could match.
+
+    They are joined by size as well as by word, so templates that a common word alone cannot link are never paired.
+    """
+    left_out = members.where("family <> main_family")
+    lanes = checkpoint(left_out.groupBy("word").agg(F.ceil(F.count("*") / TEMPLATES_PER_LANE).alias("lanes")))
+    smallest, largest = _size_class(f"ceil({min_similarity} * size(words))"), _size_class("largest_partner")
+    seeking = lookup(left_out, lanes.hint("merge"), "word", "inner").selectExpr(
+        "word",
+        "pmod(xxhash64(template_id), lanes) AS lane",
+        f"explode(sequence({smallest}, {largest})) AS size_class",
+        *(f"{name} AS other_{name}" for name in ("template_id", "words", "largest_partner", "family")),
+    )
+    offered = lookup(members, lanes.hint("merge"), "word", "inner").selectExpr(
+        "*", "explode(sequence(0, lanes - 1)) AS lane", f"{_size_class('size(words)')} AS size_class"
     )
+    # A count is given because the cost goes with the pairs, and Spark would merge partitions by their bytes.
+    keys, tasks = ["word", "lane", "size_class"], int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = offered.repartition(tasks, *keys).join(seeking.repartition(tasks, *keys).hint("merge"), keys)
+    sizes_fit = "size(words) <= other_largest_partner AND size(other_words) <= largest_partner"
+    return pairs.where(f"family <> other_family AND {sizes_fit}")
 
 
 def similar_templates(templates: DataFrame, min_similarity: float) -> DataFrame:
     """Links (one, other) that connect all values of template_id whose sets of words overlap by at least that share.
 
     The templates under a word are first compared with the most frequent of them, which joins a large family at the
-    cost of its size. Only those that this leaves out are then compared with all the others under the word.
+    cost of its size. Only those that no chain of such links brings into that family are compared any further.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("the similarity must be above 0 and at most 1")
     members = checkpoint(_by_rarest_words(templates, min_similarity))
-    as_other = ("word", "template_id AS other", "words AS other_words")
     alike = f"size(array_intersect(words, other_words)) >= {min_similarity} * size(array_union(words, other_words))"
-    leaders = first_per_key(members, ["word"], ["-fetches", "template_id"]).selectExpr(*as_other)
-    with_leader = lookup(members, leaders.hint("merge"), "word", "inner")
-    compared = checkpoint(with_leader.selectExpr("*", f"{alike} AS follows"))
-    left_out = compared.where("NOT follows").select(*members.columns)
-    further = lookup(left_out, members.selectExpr(*as_other).hint("merge"), "word", "inner").where(alike)
-    links = compared.where("follows").select("template_id", "other").union(further.select("template_id", "other"))
-    return links.where("template_id <> other").withColumnRenamed("template_id", "one")
+    leaders = first_per_key(members, ["word"], ["-fetches", "template_id"])
+    leaders = leaders.selectExpr("word", "template_id AS leader", "words AS other_words").hint("merge")
+    compared = lookup(members, leaders, "word", "inner").selectExpr(*members.columns, "leader", f"{alike} AS follows")
+    compared = checkpoint(compared)
+    links = compared.where("follows AND template_id <> leader").selectExpr("template_id AS one", "leader AS other")
+
+    roots = connected_components(links)
+    for template, family in (("template_id", "family"), ("leader", "main_family")):
+        compared = lookup(compared, roots.toDF(template, family), template)
+        compared = compared.withColumn(family, F.coalesce(family, template))
+    further = _pairs_still_open(checkpoint(compared), min_similarity).where(alike)
+    return links.union(further.select("template_id", "other_template_id"))
 
 
 def error_message_clusters(spark: SparkSession, source: Source, min_similarity: float = MIN_SIMILARITY) -> DataFrame:

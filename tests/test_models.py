@@ -1,9 +1,13 @@
 """Held-out accuracy, and that nothing from the held-out rows leaks into a score."""
 
+import random
+from collections import Counter
 from datetime import timedelta
+from itertools import combinations, product
 
 import pytest
 
+from firmbell.models import error_families
 from firmbell.models.error_families import error_message_clusters
 from firmbell.models.release_forecast import FORECAST_CUTOFF, release_likelihood_model, release_rhythms
 from firmbell.models.spam import TRAINING_CUTOFF, spam_signup_model
@@ -106,6 +110,28 @@ def test_similar_templates_merge_beside_more_frequent_unlike_ones(spark, tmp_pat
     assert values(families, "templates") == [1] * 160 + [2] * 20
 
 
+def test_error_families_are_those_of_comparing_all_pairs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(error_families, "TEMPLATES_PER_LANE", 8)
+    draw, vocabulary = random.Random(0), list(map("".join, product("ghijkl", repeat=2)))
+    sets = {frozenset(draw.sample(vocabulary, draw.randint(1, 7))) for _ in range(500)}
+    family = {words: words for words in sets}
+    for one, other in combinations(sets, 2):
+        if 5 * len(one & other) >= 3 * len(one | other):
+            family |= {words: family[one] for words in sets if family[words] == family[other]}
+    data = write_tables(tmp_path, crawl_pages=[fetch("p1", error=" ".join(words)) for words in sets])
+    assert values(error_message_clusters(spark, data), "templates") == sorted(Counter(family.values()).values())
+
+
+def test_templates_that_common_words_cannot_link_are_not_paired(spark, tmp_path, monkeypatch):
+    """Each shares four of its six words with all others, which is only half of what two have together."""
+    own = map("".join, product("ghijkl", repeat=3))
+    fetches = [fetch("p1", error=f"could not open page {name}one {name}two") for name in own]
+    pair, pairs = error_families._pairs_still_open, []
+    monkeypatch.setattr(error_families, "_pairs_still_open", lambda *of: pairs.append(found := pair(*of)) or found)
+    assert error_message_clusters(spark, write_tables(tmp_path, crawl_pages=fetches)).count() == len(fetches)
+    assert [found.count() for found in pairs] == [0]
+
+
 def test_every_period_of_the_log_gives_examples(spark, tmp_path):
     instants = [FORECAST_CUTOFF - timedelta(days=days) for days in (365, 340)]
     seen = [sighting("p1", instant, "1", f"{instant:%Y/%m/%d}") for instant in instants]
