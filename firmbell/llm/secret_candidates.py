@@ -2,34 +2,38 @@
 
 import math
 import re
-from collections import Counter
-from collections.abc import Collection
-from itertools import pairwise
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Kinds of candidate, each with a pattern whose group is the value. Where matches overlap, the earlier kind wins.
-# The patterns mean the same to Python and to RE2, which first picks out the texts worth searching.
+_NAME = r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|auth)[0-9]*"
+# A value in quotes runs to the closing one. Another runs to a blank, or to the comma or semicolon that ends it.
+_VALUE = r"""(?:"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|["']?((?:[^\s"',;]|[,;](?!\w*+[=:]|[\s"']|\Z))++))"""
+
+# Kinds of candidate in their order of precedence. Each has a pattern in two parts, whose last matched group is the
+# value. The first part means the same to RE2, which picks out the texts worth searching. No part has a longest match.
 PATTERNS = {
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/\\][A-Za-z0-9+/=\\\s]{38,}[A-Za-z0-9+/=])",
-    "url_password": r"://[^\s/:@]{1,64}:([^\s/@]{4,256})@",
-    "assigned": (
-        r"(?i:password|passwd|passphrase|pwd|secret|token|key|credential|auth)"
-        r"""["']?[ \t]*(?:=>|:=|[:=])[ \t]*["']?([^\s"',;]{6,})"""
+    "private_key": (
+        r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----",
+        r"\s*([A-Za-z0-9+/\\][A-Za-z0-9+/=\\\s]{38,}[A-Za-z0-9+/=])",
     ),
-    "opaque": r"([A-Za-z0-9+/_-]{16,}(?:\.[A-Za-z0-9_-]{16,})*={0,2})",
+    "url_password": (r"://[^\s/:]*:", r"([^\s/]+)@"),
+    "assigned": (rf"""{_NAME}["']?[ \t]*(?:=>|:=|[:=])""", rf"[ \t]*+{_VALUE}"),
+    "option": (rf"(?:^|\s)--?(?:[a-z]+-)*{_NAME}[ \t]", rf"[ \t]*+(?!--){_VALUE}"),
+    "element": (rf"{_NAME}>", r"\s*+([^<>\n]*[^<>\s])\s*+</"),
+    "opaque": (r"([A-Za-z0-9+/_-]{16,}(?:\.[A-Za-z0-9_-]{16,})*={0,2})", ""),
 }
-# Shorter runs of letters alone are everyday words.
-_SHORTEST_OPAQUE_LETTERS = 20
 CONTEXT_CHARACTERS = 48
 
 # Words that tell what a nearby string is, and words that tell what a file is for.
 NEIGHBOUR_WORDS = {
     "credential": (
-        "access api auth authorization bearer credential key passphrase passwd password private pwd secret token"
+        "access api auth authorization bearer credential key pass passphrase passwd password private pwd secret token"
     ),
     "identifier": (
         "card checksum commit digest etag hash id integrity md number order revision sha tracking uuid version"
@@ -65,6 +69,8 @@ FEATURES = (
     "is_assigned",
     "is_in_url",
     "precedes_at_sign",
+    "blank_share",
+    "classes",
 )
 
 _LONGEST_WORD = 16
@@ -93,23 +99,26 @@ class Candidate(NamedTuple):
         return before, text[self.start : self.end], text[self.end : self.end + CONTEXT_CHARACTERS]
 
 
+def _values(pattern: re.Pattern, text: str) -> Iterator[tuple[int, int]]:
+    """Where the values of all matches start and end, and those of the matches that begin inside such a value."""
+    for match in pattern.finditer(text):
+        yield (value := match.span(match.lastindex))
+        if value[0] > match.start():
+            inside = takewhile(lambda inner: inner.start() < value[1], pattern.finditer(text, value[0]))
+            yield from (inner.span(inner.lastindex) for inner in inside)
+
+
 def find_candidates(texts: pa.Array) -> dict[int, list[Candidate]]:
-    """For each text that has any, by its position in the array, the candidates in order and without overlaps."""
-    matching = {kind: np.asarray(pc.match_substring_regex(texts, PATTERNS[kind]).fill_null(False)) for kind in PATTERNS}
-    found = {}
-    for row in np.flatnonzero(np.any(list(matching.values()), axis=0)).tolist():
-        text, candidates = texts[row].as_py(), []
-        taken = bytearray(len(text))
-        for kind in (kind for kind in PATTERNS if matching[kind][row]):
-            for match in re.finditer(PATTERNS[kind], text, re.ASCII):
-                start, end = match.span(1)
-                is_word = kind == "opaque" and end - start < _SHORTEST_OPAQUE_LETTERS and match[1].isalpha()
-                if not is_word and taken.find(1, start, end) < 0:
-                    taken[start:end] = b"\1" * (end - start)
-                    candidates.append(Candidate(start, end, kind))
-        if candidates:
-            found[row] = sorted(candidates)
-    return found
+    """For each text that has any, by its position in the array, the candidates in the order of their precedence.
+
+    They can overlap, as a key does with the quoted sentence around it, but no two are the same stretch.
+    """
+    found = defaultdict(dict)
+    for kind, (opening, rest) in PATTERNS.items():
+        for row in np.flatnonzero(pc.match_substring_regex(texts, opening).fill_null(False)).tolist():
+            for span in _values(re.compile(opening + rest, re.ASCII), texts[row].as_py()):
+                found[row].setdefault(span, kind)
+    return {row: [Candidate(*span, kind) for span, kind in found[row].items()] for row in sorted(found)}
 
 
 def _coverage(value: str, dictionary: Collection[str], shortest: int) -> float:
@@ -157,4 +166,6 @@ def describe(path: str, before: str, value: str, after: str, dictionary: Collect
         bool(_ASSIGNMENT.search(before)),
         bool(_URL.search(before)),
         after.startswith("@"),
+        value.count(" ") / size,
+        len(shares),
     ]

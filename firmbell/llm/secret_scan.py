@@ -4,19 +4,19 @@ MLlib trains the forest on labelled findings. Its trees are then applied as arra
 so that a scan is one pass without a shuffle, and no secret is ever copied into an intermediate table.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmbell.llm.batches import offsets_of, slices
 from firmbell.llm.secret_candidates import FEATURES, Candidate, describe, find_candidates
-from firmbell.sources.scratch import new_folder, written_copy
+from firmbell.sources.scratch import new_folder, own_scratch, written_copy
 
 TREES = 48
 MAX_DEPTH = 12
@@ -50,7 +50,9 @@ class SecretModel(NamedTuple):
         return self.secret_shares[nodes].mean(axis=1)
 
 
-def _feature_vectors(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame:
+def feature_vectors(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame:
+    """(features, label) for MLlib, of the findings that have a value and a label."""
+
     @F.arrow_udf("array<double>")
     def features(*columns: pa.Array) -> pa.Array:
         rows = zip(*(column.fill_null("").to_pylist() for column in columns))
@@ -61,6 +63,27 @@ def _feature_vectors(findings: DataFrame, dictionary: frozenset[str]) -> DataFra
     return usable.select(vectors.alias("features"), F.col("is_secret").cast("double").alias("label"))
 
 
+def as_arrays(forest: RandomForestClassificationModel, dictionary: frozenset[str]) -> SecretModel:
+    """A forest that MLlib trained on the ``FEATURES``. Python can only get at its nodes in the table that it saves."""
+    spark = SparkSession.active()
+    with own_scratch(spark):
+        forest.save(folder := new_folder(spark))
+        nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+        arrays = nodes.selectExpr(
+            "treeID",
+            "id",
+            "greatest(split.featureIndex, 0)",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0)",
+            "greatest(leftChild - id, 0)",
+            "greatest(rightChild - id, 0)",
+            "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5D)",
+        )
+        table = arrays.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+    _, ids, features, thresholds, to_left, to_right, shares = (column.to_numpy() for column in table)
+    places = np.arange(len(ids))
+    return SecretModel(places[ids == 0], features, thresholds, places + to_left, places + to_right, shares, dictionary)
+
+
 def fit_secret_model(
     findings: DataFrame, dictionary: Collection[str], trees: int = TREES, max_depth: int = MAX_DEPTH
 ) -> SecretModel:
@@ -69,29 +92,23 @@ def fit_secret_model(
     Findings without a label or a value are left out, and other nulls count as empty. With no finding to learn
     from, the model removes nothing: every candidate scores 1. Its size is bounded by the trees and their depth.
     """
-    spark, dictionary = findings.sparkSession, frozenset(dictionary)
-    examples = written_copy(_feature_vectors(findings, dictionary))
+    dictionary = frozenset(dictionary)
+    examples = written_copy(feature_vectors(findings, dictionary))
     overall_share = examples.selectExpr("coalesce(avg(label), 1)").first()[0]
     if overall_share in (0, 1):
         leaf = np.zeros(1, np.int64)
         return SecretModel(leaf, leaf, leaf, leaf, leaf, np.array([overall_share]), dictionary)
-    folder = new_folder(spark)
-    RandomForestClassifier(numTrees=trees, maxDepth=max_depth, maxBins=64, seed=0).fit(examples).save(folder)
-
-    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    arrays = nodes.selectExpr(
-        "treeID",
-        "id",
-        "greatest(split.featureIndex, 0)",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0)",
-        "greatest(leftChild - id, 0)",
-        "greatest(rightChild - id, 0)",
-        f"coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), {overall_share}D)",
-    )
-    table = arrays.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
-    _, ids, features, thresholds, to_left, to_right, shares = (column.to_numpy() for column in table)
-    places = np.arange(len(ids))
-    return SecretModel(places[ids == 0], features, thresholds, places + to_left, places + to_right, shares, dictionary)
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, maxBins=64, seed=0).fit(examples)
+    return as_arrays(forest, dictionary)
+
+
+def _not_covered(scored: Iterable[tuple[Candidate, float]], size: int, threshold: float) -> Iterator[tuple]:
+    """The scored candidates of a text of that size, less those that overlap a secret which takes precedence."""
+    taken = bytearray(size)
+    for candidate, score in scored:
+        if taken.find(1, candidate.start, candidate.end) < 0:
+            taken[candidate.start : candidate.end] = bytes([score >= threshold]) * (candidate.end - candidate.start)
+            yield candidate, score
 
 
 def _redacted(text: str, secrets: list[Candidate]) -> str:
@@ -105,13 +122,13 @@ def _scan_batch(batch: pa.RecordBatch, model: SecretModel, threshold: float) ->
     described = np.array([describe(*context, model.dictionary) for context in contexts], float)
     scores = iter(model.scores(described.reshape(-1, len(FEATURES))).tolist())
 
-    findings = []
+    findings, counts = [], np.zeros(len(batch), np.int64)
     for row, candidates in found.items():
-        scored = list(zip(candidates, scores))
+        scored = sorted(_not_covered(zip(candidates, scores), len(texts[row]), threshold))
         findings += [(*candidate, score, score >= threshold) for candidate, score in scored]
         texts[row] = _redacted(texts[row], [candidate for candidate, score in scored if score >= threshold])
-    bounds = offsets_of([len(found.get(row, ())) for row in range(len(batch))])
-    columns = [pa.array(texts, pa.string()), pa.ListArray.from_arrays(bounds, pa.array(findings, _FINDING))]
+        counts[row] = len(scored)
+    columns = [pa.array(texts, pa.string()), pa.ListArray.from_arrays(offsets_of(counts), pa.array(findings, _FINDING))]
     return pa.StructArray.from_arrays(columns, ["text", "findings"])
 
 
@@ -131,8 +148,10 @@ def scan_secrets(
 ) -> DataFrame:
     """From (doc_id, text) to (doc_id, text, findings), where each secret in the text has become '[REDACTED]'.
 
-    ``findings`` lists every candidate as (start, end, kind, score, is_secret), counting the characters of the
-    original text from 0. ``path`` names a column with the file or source of each text. Whole texts are scanned.
+    ``findings`` lists every candidate that no secret covers as (start, end, kind, score, is_secret), counting the
+    characters of the original text from 0. ``path`` names a column with the file or source of each text. Whole texts
+    are scanned, and a value is taken whole however long it is.
+
     Every row gives one row, also if it is repeated or its id is null. A null text stays null and has no findings,
     and a null path counts as empty. Other columns are ignored, and no rows give no rows.
     """

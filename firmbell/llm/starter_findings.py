@@ -32,10 +32,12 @@ _ISSUED_KEYS = (
     ("sk_live_", _ALPHANUMERIC, 24),
     ("xoxb-", _ALPHANUMERIC, 48),
 )
-_CREDENTIAL_NAMES = "access_token api_key apiKey auth client_secret db_password passwd password secret token".split()
+_CREDENTIAL_NAMES = "access_token api_key apiKey auth client_secret DB_PASS passwd password pwd secret token".split()
 _IDENTIFIER_NAMES = "checksum commit digest etag hash integrity md5 order request_id revision sha256 uuid".split()
 _PLACEHOLDERS = ("changeme", "your_api_key_here", "<password>", "${SECRET_TOKEN}", "********", "undefined", REDACTED)
 _ASSIGNMENTS = ('{} = "{}"', "{}={}", "{}: {}", '"{}": "{}",', "{} = '{}'", "export {}={}")
+_OTHER_FORMS = ("login --{} {}", "<{0}>{1}</{0}>")
+_SETTINGS = ("true", "false", "null", "None", "yes", "0", "1", "42", "3600", "v2", "utf-8", "x", "...", "{", "[]", "=")
 
 # Prose has no telling path. Settings hold secrets more often than illustrations and generated files do.
 _PLAIN_PATHS = ("", "crawl", "forum", "src/main.py", "lib/client.js")
@@ -50,43 +52,51 @@ class _Writer:
         self.random = Random(seed)
         self._words = sorted(dictionary) or ["word"]
 
-    def with_secret(self) -> str:
+    def with_secret(self) -> tuple[str, str]:
+        """A line, and the secret in it."""
         choice = self.random.choice
         prefix, alphabet, length = choice(_ISSUED_KEYS)
-        issued = prefix + self._drawn(alphabet, length)
-        password = self._drawn(f"{_ALPHANUMERIC}!#$%&*", self.random.randint(10, 24))
+        issued, password = prefix + self._drawn(alphabet, length), self._password(choice(["", "!#$%&*", "!$,;"]))
         pem_body = "\n".join(self._drawn(_BASE64, 64) for _ in range(self.random.randint(2, 6)))
-        return choice(
+        form, secret = choice(
             [
-                issued,
-                issued,
-                self._assigned(_CREDENTIAL_NAMES, issued),
-                self._assigned(_CREDENTIAL_NAMES, self._noise()),
-                self._assigned(_CREDENTIAL_NAMES, self._noise()),
-                self._assigned(_CREDENTIAL_NAMES, password),
-                f"Authorization: Bearer {self._noise()}",
-                f"postgres://{self._joined('', 1)}:{password}@db.example/app",
-                f"-----BEGIN PRIVATE KEY-----\n{pem_body}\n-----END PRIVATE KEY-----",
+                ("{}", issued),
+                ("{}", issued),
+                (self._assigned(_CREDENTIAL_NAMES, "{}"), issued),
+                (self._assigned(_CREDENTIAL_NAMES, "{}"), self._noise()),
+                (self._assigned(_CREDENTIAL_NAMES, "{}"), self._noise()),
+                (self._assigned(_CREDENTIAL_NAMES, "{}"), password),
+                (f'{choice(_CREDENTIAL_NAMES)} = "{{}}"', self._password("!#$%&*,,;;  ")),
+                (choice(_OTHER_FORMS).format(choice(["password", "token"]), "{}"), choice([password, self._noise()])),
+                ("Authorization: Bearer {}", self._noise()),
+                (f"postgres://{self._joined('.', choice([0, 1, 1, 12]))}:{{}}@db.example/app", password),
+                ("-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----", pem_body),
             ]
         )
+        return form.format(secret), secret
 
     def without_secret(self) -> str:
         choice, count = self.random.choice, self.random.randint(3, 6)
         long_word = "".join(word[: self.random.randint(2, 5)] for word in self.random.choices(self._words, k=count + 5))
+        foreign = "".join(self._drawn(string.ascii_lowercase, choice([1, 1, 2])) + choice("aeiou") for _ in range(12))
+        word = choice([str.lower, str.capitalize, str.upper])(choice([long_word, foreign]))
         identifier = choice([self._joined(choice("_-/"), count), self._joined(" ", count).title().replace(" ", "")])
         stand_in = choice([choice(_PLACEHOLDERS), choice("xX0") * 4 * count, self._joined(choice("._"), count - 2)])
+        prose = word[: self.random.randint(1, 12)] + choice(["", "", "", ".", "!", "?", ")"])
         return choice(
             [
-                choice([long_word, long_word.capitalize(), long_word.upper()]),
-                choice([long_word, long_word.capitalize(), long_word.upper()])[: self.random.randint(20, 24)],
+                word,
+                word[: self.random.randint(16, 24)],
                 identifier + choice(["", "", self._drawn(string.digits, 2), "@mail.example"]),
                 self._drawn(string.digits, self.random.randint(16, 22)),
                 str(uuid.UUID(int=self.random.getrandbits(128))),
                 f"{choice(['', *_IDENTIFIER_NAMES])} {self._drawn(_HEX, choice([32, 40, 64]))}",
                 self._assigned(_IDENTIFIER_NAMES, self._noise()),
                 self._assigned(_CREDENTIAL_NAMES, stand_in),
+                self._assigned(_CREDENTIAL_NAMES, choice([prose, prose, choice(_SETTINGS), self._joined(" ", count)])),
+                choice(_OTHER_FORMS).format(choice(["password", "token"]), choice([stand_in, prose])),
                 f"https://site.example/{choice([identifier, self._drawn(_HEX, 32)])}",
-                f"postgres://user:{choice(['password', *_PLACEHOLDERS])}@localhost/app",
+                f"postgres://user:{choice(['pass', 'password', *_PLACEHOLDERS])}@localhost/app",
             ]
         )
 
@@ -104,6 +114,10 @@ class _Writer:
     def _joined(self, separator: str, count: int) -> str:
         return separator.join(self.random.choices(self._words, k=count))
 
+    def _password(self, symbols: str) -> str:
+        length = self.random.randint(*self.random.choice([(5, 9), (10, 24), (10, 24), (10, 24), (25, 400)]))
+        return self._drawn(_ALPHANUMERIC + symbols, length)
+
     def _noise(self) -> str:
         alphabet = self.random.choice([_HEX, _HEX, _ALPHANUMERIC, _BASE64])
         return self._drawn(alphabet, self.random.choice([24, 32, 40, 64]))
@@ -118,14 +132,14 @@ def vocabulary_words(ranks_path: str) -> frozenset[str]:
     return frozenset(token.decode() for token in tokens if len(token) >= 3 and token.isalpha() and token.islower())
 
 
-def starter_findings(spark: SparkSession, dictionary: Collection[str], lines: int = 6000, seed: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, dictionary: Collection[str], lines: int = 9000, seed: int = 0) -> DataFrame:
     """(path, before, value, after, is_secret) for the candidates in made-up lines, a third of which hold a secret."""
     writer = _Writer(dictionary, seed)
-    labels = [line % 3 == 0 for line in range(lines)]
-    texts = [writer.amid_prose(writer.with_secret() if label else writer.without_secret()) for label in labels]
-    findings = [
-        (writer.path(labels[line]), *candidate.in_context(texts[line]), labels[line])
-        for line, candidates in find_candidates(pa.array(texts)).items()
-        for candidate in candidates
-    ]
+    written = [(writer.without_secret(), "") if line % 3 else writer.with_secret() for line in range(lines)]
+    texts, findings = [writer.amid_prose(line) for line, _ in written], []
+    for line, candidates in find_candidates(pa.array(texts)).items():
+        secret = written[line][1].upper()
+        for before, value, after in (candidate.in_context(texts[line]) for candidate in candidates):
+            if secret in ("", value.upper()):
+                findings.append((writer.path(bool(secret)), before, value, after, bool(secret)))
     return spark.createDataFrame(pa.table(list(zip(*findings)), names=[*FINDING_COLUMNS, "is_secret"])).coalesce(1)
