@@ -6,7 +6,8 @@ WITH vectors AS (
     FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
 scored AS (
     SELECT asked.vec_id AS query_id, offered.vec_id, list_dot_product(asked.vector, offered.vector)::BIGINT AS score
-    FROM vectors asked JOIN vectors offered ON offered.vec_id <> asked.vec_id WHERE asked.vec_id % 50 = 0)
+    FROM vectors asked JOIN vectors offered ON len(offered.vector) = len(asked.vector)
+    WHERE asked.vec_id % 50 = 0 AND offered.vec_id <> asked.vec_id)
 SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
 FROM scored QUALIFY rank <= 5"""
 

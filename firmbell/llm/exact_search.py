@@ -5,93 +5,125 @@ to hold the query's kth. Summed over the tiles, the counts name the bin with the
 range. When bins are one score wide, a last pass keeps what lies above the kth score, and the ties that still fit.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmbell.llm.vectors import (
-    BLOCK_VALUES,
-    commonest_length,
-    finite_vectors,
-    in_blocks,
-    map_tiles,
-    matrix_of,
-    one_per_id,
-    query_blocks,
-    ranked,
-)
+from firmbell.llm.vectors import BLOCK_VALUES, Tiling, finite_vectors, matrix_of, one_per_id, ranked
 from firmbell.sources.scratch import written_copy
 
 # Bits of a score that one pass settles.
 BIN_BITS = 9
 
 _SCORES_AT_ONCE = 2**20
-# Below the first bound inner products fit a signed 64-bit integer twice over; below the second doubles are exact.
-_MAX_SQUARED_LENGTH = 2.0**61
-_EXACT_IN_DOUBLES = 2**53
+_LONG = np.iinfo(np.int64)
+# Squared lengths below which inner products are exact in doubles, and in 64-bit integers. Beyond, a vector is large.
+_EXACT_IN_DOUBLES, _LARGE = 2.0**53, 2.0**62
 
 
-def _quantised(embeddings: DataFrame, scale: int) -> DataFrame:
-    """The vectors as floor(scale * x), with a little more than their squared length as ``bound``."""
+class _Scored(NamedTuple):
+    """Some queries with their scores. One that is ``too_low`` for 64 bits stands as the lowest that is not."""
+
+    queries: pa.Table
+    scores: np.ndarray
+    is_own: np.ndarray
+    too_low: np.ndarray
+
+
+def _quantised(vectors: DataFrame, scale: int) -> DataFrame:
+    """The vectors as floor(scale * x), with a little more than their squared length as ``bound``.
+
+    Large ones stay as they are, for ``_whole_numbers``.
+    """
     bound = f"aggregate(vector, 0D, (total, x) -> total + pow(abs({scale} * x) + 1, 2)) AS bound"
-    bounded = finite_vectors(embeddings).selectExpr("*", bound).where(F.col("bound") < _MAX_SQUARED_LENGTH)
-    return bounded.withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale)))
+    floors = F.expr(f"if(bound < {_LARGE}D, transform(vector, x -> double(floor({scale} * x))), vector)")
+    return vectors.selectExpr("*", bound).withColumn("vector", floors)
 
 
-def _scores(queries: pa.Table, candidates: pa.Table, lift: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Shares of the queries with all their scores, lifted to be positive. A query's own rows get -1."""
-    kind = np.float64 if lift <= _EXACT_IN_DOUBLES else np.int64
-    offered, ids = matrix_of(candidates).astype(kind).T, candidates["vec_id"].to_numpy()
-    step = max(1, _SCORES_AT_ONCE // max(len(ids), 2**BIN_BITS))
-    for start in range(0, len(queries), step):
-        share = queries.slice(start, step)
-        scores = (matrix_of(share).astype(kind) @ offered).astype(np.int64)
-        scores += lift
-        scores[share["vec_id"].to_numpy()[:, None] == ids] = -1
-        yield share, scores
+def _whole_numbers(rows: pa.Table, scale: int) -> np.ndarray:
+    """The quantised vectors in Python's integers, which have no limit."""
+
+    def floor(x: float) -> int:
+        return math.floor(scale * x) if math.isfinite(scale * x) else scale * int(x)
 
+    vectors = zip(matrix_of(rows).tolist(), rows["bound"].to_pylist())
+    return np.array([list(map(int if bound < _LARGE else floor, vector)) for vector, bound in vectors], object)
 
-def _histograms(queries: pa.Table, candidates: pa.Table, lift: int, shift: int) -> pa.Table:
+
+def _scores(queries: pa.Table, candidates: pa.Table, scale: int) -> Iterator[_Scored]:
+    """Shares of the queries with all their scores. Only the pairs with a large vector take slow arithmetic."""
+    bounds = np.concatenate([queries["bound"], candidates["bound"]])
+    kind = np.float64 if bounds.max(where=bounds < _LARGE, initial=0) <= _EXACT_IN_DOUBLES else np.int64
+
+    def ordinary(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        is_large = rows["bound"].to_numpy() >= _LARGE
+        return np.where(is_large[:, None], 0, matrix_of(rows)).astype(kind, copy=False), is_large
+
+    (offered, large_offered), ids = ordinary(candidates), candidates["vec_id"].to_numpy()
+    step = max(1, _SCORES_AT_ONCE // max(len(ids), 2**BIN_BITS))
+    for start in range(0, len(queries), step):
+        asked, large_asked = ordinary(share := queries.slice(start, step))
+        scores = (asked @ offered.T).astype(np.int64)
+        is_own, too_low = share["vec_id"].to_numpy()[:, None] == ids, np.zeros(scores.shape, bool)
+        for rows, columns in ((large_asked, np.ones(len(ids), bool)), (~large_asked, large_offered)):
+            if rows.any() and columns.any():
+                cells = np.ix_(rows, columns)
+                exact = _whole_numbers(share.filter(rows), scale) @ _whole_numbers(candidates.filter(columns), scale).T
+                if ((exact > _LONG.max) & ~is_own[cells]).any():
+                    raise OverflowError("the best score of a query does not fit 64 bits")
+                scores[cells], too_low[cells] = exact.clip(_LONG.min, _LONG.max), exact < _LONG.min
+        yield _Scored(share, scores, is_own, too_low)
+
+
+def _histograms(queries: pa.Table, candidates: pa.Table, scale: int, shift: int) -> pa.Table:
     """The tile's counts in each query's range. Bins under the tile's own kth score cannot hold the global one."""
     tables, width = [], 2**BIN_BITS
-    for share, scores in _scores(queries, candidates, lift):
-        first_bins = share["bin"].to_numpy() << BIN_BITS
-        # Two further bins take what lies below and above the range.
-        bins = np.clip((scores >> shift) - first_bins[:, None], -1, width)
-        bins += np.arange(len(share))[:, None] * (width + 2) + 1
-        counts = np.bincount(bins.ravel(), minlength=len(share) * (width + 2)).reshape(len(share), -1)[:, 1:-1]
+    for share, scores, is_own, _ in _scores(queries, candidates, scale):
+        first_bins = share["lowest"].to_numpy() >> shift
+        # One further bin takes all that lies outside the range. Without their sign, places below it are the highest.
+        bins = np.minimum(((scores >> shift) - first_bins[:, None]).view(np.uint64), width).view(np.int64)
+        bins[is_own] = width
+        bins += np.arange(len(share))[:, None] * (width + 1)
+        counts = np.bincount(bins.ravel(), minlength=len(share) * (width + 1)).reshape(len(share), -1)[:, :-1]
         above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
         query, place = np.nonzero((counts > 0) & (above < share["wanted"].to_numpy()[:, None]))
-        found = [share["vec_id"].take(query), first_bins[query] + place, counts[query, place]]
-        tables.append(pa.table(found, names=["vec_id", "bin", "scores"]))
+        found = [share["vec_id"].take(query), (first_bins[query] + place) << shift, counts[query, place]]
+        tables.append(pa.table(found, names=["vec_id", "lowest", "scores"]))
     return pa.concat_tables(tables)
 
 
 def _narrowed(queries: DataFrame, histograms: DataFrame) -> DataFrame:
-    """The queries with the ``bin`` of their kth score, or else their lowest, and how many are ``wanted`` from it."""
-    counts = histograms.groupBy("vec_id", "bin").agg(F.sum("scores").alias("scores"))
-    above = F.sum("scores").over(Window.partitionBy("vec_id").orderBy(F.desc("bin"))) - F.col("scores")
+    """The queries with the ``lowest`` score of the bin of their kth, or else of their last, and how many are
+    ``wanted`` from that bin."""
+    counts = histograms.groupBy("vec_id", "lowest").agg(F.sum("scores").alias("scores"))
+    above = F.sum("scores").over(Window.partitionBy("vec_id").orderBy(F.desc("lowest"))) - F.col("scores")
     left = counts.join(queries.select("vec_id", "wanted"), "vec_id").withColumn("wanted", F.col("wanted") - above)
-    chosen = left.where("wanted > 0").groupBy("vec_id").agg(F.min("bin").alias("bin"), F.min("wanted").alias("wanted"))
-    return queries.select("vec_id", "vector").join(chosen, "vec_id")
+    chosen = left.where("wanted > 0").groupBy("vec_id").agg(*(F.min(name).alias(name) for name in ("lowest", "wanted")))
+    return queries.drop("lowest", "wanted").join(chosen, "vec_id")
+
 
+def _winners(queries: pa.Table, candidates: pa.Table, scale: int) -> pa.Table:
+    """The tile's candidates above each query's kth score, and as many of the smallest ids at it as are wanted.
 
-def _winners(queries: pa.Table, candidates: pa.Table, lift: int) -> pa.Table:
-    """The tile's candidates above each query's kth score, and as many of the smallest ids at it as are wanted."""
+    A score that is too low for 64 bits is null.
+    """
     tables = []
-    for share, scores in _scores(queries, candidates, lift):
-        kth = share["bin"].to_numpy()
-        query, candidate = np.nonzero(scores >= kth[:, None])
-        reached = scores[query, candidate]
-        tied = reached == kth[query]
+    for share, scores, is_own, too_low in _scores(queries, candidates, scale):
+        kth, wanted = share["lowest"].to_numpy(), share["wanted"].to_numpy()
+        query, candidate = np.nonzero((scores >= kth[:, None]) & ~is_own)
+        candidate = candidate[np.lexsort([too_low[query, candidate], query])]
+        tied = scores[query, candidate] == kth[query]
         ties_before = np.cumsum(tied) - tied
-        fits = ~tied | (ties_before - ties_before[np.searchsorted(query, query)] < share["wanted"].to_numpy()[query])
-        pairs = {"query_id": share["vec_id"].take(query[fits]), "vec_id": candidates["vec_id"].take(candidate[fits])}
-        tables.append(pa.table(pairs | {"score": reached[fits] - lift}))
+        fits = ~tied | (ties_before - ties_before[np.searchsorted(query, query)] < wanted[query])
+        cells = query, candidate = query[fits], candidate[fits]
+        pairs = {"query_id": share["vec_id"].take(query), "vec_id": candidates["vec_id"].take(candidate)}
+        tables.append(pa.table(pairs | {"score": pa.array(scores[cells], mask=too_low[cells])}))
     return pa.concat_tables(tables)
 
 
@@ -100,27 +132,28 @@ def top_inner_products(
 ) -> DataFrame:
     """From two tables of (vec_id, embedding) to (query_id, rank, vec_id, score): each query's k best candidates.
 
-    Each component x becomes floor(scale * x), and the score is the inner product. Ties go to the smaller vec_id, and
-    a query is never matched with its own id. With fewer than k candidates all are returned, and with none no row.
+    Each component x becomes floor(scale * x), and the score is the exact inner product, however large the components
+    are. Only a score among the k best that does not fit 64 bits is an error. A query meets the candidates of its own
+    length, but never its own id, and ties go to the smaller vec_id. With fewer than k candidates all are returned, and
+    with none no row.
 
-    These rows take no part: a null id, a null or empty vector, a null or non-finite component, another length than
-    most candidates have, or components so large that a score could overflow 64 bits. Rows equal in id and quantised
-    vector count once, and of several queries with one id the greatest vector is asked. Other columns are ignored.
+    Rows with a null id or vector, or with a null or non-finite component, take no part. Repeated rows count once, and
+    of several queries with one id the greatest vector is asked. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    offered = written_copy(_quantised(candidates, scale).groupBy("vec_id", "vector").agg(F.max("bound").alias("bound")))
-    length, offered_rows = commonest_length(offered)
-    offered, asked = offered.where(F.size("vector") == length), _quantised(queries, scale)
-    # No inner product is larger than the greater of the two squared lengths.
-    lift = int(offered.select("bound").union(asked.select("bound")).agg(F.max("bound")).first()[0] or 0) + 1
-    blocks = in_blocks(offered.drop("bound"), offered_rows, block_values // length)
-
-    def score_all(state: DataFrame, on_tile: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        return map_tiles(query_blocks(state, block_values // length, blocks), blocks, on_tile, schema)
-
-    state = written_copy(one_per_id(asked, length).selectExpr("*", "0L AS bin", f"{k}L AS wanted"))
-    for shift in reversed(range(0, (2 * lift).bit_length(), BIN_BITS)):
-        count = partial(_histograms, lift=lift, shift=shift)
-        state = written_copy(_narrowed(state, score_all(state, count, "vec_id bigint, bin bigint, scores bigint")))
-    return ranked(score_all(state, partial(_winners, lift=lift), "query_id bigint, vec_id bigint, score bigint"), k)
+    offered = written_copy(_quantised(finite_vectors(candidates), scale).distinct())
+    asked = written_copy(_quantised(one_per_id(finite_vectors(queries)), scale))
+    tiling = Tiling.of(asked, offered, "length", block_values)
+    # No inner product is further from 0 than the greater of the two squared lengths.
+    bound = offered.select("bound").union(asked.select("bound")).agg(F.max("bound")).first()[0] or 0
+    bits = int(min(bound, _LARGE)).bit_length()
+
+    state = asked.selectExpr("*", f"{-(2**bits)}L AS lowest", f"{k}L AS wanted")
+    for shift in reversed(range(0, bits + 1, BIN_BITS)):
+        count = partial(_histograms, scale=scale, shift=shift)
+        histograms = tiling.map(state, offered, count, "vec_id bigint, lowest bigint, scores bigint")
+        state = written_copy(_narrowed(state, histograms))
+    best = tiling.map(state, offered, partial(_winners, scale=scale), "query_id bigint, vec_id bigint, score bigint")
+    overflow = F.raise_error("one of the best scores of a query does not fit 64 bits")
+    return ranked(best, k).withColumn("score", F.coalesce("score", overflow))

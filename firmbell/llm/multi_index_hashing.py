@@ -1,38 +1,30 @@
 """Approximate nearest neighbours by cosine, with multi-index hashing (Norouzi, Punjani and Fleet, 2012).
 
 A rotation learned by iterative quantisation (Gong and Lazebnik, 2011) turns each vector into a 64-bit code. The code
-is split into four substrings, and every shard of the index has a hash table for each. Two codes within a Hamming
-radius r differ by at most about r / 4 bits in some substring, so probing the tables that far finds every such code.
-What is found is reranked by its true cosine.
+is split into four substrings, and the index has a bucket for each value of each. Two codes within a Hamming radius r
+differ by at most about r / 4 bits in some substring, so probing the buckets that far finds every such code. The probes
+are joined to their buckets, and only the vectors whose codes they find are fetched and reranked by their true cosine.
 
 The radius is each query's own. It grows until a vector as near as the kth best so far would lie inside it with the
-stated confidence. So clustered data is searched narrowly and structureless data widely, at the same recall.
+stated confidence. So clustered data is searched narrowly and structureless data widely, at the same recall. A query
+that needs more probes than are worth sending goes to every block of vectors instead, and makes its probes there.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbell.llm.batches import count_values, offsets_of, ranges
-from firmbell.llm.vectors import (
-    BLOCK_VALUES,
-    Blocks,
-    commonest_length,
-    finite_vectors,
-    in_blocks,
-    map_tiles,
-    matrix_of,
-    one_per_id,
-    query_blocks,
-    ranked,
-)
-from firmbell.sources.scratch import written_copy
+from firmbell.llm.vectors import BLOCK_VALUES, Tiling, finite_vectors, matrix_of, one_per_id, ranked
+from firmbell.operators.joins import broadcast_if_few, lookup
+from firmbell.sources.scratch import checkpoint, written_copy
 
 SUBSTRINGS = 4
 SUBSTRING_BITS = 16
@@ -43,10 +35,11 @@ SAMPLE_VALUES = 2**19
 
 # The chance that the radius takes in a vector exactly as near as the kth neighbour. Nearer ones have a better one.
 CONFIDENCE = 0.95
-# All shards are first searched this far, which is cheap. Only queries that this leaves in doubt go further.
-FIRST_RADIUS = 11
+# The radii to which probes are sent in turn, while a query is in doubt. They take 548 and 10,068 probes.
+ROUTED_RADII = (11, 19)
 
 _ROTATION_STEPS = 30
+_FOUND = "query_id bigint, vec_id bigint, score double, radius bigint"
 
 
 class Hasher(NamedTuple):
@@ -55,16 +48,16 @@ class Hasher(NamedTuple):
     centre: np.ndarray
     rotation: np.ndarray
 
-    def codes(self, vectors: np.ndarray) -> np.ndarray:
-        """The code of each row, as a 64-bit integer."""
-        return np.packbits((_unit(vectors) - self.centre) @ self.rotation > 0, axis=1).view("<i8").ravel()
-
 
 class HashIndex(NamedTuple):
-    """Every usable row as (vec_id, vector, code), in shards, with the function that made the codes."""
+    """Stored tables: every usable row with its code, and each distinct code under its four ``buckets``, with the
+    ``shard`` of neighbouring codes that it belongs to. ``planes`` are the ``Hasher`` of each vector length, and
+    ``encoding`` is how vectors meet them."""
 
-    hasher: Hasher
-    shards: Blocks
+    vectors: DataFrame
+    buckets: DataFrame
+    planes: DataFrame
+    encoding: Tiling
 
 
 def _rescaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +75,7 @@ def learn_hasher(sample: np.ndarray) -> Hasher:
     """Keep the main directions of a sample, and turn them so that taking signs loses as little as possible."""
     unit = _unit(sample)
     centred = unit - (centre := unit.mean(axis=0))
-    directions = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -CODE_BITS:]
+    directions = np.linalg.svd(centred, full_matrices=False).Vh[:CODE_BITS].T
     projected = centred @ directions
     wanted = np.random.default_rng(0).normal(size=(directions.shape[1], CODE_BITS))
     for _ in range(_ROTATION_STEPS):
@@ -93,7 +86,7 @@ def learn_hasher(sample: np.ndarray) -> Hasher:
 
 
 class SubstringTables:
-    """One hash table for each substring of the codes of a shard."""
+    """One hash table for each substring of the codes of a block."""
 
     def __init__(self, codes: np.ndarray):
         self._codes = codes.view("<u8")
@@ -145,64 +138,159 @@ def _angles_covered(confidence: float) -> np.ndarray:
     return np.append(math.pi * np.where(within >= confidence, parted, 0).max(axis=0)[:-1], np.inf)
 
 
-def _search_tile(queries: pa.Table, shard: pa.Table, hasher: Hasher, k: int, covered: np.ndarray) -> pa.Table:
-    """Each query's k best in a shard, within its ``reach``, and the ``radius`` that covers vectors as near as each."""
-    tables, ids = SubstringTables(shard["code"].to_numpy()), shard["vec_id"].to_numpy()
-    vectors, lengths = _rescaled(matrix_of(shard))
-    asked, asked_lengths = _rescaled(matrix_of(queries))
-    from_centre = np.maximum(np.linalg.norm(_unit(asked) - hasher.centre, axis=1), np.finfo(float).eps)
-    query_ids, reaches = queries["vec_id"].to_pylist(), queries["reach"].to_pylist()
-    codes = hasher.codes(asked).tolist()
-
-    def radii(query: int, cosines: np.ndarray) -> np.ndarray:
+class _Reranker:
+    """The k best by their cosine, for each query of a tile, among the rows that it has been ``offered``."""
+
+    def __init__(self, queries: pa.Table, rows: pa.Table, k: int, covered: np.ndarray, reranked: Accumulator | None):
+        self._k, self._covered, self._reranked = k, covered, reranked
+        self._ids, (self._vectors, self._lengths) = rows["vec_id"].to_numpy(), _rescaled(matrix_of(rows))
+        self._query_ids, self._from_centre = queries["vec_id"].to_numpy(), queries["from_centre"].to_numpy()
+        self._asked, self._asked_lengths = _rescaled(matrix_of(queries))
+        self._best = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
+
+    def offer(self, query: int, rows: np.ndarray) -> int:
+        """Rerank further rows, and return the radius that covers vectors as near as the kth best."""
+        rows = rows[self._ids[rows] != self._query_ids[query]]
+        if self._reranked is not None:
+            self._reranked.add(len(rows))
+        products = (self._vectors[rows] * self._asked[query]).sum(axis=1)
+        found = rows, products / (self._lengths[rows] * self._asked_lengths[query])
+        best, cosines = self._best[query] = tuple(map(np.concatenate, zip(self._best[query], found)))
+        if len(best) < self._k:
+            return CODE_BITS
+        leading = np.flatnonzero(cosines >= np.partition(cosines, -self._k)[-self._k])
+        kept = leading[np.lexsort([best[leading], -cosines[leading]])[: self._k]]
+        self._best[query] = best[kept], cosines[kept]
+        return int(self._radii(query, cosines[kept[-1]]))
+
+    def results(self) -> pa.Table:
+        """Each query's best, with the ``radius`` that covers vectors as near as each."""
+        queries = np.repeat(np.arange(len(self._best)), [len(best) for best, _ in self._best])
+        best, cosines = map(np.concatenate, zip(*self._best))
+        columns = [self._query_ids[queries], self._ids[best], cosines, self._radii(queries, cosines)]
+        return pa.table(columns, names=["query_id", "vec_id", "score", "radius"])
+
+    def _radii(self, queries: np.ndarray | int, cosines: np.ndarray) -> np.ndarray:
         chords = np.sqrt(np.maximum(2 - 2 * cosines, 0))
-        return np.searchsorted(covered, 2 * np.arcsin(np.minimum(chords / (2 * from_centre[query]), 1)))
+        return np.searchsorted(self._covered, 2 * np.arcsin(np.minimum(chords / (2 * self._from_centre[queries]), 1)))
 
-    def search(query: int) -> tuple[np.ndarray, ...]:
-        ball, needed = HammingBall(tables, codes[query]), reaches[query]
-        best, cosines = np.empty(0, np.int64), np.empty(0)
-        while ball.radius < needed:
-            rows = ball.grow_to(min(max(ball.radius + SUBSTRINGS, FIRST_RADIUS), needed))
-            rows = rows[ids[rows] != query_ids[query]]
-            found = (vectors[rows] * asked[query]).sum(axis=1) / (lengths[rows] * asked_lengths[query])
-            best, cosines = np.concatenate([best, rows]), np.concatenate([cosines, found])
-            if len(best) >= k:
-                leading = np.flatnonzero(cosines >= np.partition(cosines, -k)[-k])
-                kept = leading[np.lexsort([best[leading], -cosines[leading]])[:k]]
-                best, cosines = best[kept], cosines[kept]
-                needed = min(needed, int(radii(query, cosines[-1])))
-        return np.full(len(best), query_ids[query]), ids[best], cosines, radii(query, cosines)
 
-    columns = map(np.concatenate, zip(*map(search, range(len(queries)))))
-    return pa.table(list(columns), names=["query_id", "vec_id", "score", "radius"])
+_RerankerOf = Callable[[pa.Table, pa.Table], _Reranker]
+
+
+def _rerank_found(queries: pa.Table, rows: pa.Table, start: _RerankerOf) -> pa.Table:
+    """The best of the rows that have one of the ``codes`` which each query's probes found."""
+    reranker, codes = start(queries, rows), rows["code"].to_numpy()
+    by_code = np.argsort(codes)
+    for query, found in enumerate(queries["codes"].to_numpy()):
+        starts, ends = (np.searchsorted(codes, found, side, by_code) for side in ("left", "right"))
+        reranker.offer(query, by_code[ranges(starts, ends - starts)])
+    return reranker.results()
+
+
+def _probe_block(queries: pa.Table, rows: pa.Table, start: _RerankerOf) -> pa.Table:
+    """The best of a block within each query's ``reach``, probing ring by ring until the radius is enough."""
+    reranker, tables = start(queries, rows), SubstringTables(rows["code"].to_numpy())
+    for query, (code, needed) in enumerate(zip(queries["code"].to_pylist(), queries["reach"].to_pylist())):
+        ball = HammingBall(tables, code)
+        while ball.radius < needed:
+            ring = ball.grow_to(min(max(ball.radius + SUBSTRINGS, ROUTED_RADII[-1]), needed))
+            needed = min(needed, reranker.offer(query, ring))
+    return reranker.results()
 
 
 def _with_direction(embeddings: DataFrame) -> DataFrame:
     return finite_vectors(embeddings).where("exists(vector, x -> x <> 0)")
 
 
+def _learn_planes(sample: pa.Table, sample_values: int) -> pa.Table:
+    """The centre as the vector with id 0, followed by the columns of the rotation."""
+    length = sample["length"][0].as_py()
+    drawn = sample.sort_by([("lot", "ascending"), ("vec_id", "ascending")]).slice(0, max(1, sample_values // length))
+    centre, rotation = learn_hasher(matrix_of(drawn))
+    planes = {"vec_id": np.arange(CODE_BITS + 1), "vector": [centre, *np.ascontiguousarray(rotation.T)]}
+    return pa.table(planes | {"length": pa.repeat(sample["length"][0], CODE_BITS + 1)})
+
+
+def _encode(rows: pa.Table, planes: pa.Table) -> pa.Table:
+    centre, normals = np.split(matrix_of(planes), [1])
+    centred = _unit(matrix_of(rows)) - centre
+    columns = {name: rows[name] for name in ("vec_id", "vector", "length")}
+    columns["code"] = np.packbits(centred @ normals.T > 0, axis=1).view("<i8").ravel()
+    return pa.table(columns | {"from_centre": np.maximum(np.linalg.norm(centred, axis=1), np.finfo(float).eps)})
+
+
+def _with_codes(vectors: DataFrame, planes: DataFrame, encoding: Tiling) -> DataFrame:
+    schema = "vec_id bigint, vector array<double>, length int, code bigint, from_centre double"
+    return written_copy(encoding.map(vectors, planes, _encode, schema))
+
+
+def _in_buckets(coded: DataFrame) -> DataFrame:
+    """Each row once for each ``substring``, with a ``bucket`` that joins the length, that number and its value."""
+    value = f"shiftright(code, substring * {SUBSTRING_BITS}) & {2**SUBSTRING_BITS - 1}"
+    bucket = f"shiftleft({SUBSTRINGS}L * length + substring, {SUBSTRING_BITS}) | ({value}) AS bucket"
+    return coded.selectExpr("*", f"explode(sequence(0, {SUBSTRINGS - 1})) AS substring").selectExpr("*", bucket)
+
+
 def build_index(
     embeddings: DataFrame, sample_values: int = SAMPLE_VALUES, shard_values: int = BLOCK_VALUES
 ) -> HashIndex:
-    """Index all rows of (vec_id, embedding). Only the rotation is fitted on a sample, of ``sample_values`` components.
+    """Index all rows of (vec_id, embedding), those of each length by themselves.
 
-    These rows take no part: a null id, a null, empty or zero vector, a null or non-finite component, or another
-    length than most have. Repeated rows count once. Other columns are ignored, and no rows give an empty index.
+    Only the rotation of a length is fitted on a sample, of ``sample_values`` components. Rows with a null id, a null,
+    empty or zero vector, or a null or non-finite component take no part. Repeated rows count once. Other columns are
+    ignored, and no rows give an empty index.
     """
-    vectors = _with_direction(embeddings)
-    length, rows = commonest_length(vectors)
-    vectors = vectors.where(F.size("vector") == length)
-
-    wanted, lot = max(1, sample_values // length), F.pmod(F.xxhash64("vector", "vec_id"), F.lit(max(rows, 1)))
-    sample = vectors.where(lot < 2 * wanted).orderBy(lot, "vec_id").limit(wanted).toArrow()
-    hasher = learn_hasher(matrix_of(sample) if len(sample) else np.eye(length))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield batch.append_column("code", pa.array(hasher.codes(matrix_of(batch))))
-
-    coded = vectors.distinct().mapInArrow(encode, "vec_id bigint, vector array<double>, code bigint")
-    return HashIndex(hasher, in_blocks(written_copy(coded), rows, shard_values // length))
+    vectors = written_copy(_with_direction(embeddings).distinct())
+    sizes = broadcast_if_few(checkpoint(vectors.groupBy("length").count()))
+    # Twice as many lots are drawn as are needed, and so many more that no length can come away empty.
+    lots = lookup(vectors, sizes, "length").withColumn("lot", F.expr("pmod(xxhash64(vector, vec_id), count)"))
+    sample = lots.where(f"lot < 2 * ({sample_values} div length) + {CODE_BITS}").groupBy("length")
+    learned = sample.applyInArrow(
+        lambda drawn: _learn_planes(drawn, sample_values), "vec_id bigint, vector array<double>, length int"
+    )
+    blocks = (f"ceil(count * length / {shard_values}) AS query_blocks", "1L AS candidate_blocks")
+    planes, encoding = written_copy(learned), Tiling("length", sizes.selectExpr("length", *blocks))
+    coded = _with_codes(vectors, planes, encoding)
+
+    shards = (sizes.selectExpr("sum(count * length)").first()[0] or 0) // shard_values + 1
+    codes = coded.select("length", "code").distinct().repartitionByRange(shards, "length", "code")
+    buckets = _in_buckets(codes.withColumn("shard", F.spark_partition_id())).select("bucket", "code", "shard")
+    return HashIndex(coded, written_copy(buckets), planes, encoding)
+
+
+def codes_within(buckets: DataFrame, queries: DataFrame, widest: int) -> DataFrame:
+    """(vec_id, length, shard, codes): all indexed codes within each query's ``reach``, or within ``widest`` if less."""
+    flips = np.flatnonzero(np.bitwise_count(np.arange(2**SUBSTRING_BITS)) <= widest // SUBSTRINGS)
+    # Each query is about to become thousands of probes, which Spark cannot foresee.
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    coded = queries.selectExpr("vec_id", "length", "code", f"least(reach, {widest}) AS radius")
+    probes = (
+        _in_buckets(coded.repartition(tasks, "vec_id"))
+        .selectExpr("*", f"explode(from_json('{flips.tolist()}', 'array<int>')) AS flips")
+        .where(f"{SUBSTRINGS} * bit_count(flips) + substring <= radius")
+        .selectExpr("vec_id", "length", "code AS own_code", "radius", "bucket ^ flips AS bucket")
+    )
+    found = lookup(probes, buckets, "bucket", "inner").where("bit_count(code ^ own_code) <= radius")
+    return found.groupBy("vec_id", "length", "shard").agg(F.collect_set("code").alias("codes"))
+
+
+def _rerank(index: HashIndex, asked: DataFrame, found: DataFrame, start: _RerankerOf, block_values: int) -> DataFrame:
+    """Bring each query to the shards in which it ``found`` codes, together with just the vectors that have those."""
+    found = found.withColumn("cell", F.expr("shiftleft(bigint(shard), 32) | length"))
+    routed = lookup(found.drop("length"), asked, "vec_id", "inner")
+    survivors = written_copy(found.selectExpr("cell", "length", "explode(codes) AS code").distinct())
+    fetched = lookup(index.vectors, broadcast_if_few(survivors), ["length", "code"], "inner")
+    tiling = Tiling.of(found, fetched, "cell", block_values, values="length + size(codes)")
+    return written_copy(tiling.map(routed, fetched, partial(_rerank_found, start=start), _FOUND))
+
+
+def _with_reach(asked: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """The queries with their ``reach`` cut to the radius that covers their kth best, if they have one."""
+    place = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY radius)")
+    kth = best.withColumn("place", place).where(F.col("place") == k).selectExpr("query_id AS vec_id", "radius")
+    narrowed = asked.join(kth, "vec_id", "left").withColumn("reach", F.least("reach", "radius"))
+    return written_copy(narrowed.drop("radius"))
 
 
 def nearest_neighbours(
@@ -211,25 +299,24 @@ def nearest_neighbours(
     k: int,
     confidence: float = CONFIDENCE,
     block_values: int = BLOCK_VALUES,
+    reranked: Accumulator | None = None,
 ) -> DataFrame:
     """From (vec_id, embedding) to (query_id, rank, vec_id, score): the k nearest found, with their exact cosine.
 
-    Ties go to the smaller vec_id, and a query is never matched with its own id. With fewer than k candidates all
-    are returned, and with none no row. Queries take part under the same conditions as indexed rows, and of several
-    with one id the greatest vector is asked.
+    A query meets the vectors of its own length, but never its own id, and ties go to the smaller vec_id. With fewer
+    than k candidates all are returned, and with none no row. Queries take part under the same conditions as indexed
+    rows, and of several with one id the greatest vector is asked. ``reranked`` counts the cosines that are worked out.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    length = len(index.hasher.centre)
-    search_tile = partial(_search_tile, hasher=index.hasher, k=k, covered=_angles_covered(confidence))
-
-    def search(asked: DataFrame) -> DataFrame:
-        blocks = query_blocks(asked, block_values // length, index.shards)
-        return map_tiles(blocks, index.shards, search_tile, "query_id long, vec_id long, score double, radius long")
-
-    asked = written_copy(one_per_id(_with_direction(queries), length))
-    near = written_copy(search(asked.withColumn("reach", F.lit(FIRST_RADIUS))))
-    place = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY radius)")
-    kth = near.withColumn("place", place).where(F.col("place") == k).selectExpr("query_id AS vec_id", "radius AS reach")
-    in_doubt = asked.join(kth, "vec_id", "left").fillna({"reach": CODE_BITS}).where(F.col("reach") > FIRST_RADIUS)
-    return ranked(near.union(search(written_copy(in_doubt))).drop("radius").distinct(), k)
+    start = partial(_Reranker, k=k, covered=_angles_covered(confidence), reranked=reranked)
+    buckets, results = broadcast_if_few(index.buckets), []
+    asked = _with_codes(one_per_id(_with_direction(queries)), index.planes, index.encoding)
+    asked = asked.selectExpr("*", f"{CODE_BITS}L AS reach")
+    for radius in ROUTED_RADII:
+        if not (found := written_copy(codes_within(buckets, asked, radius))).isEmpty():
+            results.append(_rerank(index, asked, found, start, block_values))
+            asked = _with_reach(asked, results[-1], k).where(F.col("reach") > radius)
+    tiling = Tiling.of(asked, index.vectors, "length", block_values)
+    results.append(tiling.map(asked, index.vectors, partial(_probe_block, start=start), _FOUND))
+    return ranked(reduce(DataFrame.union, results).drop("radius").distinct(), k)

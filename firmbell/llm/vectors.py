@@ -9,73 +9,75 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Components in a block of queries or of candidates. Each block is sent to every block of the other side.
+from firmbell.operators.joins import broadcast_if_few, lookup
+from firmbell.sources.scratch import checkpoint
+
+# Components in a block of queries or of candidates.
 BLOCK_VALUES = 2**21
 
 _FEWEST_QUERIES_PER_TILE = 128
 
 
-class Blocks(NamedTuple):
-    """Rows with a column ``block`` that numbers them, from 0, into ``count`` blocks of about equal size."""
-
-    rows: DataFrame
-    count: int
-
-
 def finite_vectors(embeddings: DataFrame) -> DataFrame:
-    """(vec_id, vector) in double precision, for the rows that have an id and whose components are all finite."""
+    """(vec_id, vector, length) in double precision, for the rows that have an id and only finite components."""
     rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("vector"))
     finite = "forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
-    return rows.where(f"vec_id IS NOT NULL AND size(vector) > 0 AND {finite}")
-
-
-def commonest_length(vectors: DataFrame) -> tuple[int, int]:
-    """The number of components that most vectors have, the larger on a tie, and how many have it."""
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-    return tuple(lengths.orderBy(F.desc("count"), F.desc("length")).first() or (1, 0))
+    return rows.where(f"vec_id IS NOT NULL AND {finite}").withColumn("length", F.size("vector"))
 
 
-def one_per_id(queries: DataFrame, length: int) -> DataFrame:
-    """The queries of that length. Of several under one id, the greatest vector is taken."""
-    return queries.where(F.size("vector") == length).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+def one_per_id(queries: DataFrame) -> DataFrame:
+    """Of several ``finite_vectors`` under one id, the greatest."""
+    return queries.groupBy("vec_id").agg(F.max("vector").alias("vector")).withColumn("length", F.size("vector"))
 
 
-def in_blocks(distinct: DataFrame, rows: int, rows_per_block: int) -> Blocks:
-    """Deal that many distinct rows into blocks. Neither a repeated id nor a repeated vector can fill one."""
-    count = max(1, -(-rows // max(1, rows_per_block)))
-    return Blocks(distinct.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(count))), count)
+class Tiling(NamedTuple):
+    """Only queries and candidates with the same value of ``key`` meet. ``blocks`` has a row for each such value, with
+    the numbers of ``query_blocks`` and ``candidate_blocks`` that its rows are dealt into."""
 
+    key: str
+    blocks: DataFrame
 
-def query_blocks(queries: DataFrame, most_rows: int, candidates: Blocks) -> Blocks:
-    """Stored queries in blocks as large as allowed, or in smaller ones if there would be fewer tiles than cores."""
-    rows, wanted = queries.count(), -(-queries.sparkSession.sparkContext.defaultParallelism // candidates.count)
-    return in_blocks(queries, rows, min(most_rows, max(_FEWEST_QUERIES_PER_TILE, -(-rows // wanted))))
+    @classmethod
+    def of(cls, queries: DataFrame, candidates: DataFrame, key: str, block_values: int, values: str = "length"):
+        """Blocks as large as allowed, or smaller ones of queries if there would be fewer tiles than cores.
 
+        ``values`` is the SQL for how many values a query brings along.
+        """
+        asked = queries.groupBy(key).agg(F.count("*").alias("queries"), F.expr(f"sum({values}) AS asked"))
+        offered = candidates.groupBy(key).agg(F.expr(f"ceil(sum(length + 1) / {block_values}) AS candidate_blocks"))
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        for_cores = f"least(ceil({cores} / candidate_blocks), ceil(queries / {_FEWEST_QUERIES_PER_TILE}))"
+        query_blocks = f"greatest(ceil((asked + queries) / {block_values}), {for_cores}) AS query_blocks"
+        blocks = checkpoint(asked.join(offered, key).selectExpr(key, query_blocks, "candidate_blocks"))
+        return cls(key, broadcast_if_few(blocks))
 
-def map_tiles(
-    queries: Blocks, candidates: Blocks, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Apply a function to every block of queries with every block of candidates, the latter sorted by vec_id.
+    def map(
+        self, queries: DataFrame, candidates: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Apply a function to every block of queries with every block of their candidates, sorted by vec_id.
 
-    Nothing is broadcast, so both sides may grow with the data, and a task holds one block of each.
-    """
+        No vector is broadcast, so both sides may grow with the data, and a task holds one block of each. Neither a
+        repeated id nor a repeated vector can fill a block.
+        """
 
-    def copies(side: Blocks, own: str, other: str, others: int) -> DataFrame:
-        numbers = F.explode(F.expr(f"sequence(0L, {others - 1}L)"))
-        return side.rows.withColumnRenamed("block", own).withColumn(other, numbers)
+        def copies(side: DataFrame, own: str, other: str) -> DataFrame:
+            block = f"pmod(xxhash64(vec_id, vector), {own}s) AS {own}"
+            others = f"explode(sequence(0L, {other}s - 1)) AS {other}"
+            return lookup(side, self.blocks, self.key, "inner").selectExpr(*side.columns, block, others)
 
-    def on_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return function(asked, offered.sort_by("vec_id")) if len(asked) and len(offered) else pa.table({})
+        def on_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
+            return function(asked, offered.sort_by("vec_id")) if len(asked) and len(offered) else pa.table({})
 
-    tile = ("query_block", "candidate_block")
-    left = copies(queries, *tile, candidates.count).groupBy(*tile)
-    right = copies(candidates, *reversed(tile), queries.count).groupBy(*tile)
-    return left.cogroup(right).applyInArrow(on_tile, schema)
+        tile = ("query_block", "candidate_block")
+        left = copies(queries, *tile).groupBy(self.key, *tile)
+        right = copies(candidates, *reversed(tile)).groupBy(self.key, *tile)
+        return left.cogroup(right).applyInArrow(on_tile, schema)
 
 
 def matrix_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The column ``vector`` of at least one row, as a matrix."""
-    return np.asarray(pc.list_flatten(rows["vector"])).reshape(len(rows), -1)
+    components = np.asarray(pc.list_flatten(rows["vector"]))
+    return components.reshape(len(rows), len(components) // len(rows))
 
 
 def ranked(found: DataFrame, k: int) -> DataFrame:

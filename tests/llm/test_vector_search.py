@@ -1,6 +1,7 @@
 """The two searches against scoring every pair."""
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -11,20 +12,21 @@ from firmbell.llm.multi_index_hashing import (
     HammingBall,
     SubstringTables,
     build_index,
+    codes_within,
     learn_hasher,
     nearest_neighbours,
 )
+from firmbell.llm.vectors import Tiling
 from tests.llm.support import bag, embeddings, run_sql
 
 UNUSABLE = [
     (901, None),
-    (902, []),
     (903, [1.0, None, 1.0]),
     (904, [math.nan, 1.0, 1.0]),
     (905, [1.0, -math.inf, 1.0]),
-    (906, [1.0, 1.0]),
     (None, [1.0, 1.0, 1.0]),
 ]
+ALONE_IN_THEIR_LENGTH = [(902, []), (906, [1.0, 1.0])]
 
 
 def plain_top(vectors: dict[int, np.ndarray], asked, k: int) -> list[tuple]:
@@ -54,11 +56,39 @@ def test_exact_search_with_ties_copies_and_large_scores(spark, scale, k, block_v
     vectors = np.random.default_rng(scale).normal(size=(300, 3))
     vectors[::3], vectors[1] = vectors[0], 0
     rows = [(vec_id - 20, vector) for vec_id, vector in enumerate(vectors.tolist())]
-    table = embeddings(spark, [*rows, *rows[:30], *UNUSABLE, (907, [1e30, 0.0, 0.0])])
+    table = embeddings(spark, [*rows, *rows[:30], *UNUSABLE, *ALONE_IN_THEIR_LENGTH])
     found = top_inner_products(table.where("vec_id < 100 OR vec_id > 900"), table, k, scale, block_values)
     assert bag(found) == bag(plain_top(quantised(rows, scale), range(-20, 100), k))
 
 
+def test_large_vectors_are_scored_exactly(spark):
+    """Among them are scores that cancel beyond the range of doubles, and some that are too low to be returned."""
+    vectors = [[1e7, 0], [0, 1e7], [1, 2], [3, -0.5], [2.0**40 + 0.5, -0.01], [-1e30, -1e30]]
+    vectors += [[2.0**1020, 2.0**1020, 3], [1, -1, 0.5], [2, -2, -1]]
+    whole = [np.array([math.floor(256 * Fraction(x)) for x in vector], object) for vector in vectors]
+    table, numbered = embeddings(spark, list(enumerate(vectors))), list(enumerate(whole))
+    expected = plain_top(dict(numbered[:6]), [1, 2, 3], 4) + plain_top(dict(numbered[6:]), [6, 7, 8], 4)
+    assert bag(top_inner_products(table.where("vec_id NOT IN (0, 4, 5)"), table, 4, 256)) == bag(expected)
+
+
+@pytest.mark.parametrize("component", [1e30, -1e30])
+def test_a_wanted_score_beyond_64_bits_is_an_error(spark, component):
+    table = embeddings(spark, [(1, [1.0]), (2, [component])])
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        top_inner_products(table, table, 1, 256).collect()
+
+
+def test_vectors_of_each_length_are_searched_by_themselves(spark):
+    random = np.random.default_rng(0)
+    groups = [list(enumerate(random.normal(size=size).tolist(), first)) for first, size in [(0, (50, 3)), (50, (9, 5))]]
+    table = embeddings(spark, sum(groups, []))
+    exact = [row for rows in groups for row in plain_top(quantised(rows, 256), dict(rows), 2)]
+    assert bag(top_inner_products(table, table, 2, 256)) == bag(exact)
+    nearest = [row for rows in groups for row in plain_top(directions(rows), dict(rows), 2)]
+    found = nearest_neighbours(build_index(table), table, 2).collect()
+    assert len(found) == len(nearest) and recall(found, nearest) >= 0.95
+
+
 def test_fewer_candidates_than_wanted_are_all_returned(spark):
     rows = [(1, [1.0, 0.0]), (2, [-1.0, 0.0]), (3, [0.0, 2.0])]
     table = embeddings(spark, rows)
@@ -100,16 +130,36 @@ def test_recall_on_scattered_clustered_and_off_centre_vectors(spark, length, clu
     rows = list(enumerate(vectors.tolist()))
     table, unit = embeddings(spark, rows), directions(rows)
     index = build_index(table, sample_values=600 * length, shard_values=800 * length)
-    assert index.shards.rows.count() == len(rows)
+    assert index.vectors.count() == len(rows)
     found = nearest_neighbours(index, table.where("vec_id % 20 = 0"), 5, block_values=40 * length).collect()
     assert recall(found, plain_top(unit, range(0, 1500, 20), 5)) >= 0.9
     cosines = [unit[row.query_id] @ unit[row.vec_id] for row in found]
     assert [row.score for row in found] == pytest.approx(cosines, abs=1e-12)
 
 
+def test_clustered_queries_meet_only_what_their_probes_find(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    vectors = np.tile(random.normal(size=(200, 64)), (20, 1)) + 0.3 * random.normal(size=(4000, 64))
+    table = embeddings(spark, rows := list(enumerate(vectors.tolist())))
+    index = build_index(table, shard_values=250 * 64)
+    codes = dict(index.vectors.select("vec_id", "code").collect())
+    probed = codes_within(index.buckets, index.vectors.where("vec_id < 60").selectExpr("*", "vec_id % 30 AS reach"), 19)
+    apart = {(n, code): ((code ^ codes[n]) % 2**64).bit_count() for n in range(60) for code in codes.values()}
+    within = [pair for pair, bits in apart.items() if bits <= min(pair[0] % 30, 19)]
+    assert bag(probed.selectExpr("vec_id", "explode(codes)")) == bag(within)
+
+    on_tiles, sent, reranked = Tiling.map, [], spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(Tiling, "map", lambda *given: sent.append(given[1].count()) or on_tiles(*given))
+    found = nearest_neighbours(index, table.where("vec_id < 100"), 5, reranked=reranked).collect()
+    assert recall(found, plain_top(directions(rows), range(100), 5)) >= 0.95
+    _, *to_shards, to_every_block = sent
+    assert sum(to_shards) < 100 * 16 / 3 and to_every_block == 0
+    assert 0 < reranked.value < 0.01 * 100 * len(rows)
+
+
 def test_copies_tie_by_id_and_odd_vectors_take_no_part(spark):
     rows = [(vec_id, [1.0, 2.0, 3.0]) for vec_id in range(40)] + [(50, [2.0**900, 2.0**901, 3 * 2.0**900])]
-    table = embeddings(spark, [*rows, *rows[:5], *UNUSABLE, (907, [0.0, -0.0, 0.0])])
+    table = embeddings(spark, [*rows, *rows[:5], *UNUSABLE, *ALONE_IN_THEIR_LENGTH, (907, [0.0, -0.0, 0.0])])
     index = build_index(table, shard_values=30)
     found = nearest_neighbours(index, table.where("vec_id = 1 OR vec_id >= 50"), 3).collect()
     assert bag(row[:3] for row in found) == bag([(1, 1, 0), (1, 2, 2), (1, 3, 3), (50, 1, 0), (50, 2, 1), (50, 3, 2)])
