@@ -5,9 +5,10 @@
    occurrence. So the commonest phrase weighs no more there than one entry per block, and no text is moved.
 3. The entries of frequent fingerprints go back to their blocks. Phrases of three and more words take a second turn,
    in which only those are sent whose pairs of words have all come back, as no other can be frequent.
-4. The text at those pointers is read and counted by its spelling, which parts phrases whose fingerprints collide.
+4. The text at those pointers is read and sent to the fingerprint's bucket, which counts it by its spelling. That parts
+   phrases whose fingerprints collide, and only the phrases that are then still frequent become rows.
 
-Nothing is broadcast or collected, and a collision costs a little time but never changes a count.
+No phrase is broadcast or collected, and a collision costs a little time but never changes a count.
 """
 
 import math
@@ -17,12 +18,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbell.llm.batches import cut_binary, flat_bytes, run_starts
+from firmbell.llm.batches import cut_binary, flat_bytes, offsets_of, run_starts
 from firmbell.llm.phrase_blocks import BLOCK_SCHEMA, Block, gather_blocks
 from firmbell.operators.joins import lookup
+from firmbell.operators.ordering import number_rows_in_groups
 from firmbell.sources.scratch import written_copy
 
 UNKNOWN_LANGUAGE = "und"
@@ -30,8 +32,9 @@ SCORE_SCALE = 1000
 
 # The numbers of a block's entries in one bucket travel as binary values of this type, one value per field.
 _FIELD = np.dtype("<u4")
-_POINTERS = "block bigint, length bigint, starts binary, counts binary"
-_ENTRIES = f"{_POINTERS}, bucket bigint, fingerprints binary"
+_POINTERS = "block bigint, length bigint, starts binary, counts binary, bucket bigint"
+_ENTRIES = f"{_POINTERS}, fingerprints binary"
+_SPELT = "lang string, length bigint, bucket bigint, counts binary, sizes binary, letters binary"
 
 
 class PhraseSettings(NamedTuple):
@@ -73,7 +76,8 @@ def _frequent_pointers(entries: DataFrame, min_count: int) -> DataFrame:
         kept = np.flatnonzero(np.bincount(distinct, counts)[distinct] >= min_count)
         bounds = np.searchsorted(kept, offsets)
         pointers = {name: cut_binary(_numbers(bucket[name])[0][kept], bounds) for name in ("starts", "counts")}
-        return pa.table({"block": bucket["block"], "length": bucket["length"], **pointers}).filter(np.diff(bounds) > 0)
+        places = {name: bucket[name] for name in ("block", "length", "bucket")}
+        return pa.table(places | pointers).filter(np.diff(bounds) > 0)
 
     return written_copy(entries.groupBy("length", "bucket").applyInArrow(select, _POINTERS))
 
@@ -99,15 +103,34 @@ def _at_pointers(
 
 
 def _spelt_out(_: int, block: Block, pointed: pa.Table) -> list[pa.RecordBatch]:
+    """The rows of pointers with the ``letters`` of their phrases end to end, and the ``sizes`` of those."""
     batches = []
     for length in pointed["length"].unique().to_pylist():
         own = pointed.filter(pc.equal(pointed["length"], length))
-        starts, counts = (_numbers(own[name])[0].astype(np.int64) for name in ("starts", "counts"))
-        columns = {"lang": pa.repeat(block.lang, len(starts)), "phrase": block.phrases(starts, length), "count": counts}
-        batches.append(pa.record_batch(columns))
+        starts, bounds = _numbers(own["starts"])
+        letters, offsets = flat_bytes(block.phrases(starts.astype(np.int64), length))
+        columns = {"lang": pa.repeat(block.lang, len(own))}
+        columns |= {name: own[name].combine_chunks() for name in ("length", "bucket", "counts")}
+        columns["sizes"] = cut_binary(np.diff(offsets).astype(_FIELD), bounds)
+        batches.append(pa.record_batch(columns | {"letters": cut_binary(letters, offsets[bounds])}))
     return batches
 
 
+def _verified(spelt: DataFrame, min_count: int) -> DataFrame:
+    """(lang, phrase, count) for the spellings that reach the count."""
+
+    def count(bucket: pa.Table) -> pa.Table:
+        (sizes, bounds), (counts, _) = _numbers(bucket["sizes"]), _numbers(bucket["counts"])
+        phrases = cut_binary(flat_bytes(bucket["letters"].combine_chunks())[0], offsets_of(sizes))
+        langs = bucket["lang"].take(np.repeat(np.arange(len(bucket)), np.diff(bounds)))
+        entries = pa.table({"lang": langs, "phrase": phrases, "uses": counts.astype(np.int64)})
+        summed = entries.group_by(["lang", "phrase"], use_threads=False).aggregate([("uses", "sum")])
+        return summed.filter(pc.greater_equal(summed["uses_sum"], min_count))
+
+    counted = spelt.groupBy("length", "bucket").applyInArrow(count, "lang string, phrase binary, uses_sum bigint")
+    return counted.selectExpr("lang", "string(phrase) AS phrase", "uses_sum AS count")
+
+
 def _stored_blocks(documents: DataFrame, settings: PhraseSettings) -> DataFrame:
     texts = documents.select(
         F.coalesce(F.make_valid_utf8(F.col("lang").cast("string")), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
@@ -148,10 +171,8 @@ def frequent_phrases(documents: DataFrame, settings: PhraseSettings = PhraseSett
     if settings.max_words > 2:
         longer = _at_pointers(blocks, pointers.where("length = 2"), long_entries, _ENTRIES)
         pointers = pointers.union(_frequent_pointers(longer, settings.min_count))
-    spelt = _at_pointers(blocks, pointers, _spelt_out, "lang string, phrase binary, count bigint")
-    counted = spelt.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("count").alias("count"))
-    totals = blocks.groupBy("lang").agg(F.sum("words").alias("n"))
-    return written_copy(lookup(counted.where(F.col("count") >= settings.min_count), totals, "lang", "inner"))
+    counted = written_copy(_verified(_at_pointers(blocks, pointers, _spelt_out, _SPELT), settings.min_count))
+    return lookup(counted, written_copy(blocks.groupBy("lang").agg(F.sum("words").alias("n"))), "lang")
 
 
 def _weakest_cuts(phrases: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -190,10 +211,5 @@ def mine_collocations(
     phrases = frequent_phrases(documents, settings)
     sized = phrases.selectExpr("lang", "phrase", "count AS a", "n", "size(split(phrase, ' ')) AS words")
     scored = _weakest_cuts(phrases, _not_absorbed(sized.where("words > 1"), absorbed_from))
-
-    # One language may have most of the phrases, so lanes rank them first and pass on only their best.
-    lane = F.pmod(F.xxhash64("phrase"), F.lit(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    for group in (["lang", lane], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase"))
-        scored = scored.withColumn("rank", rank.cast("bigint")).where(F.col("rank") <= top)
-    return scored.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = number_rows_in_groups(scored, "lang", [F.desc("score"), F.desc("a"), "phrase"], "rank", "candidates")
+    return ranked.where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
