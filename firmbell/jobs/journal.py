@@ -115,7 +115,7 @@ class Journal:
             return {}
         if self.warehouse.holds(self.name):
             filed = edits.selectExpr("*", f"explode({self.table.targets('coalesce(after, before)')}) AS filed_under")
-            known = self.scan(since, filed).groupBy("filed_under").agg(F.max("position").alias("known"))
+            known = self.scan(since, shards.holding(filed)).groupBy("filed_under").agg(F.max("position").alias("known"))
             last = F.expr("max(greatest(position, known)) AS position")
             edits = checkpoint(lookup(filed, known, "filed_under").groupBy("before", "after").agg(last))
         made = self._edit_steps(cause, edits)

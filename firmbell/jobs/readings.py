@@ -34,18 +34,18 @@ def _unread(store: Warehouse, pages: DataFrame) -> DataFrame | None:
     return pages.where(F.col("run_date").isin(dates - known)).union(stragglers)
 
 
-def page_readings(spark: SparkSession, source: Source, run_date: date | None = None) -> DataFrame:
+def page_readings(spark: SparkSession, tables: Source, run_date: date | None = None) -> DataFrame:
     """``read_fetches`` for all crawled pages, or for those of one run.
 
-    Where the source has an output folder, new pages are read and added to the stored readings, which are returned. So
-    the pages themselves may be deleted once they are read. The readings have markers of their own, and a report that
-    adds to them overtakes no job.
+    Where the tables have an output folder, new pages are read and added to the stored readings, which are returned.
+    So the pages themselves may be deleted once they are read. The readings have markers of their own, and a report
+    that adds to them overtakes no job.
     """
     of_run = F.lit(True) if run_date is None else F.col("run_date") == day_literal(run_date)
-    pages = read_table(spark, source, "crawl_pages").where(of_run)
-    if not isinstance(source, Warehouse):
+    pages = read_table(spark, tables, "crawl_pages").where(of_run)
+    if not isinstance(tables, Warehouse):
         return read_fetches(pages)
-    store = Warehouse(spark, source.data_dir, source.path("_readings"))
+    store = Warehouse(spark, tables.data_dir, tables.path("_readings"))
     if (unread := _unread(store, pages)) is not None:
         publish_with_ledgers(store, "read_pages", _READINGS.entries(read_fetches(unread)))
     return store.read_log(_READINGS.name).where(of_run)

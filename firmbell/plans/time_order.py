@@ -75,7 +75,13 @@ class _Timelines:
         return with_running(rows, key, ["position"], columns, self._may_be_hot)
 
     def _lives(self, starts: DataFrame) -> DataFrame:
-        """The steps that start a ``version``, with its ``ending``, and the bounds that ``settle_signups`` takes."""
+        """The steps that start a ``version``, with its ``ending``, and the bounds that ``settle_signups`` takes.
+
+        Where there are only saves, the timeline of the id is enough, and so is the ending.
+        """
+        if self._actions == {"put"}:
+            next_save = Running("min", "if(cause = 'stored', NULL, struct(position, cause, action))", "after")
+            return self._running(starts.fillna("", "target"), "target", {"ending": next_save})
         exact = [self._table.key("row")] if "remove" in self._actions else []
         targets = f"explode({self._table.targets('row', *exact)}) AS target"
         filed = starts.selectExpr("position", "cause", "action", targets, f"{_STEP} AS start")

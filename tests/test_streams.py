@@ -233,7 +233,7 @@ def test_a_small_batch_does_not_read_unrelated_history(spark, tmp_path, monkeypa
     monkeypatch.setattr(Journal, "scan", lambda *arguments: lookups.append(found := scan(*arguments)) or found)
     monkeypatch.setattr(Ledger, "near", lambda *arguments: lookups.append(found := near(*arguments)) or found)
     run_all()
-    assert len(lookups) == 7
+    assert len(lookups) == 8
     assert sum(map(rows_scanned, lookups)) == 0
 
 
