@@ -3,11 +3,12 @@
 It minimises the non-negative risk of Kiryo, Niu, du Plessis and Sugiyama (2017). Unlabelled texts count as clean,
 less what the toxic share among them, the class prior, must contribute; that estimate may not fall below zero.
 
-Spark finds the words and word stems that are more common in the toxic texts than in the corpus. It then deals all
-texts into shards, each shard trains a linear classifier with NumPy, and their weights are averaged.
+Spark finds the words and word stems that are more common in the toxic texts than in the corpus. All of them are hashed
+into a fixed number of slots, so the model does not grow with the vocabulary and yet no term is cut. Spark then deals
+all texts into shards, each shard trains a linear classifier with NumPy, and their weights are averaged.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,14 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmbell.llm.batches import count_values, offsets_of, run_starts, slices
+from firmbell.llm.batches import by_stretch, count_values, offsets_of, run_starts, slices
 from firmbell.llm.frequent import sum_by_word
 from firmbell.llm.pretokens import Splitter
-from firmbell.llm.shingles import shingle_sets
+from firmbell.llm.shingles import shingle_sets, word_hashes
+from firmbell.operators.joins import broadcast_if_few, lookup
 from firmbell.sources.scratch import written_copy
 
-# A longer word counts by its stems alone.
-_LONGEST_TERM = 64
+# A slot in use takes 32 bytes, so no model is larger than 64 MB.
+SLOT_BITS = 21
 
 # What one training task holds. There are as many tasks as all the texts need.
 UNLABELLED_PER_SHARD = 2**16
@@ -47,13 +49,42 @@ _WEIGHT_DECAY = 1e-5
 _USUAL_WORDS = 100
 
 
+def _keys(terms: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each whole term, by which it is known from there on."""
+    return word_hashes(terms.cast(pa.binary()))[0].view(np.int64)
+
+
+class Slots(NamedTuple):
+    """The slots in use, by their ascending ``numbers``, which are the last ``bits`` of the keys of their terms.
+
+    Each notes the bits that are set in all of those keys and in any, and takes only keys between the two. So a
+    harmless word shares the weight of an insult only once the slots are several times overfull.
+    """
+
+    bits: int
+    numbers: np.ndarray
+    in_all: np.ndarray
+    in_any: np.ndarray
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """For each key, the place of its slot among those in use, or -1."""
+        if not len(self.numbers):
+            return np.full(len(keys), -1)
+        places = np.searchsorted(self.numbers[:-1], keys & (2**self.bits - 1))
+        return np.where(self.in_all[places] & ~keys | keys & ~self.in_any[places], -1, places)
+
+
 class ToxicityModel(NamedTuple):
     """A linear classifier over the uses of terms, scaled by the square root of the text's length."""
 
-    terms: list[str]
+    slots: Slots
     weights: np.ndarray
     bias: float
 
+    def weights_of(self, terms: Sequence[str]) -> np.ndarray:
+        """The weight of each word in lower case, or stem with its '*'; 0 for those that tell nothing."""
+        return np.append(self.weights, 0)[self.slots.places(_keys(pa.array(terms, pa.string())))]
+
 
 class Features(NamedTuple):
     """A sparse matrix with one row for each of ``texts`` texts and one column for each term."""
@@ -75,39 +106,39 @@ class Features(NamedTuple):
         return scores.mean(), np.append(gradient, slopes.sum())
 
 
-def _stems(words: pa.Array, length: int) -> pa.Array:
-    """The first letters of each word followed by '*'; null for shorter words."""
-    marked = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
-    return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), marked, None)
-
-
 class _Words:
-    """The words of a batch of texts in lower case, as numbers into their distinct spellings."""
+    """The words of a batch of texts in lower case, as numbers into the distinct spellings of each stretch."""
 
     def __init__(self, texts: pa.Array, splitter: Splitter):
-        pieces = splitter.split(texts.fill_null(""))
-        coded = pieces.values().dictionary_encode()
-        numbers = coded.indices.to_numpy()
-        spellings = pc.utf8_lower(pc.ascii_ltrim(coded.dictionary.cast(pa.string()), " "))
-        of_letters = np.flatnonzero(np.asarray(pc.utf8_is_alpha(spellings))[numbers])
-        self._texts, self._owners, self._words = len(texts), pieces.owners()[of_letters], numbers[of_letters]
-        self._forms = pa.concat_arrays([spellings, *(_stems(spellings, length) for length in _STEM_LENGTHS)])
-
-    def own_terms(self) -> pa.Array:
-        """All terms that may occur in the texts."""
-        return self._forms.drop_null().unique()
-
-    def features(self, terms: pa.Array) -> Features:
-        """How much each text uses each of these terms."""
-        places = pc.index_in(self._forms, value_set=terms).fill_null(-1).to_numpy()
-        found = []
+        spellings = []
+
+        def number(stretch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            pieces = splitter.split(stretch)
+            coded = pieces.values().dictionary_encode()
+            lowered = pc.utf8_lower(pc.ascii_ltrim(coded.dictionary.cast(pa.string()), " "))
+            is_word, codes = np.asarray(pc.utf8_is_alpha(lowered)), coded.indices.to_numpy()
+            numbers, kept = sum(map(len, spellings)) + np.cumsum(is_word) - 1, np.flatnonzero(is_word[codes])
+            spellings.append(lowered.filter(is_word))
+            return numbers[codes[kept]], np.bincount(pieces.owners()[kept], minlength=len(stretch))
+
+        self._words, self._lengths = by_stretch(texts.fill_null(""), number)
+        words = pa.concat_arrays(spellings)
+        letters = pc.utf8_length(words).to_numpy()
+        self._has_form = np.concatenate([letters >= length for length in (1, *_STEM_LENGTHS)])
+        stems = (pc.utf8_slice_codeunits(words.filter(letters >= length), 0, length) for length in _STEM_LENGTHS)
+        self.keys = _keys(pa.concat_arrays([words, *(pc.binary_join_element_wise(stem, "*", "") for stem in stems)]))
+
+    def features(self, columns_of_keys: np.ndarray) -> Features:
+        """How much each text uses each column, given the column that each of the ``keys`` counts for, or -1."""
+        texts, places, found = len(self._lengths), np.full(len(self._has_form), -1), []
+        places[self._has_form] = columns_of_keys
+        owners = np.repeat(np.arange(texts), self._lengths)
         for form in np.split(places, len(_STEM_LENGTHS) + 1):
             hits = np.flatnonzero((columns := form[self._words]) >= 0)
-            found.append(self._owners[hits] << 32 | columns[hits])
+            found.append(owners[hits] << 32 | columns[hits])
         pairs, uses = count_values(np.concatenate(found))
         rows, columns = np.divmod(pairs, 2**32)
-        scales = np.sqrt(np.maximum(np.bincount(self._owners, minlength=self._texts) / _USUAL_WORDS, 1))
-        return Features(self._texts, rows, columns, uses / scales[rows])
+        return Features(texts, rows, columns, uses / np.sqrt(np.maximum(self._lengths / _USUAL_WORDS, 1))[rows])
 
 
 def _words_in(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
@@ -116,15 +147,15 @@ def _words_in(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
 
 
 def _text_counts(texts: DataFrame) -> DataFrame:
-    """(term, texts): how many texts hold each term that there is."""
+    """(key, texts): how many texts hold each term that there is."""
 
     def tally(words: _Words) -> pa.Table:
-        counted = words.own_terms()
-        columns, holders = count_values(words.features(counted).columns)
-        return pa.table({"term": counted.take(columns), "texts": holders})
+        coded = pa.array(words.keys).dictionary_encode()
+        columns, holders = count_values(words.features(coded.indices.to_numpy()).columns)
+        return pa.table({"key": coded.dictionary.take(columns), "texts": holders})
 
-    tallies = texts.mapInArrow(lambda batches: sum_by_word(map(tally, _words_in(batches))), "term string, texts bigint")
-    return tallies.groupBy("term").agg(F.sum("texts").alias("texts"))
+    tallies = texts.mapInArrow(lambda batches: sum_by_word(map(tally, _words_in(batches))), "key bigint, texts bigint")
+    return tallies.groupBy("key").agg(F.sum("texts").alias("texts"))
 
 
 def _marks(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -139,38 +170,47 @@ def _marks(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _without_copies(texts: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct texts that share no mark with a text of a lower digest, and their number."""
+    """The distinct texts that share no mark with a text of a lower digest, and their number.
+
+    That is decided on the marks alone. Only the texts that have exact copies are then grouped, to keep one of each.
+    """
     texts = texts.withColumn("digest", F.xxhash64("text"))
     marked = texts.mapInArrow(lambda batches: map(_marks, slices(batches)), "digest bigint, mark bigint, marks bigint")
-    lowest = marked.groupBy("mark").agg(F.min("digest").alias("digest"), F.min_by("marks", "digest").alias("marks"))
-    firsts = written_copy(lowest.groupBy("digest", "marks").count().where("count = marks").select("digest"))
-    return texts.dropDuplicates(["digest"]).join(firsts, "digest").select("text"), firsts.count()
+    leader = (F.min("digest").alias("digest"), F.min_by("marks", "digest").alias("marks"))
+    lowest = marked.groupBy("mark").agg(*leader, F.expr("count_if(mark = digest) AS copies"))
+    judged = lowest.groupBy("digest").agg(F.expr("count(*) = min(marks) AS stays"), F.sum("copies").alias("copies"))
+    judged = written_copy(judged)
+    joined = lookup(texts, broadcast_if_few(judged.where("copies > 1 OR NOT stays")), "digest")
+    kept = joined.where("stays IS NULL").union(joined.where("stays").dropDuplicates(["digest"]))
+    return kept.select("text"), judged.where("stays").count()
 
 
-def _telling_terms(positives: DataFrame, unlabelled: DataFrame, rows: tuple[int, int], prior: float) -> list[str]:
-    """All terms that toxic texts hold more often than texts in general, by falling log-likelihood ratio.
+def _telling_terms(positives: DataFrame, unlabelled: DataFrame, rows: tuple[int, int], prior: float) -> DataFrame:
+    """The ``key`` of every term that toxic texts hold more often than texts in general, by the log-likelihood ratio.
 
     Copies and near copies count once. Otherwise every harmless word of a much copied toxic text would be telling.
     """
     (positives, unlabelled), sizes = zip(*map(_without_copies, (positives, unlabelled)))
     # The prior is a share of the rows, and copies may be mostly toxic or mostly clean.
     prior *= (sizes[0] / rows[0]) / (sizes[1] / rows[1])
-    repeated = _text_counts(positives).where(f"texts > 1 AND length(term) <= {_LONGEST_TERM}")
     in_all = _text_counts(unlabelled).withColumnRenamed("texts", "all_texts")
     toxic, general = F.col("texts") / (sizes[0] + 1), (F.coalesce("all_texts", F.lit(0)) + 1) / (sizes[1] + 2)
     evidence = sizes[0] * (toxic * F.log(toxic / general) + (1 - toxic) * F.log((1 - toxic) / (1 - general)))
     telling = (toxic > general) & (prior * toxic / general >= _LEAST_TOXIC_SHARE) & (evidence >= _LEAST_EVIDENCE)
-    found = repeated.join(in_all, "term", "left").where(telling).select("term", evidence.alias("evidence"))
-    return found.toArrow().sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_pylist()
+    return _text_counts(positives).where("texts > 1").join(in_all, "key", "left").where(telling).select("key")
+
+
+def _slots_of(terms: DataFrame, bits: int) -> Slots:
+    slots = terms.groupBy(F.expr(f"key & {2**bits - 1} AS number")).agg(F.bit_and("key"), F.bit_or("key"))
+    return Slots(bits, *(column.to_numpy() for column in slots.toArrow().sort_by("number")))
 
 
-def _feature_rows(texts: DataFrame, terms: list[str], groups: int) -> DataFrame:
+def _feature_rows(texts: DataFrame, slots: Slots, groups: int) -> DataFrame:
     """Each text's (columns, values), dealt in turn into a ``group`` from 0."""
-    counted = pa.array(terms, pa.string())
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _words_in(batches):
-            features = words.features(counted)
+            features = words.features(slots.places(words.keys))
             bounds = offsets_of(np.bincount(features.rows, minlength=features.texts))
             lists = [pa.ListArray.from_arrays(bounds, values) for values in (features.columns, features.values)]
             yield pa.record_batch(lists, names=["columns", "values"])
@@ -179,20 +219,32 @@ def _feature_rows(texts: DataFrame, terms: list[str], groups: int) -> DataFrame:
     return texts.mapInArrow(describe, "columns array<bigint>, values array<double>").withColumn("group", turn)
 
 
+def non_negative_risk(
+    positives: Features, unlabelled: Features, parameters: np.ndarray, prior: float
+) -> tuple[float, np.ndarray]:
+    """The risk under the sigmoid loss of weights that are followed by the bias, and the gradient to descend.
+
+    When the estimated risk on clean texts turns negative, the model has begun to learn the positives by heart. That
+    part then counts as 0, and the gradient leads back up to there instead.
+    """
+    on_positives, positive_gradient = positives.mean_score(parameters)
+    on_unlabelled, unlabelled_gradient = unlabelled.mean_score(parameters)
+    toxic_risk, clean_risk = prior * (1 - on_positives), on_unlabelled - prior * on_positives
+    clean_gradient = unlabelled_gradient - prior * positive_gradient
+    if clean_risk < 0:
+        return toxic_risk, -clean_gradient
+    return toxic_risk + clean_risk, clean_gradient - prior * positive_gradient
+
+
 def minimise_risk(positives: Features, unlabelled: Features, terms: int, prior: float) -> np.ndarray:
-    """The weights, followed by the bias, that minimise the non-negative risk under the sigmoid loss, by Adam.
+    """The weights, followed by the bias, that minimise the ``non_negative_risk``, by Adam.
 
-    When the estimated risk on clean texts turns negative, the model has begun to learn the positives by heart.
-    That step then climbs back instead. Weights stay at 0 or above, since every term is a sign of toxicity.
+    Weights stay at 0 or above, since every term is a sign of toxicity.
     """
     parameters = np.append(np.zeros(terms), np.log(prior / (1 - prior)))
     mean, spread = np.zeros(terms + 1), np.zeros(terms + 1)
     for step in range(1, _STEPS + 1):
-        on_positives, positive_gradient = positives.mean_score(parameters)
-        on_unlabelled, unlabelled_gradient = unlabelled.mean_score(parameters)
-        clean_risk = on_unlabelled - prior * on_positives
-        clean_gradient = unlabelled_gradient - prior * positive_gradient
-        gradient = clean_gradient - prior * positive_gradient if clean_risk >= 0 else -clean_gradient
+        _, gradient = non_negative_risk(positives, unlabelled, parameters, prior)
         gradient[:-1] += _WEIGHT_DECAY * prior * parameters[:-1]
 
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
@@ -202,58 +254,70 @@ def minimise_risk(positives: Features, unlabelled: Features, terms: int, prior:
     return parameters
 
 
-def _train_shard(shard: pa.Table, terms: int, prior: float) -> pa.Table:
+def _train_shard(shard: pa.Table, prior: float) -> pa.Table:
+    """The weights of the columns that the shard's texts use, and the bias in place -1."""
+    used, _ = count_values(np.asarray(pc.list_flatten(shard["columns"])))
+
     def matrix(rows: pa.Table) -> Features:
-        parts = (pc.list_parent_indices(rows["columns"]), *map(pc.list_flatten, (rows["columns"], rows["values"])))
-        return Features(len(rows), *map(np.asarray, parts))
+        owners = np.asarray(pc.list_parent_indices(rows["columns"]))
+        columns, values = (np.asarray(pc.list_flatten(rows[name])) for name in ("columns", "values"))
+        return Features(len(rows), owners, np.searchsorted(used, columns), values)
 
     positives, unlabelled = shard.filter(shard["confirmed"]), shard.filter(pc.invert(shard["confirmed"]))
     if not len(positives) or not len(unlabelled):
         return pa.table({})
-    parameters = minimise_risk(matrix(positives), matrix(unlabelled), terms, prior)
-    return pa.table({"place": np.arange(terms + 1), "parameter": parameters})
+    parameters = minimise_risk(matrix(positives), matrix(unlabelled), len(used), prior)
+    return pa.table({"place": np.append(used, -1), "parameter": parameters})
 
 
 def fit_toxicity(
-    positives: DataFrame, unlabelled: DataFrame, prior: float, unlabelled_per_shard: int = UNLABELLED_PER_SHARD
+    positives: DataFrame,
+    unlabelled: DataFrame,
+    prior: float,
+    unlabelled_per_shard: int = UNLABELLED_PER_SHARD,
+    slot_bits: int = SLOT_BITS,
 ) -> ToxicityModel:
     """Learn from the column ``text`` of confirmed toxic rows, and of rows of which a share ``prior`` is toxic.
 
-    All rows and their whole texts are used, and every telling term gets a weight. Copies and near copies count once
-    in the choice of terms and each time in training; a null text counts as an empty one. If either table is empty,
-    or no term tells them apart, the model scores every text 0. A prior of 0 or 1 is taken as one in a thousand away
-    from it.
+    All rows and their whole texts are used, a very long one in stretches. Every telling term counts, however long it
+    is, and those that fall into one of the 2 ** ``slot_bits`` slots share a weight. Copies and near copies count once
+    in the choice of terms and each time in training. A null text counts as an empty one, and other columns are
+    ignored. If either table is empty, or no term tells them apart, the model scores every text 0. A prior of 0 or 1
+    is taken as one in a thousand away from it.
     """
     text = F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
     positives, unlabelled = positives.select(text), unlabelled.select(text)
     sizes, prior = (positives.count(), unlabelled.count()), min(max(prior, 0.001), 0.999)
-    terms = _telling_terms(positives, unlabelled, sizes, prior) if all(sizes) else []
-    if not terms:
-        return ToxicityModel([], np.empty(0), -np.inf)
+    slots = Slots(slot_bits, *np.empty((3, 0), np.int64))
+    if all(sizes):
+        slots = _slots_of(_telling_terms(positives, unlabelled, sizes, prior), slot_bits)
+    if not len(slots.numbers):
+        return ToxicityModel(slots, np.empty(0), -np.inf)
 
     groups = -(-sizes[0] // POSITIVES_PER_SHARD)
     shards = max(groups, -(-sizes[1] // unlabelled_per_shard))
-    known = _feature_rows(positives, terms, groups).selectExpr(
+    known = _feature_rows(positives, slots, groups).selectExpr(
         "columns", "values", "true AS confirmed", f"explode(sequence(group, {shards - 1}L, {groups}L)) AS shard"
     )
-    rest = _feature_rows(unlabelled, terms, shards).selectExpr("columns", "values", "false", "group")
+    rest = _feature_rows(unlabelled, slots, shards).selectExpr("columns", "values", "false", "group")
 
     def train(shard: pa.Table) -> pa.Table:
-        return _train_shard(shard, len(terms), prior)
+        return _train_shard(shard, prior)
 
     # Written first, so that a task that is run again cannot deal its rows to other shards.
     fitted = written_copy(known.union(rest)).groupBy("shard").applyInArrow(train, "place bigint, parameter double")
-    *weights, bias = (mean for _, mean in sorted(fitted.groupBy("place").avg("parameter").collect()))
-    return ToxicityModel(terms, np.array(weights), bias)
+    places, means = fitted.groupBy("place").avg("parameter").toArrow()
+    parameters = np.zeros(len(slots.numbers) + 1)
+    parameters[places.to_numpy()] = means.to_numpy()
+    return ToxicityModel(slots, parameters[:-1], float(parameters[-1]))
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     """How likely a whole text is toxic, from 0 to 1. A null text scores as an empty one, and no text lower."""
-    terms = pa.array(model.terms, pa.string())
 
     @F.arrow_udf("double")
     def score(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for words in _words_in(pa.record_batch({"text": texts}) for texts in arrays):
-            yield pa.array(words.features(terms).scores(model.weights, model.bias))
+            yield pa.array(words.features(model.slots.places(words.keys)).scores(model.weights, model.bias))
 
     return score(F.make_valid_utf8(text))

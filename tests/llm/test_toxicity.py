@@ -1,6 +1,8 @@
 """Learning from confirmed and unlabelled texts, measured on texts that were held out. The insults are made up."""
 
+import math
 import random
+import re
 import zlib
 from itertools import islice, product
 from string import ascii_lowercase
@@ -9,8 +11,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from firmbell.llm import queries
-from firmbell.llm.toxicity import Features, fit_toxicity, minimise_risk, toxicity_score
+from firmbell.llm import batches, queries
+from firmbell.llm.toxicity import Features, fit_toxicity, minimise_risk, non_negative_risk, toxicity_score
 from tests.llm.support import awkward_rows, documents, prose
 
 INSULTS = ["grobnik", "snarfle", "dunderwit", "plonkard"]
@@ -63,6 +65,36 @@ def test_odd_texts_get_a_score(spark, model):
     assert all(empty <= score < 0.7 for score in others)
 
 
+def test_scores_are_those_of_counting_words_and_stems(spark, model):
+    def plain_score(text: str) -> float:
+        words = re.findall(r"[^\W\d_]+", text.lower())
+        terms = words + [f"{word[:length]}*" for word in words for length in (5, 7) if len(word) >= length]
+        return 1 / (1 + math.exp(-model.bias - model.weights_of(terms).sum() / max(len(words) / 100, 1) ** 0.5))
+
+    several_stretches = f"{prose(60_000, seed=1)} Grobnik " * 14
+    assert len(several_stretches) > batches.STRETCH_BYTES
+    texts = [text_of(0), text_of(1), "SNARFLES,dunderwitty 7grobn grob", f"{prose(900, 2)} plonkard", several_stretches]
+    assert scores(spark, model, texts) == pytest.approx(list(map(plain_score, texts)))
+
+
+@pytest.mark.parametrize(("prior", "is_corrected"), [(0.2, False), (0.95, True)])
+def test_risk_and_gradient_are_those_of_the_plain_formula(prior, is_corrected):
+    draw = np.random.default_rng(0)
+    toxic, mixed = draw.poisson(1.0, (30, 4)), draw.poisson(0.2, (80, 4))
+    parameters, nudges = np.append(draw.random(4), -1), 1e-6 * np.eye(5)
+
+    def plain_risks(at: np.ndarray) -> np.ndarray:
+        on_toxic, on_mixed = (1 / (1 + np.exp(-(texts @ at[:-1] + at[-1]))) for texts in (toxic, mixed))
+        return np.array([prior * (1 - on_toxic).mean(), on_mixed.mean() - prior * on_toxic.mean()])
+
+    sparse = (Features(len(texts), *texts.nonzero(), texts[texts.nonzero()]) for texts in (toxic, mixed))
+    risk, gradient = non_negative_risk(*sparse, parameters, prior)
+    toxic_risk, clean_risk = plain_risks(parameters)
+    slopes = np.array([plain_risks(parameters + nudge) - plain_risks(parameters - nudge) for nudge in nudges]) / 2e-6
+    assert (clean_risk < 0) == is_corrected and risk == pytest.approx(toxic_risk + max(clean_risk, 0))
+    assert gradient == pytest.approx(-slopes[:, 1] if is_corrected else slopes.sum(axis=1), abs=1e-8)
+
+
 def test_the_prior_decides_what_unlabelled_look_alikes_mean():
     """Three in ten unlabelled texts hold the term. They are toxic if the prior allows it, and mostly clean if not."""
     positives = Features(50, np.arange(50), np.zeros(50, int), np.ones(50))
@@ -115,22 +147,31 @@ def test_copies_of_a_long_toxic_document_do_not_crowd_out_insults(spark, data_ro
 
 @pytest.mark.parametrize("copied", [0, 1], ids=["toxic", "clean"])
 def test_copies_do_not_change_the_choice_of_terms(spark, copied):
-    def terms(copies: int) -> list[str]:
+    def fitted(copies: int):
         corpus = [(number, text_of(number)) for number in [*range(400), *[copied] * copies]]
         toxic = [row for row in corpus if is_toxic(row[0])]
-        return fit_toxicity(documents(spark, toxic[::2]), documents(spark, corpus), len(toxic) / len(corpus)).terms
+        return fit_toxicity(documents(spark, toxic[::2]), documents(spark, corpus), len(toxic) / len(corpus))
 
-    assert set(INSULTS) <= set(plain := terms(0))
-    assert terms(2000) == plain
+    assert (plain := fitted(0)).weights_of(INSULTS).all()
+    np.testing.assert_equal(fitted(2000).slots, plain.slots)
 
 
-def test_every_telling_term_gets_a_weight(spark):
-    words = stemless_words(3000)
-    toxic = [(number, shuffled(words[number % 10 :: 10], number)) for number in range(80)]
+@pytest.mark.parametrize("slot_bits", [21, 12])
+def test_every_telling_term_gets_a_weight_however_few_slots_there_are(spark, slot_bits):
+    words, others = np.split(np.array(stemless_words(12_000)), 2)
+    toxic = [(number, shuffled(words[number % 10 :: 10].tolist(), number)) for number in range(80)]
     clean = [(number, f"harmless {number}") for number in range(80, 800)]
-    model = fit_toxicity(documents(spark, toxic), documents(spark, toxic + clean), prior=0.1)
-    assert sorted(model.terms) == words
-    assert (model.weights > 0).all()
+    model = fit_toxicity(documents(spark, toxic), documents(spark, toxic + clean), prior=0.1, slot_bits=slot_bits)
+    assert (model.weights_of(words.tolist()) > 0).all()
+    assert len(model.weights) <= min(len(words), 2**slot_bits)
+    assert (model.weights_of(["harmless", *others.tolist()]) > 0).mean() <= (0 if slot_bits == 21 else 0.01)
+
+
+def test_long_words_with_one_beginning_keep_their_identity(spark):
+    insult, harmless = "o" * 80 + "grobnik", "o" * 80 + "dear"
+    rows = [(number, f"{harmless if number % 10 else insult} {number}") for number in range(400)]
+    model = fit_toxicity(documents(spark, rows[::20]), documents(spark, rows), prior=0.1)
+    assert [score >= 0.7 for score in scores(spark, model, [insult, harmless])] == [True, False]
 
 
 def test_an_insult_rarer_than_very_many_harmless_words_is_learned(spark):
@@ -139,7 +180,7 @@ def test_an_insult_rarer_than_very_many_harmless_words_is_learned(spark):
     insulting = [(number, f"grobnik {number}") for number in range(12, 15)]
     clean = [(number, f"harmless {number}") for number in range(15, 700)]
     model = fit_toxicity(documents(spark, wordy[:4] + insulting), documents(spark, wordy + insulting + clean), 0.01)
-    assert "grobnik" in model.terms
+    assert model.weights_of(["grobnik"]).all()
     assert [score >= 0.7 for score in scores(spark, model, ["you grobnik", wordy[-1][1]])] == [True, False]
 
 
@@ -147,5 +188,5 @@ def test_held_out_labels_are_not_learned(spark, data_root):
     corpus, labels = (queries.corpus_table(spark, str(data_root / "sf0.01"), name) for name in ("documents", "labels"))
     flipped = labels.withColumn("toxic", F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic)"))
     honest, other = queries.learn_toxicity(corpus, labels), queries.learn_toxicity(corpus, flipped)
-    assert honest.terms == other.terms
+    np.testing.assert_equal(honest.slots, other.slots)
     assert honest.weights == pytest.approx(other.weights)
