@@ -1,6 +1,7 @@
 """T-occurrence search with DivideSkip (Li, Lu and Lu, 2008), over the sets of one tile.
 
-Two sets are similar enough exactly if one occurs on at least T of the inverted lists of the other's elements.
+Two sets are similar enough exactly if one occurs on at least T of the inverted lists of the other's elements. Sets
+that cannot reach T are first ruled out by their sizes and by bitmaps (Sandes, Teodoro and Melo, 2020), many at a time.
 """
 
 import math
@@ -54,12 +55,26 @@ class InvertedLists:
         # All lists end to end, each entry prefixed by its list's number, so that one search can probe many lists.
         self._keyed = np.sort(self._lists << 32 | np.repeat(np.arange(len(sets)), self._sizes))
         self._entries = memoryview(self._keyed.astype(np.int32))
-        self._shared = np.add.reduceat(lengths[self._lists] > 1, self._bounds[:-1], dtype=np.int64)
-
-    def possible_partners(self, query: int, among: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-        """For the first ``among`` sets, whether each could be that similar to the query's, and at what overlap."""
-        required = -(-percent * (self._sizes[:among] + self._sizes[query]) // (100 + percent))
-        return required <= np.minimum(self._shared[:among], self._shared[query]), required
+        is_shared = lengths[self._lists] > 1
+        self._shared = np.add.reduceat(is_shared, self._bounds[:-1], dtype=np.int64)
+
+        # Each shared list flips one bit for its sets. There are two bits or more for each list of an average set.
+        self._bitmaps = np.zeros((len(sets), int(self._shared.mean()) // 32 + 1), np.uint64)
+        words, bits = np.divmod(np.cumsum(lengths > 1)[self._lists[is_shared]], 64)
+        cells = np.repeat(np.arange(len(sets)), self._shared) * self._bitmaps.shape[1] + words % self._bitmaps.shape[1]
+        np.bitwise_xor.at(self._bitmaps.ravel(), cells, np.uint64(1) << bits.view(np.uint64))
+
+    def possible_partners(self, query: int, among: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the first sets, ``among`` those marked, could be that similar to the query's, and at what overlap.
+
+        Every bit in which two bitmaps differ stands for a list that only one of the two sets is on.
+        """
+        required = -(-percent * (self._sizes[: len(among)] + self._sizes[query]) // (100 + percent))
+        wanted = among & (required <= np.minimum(self._shared[: len(among)], self._shared[query]))
+        sets = np.flatnonzero(wanted)
+        apart = np.bitwise_count(self._bitmaps[sets] ^ self._bitmaps[query]).sum(axis=1, dtype=np.int64)
+        wanted[sets] = self._shared[sets] + self._shared[query] - apart >= 2 * required[sets]
+        return wanted, required
 
     def reaching(self, query: int, wanted: np.ndarray, required: np.ndarray) -> Iterator[int]:
         """The ``wanted`` sets that have their ``required`` number of elements in common with the query's, in order."""
@@ -93,7 +108,8 @@ def spanning_links(
     """
     index, classes = InvertedLists(sets), classes.copy()
     for query in range(first_query or 0, len(sets)):
-        wanted, required = index.possible_partners(query, query if first_query is None else first_query, percent)
+        among = classes[: query if first_query is None else first_query] != classes[query]
+        wanted, required = index.possible_partners(query, among, percent)
         while (wanted := wanted & (classes[: len(wanted)] != classes[query])).any():
             if (partner := next(index.reaching(query, wanted, required), None)) is None:
                 break
@@ -111,7 +127,8 @@ def link_counts(
     """
     index, counts = InvertedLists(sets), np.zeros(len(sets), np.int64)
     for query in range(first_query or 0, len(sets)):
-        wanted, required = index.possible_partners(query, query if first_query is None else first_query, percent)
+        among = np.ones(query if first_query is None else first_query, bool)
+        wanted, required = index.possible_partners(query, among, percent)
         partners = np.fromiter(index.reaching(query, wanted, required), np.int64)
         counts[partners] += copies[query]
         counts[query] += copies[partners].sum()

@@ -32,6 +32,9 @@ from firmbell.sources.scratch import checkpoint, written_copy
 
 _TILE = ("cell", "low_tile", "high_tile")
 
+# A cell gets this many tiles before they grow beyond that fraction of their full size, so that many tasks share it.
+_LEAST_TILES = 8
+
 
 class JoinSettings(NamedTuple):
     """Words in a shingle and the least similarity, then sizes that spread the work and change no result."""
@@ -106,6 +109,12 @@ def _load(settings: JoinSettings) -> str:
     return f"least(greatest(n_shingles / {settings.tile_shingles}, 1 / {settings.tile_documents}), 1 / 2)"
 
 
+def _tiles(settings: JoinSettings) -> Column:
+    """How many tiles a cell is cut into, as an aggregate over its documents and their ``load``."""
+    small_tiles = f"least(ceil(count(*) / {max(settings.tile_documents // _LEAST_TILES, 2)}), {_LEAST_TILES})"
+    return F.expr(f"greatest(ceil(sum(load)), {small_tiles}) AS tiles")
+
+
 def _cell_members(short: DataFrame, settings: JoinSettings) -> DataFrame:
     """(cell, row_id, typicality, load, largest_partner) for each cell that a document is in.
 
@@ -153,7 +162,11 @@ def _map_tiles(
 
     # A likely partner is placed in many tiles, so the join must be able to split its key.
     tiles = lookup(placed.select(*_TILE, "row_id", tag, "is_query", "typicality"), texts, "row_id", "inner")
-    ordered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "is_query", F.desc("typicality"), "row_id")
+    # A cell's tiles are dealt to the tasks in turn. Their cost goes with pairs, and Spark would merge them by bytes.
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    number = "if(low_tile = high_tile, -1 - low_tile, high_tile * (high_tile - 1) div 2 + low_tile)"
+    dealt = tiles.repartitionById(tasks, F.expr(f"int(pmod(hash(cell) + {number}, {tasks}))"))
+    ordered = dealt.sortWithinPartitions(*_TILE, "is_query", F.desc("typicality"), "row_id")
     return ordered.mapInArrow(on_tiles, "one bigint, other bigint")
 
 
@@ -184,11 +197,11 @@ def _within_tiles(members: DataFrame) -> DataFrame:
 def _across_tiles(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The members in pairs of tiles, such that any two meet unless both are in the largest class of their cell."""
     known = members.join(classes, "row_id", "left").withColumn("known_class", F.coalesce("known_class", "row_id"))
-    loads = known.groupBy("cell", "known_class").agg(F.sum("load").alias("load"))
+    loads = known.groupBy("cell", "known_class", "tiles").agg(F.sum("load").alias("load"))
     cells = loads.groupBy("cell").agg(
         F.expr("max_by(known_class, struct(load, known_class)) AS main_class"),
-        F.expr("ceil(max(load)) AS main_tiles"),
-        F.expr("ceil(sum(load) - max(load)) AS other_tiles"),
+        F.expr("ceil(max(load) / sum(load) * max(tiles)) AS main_tiles"),
+        F.expr("ceil((sum(load) - max(load)) / sum(load) * max(tiles)) AS other_tiles"),
     )
     split = lookup(known, checkpoint(cells.where("other_tiles > 0")), "cell", "inner")
     # The tiles of the other classes come first, and are paired with all tiles.
@@ -200,7 +213,7 @@ def _across_tiles(members: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _linked_classes(members: DataFrame, rows: DataFrame, settings: JoinSettings) -> DataFrame:
     cells = members.groupBy("cell").agg(
-        F.expr("ceil(sum(load)) AS tiles"),
+        _tiles(settings),
         F.expr("max_by(row_id, struct(typicality, row_id)) AS most_typical"),
         F.expr("max_by(row_id, struct(largest_partner, row_id)) AS most_admitting"),
     )
@@ -242,7 +255,8 @@ def _links_to_other_sets(sets: DataFrame, rows: DataFrame, settings: JoinSetting
         counts = link_counts(tile.sets, settings.percent, tile.tags, tile.first_query)
         return np.column_stack([tile.row_ids, counts])[counts > 0]
 
-    cells = sets.groupBy("cell").agg(F.expr(f"ceil(sum({_load(settings)})) AS tiles"), F.expr("count(*) AS members"))
+    loads = sets.selectExpr("cell", f"{_load(settings)} AS load")
+    cells = loads.groupBy("cell").agg(_tiles(settings), F.expr("count(*) AS members"))
     members = written_copy(lookup(sets, cells.where("members > 1"), "cell", "inner"))
     placed = _in_pairs_of_tiles(members.withColumn("typicality", F.lit(0)), _tile_among("tiles"), F.col("tiles") - 1)
     counts = _map_tiles(placed, "copies", _texts_of(members, rows), settings.width, count).toDF("row_id", "links")
@@ -255,7 +269,8 @@ def similar_groups(documents: DataFrame, settings: JoinSettings = JoinSettings()
     Two documents are linked if 100 times the shingles they share is at least ``percent`` times those they have
     together. A null text or one without words has no shingles and no links. Every row is a document of its own and
     gives one row, also if it is repeated or its id is null; component_id is null only if all ids in the group are.
-    Other columns are ignored, and no rows give no rows. The texts are read several times, so pass a stored table.
+    A very long text is shingled whole, in stretches. Other columns are ignored, and no rows give no rows. The texts
+    are read several times, so pass a stored table.
     """
     grouped = _grouped(_numbered(documents.select("doc_id", "text")), settings)
     return grouped.selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id")

@@ -10,9 +10,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from firmbell.llm import batches, duckdb_sql, jaccard_join, queries
-from firmbell.llm.divide_skip import link_counts, merge_skip, spanning_links
+from firmbell.llm.divide_skip import InvertedLists, link_counts, merge_skip, spanning_links
 from firmbell.llm.jaccard_join import JoinSettings, count_links, drop_near_duplicates, similar_groups
 from firmbell.llm.shingles import shingle_sets
 from tests.llm.support import awkward_rows, bag, documents, plain_groups, plain_shingles, prose, run_sql
@@ -39,6 +40,13 @@ def tangled_corpus(seed: int) -> list[tuple[int, str]]:
     return list(zip(draw.sample(range(-(10**12), 10**12), len(texts)), texts))
 
 
+def form_letters(count: int) -> list[str]:
+    """Letters of 200 words, of which every tenth is one of four. All are much alike, and next to none are linked."""
+    draw, words = random.Random(0), prose(200, seed=0).split()
+    blanks = [f"{word}{{}}" if place % 10 == 5 else word for place, word in enumerate(words)]
+    return [" ".join(blanks).format(*draw.choices("abcd", k=20)) for _ in range(count)]
+
+
 def expected_groups(rows, width: int = 5, percent: int = 80) -> list[tuple]:
     sets = [plain_shingles(text, width) for _, text in rows]
     groups = plain_groups(sets, percent)
@@ -139,6 +147,28 @@ def test_texts_that_a_shared_passage_cannot_link_are_never_compared(spark, monke
     assert placed == [2]
 
 
+def test_bitmaps_rule_out_form_letters_before_any_list_is_merged():
+    index = InvertedLists(shingle_sets(pa.array(form_letters(300)), 5))
+    assert not any(index.possible_partners(query, np.ones(query, bool), 80)[0].any() for query in range(300))
+
+
+def test_the_tiles_of_one_crowded_cell_are_spread_over_all_tasks(spark, monkeypatch):
+    session, map_tiles, tiles_by_task = spark.newSession(), jaccard_join._map_tiles, []
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+
+    def counting_tasks(*given):
+        marks = map_tiles(*given[:-1], lambda tile: np.array([[TaskContext.get().partitionId(), 0]]))
+        tiles_by_task.append(Counter(row.one for row in marks.collect()))
+        return map_tiles(*given)
+
+    monkeypatch.setattr(jaccard_join, "_map_tiles", counting_tasks)
+    letters = form_letters(1000)
+    rows = list(enumerate([*letters, *(f"{letter} with regards" for letter in letters[::20])]))
+    assert bag(similar_groups(documents(session, rows))) == bag(expected_groups(rows))
+    assert [len(tiles) for tiles in tiles_by_task] == [8, 8]
+    assert all(max(tiles.values()) <= tiles.total() / 4 for tiles in tiles_by_task)
+
+
 def test_odd_rows(spark):
     rows = [*awkward_rows(), (None, "same"), (7, "ONE\tID"), (8, "ÉCOLE"), (9, "école")]
     table = documents(spark, rows)
