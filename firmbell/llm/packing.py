@@ -41,10 +41,11 @@ def pack_by_powers_of_two(
     The buckets are written to ``<folder>/length=<n>``, by default in the cluster's shared folder. Returns one row
     per sequence: doc_id, start (ids of the document before it), length, doc_tokens, ids (little-endian unsigned
     32-bit integers), sequence_id and bucket_position. Both count from 0 without gaps: the one through all buckets,
-    longest first, the other within each. Inside a bucket the order is that in which the input was read.
+    longest first, the other within each. Inside a bucket the order is that in which the input was read, so sort the
+    documents first if the numbers are to be the same however they are stored.
 
-    Every row is packed, also if it is repeated or its id is null. A null or empty text gives just the end id.
-    Other columns are ignored, and no rows give no sequences.
+    Every row is packed, also if it is repeated or its id is null. A null or empty text gives just the end id, and a
+    very long one is encoded whole, in stretches. Other columns are ignored, and no rows give no sequences.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")

@@ -51,7 +51,10 @@ def _held_out() -> Column:
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on the documents that are not held out. Their labels confirm the toxic ones and give the class prior."""
+    """Train on the documents that are not held out. Their labels confirm the toxic ones and give the class prior.
+
+    A label that is null or has no doc_id counts for neither. Without a confirmed document, no text is toxic.
+    """
     labels = labels.where(~_held_out() & F.col("doc_id").isNotNull())
     training = documents.where(~_held_out()).select("doc_id", "text")
     confirmed = broadcast_if_few(labels.where("toxic = 1").select("doc_id"))
@@ -101,9 +104,9 @@ def token_files(spark: SparkSession, data_dir: str, folder: str | None = None) -
     return read_documents(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
-def training_sequences(documents: DataFrame) -> DataFrame:
+def training_sequences(documents: DataFrame, folder: str | None = None) -> DataFrame:
     """Cut documents into sequences of up to one context. A piece fills its sequence, so its offset there is 0."""
-    pieces = pack_by_powers_of_two(documents, vocabulary_path(TOKENIZER_FILE), CONTEXT_TOKENS, SEQUENCE_END_ID)
+    pieces = pack_by_powers_of_two(documents, vocabulary_path(TOKENIZER_FILE), CONTEXT_TOKENS, SEQUENCE_END_ID, folder)
     return pieces.selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "0L AS offset", "ids"
     )

@@ -1,13 +1,24 @@
 """Each stage's decisions take effect. The one credential here is made up for the test."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from firmbell.llm.queries import corpus_table
 from firmbell.sources.scratch import written_copy
-from tests.llm.support import library_tokenizer, plain_groups, plain_shingles, prose, unpacked
+from tests.llm.support import (
+    awkward_rows,
+    bag,
+    documents,
+    library_ids,
+    library_tokenizer,
+    plain_groups,
+    plain_shingles,
+    prose,
+    unpacked,
+)
 
 TOKEN = "9c1f04be77a2d5e8306b4fd1a95c20e7b8d3f641"
 
@@ -50,3 +61,29 @@ def test_a_run_on_next_to_nothing(spark, data_root, output, rows, sequences):
         schema = corpus_table(spark, str(data_root / "sf0.001"), name).schema
         spark.createDataFrame(content, schema).write.parquet(f"{output}/{name}.parquet")
     assert corpus_pipeline.run(spark, output).count() == sequences
+
+
+def test_every_stage_takes_odd_rows_and_clashing_columns(spark, output):
+    very_long = f'{prose(30_000, seed=3) * 30} token = "{TOKEN}"'
+    docs = documents(spark, rows := [*awkward_rows(), (7, very_long)])
+    labels = [(None, 1), (5, None), (10, 1), (10, 1), (20, 0)]
+    spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(f"{output}/labels.parquet")
+    distinct = bag(rows) - bag([(5, prose(30_000, seed=1)), (25, "same"), (35, "same")])
+    redacted = bag((doc_id, text and text.replace(TOKEN, "[REDACTED]")) for doc_id, text in distinct.elements())
+
+    others = docs.drop("doc_id", "text").first()
+    for (_, stage), expected in zip(corpus_pipeline.STAGES, [bag(rows), distinct, redacted]):
+        docs = written_copy(stage(spark, docs, output))
+        assert bag(docs) == bag((*row, *others) for row in expected.elements())
+    firsts = corpus_pipeline.pack(spark, docs, output).where("start = 0").select("doc_id", "doc_tokens")
+    assert bag(firsts) == bag((doc_id, len(library_ids(text)) + 1) for doc_id, text in redacted.elements())
+
+
+def test_a_run_leaves_its_sequences_by_length_and_no_other_copy(spark, data_root, tmp_path, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", str(tmp_path / "shared"))
+    sequences = corpus_pipeline.run(session, str(data_root / "sf0.001"), output)
+    assert not list((tmp_path / "shared").iterdir())
+    lengths = {f"length={row.length}" for row in sequences.collect()}
+    assert len(lengths) > 5 and lengths == {folder.name for folder in Path(output).glob("length=*")}

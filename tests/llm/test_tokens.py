@@ -153,6 +153,13 @@ def test_pieces_follow_the_binary_digits_of_the_length(spark):
     assert [(row.length, row.bucket_position) for row in rows] == places
 
 
+def test_sorted_documents_get_the_same_sequence_ids_however_they_are_stored(spark):
+    rows = list(enumerate(AWKWARD_TEXTS * 3))
+    layouts = (documents(spark, stored, parts).orderBy("doc_id") for stored, parts in [(rows, 1), (rows[::-1], 5)])
+    one, other = (bag(pack_by_powers_of_two(table, TOKENIZER, max_length=64, end_id=0)) for table in layouts)
+    assert one == other
+
+
 def test_a_sequence_length_must_be_a_power_of_two(spark):
     with pytest.raises(ValueError, match="power of two"):
         pack_by_powers_of_two(documents(spark, []), TOKENIZER, max_length=1000, end_id=0)
