@@ -1,4 +1,8 @@
-"""From raw documents to training sequences: drop toxic texts and near duplicates, redact secrets, and pack."""
+"""From raw documents to training sequences: drop toxic texts and near duplicates, redact secrets, and pack.
+
+Every stage needs only the columns doc_id and text, reads whole texts however long, and gives no rows for no rows. All
+but the last hand on the other columns as they are, whatever their names.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,31 +11,46 @@ from firmbell.llm.jaccard_join import drop_near_duplicates
 from firmbell.llm.queries import TOXIC_FROM, corpus_table, learn_toxicity, starter_secret_model, training_sequences
 from firmbell.llm.secret_scan import redact_secrets
 from firmbell.llm.toxicity import toxicity_score
-from firmbell.sources.scratch import written_copy
+from firmbell.sources.scratch import new_folder, own_scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from these documents and the confirmed ones among them, and keep those that score below it."""
+    """Learn toxicity from these documents and the confirmed ones among them, and keep those that score below it.
+
+    Only the text decides, so repeated rows stay or go together and a null id changes nothing. A null text scores as
+    an empty one, which is the lowest score. Without a confirmed toxic document, all stay.
+    """
     model = learn_toxicity(docs, corpus_table(spark, sf_dir, "labels"))
     return docs.where(toxicity_score("text", model) < TOXIC_FROM)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep the first document of each group of copies and near copies.
+
+    Exactly one row stays, also if ids tie or are null. Null and empty texts resemble nothing, so they all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its credentials redacted and n_chars changed by as much as its text."""
+    """Keep every row, repeated ones too, with its credentials redacted. A null text stays null.
+
+    If there are such columns, ``source`` serves as the path, and ``n_chars`` changes by as much as the text does.
+    """
+    model, path = starter_secret_model(spark), "source" if "source" in docs.columns else None
+    if "n_chars" not in docs.columns:
+        return redact_secrets(docs, model, path)
     length = F.coalesce(F.length("text"), F.lit(0))
-    less_old_text = docs.withColumn("n_chars", F.col("n_chars") - length)
-    redacted = redact_secrets(less_old_text, starter_secret_model(spark), path="source")
+    redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length), model, path)
     return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and cut them into sequences whose lengths are powers of two."""
-    return training_sequences(docs)
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Encode the documents and cut them into sequences whose lengths are powers of two, in a folder for each length.
+
+    Every row is packed, also if it is repeated or its id is null. A null or empty text gives just the end id.
+    """
+    return training_sequences(docs, folder)
 
 
 STAGES = [
@@ -42,9 +61,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a data folder. Each reads what the one before wrote as Parquet."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written_copy(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the documents of a data folder. Each reads what the one before wrote as Parquet.
+
+    The sequences are written once, to the new folder ``output_dir`` or else to one in the cluster's shared folder, and
+    are returned as read from there. Every other copy of the texts is removed, also if the run fails.
+    """
+    output_dir, docs = output_dir or new_folder(spark), corpus_table(spark, sf_dir, "documents")
+    *filters, (_, last) = STAGES
+    with own_scratch(spark):
+        for _, stage in filters:
+            kept = new_folder(spark)
+            with own_scratch(spark):
+                stage(spark, docs, sf_dir).write.parquet(kept)
+            docs = spark.read.parquet(kept)
+        return last(spark, docs, sf_dir, output_dir)
