@@ -1,3 +1,3 @@
 """Spark jobs that track firmware releases and decide which subscribers to tell about them."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -68,15 +68,15 @@ def token_for_found(secret: str) -> Column:
 
 
 def addresses_to_erase(logs: Mapping[str, DataFrame], standing: DataFrame) -> DataFrame:
-    """(log_name, row_id, column_name, left_at, found) for each address that must go. Copies of a row are still there."""
+    """(log_name, row_id, column_name, left_at, found) for each address that must go, also in copies of a row."""
     found = (
         _judged(logs[log], place, standing)
         .where("erased")
-        .selectExpr(f"'{log}' log_name", f"{logs[log].columns[0]} row_id", f"'{column}' column_name", "left_at", "found")
+        .select(F.lit(log), logs[log].columns[0], F.lit(column), "left_at", "found")
         for log, places in PLACES.items()
         for column, place in places.items()
     )
-    return reduce(DataFrame.union, found)
+    return reduce(DataFrame.union, found).toDF("log_name", "row_id", "column_name", "left_at", "found")
 
 
 def cleaned_copy(log: str, rows: DataFrame, standing: DataFrame, secret: str) -> DataFrame:

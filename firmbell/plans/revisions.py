@@ -43,7 +43,8 @@ def revisions(table: StoredTable, transitions: DataFrame) -> DataFrame:
         F.max("before").alias("before"), F.max("after").alias("after")
     )
     changes = checkpoint(merged.where("before IS DISTINCT FROM after").drop("before"))
-    ended = with_running(changes, "row_key", ["position"], {"next": Running("min", "struct(position, action)", "after")})
+    next_change = Running("min", "struct(position, action)", "after")
+    ended = with_running(changes, "row_key", ["position"], {"next": next_change})
     states = checkpoint(ended.where("after IS NOT NULL").selectExpr("*", "coalesce('id ' || after.id, '') AS owner"))
     return with_running(states, "owner", ["position", "row_key"], {"earlier": Running("sum", "1L")}).selectExpr(
         "after.id",
