@@ -82,7 +82,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, broadcast: int = BRO
     """From (doc_id, text) to (doc_id, n_bytes, n_tokens), as the byte-level BPE file at ``tokenizer_path`` counts.
 
     No token is added, and the string of a special token counts as one. Every row gives one row, also if it is
-    repeated or its id is null. A null text counts as empty, other columns are ignored, and no rows give no rows.
+    repeated or its id is null. A null text counts as empty, and a very long one is split whole by the task that reads
+    it. Other columns are ignored, and no rows give no rows.
     ``broadcast`` is the number of common pre-tokens that are joined without a shuffle; it changes no count.
     """
     texts, encoder = ids_and_texts(documents), load_encoder(documents.sparkSession, tokenizer_path)
