@@ -275,12 +275,19 @@ def codes_within(buckets: DataFrame, queries: DataFrame, widest: int) -> DataFra
     return found.groupBy("vec_id", "length", "shard").agg(F.collect_set("code").alias("codes"))
 
 
-def _rerank(index: HashIndex, asked: DataFrame, found: DataFrame, start: _RerankerOf, block_values: int) -> DataFrame:
-    """Bring each query to the shards in which it ``found`` codes, together with just the vectors that have those."""
+def _rerank(
+    index: HashIndex, asked: DataFrame, found: DataFrame, k: int, start: _RerankerOf, block_values: int
+) -> DataFrame:
+    """Bring each query to the shards in which it ``found`` codes, together with just the vectors that have those.
+
+    Equal vectors tie, so of any number of them only the k smallest ids besides a query's own can be among its best.
+    """
     found = found.withColumn("cell", F.expr("shiftleft(bigint(shard), 32) | length"))
     routed = lookup(found.drop("length"), asked, "vec_id", "inner")
     survivors = written_copy(found.selectExpr("cell", "length", "explode(codes) AS code").distinct())
     fetched = lookup(index.vectors, broadcast_if_few(survivors), ["length", "code"], "inner")
+    copy = F.expr("row_number() OVER (PARTITION BY code, vector ORDER BY vec_id)")
+    fetched = written_copy(fetched.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
     tiling = Tiling.of(found, fetched, "cell", block_values, values="length + size(codes)")
     return written_copy(tiling.map(routed, fetched, partial(_rerank_found, start=start), _FOUND))
 
@@ -315,7 +322,7 @@ def nearest_neighbours(
     asked = asked.selectExpr("*", f"{CODE_BITS}L AS reach")
     for radius in ROUTED_RADII:
         if not (found := written_copy(codes_within(buckets, asked, radius))).isEmpty():
-            results.append(_rerank(index, asked, found, start, block_values))
+            results.append(_rerank(index, asked, found, k, start, block_values))
             asked = _with_reach(asked, results[-1], k).where(F.col("reach") > radius)
     tiling = Tiling.of(asked, index.vectors, "length", block_values)
     results.append(tiling.map(asked, index.vectors, partial(_probe_block, start=start), _FOUND))

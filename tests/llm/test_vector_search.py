@@ -157,6 +157,16 @@ def test_clustered_queries_meet_only_what_their_probes_find(spark, monkeypatch):
     assert 0 < reranked.value < 0.01 * 100 * len(rows)
 
 
+def test_a_large_group_of_copies_is_not_reranked_pair_by_pair(spark):
+    vectors = np.random.default_rng(2).normal(size=(900, 64))
+    vectors[::3] = vectors[0]
+    table, reranked = embeddings(spark, list(enumerate(vectors.tolist()))), spark.sparkContext.accumulator(0)
+    found = nearest_neighbours(build_index(table), table.where("vec_id % 3 = 0"), 2, reranked=reranked)
+    others = {query: [copy for copy in (0, 3, 6) if copy != query][:2] for query in range(0, 900, 3)}
+    assert bag(found.drop("score")) == bag((query, *best) for query in others for best in enumerate(others[query], 1))
+    assert reranked.value <= 3 * len(others)
+
+
 def test_copies_tie_by_id_and_odd_vectors_take_no_part(spark):
     rows = [(vec_id, [1.0, 2.0, 3.0]) for vec_id in range(40)] + [(50, [2.0**900, 2.0**901, 3 * 2.0**900])]
     table = embeddings(spark, [*rows, *rows[:5], *UNUSABLE, *ALONE_IN_THEIR_LENGTH, (907, [0.0, -0.0, 0.0])])
