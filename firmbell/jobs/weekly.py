@@ -28,19 +28,20 @@ from firmbell.settings import RUN_DATE
 from firmbell.sources.ledger import publish_with_ledgers
 from firmbell.sources.schemas import PRODUCT_COLUMNS
 from firmbell.sources.scratch import checkpoint
-from firmbell.sources.tables import UnusableInput
+from firmbell.sources.tables import UnusableInput, read_table
 from firmbell.sources.warehouse import SNAPSHOT, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def _discover(warehouse: Warehouse, run_date: date) -> DataFrame:
-    run = f"discovery_{run_date}"
-    if not warehouse.has_finished(run):
+def _discover(warehouse: Warehouse, run_date: date, input_snapshot: bool = False) -> DataFrame:
+    run, options = f"discovery_{run_date}", {"input_snapshot": input_snapshot}
+    if not warehouse.has_finished(run, options):
         listings = checkpoint(unpack_listings(warehouse.read("listing_pages")))
         if listings.where("readable").isEmpty():
             raise UnusableInput("no listing page holds a readable product list")
-        unpacked = checkpoint(unpack_snapshot(warehouse.read("json_files")))
+        files = read_table(warehouse.spark, warehouse.data_dir if input_snapshot else warehouse, "json_files")
+        unpacked = checkpoint(unpack_snapshot(files))
         if skipped := corrupt_files(unpacked).count():
             log.warning("skipping %d corrupt snapshot files; table %s names them", skipped, CORRUPT_SNAPSHOT_FILES)
         products, snapshot = warehouse.read("products"), file_entries(unpacked)
@@ -58,7 +59,7 @@ def _discover(warehouse: Warehouse, run_date: date) -> DataFrame:
             tables["products"] = products.unionByName(added)
             tables[SNAPSHOT] = known.select(*PRODUCT_COLUMNS).unionByName(added)
             tables |= Journal(warehouse, PRODUCTS).record_additions("discovery", added)
-        publish_with_ledgers(warehouse, run, tables)
+        publish_with_ledgers(warehouse, run, tables, options)
     return warehouse.read("discovery_outcomes", run)
 
 
@@ -75,14 +76,20 @@ def _compute_statistics(warehouse: Warehouse, snapshot_date: date) -> DataFrame:
 
 
 def catalogue_discovery_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    input_snapshot: bool = False,
 ) -> DataFrame:
     """Add the products that the vendor lists and the catalogue lacks, if their release page can be found and read.
 
     Returns the outcome for each such product. Fails if no listing page is readable, since "nothing new" would
     then be a lie. A finished run is not done again: asking for it returns what it wrote.
+
+    Names in the last published snapshot count as known. With ``input_snapshot``, those in the input's files do instead.
     """
-    return _discover(Warehouse(spark, data_dir, output_dir), run_date)
+    return _discover(Warehouse(spark, data_dir, output_dir), run_date, input_snapshot)
 
 
 def weekly_stats_job(
