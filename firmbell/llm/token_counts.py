@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from firmbell.llm.batches import count_values, ids_and_texts, offsets_of, slices
 from firmbell.llm.frequent import most_frequent, sample_of, sum_by_word
+from firmbell.llm.pretokens import PreTokens
 from firmbell.llm.tokenizer import Encoder, load_encoder
 from firmbell.operators.joins import lookup
 from firmbell.sources.scratch import written_copy
@@ -39,7 +40,8 @@ def _with_pieces(distinct: DataFrame, encoder: Callable[[], Encoder]) -> DataFra
 
 def _common_pre_tokens(texts: DataFrame, encoder: Callable[[], Encoder], most: int) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted = (encoder().splitter.split(batch["text"]).values().value_counts() for batch in slices(batches))
+        split = (pre_tokens for batch in slices(batches) for _, pre_tokens in encoder().split_by_stretch(batch["text"]))
+        counted = (pre_tokens.values().value_counts() for pre_tokens in split)
         return sum_by_word(pa.table(counts.flatten(), names=["pre_token", "uses"]) for counts in counted)
 
     sample, _ = sample_of(texts.select("text"))
@@ -48,30 +50,39 @@ def _common_pre_tokens(texts: DataFrame, encoder: Callable[[], Encoder], most: i
     return most_frequent(short.groupBy("pre_token").agg(F.sum("uses").alias("uses")), "uses", most)
 
 
+def _tally(pre_tokens: PreTokens, common: pa.Table) -> tuple[np.ndarray, pa.StructArray]:
+    """Per text, the tokens of its common pre-tokens and the number of its rare ones; and those rare ones end to end."""
+    coded, texts = pre_tokens.values().dictionary_encode(), len(pre_tokens.firsts) - 1
+    pairs, uses = count_values(pre_tokens.owners() << 32 | coded.indices.to_numpy())
+    owners, words = np.divmod(pairs, 2**32)
+
+    places = pc.index_in(common["pre_token"], value_set=coded.dictionary).fill_null(-1).to_numpy()
+    pieces = np.zeros(len(coded.dictionary), np.int64)
+    pieces[places[places >= 0]] = common["pieces"].to_numpy()[places >= 0]
+    tokens = pieces[words] * uses
+    rare = np.flatnonzero(tokens == 0)
+    totals = np.array([np.bincount(owners, tokens, texts), np.bincount(owners[rare], None, texts)], np.int64)
+    return totals, pa.StructArray.from_arrays([coded.dictionary.take(words[rare]), uses[rare]], ["pre_token", "uses"])
+
+
 def _frequencies(texts: DataFrame, encoder: Callable[[], Encoder], common: pa.Table) -> DataFrame:
-    """Per document, the tokens of its common pre-tokens, and how often it uses each of the others."""
+    """Per document, the tokens of its common pre-tokens, and how often each of its stretches uses each other one."""
     shared = texts.sparkSession.sparkContext.broadcast(common.combine_chunks())
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            pre_tokens = encoder().splitter.split(batch["text"])
-            coded = pre_tokens.values().dictionary_encode()
-            pairs, uses = count_values(pre_tokens.owners() << 32 | coded.indices.to_numpy())
-            owners, words = np.divmod(pairs, 2**32)
-
-            places = pc.index_in(shared.value["pre_token"], value_set=coded.dictionary).fill_null(-1).to_numpy()
-            pieces = np.zeros(len(coded.dictionary), np.int64)
-            pieces[places[places >= 0]] = shared.value["pieces"].to_numpy()[places >= 0]
-            tokens = pieces[words] * uses
-            rare = np.flatnonzero(tokens == 0)
-            spellings = coded.dictionary.take(words[rare])
-            entries = pa.StructArray.from_arrays([spellings, uses[rare]], ["pre_token", "uses"])
+            totals, rare = np.zeros((2, len(batch)), np.int64), []
+            for rows, pre_tokens in encoder().split_by_stretch(batch["text"]):
+                counts, entries = _tally(pre_tokens, shared.value)
+                totals[:, rows] += counts
+                rare.append(entries)
+            common_tokens, rare_counts = totals
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
-                    "common_tokens": np.bincount(owners, tokens, len(batch)).astype(np.int64),
-                    "rare": pa.ListArray.from_arrays(offsets_of(np.bincount(owners[rare], None, len(batch))), entries),
+                    "common_tokens": common_tokens,
+                    "rare": pa.ListArray.from_arrays(offsets_of(rare_counts), pa.concat_arrays(rare)),
                 }
             )
 
@@ -82,8 +93,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, broadcast: int = BRO
     """From (doc_id, text) to (doc_id, n_bytes, n_tokens), as the byte-level BPE file at ``tokenizer_path`` counts.
 
     No token is added, and the string of a special token counts as one. Every row gives one row, also if it is
-    repeated or its id is null. A null text counts as empty, and a very long one is split whole by the task that reads
-    it. Other columns are ignored, and no rows give no rows.
+    repeated or its id is null. A null text counts as empty, and a very long one is worked on in stretches. Other
+    columns are ignored, and no rows give no rows.
     ``broadcast`` is the number of common pre-tokens that are joined without a shuffle; it changes no count.
     """
     texts, encoder = ids_and_texts(documents), load_encoder(documents.sparkSession, tokenizer_path)

@@ -3,7 +3,7 @@
 import codecs
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from firmbell.llm.batches import TOKEN_ID, by_stretch, offsets_of, per_worker, ranges
-from firmbell.llm.pretokens import Splitter
+from firmbell.llm.batches import TOKEN_ID, by_stretch, offsets_of, per_worker, ranges, stretches
+from firmbell.llm.pretokens import PreTokens, Splitter
 
 # The ids of several texts end to end, and the offsets at which those of each text start and end.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -96,6 +96,11 @@ class Encoder:
         spelt, _ = codecs.charmap_decode(pre_token, "strict", _SPELLING)
         return self._special_ids.get(pre_token) or [token.id for token in self._model.tokenize(spelt)]
 
+    def split_by_stretch(self, texts: pa.Array) -> Iterator[tuple[slice, PreTokens]]:
+        """The pre-tokens of each of the ``stretches`` of the texts, with the rows that they come from."""
+        for rows, values in [(slice(0, None), texts)] if self._spans_words else stretches(texts):
+            yield rows, self.splitter.split(values)
+
     def encode_documents(self, texts: pa.Array, end_id: int) -> Encoded:
         """The ids of each text, followed by ``end_id``."""
         ids, counts = self._encode(texts) if self._spans_words else by_stretch(texts, self._encode)

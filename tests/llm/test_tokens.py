@@ -102,6 +102,25 @@ def test_counts_do_not_depend_on_how_the_join_is_split(spark, broadcast):
     assert bag(count_tokens(documents(spark, awkward_rows()), TOKENIZER, broadcast)) == bag(expected)
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(texts=st.lists(TRICKY_TEXT, min_size=1, max_size=6), size=st.integers(0, 9))
+def test_stretches_have_the_pre_tokens_of_their_texts(encoder, texts, size):
+    found = [[] for _ in texts]
+    with patch.object(batches, "STRETCH_BYTES", size):
+        for rows, pre_tokens in encoder.split_by_stretch(pa.array(texts)):
+            for owner, value in zip(pre_tokens.owners(), pre_tokens.values().to_pylist()):
+                found[rows][owner].append(value)
+    assert found == [encoder.splitter.split(pa.array([text])).values().to_pylist() for text in texts]
+
+
+def test_a_text_of_several_stretches_is_counted_whole(spark):
+    sentence = " It's the 7th  zyxwv café,\n<|endoftext|> twice."
+    times = 3 * batches.STRETCH_BYTES // len(sentence)
+    rows = [(1, "first"), (2, None), (3, sentence * times), (4, "last one")]
+    counted = count_tokens(documents(spark, rows).coalesce(1), TOKENIZER, broadcast=5).select("doc_id", "n_tokens")
+    assert bag(counted) == bag([(1, 1), (2, 0), (3, times * len(library_ids(sentence))), (4, 2)])
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.tuples(st.lists(st.integers(0, 3), max_size=4), st.integers(1, 30)), max_size=8), st.data())
 def test_a_grammar_leaves_no_frequent_pair_and_decodes_any_span(runs, data):
