@@ -1,7 +1,8 @@
 """The daily runs: check for new releases, then notify subscribers.
 
 A run that has finished is not done again: asking for it returns what it wrote, and asking for it with other options
-is an error. A scheduler may therefore restart any of these entry points at any time.
+is an error. A scheduler may therefore restart any of these entry points at any time. Of the products and subscribers,
+a run writes only the rows that it changes.
 """
 
 from datetime import date, datetime
@@ -11,20 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmbell.functions.dates import as_utc, epoch_micros
-from firmbell.jobs.journal import Journal
+from firmbell.jobs.journal import Applied, Journal, publish_changes
 from firmbell.jobs.readings import page_readings
 from firmbell.operators.joins import flag_matching
-from firmbell.operators.merge import last_per_key, overlay
+from firmbell.operators.merge import last_per_key
 from firmbell.plans.catalogue import REAL_SUBSCRIBER
 from firmbell.plans.notifications import assess_subscribers, plan_run, recover_sends, update_mails, with_removals
 from firmbell.plans.releases import check_releases, replay_runs
 from firmbell.plans.run_reports import notify_report, release_report
 from firmbell.plans.steps import PRODUCTS, SUBSCRIBERS
 from firmbell.settings import AS_OF, EXPIRY_HOURS, RUN_DATE, SEND_CAP
-from firmbell.sources.ledger import publish_with_ledgers
 from firmbell.sources.schemas import PRODUCT_COLUMNS, SUBSCRIBER_COLUMNS
 from firmbell.sources.scratch import checkpoint
-from firmbell.sources.warehouse import SNAPSHOT, Warehouse, run_name
+from firmbell.sources.warehouse import SNAPSHOT, Warehouse, changes_of, run_name
 
 OUTBOX = "update_outbox"
 UNCAPPED_OUTBOX = "notification_outbox"
@@ -34,11 +34,11 @@ ACKNOWLEDGEMENT = ("givenversion", "givendate", "lastcontacted")
 _RUN_TIME = "%Y-%m-%dT%H%M%S"
 
 
-def _recorded_releases(warehouse: Warehouse, updated: DataFrame) -> dict[str, DataFrame]:
-    """The journal entries for products whose ``replaced`` release gave way to one that was ``fetched_at`` that time."""
+def _recorded_releases(journal: Journal, updated: DataFrame, serial: str = "0") -> Applied:
+    """The record of products whose ``replaced`` release gave way to one that was ``fetched_at`` that time."""
     before = PRODUCTS.whole_row(heldversion="replaced.heldversion", helddate="replaced.helddate")
-    edits = updated.selectExpr("fetched_at AS at", f"{before} AS before", f"{PRODUCTS.whole_row()} AS after")
-    return Journal(warehouse, PRODUCTS).record("crawl", edits)
+    rows = (f"{before} AS before", f"{PRODUCTS.whole_row()} AS after")
+    return journal.record("crawl", updated.selectExpr("fetched_at AS at", f"{serial} AS serial", *rows))
 
 
 def _remembering(subscribers: DataFrame) -> DataFrame:
@@ -46,13 +46,14 @@ def _remembering(subscribers: DataFrame) -> DataFrame:
 
 
 def _recorded_notices(warehouse: Warehouse, cause: str, as_of: datetime, handled: DataFrame) -> dict[str, DataFrame]:
-    """The journal entries for subscribers who are ``removed``, or who no longer hold what they had ``acknowledged``."""
+    """What to publish for subscribers who are ``removed``, or who no longer hold what they had ``acknowledged``."""
     edits = handled.selectExpr(
         f"timestamp_micros({epoch_micros(as_of)}L) AS at",
         f"{SUBSCRIBERS.whole_row(**{name: f'acknowledged.{name}' for name in ACKNOWLEDGEMENT})} AS before",
         f"if(removed, NULL, {SUBSCRIBERS.whole_row()}) AS after",
     )
-    return Journal(warehouse, SUBSCRIBERS).record(cause, edits)
+    journal = Journal(warehouse, SUBSCRIBERS)
+    return journal.to_publish(journal.record(cause, edits))
 
 
 def _check_releases(warehouse: Warehouse, run_date: date) -> DataFrame:
@@ -64,9 +65,10 @@ def _check_releases(warehouse: Warehouse, run_date: date) -> DataFrame:
         tables["release_outcomes"] = checked.select(
             "id", "model", "outcome", "heldversion", "helddate", "old_version", "error_class"
         )
-        if recorded := _recorded_releases(warehouse, checked.where("outcome = 'updated'")):
-            tables["products"] = tables[SNAPSHOT] = checked.select(*PRODUCT_COLUMNS)
-        publish_with_ledgers(warehouse, run, tables | recorded)
+        journal = Journal(warehouse, PRODUCTS)
+        if changes := journal.to_publish(_recorded_releases(journal, checked.where("outcome = 'updated'"))):
+            tables[SNAPSHOT] = checked.select(*PRODUCT_COLUMNS)
+        publish_changes(warehouse, run, tables | changes)
     return warehouse.read("release_outcomes", run)
 
 
@@ -106,10 +108,9 @@ def notify(
             "id", "email", "mobo", "product_id", "outcome", *ACKNOWLEDGEMENT, "removed", "was_due", "still_due"
         )
         if not idle:
-            tables["subscribers"] = settled.where("NOT removed").select(*SUBSCRIBER_COLUMNS)
             tables[OUTBOX] = update_mails(handled.where("outcome = 'sent'"))
             tables |= _recorded_notices(warehouse, "notify", as_of, settled.where("removed OR outcome = 'sent'"))
-        publish_with_ledgers(warehouse, run, tables, options)
+        publish_changes(warehouse, run, tables, options)
     return warehouse.read("notify_outcomes", run)
 
 
@@ -207,8 +208,8 @@ def send_recovery_job(
     assessed = assess_subscribers(_remembering(warehouse.read("subscribers")), warehouse.read("products"), as_of)
     restored = recover_sends(assessed, warehouse.read("send_log"), as_of)
     restored = checkpoint(restored.selectExpr(*SUBSCRIBER_COLUMNS, "recovered", "acknowledged", "false AS removed"))
-    recorded = _recorded_notices(warehouse, "send_recovery", as_of, restored.where("recovered"))
-    publish_with_ledgers(warehouse, "send_recovery", {"subscribers": restored.select(*SUBSCRIBER_COLUMNS), **recorded})
+    changes = _recorded_notices(warehouse, "send_recovery", as_of, restored.where("recovered"))
+    publish_changes(warehouse, "send_recovery", changes)
     return restored.drop("acknowledged", "removed")
 
 
@@ -218,12 +219,14 @@ def release_backfill(spark: SparkSession, data_dir: str, output_dir: str | None
     Returns the updates. Products and log are published together, so a repeated run finds none left to make.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    products = warehouse.read("products")
+    journal, products = Journal(warehouse, PRODUCTS), warehouse.read("products")
     replayed = checkpoint(replay_runs(products, page_readings(spark, warehouse)))
     updates = replayed.drop("replaced", "fetched_at")
     releases = replayed.drop("model").withColumnsRenamed({"new_version": "heldversion", "new_date": "helddate"})
-    latest = last_per_key(releases, ["id"], ["run_date"]).select("id", "heldversion", "helddate")
-    recorded = _recorded_releases(warehouse, products.drop("heldversion", "helddate").join(releases, "id"))
-    tables = {"release_log": updates, "products": overlay(products, latest, "id"), **recorded}
-    publish_with_ledgers(warehouse, "release_backfill", tables)
+    updated = products.drop("heldversion", "helddate").join(releases, "id")
+    tables = {"release_log": updates}
+    if entries := _recorded_releases(journal, updated, "unix_date(run_date)").entries:
+        latest = last_per_key(updated, ["id"], ["run_date"]).select(*PRODUCT_COLUMNS)
+        tables |= {changes_of("products"): warehouse.as_changes(latest), **entries}
+    publish_changes(warehouse, "release_backfill", tables)
     return updates

@@ -1,4 +1,8 @@
-"""Each stored table kept under all its writers at once, with an audit trail of every state that its rows have had."""
+"""Each stored table kept under all its writers at once, with an audit trail of every state that its rows have had.
+
+The trail is written whole once. Later runs work out only the ids that the journal has news of, and write the revisions
+that come out differently.
+"""
 
 from collections.abc import Mapping
 from datetime import datetime
@@ -6,12 +10,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmbell.jobs.applied import GivenCommand, Intake, derived_table, new_commands, new_saves, take_in
+from firmbell.jobs.applied import GivenCommand, Intake, new_commands, new_saves, take_in
 from firmbell.jobs.journal import UNKNOWN_CAUSE, Journal, publish_changes
 from firmbell.jobs.readings import page_readings
 from firmbell.jobs.subscriptions import answers_to, new_requests
-from firmbell.operators.joins import keep_matching
-from firmbell.operators.merge import first_per_key
+from firmbell.operators.joins import keep_few, keep_matching
+from firmbell.operators.merge import changes_between, first_per_key
 from firmbell.plans.revisions import revisions
 from firmbell.plans.steps import (
     PRODUCTS,
@@ -24,17 +28,26 @@ from firmbell.plans.steps import (
 )
 from firmbell.plans.subscriptions import subscription_requests
 from firmbell.sources.ledger import Ledger
-from firmbell.sources.warehouse import Warehouse
+from firmbell.sources.schemas import TABLE_KEYS
+from firmbell.sources.warehouse import Warehouse, changes_of
+
+_TRAILS = {SUBSCRIBERS.name: "subscriber_history", PRODUCTS.name: "catalogue_history"}
 
 _APPLIED_RESULTS = Ledger("applied_crawl_results", "unix_date(run_date)")
 _RESULT = ("fetch_id", "product_id", "run_date", "attempt", "fetched_at", "foundversion", "founddate")
 
 
+def _last_written(warehouse: Warehouse, trail: str) -> str:
+    """The folder of the run that last brought a trail up to date, or '' if none has."""
+    return max(warehouse.versions(trail) + warehouse.versions(changes_of(trail)), default="")
+
+
 def _opened(warehouse: Warehouse, table: StoredTable) -> Journal:
     """The table's journal, once it also explains what was written to the table without being recorded."""
     journal = Journal(warehouse, table)
-    if warehouse.holds(table.name):
-        publish_changes(warehouse, f"audit_{table.name}", journal.record(UNKNOWN_CAUSE, journal.unrecorded_edits()))
+    if not journal.explains_writes_after(_last_written(warehouse, _TRAILS[table.name])):
+        found = journal.record(UNKNOWN_CAUSE, journal.unrecorded_edits())
+        publish_changes(warehouse, f"audit_{table.name}", found.entries)
     return journal
 
 
@@ -47,11 +60,23 @@ def _commands(journal: Journal, given: GivenCommand) -> Intake:
     return new_commands(journal.warehouse, commands)
 
 
-def _published_history(journal: Journal, name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    publish_changes(journal.warehouse, f"{name}_steps", tables)
-    return derived_table(
-        journal.warehouse, name, [journal.name], lambda: revisions(journal.table, journal.transitions())
-    )
+def _revised(journal: Journal, trail: str) -> dict[str, DataFrame]:
+    """What to publish so that the trail tells all that the journal does."""
+    warehouse, written = journal.warehouse, _last_written(journal.warehouse, trail)
+    if written and (ids := journal.ids_changed_after(written)) is None:
+        return {}
+    # Rows without an id are numbered together, and nothing is filed under their id.
+    if not written or not ids.where("id IS NULL").isEmpty():
+        return {trail: revisions(journal.table, journal.transitions())}
+    held, wanted = keep_few(warehouse.read(trail), ids, "id"), revisions(journal.table, journal.transitions(ids))
+    return {changes_of(trail): warehouse.as_changes(changes_between(held, wanted, TABLE_KEYS[trail]))}
+
+
+def _published_history(journal: Journal, tables: Mapping[str, DataFrame]) -> DataFrame:
+    warehouse, trail = journal.warehouse, _TRAILS[journal.table.name]
+    publish_changes(warehouse, f"{trail}_steps", tables)
+    publish_changes(warehouse, trail, _revised(journal, trail))
+    return warehouse.read(trail)
 
 
 def subscriber_history_job(
@@ -80,7 +105,7 @@ def subscriber_history_job(
     commands = _commands(journal, GivenCommand(command, argument, issued_at))
     applied = journal.apply(steps.union(command_steps(SUBSCRIBERS, commands.rows)))
     logs = {**saves.receipt, **commands.receipt, **answers_to(warehouse, requests, applied)}
-    return _published_history(journal, "subscriber_history", {**journal.to_publish(applied), **logs})
+    return _published_history(journal, {**journal.to_publish(applied), **logs})
 
 
 def _deciding(fetches: DataFrame) -> DataFrame:
@@ -111,4 +136,4 @@ def catalogue_history_job(
     commands = _commands(journal, GivenCommand(command, argument, issued_at))
     applied = journal.apply(steps.union(command_steps(PRODUCTS, commands.rows)), overruled)
     receipts = {**saves.receipt, **commands.receipt, **results.receipt}
-    return _published_history(journal, "catalogue_history", {**journal.to_publish(applied), **receipts})
+    return _published_history(journal, {**journal.to_publish(applied), **receipts})

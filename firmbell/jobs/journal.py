@@ -102,40 +102,56 @@ class Journal:
         entries = self._filed(count, new, corrections.where("cause <> 'stored'"))
         return Applied(transitions, checkpoint(differences.where("before IS DISTINCT FROM after")), entries)
 
-    def record(self, cause: str, edits: DataFrame) -> dict[str, DataFrame]:
-        """The entries for rows that a job has changed itself, given as ``before``, ``after`` and the time ``at``.
+    def record(self, cause: str, edits: DataFrame) -> Applied:
+        """Take note of rows that a job has changed itself, given as ``before``, ``after`` and the time ``at``.
 
         An edit was made to the row as it stood, so it comes after the row's known steps even if its time is earlier.
-        Without that column, its time is the latest in the journal.
+        Without that column, its time is the latest in the journal. Several edits of one row need a rising ``serial``
+        to keep their order there, and the job then has to publish the last state of that row itself.
         """
         micros = "unix_micros(at)" if "at" in edits.columns else f"{self.latest()}L"
-        edits = checkpoint(edits.selectExpr(f"{position(micros)} AS position", "before", "after"))
+        place = position(micros, serial="bigint(serial)" if "serial" in edits.columns else "0L")
+        edits = checkpoint(edits.selectExpr(f"{place} AS position", "before", "after"))
         since, count = edits.selectExpr("min(position.micros)", "count(*)").first()
-        if not count:
-            return {}
-        if self.warehouse.holds(self.name):
+        if count and self.warehouse.holds(self.name):
             filed = edits.selectExpr("*", f"explode({self.table.targets('coalesce(after, before)')}) AS filed_under")
             known = self.scan(since, shards.holding(filed)).groupBy("filed_under").agg(F.max("position").alias("known"))
-            last = F.expr("max(greatest(position, known)) AS position")
+            behind = F.col("known").withField("serial", F.expr("known.serial + position.serial"))
+            last = F.max(F.greatest("position", behind)).alias("position")
             edits = checkpoint(lookup(filed, known, "filed_under").groupBy("before", "after").agg(last))
         made = self._edit_steps(cause, edits)
-        return self._filed(count, *(_weighted(made.select(*columns)) for columns in (STEP_COLUMNS, TRANSITION_COLUMNS)))
+        steps, transitions = made.select(*STEP_COLUMNS), made.select(*TRANSITION_COLUMNS)
+        entries = self._filed(count, _weighted(steps), _weighted(transitions)) if count else {}
+        return Applied(transitions, edits.select("before", "after"), entries)
 
-    def record_additions(self, cause: str, rows: DataFrame) -> dict[str, DataFrame]:
+    def record_additions(self, cause: str, rows: DataFrame) -> Applied:
         """``record`` for rows that a job without a time of its own has added."""
         return self.record(cause, stored_transitions(self.table, rows))
 
+    def explains_writes_after(self, folder: str) -> bool:
+        """Whether every run that has written the table since the one with that folder is known to have recorded it."""
+        written = {*self._after(folder, self.table.name), *self._after(folder, changes_of(self.table.name))}
+        return written.issubset(self._after(folder, self.name))
+
+    def ids_changed_after(self, folder: str) -> DataFrame | None:
+        """The distinct ids whose transitions later runs may have added to or taken back; None without such runs."""
+        if not (parts := self._after(folder, self.name)):
+            return None
+        transitions = self.warehouse.read_versions(self.name, parts).where(f"NOT {_IS_STEP}")
+        return checkpoint(transitions.selectExpr("coalesce(after.id, before.id) AS id").distinct())
+
     def unrecorded_edits(self) -> DataFrame:
         """(before, after) wherever the table is not as the journal has left it, for instance after a repair by hand."""
         return _unexplained(first_and_last(self.table, self.transitions(), self._current())).drop("position")
 
-    def transitions(self) -> DataFrame:
-        """All transitions that stand, from the rows of the input table on."""
-        warehouse = self.warehouse
-        stored = stored_transitions(self.table, read_table(warehouse.spark, warehouse.data_dir, self.table.name))
-        if not warehouse.holds(self.name):
+    def transitions(self, ids: DataFrame | None = None) -> DataFrame:
+        """The transitions that stand, from the rows of the input table on: all, or those of the given ids."""
+        rows = read_table(self.warehouse.spark, self.warehouse.data_dir, self.table.name)
+        stored = stored_transitions(self.table, rows if ids is None else keep_few(rows, ids, "id"))
+        if not self.warehouse.holds(self.name):
             return stored
-        return stored.union(self._standing(self.scan().where(f"NOT {_IS_STEP}")).select(*TRANSITION_COLUMNS))
+        entries = self.scan() if ids is None else self._entries_under(ids.selectExpr("'id ' || id AS filed_under"))
+        return stored.union(self._standing(entries.where(f"NOT {_IS_STEP}")).select(*TRANSITION_COLUMNS))
 
     def latest(self) -> int:
         """The time of the last entry in microseconds from 1970, or 0."""
@@ -152,6 +168,12 @@ class Journal:
         changes = {changes_of(self.table.name): self.warehouse.as_changes(applied.changes())}
         return {**changes, **applied.entries} if applied.entries else {}
 
+    def _after(self, folder: str, name: str) -> list[str]:
+        return [part for part in self.warehouse.versions(name) if part > folder]
+
+    def _entries_under(self, named: DataFrame, since: int | None = None) -> DataFrame:
+        return keep_few(self.scan(since, shards.holding(named)), named, "filed_under")
+
     def _current(self) -> DataFrame:
         return self.warehouse.read(self.table.name).selectExpr(f"{self.table.whole_row()} AS row")
 
@@ -182,14 +204,17 @@ class Journal:
 
     def _linked_with(self, new: DataFrame, since: int) -> tuple[DataFrame, DataFrame | None] | None:
         """``_concerned``, reading only the shards of the ids and addresses on the way; None if these lead too far."""
-        rows, earlier = self._rows_under(self._named_by(new)), self._as_entries(new).limit(0)
+        looked_up = self._named_by(new)
+        rows, earlier = self._rows_under(looked_up), self._as_entries(new).limit(0)
         unread = reached = self._named_by(new, rows)
         for _ in range(MAX_HOPS):
-            found = _net(keep_few(self.scan(since, shards.holding(unread)), unread, "filed_under").drop("shard"))
+            found = _net(self._entries_under(unread, since).drop("shard"))
             earlier = checkpoint(earlier.union(found.select(*_ENTRY_COLUMNS)).distinct())
             if earlier.isEmpty():
                 return rows, None
-            rows = self._rows_under(self._named_by(new, earlier))
+            # The table is scanned again only for an id or address that it has not been asked about.
+            if not drop_matching(named := self._named_by(new, earlier), looked_up, "filed_under").isEmpty():
+                rows, looked_up = self._rows_under(named), named
             read, reached = reached, self._named_by(new, rows, earlier)
             if (unread := checkpoint(drop_matching(reached, read, "filed_under"))).isEmpty():
                 return rows, earlier
@@ -216,10 +241,12 @@ def _unexplained(ends: DataFrame) -> DataFrame:
     return ends.where("left IS DISTINCT FROM now").selectExpr("position", "left AS before", "now AS after")
 
 
-def publish_changes(warehouse: Warehouse, run: str, tables: Mapping[str, DataFrame]) -> None:
+def publish_changes(
+    warehouse: Warehouse, run: str, tables: Mapping[str, DataFrame], options: Mapping | None = None
+) -> None:
     """Publish a run, if it has anything to write. A table whose changes have piled up is then written whole."""
     if tables:
-        publish_with_ledgers(warehouse, run, tables)
+        publish_with_ledgers(warehouse, run, tables, options)
     changed = [name for name in TABLE_KEYS if changes_of(name) in tables]
     if piled_up := [name for name in changed if len(warehouse.versions(changes_of(name))) >= MAX_PARTS]:
         warehouse.publish(f"{run}_copy", {name: warehouse.read(name) for name in piled_up})

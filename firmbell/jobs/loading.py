@@ -83,7 +83,7 @@ def import_subscribers_job(spark: SparkSession, data_dir: str, output_dir: str |
         "import_subscribers",
         {
             changes_of("subscribers"): warehouse.as_changes(imported),
-            **Journal(warehouse, SUBSCRIBERS).record_additions("import", imported),
+            **Journal(warehouse, SUBSCRIBERS).record_additions("import", imported).entries,
             "corrupt_import_files": corrupt_files(unpacked),
             "imports_without_id": entries.where("id IS NULL"),
         },

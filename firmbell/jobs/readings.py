@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmbell.functions.dates import day_literal
-from firmbell.operators.joins import keep_few
+from firmbell.operators.joins import broadcast_if_few, keep_few, lookup
 from firmbell.plans.crawl import read_fetches
 from firmbell.sources.ledger import Ledger, publish_with_ledgers
 from firmbell.sources.scratch import checkpoint
@@ -16,6 +16,10 @@ from firmbell.sources.warehouse import Warehouse
 _READINGS = Ledger("page_readings", "unix_date(run_date)")
 
 
+def _store_of(warehouse: Warehouse) -> Warehouse:
+    return Warehouse(warehouse.spark, warehouse.data_dir, warehouse.path("_readings"))
+
+
 def _unread(store: Warehouse, pages: DataFrame) -> DataFrame | None:
     """The pages without a stored reading, if there are any. Finding them reads ids and dates, but no page.
 
@@ -45,7 +49,24 @@ def page_readings(spark: SparkSession, tables: Source, run_date: date | None = N
     pages = read_table(spark, tables, "crawl_pages").where(of_run)
     if not isinstance(tables, Warehouse):
         return read_fetches(pages)
-    store = Warehouse(spark, tables.data_dir, tables.path("_readings"))
+    store = _store_of(tables)
     if (unread := _unread(store, pages)) is not None:
         publish_with_ledgers(store, "read_pages", _READINGS.entries(read_fetches(unread)))
     return store.read_log(_READINGS.name).where(of_run)
+
+
+def readings_at(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
+    """``read_fetches`` for the fetches without an error of each wanted ``url``, from the stored readings if they exist.
+
+    What has to be parsed here is not stored, as the rest of its run could then only be found by a join on all pages.
+    """
+
+    def answering(fetches: DataFrame) -> DataFrame:
+        return keep_few(fetches.where("error IS NULL"), wanted, "url")
+
+    store, pages = _store_of(warehouse), answering(warehouse.read("crawl_pages"))
+    if not store.holds(_READINGS.name):
+        return read_fetches(pages)
+    stored = checkpoint(answering(store.read_log(_READINGS.name)))
+    unread = lookup(pages, broadcast_if_few(stored.select("fetch_id")), "fetch_id", "left_anti")
+    return stored.unionByName(read_fetches(unread))

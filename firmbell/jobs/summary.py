@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firmbell.functions.dates import as_utc, day_literal
 from firmbell.jobs.daily import queued_that_day
-from firmbell.jobs.readings import page_readings
+from firmbell.jobs.readings import page_readings, readings_at
 from firmbell.plans.catalogue import file_entries, merge_by_name, unpack_snapshot
 from firmbell.plans.discovery import discover, listed_products, unknown_products, unpack_listings
 from firmbell.plans.notifications import assess_subscribers, plan_run
@@ -49,7 +50,7 @@ def _preview(warehouse: Warehouse, as_of: datetime, cap: int) -> RunReport:
     def discovery() -> RunReport:
         snapshot = checkpoint(file_entries(unpack_snapshot(warehouse.read("json_files"))))
         listed = listed_products(unpack_listings(warehouse.read("listing_pages")))
-        discovered = discover(unknown_products(listed, products, snapshot), warehouse.read("crawl_pages"), products)
+        discovered = discover(unknown_products(listed, products, snapshot), partial(readings_at, warehouse), products)
         return discovery_report(checkpoint(discovered), merge_by_name(snapshot, products))
 
     report = combine_reports(*side_by_side(warehouse.spark, [release_check, notification_run, discovery]))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmbell.functions.dates import day_literal
 from firmbell.jobs.catalogue import CORRUPT_SNAPSHOT_FILES
-from firmbell.jobs.journal import Journal
+from firmbell.jobs.journal import Journal, publish_changes
+from firmbell.jobs.readings import readings_at
 from firmbell.operators.joins import flag_matching
 from firmbell.plans.catalogue import corrupt_files, file_entries, merge_by_name, unpack_snapshot
 from firmbell.plans.discovery import (
@@ -25,7 +26,6 @@ from firmbell.plans.statistics import bar_chart, pie_chart, product_figures, rec
 from firmbell.plans.steps import PRODUCTS
 from firmbell.session import side_by_side
 from firmbell.settings import RUN_DATE
-from firmbell.sources.ledger import publish_with_ledgers
 from firmbell.sources.schemas import PRODUCT_COLUMNS
 from firmbell.sources.scratch import checkpoint
 from firmbell.sources.tables import UnusableInput, read_table
@@ -47,7 +47,7 @@ def _discover(warehouse: Warehouse, run_date: date, input_snapshot: bool = False
         products, snapshot = warehouse.read("products"), file_entries(unpacked)
 
         unknown = unknown_products(listed_products(listings), products, snapshot)
-        discovered = checkpoint(discover(unknown, warehouse.read("crawl_pages"), products))
+        discovered = checkpoint(discover(unknown, partial(readings_at, warehouse), products))
         known, added = merge_by_name(snapshot, products), added_products(discovered)
         tables = {
             **discovery_report(discovered, known).tables(run, run_date),
@@ -55,11 +55,10 @@ def _discover(warehouse: Warehouse, run_date: date, input_snapshot: bool = False
             "listing_errors": unreadable_listings(listings),
             CORRUPT_SNAPSHOT_FILES: corrupt_files(unpacked),
         }
-        if not added.isEmpty():
-            tables["products"] = products.unionByName(added)
+        journal = Journal(warehouse, PRODUCTS)
+        if changes := journal.to_publish(journal.record_additions("discovery", added)):
             tables[SNAPSHOT] = known.select(*PRODUCT_COLUMNS).unionByName(added)
-            tables |= Journal(warehouse, PRODUCTS).record_additions("discovery", added)
-        publish_with_ledgers(warehouse, run, tables, options)
+        publish_changes(warehouse, run, tables | changes, options)
     return warehouse.read("discovery_outcomes", run)
 
 

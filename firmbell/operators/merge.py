@@ -26,21 +26,20 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **t
     return _one_per_key("max_by", rows, keys, order, totals)
 
 
-def overlay(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The table with the columns of ``changes`` replaced, by nulls too, in the rows it names. Keys are unique."""
-    names = [name for name in changes.columns if name != key]
-    merged = table.join(changes.selectExpr(key, f"struct({', '.join(names)}) AS _new"), key, "left")
-    return merged.selectExpr(
-        *(f"if(_new IS NULL, {name}, _new.{name}) AS {name}" if name in names else name for name in table.columns)
-    )
-
-
 def insert_missing(table: DataFrame, offered: DataFrame, key: str, order: Sequence[str], flag: str) -> DataFrame:
     """The table plus the first offered row of each key that it lacks. Column ``flag`` is true for those."""
     inserted = first_per_key(offered, [key], order).join(table.select(key), key, "left_anti").select(*table.columns)
     return table.withColumn(flag, F.lit(False)).unionByName(inserted.withColumn(flag, F.lit(True)))
 
 
+def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that are new or differ and, flagged as ``removed``, those whose key is gone. Keys are unique."""
+    before, after = (rows.select(*keys, F.struct(*old.columns).alias("_row")) for rows in (old, new))
+    paired = before.withColumnRenamed("_row", "_old").join(after, list(keys), "full")
+    differing = paired.where("_old IS DISTINCT FROM _row")
+    return differing.selectExpr("coalesce(_row, _old) AS row", "_row IS NULL AS removed").select("row.*", "removed")
+
+
 def apply_changes(table: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A table, or nothing, after changes: whole rows with ``removed`` and ``run_number``. Null keys match."""
     columns = changes.drop("removed", "run_number").columns

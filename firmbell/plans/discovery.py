@@ -1,14 +1,15 @@
 """From the vendor's list of products to new rows for the catalogue."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbell.functions.embedded import vendor_list
 from firmbell.functions.links import product_link, release_page_links
-from firmbell.operators.joins import keep_few, lookup
+from firmbell.operators.joins import lookup
 from firmbell.operators.merge import first_per_key, last_per_key
 from firmbell.plans.catalogue import IS_ENTRY
-from firmbell.plans.crawl import read_fetches
 from firmbell.settings import SUPPORTED_SOCKETS
 from firmbell.sources.schemas import PRODUCT_COLUMNS
 from firmbell.sources.scratch import checkpoint
@@ -68,16 +69,18 @@ def with_candidate_pages(unknown: DataFrame) -> DataFrame:
     )
 
 
-def discover(unknown: DataFrame, crawl_pages: DataFrame, products: DataFrame) -> DataFrame:
+def discover(unknown: DataFrame, readings_at: Callable[[DataFrame], DataFrame], products: DataFrame) -> DataFrame:
     """For each unknown product its ``outcome``, 'no_page', 'scrape_failed' or 'added', and the row to add.
 
+    ``readings_at`` gives the ``read_fetches`` of the pages at each ``url`` that it is asked about.
+
     An id is a hash of the name and of all ids stored so far. Repeating the run repeats it, yet a name that comes
     back after its product was renamed does not get that product's id.
     """
     candidates = checkpoint(with_candidate_pages(unknown.select("model", "socket", "maker")))
     first_reading = "min_by(struct(foundversion, founddate), struct(fetched_at, fetch_id)) FILTER (WHERE status = 'ok')"
     pages = (
-        read_fetches(keep_few(crawl_pages.where("error IS NULL"), candidates, "url"))
+        readings_at(candidates)
         .groupBy("url")
         .agg(F.expr("bool_or(shows_table) AS shows_table"), F.expr(f"{first_reading} AS reading"))
     )

@@ -59,6 +59,8 @@ SCHEMAS = {
 TABLE_KEYS = {
     "products": ["id"],
     "subscribers": ["id", "email"],
+    "subscriber_history": ["id", "revision"],
+    "catalogue_history": ["id", "revision"],
     "best_sightings": ["id"],
     "live_alerts": ["subscriber_id", "release_date"],
     "live_confirmations": ["event_id"],

@@ -77,7 +77,7 @@ def _taking_over(warehouse: Warehouse, held: DataFrame) -> tuple[dict[str, DataF
     """From sightings held against products to the changed rows of both tables, and the journal entries if any."""
     edits = held.where("taken AND before IS DISTINCT FROM after").withColumnRenamed("seen_at", "at")
     changed = {"products": edits.select("after.*"), _BEST: held.drop("before", "after")}
-    return changed, Journal(warehouse, PRODUCTS).record("sighting", edits)
+    return changed, Journal(warehouse, PRODUCTS).record("sighting", edits).entries
 
 
 def _reconcile(warehouse: Warehouse) -> None:

@@ -68,7 +68,7 @@ def data(tmp_path_factory):
 def test_release_check_writes_table_snapshot_and_report(spark, data, output):
     with failing_write(SNAPSHOT):
         release_update_job(spark, data, output)
-    assert not Warehouse(spark, data, output).versions("products")
+    assert not Warehouse(spark, data, output).holds("products")
 
     outcomes = bag(release_update_job(spark, data, output))
     assert bag(release_update_job(spark, data, output)) == outcomes
@@ -118,7 +118,7 @@ def test_an_empty_catalogue_changes_nothing(spark, tmp_path, output):
     notify_job(spark, data, output)
     written = Warehouse(spark, data, output)
     assert bag(written.read("run_summary").select(*COUNTERS)) == bag([("notify", 0, 0, 0, 0)])
-    assert not written.versions("subscribers") and not written.versions(OUTBOX)
+    assert not written.holds("subscribers") and not written.versions(OUTBOX)
 
 
 def test_a_second_run_serves_the_next_subscribers(spark, data, output):
@@ -139,7 +139,7 @@ def test_an_operator_can_have_a_release_mailed_again(spark, tmp_path, output):
 
 
 def test_daily_tasks_resume_between_their_stages(spark, data, output):
-    with failing_write("subscribers"):
+    with failing_write("subscribers_changes"):
         daily_tasks_job(spark, data, output)
     resumed = daily_tasks_job(spark, data, output)
     assert bag(resumed) == bag(daily_tasks_job(spark, data))
@@ -158,7 +158,7 @@ def test_the_outbox_holds_each_release_once_per_subscriber(spark, data, output):
 
 
 def test_backfill_logs_each_update_once(spark, data, output):
-    with failing_write("products"):
+    with failing_write("products_changes"):
         release_backfill(spark, data, output)
     assert release_backfill(spark, data, output).count() == 2
     assert release_backfill(spark, data, output).count() == 0

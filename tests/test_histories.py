@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from firmbell.jobs.daily import daily_tasks_job, notify_job
+from firmbell.jobs.daily import daily_tasks_job, notify_job, release_backfill
 from firmbell.jobs.erasure import address_erasure_job
 from firmbell.jobs.history import catalogue_history_job, subscriber_history_job
 from firmbell.jobs.summary import finished_runs_report_job
@@ -71,6 +71,22 @@ def an_earlier_success_that_arrives_late_takes_the_place_of_a_retry(spark, folde
     assert Warehouse(spark, data, output).read("products").isEmpty()
 
 
+def missed_days_keep_their_order_behind_a_newer_save(spark, folder, output):
+    # As text, these versions sort against their order in time.
+    releases = {4: ("9.0", "2025/10/1"), 3: ("10.0", "2025/10/2"), 2: ("1.1", "2025/10/3")}
+    pages = [
+        fetch("p1", release_page(*release), ago(days=days).date(), fetched_at=ago(days=days))
+        for days, release in releases.items()
+    ]
+    data = write_tables(folder, product_saves=[saved(product("p1", "Alpha"), ago(hours=1))])
+    catalogue_history_job(spark, data, output)
+    add_file(data, "crawl_pages", pages)
+    release_backfill(spark, data, output)
+    trail = catalogue_history_job(spark, data, output).select("revision", "cause", "heldversion")
+    assert bag(trail) == bag([(1, "save", "1.0"), (2, "crawl", "9.0"), (3, "crawl", "10.0"), (4, "crawl", "1.1")])
+    assert values(Warehouse(spark, data, output).read("products"), "heldversion") == ["1.1"]
+
+
 def addresses_without_a_subscriber_give_way_to_tokens(spark, folder, output):
     tables = tangled_tables(seed=7)
     clicks = [request("10.0.0.1", ago(), url_path=f"/unsubscribe?email={query}") for query in UNSUBSCRIBE_QUERIES]
@@ -128,6 +144,7 @@ def reports_name_those_who_were_really_mailed(spark, folder, output):
         addresses_without_a_subscriber_give_way_to_tokens,
         the_trail_has_what_other_jobs_and_operators_changed,
         an_earlier_success_that_arrives_late_takes_the_place_of_a_retry,
+        missed_days_keep_their_order_behind_a_newer_save,
         reports_name_those_who_were_really_mailed,
     ],
 )

@@ -4,9 +4,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from firmbell.jobs.daily import daily_tasks_job
+from firmbell.jobs.history import subscriber_history_job
 from firmbell.jobs.journal import Journal
 from firmbell.jobs.loading import upsert_products, upsert_subscribers
 from firmbell.jobs.subscriptions import subscription_state_job
+from firmbell.jobs.weekly import catalogue_discovery_job
 from firmbell.plans.steps import SUBSCRIBERS
 from firmbell.reports.crawl import extract_release, resolve_attempts
 from firmbell.sources.ledger import Ledger
@@ -18,6 +21,7 @@ from tests.support import (
     ago,
     event,
     fetch,
+    listing,
     mapping,
     product,
     release_page,
@@ -37,6 +41,11 @@ def spy_on(monkeypatch, owner: type, method: str) -> list:
     return results
 
 
+def rows_written(output: str, table: str) -> list[int]:
+    """How many rows each run has written to a table."""
+    return [len(pq.read_table(folder)) for folder in sorted(Path(output).glob(f"{table}/*"))]
+
+
 def test_ten_saves_write_ten_rows_and_none_write_nothing(spark, tmp_path, output):
     products = [product(f"p{number}", "Alpha") for number in range(1000)]
     saves = [saved(row | {"model": "Beta"}, ago()) for row in products[:10]] + [saved(products[10], ago())]
@@ -49,6 +58,33 @@ def test_ten_saves_write_ten_rows_and_none_write_nothing(spark, tmp_path, output
     assert set(Path(output).rglob("*")) == files
 
 
+def test_a_daily_run_writes_only_the_rows_that_it_changes(spark, tmp_path, output):
+    data = write_tables(
+        tmp_path,
+        products=[product(f"p{number}", f"Board {number}") for number in range(500)],
+        subscribers=[subscriber(f"u{number}", "Board 7") for number in range(1000)],
+        crawl_pages=[fetch("p7", release_page("2.0", "2025/10/5"))],
+    )
+    daily_tasks_job(spark, data, output, cap=3)
+    tables = ("products", "products_changes", "subscribers", "subscribers_changes")
+    assert [rows_written(output, table) for table in tables] == [[], [1], [], [3]]
+    assert values(Warehouse(spark, data, output).read("subscribers"), "givenversion") == ["0.9"] * 997 + ["2.0"] * 3
+
+
+def test_one_command_reads_and_writes_little_of_a_long_trail(spark, tmp_path, output, monkeypatch):
+    saves = [saved(subscriber(f"u{number}", "Alpha"), ago(hours=1, seconds=number)) for number in range(20_000)]
+    data = write_tables(tmp_path, subscriber_saves=saves)
+    subscriber_history_job(spark, data, output)
+    entries = Journal(Warehouse(spark, data, output), SUBSCRIBERS).scan().count()
+    scans = spy_on(monkeypatch, Journal, "scan")
+    trail = subscriber_history_job(spark, data, output, "make_donor", "u7", ago())
+    assert trail.count() == len(saves) + 1
+    assert mapping(trail.where("id = 'u7'"), "cause", "valid_until") == {"save": ago(), "make_donor": None}
+    assert rows_written(output, "subscriber_history") == [len(saves)]
+    assert rows_written(output, "subscriber_history_changes") == [2]
+    assert 0 < sum(map(rows_scanned, scans)) < entries / 10
+
+
 def test_ten_late_requests_read_under_a_tenth_of_a_long_journal(spark, tmp_path, output, monkeypatch):
     saves = [saved(subscriber(f"u{number}", "Alpha"), ago(seconds=number)) for number in range(100_000)]
     data = write_tables(tmp_path, subscriber_saves=saves)
@@ -82,3 +118,18 @@ def test_a_second_crawl_report_parses_no_old_page(spark, tmp_path, output):
     for report in (resolve_attempts, extract_release):
         assert values(report(spark, Warehouse(spark, data, output)), "foundversion") == ["1.0", "2.0", "2.0"]
     assert [len(pq.read_table(part)) for part in sorted(Path(output).glob("_readings/page_readings/*"))] == [1, 2]
+
+
+def test_discovery_needs_no_page_that_has_been_read(spark, tmp_path, output):
+    def probe(name, version):
+        return fetch(None, release_page(version, "2025/10/1"), url=f"https://pg.boards.example/mb/amd/{name}/bios.html")
+
+    deleted, kept = probe("Deleted", "1.0"), probe("Kept", "2.0")
+    extract_release(spark, Warehouse(spark, write_tables(tmp_path / "then", crawl_pages=[deleted, kept]), output))
+
+    # If the kept page were parsed again, this earlier reading of it would win.
+    altered = kept | {"html": release_page("0.1", "2025/1/1"), "fetched_at": ago(days=1)}
+    listed = listing(*([name, "am5", "AMD"] for name in ("Deleted", "Kept", "Unread")))
+    data = write_tables(tmp_path / "now", crawl_pages=[altered, probe("Unread", "3.0")], listing_pages=[listed])
+    found = mapping(catalogue_discovery_job(spark, data, output), "model", "heldversion")
+    assert found == {"Deleted": "1.0", "Kept": "2.0", "Unread": "3.0"}

@@ -100,7 +100,7 @@ def test_the_preview_changes_no_table_and_replaces_itself(spark, data, output):
     assert values(written.read_history("run_summary"), "job") == ["discovery", "notify", "release_update"]
     statuses = ["added", "no_page", "product_not_found", "scrape_failed", "sent"]
     assert values(written.read_history("run_details"), "status") == statuses
-    assert not written.versions("products") and not written.versions("subscribers")
+    assert not written.holds("products") and not written.holds("subscribers")
 
 
 def test_unreadable_files_and_pages_are_named(spark, data, output):
