@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbell.operators.joins import broadcast_if_few, lookup
-from firmbell.operators.ordering import Running, with_running
+from firmbell.operators.ordering import Running, hot_keys, with_running
 from firmbell.sources.scratch import checkpoint, written_copy
 
 BAND_HEIGHT = 16
@@ -33,30 +33,38 @@ _PIECE_BITS = 14
 _DIGESTS_PER_BATCH = 2**13
 
 
-def numbered_turns(turns: DataFrame, *carried: str) -> DataFrame:
+def _known_turns(turns: DataFrame) -> DataFrame:
+    said = ("coalesce(role, '') AS role", "coalesce(text, '') AS text")
+    return turns.selectExpr("bigint(conv_id) AS conv_id", "turn", *said).where("conv_id IS NOT NULL")
+
+
+def numbered_turns(turns: DataFrame, *carried: str, may_tie: bool = True, may_be_hot: bool = True) -> DataFrame:
     """From (conv_id, turn, role, text) to conv_id, the turn's ``depth`` from 1, and the ``carried`` SQL expressions.
 
     Turns go by ``turn`` with nulls first, and then by role and text, of which a null counts as empty. Only the texts
-    of turns that tie are shuffled for this. Rows without a conv_id are left out.
+    of turns that tie are shuffled for this. Rows without a conv_id are left out. A caller that knows of no ties, or of
+    no very long conversation, can spare the search for them.
     """
-    rows = turns.selectExpr(
-        "bigint(conv_id) AS conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
-    ).where("conv_id IS NOT NULL")
-    rows = rows.withColumn("slot", F.struct("conv_id", "turn"))
-    tied = checkpoint(rows.groupBy("slot").count().where("count > 1").selectExpr("slot", "true AS tied"))
-    order = "struct(turn, if(tied, role, '') AS role, if(tied, text, '') AS text) AS place"
-    placed = lookup(rows, broadcast_if_few(tied), "slot").selectExpr("conv_id", order, *carried)
-    counted = with_running(placed, "conv_id", ["place"], {"depth": Running("sum", "1L")})
+    rows, order = _known_turns(turns).withColumn("slot", F.struct("conv_id", "turn")), "turn"
+    ties = rows.groupBy("conv_id", "turn").count().where("count > 1").selectExpr("struct(conv_id, turn) AS slot")
+    if may_tie and not (ties := checkpoint(ties)).isEmpty():
+        rows = lookup(rows, broadcast_if_few(ties.withColumn("tied", F.lit(True))), "slot")
+        order = "struct(turn, if(tied, role, '') AS role, if(tied, text, '') AS text)"
+    placed = rows.selectExpr("conv_id", f"{order} AS place", *carried)
+    counted = with_running(placed, "conv_id", ["place"], {"depth": Running("sum", "1L")}, may_be_hot)
     return counted.withColumn("depth", F.expr("coalesce(depth, 0) + 1")).drop("place")
 
 
-def _paths(turns: DataFrame) -> DataFrame:
-    """(conv_id, depth, node, parent, bytes) for every turn."""
+def _paths(turns: DataFrame, may_tie: bool) -> DataFrame:
+    """(conv_id, depth, node, parent, bytes) for every turn. That takes one shuffle, unless a conversation is split."""
+    is_split = bool(hot_keys(_known_turns(turns), "conv_id"))
     digest = "unhex(sha2(concat(octet_length(role), ' ', role, text), 256)) AS digest"
-    numbered = numbered_turns(turns, digest, "bigint(octet_length(text)) AS bytes")
+    size = "bigint(octet_length(text)) AS bytes"
+    numbered = numbered_turns(turns, digest, size, may_tie=may_tie, may_be_hot=is_split)
     hashes = (f"CAST(xxhash64('{half}', depth, digest) AS decimal(20, 0)) AS {half}" for half in _HALVES)
-    hashed = written_copy(numbered.selectExpr("conv_id", "depth", "bytes", *hashes))
-    summed = with_running(hashed, "conv_id", ["depth"], {f"{half}_before": Running("sum", half) for half in _HALVES})
+    hashed = numbered.selectExpr("conv_id", "depth", "bytes", *hashes)
+    sums = {f"{half}_before": Running("sum", half) for half in _HALVES}
+    summed = with_running(written_copy(hashed) if is_split else hashed, "conv_id", ["depth"], sums, is_split)
     before = ", ".join(f"string({half}_before)" for half in _HALVES)
     after = ", ".join(f"string(coalesce({half}_before + {half}, {half}))" for half in _HALVES)
     return summed.selectExpr(
@@ -70,27 +78,35 @@ def _paths(turns: DataFrame) -> DataFrame:
 
 def _summed(*shares: DataFrame) -> DataFrame:
     rows, sums = reduce(DataFrame.unionByName, shares), (F.sum(name).alias(name) for name in _TOTALS)
-    return rows.groupBy("node", "depth").agg(F.min("conv_id").alias("conv_id"), *sums)
+    return rows.groupBy("node").agg(*(F.min(name).alias(name) for name in ("depth", "conv_id")), *sums)
 
 
 def _rolled_up(own: DataFrame, paths: DataFrame, height: int, deepest: int) -> DataFrame:
-    """From each node's own (node, depth, conv_id, totals) to the same over its subtree. conv_id is its first member."""
-    in_band = f"collect_list(parent) OVER (PARTITION BY conv_id, (depth - 1) div {height} ORDER BY depth)"
-    banded = paths.selectExpr("conv_id", "depth", "node", f"{in_band} AS ancestors")
+    """From the nodes' own (node, depth, conv_id, totals) to the same over their subtrees. conv_id is any member.
+
+    A node with nothing of its own may be left out, and still gets the totals from below.
+    """
+    band = F.expr(f"(depth - 1) div {height} AS band")
+    ancestors = F.expr("sort_array(collect_list(struct(depth, parent))).parent AS ancestors")
+    # Both sides are dealt alike, so the lists are made where they are joined and are never shuffled.
+    banded = paths.select("conv_id", band, "depth", "parent").repartition("conv_id", "band")
+    banded = banded.groupBy("conv_id", "band").agg(ancestors)
 
     def handed_up(totals: DataFrame) -> DataFrame:
         """A copy of the totals for each ancestor in the band, which the path of any member names."""
-        placed = totals.drop("node").join(banded.drop("node"), ["conv_id", "depth"])
-        copies = placed.selectExpr("*", "posexplode(ancestors) AS (step, node)")
-        return copies.selectExpr("node", f"(depth - 1) div {height} * {height} + step AS depth", "conv_id", *_TOTALS)
+        placed = totals.where("depth > 0").select("conv_id", band, "depth", *_TOTALS).join(banded, ["conv_id", "band"])
+        above = f"slice(ancestors, 1, int(depth - band * {height}))"
+        copies = placed.selectExpr("*", f"posexplode({above}) AS (step, node)")
+        return copies.selectExpr("node", f"band * {height} + step AS depth", "conv_id", *_TOTALS)
 
     if deepest <= height:
         return _summed(own, handed_up(own))
     is_root, coarse_depth = F.expr(f"depth % {height} = 0"), F.expr(f"depth div {height}")
     within_bands = written_copy(_summed(own, handed_up(own.where(~is_root))))
     roots = within_bands.where(is_root).withColumn("depth", coarse_depth)
-    root_paths = banded.where(is_root).withColumns({"depth": coarse_depth, "parent": F.col("ancestors")[0]})
-    completed = _rolled_up(roots, written_copy(root_paths.drop("ancestors")), height, deepest // height)
+    full_bands = banded.where(F.size("ancestors") == height)
+    root_paths = written_copy(full_bands.selectExpr("conv_id", "band + 1 AS depth", "ancestors[0] AS parent"))
+    completed = _rolled_up(roots, root_paths, height, deepest // height)
     completed = written_copy(completed.withColumn("depth", F.col("depth") * height))
     return _summed(completed, within_bands.where(~is_root), handed_up(completed).where(~is_root))
 
@@ -120,7 +136,9 @@ def _end_digests(ends: DataFrame) -> DataFrame:
     return in_order.mapInArrow(_digests, "node binary, ends_sha256 string")
 
 
-def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, band_height: int = BAND_HEIGHT) -> DataFrame:
+def prefix_trie(
+    turns: DataFrame, conversations: DataFrame | None = None, band_height: int = BAND_HEIGHT, may_tie: bool = True
+) -> DataFrame:
     """From (conv_id, turn, role, text) to one row for each distinct sequence of first turns, the empty one included.
 
     A node's members are the conversations that start with it. Its columns are conv_id (the smallest member), depth,
@@ -131,28 +149,30 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, band_h
 
     Turns are ordered as in ``numbered_turns``, which also says what nulls and ties mean; a repeated row is a further
     turn. Whole texts are compared, however long, and a very long conversation is split over tasks. Other columns are
-    ignored. Without any conversation there is no node. ``band_height`` changes no result.
+    ignored. Without any conversation there is no node. ``band_height`` changes no result. Turn ``may_tie`` off only
+    where no conversation has a value of ``turn`` twice.
     """
     if band_height < 2:
         raise ValueError("a band must be at least two levels high")
-    paths = written_copy(_paths(turns))
-    ids = paths if conversations is None else paths.select("conv_id").union(conversations.select("conv_id"))
-    ids = ids.selectExpr("bigint(conv_id) AS conv_id").dropna().distinct()
-    at_root = written_copy(ids).selectExpr("conv_id", "0L AS depth", f"{_ROOT} AS node", "0L AS bytes")
-    visits = paths.unionByName(at_root, allowMissingColumns=True)
+    paths = written_copy(_paths(turns, may_tie))
+    at_root = ("bigint(conv_id) AS conv_id", "0L AS depth", f"{_ROOT} AS node", "binary(NULL) AS parent", "0L AS bytes")
+    reached = paths if conversations is None else paths.union(conversations.selectExpr(*at_root))
+    last = F.expr("max(struct(depth, node)) AS last")
+    ends = written_copy(reached.where("conv_id IS NOT NULL").groupBy("conv_id").agg(last).select("conv_id", "last.*"))
+    visits = paths.union(ends.selectExpr(*at_root))
 
     members = (F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"))
     nodes = written_copy(visits.groupBy("node", "depth", "parent", "bytes").agg(*members))
     children = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
     nodes = written_copy(nodes.join(children, "node", "left").fillna({"n_children": 0}))
-    own = nodes.selectExpr(
+    # A node that is neither a leaf nor shared adds nothing to any total.
+    own = nodes.where("n_children = 0 OR n_convs > 1").selectExpr(
         "node", "depth", "conv_id", "bigint(n_children = 0) AS n_leaves", "(n_convs - 1) * bytes AS saved_bytes"
     )
-    totals = _rolled_up(own, paths, band_height, nodes.agg(F.max("depth")).first()[0] or 0)
+    totals = _rolled_up(own, paths, band_height, ends.agg(F.max("depth")).first()[0] or 0)
 
-    ends = _end_digests(visits.groupBy("conv_id").agg(F.max_by("node", "depth").alias("node")))
     parents = nodes.where("n_children > 0").selectExpr("node AS parent", "conv_id AS parent_conv_id")
-    described = nodes.join(totals.select("node", *_TOTALS), "node").join(ends, "node", "left")
+    described = nodes.join(totals.select("node", *_TOTALS), "node").join(_end_digests(ends), "node", "left")
     return lookup(described, parents, "parent").selectExpr(
         "conv_id",
         "depth",

@@ -71,6 +71,14 @@ def test_a_very_long_conversation_is_split_and_takes_few_rounds(spark, monkeypat
     assert depths == [600, 37, 2]
 
 
+def test_turns_that_cannot_tie_may_have_gaps_and_share_one_shuffle(spark):
+    rows = [(id, turn**2 or None, "user", f"{id >> 9 - turn}") for id in range(0, 512, 7) for turn in range(id % 10)]
+    turns = table_of(spark, rows)
+    assert bag(prefix_trie(turns, None, 3, may_tie=False)) == bag(plain_trie(plain_conversations(rows)))
+    plan = module._paths(turns, may_tie=False)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_conversations_without_turns_end_at_the_root(spark):
     named = spark.createDataFrame([(10,), (9,), (9,), (None,)], "conv_id bigint")
     assert bag(prefix_trie(table_of(spark, []), named)) == bag(plain_trie({9: (), 10: ()}))
