@@ -8,7 +8,9 @@
 4. The text at those pointers is read and sent to the fingerprint's bucket, which counts it by its spelling. That parts
    phrases whose fingerprints collide, and only the phrases that are then still frequent become rows.
 
-No phrase is broadcast or collected, and a collision costs a little time but never changes a count.
+No phrase is broadcast or collected, and a collision costs a little time but never changes a count. A phrase that all
+blocks hold would make its bucket grow with the corpus. So blocks are dealt into lanes of bounded size, each lane has
+buckets of its own, and only their sums meet.
 """
 
 import math
@@ -18,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from firmbell.llm.batches import cut_binary, flat_bytes, offsets_of, run_starts
@@ -34,7 +36,7 @@ SCORE_SCALE = 1000
 _FIELD = np.dtype("<u4")
 _POINTERS = "block bigint, length bigint, starts binary, counts binary, bucket bigint"
 _ENTRIES = f"{_POINTERS}, fingerprints binary"
-_SPELT = "lang string, length bigint, bucket bigint, counts binary, sizes binary, letters binary"
+_SPELT = "block bigint, lang string, length bigint, bucket bigint, counts binary, sizes binary, letters binary"
 
 
 class PhraseSettings(NamedTuple):
@@ -45,6 +47,7 @@ class PhraseSettings(NamedTuple):
     block_bytes: int = 2**23
     bucket_entries: int = 2**21
     bits_in_bucket: int = 32
+    lane_blocks: int = 2**16
 
 
 def _numbers(values: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,8 +70,27 @@ def _entries(number: int, block: Block, lengths: Iterable[int], bucket_bits: int
     return batches
 
 
-def _frequent_pointers(entries: DataFrame, min_count: int) -> DataFrame:
-    """The pointers and counts of the entries whose fingerprint reaches the count over all blocks."""
+def _buckets(rows: DataFrame, lanes: int) -> GroupedData:
+    """The rows of each bucket and lane. The block numbers -1, -2 and so on stand for the lanes themselves."""
+    lane = F.expr(f"if(block < 0, ~block, pmod(xxhash64(block), {lanes}))")
+    return rows.withColumn("lane", lane).groupBy("length", "bucket", "lane")
+
+
+def _lane_sums(bucket: pa.Table, min_count: int) -> pa.Table:
+    """One row of entries for a lane's whole bucket. They count up to ``min_count``, and point at their fingerprint."""
+    distinct = pa.array(_numbers(bucket["fingerprints"])[0]).dictionary_encode()
+    counts = np.minimum(np.bincount(distinct.indices, _numbers(bucket["counts"])[0]), min_count)
+    fields = dict.fromkeys(["starts", "fingerprints"], distinct.dictionary.to_numpy()) | {"counts": counts}
+    places = {"block": [~bucket["lane"][0].as_py()], "length": bucket["length"][:1], "bucket": bucket["bucket"][:1]}
+    return pa.table(places | {name: [numbers.astype(_FIELD).tobytes()] for name, numbers in fields.items()})
+
+
+def _frequent_pointers(entries: DataFrame, min_count: int, lanes: int) -> DataFrame:
+    """The pointers and counts of the entries whose fingerprint reaches the count over all blocks.
+
+    Where there are several lanes, their sums are judged first. Each lane then gets its frequent fingerprints back as
+    further entries, which reach the count by themselves.
+    """
 
     def select(bucket: pa.Table) -> pa.Table:
         (fingerprints, offsets), (counts, _) = _numbers(bucket["fingerprints"]), _numbers(bucket["counts"])
@@ -79,7 +101,18 @@ def _frequent_pointers(entries: DataFrame, min_count: int) -> DataFrame:
         places = {name: bucket[name] for name in ("block", "length", "bucket")}
         return pa.table(places | pointers).filter(np.diff(bounds) > 0)
 
-    return written_copy(entries.groupBy("length", "bucket").applyInArrow(select, _POINTERS))
+    def vouch(sums: pa.Table) -> pa.Table:
+        frequent = select(sums)
+        fingerprints, bounds = _numbers(frequent["starts"])
+        enough = cut_binary(np.full(len(fingerprints), min_count, _FIELD), bounds)
+        return frequent.drop_columns("counts").append_column("counts", enough)
+
+    if lanes > 1:
+        entries = written_copy(entries)
+        sums = _buckets(entries, lanes).applyInArrow(lambda bucket: _lane_sums(bucket, min_count), _ENTRIES)
+        vouched = sums.groupBy("length", "bucket").applyInArrow(vouch, _POINTERS)
+        entries = entries.union(vouched.withColumn("fingerprints", F.col("starts")))
+    return written_copy(_buckets(entries, lanes).applyInArrow(select, _POINTERS).where("block >= 0"))
 
 
 def _unpacked(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, Block]]:
@@ -102,21 +135,21 @@ def _at_pointers(
     return blocks.groupBy("block").cogroup(pointers.groupBy("block")).applyInArrow(on_block, schema)
 
 
-def _spelt_out(_: int, block: Block, pointed: pa.Table) -> list[pa.RecordBatch]:
+def _spelt_out(number: int, block: Block, pointed: pa.Table) -> list[pa.RecordBatch]:
     """The rows of pointers with the ``letters`` of their phrases end to end, and the ``sizes`` of those."""
     batches = []
     for length in pointed["length"].unique().to_pylist():
         own = pointed.filter(pc.equal(pointed["length"], length))
         starts, bounds = _numbers(own["starts"])
         letters, offsets = flat_bytes(block.phrases(starts.astype(np.int64), length))
-        columns = {"lang": pa.repeat(block.lang, len(own))}
+        columns = {"block": np.full(len(own), number), "lang": pa.repeat(block.lang, len(own))}
         columns |= {name: own[name].combine_chunks() for name in ("length", "bucket", "counts")}
         columns["sizes"] = cut_binary(np.diff(offsets).astype(_FIELD), bounds)
         batches.append(pa.record_batch(columns | {"letters": cut_binary(letters, offsets[bounds])}))
     return batches
 
 
-def _verified(spelt: DataFrame, min_count: int) -> DataFrame:
+def _verified(spelt: DataFrame, min_count: int, lanes: int) -> DataFrame:
     """(lang, phrase, count) for the spellings that reach the count."""
 
     def count(bucket: pa.Table) -> pa.Table:
@@ -124,11 +157,12 @@ def _verified(spelt: DataFrame, min_count: int) -> DataFrame:
         phrases = cut_binary(flat_bytes(bucket["letters"].combine_chunks())[0], offsets_of(sizes))
         langs = bucket["lang"].take(np.repeat(np.arange(len(bucket)), np.diff(bounds)))
         entries = pa.table({"lang": langs, "phrase": phrases, "uses": counts.astype(np.int64)})
-        summed = entries.group_by(["lang", "phrase"], use_threads=False).aggregate([("uses", "sum")])
-        return summed.filter(pc.greater_equal(summed["uses_sum"], min_count))
+        return entries.group_by(["lang", "phrase"], use_threads=False).aggregate([("uses", "sum")])
 
-    counted = spelt.groupBy("length", "bucket").applyInArrow(count, "lang string, phrase binary, uses_sum bigint")
-    return counted.selectExpr("lang", "string(phrase) AS phrase", "uses_sum AS count")
+    counted = _buckets(spelt, lanes).applyInArrow(count, "lang string, phrase binary, uses_sum bigint")
+    if lanes > 1:
+        counted = counted.groupBy("lang", "phrase").agg(F.sum("uses_sum").alias("uses_sum"))
+    return counted.selectExpr("lang", "string(phrase) AS phrase", "uses_sum AS count").where(f"count >= {min_count}")
 
 
 def _stored_blocks(documents: DataFrame, settings: PhraseSettings) -> DataFrame:
@@ -154,7 +188,7 @@ def frequent_phrases(documents: DataFrame, settings: PhraseSettings = PhraseSett
     if settings.max_words < 2 or not 0 < settings.bits_in_bucket <= 8 * _FIELD.itemsize:
         raise ValueError("phrases need room for two words, and a bucket tells fingerprints apart by 1 to 32 bits")
     blocks = _stored_blocks(documents, settings)
-    words = blocks.agg(F.sum("words")).first()[0] or 0
+    words, lanes = blocks.selectExpr("coalesce(sum(words), 0)", f"count(*) div {settings.lane_blocks} + 1").first()
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = (math.ceil(math.log2(max(tasks, words / settings.bucket_entries))), settings.bits_in_bucket)
 
@@ -167,11 +201,11 @@ def frequent_phrases(documents: DataFrame, settings: PhraseSettings = PhraseSett
         block.keep_pairs(_numbers(pairs["starts"])[0].astype(np.int64))
         return _entries(number, block, range(3, settings.max_words + 1), *bits)
 
-    pointers = _frequent_pointers(blocks.mapInArrow(short_entries, _ENTRIES), settings.min_count)
+    pointers = _frequent_pointers(blocks.mapInArrow(short_entries, _ENTRIES), settings.min_count, lanes)
     if settings.max_words > 2:
         longer = _at_pointers(blocks, pointers.where("length = 2"), long_entries, _ENTRIES)
-        pointers = pointers.union(_frequent_pointers(longer, settings.min_count))
-    counted = written_copy(_verified(_at_pointers(blocks, pointers, _spelt_out, _SPELT), settings.min_count))
+        pointers = pointers.union(_frequent_pointers(longer, settings.min_count, lanes))
+    counted = written_copy(_verified(_at_pointers(blocks, pointers, _spelt_out, _SPELT), settings.min_count, lanes))
     return lookup(counted, written_copy(blocks.groupBy("lang").agg(F.sum("words").alias("n"))), "lang")
 
 

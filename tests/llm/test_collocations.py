@@ -56,8 +56,13 @@ def plain_collocations(rows, top: int, percent: int, settings: PhraseSettings) -
 
 @pytest.mark.parametrize(
     "settings",
-    [PhraseSettings(4), PhraseSettings(9, 7, block_bytes=150, bucket_entries=500), PhraseSettings(6, bits_in_bucket=2)],
-    ids=["usual", "tiny blocks", "colliding fingerprints"],
+    [
+        pytest.param(PhraseSettings(4), id="usual"),
+        pytest.param(PhraseSettings(9, 7, block_bytes=150, bucket_entries=500), id="tiny blocks"),
+        pytest.param(PhraseSettings(6, bits_in_bucket=2), id="colliding fingerprints"),
+        pytest.param(PhraseSettings(7, block_bytes=400, lane_blocks=20), id="lanes"),
+        pytest.param(PhraseSettings(5, block_bytes=900, bits_in_bucket=9, lane_blocks=9), id="collisions across lanes"),
+    ],
 )
 def test_counts_are_exact(spark, settings):
     rows = tangled_rows(settings.min_count)
@@ -66,6 +71,15 @@ def test_counts_are_exact(spark, settings):
     assert bag(frequent_phrases(corpus(spark, rows), settings).drop("n")) == bag(expected)
 
 
+def test_a_phrase_in_every_block_fills_no_group(spark, monkeypatch):
+    buckets, groupings = collocations._buckets, []
+    monkeypatch.setattr(collocations, "_buckets", lambda *given: groupings.append(buckets(*given)) or groupings[-1])
+    settings = PhraseSettings(300, block_bytes=20, lane_blocks=25)
+    found = frequent_phrases(corpus(spark, [("all rights reserved", "en")] * 300), settings)
+    assert bag(found.select("count")) == bag([(300,)] * 6)
+    assert max(group["count"] for groups in groupings for group in groups.count().collect()) < 2 * settings.lane_blocks
+
+
 @pytest.mark.parametrize(("top", "percent", "max_words"), [(2000, 100, 5), (7, 60, 4), (30, 100, 2)])
 def test_scores_absorption_and_ranks(spark, top, percent, max_words):
     rows, settings = tangled_rows(top), PhraseSettings(5, max_words)
