@@ -56,17 +56,25 @@ def find_all(requests: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return drop_matching(requests, table, key).unionByName(matches, allowMissingColumns=True)
 
 
+def _fits_a_broadcast(narrow: DataFrame) -> bool:
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in narrow.columns))
+    return (narrow.agg(F.sum(F.octet_length(text) + _BYTES_PER_ROW)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_few(narrow: DataFrame) -> DataFrame:
     """Measure rows, and mark them for a broadcast join if they are small and for a sort-merge join if not.
 
     For a side whose size Spark would misjudge, such as one that was exploded or sharply filtered. The rows are
     computed once more for this, so checkpoint them if they are costly.
     """
-    text = F.concat_ws("", *(F.col(name).cast("string") for name in narrow.columns))
-    size = narrow.agg(F.sum(F.octet_length(text) + _BYTES_PER_ROW)).first()[0] or 0
-    return F.broadcast(narrow) if size <= MAX_BROADCAST_BYTES else narrow.hint("merge")
+    return F.broadcast(narrow) if _fits_a_broadcast(narrow) else narrow.hint("merge")
 
 
 def keep_few(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """``keep_matching`` for keys that are expected to be few. If they are, the rows are not shuffled."""
-    return lookup(rows, broadcast_if_few(wanted.select(*keys)), keys, "left_semi")
+    """``keep_matching`` for keys that are expected to be few. If they are, the rows are not shuffled.
+
+    If not, repeated keys are dropped before the join, as Spark cannot split a hot one on that side.
+    """
+    wanted = wanted.select(*keys)
+    wanted = F.broadcast(wanted) if _fits_a_broadcast(wanted) else wanted.distinct().hint("merge")
+    return lookup(rows, wanted, keys, "left_semi")

@@ -146,10 +146,19 @@ def test_rate_windows_of_clients_that_never_pause(splitting, limit, seconds, max
     assert len(expected) > 100
 
 
-def test_points_find_the_spans_around_them(spark):
+def test_many_wanted_keys_are_made_distinct_before_they_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    kept = keep_few(spark.range(10), spark.range(1000).selectExpr("least(id, 2) AS id"), "id")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "HashAggregate" in plan
+    assert bag(kept) == bag([(0,), (1,), (2,)])
+
+
+@pytest.mark.parametrize("lengths", [(0, 1, 20, 600), (0, 1, 20), (0,)], ids=["crowded", "mostly apart", "empty"])
+def test_points_find_the_spans_around_them(spark, lengths):
     draw = random.Random(0)
     starts = [(draw.choice(["all", "least", "bare"]), draw.randrange(900)) for _ in range(150)]
-    spans = [(key, start, start + draw.choice([0, 1, 20, 600]), span) for span, (key, start) in enumerate(starts)]
+    spans = [(key, start, start + draw.choice(lengths), span) for span, (key, start) in enumerate(starts)]
     points = [(draw.choice(["all", "least", "lone"]), draw.randrange(1000), point) for point in range(1800)]
     around = {
         (key, point): [span for of, start, stop, span in spans if of == key and start <= position < stop]
