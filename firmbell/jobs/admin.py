@@ -12,11 +12,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmbell.jobs.applied import APPLIED_COMMANDS, GivenCommand, derived_table, new_commands, new_saves
+from firmbell.jobs.applied import GivenCommand, new_commands, new_saves
+from firmbell.jobs.command_results import revise_command_results
 from firmbell.jobs.journal import Applied, Journal, publish_changes
 from firmbell.operators.joins import drop_matching, flag_matching, keep_matching, lookup
 from firmbell.plans.catalogue import product_per_name, with_subscriber_count
-from firmbell.plans.commands import command_errors, command_results
+from firmbell.plans.commands import command_errors
 from firmbell.plans.revisions import met_by
 from firmbell.plans.steps import PRODUCTS, SUBSCRIBERS, StoredTable, Turn, command_steps, save_steps
 from firmbell.session import side_by_side
@@ -129,21 +130,15 @@ def pending_changes_job(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     commands = new_commands(warehouse, warehouse.read("admin_commands"))
-    products, subscribers = journals = Journal(warehouse, PRODUCTS), Journal(warehouse, SUBSCRIBERS)
+    journals = [Journal(warehouse, PRODUCTS), subscribers := Journal(warehouse, SUBSCRIBERS)]
 
     def apply(journal: Journal) -> dict[str, DataFrame]:
         saves = new_saves(warehouse, journal.table)
         steps = save_steps(journal.table, saves.rows).union(command_steps(journal.table, commands.rows))
         return {**journal.to_publish(journal.apply(steps)), **saves.receipt}
 
-    def results() -> DataFrame:
-        hits = (met_by(journal.transitions(), Turn.COMMAND, "command_id") for journal in journals)
-        ids = (of_table.select("command_id", "before.id") for of_table in hits)
-        return command_results(warehouse.read_log(APPLIED_COMMANDS.name), DataFrame.union(*ids))
-
     of_products, of_subscribers = side_by_side(spark, [partial(apply, journal) for journal in journals])
     publish_changes(warehouse, "pending_changes", {**of_products, **of_subscribers, **commands.receipt})
-    if warehouse.holds(APPLIED_COMMANDS.name):
-        derived_table(warehouse, "command_results", [APPLIED_COMMANDS.name, products.name, subscribers.name], results)
+    revise_command_results(warehouse, journals)
     releases = product_per_name(warehouse.read("products"), "id AS product_id", "heldversion", "helddate")
     return lookup(_with_deleted_subscribers(subscribers), releases, "mobo")

@@ -6,12 +6,13 @@ that come out differently.
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmbell.jobs.applied import GivenCommand, Intake, new_commands, new_saves, take_in
-from firmbell.jobs.journal import UNKNOWN_CAUSE, Journal, publish_changes
+from firmbell.jobs.journal import UNKNOWN_CAUSE, Applied, Journal, publish_changes
 from firmbell.jobs.readings import page_readings
 from firmbell.jobs.subscriptions import answers_to, new_requests
 from firmbell.operators.joins import keep_few, keep_matching
@@ -27,8 +28,10 @@ from firmbell.plans.steps import (
     save_steps,
 )
 from firmbell.plans.subscriptions import subscription_requests
+from firmbell.session import side_by_side
 from firmbell.sources.ledger import Ledger
 from firmbell.sources.schemas import TABLE_KEYS
+from firmbell.sources.scratch import checkpoint
 from firmbell.sources.warehouse import Warehouse, changes_of
 
 _TRAILS = {SUBSCRIBERS.name: "subscriber_history", PRODUCTS.name: "catalogue_history"}
@@ -37,15 +40,10 @@ _APPLIED_RESULTS = Ledger("applied_crawl_results", "unix_date(run_date)")
 _RESULT = ("fetch_id", "product_id", "run_date", "attempt", "fetched_at", "foundversion", "founddate")
 
 
-def _last_written(warehouse: Warehouse, trail: str) -> str:
-    """The folder of the run that last brought a trail up to date, or '' if none has."""
-    return max(warehouse.versions(trail) + warehouse.versions(changes_of(trail)), default="")
-
-
 def _opened(warehouse: Warehouse, table: StoredTable) -> Journal:
     """The table's journal, once it also explains what was written to the table without being recorded."""
     journal = Journal(warehouse, table)
-    if not journal.explains_writes_after(_last_written(warehouse, _TRAILS[table.name])):
+    if not journal.explains_writes_after(warehouse.last_written(_TRAILS[table.name])):
         found = journal.record(UNKNOWN_CAUSE, journal.unrecorded_edits())
         publish_changes(warehouse, f"audit_{table.name}", found.entries)
     return journal
@@ -62,9 +60,11 @@ def _commands(journal: Journal, given: GivenCommand) -> Intake:
 
 def _revised(journal: Journal, trail: str) -> dict[str, DataFrame]:
     """What to publish so that the trail tells all that the journal does."""
-    warehouse, written = journal.warehouse, _last_written(journal.warehouse, trail)
-    if written and (ids := journal.ids_changed_after(written)) is None:
-        return {}
+    warehouse = journal.warehouse
+    if written := warehouse.last_written(trail):
+        if (news := journal.news_after(written)) is None:
+            return {}
+        ids = checkpoint(news.selectExpr("coalesce(after.id, before.id) AS id").distinct())
     # Rows without an id are numbered together, and nothing is filed under their id.
     if not written or not ids.where("id IS NULL").isEmpty():
         return {trail: revisions(journal.table, journal.transitions())}
@@ -79,6 +79,22 @@ def _published_history(journal: Journal, tables: Mapping[str, DataFrame]) -> Dat
     return warehouse.read(trail)
 
 
+def waiting_subscriber_changes(
+    journal: Journal, given: GivenCommand = GivenCommand(None, None)
+) -> tuple[Applied, dict[str, DataFrame]]:
+    """What all unapplied saves, commands and site requests come to, and the logs to publish along with that."""
+    warehouse = journal.warehouse
+    intakes = [
+        partial(new_saves, warehouse, SUBSCRIBERS),
+        partial(_commands, journal, given),
+        partial(new_requests, warehouse, subscription_requests(warehouse.read("subscription_events"))),
+    ]
+    saves, commands, requests = side_by_side(warehouse.spark, intakes)
+    steps = save_steps(SUBSCRIBERS, saves.rows).union(command_steps(SUBSCRIBERS, commands.rows))
+    applied = journal.apply(steps.union(request_steps(requests.rows, warehouse.read("products"), unique_ids=True)))
+    return applied, {**saves.receipt, **commands.receipt, **answers_to(warehouse, requests, applied)}
+
+
 def subscriber_history_job(
     spark: SparkSession,
     data_dir: str,
@@ -97,14 +113,8 @@ def subscriber_history_job(
     A ``command`` with its ``argument`` deletes or patches one subscriber without a row in the log. It acts at
     ``issued_at``, or else after everything known so far.
     """
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    journal, saves = _opened(warehouse, SUBSCRIBERS), new_saves(warehouse, SUBSCRIBERS)
-    requests = new_requests(warehouse, subscription_requests(warehouse.read("subscription_events")))
-    steps = save_steps(SUBSCRIBERS, saves.rows)
-    steps = steps.union(request_steps(requests.rows, warehouse.read("products"), unique_ids=True))
-    commands = _commands(journal, GivenCommand(command, argument, issued_at))
-    applied = journal.apply(steps.union(command_steps(SUBSCRIBERS, commands.rows)))
-    logs = {**saves.receipt, **commands.receipt, **answers_to(warehouse, requests, applied)}
+    journal = _opened(Warehouse(spark, data_dir, output_dir), SUBSCRIBERS)
+    applied, logs = waiting_subscriber_changes(journal, GivenCommand(command, argument, issued_at))
     return _published_history(journal, {**journal.to_publish(applied), **logs})
 
 

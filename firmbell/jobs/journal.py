@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbell.operators.joins import drop_matching, keep_few, lookup
+from firmbell.operators.merge import apply_changes
 from firmbell.plans.revisions import first_and_last, stored_transitions
 from firmbell.plans.steps import STEP_COLUMNS, StoredTable, edit_steps, position
 from firmbell.plans.time_order import TRANSITION_COLUMNS, apply_in_time_order
@@ -100,7 +101,7 @@ class Journal:
 
         differences = first_and_last(self.table, transitions, current).selectExpr("now AS before", "left AS after")
         entries = self._filed(count, new, corrections.where("cause <> 'stored'"))
-        return Applied(transitions, checkpoint(differences.where("before IS DISTINCT FROM after")), entries)
+        return Applied(transitions, differences.where("before IS DISTINCT FROM after"), entries)
 
     def record(self, cause: str, edits: DataFrame) -> Applied:
         """Take note of rows that a job has changed itself, given as ``before``, ``after`` and the time ``at``.
@@ -130,15 +131,14 @@ class Journal:
 
     def explains_writes_after(self, folder: str) -> bool:
         """Whether every run that has written the table since the one with that folder is known to have recorded it."""
-        written = {*self._after(folder, self.table.name), *self._after(folder, changes_of(self.table.name))}
-        return written.issubset(self._after(folder, self.name))
+        names = (self.table.name, changes_of(self.table.name), self.name)
+        copies, changes, recorded = (set(self.warehouse.versions_after(name, folder)) for name in names)
+        return copies | changes <= recorded
 
-    def ids_changed_after(self, folder: str) -> DataFrame | None:
-        """The distinct ids whose transitions later runs may have added to or taken back; None without such runs."""
-        if not (parts := self._after(folder, self.name)):
-            return None
-        transitions = self.warehouse.read_versions(self.name, parts).where(f"NOT {_IS_STEP}")
-        return checkpoint(transitions.selectExpr("coalesce(after.id, before.id) AS id").distinct())
+    def news_after(self, folder: str) -> DataFrame | None:
+        """At least the transitions that later runs have added or taken back, with repeats; None without such runs."""
+        parts = self.warehouse.versions_after(self.name, folder)
+        return self.warehouse.read_versions(self.name, parts).where(f"NOT {_IS_STEP}") if parts else None
 
     def unrecorded_edits(self) -> DataFrame:
         """(before, after) wherever the table is not as the journal has left it, for instance after a repair by hand."""
@@ -153,6 +153,21 @@ class Journal:
         entries = self.scan() if ids is None else self._entries_under(ids.selectExpr("'id ' || id AS filed_under"))
         return stored.union(self._standing(entries.where(f"NOT {_IS_STEP}")).select(*TRANSITION_COLUMNS))
 
+    def caused_by(self, steps: DataFrame) -> DataFrame:
+        """The transitions that stand in the rows which applied steps address. Only their targets' shards are read."""
+        named = steps.selectExpr("target AS filed_under", "position")
+        entries = keep_few(self.scan(None, shards.holding(named)).where(f"NOT {_IS_STEP}"), named, *named.columns)
+        return _net(entries.select(*TRANSITION_COLUMNS, "weight")).drop("weight")
+
+    def preview(self, applied: Applied) -> tuple[DataFrame, DataFrame]:
+        """The table and the journal's transitions as they would stand after publishing, for jobs that only look."""
+        changes = self.warehouse.as_changes(checkpoint(applied.changes()))
+        table = apply_changes(self.warehouse.read(self.table.name), changes, TABLE_KEYS[self.table.name])
+        if not self.warehouse.holds(self.name):
+            return table, applied.transitions.where("cause <> 'stored'")
+        entries = reduce(DataFrame.unionByName, applied.entries.values(), self.scan())
+        return table, self._standing(entries.where(f"NOT {_IS_STEP}")).select(*TRANSITION_COLUMNS)
+
     def latest(self) -> int:
         """The time of the last entry in microseconds from 1970, or 0."""
         held = self.warehouse.holds(self.name)
@@ -168,9 +183,6 @@ class Journal:
         changes = {changes_of(self.table.name): self.warehouse.as_changes(applied.changes())}
         return {**changes, **applied.entries} if applied.entries else {}
 
-    def _after(self, folder: str, name: str) -> list[str]:
-        return [part for part in self.warehouse.versions(name) if part > folder]
-
     def _entries_under(self, named: DataFrame, since: int | None = None) -> DataFrame:
         return keep_few(self.scan(since, shards.holding(named)), named, "filed_under")
 

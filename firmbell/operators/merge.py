@@ -33,9 +33,9 @@ def insert_missing(table: DataFrame, offered: DataFrame, key: str, order: Sequen
 
 
 def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that are new or differ and, flagged as ``removed``, those whose key is gone. Keys are unique."""
-    before, after = (rows.select(*keys, F.struct(*old.columns).alias("_row")) for rows in (old, new))
-    paired = before.withColumnRenamed("_row", "_old").join(after, list(keys), "full")
+    """The rows that are new or differ and, flagged as ``removed``, those whose unique key is gone. Null keys match."""
+    keyed = (F.struct(*keys).alias("_key"), F.struct(*old.columns).alias("_row"))
+    paired = old.select(*keyed).withColumnRenamed("_row", "_old").join(new.select(*keyed), "_key", "full")
     differing = paired.where("_old IS DISTINCT FROM _row")
     return differing.selectExpr("coalesce(_row, _old) AS row", "_row IS NULL AS removed").select("row.*", "removed")
 

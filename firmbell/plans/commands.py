@@ -65,8 +65,8 @@ def command_errors(commands: DataFrame, error: str = "no such row") -> DataFrame
 
 
 def command_results(commands: DataFrame, hits: DataFrame) -> DataFrame:
-    """One row for each row that a command hit or found, or else one row with the ``error`` that tells why none."""
+    """One row for each id that a command hit or found, or else one row with the ``error`` that tells why none."""
     described = commands.select("command_id", "command", "argument", "refusal")
-    answered = find_all(described, hits.withColumn("met", F.lit(True)), "command_id")
+    answered = find_all(described, hits.distinct().withColumn("met", F.lit(True)), "command_id")
     error = "if(met, NULL, coalesce(refusal, 'no such row')) AS error"
     return answered.selectExpr("command_id", "command", "argument", "id", error)

@@ -61,6 +61,7 @@ TABLE_KEYS = {
     "subscribers": ["id", "email"],
     "subscriber_history": ["id", "revision"],
     "catalogue_history": ["id", "revision"],
+    "command_results": ["command_id", "id"],
     "best_sightings": ["id"],
     "live_alerts": ["subscriber_id", "release_date"],
     "live_confirmations": ["event_id"],

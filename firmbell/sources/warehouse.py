@@ -92,6 +92,14 @@ class Warehouse:
         written = (folder for folder, listed in self._runs.items() if table in listed["tables"])
         return [folder for folder in written if run in (None, run_name(folder))]
 
+    def versions_after(self, table: str, folder: str) -> list[str]:
+        """Those folders of a table that were written later than the given one."""
+        return [later for later in self.versions(table) if later > folder]
+
+    def last_written(self, table: str) -> str:
+        """The folder of the last run that wrote the table, whole or in part, or '' if none has."""
+        return max(self.versions(table) + self.versions(changes_of(table)), default="")
+
     def holds(self, table: str) -> bool:
         """Whether any run has written the table, whole or in part."""
         return bool(self.versions(table) or self.versions(changes_of(table)))

@@ -62,6 +62,19 @@ def any_cut_of_saves_and_commands_gives_the_tables_of_one_run(spark, folder, out
         assert bag(pending_changes_job(spark, data, output)) == bag(brute_force.after_pending_changes(arrived))
         products = Warehouse(spark, data, output).read("products")
         assert bag(products) == rows_of(brute_force.audited_products(arrived, []))
+    pending_changes_job(spark, data, at_once := str(folder / "at_once"))
+    revised, whole = (Warehouse(spark, data, written).read("command_results") for written in (output, at_once))
+    assert bag(revised) == bag(whole)
+
+
+def the_jobs_for_one_kind_of_change_may_run_in_any_order(spark, folder, output):
+    jobs = [upsert_subscribers, delete_subscribers, patch_subscribers, upsert_products, delete_products]
+    draw = random.Random(8)
+    for data, arrived in arriving_in_three_runs(folder, 8, "product_saves", "subscriber_saves", "admin_commands"):
+        for job in draw.sample(jobs, 3):
+            job(spark, data, output)
+    assert bag(pending_changes_job(spark, data, output)) == bag(brute_force.after_pending_changes(arrived))
+    assert bag(Warehouse(spark, data, output).read("products")) == rows_of(brute_force.audited_products(arrived, []))
 
 
 def any_cut_of_the_logs_gives_the_subscriber_history_of_one_run(spark, folder, output):
@@ -164,6 +177,7 @@ def a_product_that_is_saved_after_its_sighting_still_gets_it(spark, folder, outp
     [
         any_cut_of_the_logs_gives_the_subscriber_history_of_one_run,
         any_cut_of_saves_and_commands_gives_the_tables_of_one_run,
+        the_jobs_for_one_kind_of_change_may_run_in_any_order,
         any_cut_of_the_logs_gives_the_catalogue_history_of_one_run,
         a_product_that_is_saved_after_its_sighting_still_gets_it,
         late_rows_neither_revive_nor_delete_a_subscriber,

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from firmbell.jobs.admin import pending_changes_job
 from firmbell.jobs.daily import daily_tasks_job
 from firmbell.jobs.history import subscriber_history_job
 from firmbell.jobs.journal import Journal
@@ -19,6 +20,7 @@ from tests.support import (
     TODAY,
     add_file,
     ago,
+    command,
     event,
     fetch,
     listing,
@@ -85,6 +87,19 @@ def test_one_command_reads_and_writes_little_of_a_long_trail(spark, tmp_path, ou
     assert 0 < sum(map(rows_scanned, scans)) < entries / 10
 
 
+def test_a_late_save_revises_only_the_answers_that_it_changes(spark, tmp_path, output):
+    subscribers = [subscriber(f"u{number}", "Alpha") for number in range(300)]
+    commands = [command("verify", id) for id in ("late", "never", *(row["id"] for row in subscribers))]
+    data = write_tables(tmp_path, subscribers=subscribers, admin_commands=commands)
+    pending_changes_job(spark, data, output)
+    add_file(data, "subscriber_saves", [saved(subscriber(id, "Beta"), ago(days=2)) for id in ("late", "u7")])
+    pending_changes_job(spark, data, output)
+    errors = mapping(Warehouse(spark, data, output).read("command_results"), "argument", "error")
+    assert errors == {row["argument"]: None for row in commands} | {"never": "no such row"}
+    pending_changes_job(spark, data, output)
+    assert [rows_written(output, f"command_results{part}") for part in ("", "_changes")] == [[len(commands)], [2]]
+
+
 def test_ten_late_requests_read_under_a_tenth_of_a_long_journal(spark, tmp_path, output, monkeypatch):
     saves = [saved(subscriber(f"u{number}", "Alpha"), ago(seconds=number)) for number in range(100_000)]
     data = write_tables(tmp_path, subscriber_saves=saves)
