@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmbell.jobs.history import subscriber_history_job
+from firmbell.jobs.history import waiting_subscriber_changes
+from firmbell.jobs.journal import Journal
 from firmbell.plans.erasure import PLACES, address_standing, addresses_to_erase, cleaned_copy, token_for_found
+from firmbell.plans.steps import SUBSCRIBERS
 from firmbell.sources.scratch import checkpoint
 from firmbell.sources.warehouse import Warehouse
 
@@ -20,16 +22,18 @@ def address_erasure_job(
 ) -> DataFrame:
     """Write copies of the logs in which a token stands for every address that belongs to no current subscriber.
 
-    The subscriber history is brought up to date first. An address has one token everywhere, so the cleaned logs can
-    still be analysed. Returns where each token was put, and when its address was last a subscriber's. No table pairs
-    tokens with addresses, and a rerun replaces the copies. Swapping them for the input is left to the operator.
+    Who is current is judged as ``subscriber_history_job`` would leave it. The waiting changes are worked out but not
+    applied, so this job writes no erased address to the output folder and queues no mail. An address has one token
+    everywhere, so the cleaned logs can still be analysed. Returns where each token was put, and when its address was
+    last a subscriber's. A rerun replaces the copies. Swapping them for the input is left to the operator.
 
     Tokens are keyed by ``secret``, or else by all erased addresses together. Give one if tokens are to stay the same
     from run to run, or if so few addresses go that all of them could be guessed.
     """
-    output_dir = Warehouse(spark, data_dir, output_dir).output_dir
-    standing = checkpoint(address_standing(subscriber_history_job(spark, data_dir, output_dir)))
     warehouse = Warehouse(spark, data_dir, output_dir)
+    journal = Journal(warehouse, SUBSCRIBERS)
+    waiting, _ = waiting_subscriber_changes(journal)
+    standing = checkpoint(address_standing(*journal.preview(waiting)))
     logs = {log: warehouse.read(log) for log in PLACES}
     erased = addresses_to_erase(logs, standing)
     secret = secret or _secret_from(erased)

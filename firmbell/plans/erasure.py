@@ -47,12 +47,16 @@ PLACES = {
 }
 
 
-def address_standing(history: DataFrame) -> DataFrame:
-    """From the subscribers' revisions to each ``found`` address, whether it ``is_current``, and when it was left."""
+def address_standing(subscribers: DataFrame, transitions: DataFrame) -> DataFrame:
+    """Each address ``found`` in a subscriber's row, whether it ``is_current``, and when such a row last ended."""
+    current = subscribers.selectExpr("email AS found", "true AS is_current")
+    left_at = "timestamp_micros(position.micros) AS left_at"
+    ended = transitions.where("after IS NULL").selectExpr("before.email AS found", left_at)
     return (
-        history.where("email IS NOT NULL")
-        .groupBy(F.col("email").alias("found"))
-        .agg(F.expr("bool_or(valid_until IS NULL) AS is_current"), F.max("valid_until").alias("left_at"))
+        current.unionByName(ended, allowMissingColumns=True)
+        .where("found IS NOT NULL")
+        .groupBy("found")
+        .agg(F.bool_or("is_current").alias("is_current"), F.max("left_at").alias("left_at"))
     )
 
 

@@ -16,6 +16,7 @@ from tests.support import (
     add_file,
     ago,
     bag,
+    command,
     event,
     failing_write,
     fetch,
@@ -90,8 +91,9 @@ def missed_days_keep_their_order_behind_a_newer_save(spark, folder, output):
 def addresses_without_a_subscriber_give_way_to_tokens(spark, folder, output):
     tables = tangled_tables(seed=7)
     clicks = [request("10.0.0.1", ago(), url_path=f"/unsubscribe?email={query}") for query in UNSUBSCRIBE_QUERIES]
-    tables["request_log"] += 2 * clicks
-    tables["subscription_events"].append(event("confirm", ago(), "one@y.example", "other@y.example"))
+    # The tangled logs draw their ids at random, all below 5,000.
+    tables["request_log"] += 2 * [click | {"request_id": id} for id, click in enumerate(clicks, 5000)]
+    tables["subscription_events"].append(event("confirm", ago(), "one@y.example", "other@y.example", event_id=5000))
     tables = load_tables(data := write_tables(folder, **tables))
     erased = {row[:3]: row[3:] for row in bag(address_erasure_job(spark, data, output)).elements()}
     expected = brute_force.erased_addresses(tables)
@@ -113,6 +115,26 @@ def addresses_without_a_subscriber_give_way_to_tokens(spark, folder, output):
     assert load_tables(data) == tables
 
 
+def erasure_writes_no_erased_address_and_heeds_late_rows_without_applying_them(spark, folder, output):
+    def left_at():
+        erased = address_erasure_job(spark, data, output)
+        return mapping(erased.where("log_name = 'admin_commands'"), "row_id", "left_at")
+
+    deletions = [command("delete_subscriber", f"{id}@mail.example", ago(hours=2)) for id in ("gone", "back")]
+    data = write_tables(folder, subscribers=[subscriber(id, "A") for id in ("gone", "back")], admin_commands=deletions)
+    assert left_at() == {row["command_id"]: ago(hours=2) for row in deletions}
+    written = [pq.read_table(file).to_pylist() for file in Path(output).rglob("*.parquet")]
+    assert "erased-" in str(written) and "@" not in str(written)
+
+    subscriber_history_job(spark, data, output)
+    add_file(data, "subscription_events", [event("unsubscribe", ago(hours=7), "gone@mail.example")])
+    add_file(data, "subscriber_saves", [saved(subscriber("back", "A"), ago(hours=1))])
+    assert left_at() == {deletions[0]["command_id"]: ago(hours=7)}
+    assert Warehouse(spark, data, output).read("subscribers").isEmpty()
+    subscriber_history_job(spark, data, output)
+    assert left_at() == {deletions[0]["command_id"]: ago(hours=7)}
+
+
 def reports_name_those_who_were_really_mailed(spark, folder, output):
     data = write_tables(
         folder,
@@ -142,6 +164,7 @@ def reports_name_those_who_were_really_mailed(spark, folder, output):
     "scenario",
     [
         addresses_without_a_subscriber_give_way_to_tokens,
+        erasure_writes_no_erased_address_and_heeds_late_rows_without_applying_them,
         the_trail_has_what_other_jobs_and_operators_changed,
         an_earlier_success_that_arrives_late_takes_the_place_of_a_retry,
         missed_days_keep_their_order_behind_a_newer_save,
