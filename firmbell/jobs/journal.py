@@ -13,13 +13,13 @@ themselves, such as the notification run, ``record`` them, so that they keep the
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbell.operators.joins import drop_matching, keep_few, lookup
+from firmbell.operators.joins import keep_few, lookup
 from firmbell.operators.merge import apply_changes
 from firmbell.plans.revisions import first_and_last, stored_transitions
 from firmbell.plans.steps import STEP_COLUMNS, StoredTable, edit_steps, position
@@ -35,6 +35,8 @@ from firmbell.sources.warehouse import Warehouse, changes_of
 MAX_HOPS = 4
 # They are also all taken if they are at most about this many times those that the new steps bring.
 _WORTH_REPLAYING = 2
+# From this many entries on, replaying costs more than the further Spark jobs of a search, and that share is smaller.
+MANY_ENTRIES, _WORTH_REPLAYING_IF_MANY = 2**17, 0.2
 
 UNKNOWN_CAUSE = "other_job"
 
@@ -74,6 +76,8 @@ class Journal:
     def __init__(self, warehouse: Warehouse, table: StoredTable):
         self.warehouse, self.table, self.name = warehouse, table, f"{table.name}_journal"
         self._filed_under = table.targets("coalesce(row, after, before)", "target")
+        # Listing the shards of a part takes a task for each, and parts never change.
+        self._read_parts = cache(partial(warehouse.read_versions, self.name))
 
     def apply(self, steps: DataFrame, withdrawn: DataFrame | None = None) -> Applied:
         """Work out new steps, each at its own time. ``withdrawn`` are earlier ones that turned out not to count."""
@@ -175,7 +179,7 @@ class Journal:
 
     def scan(self, since: int | None = None, in_shards: str = "true") -> DataFrame:
         """The stored entries from a time on, in the shards that meet an SQL condition."""
-        entries = self.warehouse.read_log(self.name).where(in_shards)
+        entries = self._read_parts(tuple(self.warehouse.versions(self.name))).where(in_shards)
         return entries if since is None else entries.where(F.col("position.micros") >= since)
 
     def to_publish(self, applied: Applied) -> dict[str, DataFrame]:
@@ -190,8 +194,13 @@ class Journal:
         return self.warehouse.read(self.table.name).selectExpr(f"{self.table.whole_row()} AS row")
 
     def _rows_under(self, named: DataFrame) -> DataFrame:
-        filed = self._current().selectExpr("row", f"explode({self.table.targets('row')}) AS filed_under")
-        return checkpoint(keep_few(filed, named, "filed_under").select("row").distinct())
+        row = self.table.whole_row()
+
+        def pick(rows: DataFrame) -> DataFrame:
+            filed = rows.selectExpr("*", f"explode({self.table.targets(row)}) AS filed_under")
+            return keep_few(filed, named, "filed_under").drop("filed_under")
+
+        return checkpoint(self.warehouse.read(self.table.name, pick=pick).selectExpr(f"{row} AS row").distinct())
 
     def _named_by(self, *sources: DataFrame) -> DataFrame:
         """The values of ``filed_under`` that steps, entries or rows have."""
@@ -207,30 +216,38 @@ class Journal:
         """The current rows that new steps can affect, and the entries since then that can affect those, if any."""
         if not self.warehouse.holds(self.name):
             return self._rows_under(self._named_by(new)), None
-        few = max(_WORTH_REPLAYING * _ENTRIES_PER_STEP * count, shards.LEAST_ROWS_PER_SHARD)
         recent = shards.estimated_rows(self.scan(since, shards.FIRST_OF_EACH_PART))
+        share = _WORTH_REPLAYING if recent < MANY_ENTRIES else _WORTH_REPLAYING_IF_MANY
+        few = max(share * _ENTRIES_PER_STEP * count, shards.LEAST_ROWS_PER_SHARD)
         if recent > few and (linked := self._linked_with(new, since)):
             return linked
         earlier = checkpoint(self._standing(self.scan(since)))
         return self._rows_under(self._named_by(new, earlier)), None if earlier.isEmpty() else earlier
 
     def _linked_with(self, new: DataFrame, since: int) -> tuple[DataFrame, DataFrame | None] | None:
-        """``_concerned``, reading only the shards of the ids and addresses on the way; None if these lead too far."""
+        """``_concerned``, reading only the shards of the ids and addresses on the way; None if these lead too far.
+
+        Journal and table are asked about each id and address once, so a hop costs only as much as it finds.
+        """
         looked_up = self._named_by(new)
-        rows, earlier = self._rows_under(looked_up), self._as_entries(new).limit(0)
-        unread = reached = self._named_by(new, rows)
+        rows, entries = [self._rows_under(looked_up)], []
+        unread = read = self._named_by(new, *rows)
         for _ in range(MAX_HOPS):
-            found = _net(self._entries_under(unread, since).drop("shard"))
-            earlier = checkpoint(earlier.union(found.select(*_ENTRY_COLUMNS)).distinct())
-            if earlier.isEmpty():
-                return rows, None
-            # The table is scanned again only for an id or address that it has not been asked about.
-            if not drop_matching(named := self._named_by(new, earlier), looked_up, "filed_under").isEmpty():
-                rows, looked_up = self._rows_under(named), named
-            read, reached = reached, self._named_by(new, rows, earlier)
-            if (unread := checkpoint(drop_matching(reached, read, "filed_under"))).isEmpty():
-                return rows, earlier
-        return None
+            if (found := checkpoint(self._entries_under(unread, since))).isEmpty():
+                break
+            entries.append(found)
+            if (reached := _not_among(self._named_by(found), looked_up)).isEmpty():
+                break
+            rows.append(self._rows_under(reached))
+            if (unread := _not_among(reached.union(self._named_by(rows[-1])), read)).isEmpty():
+                break
+            looked_up, read = looked_up.union(reached), read.union(unread)
+        else:
+            return None
+        current = rows[0] if len(rows) == 1 else checkpoint(reduce(DataFrame.union, rows).distinct())
+        if not entries or (earlier := checkpoint(self._standing(reduce(DataFrame.union, entries)))).isEmpty():
+            return current, None
+        return current, earlier
 
     def _edit_steps(self, cause: str, edits: DataFrame) -> DataFrame:
         behind = F.col("position").withField("run", F.lit(self.warehouse.run_number))
@@ -249,6 +266,12 @@ class Journal:
         return {self.name: shards.in_shards(filed, _ENTRIES_PER_STEP * count)}
 
 
+def _not_among(named: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct values of ``filed_under`` that are not ``known``. Those may be far more, and are not shuffled."""
+    both = named.withColumn("known", F.lit(False)).union(keep_few(known, named, "filed_under").select("*", F.lit(True)))
+    return checkpoint(both.groupBy("filed_under").agg(F.max("known").alias("known")).where("NOT known").drop("known"))
+
+
 def _unexplained(ends: DataFrame) -> DataFrame:
     return ends.where("left IS DISTINCT FROM now").selectExpr("position", "left AS before", "now AS after")
 

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 2**26
 _BYTES_PER_ROW = 32
 
+# A sieve is a Bloom filter kept as a table of 64-bit words. Each key sets a few bits in one word.
+_BITS_PER_KEY = 4
+_KEYS_PER_WORD, _KEYS_THAT_FILL_A_WORD = 4, 32
+_BYTES_PER_WORD = 64
+
 _lookups = count()
 
 
@@ -56,9 +61,10 @@ def find_all(requests: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return drop_matching(requests, table, key).unionByName(matches, allowMissingColumns=True)
 
 
-def _fits_a_broadcast(narrow: DataFrame) -> bool:
+def _rows_and_bytes(narrow: DataFrame) -> tuple[int, int]:
     text = F.concat_ws("", *(F.col(name).cast("string") for name in narrow.columns))
-    return (narrow.agg(F.sum(F.octet_length(text) + _BYTES_PER_ROW)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    rows, size = narrow.agg(F.count("*"), F.sum(F.octet_length(text) + _BYTES_PER_ROW)).first()
+    return rows, size or 0
 
 
 def broadcast_if_few(narrow: DataFrame) -> DataFrame:
@@ -67,14 +73,36 @@ def broadcast_if_few(narrow: DataFrame) -> DataFrame:
     For a side whose size Spark would misjudge, such as one that was exploded or sharply filtered. The rows are
     computed once more for this, so checkpoint them if they are costly.
     """
-    return F.broadcast(narrow) if _fits_a_broadcast(narrow) else narrow.hint("merge")
+    _, size = _rows_and_bytes(narrow)
+    return F.broadcast(narrow) if size <= MAX_BROADCAST_BYTES else narrow.hint("merge")
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, *keys: str, wanted_rows: int | None = None) -> DataFrame:
+    """All rows whose key occurs in ``wanted`` and a few others, found without a shuffle of ``rows``.
+
+    For thinning out the input of an exact join. The sieve's size is bounded, so ever more keys only let more of the
+    other rows through. ``wanted`` is read twice unless the number of ``wanted_rows`` is given.
+    """
+    wanted_rows = wanted.count() if wanted_rows is None else wanted_rows
+    words = min(wanted_rows // _KEYS_PER_WORD + 1, MAX_BROADCAST_BYTES // _BYTES_PER_WORD)
+    if wanted_rows >= _KEYS_THAT_FILL_A_WORD * words:
+        return rows
+    digest = f"xxhash64({', '.join(keys)})"
+    word = f"shiftrightunsigned({digest}, {6 * _BITS_PER_KEY}) % {words}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {6 * bit}) & 63))" for bit in range(_BITS_PER_KEY))
+    marks = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(marks), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
 
 
 def keep_few(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """``keep_matching`` for keys that are expected to be few. If they are, the rows are not shuffled.
 
-    If not, repeated keys are dropped before the join, as Spark cannot split a hot one on that side.
+    If not, only the rows that pass a ``sieve`` are. Repeated keys are then dropped before the join, as Spark cannot
+    split a hot one on that side.
     """
     wanted = wanted.select(*keys)
-    wanted = F.broadcast(wanted) if _fits_a_broadcast(wanted) else wanted.distinct().hint("merge")
-    return lookup(rows, wanted, keys, "left_semi")
+    wanted_rows, size = _rows_and_bytes(wanted)
+    if size <= MAX_BROADCAST_BYTES:
+        return lookup(rows, F.broadcast(wanted), keys, "left_semi")
+    likely = sieve(rows, wanted, *keys, wanted_rows=wanted_rows)
+    return lookup(likely, wanted.distinct().hint("merge"), keys, "left_semi")

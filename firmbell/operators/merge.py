@@ -1,10 +1,13 @@
 """Choosing one row per key, and merging changed rows into a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Keeps some rows, each by its own values, with all their columns.
+Pick = Callable[[DataFrame], DataFrame]
+
 
 def _one_per_key(pick: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict) -> DataFrame:
     values = ", ".join(name for name in rows.columns if name not in keys)
@@ -40,11 +43,20 @@ def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Data
     return differing.selectExpr("coalesce(_row, _old) AS row", "_row IS NULL AS removed").select("row.*", "removed")
 
 
-def apply_changes(table: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A table, or nothing, after changes: whole rows with ``removed`` and ``run_number``. Null keys match."""
+def apply_changes(
+    table: DataFrame | None, changes: DataFrame, keys: Sequence[str], pick: Pick | None = None
+) -> DataFrame:
+    """A table, or nothing, after changes: whole rows with ``removed`` and ``run_number``. Null keys match.
+
+    With ``pick``, only the rows that it keeps. The rest of the table is then not joined with the changes.
+    """
     columns = changes.drop("removed", "run_number").columns
     changed = last_per_key(changes, keys, ["run_number", "NOT removed"]).where("NOT removed").select(*columns)
     if table is None:
-        return changed
+        return pick(changed) if pick else changed
     named = changes.selectExpr(*(f"{key} AS _changed_{key}" for key in keys))
-    return changed.unionByName(table.join(named, [F.expr(f"{key} <=> _changed_{key}") for key in keys], "left_anti"))
+    same_key = [F.expr(f"{key} <=> _changed_{key}") for key in keys]
+    if not pick:
+        return changed.unionByName(table.join(named, same_key, "left_anti"))
+    both = changed.withColumn("_is_old", F.lit(False)).unionByName(table.withColumn("_is_old", F.lit(True)))
+    return pick(both).join(named.hint("merge"), [F.col("_is_old"), *same_key], "left_anti").drop("_is_old")

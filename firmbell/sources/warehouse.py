@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmbell.operators.joins import lookup
-from firmbell.operators.merge import apply_changes
+from firmbell.operators.merge import Pick, apply_changes
 from firmbell.session import side_by_side
 from firmbell.sources.files import Files
 from firmbell.sources.schemas import SCHEMAS, TABLE_KEYS
@@ -108,12 +108,16 @@ class Warehouse:
         """The bytes in the given folders of a table."""
         return sum(self._files.size(self.path(table, folder)) for folder in versions)
 
-    def read(self, table: str, run: str | None = None) -> DataFrame:
-        """The table as it stands, or as the run of that name wrote it. An input table needs no earlier run."""
+    def read(self, table: str, run: str | None = None, pick: Pick | None = None) -> DataFrame:
+        """The table as it stands, or as the run of that name wrote it. An input table needs no earlier run.
+
+        ``pick`` chooses rows before pending changes are merged in, which costs less than choosing them afterwards.
+        """
         if run is None and (pending := self.versions(changes_of(table))):
             whole = self._read_whole(table) if self.versions(table) or table in SCHEMAS else None
-            return apply_changes(whole, self.read_versions(changes_of(table), pending), TABLE_KEYS[table])
-        return self._read_whole(table, run)
+            return apply_changes(whole, self.read_versions(changes_of(table), pending), TABLE_KEYS[table], pick)
+        whole = self._read_whole(table, run)
+        return pick(whole) if pick else whole
 
     def read_log(self, table: str) -> DataFrame:
         """A table that every run adds to, such as an outbox, without the buckets that a ledger has."""

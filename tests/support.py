@@ -92,6 +92,35 @@ def rows_scanned(frame) -> int:
     return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
 
 
+def _plan_total(node, operator: str, metric: str) -> int:
+    if (name := node.nodeName()) == "AdaptiveSparkPlan":
+        return _plan_total(node.executedPlan(), operator, metric)
+    if name.endswith("QueryStage"):
+        return _plan_total(node.plan(), operator, metric)
+    own, children = node.metrics().apply(metric).value() if name == operator else 0, node.children()
+    return own + sum(_plan_total(children.apply(place), operator, metric) for place in range(children.size()))
+
+
+def rows_shuffled(*frames) -> int:
+    """How many rows went into shuffles as these DataFrames were computed."""
+    plans = (frame._jdf.queryExecution().executedPlan() for frame in frames)
+    return sum(_plan_total(plan, "Exchange", "shuffleRecordsWritten") for plan in plans)
+
+
+def rows_broadcast(*frames) -> int:
+    """How many rows went through the driver to be broadcast as these DataFrames were computed."""
+    plans = (frame._jdf.queryExecution().executedPlan() for frame in frames)
+    return sum(_plan_total(plan, "BroadcastExchange", "numOutputRows") for plan in plans)
+
+
+def spy_on_checkpoints(spark, monkeypatch) -> list:
+    """The list to which every DataFrame that is checkpointed is added from now on."""
+    frame_type, frames = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: frames.append(frame) or checkpoint(frame))
+    return frames
+
+
 def session_with(spark, **settings):
     """A session of its own on the same cluster; double underscores in names stand for dots."""
     session = spark.newSession()
