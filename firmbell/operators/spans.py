@@ -1,13 +1,15 @@
 """Which spans of a timeline hold which of its points, without comparing every span with every point.
 
-The points of a key are numbered in order, so the points in a span are a range of numbers. A range is cut into aligned
+Where just one span is open, it is the one that stops last of those begun, so one pass along the timeline finds it.
+
+The other points of a key are numbered in order, so those in a span are a range of numbers. A range is cut into aligned
 blocks of 1, 16, 256 and more numbers, a few of each size, and a point joins the one block of each size that it lies in.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbell.operators.joins import lookup
+from firmbell.operators.joins import lookup, sieve
 from firmbell.operators.ordering import Running, with_running
 from firmbell.sources.scratch import checkpoint
 
@@ -27,12 +29,7 @@ def _blocks(ranges: DataFrame) -> DataFrame:
     )
 
 
-def spans_around(spans: DataFrame, points: DataFrame, least_only: str = "false", may_be_hot: bool = True) -> DataFrame:
-    """From (key, start, stop, span) and (key, position, point) to (span, point), where start <= position < stop.
-
-    Values of ``span`` must differ within a key. For keys that meet the SQL condition ``least_only``, a point gets only
-    the least span around it, and the others cost nothing, however many overlap.
-    """
+def _by_blocks(spans: DataFrame, points: DataFrame, least_only: str, may_be_hot: bool) -> DataFrame:
     marks = spans.selectExpr("key", "span", "explode(array(start, stop)) AS position", "false AS is_point")
     entries = marks.unionByName(points.withColumn("is_point", F.lit(True)), allowMissingColumns=True)
     counts = {"number": Running("sum", "int(is_point)"), "later": Running("sum", "int(is_point)", "after")}
@@ -46,3 +43,25 @@ def spans_around(spans: DataFrame, points: DataFrame, least_only: str = "false",
     placed = numbered.where("is_point").selectExpr("key", "number", "point", _sizes_up_to("number + later + 1"))
     pairs = lookup(placed.selectExpr("*", "number div size AS block"), blocks, ["key", "size", "block"], "inner")
     return pairs.groupBy("key", "number", "point", "apart").agg(least).select("span", "point")
+
+
+def spans_around(spans: DataFrame, points: DataFrame, least_only: str = "false", may_be_hot: bool = True) -> DataFrame:
+    """From (key, start, stop, span) and (key, position, point) to (span, point), where start <= position < stop.
+
+    Values of ``span`` must differ within a key. For keys that meet the SQL condition ``least_only``, a point gets only
+    the least span around it, and the others cost nothing, however many overlap. Both inputs are read several times.
+    The result is computed once and is cheap to read again.
+    """
+    spans = spans.where("start < stop")
+    both_ends = "stack(2, start, 1, struct(stop, span), stop, -1, NULL) AS (position, opens, begun)"
+    marks = sieve(spans, points, "key").selectExpr("key", both_ends, "false AS is_point")
+    entries = marks.unionByName(points.withColumn("is_point", F.lit(True)), allowMissingColumns=True)
+    so_far = {"open": Running("sum", "opens"), "longest": Running("max", "begun")}
+    walked = with_running(entries, "key", ["position", "is_point"], so_far, may_be_hot)
+    inside = checkpoint(walked.where("is_point AND open > 0").select(*points.columns, "open", "longest.span"))
+
+    in_one, in_several = inside.where("open = 1").select("span", "point"), inside.where("open > 1")
+    if not (count := in_several.count()):
+        return in_one
+    overlapping = sieve(spans, in_several, "key", wanted_rows=count)
+    return in_one.union(checkpoint(_by_blocks(overlapping, in_several.select(*points.columns), least_only, may_be_hot)))

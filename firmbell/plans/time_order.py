@@ -12,6 +12,7 @@ The result is a *transition* for each row that a step meets: position, cause and
 """
 
 from collections.abc import Mapping, Set
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +42,9 @@ class _Timelines:
     def __init__(self, table: StoredTable, steps: DataFrame, actions: Set[str]):
         self._table, self._steps, self._actions = table, steps, actions
         targets = steps.selectExpr(f"explode({table.targets('row', 'target')}) AS target")
+        self._hot_targets = hot_keys(targets, "target")
         # No timeline is more than a few times as long as that of a target.
-        self._may_be_hot = bool(hot_keys(targets, "target"))
+        self._may_be_hot = bool(self._hot_targets)
 
     def transitions(self) -> DataFrame:
         """All transitions, among them the start of each stored row."""
@@ -61,7 +63,9 @@ class _Timelines:
         else:
             lives = checkpoint(lives)
 
-        entries = checkpoint(self._entries(lives, patches))
+        entries = self._entries(lives, patches)
+        # All further timelines are those of versions, which are short even for a target that comes and goes.
+        self._may_be_hot = self._may_be_hot and bool(hot_keys(entries, "version"))
         if self._actions & {"switch", *_SIGNUPS}:
             entries = self._without_unverified_switches(entries)
         if "offer" in self._actions:
@@ -83,40 +87,67 @@ class _Timelines:
             next_save = Running("min", "if(cause = 'stored', NULL, struct(position, cause, action))", "after")
             return self._running(starts.fillna("", "target"), "target", {"ending": next_save})
         exact = [self._table.key("row")] if "remove" in self._actions else []
-        targets = f"explode({self._table.targets('row', *exact)}) AS target"
-        filed = starts.selectExpr("position", "cause", "action", targets, f"{_STEP} AS start")
-        endings = self._with_action(*_ENDINGS).select("position", "cause", "action", "target")
-        by_id = "startswith(target, 'id ') AND cause <> 'stored'"
-        ends_rows, claims = f"start IS NULL OR (action = 'put' AND {by_id})", f"action = 'claim' AND {by_id}"
-        ahead = {"ending": Running("min", f"if({ends_rows}, struct(position, cause, action), NULL)", "after")}
-        claimed = "NULL"
-        if "claim" in self._actions:
+        lives = starts.where(f"size({self._table.targets('row', *exact)}) > 0").selectExpr(
+            *STEP_COLUMNS,
+            "if(false, struct(position, cause, action), NULL) AS ending",
+            *(f"if(false, position, NULL) AS {name}" for name in ("claimed", "leaves")),
+        )
+        # Splitting hot timelines reads the rows several times, so those come first, while that is cheap.
+        for done, (prefix, target) in enumerate(sorted(self._ended_by.items(), key=lambda of: not self._is_hot(of[0]))):
+            lives = self._with_endings(checkpoint(lives) if done and self._is_hot(prefix) else lives, prefix, target)
+        return lives.selectExpr(
+            *STEP_COLUMNS,
+            "ending",
+            f"coalesce(ending.position, {NEVER}) AS ends",
+            f"least(ending.position, claimed, {NEVER}) AS may_end",
+            "leaves",
+            "monotonically_increasing_id() AS version",
+        )
+
+    @cached_property
+    def _ended_by(self) -> dict[str, str]:
+        """The kinds of target by which any step ends a row: how such targets begin, and a row's own as SQL."""
+        kinds = self._with_action("delete").selectExpr("collect_set(substring_index(target, ' ', 1))")
+        names = set(kinds.first()[0] if "delete" in self._actions else ())
+        if self._actions & {"put", "claim"}:
+            names.add("id")
+        targets = {f"{name} ": f"'{name} ' || row.{name}" for name in self._table.identifiers if name in names}
+        return targets | ({"[": self._table.key("row")} if "remove" in self._actions else {})
+
+    def _is_hot(self, prefix: str) -> bool:
+        return any(target.startswith(prefix) for target in self._hot_targets)
+
+    def _with_endings(self, lives: DataFrame, prefix: str, target: str) -> DataFrame:
+        """The lives, cut short by what lies ahead on the timelines of one kind of target."""
+        # Rows without such a target are spread over timelines on which nothing ends.
+        filed = lives.selectExpr("*", f"coalesce({target}, string(xxhash64(position, row))) AS timeline")
+        endings = self._with_action(*_ENDINGS).where(F.col("target").startswith(prefix))
+        endings = endings.selectExpr("position", "cause", "action", "target AS timeline")
+        by_id = "startswith(timeline, 'id ') AND cause <> 'stored'"
+        ends_rows, claims = f"row IS NULL OR (action = 'put' AND {by_id})", f"action = 'claim' AND {by_id}"
+        ahead = {"next_ending": Running("min", f"if({ends_rows}, struct(position, cause, action), NULL)", "after")}
+        found = {"ending": "least(ending, next_ending)"}
+        if prefix == "email ":
+            found["leaves"] = "next_ending.position"
+        if prefix == "id " and "claim" in self._actions:
             ahead["next_claim"] = Running("min", f"if({claims}, position, NULL)", "after")
             for pick in ("min", "max"):
-                ahead[f"{pick}_claimant"] = Running(pick, f"if({claims}, start.row.email, NULL)", "after")
+                ahead[f"{pick}_claimant"] = Running(pick, f"if({claims}, row.email, NULL)", "after")
             # A claim from the row's own address finds that address taken.
-            claimed = "min(if(min_claimant = max_claimant AND min_claimant = start.row.email, NULL, next_claim))"
-        lives = (
-            self._running(filed.unionByName(endings, allowMissingColumns=True), "target", ahead)
-            .where("start IS NOT NULL")
-            .groupBy("start")
-            .agg(
-                F.expr("min(ending) AS ending"),
-                F.expr(f"coalesce(min(ending).position, {NEVER}) AS ends"),
-                F.expr(f"least(min(ending).position, {claimed}, {NEVER}) AS may_end"),
-                F.expr("min(if(startswith(target, 'email '), ending.position, NULL)) AS leaves"),
-            )
-        )
-        return lives.selectExpr("start.*", *lives.columns[1:], "monotonically_increasing_id() AS version")
+            found["claimed"] = "if(min_claimant = max_claimant AND min_claimant = row.email, NULL, next_claim)"
+        timelines = filed.unionByName(endings, allowMissingColumns=True)
+        walked = with_running(timelines, "timeline", ["position"], ahead, self._is_hot(prefix)).where("row IS NOT NULL")
+        return walked.selectExpr(*(f"{found.get(name, name)} AS {name}" for name in lives.columns))
 
     def _entries(self, lives: DataFrame, patches: DataFrame) -> DataFrame:
         """For each version its start, the patches that meet it, and its end, which has no ``row``."""
         switched = ["'switch email ' || row.email"] if self._actions & {"switch", *_SIGNUPS} else []
+        row_key = self._table.key("row") if "edit" in self._actions else "string(NULL)"
         spans = lives.selectExpr(
             f"explode({self._table.targets('row', *switched)}) AS key",
             "position AS start",
             "ends AS stop",
-            f"struct(row.id, version, if(cause = 'save', NULL, {self._table.key('row')}) AS row_key) AS span",
+            f"struct(row.id, version, if(cause = 'save', NULL, {row_key}) AS row_key) AS span",
         )
         key = "if(action = 'switch', 'switch ' || target, target) AS key"
         points = patches.selectExpr(key, "position", f"{_STEP} AS point")
