@@ -14,7 +14,7 @@ from firmbell.functions.dates import DAY
 from firmbell.jobs.applied import applied_saves, new_saves
 from firmbell.jobs.journal import Journal
 from firmbell.jobs.subscriptions import answers_to, new_requests
-from firmbell.operators.joins import lookup
+from firmbell.operators.joins import lookup, sieve
 from firmbell.operators.merge import last_per_key
 from firmbell.plans.signups import match_confirmations, submits_and_confirms
 from firmbell.plans.steps import SUBSCRIBERS, request_steps, save_steps
@@ -38,8 +38,9 @@ def _within_reach(warehouse: Warehouse, batch: DataFrame, hours: int) -> DataFra
     )
     reach = shifted.groupBy("subscriber_id", day).agg(F.expr("min(shift) <= 0 AS takes_submits"))
     earlier = SEEN_SIGNUPS.near(warehouse, shifted)
-    on_those_days = batch if earlier is None else batch.unionByName(earlier)
-    near = lookup(on_those_days.select("*", day), reach, ["subscriber_id", "day"], "inner")
+    on_those_days = batch if earlier is None else batch.unionByName(sieve(earlier, batch, "subscriber_id"))
+    # The hint keeps Spark from broadcasting a side whose size it estimates from before the rows multiplied.
+    near = lookup(on_those_days.select("*", day), reach.hint("merge"), ["subscriber_id", "day"], "inner")
     chosen = near.where("takes_submits OR kind = 'confirm'").select(*batch.columns)
     return chosen.union(batch.where("subscriber_id IS NULL")).distinct()
 
