@@ -67,8 +67,9 @@ def _revised(journal: Journal, trail: str) -> dict[str, DataFrame]:
         ids = checkpoint(news.selectExpr("coalesce(after.id, before.id) AS id").distinct())
     # Rows without an id are numbered together, and nothing is filed under their id.
     if not written or not ids.where("id IS NULL").isEmpty():
-        return {trail: revisions(journal.table, journal.transitions())}
-    held, wanted = keep_few(warehouse.read(trail), ids, "id"), revisions(journal.table, journal.transitions(ids))
+        return {trail: revisions(journal.table, journal.transitions(weighted=True))}
+    held = keep_few(warehouse.read(trail), ids, "id")
+    wanted = revisions(journal.table, journal.transitions(ids, weighted=True))
     return {changes_of(trail): warehouse.as_changes(changes_between(held, wanted, TABLE_KEYS[trail]))}
 
 

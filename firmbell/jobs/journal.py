@@ -148,14 +148,19 @@ class Journal:
         """(before, after) wherever the table is not as the journal has left it, for instance after a repair by hand."""
         return _unexplained(first_and_last(self.table, self.transitions(), self._current())).drop("position")
 
-    def transitions(self, ids: DataFrame | None = None) -> DataFrame:
-        """The transitions that stand, from the rows of the input table on: all, or those of the given ids."""
+    def transitions(self, ids: DataFrame | None = None, weighted: bool = False) -> DataFrame:
+        """The transitions that stand, from the rows of the input table on: all, or those of the given ids.
+
+        If ``weighted``, each comes with its ``weight`` and none is cancelled out yet, which spares a shuffle.
+        """
         rows = read_table(self.warehouse.spark, self.warehouse.data_dir, self.table.name)
         stored = stored_transitions(self.table, rows if ids is None else keep_few(rows, ids, "id"))
+        stored = _weighted(stored) if weighted else stored
         if not self.warehouse.holds(self.name):
             return stored
         entries = self.scan() if ids is None else self._entries_under(ids.selectExpr("'id ' || id AS filed_under"))
-        return stored.union(self._standing(entries.where(f"NOT {_IS_STEP}")).select(*TRANSITION_COLUMNS))
+        once_each = self._first_copies if weighted else self._standing
+        return stored.union(once_each(entries.where(f"NOT {_IS_STEP}")).select(*stored.columns))
 
     def caused_by(self, steps: DataFrame) -> DataFrame:
         """The transitions that stand in the rows which applied steps address. Only their targets' shards are read."""
@@ -207,10 +212,12 @@ class Journal:
         targets = (self._as_entries(rows).selectExpr(f"{self._filed_under} AS targets") for rows in sources)
         return reduce(DataFrame.union, targets).selectExpr("explode(targets) AS filed_under")
 
+    def _first_copies(self, entries: DataFrame) -> DataFrame:
+        return entries.where(f"filed_under = get({self._filed_under}, 0)")
+
     def _standing(self, entries: DataFrame) -> DataFrame:
         """One copy of each entry that has not been taken back, from all its copies."""
-        first_copies = entries.where(f"filed_under = get({self._filed_under}, 0)")
-        return _net(first_copies.select(*_ENTRY_COLUMNS, "weight")).drop("weight")
+        return _net(self._first_copies(entries).select(*_ENTRY_COLUMNS, "weight")).drop("weight")
 
     def _concerned(self, new: DataFrame, count: int, since: int) -> tuple[DataFrame, DataFrame | None]:
         """The current rows that new steps can affect, and the entries since then that can affect those, if any."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbell.operators.ordering import Running, with_running
+from firmbell.operators.ordering import Running, hot_keys, with_running
 from firmbell.plans.steps import BEGINNING, StoredTable, Turn
 from firmbell.sources.scratch import checkpoint
 
@@ -35,18 +35,42 @@ def met_by(transitions: DataFrame, turn: Turn, serial: str) -> DataFrame:
     return own.withColumn(serial, F.col("position.serial"))
 
 
-def revisions(table: StoredTable, transitions: DataFrame) -> DataFrame:
-    """One row for each state that a row has had: its ``revision`` from 1 per id, its columns, the ``cause``,
-    ``valid_from`` and ``valid_until``, and whether it was ``deleted`` then. Steps that changed nothing leave none."""
+def _changes(table: StoredTable, owned: DataFrame) -> DataFrame:
+    """Of the transitions that stand, one for each step and row that it changed."""
+    standing = owned.groupBy(*owned.drop("weight").columns).agg(F.sum("weight").alias("weight")).where("weight <> 0")
     row_key = F.expr(f"{table.key('coalesce(after, before)')} AS row_key")
-    merged = transitions.groupBy(row_key, "position", "cause", "action").agg(
+    merged = standing.groupBy("owner", row_key, "position", "cause", "action").agg(
         F.max("before").alias("before"), F.max("after").alias("after")
     )
-    changes = checkpoint(merged.where("before IS DISTINCT FROM after").drop("before"))
-    next_change = Running("min", "struct(position, action)", "after")
-    ended = with_running(changes, "row_key", ["position"], {"next": next_change})
-    states = checkpoint(ended.where("after IS NOT NULL").selectExpr("*", "coalesce('id ' || after.id, '') AS owner"))
-    return with_running(states, "owner", ["position", "row_key"], {"earlier": Running("sum", "1L")}).selectExpr(
+    return merged.where("before IS DISTINCT FROM after").drop("before")
+
+
+def _states(table: StoredTable, transitions: DataFrame) -> DataFrame:
+    """The changes that leave a row, each with the ``next`` of that row and the number of ``earlier`` ones of its id.
+
+    One shuffle by id serves all of that. Only the transitions of hot ids are split, which takes several.
+    """
+    owned = transitions.selectExpr("*", "coalesce('id ' || coalesce(after, before).id, '') AS owner")
+    is_hot = F.col("owner").isin(hot := hot_keys(owned, "owner"))
+    next_change, earlier = Running("min", "struct(position, action)", "after"), Running("sum", "1L")
+    states = (
+        _changes(table, owned.where(~is_hot).repartition("owner"))
+        .selectExpr("*", f"{next_change.over(['owner', 'row_key'], ['position'])} AS next")
+        .where("after IS NOT NULL")
+        .selectExpr("*", f"{earlier.over(['owner'], ['position', 'row_key'])} AS earlier")
+    )
+    if not hot:
+        return states
+    changes = checkpoint(_changes(table, owned.where(is_hot)))
+    split = checkpoint(with_running(changes, "row_key", ["position"], {"next": next_change}).where("after IS NOT NULL"))
+    return states.unionByName(with_running(split, "owner", ["position", "row_key"], {"earlier": earlier}))
+
+
+def revisions(table: StoredTable, transitions: DataFrame) -> DataFrame:
+    """One row for each state that a row has had: its ``revision`` from 1 per id, its columns, the ``cause``,
+    ``valid_from`` and ``valid_until``, and whether it was ``deleted`` then. Steps that changed nothing leave none,
+    and neither do equal transitions whose ``weight`` cancels out."""
+    return _states(table, transitions).selectExpr(
         "after.id",
         "coalesce(earlier, 0) + 1 AS revision",
         *(f"after.{name}" for name in table.fields if name != "id"),

@@ -38,6 +38,8 @@ _PARTITIONS |= dict.fromkeys(["products_journal", "subscribers_journal"], "shard
 
 # Parquet skips no less than a page, so tables that are sorted by a bucket get small ones.
 _SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
+# A journal is mostly random ids, each several times over, which the default codec leaves at their full length.
+_DENSE = {"compression": "zstd"}
 
 _FINISHED = "_finished"
 _SCHEMA_FILE = "_schema.json"
@@ -217,7 +219,7 @@ class Warehouse:
         elif column := _PARTITIONS.get(table):
             # Rebalancing gives a partition few files, yet splits a large one over many tasks.
             in_order = rows.hint("rebalance", column).sortWithinPartitions(column, rows.columns[0])
-            in_order.write.parquet(path, partitionBy=column)
+            in_order.write.options(**(_DENSE if column == "shard" else {})).parquet(path, partitionBy=column)
         elif rows_per_file:
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         else:
