@@ -1,41 +1,98 @@
 """Finds the nearest known name for misspelt texts, exactly, without comparing every text with every name.
 
-Two edits leave one third of a name untouched, so a text need only meet the names it shares a third with. Where
-too many names share that third, they and their texts are matched by deletion variants instead, which costs more
-per name but does not depend on how many names are alike.
+Two edits leave one third of a name untouched, so a text need only meet the names it shares a third with. Where too
+many names share that third, it is cut out of them and their texts, and so are long ends that all those names have in
+common. The ``rest`` is searched in the same way. Rests that are still crowded after a few cuts are matched by deletion
+variants. That does not depend on how many names are alike, and costs the square of a length that is short by then.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbell.operators.joins import drop_matching, keep_matching, lookup
+from firmbell.operators.joins import broadcast_if_few, keep_few, lookup
 from firmbell.operators.merge import first_per_key
 from firmbell.sources.scratch import checkpoint
 
 MAX_EDITS = 2
 MAX_NAMES_PER_THIRD = 256
 
-
-def _third(text: str, shift: str = "0") -> str:
-    """A hash of one ``third`` of a name of length ``size``, cut from the text ``shift`` places further on."""
-    start, end = "int(size * third div 3)", "int(size * (third + 1) div 3)"
-    return f"xxhash64(size, third, substring({text}, {start} + 1 + {shift}, {end} - {start})) AS bucket"
+_CUTS = 4
 
 
 def _spread(rows: DataFrame) -> DataFrame:
-    """Each row is about to become hundreds, which Spark cannot foresee when it sizes partitions by their bytes."""
+    """Each row is about to become dozens, which Spark cannot foresee when it sizes partitions by their bytes."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _deletion_variants(rows: DataFrame, text: str) -> DataFrame:
-    """Each way to delete at most two characters. Places count from 1, and 0 deletes nothing."""
+def _without_each_third(rows: DataFrame, edits: str) -> DataFrame:
+    """Each way to cut from ``rest`` a third of a name's rest within the SQL number of edits, with its new ``bucket``.
+
+    The text may be longer or shorter than the name before the third, by ``shift``, and after it, by ``overhang``.
+    Some untouched third has no more edits on either side than it has thirds there.
+    """
+    reach = range(-MAX_EDITS, MAX_EDITS + 1)
+    ways = (
+        f"struct({third}, {shift}, {overhang})"
+        for third in range(3)
+        for shift in reach
+        for overhang in reach
+        if abs(shift) <= third and abs(overhang) <= 2 - third
+    )
+    start, end = "(int(size * third div 3) + shift)", "(int(size * (third + 1) div 3) + shift)"
+    return (
+        rows.selectExpr("*", f"inline(array({', '.join(ways)})) AS (third, shift, overhang)")
+        .withColumn("size", F.expr("length(rest) - shift - overhang"))
+        .where(f"abs(shift) + abs(overhang) <= {edits} AND size >= 0 AND {start} >= 0 AND {end} <= length(rest)")
+        .withColumn("cut", F.expr(f"concat_ws(' ', cut, size, third, substring(rest, {start} + 1, {end} - {start}))"))
+        .withColumn("rest", F.expr(f"concat(left(rest, {start}), substring(rest, {end} + 1))"))
+        .select(*rows.columns, F.xxhash64("cut").alias("bucket"))
+    )
+
+
+def _without_common_ends(texts: DataFrame, names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both without the ``head`` and ``tail`` that all names of a ``cut`` share, where those make up a third or more.
+
+    Such thirds would tell no names apart. A text may differ there too, and pays for that out of its ``spare`` edits.
+    """
+    shared = "left({0}, array_max(filter(sequence(0, length({0})), n -> left({0}, n) = left({1}, n))))"
+    extremes = ("min(rest) AS low", "max(rest) AS high", "min(reverse(rest)) AS first", "max(reverse(rest)) AS last")
+    ends = checkpoint(
+        names.groupBy("cut")
+        .agg(*map(F.expr, extremes))
+        .withColumn("head", F.expr(shared.format("low", "high")))
+        .withColumn("tail", F.expr(f"reverse(left({shared.format('first', 'last')}, length(low) - length(head)))"))
+        .where("3 * length(head || tail) >= length(low)")
+        .select("cut", "head", "tail")
+    )
+    if ends.isEmpty():
+        return texts, names
+    ends = broadcast_if_few(ends)
+    wanted, offered = (lookup(rows, ends, "cut").fillna("", ["head", "tail"]) for rows in (texts, names))
+    lengths = "explode(sequence(greatest(length({0}) - spare, 0), if({0} = '', 0, length({0}) + spare)))"
+    middle = "substring(rest, {0} + 1, length(rest) - {0} - {1})"
+    wanted = (
+        wanted.withColumn("front", F.expr(lengths.format("head")))
+        .withColumn("back", F.expr(lengths.format("tail")))
+        .withColumn("spent", F.expr("levenshtein(left(rest, front), head) + levenshtein(right(rest, back), tail)"))
+        .where("front + back <= length(rest) AND spent <= spare")
+        .withColumns({"rest": F.expr(middle.format("front", "back")), "spare": F.expr("spare - spent")})
+    )
+    offered = offered.withColumn("rest", F.expr(middle.format("length(head)", "length(tail)")))
+    return wanted.select(*texts.columns), offered.select(*names.columns)
+
+
+def _deletion_variants(rows: DataFrame) -> DataFrame:
+    """Each way to delete at most two characters of the ``rest``. Places count from 1, and 0 deletes nothing."""
     return (
         _spread(rows)
-        .withColumn("second", F.expr(f"explode(sequence(0, length({text})))"))
-        .withColumn("shortened", F.expr(f"concat(left({text}, second - 1), substring({text}, second + 1))"))
+        .withColumn("second", F.expr("explode(sequence(0, length(rest)))"))
+        .withColumn("shortened", F.expr("concat(left(rest, second - 1), substring(rest, second + 1))"))
         .withColumn("first", F.expr("explode(sequence(0, greatest(second - 1, 0)))"))
         .withColumn("variant", F.expr("concat(left(shortened, first - 1), substring(shortened, first + 1))"))
-        .drop("shortened")
+        .drop("shortened", "rest")
     )
 
 
@@ -45,9 +102,25 @@ def _candidates_by_variant(texts: DataFrame, names: DataFrame) -> DataFrame:
     Names that reach a variant by deleting the same places can be turned into a text by the same edits, so only
     the first of them can win. That bounds a text's candidates however many names resemble it.
     """
-    wanted, offered = _deletion_variants(texts, "text").select("text", "variant"), _deletion_variants(names, "spelling")
-    foremost = first_per_key(offered, ["variant", "first", "second"], ["name"])
-    return lookup(wanted, foremost.hint("merge"), "variant", "inner").select("text", "name", "spelling")
+    wanted = _deletion_variants(texts).select("text", "cut", "variant")
+    foremost = first_per_key(_deletion_variants(names), ["variant", "cut", "first", "second"], ["name"])
+    return lookup(wanted, foremost.hint("merge"), ["variant", "cut"], "inner")
+
+
+def _candidates(texts: DataFrame, names: DataFrame, max_names_per_third: int) -> Iterator[DataFrame]:
+    """Pairs of a text and a name, among which each text finds its nearest."""
+    for _ in range(_CUTS):
+        wanted, offered = _without_each_third(_spread(texts), "spare"), _without_each_third(names, "0")
+        crowded = checkpoint(offered.groupBy("bucket").count().where(f"count > {max_names_per_third}").drop("count"))
+        roomy = lookup(offered, crowded := broadcast_if_few(crowded), "bucket", "left_anti")
+        # The hint keeps Spark from broadcasting a side whose size it estimates from before the rows multiplied.
+        yield lookup(wanted.select("text", "bucket"), roomy.hint("merge"), "bucket", "inner")
+        if crowded.isEmpty():
+            return
+        contested = checkpoint(lookup(wanted, crowded, "bucket", "left_semi").distinct())
+        rivals = checkpoint(keep_few(offered, contested.select("bucket").distinct(), "bucket").drop("bucket"))
+        texts, names = _without_common_ends(contested.drop("bucket"), rivals)
+    yield _candidates_by_variant(texts, names)
 
 
 def nearest_names(texts: DataFrame, names: DataFrame, max_names_per_third: int = MAX_NAMES_PER_THIRD) -> DataFrame:
@@ -56,27 +129,10 @@ def nearest_names(texts: DataFrame, names: DataFrame, max_names_per_third: int =
     Ties go to the smallest name. Texts more than two edits from every spelling get no row.
     """
     names = checkpoint(names.groupBy("spelling").agg(F.expr("min(name) AS name")))
-    offered = names.selectExpr("*", "length(spelling) AS size", "explode(sequence(0, 2)) AS third")
-    offered = offered.selectExpr("name", "spelling", _third("spelling"))
-    within_reach = F.expr(f"explode(sequence(-{MAX_EDITS}, {MAX_EDITS}))")
-    wanted = (
-        _spread(texts.select("text").distinct())
-        # The text may be longer or shorter than the name before the third, and again after it.
-        .withColumn("shift", within_reach)
-        .withColumn("overhang", within_reach)
-        .where(f"abs(shift) + abs(overhang) <= {MAX_EDITS}")
-        .selectExpr("*", "length(text) - shift - overhang AS size", "explode(sequence(0, 2)) AS third")
-        .selectExpr("text", _third("text", "shift"))
+    names = names.selectExpr("*", "'' AS cut", "spelling AS rest")
+    texts = texts.select("text").distinct().selectExpr("*", "'' AS cut", "text AS rest", f"{MAX_EDITS} AS spare")
+    measured = (
+        pairs.selectExpr("text", "name", f"levenshtein(text, spelling, {MAX_EDITS}) AS distance")
+        for pairs in _candidates(texts, names, max_names_per_third)
     )
-
-    crowded = checkpoint(offered.groupBy("bucket").count().where(f"count > {max_names_per_third}"))
-    # The hint keeps Spark from broadcasting a side whose size it estimates from before the rows multiplied.
-    candidates = lookup(wanted, drop_matching(offered, crowded, "bucket").hint("merge"), "bucket", "inner")
-    candidates = candidates.drop("bucket")
-    if not crowded.isEmpty():
-        contested = checkpoint(keep_matching(wanted, crowded, "bucket"))
-        rivals = keep_matching(offered, contested, "bucket").drop("bucket").distinct()
-        candidates = candidates.unionByName(_candidates_by_variant(contested.select("text").distinct(), rivals))
-
-    measured = candidates.selectExpr("text", "name", f"levenshtein(text, spelling, {MAX_EDITS}) AS distance")
-    return first_per_key(measured.where("distance >= 0"), ["text"], ["distance", "name"])
+    return first_per_key(reduce(DataFrame.union, measured).where("distance >= 0"), ["text"], ["distance", "name"])
