@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmbell.functions.dates import DAY, HOUR, as_utc, day_literal, day_text, epoch_micros, parse_day, utc_day
 from firmbell.functions.links import unsubscribe_link
-from firmbell.operators.joins import flag_matching, keep_matching, lookup
+from firmbell.operators.joins import broadcast_if_few, keep_few, lookup
 from firmbell.operators.merge import last_per_key
 from firmbell.plans.catalogue import REAL_SUBSCRIBER, product_per_name
 from firmbell.plans.deliveries import DELIVERED_UPDATE
@@ -87,11 +87,11 @@ def plan_run(
     ``evaluate_all`` it stops only the mail and goes on expiring and reporting.
     """
     sends = send_log.selectExpr("subscriber_id AS id", "sent_at", "send_id", "ok", "error AS send_error")
-    ever_failed = keep_matching(sends, sends.where("NOT ok"), "id")
+    ever_failed = keep_few(sends, sends.where("NOT ok"), "id")
     failing = last_per_key(ever_failed, ["id"], ["sent_at", "send_id"]).where("NOT ok").select("id", "ok", "send_error")
     attempt = "CASE WHEN outcome <> 'due' THEN outcome WHEN NOT ok THEN 'send_failed' ELSE 'sent' END"
     attempted = checkpoint(
-        lookup(assessed, failing, "id")
+        lookup(assessed, broadcast_if_few(checkpoint(failing)), "id")
         .withColumns({"was_due": F.expr("outcome = 'due'"), "outcome": F.expr(attempt)})
         .drop("ok")
     )
@@ -115,10 +115,10 @@ def with_removals(handled: DataFrame) -> DataFrame:
 
     Expiry removes by address, so it takes other rows with that address along, unless they were just mailed.
     """
-    expired = handled.where("outcome = 'expired' AND email <> ''")
-    return flag_matching(handled, expired, "email", "address_expired").selectExpr(
+    expired = handled.where("outcome = 'expired' AND email <> ''").selectExpr("email", "true AS address_expired")
+    return lookup(handled, broadcast_if_few(checkpoint(expired.distinct())), "email").selectExpr(
         *handled.columns,
-        f"outcome = 'expired' OR (address_expired AND outcome <> 'sent' AND {REAL_SUBSCRIBER}) AS removed",
+        f"outcome = 'expired' OR (address_expired IS TRUE AND outcome <> 'sent' AND {REAL_SUBSCRIBER}) AS removed",
         "was_due AND outcome <> 'sent' AND NOT removed AS still_due",
     )
 
