@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from firmbell.jobs.history import waiting_subscriber_changes
 from firmbell.jobs.journal import Journal
-from firmbell.plans.erasure import PLACES, address_standing, addresses_to_erase, cleaned_copy, token_for_found
+from firmbell.plans.erasure import (
+    PLACES,
+    address_standing,
+    addresses_to_erase,
+    cleaned_copy,
+    logged_addresses,
+    token_places,
+)
 from firmbell.plans.steps import SUBSCRIBERS
 from firmbell.sources.scratch import checkpoint
 from firmbell.sources.warehouse import Warehouse
@@ -14,7 +21,7 @@ from firmbell.sources.warehouse import Warehouse
 def _secret_from(erased: DataFrame) -> str:
     """A digest of the set of all erased addresses. A rerun finds the same, and the cleaned logs do not tell it."""
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "found")) for half in range(2))
-    return " ".join(map(str, erased.select("found").distinct().agg(*halves).first()))
+    return " ".join(map(str, erased.agg(*halves).first()))
 
 
 def address_erasure_job(
@@ -33,11 +40,12 @@ def address_erasure_job(
     warehouse = Warehouse(spark, data_dir, output_dir)
     journal = Journal(warehouse, SUBSCRIBERS)
     waiting, _ = waiting_subscriber_changes(journal)
-    standing = checkpoint(address_standing(*journal.preview(waiting)))
     logs = {log: warehouse.read(log) for log in PLACES}
-    erased = addresses_to_erase(logs, standing)
+    logged, standing = logged_addresses(logs), address_standing(*journal.preview(waiting))
+    # Six joins read these addresses, and without the hint each might pass them through the driver.
+    erased = checkpoint(addresses_to_erase(logged, standing)).hint("merge")
     secret = secret or _secret_from(erased)
-    tables = {f"cleaned_{log}": cleaned_copy(log, rows, standing, secret) for log, rows in logs.items()}
-    tables["erased_addresses"] = erased.withColumn("token", token_for_found(secret)).drop("found").distinct()
+    tables = {f"cleaned_{log}": cleaned_copy(log, rows, erased, secret) for log, rows in logs.items()}
+    tables["erased_addresses"] = token_places(logged, erased, secret)
     warehouse.publish("address_erasure", tables, replaces={name: warehouse.versions(name) for name in tables})
     return warehouse.read("erased_addresses")

@@ -22,6 +22,10 @@ class Place(NamedTuple):
     after: str = "''"
     is_encoded: bool = False
 
+    def is_filled(self) -> Column:
+        """Whether there is an address, which is told without decoding it."""
+        return F.expr(f"coalesce({self.written} <> '', false)")
+
     def address(self) -> Column:
         """The address as a subscriber's email would spell it."""
         written = F.expr(f"nullif({self.written}, '')")
@@ -48,22 +52,11 @@ PLACES = {
 
 
 def address_standing(subscribers: DataFrame, transitions: DataFrame) -> DataFrame:
-    """Each address ``found`` in a subscriber's row, whether it ``is_current``, and when such a row last ended."""
+    """The address ``found`` in each subscriber's row that ``is_current``, and in each that was ``left_at`` a time."""
     current = subscribers.selectExpr("email AS found", "true AS is_current")
     left_at = "timestamp_micros(position.micros) AS left_at"
     ended = transitions.where("after IS NULL").selectExpr("before.email AS found", left_at)
-    return (
-        current.unionByName(ended, allowMissingColumns=True)
-        .where("found IS NOT NULL")
-        .groupBy("found")
-        .agg(F.bool_or("is_current").alias("is_current"), F.max("left_at").alias("left_at"))
-    )
-
-
-def _judged(rows: DataFrame, place: Place, standing: DataFrame) -> DataFrame:
-    """The rows in which an address is ``found`` in that place, with ``left_at`` and whether it is to be ``erased``."""
-    judged = lookup(rows.withColumn("found", place.address()).where("found IS NOT NULL"), standing, "found")
-    return judged.withColumn("erased", F.expr("is_current IS NOT TRUE"))
+    return current.unionByName(ended, allowMissingColumns=True).where("found IS NOT NULL")
 
 
 def token_for_found(secret: str) -> Column:
@@ -71,23 +64,39 @@ def token_for_found(secret: str) -> Column:
     return F.concat(F.lit("erased-"), F.sha2(F.concat(F.lit(secret), F.sha2("found", 256)), 256))
 
 
-def addresses_to_erase(logs: Mapping[str, DataFrame], standing: DataFrame) -> DataFrame:
-    """(log_name, row_id, column_name, left_at, found) for each address that must go, also in copies of a row."""
+def _with_found(rows: DataFrame, place: Place) -> DataFrame:
+    """The rows in which an address is ``found`` in that place."""
+    return rows.where(place.is_filled()).withColumn("found", place.address())
+
+
+def logged_addresses(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """(log_name, row_id, column_name, found) for each address in the logs, also in copies of a row."""
     found = (
-        _judged(logs[log], place, standing)
-        .where("erased")
-        .select(F.lit(log), logs[log].columns[0], F.lit(column), "left_at", "found")
+        _with_found(logs[log], place).select(F.lit(log), logs[log].columns[0], F.lit(column), "found")
         for log, places in PLACES.items()
         for column, place in places.items()
     )
-    return reduce(DataFrame.union, found).toDF("log_name", "row_id", "column_name", "left_at", "found")
+    return reduce(DataFrame.union, found).toDF("log_name", "row_id", "column_name", "found")
+
+
+def addresses_to_erase(logged: DataFrame, standing: DataFrame) -> DataFrame:
+    """(found, left_at) for each distinct one of the ``logged_addresses`` that must go."""
+    named = logged.selectExpr("found", "true AS is_logged").unionByName(standing, allowMissingColumns=True)
+    judged = named.groupBy("found").agg(*(F.max(name).alias(name) for name in ("is_logged", "is_current", "left_at")))
+    return judged.where("is_logged AND is_current IS NOT TRUE").select("found", "left_at")
+
+
+def token_places(logged: DataFrame, erased: DataFrame, secret: str) -> DataFrame:
+    """(log_name, row_id, column_name, left_at, token) for each distinct row and column with an erased address."""
+    places = lookup(logged, erased, "found", "inner").withColumn("token", token_for_found(secret))
+    return places.drop("found").distinct()
 
 
-def cleaned_copy(log: str, rows: DataFrame, standing: DataFrame, secret: str) -> DataFrame:
-    """Every row of a log, with tokens for the addresses that must go. Rows without an address are not shuffled."""
+def cleaned_copy(log: str, rows: DataFrame, erased: DataFrame, secret: str) -> DataFrame:
+    """Every row of a log, with tokens for the ``addresses_to_erase``. Rows without an address are not shuffled."""
     for column, place in PLACES[log].items():
         replaced = F.concat(F.expr(place.before), token_for_found(secret), F.expr(place.after))
-        judged = _judged(rows, place, standing)
+        judged = lookup(_with_found(rows, place), erased.selectExpr("found", "true AS erased"), "found")
         cleaned = judged.withColumn(column, F.when(F.col("erased"), replaced).otherwise(F.col(column)))
-        rows = rows.where(F.isnull(place.address())).union(cleaned.select(*rows.columns))
+        rows = rows.where(~place.is_filled()).union(cleaned.select(*rows.columns))
     return rows

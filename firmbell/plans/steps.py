@@ -79,8 +79,11 @@ class StoredTable(NamedTuple):
 
     def targets(self, row: str, *further: str) -> str:
         """The distinct targets that a row answers to, with any further ones, as an SQL array."""
-        own = (f"concat('{name} ', {row}.{name})" for name in self.identifiers)
-        return f"array_except(array({', '.join([*own, *further])}), array(string(NULL)))"
+        # Spelt out, since Spark's set functions would build a hash table for every row.
+        unless = {f"concat('{name} ', {row}.{name})": f"{row}.{name} IS NULL" for name in self.identifiers}
+        for target in further:
+            unless[target] = " OR ".join([f"{target} IS NULL", *(f"{target} <=> {earlier}" for earlier in unless)])
+        return f"concat({', '.join(f'if({skip}, array(), array({target}))' for target, skip in unless.items())})"
 
 
 PRODUCTS = StoredTable("products", PRODUCT_FIELDS, ("id", "model"), "product_saves", PRODUCT_COMMANDS)
